@@ -1 +1,6 @@
 """What each page of a site is worth, measured from its clickstream with PySpark."""
+
+from pageworth.config import PageRule, Period, Precision, Pricing, Resampling, Settings
+from pageworth.operators.clickstream import Clickstream
+
+__all__ = ["Clickstream", "PageRule", "Period", "Precision", "Pricing", "Resampling", "Settings"]

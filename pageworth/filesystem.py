@@ -32,6 +32,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create `path`, which must be new, and have it removed when the application ends."""
     system, target = _resolve(spark, path)

@@ -6,6 +6,7 @@ A step that was interrupted anywhere can therefore simply be run again.
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from dataclasses import replace
 from functools import partial
@@ -23,11 +24,36 @@ from pageworth.operators.intervals import sessionize
 from pageworth.operators.statistics import pool_stats, value_stats
 from pageworth.operators.timeline import attach_to_visits, kept_views, placed_clicks
 from pageworth.operators.visits import click_totals
-from pageworth.runtime import concurrently, materialize, union_all
+from pageworth.runtime import concurrently, materialize, scratch_folder, union_all
 from pageworth.sources.tables import StoredTable
 
 _PAGE = {"page_type": "int", "page_id": "string"}
 _STATS = {"mean_value": "double", "n": "bigint", "n_positive": "bigint", "sd": "double"}
+_SHAPING_SETTINGS = (
+    "period",
+    "source_tz",
+    "page_rules",
+    "ok_status",
+    "hour",
+    "pricing",
+    "view_grace_s",
+    "session_gap_s",
+)
+
+
+def open_store(spark: SparkSession, path: str | None, settings: Settings) -> str:
+    """The folder for a job's tables: `path`, or a new scratch folder.
+
+    Stored rows were cleaned under the settings of the first run, so other settings are refused.
+    """
+    if path is None:
+        return scratch_folder(spark)
+    shaping = [getattr(settings, name) for name in _SHAPING_SETTINGS]
+    mark = f"settings-{hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]}"
+    if any(not found.endswith(mark) for found in filesystem.find(spark, path, "settings-*")):
+        raise ValueError(f"{path} was built with another {' or '.join(_SHAPING_SETTINGS)}")
+    filesystem.make_folder(spark, filesystem.join(path, mark))
+    return str(path)
 
 
 class RecomputedStore(ABC):
@@ -195,18 +221,20 @@ class Sessions:
         arrived = materialize(
             views.selectExpr("user_id", "event_time", "event_time AS last_time", "1L AS views")
         )
-        since = arrived.groupBy("user_id").agg(F.expr("min(event_time) AS since"))
-        reachable = (
-            self.table.read()
-            .join(since, "user_id")
-            .where(f"last_time >= since - {self.settings.session_gap_s}")
-            .drop("since")
-        )
+        reachable = self._reachable(arrived) if self.table.steps() else self.table.read()
         activity = union_all(arrived, reachable.withColumnRenamed("first_time", "event_time"))
         # A user has few sessions however active, so the new views alone decide the layout.
         clickstream = replace(Clickstream.from_cleaned(self.settings, views=arrived), views=activity)
         self.table.replace(step, reachable, clickstream.per_user(self._merge))
 
+    def _reachable(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that end late enough for a new view of their user to join them."""
+        since = F.expr(f"min(event_time) - {self.settings.session_gap_s} AS since")
+        users = materialize(arrived.groupBy("user_id").agg(since))
+        (earliest,) = users.agg(F.min("since")).first()
+        recent = self.table.read().where(F.col("last_time") >= F.lit(earliest))
+        return materialize(recent.join(users, "user_id").where("last_time >= since").drop("since"))
+
     def _merge(self, cohort: Cohort) -> DataFrame:
         placed = cohort.layout.place(cohort.views, views=F.sum)
         return sessionize(cohort.layout, placed, self.settings.session_gap_s, views=F.sum)

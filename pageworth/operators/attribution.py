@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Cohort
+from pageworth.operators.layouts import TimeSlices
 from pageworth.operators.sequences import so_far
-from pageworth.operators.timeline import IS_VIEW, visit_events
+from pageworth.operators.timeline import IS_VIEW, attach_to_visits, placed_clicks, visit_events
 
 # Ids alone identify a visit; naming the user too lets Spark keep the partitioning by user.
 VISIT = ("visit_id", "user_id", "day")
@@ -16,17 +17,16 @@ VISIT = ("visit_id", "user_id", "day")
 VIEW_POSITION = f"if({IS_VIEW}, struct(event_time, page_type, page_id), NULL)"
 
 
-def with_later_sums(cohort: Cohort, timeline: DataFrame, **amounts: str) -> DataFrame:
+def with_later_revenue(cohort: Cohort, timeline: DataFrame, **amounts: str) -> DataFrame:
     """Give each view the sum of each expression over its visit's clicks at or after it.
 
-    The sum is exactly 0 if nothing follows, and null on the rows of clicks. Walking the visit
-    backwards, the clicks of a second come before its views, whose `amount` is null, and in the
-    order of their amounts, so the additions are the same in every run.
+    The sum is exactly 0 if nothing follows, and null on the rows of clicks. The expressions may use
+    only the clicks' own columns, so what a time slice earned is found without its views.
     """
-    backwards = cohort.layout.sequences(["visit_id"], ["amount"], descending=True)
-    sums = {name: so_far(F.sum, amount) for name, amount in amounts.items()}
-    for_views = {name: F.expr(f"if({IS_VIEW}, coalesce({name}, 0D), NULL)") for name in amounts}
-    return backwards.fold(timeline, **sums).withColumns(for_views)
+    outline = None
+    if isinstance(cohort.layout, TimeSlices):
+        outline = attach_to_visits(cohort, placed_clicks(cohort), how="right")
+    return _with_later_sums(cohort, timeline, amounts, outline)
 
 
 def credited_views(cohort: Cohort, timeline: DataFrame | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def credited_views(cohort: Cohort, timeline: DataFrame | None = None) -> DataFra
     """
     if timeline is None:
         timeline = visit_events(cohort)
-    return with_later_sums(cohort, timeline, downstream_revenue="amount").where(IS_VIEW)
+    return with_later_revenue(cohort, timeline, downstream_revenue="amount").where(IS_VIEW)
 
 
 def visit_values(cohort: Cohort) -> DataFrame:
@@ -70,7 +70,7 @@ def touch_credits(cohort: Cohort) -> DataFrame:
     once, and each view sums the shares that follow it.
     """
     timeline = with_earlier_views(cohort, visit_events(cohort))
-    timeline = with_later_sums(cohort, timeline, shares="try_divide(amount, earlier_views)")
+    timeline = _with_later_sums(cohort, timeline, {"shares": "try_divide(amount, earlier_views)"})
     credits = timeline.selectExpr(
         """stack(
             3,
@@ -80,3 +80,14 @@ def touch_credits(cohort: Cohort) -> DataFrame:
         ) AS (page_type, page_id, model, credit)"""
     )
     return credits.where("page_type IS NOT NULL AND credit IS NOT NULL")
+
+
+def _with_later_sums(
+    cohort: Cohort, timeline: DataFrame, amounts: dict[str, str], outline: DataFrame | None = None
+) -> DataFrame:
+    # Walking backwards, the clicks of a second come before its views, whose amount is null, and
+    # in the order of their amounts, so the additions are the same in every run.
+    backwards = cohort.layout.sequences(["visit_id"], ["amount"], descending=True)
+    sums = {name: so_far(F.sum, amount) for name, amount in amounts.items()}
+    for_views = {name: F.expr(f"if({IS_VIEW}, coalesce({name}, 0D), NULL)") for name in amounts}
+    return backwards.fold(timeline, outline, **sums).withColumns(for_views)

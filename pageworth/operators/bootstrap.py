@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pageworth.config import DEFAULTS, Resampling
 from pageworth.operators import draws
 from pageworth.operators.draws import resample_blocks, resample_lists
-from pageworth.runtime import materialize, task_count
+from pageworth.runtime import materialize, never_null, task_count
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(draws)
@@ -156,7 +156,7 @@ def _into_blocks(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFra
     count = f"ceil(units / greatest({BLOCK_UNITS}, sqrt(units)))"
     return (
         rows.join(sizes.select(*keys, "units"), list(keys))
-        .withColumn("block", F.pmod(F.xxhash64(unit), F.expr(count)))
+        .withColumn("block", never_null(F.pmod(F.xxhash64(unit), F.expr(count))))
         .repartition(task_count(rows.sparkSession), *keys, "block")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.cleaning import classify_views, counted_visits, event_time, price_clicks
-from pageworth.operators.layouts import VISIT_LOAD, Layout, UserGroup, group_users
+from pageworth.operators.layouts import VISIT_LOAD, Activity, Layout, UserGroup, group_users
 from pageworth.runtime import concurrently, union_all
 from pageworth.sources.logs import ALL_LOGS, Logs, in_period, read_logs, user_column
 
@@ -53,7 +53,7 @@ class Clickstream:
         spark = next(iter(logs.values())).sparkSession
         user_groups, cleaned = concurrently(
             spark,
-            lambda: group_users(_activity(logs, settings), settings),
+            lambda: group_users(_activities(logs, settings), settings),
             lambda: clean_logs(logs, settings),
         )
         return cls(*cleaned, settings, user_groups)
@@ -67,8 +67,8 @@ class Clickstream:
         visits: DataFrame | None = None,
     ) -> Clickstream:
         """Wrap rows that are already clean. This runs one small job, to find the hot users."""
-        activity = [
-            rows.selectExpr("user_id", f"{time} AS event_time", f"{load} AS load")
+        activities = [
+            Activity(rows, "user_id", F.col(time), load)
             for rows, time, load in (
                 (views, "event_time", 1),
                 (clicks, "event_time", 1),
@@ -76,7 +76,7 @@ class Clickstream:
             )
             if rows is not None
         ]
-        return cls(views, clicks, visits, settings, group_users(union_all(*activity), settings))
+        return cls(views, clicks, visits, settings, group_users(activities, settings))
 
     def per_user(self, step: Callable[[Cohort], DataFrame]) -> DataFrame:
         """Apply `step` to each cohort and unite the results.
@@ -105,14 +105,12 @@ def clean_logs(logs: Logs, settings: Settings) -> tuple[DataFrame | None, ...]:
     return views, clicks, visits
 
 
-def _activity(logs: Logs, settings: Settings) -> DataFrame:
+def _activities(logs: Logs, settings: Settings) -> list[Activity]:
     """Who was active when, from the raw logs, so that no URL is read or matched for it."""
-    of_event = [event_time(settings), F.expr("1 AS load")]
-    of_visit = [F.expr("utc_start_time AS event_time"), F.expr(f"{VISIT_LOAD} AS load")]
-    parts = []
+    of_event, of_visit = (event_time(settings), 1), (F.col("utc_start_time"), VISIT_LOAD)
+    activities = []
     for log, rows in logs.items():
         user = user_column(log)
         known = rows.where(f"{in_period(log, settings.period)} AND {user} != ''")
-        measures = of_visit if log == "visits" else of_event
-        parts.append(known.select(F.expr(f"{user} AS user_id"), *measures))
-    return union_all(*parts)
+        activities.append(Activity(known, user, *(of_visit if log == "visits" else of_event)))
+    return activities

@@ -13,12 +13,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pageworth.config import Period, Settings
 from pageworth.functions.times import round_down
 from pageworth.operators.sequences import Sequences
+from pageworth.runtime import never_null, union_all
 
 Aggregate = Callable[[str], Column]
 
@@ -111,30 +112,38 @@ class WholeHistories(Layout):
 
 @dataclass(frozen=True)
 class TimeSlices(Layout):
-    """A user's rows are partitioned by slices of `SLICE_S` seconds, and copies are merged first.
+    """A user's rows are partitioned by slices of `SLICE_S` seconds.
 
-    The slices that start at the times in `bursts` are cut further, into single seconds. Times
-    far outside `period` share its outermost slices, which bounds the number of slices however
-    wrong a clock or a duration is.
+    Attributes:
+        period: times far outside it share its outermost slices. That bounds the number of slices
+            however wrong a clock or a duration is.
+        bursts: the starts of the slices that are cut further, into single seconds.
+        merge_copies: count repeated rows before they are shuffled, as no slice can part them.
     """
 
     period: Period
     bursts: tuple[int, ...] = ()
+    merge_copies: bool = False
 
     keys = ("user_id", "time_slice")
 
     def place(self, rows: DataFrame, **merges: Aggregate) -> DataFrame:
-        merged = rows.groupBy(*(name for name in rows.columns if name not in merges)).agg(
-            *(merge(name).alias(name) for name, merge in merges.items()),
-            F.count("*").alias("copies"),
-        )
+        if self.merge_copies:
+            rows = rows.groupBy(*(name for name in rows.columns if name not in merges)).agg(
+                *(merge(name).alias(name) for name, merge in merges.items()),
+                F.expr("count(*) AS copies"),
+            )
+        else:
+            rows = rows.withColumn("copies", F.expr("1L"))
         time = self._clamp(F.col("event_time"))
         time_slice = round_down(time, SLICE_S)
         if self.bursts:
             time_slice = F.when(time_slice.isin(*self.bursts), time).otherwise(time_slice)
-        return merged.withColumn("time_slice", time_slice).repartition(*self.keys)
+        return rows.withColumn("time_slice", never_null(time_slice)).repartition(*self.keys)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
+        if not self.merge_copies:
+            return rows
         portions = F.expr(f"sequence(copies, 1, -{_COPIES_PER_TASK})")
         repeats = F.expr(f"sequence(1, least(_remaining, {_COPIES_PER_TASK}))")
         return (
@@ -180,34 +189,55 @@ class UserGroup:
         return rows if self.members is None else rows.where(self.members)
 
 
-def group_users(activity: DataFrame, settings: Settings) -> list[UserGroup]:
+@dataclass(frozen=True)
+class Activity:
+    """A table whose every row puts `load` on the user in column `user` at epoch second `time`."""
+
+    rows: DataFrame
+    user: str
+    time: Column
+    load: int = 1
+
+
+def group_users(activities: Sequence[Activity], settings: Settings) -> list[UserGroup]:
     """Split the users into those whose history fits a task and those who need time slices.
 
-    `activity` has one row per event or visit, with `user_id`, `event_time` and `load`. Loads are
-    estimated from a sample, which only chooses layouts: every row is processed either way. If
-    there are too many hot users to list, everyone gets time slices.
+    Loads are estimated from a sample, which only chooses layouts: every row is processed either
+    way. If there are too many hot users to list, everyone gets time slices.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(settings.max_user_rows, 1))
-    slice_or_all = f"explode(array(event_time DIV {SLICE_S} * {SLICE_S}, NULL)) AS burst"
-    hot_spots = (
-        activity.sample(fraction, seed=0)
-        .selectExpr("user_id", "load", slice_or_all)
-        .groupBy("user_id", "burst")
-        .agg(F.expr("sum(load) AS load"))
-        .where(f"load > {settings.max_user_rows * fraction}")
-        .orderBy(F.desc("load"))
-        .take(MAX_LISTED_HOT_SPOTS + 1)
-    )
+    hot_spots = _hot_spots(activities, settings.max_user_rows)
     if not hot_spots:
         return [UserGroup(WholeHistories())]
 
-    bursts = sorted({spot.burst for spot in hot_spots if spot.burst is not None})
-    sliced = TimeSlices(settings.period, tuple(bursts))
+    bursts = tuple(sorted({spot.start for spot in hot_spots if spot.length == SLICE_S}))
     if len(hot_spots) > MAX_LISTED_HOT_SPOTS:
-        return [UserGroup(sliced)]
+        return [UserGroup(TimeSlices(settings.period, bursts, merge_copies=True))]
+    sliced = TimeSlices(settings.period, bursts, any(spot.length == 1 for spot in hot_spots))
     is_hot = F.col("user_id").isin(sorted({spot.user_id for spot in hot_spots}))
     return [UserGroup(WholeHistories(), ~is_hot), UserGroup(sliced, is_hot)]
 
 
+def _hot_spots(activities: Sequence[Activity], max_load: int) -> list[Row]:
+    """The heaviest of the whole histories, time slices and single seconds that exceed the load."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(max_load, 1))
+    samples = [
+        each.rows.sample(fraction, seed=0).select(
+            F.expr(f"{each.user} AS user_id"), each.time.alias("time"), F.expr(f"{each.load} load")
+        )
+        for each in activities
+    ]
+    spots = f"stack(3, NULL, NULL, time DIV {SLICE_S} * {SLICE_S}, {SLICE_S}, time, 1)"
+    return (
+        union_all(*samples)
+        .where("time IS NOT NULL")
+        .selectExpr("user_id", "load", f"{spots} AS (start, length)")
+        .groupBy("user_id", "start", "length")
+        .agg(F.expr("sum(load) AS load"))
+        .where(f"load > {max_load * fraction}")
+        .orderBy(F.desc("load"))
+        .take(MAX_LISTED_HOT_SPOTS + 1)
+    )
+
+
 def _midnight(day: date) -> int:
     return (day - date(1970, 1, 1)).days * 86_400

@@ -86,13 +86,17 @@ class Sequences:
         lagged = {name: F.lag(source).over(window) for name, source in sources.items()}
         return self._without_seeds(rows.withColumns(lagged))
 
-    def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. All of them share one sort."""
+    def fold(self, rows: DataFrame, outline: DataFrame | None = None, **folds: Fold) -> DataFrame:
+        """Add one column per fold. All of them share one sort.
+
+        Summarising the slices takes a second pass over `rows`, or over `outline`: any cheaper rows
+        that cover the same slices and fold to the same totals in each.
+        """
         values = {name: fold.value for name, fold in folds.items()}
         if self.slice:
-            rows = rows.withColumns(values)
+            seeds = self._fold_slices(rows if outline is None else outline, folds)
+            rows = self._with_seeds(rows.withColumns(values), seeds)
             values = {name: F.col(name) for name in folds}
-            rows = self._with_seeds(rows, self._fold_slices(rows, folds))
         window = self._within_slice()
         folded = {
             name: fold.aggregate(values[name]).over(_frame(window, fold.reach))
@@ -103,7 +107,7 @@ class Sequences:
     def _fold_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Each slice's seeds: one for the slices before it and, if needed, one for those after."""
         totals = rows.groupBy(*self._slice_keys).agg(
-            *(fold.aggregate(name).alias(name) for name, fold in folds.items())
+            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
 
         def seed(names: Collection[str], reverse: bool) -> Column:

@@ -75,7 +75,7 @@ def sorted_samples(values: DataFrame, pages: DataFrame) -> DataFrame:
 
     Equal values, such as the many zeros, travel as one count and are repeated only at the end.
     """
-    counted = values.join(pages, list(PAGE), "left_semi").groupBy(*PAGE, "visit_value").count()
+    counted = values.groupBy(*PAGE, "visit_value").count().join(pages, list(PAGE), "left_semi")
     runs = "sort_array(collect_list(struct(visit_value, count)))"
     samples = f"flatten(transform({runs}, run -> array_repeat(run.visit_value, int(run.count))))"
     return pages.join(counted.groupBy(*PAGE).agg(F.expr(samples).alias("samples")), list(PAGE))

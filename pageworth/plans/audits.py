@@ -115,11 +115,7 @@ def heavy_users(
             cohort.clicks.select("user_id", "price"),
         )
 
-    listed = F.lit(list(leaders)).cast("array<string>")
-    theirs = {
-        log: rows.where(F.array_contains(listed, F.col(user_column(log))))
-        for log, rows in logs.items()
-    }
+    theirs = {log: rows.where(F.col(user_column(log)).isin(*leaders)) for log, rows in logs.items()}
     users = Clickstream.from_logs(theirs, settings).per_user(activity).groupBy("user_id")
     profiles = users.agg(
         F.expr("sum(copies) AS views"),

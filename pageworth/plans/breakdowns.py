@@ -13,7 +13,7 @@ from pageworth.operators.attribution import (
     credited_views,
     touch_credits,
     visit_values,
-    with_later_sums,
+    with_later_revenue,
 )
 from pageworth.operators.cleaning import CPA_CLICK, CPC_CLICK, PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
@@ -39,7 +39,7 @@ def page_value_by_click_kind(
     """Each page's value split into pay-per-click and pay-per-action, whose rate is an estimate."""
 
     def split_values(cohort: Cohort) -> DataFrame:
-        credited = with_later_sums(
+        credited = with_later_revenue(
             cohort,
             visit_events(cohort),
             cpc=f"if(event = '{CPC_CLICK}', amount, NULL)",

@@ -18,7 +18,7 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.incremental.history import history_rows
-from pageworth.incremental.stores import DailyPageStats, VisitValues
+from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
 from pageworth.runtime import concurrently, scratch_folder, union_all
 from pageworth.sources.logs import EVENT_LOGS, Logs, log_path, read_logs, user_column
 from pageworth.sources.sinks import replace_partitions
@@ -71,7 +71,7 @@ def refresh_page_values(
     Only days that are not yet taken in are read. They can still change earlier days, through late
     rows, visits across midnight and reloads; the table then equals a full computation.
     """
-    stats = DailyPageStats(spark, store, settings)
+    stats = DailyPageStats(spark, open_store(spark, store, settings), settings)
     _take_in_days(stats, read_logs(spark, location, settings=settings), newest_day, settings)
     return stats.daily.read()
 
@@ -84,7 +84,7 @@ def daily_page_value_refresh(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run `refresh_page_values` for each of the period's last days in turn, as a scheduler would."""
-    stats = DailyPageStats(spark, store or scratch_folder(spark), settings)
+    stats = DailyPageStats(spark, open_store(spark, store, settings), settings)
     logs = read_logs(spark, location, settings=settings)
     for days_back in reversed(range(runs)):
         newest_day = settings.period.last_event_day - timedelta(days=days_back)
@@ -99,7 +99,7 @@ def late_row_backfill(
 
     A late view can also remove a value, by turning a view that was kept into a reload.
     """
-    values = VisitValues(spark, store or scratch_folder(spark), settings)
+    values = VisitValues(spark, open_store(spark, store, settings), settings)
     logs = read_logs(spark, location, settings=settings)
     is_late = days_late(F.col("day"), F.col("eventtime")) > 0
     punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}

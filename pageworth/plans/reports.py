@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Period, Settings
 from pageworth.operators import bootstrap
-from pageworth.operators.attribution import with_later_sums
+from pageworth.operators.attribution import with_later_revenue
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.statistics import sorted_samples, value_stats, well_supported
@@ -131,7 +131,7 @@ def page_value_trace(
 
     def trace(cohort: Cohort) -> DataFrame:
         timeline = page_timeline(cohort, page_id)
-        return cohort.layout.unfold(with_later_sums(cohort, timeline, downstream_revenue="amount"))
+        return cohort.layout.unfold(with_later_revenue(cohort, timeline, downstream_revenue="amount"))
 
     rows = Clickstream.read(spark, location, settings).per_user(trace)
     return rows.select(

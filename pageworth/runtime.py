@@ -10,7 +10,8 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageworth import filesystem
 
@@ -72,3 +73,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def never_null(number: Column) -> Column:
+    """Tell Spark that a computed join key cannot be null.
+
+    Otherwise it adds null checks to some branches of a plan, which then no longer share a shuffle.
+    """
+    return F.coalesce(number, F.lit(0))

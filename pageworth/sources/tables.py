@@ -77,17 +77,15 @@ class StoredTable:
         differing = before.join(after, list(self.key), "full").where("NOT _old <=> _new")
         self.write(step, differing.selectExpr(*self.key, "_new.*", f"_new IS NULL AS {DELETED}"))
 
-    def _folders(self, kind: str) -> dict[int, str]:
+    def _folders(self, kind: str, through: int | None = None) -> dict[int, str]:
         markers = filesystem.find(self.spark, self.path, f"{kind}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(folder.split("-")[-2]): folder for folder in folders}
+        by_step = {int(folder.split("-")[-2]): folder for folder in folders}
+        return {step: at for step, at in by_step.items() if through is None or step <= through}
 
     def _live_folders(self, through: int | None) -> tuple[list[str], list[str]]:
         """The folder that holds a whole state of the table, if any, and the steps after it."""
-        changes, snapshots = (
-            {step: at for step, at in self._folders(kind).items() if through is None or step <= through}
-            for kind in (_CHANGES, _SNAPSHOT)
-        )
+        changes, snapshots = self._folders(_CHANGES, through), self._folders(_SNAPSHOT, through)
         if not changes:
             return [], []
         start = max(snapshots, default=min(changes))
@@ -96,7 +94,8 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self.columns, DELETED: "boolean", STEP: "bigint"})
-        return self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
+        rows = self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
+        return rows if folders else rows.where("false")
 
     def _write_folder(self, kind: str, step: int, rows: DataFrame) -> None:
         stored = rows.selectExpr(

@@ -21,9 +21,8 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import round_down
 from pageworth.incremental.history import history_rows
-from pageworth.incremental.stores import KeptViews, PageStats, Sessions, VisitRevenue
+from pageworth.incremental.stores import KeptViews, PageStats, Sessions, VisitRevenue, open_store
 from pageworth.operators.cleaning import PAGE, classify_views, price_clicks
-from pageworth.runtime import scratch_folder
 from pageworth.sources.logs import ALL_LOGS, CLICK_LOGS, Logs, stream_log
 from pageworth.sources.tables import StoredTable
 
@@ -67,7 +66,7 @@ def stream_view_ingest(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append classified views to a table partitioned by day, and profile that table."""
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     table = filesystem.join(store, "views")
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
     views = views.select("user_id", "event_time", "request", *PAGE, "day")
@@ -97,7 +96,7 @@ def stream_hourly_revenue(
 
     The running totals are two rows per hour of the period, so Spark's own state can hold them.
     """
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     table = StoredTable(
         spark,
         filesystem.join(store, "hourly_revenue"),
@@ -128,7 +127,7 @@ def stream_collapse_reloads(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the views that are no reloads, revising earlier verdicts when a view comes late."""
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     kept = KeptViews(spark, store, settings)
     rows = history_rows(pace.read(spark, location, ["page_views"]), settings, with_requests=True)
     pace.run(rows.writeStream.foreachBatch(kept.take_in), store)
@@ -143,7 +142,7 @@ def stream_visit_revenue(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each visit's clicks and revenue current, whether visit or click arrives first."""
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     revenue = VisitRevenue(spark, store, settings)
     rows = history_rows(pace.read(spark, location, [*CLICK_LOGS, "visits"]), settings)
     pace.run(rows.writeStream.foreachBatch(revenue.take_in), store)
@@ -158,7 +157,7 @@ def stream_sessions(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Form sessions from the access log by inactivity. A late view can join two into one."""
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     sessions = Sessions(spark, store, settings)
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
     pace.run(views.select("user_id", "event_time").writeStream.foreachBatch(sessions.take_in), store)
@@ -173,7 +172,7 @@ def stream_page_values(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the statistics of every page current from all four logs."""
-    store = store or scratch_folder(spark)
+    store = open_store(spark, store, settings)
     stats = PageStats(spark, store, settings)
     rows = history_rows(pace.read(spark, location, ALL_LOGS), settings)
     pace.run(rows.writeStream.foreachBatch(stats.take_in), store)
