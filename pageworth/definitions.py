@@ -11,6 +11,10 @@ from functools import lru_cache
 from pathlib import Path
 
 
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the raw tables.
 

@@ -151,10 +151,11 @@ def user_bootstrap_intervals(
         F.expr("sum(total) / sum(visits) AS mean_value"),
     )
     pages = materialize(well_supported(stats, settings))
+    resampling = replace(settings.resampling, max_draws=None)
     replicates = bootstrap.replicate_means(
-        users, PAGE, "user_id", "total", settings.resampling, sizes=pages, weight="visits"
+        users, PAGE, "user_id", "total", resampling, sizes=pages, weight="visits"
     )
-    intervals = bootstrap.percentile_interval(replicates, PAGE, settings.resampling)
+    intervals = bootstrap.percentile_interval(replicates, PAGE, resampling)
     return pages.join(intervals, list(PAGE)).selectExpr(
         *PAGE, "n", "units AS users", "mean_value", *bootstrap.INTERVAL
     )

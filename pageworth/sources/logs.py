@@ -131,14 +131,20 @@ def read_logs(
 def stream_log(
     spark: SparkSession, location: str, log: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One log as a stream of arriving files, under its declared schema."""
+    """One log as a stream of arriving files, under its declared schema.
+
+    What has arrived already is checked first.
+    """
     reader = spark.readStream.schema(ddl(LOG_COLUMNS[log]))
     # By default a file that shows up with an old modification time would be skipped.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = log_path(location, log)
-    if filesystem.exists(spark, path) and not filesystem.is_folder(spark, path):
+    is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
+    if is_file or filesystem.find(spark, path, "[!._]*"):
+        check_schema(log, spark.read.parquet(path).schema, optional=["hour"])
+    if is_file:
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
         path = filesystem.join(filesystem.escape_glob(location), f"{{{log}.parquet}}")
     return reader.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pageworth.functions.times import round_down
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import KeptViews, PageStats, Sessions, VisitRevenue, open_store
 from pageworth.operators.cleaning import PAGE, classify_views, price_clicks
+from pageworth.runtime import concurrently
 from pageworth.sources.logs import ALL_LOGS, CLICK_LOGS, Logs, stream_log
 from pageworth.sources.tables import StoredTable
 
@@ -41,7 +43,8 @@ class Pace:
     every_s: int | None = None
 
     def read(self, spark: SparkSession, location: str, logs: Sequence[str]) -> Logs:
-        return {log: stream_log(spark, location, log, self.files_per_batch) for log in logs}
+        readers = [partial(stream_log, spark, location, log, self.files_per_batch) for log in logs]
+        return dict(zip(logs, concurrently(spark, *readers)))
 
     def run(self, writer: DataStreamWriter, store: str) -> None:
         if self.every_s is None:
