@@ -1,13 +1,11 @@
 """Student's t distribution as column expressions; Spark has none built in.
 
-With `t = sqrt(df) * sinh(u)`, the density becomes proportional to `cosh(u) ** -df`. That is smooth
-and falls at least exponentially, so one fixed double-exponential quadrature rule (Takahasi and
-Mori, 1974) integrates it for any `df`, whole or not, from 1 to billions. Dividing by the same
-integral from 0 normalises it without a gamma function.
+Formula numbers refer to Abramowitz and Stegun, Handbook of Mathematical Functions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 from statistics import NormalDist
 
@@ -15,44 +13,46 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STEPS = np.arange(-26, 30) / 8
-_NODES = np.exp(_STEPS - np.exp(-_STEPS))
-_WEIGHTS = _NODES * (1 + np.exp(-_STEPS))
-
+# If df >= t * t >= this, the tail is below 1e-16.
+_NEGLIGIBLE_T_SQUARED = 100.0
+_SERIES_TERMS = 56
+_GAMMA_SHIFT = 24
 _TABULATED_DF = 500
 
 
 def two_sided_tail(t: Column, df: Column) -> Column:
     """The probability that Student's t with `df >= 1` degrees of freedom exceeds `|t|` either way.
 
-    Both arguments are used many times, so pass plain columns rather than long expressions.
-    """
-    rule = F.arrays_zip(_doubles(_NODES).alias("node"), _doubles(_WEIGHTS).alias("weight"))
-    root = F.sqrt(df)
-
-    def area_beyond(start: Column) -> Column:
-        def add_node(state: Column, point: Column) -> Column:
-            stretched = F.sinh(state["start"] + state["scale"] * point["node"])
-            density = F.exp(F.log1p(F.pow(stretched, 2.0)) * state["power"])
-            return state.withField("area", state["area"] + point["weight"] * density)
-
-        initial = F.struct(
-            start.alias("start"),
-            (1 / (root + df * F.tanh(start))).alias("scale"),
-            (df * -0.5).alias("power"),
-            F.lit(0.0).alias("area"),
-        )
-        return F.aggregate(rule, initial, add_node, lambda state: state["area"] * state["scale"])
+    `df` need not be whole and may be in the billions; the error is about 1e-14. Both arguments
+    are used many times, so pass plain columns rather than long expressions.
 
-    share = area_beyond(F.asinh(F.abs(t) / root)) / area_beyond(F.lit(0.0))
-    return F.when(~F.isnan(t) & t.isNotNull() & (df >= 1), F.least(share, F.lit(1.0)))
+    The tail is an incomplete beta function (26.7.1), and so is its complement. Whichever has an
+    argument of at most 1/2 is summed as a power series (26.5.4), whose terms soon halve each time.
+    """
+    half_df, square = df / 2, t * t
+    ratio = square / df
+    far = ratio > 1
+    series = _hypergeometric(
+        top=half_df + 0.5,
+        bottom=F.when(far, half_df + 1).otherwise(1.5),
+        argument=F.least(ratio, F.lit(1.0)) / (1 + ratio),
+        terms=F.when(far, 0).otherwise(F.ceil(2 * square)) + _SERIES_TERMS,
+    )
+    powers = F.exp(-half_df * F.log1p(ratio)) * F.sin(F.atan(F.sqrt(ratio)))
+    part = series * powers * _gamma_ratio(half_df) / math.sqrt(math.pi)
+    tail = (
+        F.when(far, part / half_df)
+        .when(square >= _NEGLIGIBLE_T_SQUARED, 0.0)
+        .otherwise(F.greatest(1 - 2 * part, F.lit(0.0)))
+    )
+    return F.when(t.isNotNull() & ~F.isnan(t) & (df >= 1), tail)
 
 
 def critical_value(df: Column, alpha: float) -> Column:
     """The `t` whose two-sided tail is `alpha`, for a whole number `df >= 1`.
 
     Small `df` are looked up in a table that is solved once per `alpha`. Beyond it, the expansion
-    in `1 / df` (Abramowitz and Stegun, 26.7.5) is good to ten digits at the usual levels.
+    in `1 / df` (26.7.5) is good to ten digits at the usual levels.
     """
     z = NormalDist().inv_cdf(1 - alpha / 2)
     terms = (
@@ -65,27 +65,50 @@ def critical_value(df: Column, alpha: float) -> Column:
     expansion = F.lit(terms[-1])
     for term in reversed(terms[:-1]):
         expansion = expansion / df + term
-    tabulated = F.element_at(_doubles(_critical_values(alpha)), df.cast("int"))
-    return F.when(df > _TABULATED_DF, expansion).when(df >= 1, tabulated)
+    table = F.split(F.lit(",".join(map(repr, _critical_values(alpha)))), ",").cast("array<double>")
+    return F.when(df > _TABULATED_DF, expansion).when(df >= 1, F.element_at(table, df.cast("int")))
 
 
-@lru_cache(maxsize=None)
-def _critical_values(alpha: float) -> np.ndarray:
-    """Critical values for 1 to `_TABULATED_DF` degrees of freedom, by bisection on `u`."""
-    df = np.arange(1.0, _TABULATED_DF + 1)[:, None]
+def _hypergeometric(top: Column, bottom: Column, argument: Column, terms: Column) -> Column:
+    """The series F(top, 1; bottom; argument), summed from its last term to its first."""
+
+    def total(given: Column) -> Column:
+        return F.aggregate(
+            F.sequence(terms, F.lit(0)),
+            F.lit(1.0),
+            lambda rest, j: 1 + rest * given["argument"] * (given["top"] + j) / (given["bottom"] + j),
+        )
 
-    def area_beyond(start: np.ndarray) -> np.ndarray:
-        scale = 1 / (np.sqrt(df) + df * np.tanh(start))
-        return scale * (np.cosh(start + scale * _NODES) ** -df @ _WEIGHTS[:, None])
+    # Passing the parameters as a lambda's argument computes them once, not once per term.
+    given = F.struct(top.alias("top"), bottom.alias("bottom"), argument.alias("argument"))
+    return F.transform(F.array(given), total)[0]
 
-    low, high = np.zeros_like(df), np.full_like(df, 64.0)
-    wanted = alpha * area_beyond(low)
-    for _ in range(60):
-        middle = (low + high) / 2
-        too_low = area_beyond(middle) > wanted
-        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
-    return (np.sqrt(df) * np.sinh(high)).ravel()
+
+def _gamma_ratio(a: Column) -> Column:
+    """gamma(a + 1/2) / gamma(a), by Stirling's series at a larger `a` and stepping back down."""
+    large = a + _GAMMA_SHIFT
+    inverse = 1 / (large * large)
+    correction = (-1 / 8 + inverse * (1 / 192 + inverse * (-1 / 640 + inverse * 17 / 14336))) / large
+    return F.aggregate(
+        F.sequence(F.lit(0), F.lit(_GAMMA_SHIFT - 1)),
+        F.sqrt(large) * F.exp(correction),
+        lambda ratio, j: ratio * (a + j) / (a + j + 0.5),
+    )
 
 
-def _doubles(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
+@lru_cache(maxsize=None)
+def _critical_values(alpha: float) -> list[float]:
+    """Critical values for the tabulated `df`, by bisection on their finite series (26.7.3-4)."""
+    df = np.arange(1, _TABULATED_DF + 1)[:, None]
+    odd, j = df % 2, np.arange(1, _TABULATED_DF // 2)
+    factors = np.where(j < df // 2, (2 * j - 1 + odd) / (2 * j + odd), 0)
+
+    low, high = np.zeros(df.shape), np.full(df.shape, math.pi / 2)
+    for _ in range(55):
+        angle = (low + high) / 2
+        sin, cos = np.sin(angle), np.cos(angle)
+        series = (df > 1) + np.cumprod(factors * cos**2, axis=1).sum(axis=1, keepdims=True)
+        inside = np.where(odd, (angle + sin * cos * series) * 2 / math.pi, sin * series)
+        too_low = inside < 1 - alpha
+        low, high = np.where(too_low, angle, low), np.where(too_low, high, angle)
+    return (np.sqrt(df) * np.tan(high)).ravel().tolist()

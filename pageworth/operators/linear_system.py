@@ -23,6 +23,8 @@ from pageworth.runtime import materialize, union_all
 STEPS_PER_CYCLE = 8
 MAX_EDGES_PER_TASK = 1_000_000
 
+_MAX_JUMP_PASSES = 20
+
 
 def solve(
     nodes: DataFrame,
@@ -40,7 +42,7 @@ def solve(
         tolerance: bound on the norm of the residuals, each relative to its node's own value.
     """
     terms = union_all(edges, nodes.selectExpr("node AS source", "node AS target", "constant"))
-    terms = materialize(_normalise(_bridge_chains(terms)))
+    terms = materialize(_normalise(_bridge_chains(materialize(terms))))
     terms = _salt_hubs(terms, max_edges_per_task)
     carried = ["salts"] if "salt" in terms.columns else []
     values = terms.where("source = target").selectExpr("source", *carried, "constant AS x0")
@@ -69,21 +71,20 @@ def _bridge_chains(terms: DataFrame) -> DataFrame:
         )
         .where("successors <= 1")
     )
-    jumps = None
-    while True:
-        links = materialize(_follow(links, links))
-        earlier, jumps = jumps, links.where("jumped").count()
-        # What still jumps without becoming less is a closed ring, which iteration handles.
-        if jumps in (0, earlier):
-            return _follow(terms, links)
+    # Each pass makes the jumps four times as long. In a chain they reach the end; in a closed
+    # ring their weight dwindles until it no longer slows the iteration.
+    for _ in range(_MAX_JUMP_PASSES):
+        links = materialize(_follow(_follow(_follow(links, links), links), links))
+        if links.where("jumped AND weight > 0.5").isEmpty():
+            break
+    return _follow(terms, links)
 
 
 def _follow(terms: DataFrame, links: DataFrame) -> DataFrame:
-    """Substitute the equation of each link for its node wherever another node points to it."""
-    onward = F.expr("term.target = link.source AND term.source != term.target")
+    """Substitute the equation of each link for its node wherever an edge points to it."""
     return (
         terms.alias("term")
-        .join(links.alias("link"), onward, "left")
+        .join(links.alias("link"), F.expr("term.target = link.source AND term.weight > 0"), "left")
         .selectExpr(
             "term.source",
             "coalesce(link.target, term.target) AS target",

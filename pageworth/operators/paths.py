@@ -56,14 +56,13 @@ def markov_values(clickstream: Clickstream) -> DataFrame:
             F.expr("sum(moves) AS views"),
             F.expr("coalesce(sum(revenue), 0D) / sum(moves) AS constant"),
         )
-        .withColumn("node", F.concat_ws(":", *ORIGIN))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    targets = pages.selectExpr("from_type AS to_type", "from_id AS to_id", "node AS target")
     shares = (
-        edges.where("to_type IS NOT NULL")
-        .join(pages, list(ORIGIN))
-        .selectExpr(
-            "node AS source", "concat_ws(':', to_type, to_id) AS target", "moves / views AS weight"
-        )
+        edges.join(pages, list(ORIGIN))
+        .join(targets, ["to_type", "to_id"])
+        .selectExpr("node AS source", "target", "moves / views AS weight")
     )
     solution = linear_system.solve(pages.select("node", "constant"), shares)
     return pages.join(solution, "node").selectExpr(

@@ -109,7 +109,9 @@ def late_row_backfill(
 
     key = list(values.key)
     old = values.table.read(_PUNCTUAL_STEP).selectExpr(*key, "visit_value AS old_value")
-    new = values.table.changes(_LATE_STEP).selectExpr(*key, DELETED, "visit_value AS new_value")
+    new = values.table.changes(_LATE_STEP).selectExpr(
+        *key, DELETED, f"if({DELETED}, NULL, visit_value) AS new_value"
+    )
     change = f"""CASE
         WHEN {DELETED} THEN 'delete'
         WHEN old_value IS NULL THEN 'insert'

@@ -70,12 +70,16 @@ class StoredTable:
             self._write_folder(_SNAPSHOT, step, self.read(step))
 
     def replace(self, step: int, old: DataFrame, new: DataFrame) -> None:
-        """Put `new` in the place of the stored rows `old`, writing only what differs."""
+        """Put `new` in the place of the stored rows `old`, writing only what differs.
+
+        A deleted row keeps its last values in `changes`, so that dependent tables can follow.
+        """
         values = [name for name in self.columns if name not in self.key]
         before = old.select(*self.key, F.struct(*values).alias("_old"))
         after = new.select(*self.key, F.struct(*values).alias("_new"))
         differing = before.join(after, list(self.key), "full").where("NOT _old <=> _new")
-        self.write(step, differing.selectExpr(*self.key, "_new.*", f"_new IS NULL AS {DELETED}"))
+        changes = differing.withColumn("_row", F.coalesce("_new", "_old"))
+        self.write(step, changes.selectExpr(*self.key, "_row.*", f"_new IS NULL AS {DELETED}"))
 
     def _folders(self, kind: str, through: int | None = None) -> dict[int, str]:
         markers = filesystem.find(self.spark, self.path, f"{kind}-*/_SUCCESS")

@@ -33,7 +33,7 @@ def test_replace_writes_only_the_difference(spark, table):
     table.write(0, frame(spark, [(1, 1.0), (2, None), (3, 3.0), (4, 4.0), (9, 9.0)], SCHEMA))
     new = frame(spark, [(1, 1.0), (2, None), (3, None), (5, 5.0)], SCHEMA)
     table.replace(1, table.read().where("id < 9"), new)
-    assert rows_of(table.changes(1)) == [(3, None, False), (4, None, True), (5, 5.0, False)]
+    assert rows_of(table.changes(1)) == [(3, None, False), (4, 4.0, True), (5, 5.0, False)]
     assert rows_of(table.read()) == rows_of([*rows_of(new), (9, 9.0)])
 
 
