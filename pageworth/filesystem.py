@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`, sorted."""
     system, target = _resolve(spark, join(escape_glob(folder), pattern))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # If df >= t * t >= this, the tail is below 1e-16.
 _NEGLIGIBLE_T_SQUARED = 100.0
-_SERIES_TERMS = 56
-_GAMMA_SHIFT = 24
+_SERIES_ERROR = 1e-16
+_STIRLING_FROM = 24
 _TABULATED_DF = 500
 
 
@@ -32,11 +32,15 @@ def two_sided_tail(t: Column, df: Column) -> Column:
     half_df, square = df / 2, t * t
     ratio = square / df
     far = ratio > 1
+    argument = F.least(ratio, F.lit(1.0)) / (1 + ratio)
+    # The terms fall geometrically, but near the centre only after a hump that grows with t.
+    geometric_terms = F.coalesce(math.log(_SERIES_ERROR) / F.log(argument), F.lit(0.0))
+    hump_terms = F.when(far, 0.0).otherwise(square + 8 * F.abs(t) + 2)
     series = _hypergeometric(
         top=half_df + 0.5,
         bottom=F.when(far, half_df + 1).otherwise(1.5),
-        argument=F.least(ratio, F.lit(1.0)) / (1 + ratio),
-        terms=F.when(far, 0).otherwise(F.ceil(2 * square)) + _SERIES_TERMS,
+        argument=argument,
+        terms=F.ceil(geometric_terms + hump_terms),
     )
     powers = F.exp(-half_df * F.log1p(ratio)) * F.sin(F.atan(F.sqrt(ratio)))
     part = series * powers * _gamma_ratio(half_df) / math.sqrt(math.pi)
@@ -86,12 +90,13 @@ def _hypergeometric(top: Column, bottom: Column, argument: Column, terms: Column
 
 def _gamma_ratio(a: Column) -> Column:
     """gamma(a + 1/2) / gamma(a), by Stirling's series at a larger `a` and stepping back down."""
-    large = a + _GAMMA_SHIFT
+    steps = F.greatest(F.ceil(_STIRLING_FROM - a), F.lit(1))
+    large = a + steps
     inverse = 1 / (large * large)
-    correction = (-1 / 8 + inverse * (1 / 192 + inverse * (-1 / 640 + inverse * 17 / 14336))) / large
+    correction = -1 / 8 + inverse * (1 / 192 + inverse * (-1 / 640 + inverse * 17 / 14336))
     return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_GAMMA_SHIFT - 1)),
-        F.sqrt(large) * F.exp(correction),
+        F.sequence(F.lit(0), steps - 1),
+        F.sqrt(large) * F.exp(correction / large),
         lambda ratio, j: ratio * (a + j) / (a + j + 0.5),
     )
 

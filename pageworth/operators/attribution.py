@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.operators.cleaning import PAGE
-from pageworth.operators.clickstream import Cohort
+from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.layouts import TimeSlices
 from pageworth.operators.sequences import so_far
 from pageworth.operators.timeline import IS_VIEW, attach_to_visits, placed_clicks, visit_events
@@ -48,6 +50,41 @@ def visit_values(cohort: Cohort) -> DataFrame:
     )
 
 
+def values_by_scenario(
+    clickstream: Clickstream,
+    views: Callable[[Cohort], DataFrame],
+    label: str,
+    weights: Mapping[int | str, str],
+) -> DataFrame:
+    """`views`, `n` and `mean_value` per page in several scenarios, named in the column `label`.
+
+    A scenario's weight is an expression for how often a row of the credited `views` counts in it.
+    The scenarios are summed side by side, and become rows only once there is one row per page.
+    """
+    per_visit, scenarios = [], []
+    for i, (name, weight) in enumerate(weights.items()):
+        value = f"try_divide(sum(nullif({weight}, 0) * downstream_revenue), sum({weight}))"
+        per_visit += [F.expr(f"sum({weight}) AS views{i}"), F.expr(f"{value} AS value{i}")]
+        per_page = [
+            F.sum(f"views{i}").alias("views"),
+            F.count(f"value{i}").alias("n"),
+            F.avg(f"value{i}").alias("mean_value"),
+        ]
+        scenarios.append(F.struct(F.lit(name).alias(label), *per_page))
+
+    def visit_totals(cohort: Cohort) -> DataFrame:
+        return views(cohort).groupBy("visit_id", "user_id", *PAGE).agg(*per_visit)
+
+    return (
+        clickstream.per_user(visit_totals)
+        .groupBy(*PAGE)
+        .agg(F.array(*scenarios).alias("scenarios"))
+        .select(*PAGE, F.inline("scenarios"))
+        .where("n > 0")
+        .select(label, *PAGE, "views", "n", "mean_value")
+    )
+
+
 def with_earlier_views(cohort: Cohort, timeline: DataFrame) -> DataFrame:
     """Describe, on each row, its visit's views of the same or an earlier second.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,14 +84,15 @@ class Clickstream:
 
         Each row that `step` returns must depend on the rows of one user only.
         """
-        results = []
-        for group in self.user_groups:
-            frames = [
-                None if rows is None else group.select(rows)
-                for rows in (self.views, self.clicks, self.visits)
-            ]
-            results.append(step(Cohort(*frames, self.settings, group.layout)))
-        return union_all(*results)
+        frames = (self.views, self.clicks, self.visits)
+
+        def apply_to(group: UserGroup) -> DataFrame:
+            theirs = (None if rows is None else group.select(rows) for rows in frames)
+            return step(Cohort(*theirs, self.settings, group.layout))
+
+        spark = next(rows for rows in frames if rows is not None).sparkSession
+        cohorts = [partial(apply_to, group) for group in self.user_groups]
+        return union_all(*concurrently(spark, *cohorts))
 
 
 def clean_logs(logs: Logs, settings: Settings) -> tuple[DataFrame | None, ...]:

@@ -104,7 +104,7 @@ class WholeHistories(Layout):
     def sequences(
         self, within: Sequence[str], order: Sequence[str], descending: bool = False
     ) -> Sequences:
-        return Sequences([*within, "user_id"], ["event_time", *order], descending)
+        return Sequences(["user_id", *within], ["event_time", *order], descending)
 
     def spread(self, intervals: DataFrame, start: Column, end: Column) -> DataFrame:
         return intervals
@@ -157,7 +157,7 @@ class TimeSlices(Layout):
         self, within: Sequence[str], order: Sequence[str], descending: bool = False
     ) -> Sequences:
         return Sequences(
-            [*within, "user_id"], ["event_time", *order], descending, "time_slice", self.keys
+            ["user_id", *within], ["event_time", *order], descending, "time_slice", self.keys
         )
 
     def spread(self, intervals: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.attribution import (
     credited_views,
     touch_credits,
+    values_by_scenario,
     visit_values,
     with_later_revenue,
 )
@@ -174,19 +175,9 @@ def grace_sensitivity(
 
     A view's revenue does not depend on the allowance, so one timeline with the widest serves all.
     """
-
-    def values(cohort: Cohort) -> DataFrame:
-        return (
-            credited_views(cohort)
-            .withColumn("grace_s", F.explode(F.lit(sorted(set(graces)))))
-            .where("event_time + grace_s >= visit_start")
-            .groupBy("grace_s", "visit_id", "user_id", *PAGE)
-            .agg(F.expr("avg(downstream_revenue) AS visit_value"))
-        )
-
+    weights = {grace: f"bigint(event_time + {grace} >= visit_start)" for grace in graces}
     clickstream = Clickstream.read(spark, location, replace(settings, view_grace_s=max(graces)))
-    pages = clickstream.per_user(values).groupBy("grace_s", *PAGE)
-    return pages.agg(F.expr("count(*) AS n"), F.expr("avg(visit_value) AS mean_value"))
+    return values_by_scenario(clickstream, credited_views, "grace_s", weights).drop("views")
 
 
 def reload_rule_effect(
@@ -196,31 +187,16 @@ def reload_rule_effect(
 
     A rule only decides how often each view counts, so one timeline of all views serves all three.
     """
-    weights = f"""stack(
-        3,
-        'per_user', bigint(new_to_user),
-        'per_visit', bigint({PAGE_CHANGED}),
-        'none', copies
-    ) AS (reload_rule, weight)"""
-
-    def values(cohort: Cohort) -> DataFrame:
-        views = all_views(cohort).withColumn("new_to_user", F.expr(PAGE_CHANGED))
-        credited = credited_views(cohort, attach_to_visits(cohort, views, placed_clicks(cohort)))
-        return (
-            with_previous_page(cohort, credited, within=["visit_id"])
-            .selectExpr("*", weights)
-            .where("weight > 0")
-            .groupBy("reload_rule", "visit_id", "user_id", *PAGE)
-            .agg(
-                F.expr("sum(weight) AS views"),
-                F.expr("sum(weight * downstream_revenue) / sum(weight) AS visit_value"),
-            )
-        )
+    weights = {
+        "per_user": "bigint(new_to_user)",
+        "per_visit": f"bigint({PAGE_CHANGED})",
+        "none": "copies",
+    }
+
+    def views(cohort: Cohort) -> DataFrame:
+        flagged = all_views(cohort).withColumn("new_to_user", F.expr(PAGE_CHANGED))
+        credited = credited_views(cohort, attach_to_visits(cohort, flagged, placed_clicks(cohort)))
+        return with_previous_page(cohort, credited, within=["visit_id"])
 
     clickstream = Clickstream.read(spark, location, settings)
-    pages = clickstream.per_user(values).groupBy("reload_rule", *PAGE)
-    return pages.agg(
-        F.expr("sum(views) AS views"),
-        F.expr("count(*) AS n"),
-        F.expr("avg(visit_value) AS mean_value"),
-    )
+    return values_by_scenario(clickstream, views, "reload_rule", weights)

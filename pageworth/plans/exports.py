@@ -45,12 +45,10 @@ def bootstrap_sample_file(
 
     The report lines go to `output/report`, and lines with too few fields to `output/rejected`.
     """
-    lines = read_lines(spark, location, "sample_lines")
-    spread = lines.repartition(task_count(spark), "line_id")
+    parsed = parse_tsv(read_lines(spark, location, "sample_lines"), _SAMPLE_AS_WRITTEN)
+    intervals = with_list_interval(parsed.records, "samples", settings.resampling)
     report, _ = concurrently(
-        spark,
-        partial(materialize, _line_intervals(spread, settings.resampling)),
-        lambda: _set_aside(parse_tsv(lines, _SAMPLE_AS_WRITTEN), output),
+        spark, partial(materialize, intervals), partial(_set_aside, parsed, output)
     )
     write_tsv(report.drop("line_id"), output_folder(spark, output, "report"))
     return report
@@ -59,7 +57,8 @@ def bootstrap_sample_file(
 def bootstrap_line(spark: SparkSession, line: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send one literal sample line through the interval job, as a smoke check of a cluster."""
     lines = spark.range(1, 2).select(F.col("id").alias("line_id"), F.lit(line).alias("line"))
-    return _line_intervals(lines, settings.resampling)
+    records = parse_tsv(lines, _SAMPLE_AS_WRITTEN).records
+    return with_list_interval(records, "samples", settings.resampling)
 
 
 def list_lengths(
@@ -106,10 +105,6 @@ def reliable_pages_fdr(
     return with_q_values(tested).select("line_id", *PAGE, "p_value", "q_value", reliable)
 
 
-def _line_intervals(lines: DataFrame, resampling: Resampling) -> DataFrame:
-    return with_list_interval(parse_tsv(lines, _SAMPLE_AS_WRITTEN).records, "samples", resampling)
-
-
 def _parse_stats(spark: SparkSession, location: str) -> ParsedLines:
     return parse_csv(read_lines(spark, location, "stat_lines"), STATS_FIELDS)
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
-from pageworth.runtime import materialize
+from pageworth.runtime import materialize, task_count
 
 LINE_SCHEMA = "line_id bigint, line string"
 
+# A smaller export is read by too few tasks for the work that its lines take, so it is spread out.
+SMALL_EXPORT_BYTES = 2**30
+
 
 def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The lines of an export, as `line_id` and `line`.
@@ -19,8 +22,11 @@ def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
     """
     path = filesystem.join(location, f"{table}.parquet")
     if filesystem.exists(spark, path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return read_text_lines(spark, location)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+    else:
+        path, lines = location, read_text_lines(spark, location)
+    is_small = filesystem.size_in_bytes(spark, path) < SMALL_EXPORT_BYTES
+    return lines.repartition(task_count(spark), "line_id") if is_small else lines
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

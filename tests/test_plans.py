@@ -10,6 +10,7 @@ from pageworth import Settings
 from pageworth.operators import bootstrap
 from pageworth.plans import breakdowns, exports, maintenance, reports
 from pageworth.runtime import materialize, shared_folder
+from pageworth.sources import lines
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -61,8 +62,14 @@ def test_top_pages_are_limited_before_the_shuffle(spark, site):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_precision_test_needs_neither_a_shuffle_nor_python(spark, site):
-    assert not re.search("Exchange|Python|Arrow", executed_plan(exports.precision_test(spark, site)))
+def test_precision_test_of_a_large_export_needs_neither_shuffle_nor_python(spark, site, monkeypatch):
+    monkeypatch.setattr(lines, "SMALL_EXPORT_BYTES", 0)
+    plan = executed_plan(exports.precision_test(spark, site))
+    assert not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_a_small_export_is_spread_over_the_tasks(spark, site):
+    assert shuffle_keys(executed_plan(exports.precision_test(spark, site))) == ["line_id"]
 
 
 def test_a_hot_group_is_split_even_if_nothing_can_be_broadcast(spark, configure):
