@@ -77,11 +77,9 @@ def _hypergeometric(top: Column, bottom: Column, argument: Column, terms: Column
     """The series F(top, 1; bottom; argument), summed from its last term to its first."""
 
     def total(given: Column) -> Column:
-        return F.aggregate(
-            F.sequence(terms, F.lit(0)),
-            F.lit(1.0),
-            lambda rest, j: 1 + rest * given["argument"] * (given["top"] + j) / (given["bottom"] + j),
-        )
+        a, c, z = given["top"], given["bottom"], given["argument"]
+        backwards = F.sequence(terms, F.lit(0))
+        return F.aggregate(backwards, F.lit(1.0), lambda rest, j: 1 + rest * z * (a + j) / (c + j))
 
     # Passing the parameters as a lambda's argument computes them once, not once per term.
     given = F.struct(top.alias("top"), bottom.alias("bottom"), argument.alias("argument"))

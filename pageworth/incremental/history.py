@@ -9,6 +9,7 @@ with one row per user and day answers all of this, so older events are not read
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ _INDEX = {
     "day_number": "bigint",
     "first_time": "bigint",
     "first_opening": "bigint",
+    "first_visit_day": "date",
     "last_view": "struct<event_time: bigint, page_type: int, page_id: string>",
 }
 
@@ -80,10 +82,14 @@ class Affected:
             earliest view may be there only to tell reloads, and then has no `request`.
         users: `user_id` and `since`, the time from which that user's results may differ. It is
             `None` in the first step, where nothing is stored yet.
+        first_time, first_visit_day: no affected event or visit is earlier. Filtering by these
+            lets a scan skip the older files of a stored table.
     """
 
     clickstream: Clickstream
-    users: DataFrame | None
+    users: DataFrame | None = None
+    first_time: int | None = None
+    first_visit_day: date | None = None
 
 
 class History:
@@ -97,13 +103,13 @@ class History:
     def affected_by(self, step: int) -> Affected:
         """What the rows of `step` can change. Unless it is the first, it must be indexed."""
         if step == self.rows.steps()[0]:
-            return Affected(self._clickstream(self.rows.read(step)), None)
+            return Affected(self._clickstream(self.rows.read(step)))
 
         users = materialize(self._reach(step))
-        (earliest,) = users.agg(F.min("needed_from")).first()
+        first_time, first_day = users.agg(F.min("needed_from"), F.min("first_visit_day")).first()
         recent = (
             self.rows.read(step)
-            .where(F.col("event_time") >= F.lit(earliest))
+            .where(F.col("event_time") >= F.lit(first_time))
             .join(users, "user_id")
             .where(f"event_time >= if({_IS_VISIT}, since, needed_from)")
             .select(*_ROWS)
@@ -111,7 +117,8 @@ class History:
         view_before = users.where("last_view IS NOT NULL").selectExpr(
             "user_id", "last_view.*", f"'{VIEW}' AS event"
         )
-        return Affected(self._clickstream(materialize(union_all(recent, view_before))), users)
+        clickstream = self._clickstream(materialize(union_all(recent, view_before)))
+        return Affected(clickstream, users, first_time, first_day)
 
     def add_to_index(self, step: int) -> None:
         """Summarise the rows of `step` per user and day."""
@@ -120,6 +127,7 @@ class History:
         summaries = days.agg(
             F.expr("min(event_time) AS first_time"),
             F.min(opening).alias("first_opening"),
+            F.expr("min(day) AS first_visit_day"),
             F.expr(f"max({VIEW_POSITION}) AS last_view"),
         )
         self.index.write(step, summaries)
@@ -130,7 +138,8 @@ class History:
         Events are needed from the start of a day, so that the index knows the view before them.
         """
         since = self.index.changes(step).groupBy("user_id").agg(F.expr("min(first_time) AS since"))
-        opening = F.expr("min(if(day_number >= since DIV 86400, first_opening, NULL))")
+        reached = "day_number >= since DIV 86400"
+        opening = F.expr(f"min(if({reached}, first_opening, NULL))")
         first_needed = F.least(F.col("since"), opening.over(Window.partitionBy("user_id")))
         needed = "day_number >= first_needed DIV 86400"
         return (
@@ -140,6 +149,7 @@ class History:
             .groupBy("user_id", "since")
             .agg(
                 F.expr(f"min(if({needed}, first_time, NULL)) AS needed_from"),
+                F.expr(f"min(if({reached}, first_visit_day, NULL)) AS first_visit_day"),
                 F.expr(f"max(if({needed}, NULL, last_view)) AS last_view"),
             )
         )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
+from pageworth.functions.times import round_down
 from pageworth.incremental.history import Affected, History
-from pageworth.operators.attribution import visit_values
+from pageworth.operators.attribution import VISIT, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.intervals import sessionize
@@ -41,17 +42,18 @@ _SHAPING_SETTINGS = (
 )
 
 
-def open_store(spark: SparkSession, path: str | None, settings: Settings) -> str:
-    """The folder for a job's tables: `path`, or a new scratch folder.
+def open_store(spark: SparkSession, path: str | None, job: str, settings: Settings) -> str:
+    """The folder for the tables of `job`: `path`, or a new scratch folder.
 
-    Stored rows were cleaned under the settings of the first run, so other settings are refused.
+    Stored rows were cleaned by the job and under the settings of the first run, so any other job
+    or settings are refused.
     """
     if path is None:
         return scratch_folder(spark)
     shaping = [getattr(settings, name) for name in _SHAPING_SETTINGS]
-    mark = f"settings-{hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]}"
-    if any(not found.endswith(mark) for found in filesystem.find(spark, path, "settings-*")):
-        raise ValueError(f"{path} was built with another {' or '.join(_SHAPING_SETTINGS)}")
+    mark = f"built-by-{job}-{hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]}"
+    if any(not found.endswith(mark) for found in filesystem.find(spark, path, "built-by-*")):
+        raise ValueError(f"{path} was built with another job or {', '.join(_SHAPING_SETTINGS)}")
     filesystem.make_folder(spark, filesystem.join(path, mark))
     return str(path)
 
@@ -119,7 +121,8 @@ class KeptViews(RecomputedStore):
         return kept_views(cohort, with_requests=True).select(*self.columns)
 
     def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
-        return rows.join(affected.users, "user_id").where("event_time >= since")
+        recent = rows.where(F.col("event_time") >= F.lit(affected.first_time))
+        return recent.join(affected.users, "user_id").where("event_time >= since")
 
     def recompute(self, affected: Affected) -> DataFrame:
         rows = super().recompute(affected)
@@ -130,7 +133,8 @@ class PerVisitStore(RecomputedStore):
     """A table whose rows each belong to one visit."""
 
     def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
-        return rows.join(affected.clickstream.visits, "visit_id", "left_semi")
+        recent = rows.where(F.col("day") >= F.lit(affected.first_visit_day))
+        return recent.join(affected.clickstream.visits, "visit_id", "left_semi")
 
 
 class VisitRevenue(PerVisitStore):
@@ -140,6 +144,7 @@ class VisitRevenue(PerVisitStore):
     columns = {
         "visit_id": "bigint",
         "user_id": "string",
+        "day": "date",
         "cpc_count": "bigint",
         "cpa_count": "bigint",
         "revenue": "double",
@@ -148,7 +153,7 @@ class VisitRevenue(PerVisitStore):
 
     def compute(self, cohort: Cohort) -> DataFrame:
         held = attach_to_visits(cohort, placed_clicks(cohort))
-        return held.groupBy("visit_id", "user_id").agg(*click_totals())
+        return held.groupBy(*VISIT).agg(*click_totals())
 
 
 class VisitValues(PerVisitStore):
@@ -207,7 +212,12 @@ class PageStats(DailyPageStats):
 class Sessions:
     """Sessions by inactivity. They need no history: new views merge with the stored sessions."""
 
-    columns = {"user_id": "string", "first_time": "bigint", "last_time": "bigint", "views": "bigint"}
+    columns = {
+        "user_id": "string",
+        "first_time": "bigint",
+        "last_time": "bigint",
+        "views": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
@@ -224,8 +234,9 @@ class Sessions:
         reachable = self._reachable(arrived) if self.table.steps() else self.table.read()
         activity = union_all(arrived, reachable.withColumnRenamed("first_time", "event_time"))
         # A user has few sessions however active, so the new views alone decide the layout.
-        clickstream = replace(Clickstream.from_cleaned(self.settings, views=arrived), views=activity)
-        self.table.replace(step, reachable, clickstream.per_user(self._merge))
+        clickstream = Clickstream.from_cleaned(self.settings, views=arrived)
+        sessions = replace(clickstream, views=activity).per_user(self._merge)
+        self.table.replace(step, reachable, sessions)
 
     def _reachable(self, arrived: DataFrame) -> DataFrame:
         """The stored sessions that end late enough for a new view of their user to join them."""
@@ -240,5 +251,33 @@ class Sessions:
         return sessionize(cohort.layout, placed, self.settings.session_gap_s, views=F.sum)
 
 
+class HourlyRevenue:
+    """Clicks and revenue per clock hour and kind of click. New clicks just add to the totals."""
+
+    columns = {
+        "hour_start": "bigint",
+        "event": "string",
+        "click_count": "bigint",
+        "revenue": "double",
+    }
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        folder = filesystem.join(path, "hourly_revenue")
+        self.table = StoredTable(spark, folder, self.columns, ("hour_start", "event"))
+
+    def take_in(self, clicks: DataFrame, step: int) -> None:
+        """Add priced clicks to the table as `step`, unless that is done."""
+        arrived = clicks.withColumn("hour_start", round_down(F.col("event_time"), 3600)).selectExpr(
+            *self.table.key, "1L AS click_count", "coalesce(price, 0D) AS revenue", "true AS is_new"
+        )
+        hours = union_all(arrived, self.table.read()).groupBy(*self.table.key)
+        totals = hours.agg(
+            F.expr("sum(click_count) AS click_count"),
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("any(is_new) AS has_changed"),
+        )
+        self.table.write(step, totals.where("has_changed"))
+
+
 def _steps_behind(table: StoredTable, source: StoredTable) -> list[int]:
     return sorted(set(source.steps()) - set(table.steps()))

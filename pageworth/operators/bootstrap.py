@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(draws)
 
 INTERVAL = ("boot_median", "ci_low", "ci_high")
 BLOCK_UNITS = 4096
+UNITS_PER_TASK = 1_000_000
 
 
 def resample_size(units: Column, resampling: Resampling) -> Column:
@@ -51,16 +52,17 @@ def resample(
     """
     payload = [name for name in rows.columns if name not in (*keys, unit)]
     sizes = group_sizes(rows, keys)
-    blocked = _into_blocks(rows, keys, unit, sizes)
+    tasks = _tasks_for(sizes)
+    blocked = _into_blocks(rows, keys, unit, sizes, tasks)
     in_block = Window.partitionBy(*keys, "block").orderBy(unit)
     numbered = _with_offsets(blocked, blocked.groupBy(*keys, "block").count(), keys).withColumn(
         "position", F.col("offset") + F.row_number().over(in_block) - 1
     )
     every_draw = F.sequence(F.lit(1), resample_size(F.col("units"), resampling).cast("int"))
-    picks = sizes.withColumn("draw", F.explode(every_draw)).select(
-        *keys,
-        "draw",
-        F.pmod(_seed(resampling, *keys, "draw"), "units").alias("position"),
+    picks = (
+        sizes.repartition(tasks, *keys)
+        .withColumn("draw", F.explode(every_draw))
+        .select(*keys, "draw", F.pmod(_seed(resampling, *keys, "draw"), "units").alias("position"))
     )
     return picks.join(numbered.hint("merge"), [*keys, "position"]).select(
         *keys, "draw", unit, *payload
@@ -89,8 +91,10 @@ def replicate_means(
         F.col(value).cast("double").alias("total"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
+    if sizes is None:
+        sizes = group_sizes(rows, keys)
     blocks = (
-        _into_blocks(rows, keys, "unit", group_sizes(rows, keys) if sizes is None else sizes)
+        _into_blocks(rows, keys, "unit", sizes, _tasks_for(sizes))
         .groupBy(*keys, "block", "units")
         .agg(
             F.expr("sort_array(collect_list(struct(unit, total, weight))) AS members"),
@@ -148,7 +152,14 @@ def with_list_interval(
     return _split_interval(rows.drop(sample))
 
 
-def _into_blocks(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFrame) -> DataFrame:
+def _tasks_for(sizes: DataFrame) -> int:
+    (units,) = sizes.agg(F.expr("coalesce(sum(units), 0)")).first()
+    return task_count(sizes.sparkSession, units / UNITS_PER_TASK)
+
+
+def _into_blocks(
+    rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFrame, tasks: int
+) -> DataFrame:
     """`rows` of the groups in `sizes`, with `units` and `block`, partitioned by block.
 
     Very large groups get about as many blocks as a block has rows, so both stay small.
@@ -157,7 +168,7 @@ def _into_blocks(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFra
     return (
         rows.join(sizes.select(*keys, "units"), list(keys))
         .withColumn("block", never_null(F.pmod(F.xxhash64(unit), F.expr(count))))
-        .repartition(task_count(rows.sparkSession), *keys, "block")
+        .repartition(tasks, *keys, "block")
     )
 
 

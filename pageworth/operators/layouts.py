@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pageworth.config import Period, Settings
 from pageworth.functions.times import round_down
 from pageworth.operators.sequences import Sequences
-from pageworth.runtime import never_null, union_all
+from pageworth.runtime import never_null, task_count, union_all
 
 Aggregate = Callable[[str], Column]
 
@@ -148,7 +148,7 @@ class TimeSlices(Layout):
         repeats = F.expr(f"sequence(1, least(_remaining, {_COPIES_PER_TASK}))")
         return (
             rows.withColumn("_remaining", F.explode(portions))
-            .repartition(*self.keys, "_remaining")
+            .repartition(task_count(rows.sparkSession), *self.keys, "_remaining")
             .withColumn("_repeat", F.explode(repeats))
             .drop("_remaining", "_repeat")
         )

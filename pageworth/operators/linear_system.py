@@ -59,7 +59,7 @@ def solve(
 
 
 def _bridge_chains(terms: DataFrame) -> DataFrame:
-    """Redirect every edge that enters a chain to the chain's end, collecting constants on the way."""
+    """Redirect every edge into a chain to the chain's end, collecting constants on the way."""
     leaving = "(1 - coalesce(sum(weight) FILTER (WHERE source = target), 0))"
     links = materialize(
         terms.groupBy("source")

@@ -44,7 +44,7 @@ def transitions(clickstream: Clickstream) -> DataFrame:
 
 
 def markov_values(clickstream: Clickstream) -> DataFrame:
-    """Each page's own revenue per view, and the revenue expected from it if users move as all do."""
+    """Each page's own revenue per view, and what it leads to if users move on as all users do."""
     edges = materialize(
         clickstream.per_user(_steps_and_rewards)
         .groupBy(*MOVE)

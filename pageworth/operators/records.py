@@ -52,10 +52,11 @@ class ParsedLines:
 
 
 def parse_tsv(lines: DataFrame, fields: Mapping[str, str]) -> ParsedLines:
-    """Parse tab-separated lines without header or quoting. Lines with too few fields are rejected."""
+    """Parse tab-separated lines without header or quoting, rejecting those with too few fields."""
     split = _with_fields(lines, tab_fields("line", len(fields)))
     complete = F.size("_fields") == len(fields)
-    return ParsedLines(_typed(split.where(complete), fields), split.where(~complete).drop("_fields"))
+    rejected = split.where(~complete)
+    return ParsedLines(_typed(split.where(complete), fields), rejected.drop("_fields"))
 
 
 def parse_csv(lines: DataFrame, fields: Mapping[str, str]) -> ParsedLines:

@@ -36,7 +36,7 @@ def fit_ridge(
 
 @dataclass(frozen=True)
 class Feature:
-    """An input with levels 0 to `levels - 1`. Values beyond take the nearest; null takes the last."""
+    """An input with levels 0 to `levels - 1`. Other values take the nearest, null the last."""
 
     value: Column
     levels: int

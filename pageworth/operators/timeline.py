@@ -32,17 +32,34 @@ TIMELINE_COLUMNS = (
 )
 
 
-def with_previous_page(cohort: Cohort, views: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_previous_page(
+    cohort: Cohort, views: DataFrame, within: Sequence[str] = (), ties: Sequence[str] = ()
+) -> DataFrame:
     """Add `prev_page_type` and `prev_page_id`: the page of the view before, per user and `within`.
 
-    Views of one second are ordered by page and request, so the result never depends on row order.
+    Views of one second are ordered by page and then by `ties`, so row order never matters.
     """
-    order = [*PAGE, "request"] if "request" in views.columns else PAGE
-    return cohort.layout.sequences(within, order).previous(
+    return cohort.layout.sequences(within, [*PAGE, *ties]).previous(
         views, prev_page_type="page_type", prev_page_id="page_id"
     )
 
 
+def each_view(cohort: Cohort, columns: Sequence[str]) -> DataFrame:
+    """Exactly one row per logged view, with `columns` and its user's previous page."""
+    placed = cohort.layout.place(cohort.views.select("user_id", "event_time", *PAGE, *columns))
+    # Of the copies that a row stands for, all but the first follow their own page.
+    first_and_rest = F.expr(
+        """array(
+            struct(1L AS copies, prev_page_type, prev_page_id),
+            struct(copies - 1 AS copies, page_type AS prev_page_type, page_id AS prev_page_id)
+        )"""
+    )
+    views = with_previous_page(cohort, placed, ties=columns).select(
+        *placed.drop("copies").columns, F.inline(first_and_rest)
+    )
+    return cohort.layout.unfold(views.where("copies > 0"))
+
+
 def all_views(cohort: Cohort, with_requests: bool = False) -> DataFrame:
     """Every view, with its user's previous page. `PAGE_CHANGED` tells those that are no reload.
 
@@ -50,7 +67,7 @@ def all_views(cohort: Cohort, with_requests: bool = False) -> DataFrame:
     """
     merges = {"request": F.min} if with_requests else {}
     views = cohort.views.select("user_id", "event_time", *PAGE, *merges)
-    views = with_previous_page(cohort, cohort.layout.place(views, **merges))
+    views = with_previous_page(cohort, cohort.layout.place(views, **merges), ties=list(merges))
     return views.selectExpr("*", f"'{VIEW}' AS event", "0D AS price")
 
 

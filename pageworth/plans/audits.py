@@ -11,17 +11,11 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.functions.urls import site_section
-from pageworth.operators.cleaning import (
-    PAGE,
-    classify_views,
-    first_broken_rule,
-    valid_rows,
-    with_page,
-)
+from pageworth.operators.cleaning import classify_views, first_broken_rule, valid_rows, with_page
 from pageworth.operators.clickstream import Clickstream, Cohort
-from pageworth.operators.timeline import PAGE_CHANGED, all_views
+from pageworth.operators.timeline import PAGE_CHANGED, all_views, each_view
 from pageworth.runtime import concurrently, output_folder, union_all
-from pageworth.sources.logs import EVENT_LOGS, LOG_COLUMNS, read_log, read_logs, user_column
+from pageworth.sources.logs import EVENT_LOGS, read_log, read_logs, user_column
 
 
 def cleaning_audit(
@@ -136,16 +130,7 @@ def _rejected_rows(log: str, rows: DataFrame, settings: Settings) -> DataFrame:
         return rows.withColumn("outcome", outcome).where("outcome IS NOT NULL")
     outcome = F.coalesce(outcome, F.expr("if(page_type IS NULL, 'no_page', NULL)"))
     invalid = with_page(rows, settings).withColumn("outcome", outcome).where("outcome IS NOT NULL")
-    reloads = Clickstream.from_logs({log: rows}, settings).per_user(_reloads)
+    raw = ["request", "eventtime", "day", "hour", "status"]
+    views = Clickstream.from_logs({log: rows}, settings).per_user(partial(each_view, columns=raw))
+    reloads = views.where(f"NOT ({PAGE_CHANGED})").withColumn("outcome", F.lit("reload"))
     return union_all(invalid, reloads).select(*rows.columns, "outcome")
-
-
-def _reloads(cohort: Cohort) -> DataFrame:
-    """The raw rows of the views that are dropped as reloads."""
-    raw = list(LOG_COLUMNS["page_views"])
-    placed = cohort.layout.place(cohort.views.select(*raw, "event_time", *PAGE))
-    views = cohort.layout.sequences([], [*PAGE, "request", "eventtime", "day", "hour"]).previous(
-        placed, prev_page_type="page_type", prev_page_id="page_id"
-    )
-    dropped = views.withColumn("copies", F.expr(f"copies - int({PAGE_CHANGED})")).where("copies > 0")
-    return cohort.layout.unfold(dropped).selectExpr(*raw, "'reload' AS outcome")

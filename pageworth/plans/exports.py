@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageworth.config import DEFAULTS, Resampling, Settings
+from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.bootstrap import with_list_interval
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.records import (
     LIST_FIELDS,
+    REPORT_FIELDS,
     SAMPLE_FIELDS,
     STATS_FIELDS,
     ParsedLines,
@@ -23,8 +24,8 @@ from pageworth.operators.records import (
     parse_tsv,
 )
 from pageworth.operators.significance import with_precision_test, with_q_values
-from pageworth.runtime import concurrently, materialize, output_folder, task_count
-from pageworth.sources.lines import read_lines
+from pageworth.runtime import concurrently, materialize, output_folder
+from pageworth.sources.lines import read_lines, read_text_lines
 from pageworth.sources.sinks import write_csv, write_tsv
 
 # The summary fields of a sample line pass through the interval job exactly as they were written.
@@ -61,6 +62,13 @@ def bootstrap_line(spark: SparkSession, line: str, settings: Settings = DEFAULTS
     return with_list_interval(records, "samples", settings.resampling)
 
 
+def read_report_file(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """A written report as typed rows. Lines with too few fields go to `output/rejected`."""
+    parsed = parse_tsv(read_text_lines(spark, location), REPORT_FIELDS)
+    _set_aside(parsed, output)
+    return parsed.records.drop("line_id")
+
+
 def list_lengths(
     spark: SparkSession, location: str, output: str | None = None, tag: str = "demo"
 ) -> DataFrame:

@@ -40,6 +40,8 @@ def load_logs_by_day(
     `store/undated`, filed by the location that they came from.
     """
     store = store or scratch_folder(spark)
+    if filesystem.join(store) == filesystem.join(location):
+        raise ValueError("the logs cannot be loaded into the folder that they are read from")
     delivery = hashlib.sha256(filesystem.join(location).encode()).hexdigest()[:16]
 
     def load(log: str, rows: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def load_logs_by_day(
         # Rebalancing gives a small day one file, and splits a large day among many tasks.
         replace_partitions(dated.hint("rebalance", "day"), log_path(store, log), "day")
         stored = spark.read.schema(rows.schema).parquet(log_path(store, log))
-        return stored.selectExpr(f"'{log}' AS log", "day", f"nullif({user_column(log)}, '') AS user")
+        user = f"nullif({user_column(log)}, '') AS user_id"
+        return stored.selectExpr(f"'{log}' AS log", "day", user)
 
     def set_aside(log: str, rows: DataFrame) -> None:
         undated = rows.where("day IS NULL").withColumn("delivery", F.lit(f"from-{delivery}"))
@@ -59,7 +62,7 @@ def load_logs_by_day(
     return (
         union_all(*stored)
         .groupBy("log", "day")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user").alias("users"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"))
     )
 
 
@@ -71,7 +74,7 @@ def refresh_page_values(
     Only days that are not yet taken in are read. They can still change earlier days, through late
     rows, visits across midnight and reloads; the table then equals a full computation.
     """
-    stats = DailyPageStats(spark, open_store(spark, store, settings), settings)
+    stats = DailyPageStats(spark, open_store(spark, store, "daily_refresh", settings), settings)
     _take_in_days(stats, read_logs(spark, location, settings=settings), newest_day, settings)
     return stats.daily.read()
 
@@ -83,8 +86,8 @@ def daily_page_value_refresh(
     runs: int = 3,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run `refresh_page_values` for each of the period's last days in turn, as a scheduler would."""
-    stats = DailyPageStats(spark, open_store(spark, store, settings), settings)
+    """Refresh the daily page statistics once for each of the period's last `runs` days."""
+    stats = DailyPageStats(spark, open_store(spark, store, "daily_refresh", settings), settings)
     logs = read_logs(spark, location, settings=settings)
     for days_back in reversed(range(runs)):
         newest_day = settings.period.last_event_day - timedelta(days=days_back)
@@ -99,7 +102,7 @@ def late_row_backfill(
 
     A late view can also remove a value, by turning a view that was kept into a reload.
     """
-    values = VisitValues(spark, open_store(spark, store, settings), settings)
+    values = VisitValues(spark, open_store(spark, store, "backfill", settings), settings)
     logs = read_logs(spark, location, settings=settings)
     is_late = days_late(F.col("day"), F.col("eventtime")) > 0
     punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}

@@ -95,7 +95,7 @@ def click_fraud_model(
 def causal_page_uplift(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The revenue that seeing a page adds, against visits that saw another in the same situation."""
+    """The revenue that a page adds, against visits that saw another in the same situation."""
     clickstream = Clickstream.read(spark, location, settings)
     return uplift.matched_uplift(clickstream.per_user(uplift.exposures))
 

@@ -114,7 +114,8 @@ def visit_drilldown(
     The page is picked before reloads are dropped. That is cheap, but a user who leaves the page
     and comes back shows only the first view; `page_value_trace` shows the report's own views.
     """
-    clickstream = Clickstream.read(spark, location, replace(settings, period=Period.single_day(day)))
+    one_day = replace(settings, period=Period.single_day(day))
+    clickstream = Clickstream.read(spark, location, one_day)
     focused = replace(clickstream, views=clickstream.views.where(F.col("page_id") == str(page_id)))
 
     def timeline(cohort: Cohort) -> DataFrame:
@@ -131,7 +132,8 @@ def page_value_trace(
 
     def trace(cohort: Cohort) -> DataFrame:
         timeline = page_timeline(cohort, page_id)
-        return cohort.layout.unfold(with_later_revenue(cohort, timeline, downstream_revenue="amount"))
+        credited = with_later_revenue(cohort, timeline, downstream_revenue="amount")
+        return cohort.layout.unfold(credited)
 
     rows = Clickstream.read(spark, location, settings).per_user(trace)
     return rows.select(

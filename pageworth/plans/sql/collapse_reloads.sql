@@ -1,4 +1 @@
-SELECT *, lag(page_type) OVER history AS prev_page_type, lag(page_id) OVER history AS prev_page_id
-FROM classified_views
-WINDOW history AS (PARTITION BY user_id ORDER BY event_time, page_type, page_id, request)
-QUALIFY page_type IS DISTINCT FROM prev_page_type OR page_id IS DISTINCT FROM prev_page_id
+SELECT * EXCLUDE (reload) FROM previous_pages WHERE NOT reload

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators import cleaning
-from pageworth.operators.attribution import credited_views, visit_values
+from pageworth.operators.attribution import VISIT, credited_views, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.timeline import (
+    PAGE_CHANGED,
     TIMELINE_COLUMNS,
+    attach_to_visits,
+    each_view,
     kept_views,
     of_viewed_visits,
     visit_events,
@@ -28,6 +32,16 @@ def classified_views(
     return cleaning.classify_views(page_views, settings).select(*_VIEW_COLUMNS)
 
 
+def previous_pages(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every classified view with its user's previous page, and whether that makes it a reload."""
+
+    def views(cohort: Cohort) -> DataFrame:
+        return each_view(cohort, ["request"]).withColumn("reload", ~F.expr(PAGE_CHANGED))
+
+    judged = Clickstream.read(spark, location, settings, ["page_views"]).per_user(views)
+    return judged.select(*_VIEW_COLUMNS, "prev_page_type", "prev_page_id", "reload")
+
+
 def collapse_reloads(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -56,6 +70,18 @@ def visit_timeline(spark: SparkSession, location: str, settings: Settings = DEFA
     return Clickstream.read(spark, location, settings).per_user(timeline).select(*TIMELINE_COLUMNS)
 
 
+def viewed_visit_ids(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The ids of the visits that have a view. The click logs are not read."""
+
+    def ids(cohort: Cohort) -> DataFrame:
+        return attach_to_visits(cohort, kept_views(cohort)).select(*VISIT).distinct()
+
+    clickstream = Clickstream.read(spark, location, settings, ["page_views", "visits"])
+    return clickstream.per_user(ids).select("visit_id")
+
+
 def visits_with_views(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

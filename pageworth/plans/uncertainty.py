@@ -133,7 +133,9 @@ def page_type_bootstrap(
     types = materialize(
         values.groupBy(keys).agg(F.expr("count(*) AS units"), F.expr("avg(visit_value) mean_value"))
     )
-    replicates = bootstrap.replicate_means(values, keys, "visit_id", "visit_value", resampling, types)
+    replicates = bootstrap.replicate_means(
+        values, keys, "visit_id", "visit_value", resampling, sizes=types
+    )
     return types.join(bootstrap.percentile_interval(replicates, keys, resampling), keys).selectExpr(
         "page_type", "units AS n", "mean_value", *bootstrap.INTERVAL
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -57,10 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that needs much CPU for few bytes, and so must not be coalesced."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, portions: float | None = None) -> int:
+    """Partitions for a step that makes much work of few bytes, which Spark would coalesce.
+
+    There is one per core at least, and one for each of the `portions` of work if that is known.
+    """
+    if portions is None:
+        portions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(portions), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

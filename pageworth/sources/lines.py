@@ -12,6 +12,7 @@ LINE_SCHEMA = "line_id bigint, line string"
 
 # A smaller export is read by too few tasks for the work that its lines take, so it is spread out.
 SMALL_EXPORT_BYTES = 2**30
+_BYTES_PER_TASK = 2**22
 
 
 def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -25,8 +26,10 @@ def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
     else:
         path, lines = location, read_text_lines(spark, location)
-    is_small = filesystem.size_in_bytes(spark, path) < SMALL_EXPORT_BYTES
-    return lines.repartition(task_count(spark), "line_id") if is_small else lines
+    size = filesystem.size_in_bytes(spark, path)
+    if size >= SMALL_EXPORT_BYTES:
+        return lines
+    return lines.repartition(task_count(spark, size / _BYTES_PER_TASK), "line_id")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -108,4 +108,5 @@ class StoredTable:
             f"{step}L AS {STEP}",
         )
         folder = filesystem.join(self.path, f"{kind}-{step:010d}-{uuid.uuid4().hex}")
-        stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder)

@@ -20,13 +20,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
-from pageworth.functions.times import round_down
 from pageworth.incremental.history import history_rows
-from pageworth.incremental.stores import KeptViews, PageStats, Sessions, VisitRevenue, open_store
+from pageworth.incremental.stores import (
+    HourlyRevenue,
+    KeptViews,
+    PageStats,
+    Sessions,
+    VisitRevenue,
+    open_store,
+)
 from pageworth.operators.cleaning import PAGE, classify_views, price_clicks
 from pageworth.runtime import concurrently
 from pageworth.sources.logs import ALL_LOGS, CLICK_LOGS, Logs, stream_log
-from pageworth.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,7 @@ def stream_view_ingest(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append classified views to a table partitioned by day, and profile that table."""
-    store = open_store(spark, store, settings)
+    store = open_store(spark, store, "stream_view_ingest", settings)
     table = filesystem.join(store, "views")
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
     views = views.select("user_id", "event_time", "request", *PAGE, "day")
@@ -95,31 +100,12 @@ def stream_hourly_revenue(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep clicks and revenue per clock hour and kind of click up to date.
-
-    The running totals are two rows per hour of the period, so Spark's own state can hold them.
-    """
-    store = open_store(spark, store, settings)
-    table = StoredTable(
-        spark,
-        filesystem.join(store, "hourly_revenue"),
-        {"hour_start": "bigint", "event": "string", "click_count": "bigint", "revenue": "double"},
-        key=("hour_start", "event"),
-    )
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if batch in table.steps():
-            # A replayed batch must still be computed, or Spark would not save its running totals.
-            changed.write.format("noop").mode("append").save()
-        table.write(batch, changed)
-
-    totals = (
-        price_clicks(*pace.read(spark, location, CLICK_LOGS).values(), settings)
-        .groupBy(round_down(F.col("event_time"), 3600).alias("hour_start"), "event")
-        .agg(F.expr("count(*) AS click_count"), F.expr("coalesce(sum(price), 0D) AS revenue"))
-    )
-    pace.run(totals.writeStream.outputMode("update").foreachBatch(upsert), store)
-    return table.read()
+    """Keep clicks and revenue per clock hour up to date. A late click counts in its own hour."""
+    store = open_store(spark, store, "stream_hourly_revenue", settings)
+    revenue = HourlyRevenue(spark, store)
+    clicks = price_clicks(*pace.read(spark, location, CLICK_LOGS).values(), settings)
+    pace.run(clicks.writeStream.foreachBatch(revenue.take_in), store)
+    return revenue.table.read()
 
 
 def stream_collapse_reloads(
@@ -130,7 +116,7 @@ def stream_collapse_reloads(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the views that are no reloads, revising earlier verdicts when a view comes late."""
-    store = open_store(spark, store, settings)
+    store = open_store(spark, store, "stream_collapse_reloads", settings)
     kept = KeptViews(spark, store, settings)
     rows = history_rows(pace.read(spark, location, ["page_views"]), settings, with_requests=True)
     pace.run(rows.writeStream.foreachBatch(kept.take_in), store)
@@ -145,11 +131,11 @@ def stream_visit_revenue(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each visit's clicks and revenue current, whether visit or click arrives first."""
-    store = open_store(spark, store, settings)
+    store = open_store(spark, store, "stream_visit_revenue", settings)
     revenue = VisitRevenue(spark, store, settings)
     rows = history_rows(pace.read(spark, location, [*CLICK_LOGS, "visits"]), settings)
     pace.run(rows.writeStream.foreachBatch(revenue.take_in), store)
-    return revenue.table.read()
+    return revenue.table.read().drop("day")
 
 
 def stream_sessions(
@@ -160,10 +146,11 @@ def stream_sessions(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Form sessions from the access log by inactivity. A late view can join two into one."""
-    store = open_store(spark, store, settings)
+    store = open_store(spark, store, "stream_sessions", settings)
     sessions = Sessions(spark, store, settings)
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
-    pace.run(views.select("user_id", "event_time").writeStream.foreachBatch(sessions.take_in), store)
+    activity = views.select("user_id", "event_time")
+    pace.run(activity.writeStream.foreachBatch(sessions.take_in), store)
     return sessions.table.read()
 
 
@@ -175,7 +162,7 @@ def stream_page_values(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the statistics of every page current from all four logs."""
-    store = open_store(spark, store, settings)
+    store = open_store(spark, store, "stream_page_values", settings)
     stats = PageStats(spark, store, settings)
     rows = history_rows(pace.read(spark, location, ALL_LOGS), settings)
     pace.run(rows.writeStream.foreachBatch(stats.take_in), store)

@@ -57,13 +57,14 @@ def visit(visit_id, user, start, duration, **other) -> dict:
 
 
 def write_logs(folder: Path, logs: Rows) -> str:
-    """Add one file to each of the four logs in `folder`."""
+    """Add one file to each of the four logs in `folder`. It is hidden until it is complete."""
     for log in ALL_LOGS:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in LOG_COLUMNS[log].items()})
         target = folder / f"{log}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(logs.get(log, ())), schema)
-        pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(table, target / "_arriving")
+        (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -93,7 +94,8 @@ def messy_logs(seed: int) -> dict[str, list[dict]]:
         *["/catalog/5", "/offer/", '/offer/a,"b" ', "/collections/～", "/collections/\U0001f381"],
         *["/articles/A:1", "/articles/a:1", "/search?q=1", "/", "", "cart/x", "/product/x", None],
     ]
-    episodes = [-21 * DAY_S, -9 * DAY_S, -6 * DAY_S, 0, 2400, 43_000, 11 * DAY_S, 11 * DAY_S + 43_000]
+    last_day = 11 * DAY_S
+    episodes = [-21 * DAY_S, -9 * DAY_S, -6 * DAY_S, 0, 2400, 43_000, last_day, last_day + 43_000]
 
     def moment() -> int:
         return rng.choice(episodes) + 30 * rng.randrange(21) + rng.choice([0, 0, 0, -1, 1])

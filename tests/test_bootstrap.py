@@ -57,7 +57,8 @@ def test_blocks_share_the_draws_multinomially():
     shares = np.diff(bounds) / 1000
     assert counts.min() >= 0 and (counts.sum(axis=0) == 200).all()
     assert counts.mean(axis=1) == pytest.approx(200 * shares, rel=0.04)
-    assert np.cov(counts) == pytest.approx(200 * (np.diag(shares) - np.outer(shares, shares)), abs=1)
+    covariance = 200 * (np.diag(shares) - np.outer(shares, shares))
+    assert np.cov(counts) == pytest.approx(covariance, abs=1)
 
 
 def test_every_replicate_makes_exactly_its_draws():

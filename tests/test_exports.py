@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from pageworth import Precision, Settings
-from pageworth.operators.records import REPORT_FIELDS, parse_tsv
 from pageworth.plans import exports, reports
 from pageworth.sources.lines import read_text_lines
 from pageworth.sources.sinks import write_tsv
@@ -100,7 +99,7 @@ def test_stats_lines(spark, tmp_path):
 
 def test_quoting_agrees_with_the_csv_module(spark, tmp_path):
     rng = random.Random(4)
-    lines = [f"1,{''.join(rng.choices(['a', ' ', ',', *2 * chr(34)], k=6))},1,1,1,1" for _ in range(900)]
+    lines = ["1," + "".join(rng.choices('a ,""', k=6)) + ",1,1,1,1" for _ in range(900)]
     location = write_lines(tmp_path, "stat_lines", lines)
     parsed = [next(csv.reader([line + ",end"])) for line in lines]
     expected = [(i, row[1]) for i, row in enumerate(parsed, 1) if row[6:] == ["end"]]
@@ -167,9 +166,9 @@ def test_exported_statistics_read_back_exactly_and_can_be_screened(spark, messy_
 def test_a_rerun_replaces_the_report(spark, messy_site, tmp_path):
     write_tsv(frame(spark, [("stale",)], "line string"), str(tmp_path / "report"))
     report = rows_of(reports.page_value_report(spark, messy_site, str(tmp_path), FEW_VISITS))
-    parsed = parse_tsv(read_text_lines(spark, str(tmp_path / "report")), REPORT_FIELDS)
-    assert report and rows_of(parsed.records.drop("line_id")) == report
-    assert parsed.rejected.isEmpty()
+    written = exports.read_report_file(spark, str(tmp_path / "report"), str(tmp_path))
+    assert report and rows_of(written) == report
+    assert rejected_ids(spark, tmp_path) == []
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):

@@ -1,5 +1,7 @@
-"""Stored results equal a full computation, whatever the order of arrival and wherever a run stops."""
+"""Stored results equal a full computation, in any order of arrival and after any stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,7 +11,7 @@ import pytest
 from pageworth import Period, Settings
 from pageworth.config import DEFAULTS
 from pageworth.incremental.history import history_rows
-from pageworth.incremental.stores import PageStats, VisitValues
+from pageworth.incremental.stores import HourlyRevenue, PageStats, VisitValues
 from pageworth.operators.statistics import value_stats
 from pageworth.plans import maintenance, stages
 from pageworth.sources.logs import read_logs
@@ -49,7 +51,7 @@ def files_in(folder: Path) -> set[Path]:
         (streams.stream_page_values, "daily_page_stats"),
     ],
 )
-def test_streams_survive_any_arrival_order_and_a_stop(spark, tmp_path, stop_after_writing, job, table):
+def test_streams_survive_any_order_and_a_stop(spark, tmp_path, stop_after_writing, job, table):
     logs, inbox, store = messy_logs(seed=11), tmp_path / "inbox", tmp_path / "store"
 
     def deliver(part: int) -> None:
@@ -73,6 +75,29 @@ def test_streams_survive_any_arrival_order_and_a_stop(spark, tmp_path, stop_afte
     assert files_in(store) == written
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    inbox, store = write_logs(tmp_path, {"cpc_clicks": [cpc("u", 0, 10)]}), str(tmp_path / "store")
+    table = HourlyRevenue(spark, store).table
+
+    def wait_for(step: int) -> None:
+        deadline = time.monotonic() + 120
+        while step not in table.steps() and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = streams.Pace(every_s=1)
+        job = pool.submit(streams.stream_hourly_revenue, spark, inbox, store, pace=pace)
+        wait_for(0)
+        write_logs(tmp_path, {"cpc_clicks": [cpc("u", 9, 20)]})
+        wait_for(1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(job.result()) == [(NOON_EPOCH, "cpc click", 2, 9.0)]
+    with pytest.raises(ValueError, match="another job"):
+        streams.stream_sessions(spark, inbox, store)
+
+
 def test_a_late_view_joins_two_sessions(spark, tmp_path):
     def sessions(*times):
         inbox = write_logs(tmp_path, {"page_views": [view("u", t, "/offer/a") for t in times]})

@@ -47,11 +47,11 @@ def test_many_visits_make_a_user_hot(spark, tmp_path):
 @pytest.mark.parametrize("layout", [WholeHistories(), TimeSlices(Period(), (NOON_EPOCH,), True)])
 def test_absurd_times_and_durations_are_still_joined(spark, tmp_path, layout):
     # The clocks and durations here are deliberately corrupt.
-    years = 3650 * DAY_S
+    years, filed = 3650 * DAY_S, Period().first_day
     logs = {
         "visits": [visit(1, "u", 0, 2**63 - 1), visit(2, "u", 0, 5, utc_start_time=-(2**63))],
-        "page_views": [view("u", 0, "/offer/a"), view("u", years, "/offer/b", day=Period.first_day)],
-        "cpc_clicks": [cpc("u", years + 9, 10, day=Period.first_day), cpc("u", DAY_S, 20)],
+        "page_views": [view("u", 0, "/offer/a"), view("u", years, "/offer/b", day=filed)],
+        "cpc_clicks": [cpc("u", years + 9, 10, day=filed), cpc("u", DAY_S, 20)],
     }
     clickstream = Clickstream.read(spark, write_logs(tmp_path, logs))
     values = replace(clickstream, user_groups=[UserGroup(layout)]).per_user(visit_values)

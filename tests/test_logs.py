@@ -58,7 +58,7 @@ def test_loaded_and_undated_rows_are_the_input_and_serve_other_jobs(spark, messy
 
 
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
-    first = [view("a", 0, "/"), view("a", 0, "/"), view("b", DAY_S, "/"), view("c", 0, "/", day=None)]
+    first = [view("a", 0, "/")] * 2 + [view("b", DAY_S, "/"), view("c", 0, "/", day=None)]
     second = [view("", 0, "/"), view("d", 0, "/", day=None)]
     for name, views in {"first": first, "second": second}.items():
         delivery = write_logs(tmp_path / name, {"page_views": views})

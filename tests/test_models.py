@@ -128,7 +128,8 @@ def test_propensity_beats_the_base_rate_and_never_sees_a_scored_outcome(spark, s
     scored = models.visit_propensity_model(spark, site).toPandas()
     visits = run_definition(site, "visit_summary").to_pandas().query("views > 0")
     training, held_out = (visits[(visits.day < FIRST_SCORED_DAY) == side] for side in (True, False))
-    assert set(zip(scored.visit_id, scored.earned)) == set(zip(held_out.visit_id, held_out.revenue > 0))
+    outcomes = zip(held_out.visit_id, held_out.revenue > 0)
+    assert sorted(zip(scored.visit_id, scored.earned)) == sorted(outcomes)
     assert scored.score.between(0, 1, inclusive="neither").all()
     assert area_under_curve(scored.earned, scored.score) >= 0.65
     base_rate = (training.revenue > 0).mean()
@@ -143,7 +144,8 @@ def test_propensity_beats_the_base_rate_and_never_sees_a_scored_outcome(spark, s
 
 def test_fraud_model_ranks_well_and_never_sees_a_scored_flag(spark, site):
     scored = models.click_fraud_model(spark, site).toPandas()
-    raw = pd.read_parquet(f"{site}/cpc_clicks.parquet").dropna(subset=["day", "eventtime", "cookie"])
+    raw = pd.read_parquet(f"{site}/cpc_clicks.parquet")
+    raw = raw.dropna(subset=["day", "eventtime", "cookie"])
     raw = raw[raw.day.between(date(2016, 10, 31), date(2016, 12, 2)) & (raw.cookie != "")]
     raw = raw[raw.eventtime >= datetime(2016, 11, 25)]
     seconds = (raw.eventtime - datetime(1970, 1, 1, 3)) // pd.Timedelta(seconds=1)

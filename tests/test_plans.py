@@ -62,7 +62,7 @@ def test_top_pages_are_limited_before_the_shuffle(spark, site):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_precision_test_of_a_large_export_needs_neither_shuffle_nor_python(spark, site, monkeypatch):
+def test_a_large_export_is_tested_without_shuffle_or_python(spark, site, monkeypatch):
     monkeypatch.setattr(lines, "SMALL_EXPORT_BYTES", 0)
     plan = executed_plan(exports.precision_test(spark, site))
     assert not re.search("Exchange|Python|Arrow", plan)

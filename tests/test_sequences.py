@@ -38,7 +38,8 @@ def test_previous_and_before_cross_slices(spark, part, sign):
     rows = sequence_rows(ties=False)
     expected = []
     for row in rows:
-        earlier = [other for other in rows if other[0] == row[0] and sign * other[1] < sign * row[1]]
+        group = [other for other in rows if other[0] == row[0]]
+        earlier = [other for other in group if sign * other[1] < sign * row[1]]
         last = max(earlier, key=lambda other: sign * other[1], default=[None] * 4)
         expected.append((*row, last[3], folded(max, earlier)))
 
@@ -75,11 +76,12 @@ def test_bands_never_fall_as_values_rise(spark):
     assert bands[values.index(1.0)] < bands[values.index(1.01)]
 
 
+KEYS = st.sampled_from(["a", "b", None])
 VALUES = st.one_of(st.none(), st.sampled_from([0.0, 1.5]), st.floats(-1e6, 1e6))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), VALUES, st.integers(1, 4)), min_size=9))
+@given(st.lists(st.tuples(KEYS, VALUES, st.integers(1, 4)), min_size=9))
 @example([("a", 7.0, 1), ("b", None, 1)])
 def test_quantiles_equal_those_of_the_sorted_values(spark, rows):
     levels = {"least": 0.0, "low": 0.025, "median": 0.5, "most": 1.0}

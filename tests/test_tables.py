@@ -39,8 +39,9 @@ def test_replace_writes_only_the_difference(spark, table):
 
 def test_a_failed_step_leaves_no_trace_and_a_repeated_one_is_skipped(spark, table):
     rows = spark.range(4).selectExpr("id", "1D AS value")
+    failing = F.expr("if(id = 3, raise_error('lost executor'), 0)")
     with pytest.raises(Exception, match="lost executor"):
-        table.write(5, rows.withColumn("value", F.expr("if(id = 3, raise_error('lost executor'), 0)")))
+        table.write(5, rows.withColumn("value", failing))
     assert table.steps() == []
     table.write(5, rows)
     table.write(5, rows.withColumn("value", F.lit(2.0)))
