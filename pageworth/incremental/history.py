@@ -20,6 +20,7 @@ from pageworth.functions.times import add_seconds
 from pageworth.operators.attribution import VIEW_POSITION
 from pageworth.operators.cleaning import PAGE, VIEW
 from pageworth.operators.clickstream import Clickstream, clean_logs
+from pageworth.operators.lookups import look_up
 from pageworth.operators.timeline import IS_VIEW
 from pageworth.runtime import materialize, union_all
 from pageworth.sources.logs import Logs
@@ -80,8 +81,8 @@ class Affected:
     Attributes:
         clickstream: the visits that may have changed, with all the events that they need. A user's
             earliest view may be there only to tell reloads, and then has no `request`.
-        users: `user_id` and `since`, the time from which that user's results may differ. It is
-            `None` in the first step, where nothing is stored yet.
+        users: `user_id` and `needed_from`, the time from which all of that user's events are
+            there. It is `None` in the first step, where nothing is stored yet.
         first_time, first_visit_day: no affected event or visit is earlier. Filtering by these
             lets a scan skip the older files of a stored table.
     """
@@ -107,17 +108,16 @@ class History:
 
         users = materialize(self._reach(step))
         first_time, first_day = users.agg(F.min("needed_from"), F.min("first_visit_day")).first()
-        recent = (
-            self.rows.read(step)
-            .where(F.col("event_time") >= F.lit(first_time))
-            .join(users, "user_id")
+        recent = self.rows.read(step).where(F.col("event_time") >= F.lit(first_time))
+        needed = (
+            look_up(recent, users.select("user_id", "since", "needed_from"), ["user_id"])
             .where(f"event_time >= if({_IS_VISIT}, since, needed_from)")
             .select(*_ROWS)
         )
         view_before = users.where("last_view IS NOT NULL").selectExpr(
             "user_id", "last_view.*", f"'{VIEW}' AS event"
         )
-        clickstream = self._clickstream(materialize(union_all(recent, view_before)))
+        clickstream = self._clickstream(materialize(union_all(needed, view_before)))
         return Affected(clickstream, users, first_time, first_day)
 
     def add_to_index(self, step: int) -> None:

@@ -22,6 +22,7 @@ from pageworth.operators.attribution import VISIT, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.intervals import sessionize
+from pageworth.operators.lookups import look_up
 from pageworth.operators.statistics import pool_stats, value_stats
 from pageworth.operators.timeline import attach_to_visits, kept_views, placed_clicks
 from pageworth.operators.visits import click_totals
@@ -78,10 +79,6 @@ class RecomputedStore(ABC):
     def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
         """Those of the table's `rows` that a step may change."""
 
-    def recompute(self, affected: Affected) -> DataFrame:
-        """The rows that take the place of the stored ones `within` what is affected."""
-        return affected.clickstream.per_user(self.compute)
-
     def take_in(self, rows: DataFrame, step: int) -> None:
         """Add `history_rows` as `step`, unless that is done, and bring the table up to date."""
         self.history.rows.write(step, rows)
@@ -103,7 +100,7 @@ class RecomputedStore(ABC):
 
     def _update(self, step: int) -> None:
         affected = self.history.affected_by(step)
-        new = self.recompute(affected)
+        new = affected.clickstream.per_user(self.compute)
         if affected.users is None:
             self.table.write(step, new)
         else:
@@ -118,15 +115,13 @@ class KeptViews(RecomputedStore):
     key = ("user_id", "event_time", *PAGE)
 
     def compute(self, cohort: Cohort) -> DataFrame:
-        return kept_views(cohort, with_requests=True).select(*self.columns)
+        # A view without a request is not recomputed; it only tells whether the next is a reload.
+        return kept_views(cohort, with_requests=True).where("request IS NOT NULL")
 
     def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
         recent = rows.where(F.col("event_time") >= F.lit(affected.first_time))
-        return recent.join(affected.users, "user_id").where("event_time >= since")
-
-    def recompute(self, affected: Affected) -> DataFrame:
-        rows = super().recompute(affected)
-        return rows if affected.users is None else self.within(rows, affected)
+        starts = affected.users.select("user_id", "needed_from")
+        return look_up(recent, starts, ["user_id"]).where("event_time >= needed_from")
 
 
 class PerVisitStore(RecomputedStore):
@@ -187,7 +182,7 @@ class DailyPageStats(VisitValues):
         for step in _steps_behind(self.daily, self.table):
             # Visits count only within the period, so this is a short list.
             (days,) = self.table.changes(step).agg(F.collect_set("day")).first()
-            changed = F.expr(" OR ".join(["false", *(f"day = DATE '{day}'" for day in days)]))
+            changed = F.col("day").isin(days)
             stats = value_stats(self.table.read(step).where(changed), self.daily.key)
             self.daily.replace(step, self.daily.read().where(changed), stats)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pageworth.config import DEFAULTS, Resampling
 from pageworth.operators import draws
 from pageworth.operators.draws import resample_blocks, resample_lists
+from pageworth.operators.lookups import look_up
 from pageworth.runtime import materialize, never_null, task_count
 
 # Executors then need no copy of this package.
@@ -166,7 +167,7 @@ def _into_blocks(
     """
     count = f"ceil(units / greatest({BLOCK_UNITS}, sqrt(units)))"
     return (
-        rows.join(sizes.select(*keys, "units"), list(keys))
+        look_up(rows, sizes.select(*keys, "units"), keys)
         .withColumn("block", never_null(F.pmod(F.xxhash64(unit), F.expr(count))))
         .repartition(tasks, *keys, "block")
     )

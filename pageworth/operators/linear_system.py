@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageworth.operators.lookups import look_up
 from pageworth.runtime import materialize, union_all
 
 STEPS_PER_CYCLE = 8
@@ -82,15 +83,18 @@ def _bridge_chains(terms: DataFrame) -> DataFrame:
 
 def _follow(terms: DataFrame, links: DataFrame) -> DataFrame:
     """Substitute the equation of each link for its node wherever an edge points to it."""
+    onward = links.selectExpr(
+        "source AS target", "target AS beyond", "weight AS factor", "constant AS gain"
+    )
     return (
-        terms.alias("term")
-        .join(links.alias("link"), F.expr("term.target = link.source AND term.weight > 0"), "left")
+        look_up(terms, onward, ["target"], "left")
+        .withColumn("jumped", F.expr("weight > 0 AND beyond IS NOT NULL"))
         .selectExpr(
-            "term.source",
-            "coalesce(link.target, term.target) AS target",
-            "term.weight * coalesce(link.weight, 1) AS weight",
-            "coalesce(term.constant, 0) + coalesce(term.weight * link.constant, 0) AS constant",
-            "link.source IS NOT NULL AS jumped",
+            "source",
+            "if(jumped, beyond, target) AS target",
+            "if(jumped, weight * factor, weight) AS weight",
+            "coalesce(constant, 0) + if(jumped, weight * gain, 0) AS constant",
+            "jumped",
         )
     )
 

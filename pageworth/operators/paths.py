@@ -12,12 +12,14 @@ from pageworth.operators import linear_system
 from pageworth.operators.attribution import credited_views, with_earlier_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.lookups import look_up
 from pageworth.operators.sequences import overall
 from pageworth.operators.timeline import IS_VIEW, visit_events
 from pageworth.runtime import materialize
 
 ORIGIN = ("from_type", "from_id")
-MOVE = (*ORIGIN, "to_type", "to_id")
+DESTINATION = ("to_type", "to_id")
+MOVE = (*ORIGIN, *DESTINATION)
 
 
 def moves(cohort: Cohort) -> DataFrame:
@@ -36,10 +38,8 @@ def transitions(clickstream: Clickstream) -> DataFrame:
         .agg(F.expr("count(*) AS moves"), F.expr("avg(revenue) AS mean_downstream"))
     )
     views = materialize(edges.groupBy(*ORIGIN).agg(F.expr("sum(moves) AS views")))
-    return (
-        edges.where("to_type IS NOT NULL")
-        .join(views, list(ORIGIN))
-        .selectExpr(*MOVE, "moves", "moves / views AS share", "mean_downstream")
+    return look_up(edges.where("to_type IS NOT NULL"), views, ORIGIN).selectExpr(
+        *MOVE, "moves", "moves / views AS share", "mean_downstream"
     )
 
 
@@ -59,10 +59,8 @@ def markov_values(clickstream: Clickstream) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     targets = pages.selectExpr("from_type AS to_type", "from_id AS to_id", "node AS target")
-    shares = (
-        edges.join(pages, list(ORIGIN))
-        .join(targets, ["to_type", "to_id"])
-        .selectExpr("node AS source", "target", "moves / views AS weight")
+    shares = look_up(look_up(edges, pages, ORIGIN), targets, DESTINATION).selectExpr(
+        "node AS source", "target", "moves / views AS weight"
     )
     solution = linear_system.solve(pages.select("node", "constant"), shares)
     return pages.join(solution, "node").selectExpr(

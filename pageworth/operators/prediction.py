@@ -13,6 +13,7 @@ from pageworth.config import Settings
 from pageworth.functions.times import epoch_seconds
 from pageworth.operators.cleaning import event_time, row_rules
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.lookups import look_up
 from pageworth.operators.regression import Feature, Scorecard
 from pageworth.runtime import concurrently, materialize
 
@@ -106,7 +107,7 @@ def _with_records(visits: DataFrame, **groupings: Sequence[str]) -> DataFrame:
     ]
     stored = concurrently(visits.sparkSession, *(partial(materialize, each) for each in tables))
     for keys, records in zip(groupings.values(), stored):
-        visits = visits.join(records, list(keys), "left")
+        visits = look_up(visits, records, keys, "left")
     counts = [f"{name}_{measure}" for name in groupings for measure in ("visits", "hits")]
     return visits.withColumns(
         {name: F.expr(f"coalesce({name}[coalesce(fold, {FOLDS})], 0)") for name in counts}

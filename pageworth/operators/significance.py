@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Precision
 from pageworth.functions.student_t import critical_value, two_sided_tail
+from pageworth.operators.lookups import look_up
 from pageworth.operators.quantiles import value_band
 from pageworth.operators.sequences import Sequences, overall, so_far
 from pageworth.runtime import materialize
@@ -95,7 +96,7 @@ def with_q_values(tests: DataFrame) -> DataFrame:
     adjusted = Sequences([], ["p_value"], True, "band", partitioned_by=["band"]).fold(
         ranked, q_value=so_far(F.min, "p_value * (family / rank)")
     )
-    return tests.join(materialize(adjusted.select("p_value", "q_value")), "p_value")
+    return look_up(tests, materialize(adjusted.select("p_value", "q_value")), ["p_value"])
 
 
 def _with_p_value(tests: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.cleaning import PAGE
+from pageworth.operators.lookups import look_up
 
 # A smaller standard deviation is rounding noise around a constant.
 SD_NOISE = 1e-9
@@ -71,11 +72,11 @@ def user_totals(values: DataFrame) -> DataFrame:
 
 
 def sorted_samples(values: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add `samples` to `pages`: all of the page's visit values in ascending order.
+    """Add `samples` to the stored `pages`: all of the page's visit values in ascending order.
 
     Equal values, such as the many zeros, travel as one count and are repeated only at the end.
     """
-    counted = values.groupBy(*PAGE, "visit_value").count().join(pages, list(PAGE), "left_semi")
+    counted = look_up(values, pages.select(*PAGE), PAGE).groupBy(*PAGE, "visit_value").count()
     runs = "sort_array(collect_list(struct(visit_value, count)))"
     samples = f"flatten(transform({runs}, run -> array_repeat(run.visit_value, int(run.count))))"
     return pages.join(counted.groupBy(*PAGE).agg(F.expr(samples).alias("samples")), list(PAGE))

@@ -49,8 +49,7 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and read them from there.
 
-    The table survives the loss of any executor. Spark also learns its true size, so a join
-    broadcasts it only if it is small, and otherwise may split the skewed partitions.
+    The table survives the loss of any executor, and its true size is known to later joins.
     """
     spark = rows.sparkSession
     path = filesystem.join(scratch_folder(spark), "rows")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pageworth.operators import lookups
 from pageworth.session import build_session
 from tests.made_up import messy_logs, write_logs
 
@@ -38,6 +39,13 @@ def messy_site(tmp_path_factory) -> str:
     return write_logs(tmp_path_factory.mktemp("messy"), messy_logs(seed=7))
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat every stored table as too large to broadcast, and keys with a few rows as hot."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "MAX_ROWS_PER_KEY", 20)
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

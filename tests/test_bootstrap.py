@@ -67,7 +67,7 @@ def test_every_replicate_makes_exactly_its_draws():
     assert sums.tolist() == [draws.tolist(), (2 * draws).tolist()]
 
 
-def test_replicates_of_a_split_group_have_the_right_mean_and_spread(spark, small_blocks):
+def test_a_split_group_gives_the_right_mean_and_spread(spark, small_blocks, large_tables):
     rows = skewed_rows("big", 3000) + skewed_rows("small", 40)
     replicates = bootstrap.replicate_means(
         frame(spark, rows, SCHEMA), ["page"], "unit", "value", Resampling(max_draws=500)

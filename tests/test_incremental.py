@@ -167,7 +167,7 @@ def test_each_daily_refresh_equals_a_full_computation(spark, tmp_path, stop_afte
         maintenance.refresh_page_values(spark, site, str(store), day, Settings(view_grace_s=0))
 
 
-def test_backfill_completes_the_table_once(spark, messy_site, tmp_path):
+def test_backfill_completes_the_table_once(spark, messy_site, tmp_path, large_tables):
     changes = rows_of(maintenance.late_row_backfill(spark, messy_site, str(tmp_path)))
     assert {row[3] for row in changes} == {"insert", "update", "delete"}
     stored = VisitValues(spark, str(tmp_path)).table.read()

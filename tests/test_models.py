@@ -37,7 +37,7 @@ def ordered_views(location) -> pd.DataFrame:
     return views.sort_values(["visit_id", "event_time", *PAGE])
 
 
-def test_solver_copes_with_chains_loops_and_hubs(spark):
+def test_solver_copes_with_chains_loops_and_hubs(spark, large_tables):
     rng = np.random.default_rng(1)
     size = 700
     weights, constants = np.zeros((size, size)), np.zeros(size)

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageworth import Settings
-from pageworth.operators import bootstrap
+from pageworth.operators import bootstrap, lookups
 from pageworth.plans import breakdowns, exports, maintenance, reports
 from pageworth.runtime import materialize, shared_folder
 from pageworth.sources import lines
+from tests.compare import assert_same_rows
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -72,18 +74,29 @@ def test_a_small_export_is_spread_over_the_tasks(spark, site):
     assert shuffle_keys(executed_plan(exports.precision_test(spark, site))) == ["line_id"]
 
 
-def test_a_hot_group_is_split_even_if_nothing_can_be_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    units = spark.range(60_000).selectExpr("if(id % 9 > 0, 0, id % 100) page", "id", "1D AS value")
-    plan = executed_plan(bootstrap.replicate_means(materialize(units), ["page"], "id", "value"))
-    assert "skew=true" in plan
+def test_a_small_table_is_broadcast_to_its_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(lookups.look_up(spark.range(99), materialize(spark.range(9)), ["id"]))
+    assert "BroadcastHashJoin" in plan and shuffle_keys(plan) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_shared_among_tasks_if_the_table_is_large(spark, configure, large_tables, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("if(id % 3 > 0, 0, nullif(id % 200, 7)) AS page", "id")
+    table = materialize(spark.range(150).selectExpr("id AS page", "id * 2 AS fact"))
+    joined = lookups.look_up(rows, table, ["page"], how)
+    assert_same_rows(joined, rows.join(table, "page", how))
+
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().query("page == 0").task
+    assert tasks.value_counts().max() < len(tasks) / 4
+
+
+def test_the_bootstrap_shuffles_its_values_once_by_block(spark):
+    units = materialize(spark.range(20_000).selectExpr("0 AS page", "id", "1D AS value"))
+    plan = executed_plan(bootstrap.replicate_means(units, ["page"], "id", "value"))
     assert "page, block" in shuffle_keys(plan)
+    assert len(re.findall("FileScan.*value", plan)) == 1
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
