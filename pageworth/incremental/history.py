@@ -47,6 +47,7 @@ _ROWS = {
 _INDEX = {
     "user_id": "string",
     "day_number": "bigint",
+    "step": "bigint",
     "first_time": "bigint",
     "first_opening": "bigint",
     "first_visit_day": "date",
@@ -107,8 +108,11 @@ class History:
             return Affected(self._clickstream(self.rows.read(step)))
 
         users = materialize(self._reach(step))
-        first_time, first_day = users.agg(F.min("needed_from"), F.min("first_visit_day")).first()
-        recent = self.rows.read(step).where(F.col("event_time") >= F.lit(first_time))
+        earliest = users.agg(F.min("first_step"), F.min("needed_from"), F.min("first_visit_day"))
+        first_step, first_time, first_day = earliest.first()
+        steps = [] if first_step is None else self.rows.steps()
+        recent = self.rows.changes(*(each for each in steps if first_step <= each <= step))
+        recent = recent.where(F.col("event_time") >= F.lit(first_time))
         needed = (
             look_up(recent, users.select("user_id", "since", "needed_from"), ["user_id"])
             .where(f"event_time >= if({_IS_VISIT}, since, needed_from)")
@@ -130,12 +134,13 @@ class History:
             F.expr("min(day) AS first_visit_day"),
             F.expr(f"max({VIEW_POSITION}) AS last_view"),
         )
-        self.index.write(step, summaries)
+        self.index.write(step, summaries.withColumn("step", F.lit(step)))
 
     def _reach(self, step: int) -> DataFrame:
-        """Per user with new rows: `since`, `needed_from` and the `last_view` before that.
+        """How far back each user with new rows must be recomputed.
 
-        Events are needed from the start of a day, so that the index knows the view before them.
+        `since` is the time of the earliest new row. Events are `needed_from` the start of a day,
+        so that the index knows the `last_view` before them. None arrived before `first_step`.
         """
         since = self.index.changes(step).groupBy("user_id").agg(F.expr("min(first_time) AS since"))
         reached = "day_number >= since DIV 86400"
@@ -149,6 +154,7 @@ class History:
             .groupBy("user_id", "since")
             .agg(
                 F.expr(f"min(if({needed}, first_time, NULL)) AS needed_from"),
+                F.expr(f"min(if({needed}, step, NULL)) AS first_step"),
                 F.expr(f"min(if({reached}, first_visit_day, NULL)) AS first_visit_day"),
                 F.expr(f"max(if({needed}, NULL, last_view)) AS last_view"),
             )

@@ -179,7 +179,7 @@ class DailyPageStats(VisitValues):
 
     def catch_up(self) -> None:
         super().catch_up()
-        for step in _steps_behind(self.daily, self.table):
+        for step in self.daily.steps_behind(self.table):
             # Visits count only within the period, so this is a short list.
             (days,) = self.table.changes(step).agg(F.collect_set("day")).first()
             changed = F.col("day").isin(days)
@@ -197,7 +197,7 @@ class PageStats(DailyPageStats):
 
     def catch_up(self) -> None:
         super().catch_up()
-        for step in _steps_behind(self.pages, self.daily):
+        for step in self.pages.steps_behind(self.daily):
             changed = self.daily.changes(step)
             days = self.daily.read(step).join(changed, list(PAGE), "left_semi")
             stored = self.pages.read().join(changed, list(PAGE), "left_semi")
@@ -272,7 +272,3 @@ class HourlyRevenue:
             F.expr("any(is_new) AS has_changed"),
         )
         self.table.write(step, totals.where("has_changed"))
-
-
-def _steps_behind(table: StoredTable, source: StoredTable) -> list[int]:
-    return sorted(set(source.steps()) - set(table.steps()))

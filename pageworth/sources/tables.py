@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,94 +18,113 @@ from pageworth.runtime import union_all
 from pageworth.sources.logs import ddl
 
 DELETED = "_deleted"
-STEP = "_step"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_STEP = "_step"
 
 
-@dataclass(frozen=True)
 class StoredTable:
-    """A table at `path` with one writer at a time.
+    """The table at `path` as it was when opened, plus what is written through this object.
 
     With a `key`, later rows replace or delete earlier ones; without, rows only accumulate. After
-    `snapshot_every` steps the whole table is written out, which bounds the work of a read.
+    `snapshot_every` steps the whole table is written out, which bounds the work of a read. A table
+    has one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    columns: Mapping[str, str]
-    key: Sequence[str] = ()
-    snapshot_every: int | None = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        key: Sequence[str] = (),
+        snapshot_every: int | None = 16,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+        self._changes = self._find_folders("changes")
+        self._snapshots = self._find_folders("snapshot")
 
     def steps(self) -> list[int]:
         """The numbers of the steps that have taken effect, in order."""
-        return sorted(self._folders(_CHANGES))
+        return sorted(self._changes)
+
+    def steps_behind(self, source: StoredTable) -> list[int]:
+        """The steps that `source` has taken and this table has not, in order."""
+        return [step for step in source.steps() if step not in self._changes]
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows after step `through`, or after the latest step."""
         base, later = self._live_folders(through)
-        if not (self.key and later):
-            return self._scan([*base, *later]).where(f"NOT {DELETED}").select(*self.columns)
-        changes = self._scan(later)
-        unchanged = self._scan(base).join(changes, list(self.key), "left_anti")
-        if len(later) > 1:
-            newest = F.max(STEP).over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where(f"{STEP} = _newest")
-        return union_all(unchanged, changes).where(f"NOT {DELETED}").select(*self.columns)
-
-    def changes(self, step: int) -> DataFrame:
-        """The rows that a step wrote, with the flag `DELETED`."""
-        return self._scan([self._folders(_CHANGES)[step]]).drop(STEP)
+        rows = self._scan(base)
+        if later:
+            changes = self._scan(later)
+            if self.key:
+                rows = rows.join(changes, self.key, "left_anti")
+            if self.key and len(later) > 1:
+                newest = F.max(_STEP).over(Window.partitionBy(self.key))
+                changes = changes.withColumn("_newest", newest).where(f"{_STEP} = _newest")
+            rows = union_all(rows, changes)
+        return rows.where(f"NOT {DELETED}").select(*self.columns)
+
+    def changes(self, *steps: int) -> DataFrame:
+        """The rows that these steps wrote, with the flag `DELETED`."""
+        return self._scan([self._changes[step] for step in steps]).drop(_STEP)
 
     def write(self, step: int, rows: DataFrame) -> None:
         """Upsert `rows` as `step`, deleting those flagged `DELETED`, unless that step is done."""
-        done = self.steps()
-        if step in done:
+        if step in self._changes:
             return
-        if done and step < done[-1]:
-            raise ValueError(f"{self.path} is at step {done[-1]} and cannot go back to {step}")
-        self._write_folder(_CHANGES, step, rows)
+        if step < max(self._changes, default=0):
+            raise ValueError(f"{self.path} has taken a later step and cannot go back to {step}")
+        self._changes[step] = self._write_folder("changes", step, rows)
         if self.snapshot_every and len(self._live_folders(step)[1]) >= self.snapshot_every:
-            self._write_folder(_SNAPSHOT, step, self.read(step))
+            self._snapshots[step] = self._write_folder("snapshot", step, self.read())
 
     def replace(self, step: int, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs.
 
         A deleted row keeps its last values in `changes`, so that dependent tables can follow.
         """
-        values = [name for name in self.columns if name not in self.key]
-        before = old.select(*self.key, F.struct(*values).alias("_old"))
-        after = new.select(*self.key, F.struct(*values).alias("_new"))
-        differing = before.join(after, list(self.key), "full").where("NOT _old <=> _new")
-        changes = differing.withColumn("_row", F.coalesce("_new", "_old"))
+        if not self._changes:
+            self.write(step, new)
+            return
+        values = F.struct(*(name for name in self.columns if name not in self.key))
+        changes = (
+            old.select(*self.key, values.alias("_old"))
+            .join(new.select(*self.key, values.alias("_new")), self.key, "full")
+            .where("NOT _old <=> _new")
+            .withColumn("_row", F.coalesce("_new", "_old"))
+        )
         self.write(step, changes.selectExpr(*self.key, "_row.*", f"_new IS NULL AS {DELETED}"))
 
-    def _folders(self, kind: str, through: int | None = None) -> dict[int, str]:
+    def _find_folders(self, kind: str) -> dict[int, str]:
         markers = filesystem.find(self.spark, self.path, f"{kind}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        by_step = {int(folder.split("-")[-2]): folder for folder in folders}
-        return {step: at for step, at in by_step.items() if through is None or step <= through}
+        return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def _live_folders(self, through: int | None) -> tuple[list[str], list[str]]:
         """The folder that holds a whole state of the table, if any, and the steps after it."""
-        changes, snapshots = self._folders(_CHANGES, through), self._folders(_SNAPSHOT, through)
-        if not changes:
+        steps = [step for step in self.steps() if through is None or step <= through]
+        if not steps:
             return [], []
-        start = max(snapshots, default=min(changes))
-        later = [changes[step] for step in sorted(changes) if step > start]
-        return [snapshots.get(start) or changes[start]], later
+        start = max(self._snapshots.keys() & steps, default=steps[0])
+        later = [self._changes[step] for step in steps if step > start]
+        return [self._snapshots.get(start, self._changes[start])], later
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = ddl({**self.columns, DELETED: "boolean", STEP: "bigint"})
+        schema = ddl({**self.columns, DELETED: "boolean", _STEP: "bigint"})
         rows = self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
         return rows if folders else rows.where("false")
 
-    def _write_folder(self, kind: str, step: int, rows: DataFrame) -> None:
+    def _write_folder(self, kind: str, step: int, rows: DataFrame) -> str:
         stored = rows.selectExpr(
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()),
             DELETED if DELETED in rows.columns else f"false AS {DELETED}",
-            f"{step}L AS {STEP}",
+            f"{step}L AS {_STEP}",
         )
         folder = filesystem.join(self.path, f"{kind}-{step:010d}-{uuid.uuid4().hex}")
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder)
+        return folder

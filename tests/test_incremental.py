@@ -77,11 +77,12 @@ def test_streams_survive_any_order_and_a_stop(spark, tmp_path, stop_after_writin
 
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox, store = write_logs(tmp_path, {"cpc_clicks": [cpc("u", 0, 10)]}), str(tmp_path / "store")
-    table = HourlyRevenue(spark, store).table
 
     def wait_for(step: int) -> None:
         deadline = time.monotonic() + 120
-        while step not in table.steps() and not job.done() and time.monotonic() < deadline:
+        while not job.done() and time.monotonic() < deadline:
+            if step in HourlyRevenue(spark, store).table.steps():
+                return
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageworth import Clickstream, Period, Settings
+from pageworth.operators import layouts
 from pageworth.operators.attribution import visit_values
 from pageworth.operators.layouts import TimeSlices, UserGroup, WholeHistories
 from pageworth.operators.timeline import all_views
@@ -38,6 +39,14 @@ def test_no_task_gets_more_of_a_crawler_than_the_limit(spark, tmp_path, crawler_
     assert views == len(CROWD) + len(crawler)
 
 
+def test_everyone_is_sliced_if_hot_users_are_too_many_to_list(spark, messy_site, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_LISTED_HOT_SPOTS", 3)
+    clickstream = Clickstream.read(spark, messy_site, LIMITED)
+    (everyone,) = clickstream.user_groups
+    assert isinstance(everyone.layout, TimeSlices) and everyone.members is None
+    assert_matches_definition(clickstream.per_user(visit_values), messy_site, "visit_page_values")
+
+
 def test_many_visits_make_a_user_hot(spark, tmp_path):
     site = write_logs(tmp_path, {"visits": [visit(i, "kiosk", i * 100, 50) for i in range(20)]})
     assert len(Clickstream.read(spark, site, LIMITED).user_groups) == 2

@@ -18,6 +18,10 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "my table-[1]"), COLUMNS, ["id"], snapshot_every=3)
 
 
+def reopened(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, table.path, table.columns, table.key)
+
+
 def test_every_step_can_be_read_back_across_snapshots(spark, table):
     rng, state, states = random.Random(8), {}, []
     assert rows_of(table.read()) == []
@@ -26,7 +30,8 @@ def test_every_step_can_be_read_back_across_snapshots(spark, table):
         table.write(step, frame(spark, changes, f"{SCHEMA}, {DELETED} boolean"))
         state |= {key: None if deleted else value for key, value, deleted in changes}
         states.append(rows_of(item for item in state.items() if item[1] is not None))
-    assert [rows_of(table.read(step)) for step in table.steps()] == states
+    for each in (table, reopened(table)):
+        assert [rows_of(each.read(step)) for step in each.steps()] == states
 
 
 def test_replace_writes_only_the_difference(spark, table):
@@ -42,10 +47,10 @@ def test_a_failed_step_leaves_no_trace_and_a_repeated_one_is_skipped(spark, tabl
     failing = F.expr("if(id = 3, raise_error('lost executor'), 0)")
     with pytest.raises(Exception, match="lost executor"):
         table.write(5, rows.withColumn("value", failing))
-    assert table.steps() == []
+    assert table.steps() == reopened(table).steps() == []
     table.write(5, rows)
-    table.write(5, rows.withColumn("value", F.lit(2.0)))
-    assert rows_of(table.read()) == rows_of(rows)
+    reopened(table).write(5, rows.withColumn("value", F.lit(2.0)))
+    assert rows_of(reopened(table).read()) == rows_of(rows)
     with pytest.raises(ValueError, match="cannot go back"):
         table.write(4, rows)
 
