@@ -13,7 +13,7 @@ from pageworth.operators.attribution import credited_views, with_earlier_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.lookups import look_up
-from pageworth.operators.sequences import overall
+from pageworth.operators.sequences import before, overall
 from pageworth.operators.timeline import IS_VIEW, visit_events
 from pageworth.runtime import materialize
 
@@ -74,13 +74,15 @@ def markov_values(clickstream: Clickstream) -> DataFrame:
 
 def type_steps(cohort: Cohort) -> DataFrame:
     """Each view's `page_type` and `next_type`; a visit's last view has `paid` instead."""
-    backwards = cohort.layout.sequences(["visit_id"], ["page_type"], descending=True)
-    views = backwards.previous(credited_views(cohort), next_type="page_type")
-    views = backwards.fold(views, opening=overall(F.min, "struct(event_time, downstream_revenue)"))
+    views = cohort.layout.sequences(["visit_id"], ["page_type"], descending=True).fold(
+        credited_views(cohort),
+        following=before(F.min, "struct(event_time, page_type)"),
+        opening=overall(F.min, "struct(event_time, downstream_revenue)"),
+    )
     return views.selectExpr(
         "page_type",
-        "next_type",
-        "if(next_type IS NULL, opening.downstream_revenue > 0, NULL) AS paid",
+        "following.page_type AS next_type",
+        "if(following IS NULL, opening.downstream_revenue > 0, NULL) AS paid",
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.operators.attribution import credited_views
+from pageworth.operators.attribution import VIEW_POSITION, credited_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Cohort
 from pageworth.operators.sequences import before
@@ -22,7 +22,7 @@ DEEPEST_STEP = 6
 
 _SITUATION = f"""named_struct(
     'step', least(coalesce(step, 0), {DEEPEST_STEP}),
-    'came_from', came_from,
+    'came_from', last_view.page_type,
     'has_clicked', coalesce(first_click < event_time, false),
     'quarter_of_day', pmod(visit_start, 86400) DIV 21600
 )"""
@@ -30,13 +30,13 @@ _SITUATION = f"""named_struct(
 
 def exposures(cohort: Cohort) -> DataFrame:
     """Per visit and page: the `situation` of the first view and the revenue after it, `outcome`."""
-    in_order = cohort.layout.sequences(["visit_id"], PAGE)
-    timeline = in_order.fold(
+    timeline = cohort.layout.sequences(["visit_id"], PAGE).fold(
         visit_events(cohort),
         step=before(F.sum, f"if({IS_VIEW}, 1L, 0L)"),
+        last_view=before(F.max, VIEW_POSITION),
         first_click=before(F.min, f"if({IS_VIEW}, NULL, event_time)"),
     )
-    views = in_order.previous(credited_views(cohort, timeline), came_from="page_type")
+    views = credited_views(cohort, timeline)
     first = f"min(struct(event_time, {_SITUATION} AS situation, downstream_revenue AS outcome))"
     return (
         views.groupBy("visit_id", "user_id", *PAGE)

@@ -25,7 +25,8 @@ from pageworth.operators.records import (
 )
 from pageworth.operators.significance import with_precision_test, with_q_values
 from pageworth.runtime import concurrently, materialize, output_folder
-from pageworth.sources.lines import read_lines, read_text_lines
+from pageworth.sources.lines import LINE_SCHEMA, read_lines, read_text_lines
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.sinks import write_csv, write_tsv
 
 # The summary fields of a sample line pass through the interval job exactly as they were written.
@@ -57,7 +58,7 @@ def bootstrap_sample_file(
 
 def bootstrap_line(spark: SparkSession, line: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send one literal sample line through the interval job, as a smoke check of a cluster."""
-    lines = spark.range(1, 2).select(F.col("id").alias("line_id"), F.lit(line).alias("line"))
+    lines = literal_rows(spark, [(1, line)], LINE_SCHEMA)
     records = parse_tsv(lines, _SAMPLE_AS_WRITTEN).records
     return with_list_interval(records, "samples", settings.resampling)
 

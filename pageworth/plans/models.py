@@ -13,6 +13,7 @@ from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.regression import fit_ridge
 from pageworth.operators.timeline import visit_events
 from pageworth.operators.visits import summarize_visits
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import read_log
 
 # Unless told otherwise, predictions are made for the last week of visits and learn from the rest.
@@ -40,7 +41,8 @@ def page_type_removal_effect(
     steps = Clickstream.read(spark, location, settings).per_user(paths.type_steps)
     counts = {row[:-1]: row[-1] for row in steps.groupBy(*steps.columns).count().collect()}
     chance, without = paths.paid_chances(counts) if counts else (0.0, {})
-    chances = spark.createDataFrame(
+    chances = literal_rows(
+        spark,
         [(page_type, chance, remaining) for page_type, remaining in without.items()],
         "page_type int, paid_chance double, chance_without double",
     )
@@ -63,7 +65,8 @@ def page_type_revenue_regression(
 
     visits = Clickstream.read(spark, location, settings).per_user(observations)
     count, coefficients = fit_ridge(visits, list(terms), "revenue", penalty)
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         [(term, value, count) for term, value in zip(["intercept", *terms], coefficients)],
         "term string, coefficient double, visits bigint",
     )

@@ -10,9 +10,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pageworth.sources.logs import ALL_LOGS, LOG_COLUMNS
 
@@ -74,13 +71,6 @@ def write_lines(folder: Path, table: str, lines: Sequence[str]) -> str:
     return str(folder)
 
 
-def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of literal rows that needs no Python workers."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
-
-
 def messy_logs(seed: int) -> dict[str, list[dict]]:
     """Small logs crowded with ties, boundaries, overlaps, late rows, repeats and nulls.
 

@@ -10,8 +10,8 @@ from pageworth import Resampling, Settings
 from pageworth.operators import bootstrap
 from pageworth.operators.draws import drawn_sums, draws_below
 from pageworth.plans import exports, reports, uncertainty
+from pageworth.sources.literals import literal_rows
 from tests.compare import assert_same_rows, rows_of, run_definition
-from tests.made_up import frame
 
 SCHEMA = "page string, unit bigint, value double"
 
@@ -70,7 +70,7 @@ def test_every_replicate_makes_exactly_its_draws():
 def test_a_split_group_gives_the_right_mean_and_spread(spark, small_blocks, large_tables):
     rows = skewed_rows("big", 3000) + skewed_rows("small", 40)
     replicates = bootstrap.replicate_means(
-        frame(spark, rows, SCHEMA), ["page"], "unit", "value", Resampling(max_draws=500)
+        literal_rows(spark, rows, SCHEMA), ["page"], "unit", "value", Resampling(max_draws=500)
     ).toPandas()
     for page, size in {"big": 500, "small": 40}.items():
         values = np.array([value for name, _, value in rows if name == page])
@@ -83,7 +83,7 @@ def test_a_split_group_gives_the_right_mean_and_spread(spark, small_blocks, larg
 
 def test_draws_depend_on_the_seed_and_the_group_alone(spark, small_blocks):
     def replicates(rows, partitions, seed=1234):
-        units = frame(spark, rows, SCHEMA).repartition(partitions)
+        units = literal_rows(spark, rows, SCHEMA).repartition(partitions)
         resampling = Resampling(replicates=50, seed=seed)
         means = bootstrap.replicate_means(units, ["page"], "unit", "value", resampling)
         return rows_of(means.where("page = 'a'"))
@@ -97,7 +97,7 @@ def test_draws_depend_on_the_seed_and_the_group_alone(spark, small_blocks):
 def test_intervals_of_degenerate_groups(spark):
     rows = [("constant", unit, 0.1) for unit in range(7)]
     rows += [("zeros", 0, 0.0), ("zeros", 1, 0.0), ("one", 0, 7.0), ("coin", 0, 0), ("coin", 1, 1)]
-    means = bootstrap.replicate_means(frame(spark, rows, SCHEMA), ["page"], "unit", "value")
+    means = bootstrap.replicate_means(literal_rows(spark, rows, SCHEMA), ["page"], "unit", "value")
     assert rows_of(bootstrap.percentile_interval(means, ["page"])) == [
         ("coin", 0.5, 0.0, 1.0),
         ("constant", 0.1, 0.1, 0.1),
@@ -109,14 +109,15 @@ def test_intervals_of_degenerate_groups(spark):
 def test_intervals_of_lists(spark):
     varied = [float(number**2) for number in range(30)]
     lists = [[0.1] * 3, [7.0], [0.0, 1.0], [], None, varied, varied]
-    rows = frame(spark, list(enumerate(lists)), "line int, sample array<double>").repartition(3)
+    rows = literal_rows(spark, list(enumerate(lists)), "line int, sample array<double>")
+    rows = rows.repartition(3)
     intervals = [row[1:] for row in rows_of(bootstrap.with_list_interval(rows, "sample"))]
     assert intervals[:5] == [(0.1,) * 3, (7.0,) * 3, (0.5, 0.0, 1.0), (None,) * 3, (None,) * 3]
     assert intervals[5] == intervals[6]
 
 
 def test_fewer_draws_or_a_higher_level_widen_the_interval(spark):
-    rows = frame(spark, [([float(number) for number in range(400)],)], "sample array<double>")
+    rows = literal_rows(spark, [(np.arange(400.0),)], "sample array<double>")
 
     def width(**options) -> float:
         row = bootstrap.with_list_interval(rows, "sample", Resampling(4000, **options)).first()
@@ -130,7 +131,7 @@ def test_fewer_draws_or_a_higher_level_widen_the_interval(spark):
 
 def test_resample_is_uniform_and_repeatable(spark, small_blocks):
     def resample(rows, partitions):
-        units = frame(spark, rows, SCHEMA).repartition(partitions)
+        units = literal_rows(spark, rows, SCHEMA).repartition(partitions)
         drawn = bootstrap.resample(units, ["page"], "unit", Resampling(sample_size=20_000))
         return rows_of(drawn.where("page = 'a'"))
 

@@ -10,9 +10,10 @@ import pytest
 from pageworth import Precision, Settings
 from pageworth.plans import exports, reports
 from pageworth.sources.lines import read_text_lines
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.sinks import write_tsv
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, run_definition
-from tests.made_up import frame, write_lines
+from tests.made_up import write_lines
 
 FEW_VISITS = Settings(min_visits=3)
 
@@ -164,7 +165,7 @@ def test_exported_statistics_read_back_exactly_and_can_be_screened(spark, messy_
 
 
 def test_a_rerun_replaces_the_report(spark, messy_site, tmp_path):
-    write_tsv(frame(spark, [("stale",)], "line string"), str(tmp_path / "report"))
+    write_tsv(literal_rows(spark, [("stale",)], "line string"), str(tmp_path / "report"))
     report = rows_of(reports.page_value_report(spark, messy_site, str(tmp_path), FEW_VISITS))
     written = exports.read_report_file(spark, str(tmp_path / "report"), str(tmp_path))
     assert report and rows_of(written) == report
@@ -179,5 +180,5 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
 
 
 def test_separators_in_a_value_cannot_break_a_line(spark, tmp_path):
-    write_tsv(frame(spark, [("a\tb\r\n", None)], "id string, n int"), str(tmp_path / "out"))
+    write_tsv(literal_rows(spark, [("a\tb\r\n", None)], "id string, n int"), str(tmp_path / "out"))
     assert lines_in(tmp_path / "out") == ["a%09b%0D%0A\t\\N"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pageworth import PageRule
 from pageworth.functions.times import add_seconds, days_late, epoch_seconds, local_date, round_down
 from pageworth.functions.urls import page_of, site_section, url_path
-from tests.made_up import NOON, NOON_EPOCH, frame
+from pageworth.sources.literals import literal_rows
+from tests.made_up import NOON, NOON_EPOCH
 
 PAGES = {
     "/product/42?x=1#top": (1, "42"),
@@ -37,7 +38,7 @@ PAGES = {
 
 
 def evaluate(spark, expression, values, data_type):
-    rows = frame(spark, [(value,) for value in values], f"x {data_type}")
+    rows = literal_rows(spark, [(value,) for value in values], f"x {data_type}")
     return [row[0] for row in rows.select(expression).collect()]
 
 

@@ -15,9 +15,10 @@ from pageworth.operators import linear_system, prediction
 from pageworth.operators.regression import Feature, Scorecard
 from pageworth.operators.visits import summarize_visits
 from pageworth.plans import models
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import read_log
 from tests.compare import assert_same_rows, rows_of, run_definition
-from tests.made_up import cpc, frame, view, visit, write_logs
+from tests.made_up import cpc, view, visit, write_logs
 
 PAGE = ["page_type", "page_id"]
 FIRST_SCORED_DAY = date(2016, 11, 25)
@@ -50,9 +51,9 @@ def test_solver_copes_with_chains_loops_and_hubs(spark, large_tables):
     weights[[630, 630, 631], [631, 632, 630]] = 0.4  # never reaches any revenue
     constants[510:625:3] = rng.uniform(-1, 9, 39)
 
-    nodes = frame(spark, list(enumerate(constants.tolist())), "node int, constant double")
+    nodes = literal_rows(spark, list(enumerate(constants.tolist())), "node int, constant double")
     links = [(int(i), int(j), weights[i, j]) for i, j in zip(*weights.nonzero())]
-    edges = frame(spark, links, "source int, target int, weight double")
+    edges = literal_rows(spark, links, "source int, target int, weight double")
     solution = dict(linear_system.solve(nodes, edges, max_edges_per_task=50).collect())
     expected = np.linalg.solve(np.eye(size) - weights, constants)
     assert [solution[node] for node in range(size)] == pytest.approx(expected, rel=1e-4, abs=1e-12)
@@ -118,7 +119,7 @@ def test_regression_equals_least_squares_with_penalty_rows(spark, messy_site):
 def test_scorecard_recovers_the_rate_of_each_level(spark):
     rates = {0: 0.1, 1: 0.5, None: 0.8}
     rows = [(level, draw < rate * 3000) for level, rate in rates.items() for draw in range(3000)]
-    cases = frame(spark, rows, "level int, hit boolean")
+    cases = literal_rows(spark, rows, "level int, hit boolean")
     model = Scorecard.fit(cases, [Feature(F.col("level"), 3)], "hit")
     scores = dict(cases.select("level", model.probability()).distinct().collect())
     assert scores == pytest.approx(rates, abs=0.005)

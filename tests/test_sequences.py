@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pageworth.operators.quantiles import exact_quantiles, value_band
 from pageworth.operators.sequences import Sequences, before, overall, so_far
+from pageworth.sources.literals import literal_rows
 from tests.compare import assert_same_rows
-from tests.made_up import frame
 
 SCHEMA = "key string, time int, part int, value bigint"
 
@@ -44,7 +44,7 @@ def test_previous_and_before_cross_slices(spark, part, sign):
         expected.append((*row, last[3], folded(max, earlier)))
 
     sequences = Sequences(["key"], ["time"], descending=sign < 0, slice=part)
-    actual = sequences.previous(frame(spark, rows, SCHEMA), last="value")
+    actual = sequences.previous(literal_rows(spark, rows, SCHEMA), last="value")
     assert_same_rows(sequences.fold(actual, top=before(F.max, "value")), expected)
 
 
@@ -59,7 +59,7 @@ def test_running_and_overall_folds_include_ties(spark, part, sign):
         expected.append((*row, folded(sum, reached), folded(min, reached), folded(sum, group)))
 
     actual = Sequences(["key"], ["time"], descending=sign < 0, slice=part).fold(
-        frame(spark, rows, SCHEMA),
+        literal_rows(spark, rows, SCHEMA),
         running=so_far(F.sum, "value"),
         lowest=so_far(F.min, "value"),
         total=overall(F.sum, "value"),
@@ -70,7 +70,7 @@ def test_running_and_overall_folds_include_ties(spark, part, sign):
 def test_bands_never_fall_as_values_rise(spark):
     sizes = [5e-324, 1e-300, 0.5, 1.0, 1.0 + 2**-52, 1.01, 1e308, float("inf")]
     values = [*(-size for size in reversed(sizes)), -0.0, 0.0, *sizes]
-    rows = frame(spark, [(value,) for value in values], "x double")
+    rows = literal_rows(spark, [(value,) for value in values], "x double")
     bands = [row[0] for row in rows.select(value_band(F.col("x"))).collect()]
     assert bands == sorted(bands)
     assert bands[values.index(1.0)] < bands[values.index(1.01)]
@@ -93,6 +93,6 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, rows):
         (key, len(sample), *np.quantile(sample, list(levels.values())).tolist())
         for key, sample in samples.items()
     ]
-    values = frame(spark, rows, "key string, value double, times int")
+    values = literal_rows(spark, rows, "key string, value double, times int")
     actual = exact_quantiles(values, ["key"], "value", levels, frequency="times")
     assert_same_rows(actual.drop("mean"), expected)

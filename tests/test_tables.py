@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.tables import DELETED, StoredTable
 from tests.compare import rows_of
-from tests.made_up import frame
 
 COLUMNS = {"id": "int", "value": "double"}
 SCHEMA = "id int, value double"
@@ -27,7 +27,7 @@ def test_every_step_can_be_read_back_across_snapshots(spark, table):
     assert rows_of(table.read()) == []
     for step in range(6):
         changes = [(key, rng.random(), rng.random() < 0.3) for key in rng.sample(range(12), 6)]
-        table.write(step, frame(spark, changes, f"{SCHEMA}, {DELETED} boolean"))
+        table.write(step, literal_rows(spark, changes, f"{SCHEMA}, {DELETED} boolean"))
         state |= {key: None if deleted else value for key, value, deleted in changes}
         states.append(rows_of(item for item in state.items() if item[1] is not None))
     for each in (table, reopened(table)):
@@ -35,8 +35,8 @@ def test_every_step_can_be_read_back_across_snapshots(spark, table):
 
 
 def test_replace_writes_only_the_difference(spark, table):
-    table.write(0, frame(spark, [(1, 1.0), (2, None), (3, 3.0), (4, 4.0), (9, 9.0)], SCHEMA))
-    new = frame(spark, [(1, 1.0), (2, None), (3, None), (5, 5.0)], SCHEMA)
+    table.write(0, literal_rows(spark, [(1, 1.0), (2, None), (3, 3.0), (4, 4.0), (9, 9.0)], SCHEMA))
+    new = literal_rows(spark, [(1, 1.0), (2, None), (3, None), (5, 5.0)], SCHEMA)
     table.replace(1, table.read().where("id < 9"), new)
     assert rows_of(table.changes(1)) == [(3, None, False), (4, 4.0, True), (5, 5.0, False)]
     assert rows_of(table.read()) == rows_of([*rows_of(new), (9, 9.0)])
@@ -58,5 +58,5 @@ def test_a_failed_step_leaves_no_trace_and_a_repeated_one_is_skipped(spark, tabl
 def test_rows_accumulate_without_a_key(spark, tmp_path):
     log = StoredTable(spark, str(tmp_path), COLUMNS, snapshot_every=1)
     for step in range(3):
-        log.write(step, frame(spark, [(1, 1.0)], SCHEMA))
+        log.write(step, literal_rows(spark, [(1, 1.0)], SCHEMA))
     assert rows_of(log.read()) == [(1, 1.0)] * 3
