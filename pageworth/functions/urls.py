@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pageworth.config import PAGE_RULES, PageRule
+from pageworth.config import PageRule
 
 
 def url_path(request: Column | str) -> Column:
@@ -25,20 +24,15 @@ def site_section(path: Column | str) -> Column:
     return F.regexp_extract(path, "^/?([^/]*)", 1)
 
 
-def page_of(path: Column, rules: Sequence[PageRule] = PAGE_RULES) -> Column:
-    """`struct<page_type, page_id>` by the first rule that matches `path`; null if none does.
+def page_id_by(rule: PageRule, path: Column) -> Column:
+    """The page id that `rule` finds at the start of `path`; null if it does not match.
 
     The id is text as it stands in the path: it keeps leading zeros and may be empty.
     """
-    page = F
-    for rule in rules:
-        # With (?d), only a line feed stops ".", as in most other regex dialects.
-        anchored = f"(?d)^(?:{rule.pattern})"
-        matches = path.startswith(_literal_prefix(rule.pattern)) & path.rlike(anchored)
-        page = page.when(
-            matches, F.struct(F.lit(rule.page_type), F.regexp_extract(path, anchored, 1))
-        )
-    return page.cast("struct<page_type: int, page_id: string>")
+    # With (?d), only a line feed stops ".", as in most other regex dialects. Asking for all
+    # matches tells an empty id from no match in a single run of the pattern.
+    matches = F.regexp_extract_all(path, F.lit(f"(?d)^(?:{rule.pattern})"), 1)
+    return F.when(path.startswith(_literal_prefix(rule.pattern)), F.get(matches, 0))
 
 
 def _literal_prefix(pattern: str) -> str:

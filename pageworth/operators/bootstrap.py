@@ -1,8 +1,9 @@
 """A repeatable percentile bootstrap for groups of any size (Efron and Tibshirani, 1993).
 
-A group's units are hashed into blocks of a few thousand. Each block makes its own exact share of
+A group's units are hashed into blocks of some thousands. Each block makes its own exact share of
 every replicate's draws and returns one sum per replicate, so draws are never shuffled and no task
-holds a whole group. Blocks and seeds follow from the data alone, so the draws do not depend on
+holds a whole group. Units worth zero, as most visits are, take their share of the draws without
+being shuffled at all. Blocks and seeds follow from the data alone, so the draws do not depend on
 row order, partitioning or retries, nor on the other groups.
 """
 
@@ -20,13 +21,13 @@ from pageworth.config import DEFAULTS, Resampling
 from pageworth.operators import draws
 from pageworth.operators.draws import resample_blocks, resample_lists
 from pageworth.operators.lookups import look_up
-from pageworth.runtime import materialize, never_null, task_count
+from pageworth.runtime import materialize, never_null, task_count, union_all
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(draws)
 
 INTERVAL = ("boot_median", "ci_low", "ci_high")
-BLOCK_UNITS = 4096
+BLOCK_UNITS = 16_384
 UNITS_PER_TASK = 1_000_000
 
 
@@ -54,7 +55,7 @@ def resample(
     payload = [name for name in rows.columns if name not in (*keys, unit)]
     sizes = group_sizes(rows, keys)
     tasks = _tasks_for(sizes)
-    blocked = _into_blocks(rows, keys, unit, sizes, tasks)
+    blocked = _with_block(rows, keys, unit, sizes).repartition(tasks, *keys, "block")
     in_block = Window.partitionBy(*keys, "block").orderBy(unit)
     numbered = _with_offsets(blocked, blocked.groupBy(*keys, "block").count(), keys).withColumn(
         "position", F.col("offset") + F.row_number().over(in_block) - 1
@@ -82,48 +83,32 @@ def replicate_means(
     """Each group's bootstrap distribution: `replicate`, `sample_size` and `replicate_mean`.
 
     Args:
-        rows: one row per group and `unit`, with no nulls. It is read more than once.
+        rows: one row per group and `unit`, with no nulls. It may be read more than once.
         sizes: `keys` and `units` of the groups to resample, as a stored table; by default all.
         weight: if given, a unit is a cluster of that many observations and `value` is their sum.
     """
-    rows = rows.select(
+    if sizes is None:
+        sizes = group_sizes(rows, keys)
+    units = rows.select(
         *keys,
         F.col(unit).alias("unit"),
         F.col(value).cast("double").alias("total"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    if sizes is None:
-        sizes = group_sizes(rows, keys)
-    blocks = (
-        _into_blocks(rows, keys, "unit", sizes, _tasks_for(sizes))
-        .groupBy(*keys, "block", "units")
-        .agg(
-            F.expr("sort_array(collect_list(struct(unit, total, weight))) AS members"),
-            F.expr("min(total / weight) AS lowest"),
-            F.expr("max(total / weight) AS highest"),
-        )
-    )
-    blocks = _with_offsets(blocks, blocks.withColumn("count", F.size("members")), keys).select(
-        *keys,
-        resample_size(F.col("units"), resampling).alias("sample_size"),
-        "lowest",
-        "highest",
-        F.expr("members.total AS totals"),
-        F.expr("members.weight AS weights"),
-        _seed(resampling, *keys).alias("seed"),
-        "offset",
-        "units",
-    )
-    sums = blocks.mapInArrow(
-        partial(resample_blocks, keys=list(keys), replicates=resampling.replicates),
-        blocks.drop("seed", "offset", "units").schema.toNullable(),
+    blocks = _gather_blocks(units, keys, sizes).withColumns(
+        {"sample_size": resample_size(F.col("units"), resampling), "seed": _seed(resampling, *keys)}
     )
+    draw = partial(resample_blocks, replicates=resampling.replicates)
+    sums = blocks.mapInArrow(draw, blocks.schema.toNullable())
+
+    mean = "sum(total) / (sample_size + sum(extra_weights[place]))"
     # Rounding must not carry a mean beyond the values it was drawn from.
-    mean = "least(greatest(sum(total) / sum(weights[place]), min(lowest)), max(highest))"
+    zero = "if(sum(count) < max(units), 0D, NULL)"
+    low, high = f"least(min(lowest), {zero})", f"greatest(max(highest), {zero})"
     return (
         sums.selectExpr("*", "posexplode(totals) AS (place, total)")
         .groupBy(*keys, F.expr("place + 1 AS replicate"), "sample_size")
-        .agg(F.expr(mean).alias("replicate_mean"))
+        .agg(F.expr(f"least(greatest({mean}, {low}), {high}) AS replicate_mean"))
     )
 
 
@@ -158,21 +143,42 @@ def _tasks_for(sizes: DataFrame) -> int:
     return task_count(sizes.sparkSession, units / UNITS_PER_TASK)
 
 
-def _into_blocks(
-    rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFrame, tasks: int
-) -> DataFrame:
-    """`rows` of the groups in `sizes`, with `units` and `block`, partitioned by block.
+def _gather_blocks(units: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """One row per block, with arrays of its units' `totals` and `extra_weights` beyond 1.
 
-    Very large groups get about as many blocks as a block has rows, so both stay small.
+    Units for which both are 0 are left out. Every group has at least one block, even if empty.
     """
-    count = f"ceil(units / greatest({BLOCK_UNITS}, sqrt(units)))"
+    members = _with_block(units.where("total != 0 OR weight != 1"), keys, "unit", sizes)
+    gathered = "collect_list(struct(unit, total, weight - 1 AS extra)) FILTER (WHERE weight > 0)"
+    blocks = (
+        union_all(members, sizes.selectExpr(*keys, "units", "0L AS block"))
+        .repartition(_tasks_for(sizes), *keys, "block")
+        .groupBy(*keys, "block", "units")
+        .agg(
+            F.expr(f"{gathered} AS members"),
+            F.expr("min(total / weight) AS lowest"),
+            F.expr("max(total / weight) AS highest"),
+        )
+        .withColumn("count", F.size("members"))
+    )
     return (
-        look_up(rows, sizes.select(*keys, "units"), keys)
-        .withColumn("block", never_null(F.pmod(F.xxhash64(unit), F.expr(count))))
-        .repartition(tasks, *keys, "block")
+        _with_offsets(blocks, blocks, keys)
+        .withColumn("members", F.sort_array("members"))
+        .selectExpr("*", "members.total AS totals", "members.extra AS extra_weights")
+        .drop("members", "block")
     )
 
 
+def _with_block(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFrame) -> DataFrame:
+    """`rows` of the groups in `sizes`, with `units` and `block`.
+
+    Very large groups get about as many blocks as a block has rows, so both stay small.
+    """
+    count = F.expr(f"ceil(units / greatest({BLOCK_UNITS}, sqrt(units)))")
+    sized = look_up(rows, sizes.select(*keys, "units"), keys)
+    return sized.withColumn("block", never_null(F.pmod(F.xxhash64(unit), count)))
+
+
 def _with_offsets(rows: DataFrame, block_sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `offset`: the sum of `count` in `block_sizes` over the group's earlier blocks."""
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))

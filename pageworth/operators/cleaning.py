@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Pricing, Settings
 from pageworth.functions.times import add_seconds, epoch_seconds
-from pageworth.functions.urls import page_of, url_path
+from pageworth.functions.urls import page_id_by, url_path
 from pageworth.runtime import union_all
 from pageworth.sources.logs import CLICK_LOGS, in_period, user_column
 
@@ -66,18 +66,30 @@ def event_time(settings: Settings = DEFAULTS) -> Column:
     return epoch_seconds(F.col("eventtime"), settings.source_tz).alias("event_time")
 
 
-def with_page(page_views: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `path`, `event_time`, `page_type` and `page_id`. The last two are null without a page."""
-    page = page_of(F.col("path"), settings.page_rules)
+def with_page(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each request's `path`, and its `page_type` and `page_id` by the first rule that matches.
+
+    The last two are null if no rule does.
+    """
+    rules = {f"_id{index}": rule for index, rule in enumerate(settings.page_rules)}
+    cases = (f"WHEN {name} IS NOT NULL THEN {rule.page_type:d}" for name, rule in rules.items())
+    path = F.col("path")
     # As a generator the rules run once; in a projection they would be copied into each filter.
-    return page_views.withColumn("path", url_path("request")).select(
-        "*", event_time(settings), F.inline(F.array(page))
+    return (
+        requests.withColumn("path", url_path("request"))
+        .withColumns({name: page_id_by(rule, path) for name, rule in rules.items()})
+        .selectExpr(
+            "*",
+            f"explode(array(CASE {' '.join(cases)} END)) AS page_type",
+            f"coalesce({', '.join(rules)}) AS page_id",
+        )
+        .drop(*rules)
     )
 
 
 def classify_views(page_views: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The valid requests that name a page, with the columns that `with_page` adds."""
-    valid = valid_rows(page_views, "page_views", settings)
+    """The valid requests that name a page, with `event_time` and the columns of `with_page`."""
+    valid = valid_rows(page_views, "page_views", settings).select("*", event_time(settings))
     return with_page(valid, settings).where("page_type IS NOT NULL")
 
 

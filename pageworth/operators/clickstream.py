@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.cleaning import classify_views, counted_visits, event_time, price_clicks
-from pageworth.operators.layouts import VISIT_LOAD, Activity, Layout, UserGroup, group_users
+from pageworth.operators.hot_users import VISIT_LOAD, Activity, UserGroup, group_users
+from pageworth.operators.layouts import Layout
 from pageworth.runtime import concurrently, union_all
 from pageworth.sources.logs import ALL_LOGS, Logs, in_period, read_logs, user_column
 

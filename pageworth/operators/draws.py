@@ -11,7 +11,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-_DRAWS_AT_ONCE = 1 << 16
+# Few enough for their arrays to stay in the processor's cache.
+_DRAWS_AT_ONCE = 15_000
 _SPLITTING, _DRAWING = 1, 2
 
 
@@ -46,7 +47,7 @@ def drawn_sums(
     sums = np.zeros((len(columns), len(draws)))
     matters = np.any([column != 0 for column in columns], axis=0)
     columns = [column[matters] for column in columns]
-    hits = generator.binomial(draws, matters.mean())
+    hits = draws if matters.all() else generator.binomial(draws, matters.mean())
     replicates = np.flatnonzero(hits)
     step = max(1, _DRAWS_AT_ONCE // max(1, hits.max()))
     for first in range(0, len(replicates), step):
@@ -58,27 +59,24 @@ def drawn_sums(
     return sums
 
 
-def resample_blocks(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], replicates: int
-) -> Iterator[pa.RecordBatch]:
-    """For each block of a group, draw its part of every replicate and return the sums."""
+def resample_blocks(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
+    """Replace each block's `totals` and `extra_weights` by their sums in every replicate."""
     for batch in batches:
-        layouts = batch.select(["seed", "offset", "units", "sample_size"]).to_pylist()
+        layouts = batch.select(["seed", "offset", "count", "units", "sample_size"]).to_pylist()
         for row, block in enumerate(layouts):
-            totals = _numbers(batch["totals"][row])
-            extra_weights = _numbers(batch["weights"][row]) - 1
-            seed, start, end = block["seed"], block["offset"], block["offset"] + len(totals)
+            seed, start, end = block["seed"], block["offset"], block["offset"] + block["count"]
             every = np.full(replicates, block["sample_size"])
             draws = draws_below(seed, end, block["units"], every)
             draws = draws - draws_below(seed, start, block["units"], every)
 
-            columns = [totals, extra_weights] if extra_weights.any() else [totals]
+            totals, extra = _numbers(batch["totals"][row]), _numbers(batch["extra_weights"][row])
+            columns = [totals, extra] if extra.any() else [totals]
             sums = drawn_sums(_generator(seed, _DRAWING, start, end), columns, draws)
             yield (
                 batch.slice(row, 1)
-                .select([*keys, "sample_size", "lowest", "highest"])
+                .drop_columns(["totals", "extra_weights"])
                 .append_column("totals", pa.array([sums[0]]))
-                .append_column("weights", pa.array([draws + sums[1:].sum(axis=0)]))
+                .append_column("extra_weights", pa.array([sums[1:].sum(axis=0)]))
             )
 
 

@@ -2,8 +2,8 @@
 
 Nearly everything in the analysis happens within one user's history. For ordinary users the
 cheapest layout is to shuffle once by user and do it all there. A crawler or a shared cookie can
-hold a large share of the log, though, so such users are found first and their histories are cut
-into time slices. Both layouts offer the same operations and give the same results.
+hold a large share of the log, though, so the histories of such users are cut into time slices.
+Both layouts offer the same operations and give the same results; `hot_users` chooses between them.
 """
 
 from __future__ import annotations
@@ -13,23 +13,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.config import Period, Settings
+from pageworth.config import Period
 from pageworth.functions.times import round_down
 from pageworth.operators.sequences import Sequences
-from pageworth.runtime import never_null, task_count, union_all
+from pageworth.runtime import among, never_null, task_count
 
 Aggregate = Callable[[str], Column]
 
 SLICE_S = 300
-MAX_LISTED_HOT_SPOTS = 10_000
 
-# Each event of a user is compared with each visit of that user, so a visit weighs as many events.
-VISIT_LOAD = 100
-
-_SAMPLED_ROWS_AT_LIMIT = 1000
 _PERIOD_MARGIN = timedelta(days=7)
 _COPIES_PER_TASK = 100_000
 
@@ -90,6 +85,7 @@ class Layout(ABC):
         return rows.join(intervals.hint("merge"), on, how).drop(*twins.values())
 
 
+@dataclass(frozen=True)
 class WholeHistories(Layout):
     """All rows of a user lie in one partition."""
 
@@ -127,6 +123,10 @@ class TimeSlices(Layout):
 
     keys = ("user_id", "time_slice")
 
+    def slice_of(self, time: Column) -> Column:
+        """The start of the slice that holds `time`, before bursts are cut."""
+        return round_down(self._clamp(time), SLICE_S)
+
     def place(self, rows: DataFrame, **merges: Aggregate) -> DataFrame:
         if self.merge_copies:
             rows = rows.groupBy(*(name for name in rows.columns if name not in merges)).agg(
@@ -135,10 +135,10 @@ class TimeSlices(Layout):
             )
         else:
             rows = rows.withColumn("copies", F.expr("1L"))
-        time = self._clamp(F.col("event_time"))
-        time_slice = round_down(time, SLICE_S)
+        time, time_slice = F.col("event_time"), F.col("time_slice")
+        rows = rows.withColumn("time_slice", self.slice_of(time))
         if self.bursts:
-            time_slice = F.when(time_slice.isin(*self.bursts), time).otherwise(time_slice)
+            time_slice = F.when(self._is_burst, self._clamp(time)).otherwise(time_slice)
         return rows.withColumn("time_slice", never_null(time_slice)).repartition(*self.keys)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
@@ -168,9 +168,13 @@ class TimeSlices(Layout):
             return spread
         opens = F.col("time_slice")
         seconds = F.sequence(F.greatest(first, opens), F.least(last, opens + (SLICE_S - 1)))
-        finer = F.when(opens.isin(*self.bursts), seconds).otherwise(F.array(opens))
+        finer = F.when(self._is_burst, seconds).otherwise(F.array(opens))
         return spread.withColumn("time_slice", F.explode(finer))
 
+    @property
+    def _is_burst(self) -> Column:
+        return among("time_slice", self.bursts)
+
     def _clamp(self, time: Column) -> Column:
         last_day = max(self.period.last_event_day, self.period.last_visit_day)
         earliest = _midnight(self.period.first_day - _PERIOD_MARGIN)
@@ -178,66 +182,5 @@ class TimeSlices(Layout):
         return F.least(F.greatest(time, F.lit(earliest)), F.lit(latest))
 
 
-@dataclass(frozen=True)
-class UserGroup:
-    """The users that `members` selects, or all if it is `None`, and the layout that suits them."""
-
-    layout: Layout
-    members: Column | None = None
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        return rows if self.members is None else rows.where(self.members)
-
-
-@dataclass(frozen=True)
-class Activity:
-    """A table whose every row puts `load` on the user in column `user` at epoch second `time`."""
-
-    rows: DataFrame
-    user: str
-    time: Column
-    load: int = 1
-
-
-def group_users(activities: Sequence[Activity], settings: Settings) -> list[UserGroup]:
-    """Split the users into those whose history fits a task and those who need time slices.
-
-    Loads are estimated from a sample, which only chooses layouts: every row is processed either
-    way. If there are too many hot users to list, everyone gets time slices.
-    """
-    hot_spots = _hot_spots(activities, settings.max_user_rows)
-    if not hot_spots:
-        return [UserGroup(WholeHistories())]
-
-    bursts = tuple(sorted({spot.start for spot in hot_spots if spot.length == SLICE_S}))
-    if len(hot_spots) > MAX_LISTED_HOT_SPOTS:
-        return [UserGroup(TimeSlices(settings.period, bursts, merge_copies=True))]
-    sliced = TimeSlices(settings.period, bursts, any(spot.length == 1 for spot in hot_spots))
-    is_hot = F.col("user_id").isin(sorted({spot.user_id for spot in hot_spots}))
-    return [UserGroup(WholeHistories(), ~is_hot), UserGroup(sliced, is_hot)]
-
-
-def _hot_spots(activities: Sequence[Activity], max_load: int) -> list[Row]:
-    """The heaviest of the whole histories, time slices and single seconds that exceed the load."""
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(max_load, 1))
-    samples = [
-        each.rows.sample(fraction, seed=0).select(
-            F.expr(f"{each.user} AS user_id"), each.time.alias("time"), F.expr(f"{each.load} load")
-        )
-        for each in activities
-    ]
-    spots = f"stack(3, NULL, NULL, time DIV {SLICE_S} * {SLICE_S}, {SLICE_S}, time, 1)"
-    return (
-        union_all(*samples)
-        .where("time IS NOT NULL")
-        .selectExpr("user_id", "load", f"{spots} AS (start, length)")
-        .groupBy("user_id", "start", "length")
-        .agg(F.expr("sum(load) AS load"))
-        .where(f"load > {max_load * fraction}")
-        .orderBy(F.desc("load"))
-        .take(MAX_LISTED_HOT_SPOTS + 1)
-    )
-
-
 def _midnight(day: date) -> int:
     return (day - date(1970, 1, 1)).days * 86_400

@@ -33,7 +33,8 @@ def look_up(
 
     hot = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    # The partition that a row comes from parts identical rows, and is the same in a retried task.
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     rows = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
     table = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -81,6 +81,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def among(expression: str, numbers: Collection[int]) -> Column:
+    """Whether a SQL expression is one of some numbers. For many it builds faster than `isin`."""
+    return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
+
+
 def never_null(number: Column) -> Column:
     """Tell Spark that a computed join key cannot be null.
 

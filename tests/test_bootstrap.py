@@ -106,6 +106,14 @@ def test_intervals_of_degenerate_groups(spark):
     ]
 
 
+def test_a_lone_zero_is_drawn_although_no_block_holds_it(spark, small_blocks):
+    rows = [("a", unit, 5.0 if unit else 0.0) for unit in range(100)]
+    means = bootstrap.replicate_means(literal_rows(spark, rows, SCHEMA), ["page"], "unit", "value")
+    zeros_drawn = (100 - means.toPandas().replicate_mean * 20).round(6)
+    assert set(zeros_drawn) <= set(range(12))
+    assert zeros_drawn.mean() == pytest.approx(1, abs=0.15)
+
+
 def test_intervals_of_lists(spark):
     varied = [float(number**2) for number in range(30)]
     lists = [[0.1] * 3, [7.0], [0.0, 1.0], [], None, varied, varied]

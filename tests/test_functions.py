@@ -5,9 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pageworth import PageRule
+from pageworth import PageRule, Settings
 from pageworth.functions.times import add_seconds, days_late, epoch_seconds, local_date, round_down
-from pageworth.functions.urls import page_of, site_section, url_path
+from pageworth.functions.urls import site_section
+from pageworth.operators.cleaning import PAGE, with_page
 from pageworth.sources.literals import literal_rows
 from tests.made_up import NOON, NOON_EPOCH
 
@@ -42,15 +43,20 @@ def evaluate(spark, expression, values, data_type):
     return [row[0] for row in rows.select(expression).collect()]
 
 
+def pages_of(spark, requests, settings):
+    rows = literal_rows(spark, list(zip(requests)), "request string")
+    pages = with_page(rows, settings).select(*PAGE).collect()
+    return [None if page == (None, None) else page for page in pages]
+
+
 def test_requests_name_pages(spark):
-    found = evaluate(spark, page_of(url_path("x")), PAGES, "string")
-    assert dict(zip(PAGES, found)) == PAGES
+    assert dict(zip(PAGES, pages_of(spark, PAGES, Settings()))) == PAGES
 
 
 def test_rules_may_use_any_pattern(spark):
-    rules = [PageRule(1, "item", r"/items?/(\w+)"), PageRule(2, "help", r"/faq|/help/(\w+)")]
+    rules = PageRule(1, "item", r"/items?/(\w+)"), PageRule(2, "help", r"/faq|/help/(\w+)")
     paths = ["/item/a", "/items/b", "/help/c", "/faq", "/x/help/c"]
-    found = evaluate(spark, page_of(F.col("x"), rules), paths, "string")
+    found = pages_of(spark, paths, Settings(page_rules=rules))
     assert found == [(1, "a"), (1, "b"), (2, "c"), (2, ""), None]
 
 

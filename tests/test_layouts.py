@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageworth import Clickstream, Period, Settings
-from pageworth.operators import layouts
+from pageworth.operators import hot_users
 from pageworth.operators.attribution import visit_values
-from pageworth.operators.layouts import TimeSlices, UserGroup, WholeHistories
+from pageworth.operators.hot_users import UserGroup
+from pageworth.operators.layouts import TimeSlices, WholeHistories
 from pageworth.operators.timeline import all_views
 from pageworth.plans import breakdowns, coverage, journeys, stages
-from tests.compare import assert_matches_definition, assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.made_up import DAY_S, NOON_EPOCH, cpc, view, visit, write_logs
 
 LIMITED = Settings(max_user_rows=500)
@@ -39,11 +40,35 @@ def test_no_task_gets_more_of_a_crawler_than_the_limit(spark, tmp_path, crawler_
     assert views == len(CROWD) + len(crawler)
 
 
-def test_everyone_is_sliced_if_hot_users_are_too_many_to_list(spark, messy_site, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_LISTED_HOT_SPOTS", 3)
+@pytest.mark.parametrize("buckets_in_filter", [1000, 0], ids=["filtered", "joined"])
+def test_one_users_bursts_do_not_cut_up_other_users(
+    spark, tmp_path, monkeypatch, buckets_in_filter
+):
+    monkeypatch.setattr(hot_users, "MAX_BUCKETS_IN_FILTER", buckets_in_filter)
+    times = {
+        "ordinary": [0],
+        "steady": range(0, 30_000, 30),
+        "bursting": [number % 100 for number in range(1000)],
+    }
+    views = [view(user, time, "/offer/a") for user in times for time in times[user]]
+    clickstream = Clickstream.read(spark, write_logs(tmp_path, {"page_views": views}), LIMITED)
+    members = {
+        group.layout: rows_of(group.select(clickstream.views).groupBy("user_id").count())
+        for group in clickstream.user_groups
+    }
+    assert members == {
+        WholeHistories(): [("ordinary", 1)],
+        TimeSlices(Period()): [("steady", 1000)],
+        TimeSlices(Period(), bursts=(NOON_EPOCH,)): [("bursting", 1000)],
+    }
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 2**20])
+def test_results_hold_however_crowded_the_buckets_are(spark, messy_site, monkeypatch, buckets):
+    monkeypatch.setattr(hot_users, "USER_BUCKETS", buckets)
+    monkeypatch.setattr(hot_users, "MAX_BUCKETS_IN_FILTER", 0)
     clickstream = Clickstream.read(spark, messy_site, LIMITED)
-    (everyone,) = clickstream.user_groups
-    assert isinstance(everyone.layout, TimeSlices) and everyone.members is None
+    assert all(len(group.buckets) <= buckets for group in clickstream.user_groups)
     assert_matches_definition(clickstream.per_user(visit_values), messy_site, "visit_page_values")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageworth import Settings
-from pageworth.operators import bootstrap, lookups
+from pageworth.operators import bootstrap, hot_users, lookups
 from pageworth.plans import breakdowns, exports, maintenance, reports
 from pageworth.runtime import materialize, shared_folder
 from pageworth.sources import lines
@@ -45,7 +45,9 @@ def test_each_log_is_shuffled_once_and_stays_in_the_jvm(spark, site):
     assert not any("request#" in line for line in plan.splitlines() if "Sort [" in line)
 
 
-def test_hot_users_cost_one_more_scan_of_the_access_log(spark, site):
+@pytest.mark.parametrize("listed", [1000, 0], ids=["filtered", "joined"])
+def test_hot_users_cost_one_more_scan_of_the_access_log(spark, site, monkeypatch, listed):
+    monkeypatch.setattr(hot_users, "MAX_BUCKETS_IN_FILTER", listed)
     plan = executed_plan(reports.page_stats(spark, site, Settings(max_user_rows=4000)))
     assert "user_id, time_slice" in shuffle_keys(plan)
     assert len(scans(plan, "page_views")) == 2
@@ -92,6 +94,14 @@ def test_a_hot_key_is_shared_among_tasks_if_the_table_is_large(spark, configure,
     assert tasks.value_counts().max() < len(tasks) / 4
 
 
+def test_identical_rows_of_a_hot_key_are_shared_among_tasks(spark, configure, large_tables):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 9000, 1, 64).selectExpr("id DIV 9000 AS page")
+    joined = lookups.look_up(copies, materialize(spark.range(9).toDF("page")), ["page"])
+    tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 9000 and tasks.value_counts().max() < 9000 / 4
+
+
 def test_the_bootstrap_shuffles_its_values_once_by_block(spark):
     units = materialize(spark.range(20_000).selectExpr("0 AS page", "id", "1D AS value"))
     plan = executed_plan(bootstrap.replicate_means(units, ["page"], "id", "value"))
