@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create `path`, which must be new, and have it removed when the application ends."""
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+class TemporaryFolder:
+    """A folder that is created here, must be new, and lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"pageworth-{uuid.uuid4().hex}")
+        self._system, self._target = _resolve(spark, self.path)
+        if self._system.exists(self._target):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -26,7 +26,8 @@ from pageworth.operators.lookups import look_up
 from pageworth.operators.statistics import pool_stats, value_stats
 from pageworth.operators.timeline import attach_to_visits, kept_views, placed_clicks
 from pageworth.operators.visits import click_totals
-from pageworth.runtime import concurrently, materialize, scratch_folder, union_all
+from pageworth.runtime import concurrently, materialize, scratch_folder, scratch_scope, union_all
+from pageworth.sources.logs import in_catalog
 from pageworth.sources.tables import StoredTable
 
 _PAGE = {"page_type": "int", "page_id": "string"}
@@ -51,25 +52,48 @@ def open_store(spark: SparkSession, path: str | None, job: str, settings: Settin
     """
     if path is None:
         return scratch_folder(spark)
-    shaping = [getattr(settings, name) for name in _SHAPING_SETTINGS]
-    mark = f"built-by-{job}-{hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]}"
-    if any(not found.endswith(mark) for found in filesystem.find(spark, path, "built-by-*")):
-        raise ValueError(f"{path} was built with another job or {', '.join(_SHAPING_SETTINGS)}")
+    mark = f"built-by-{job}-{_fingerprint(settings)}"
+    _require_mark(spark, path, mark)
     filesystem.make_folder(spark, filesystem.join(path, mark))
     return str(path)
 
 
+def is_store(spark: SparkSession, location: str) -> bool:
+    return not in_catalog(location) and bool(filesystem.find(spark, location, "built-by-*"))
+
+
+def stored_visit_values(spark: SparkSession, store: str, settings: Settings) -> DataFrame:
+    """The visit values that a refresh, a backfill or a stream keeps under the same settings."""
+    _require_mark(spark, store, _fingerprint(settings))
+    table = VisitValues(spark, store, settings).table
+    if not table.steps():
+        raise ValueError(f"{store} holds no visit values")
+    return table.read()
+
+
+def _fingerprint(settings: Settings) -> str:
+    shaping = [getattr(settings, name) for name in _SHAPING_SETTINGS]
+    return hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]
+
+
+def _require_mark(spark: SparkSession, path: str, ending: str) -> None:
+    if any(not found.endswith(ending) for found in filesystem.find(spark, path, "built-by-*")):
+        raise ValueError(f"{path} was built with another job or {', '.join(_SHAPING_SETTINGS)}")
+
+
 class RecomputedStore(ABC):
     """A `table` whose rows are recomputed from the history wherever new rows can reach them."""
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...]
+    time: str
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.history = History(spark, filesystem.join(path, "history"), settings)
-        self.table = StoredTable(spark, filesystem.join(path, self.name), self.columns, self.key)
+        folder = filesystem.join(path, self.name)
+        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by=self.time)
 
     @abstractmethod
     def compute(self, cohort: Cohort) -> DataFrame:
@@ -98,6 +122,7 @@ class RecomputedStore(ABC):
                 index()
                 update()
 
+    @scratch_scope()
     def _update(self, step: int) -> None:
         affected = self.history.affected_by(step)
         new = affected.clickstream.per_user(self.compute)
@@ -113,6 +138,7 @@ class KeptViews(RecomputedStore):
     name = "kept_views"
     columns = {"user_id": "string", "event_time": "bigint", "request": "string", **_PAGE}
     key = ("user_id", "event_time", *PAGE)
+    time = "event_time"
 
     def compute(self, cohort: Cohort) -> DataFrame:
         # A view without a request is not recomputed; it only tells whether the next is a reload.
@@ -127,6 +153,8 @@ class KeptViews(RecomputedStore):
 class PerVisitStore(RecomputedStore):
     """A table whose rows each belong to one visit."""
 
+    time = "day"
+
     def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
         recent = rows.where(F.col("day") >= F.lit(affected.first_visit_day))
         return recent.join(affected.clickstream.visits, "visit_id", "left_semi")
@@ -175,7 +203,8 @@ class DailyPageStats(VisitValues):
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, path, settings)
         folder = filesystem.join(path, "daily_page_stats")
-        self.daily = StoredTable(spark, folder, {"day": "date", **_PAGE, **_STATS}, ("day", *PAGE))
+        columns = {"day": "date", **_PAGE, **_STATS}
+        self.daily = StoredTable(spark, folder, columns, ("day", *PAGE), sorted_by="day")
 
     def catch_up(self) -> None:
         super().catch_up()
@@ -213,12 +242,14 @@ class Sessions:
         "last_time": "bigint",
         "views": "bigint",
     }
+    key = ("user_id", "first_time")
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         folder = filesystem.join(path, "sessions")
-        self.table = StoredTable(spark, folder, self.columns, ("user_id", "first_time"))
+        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by="last_time")
 
+    @scratch_scope()
     def take_in(self, views: DataFrame, step: int) -> None:
         """Merge classified views into the table as `step`, unless that is done."""
         if step in self.table.steps():

@@ -72,12 +72,8 @@ def resample_blocks(batches: Iterator[pa.RecordBatch], replicates: int) -> Itera
             totals, extra = _numbers(batch["totals"][row]), _numbers(batch["extra_weights"][row])
             columns = [totals, extra] if extra.any() else [totals]
             sums = drawn_sums(_generator(seed, _DRAWING, start, end), columns, draws)
-            yield (
-                batch.slice(row, 1)
-                .drop_columns(["totals", "extra_weights"])
-                .append_column("totals", pa.array([sums[0]]))
-                .append_column("extra_weights", pa.array([sums[1:].sum(axis=0)]))
-            )
+            summed = _with_list(batch.slice(row, 1), "totals", sums[0])
+            yield _with_list(summed, "extra_weights", sums[1:].sum(axis=0))
 
 
 def resample_lists(
@@ -105,3 +101,7 @@ def _generator(seed: int, purpose: int, low: int, high: int) -> np.random.Genera
 
 def _numbers(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy(zero_copy_only=False)
+
+
+def _with_list(row: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
+    return row.set_column(row.schema.get_field_index(name), name, pa.array([values]))

@@ -6,6 +6,7 @@ line table: `sample_lines.parquet`, `stat_lines.parquet` or `list_lines.parquet`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pageworth.operators.records import (
 )
 from pageworth.operators.significance import with_precision_test, with_q_values
 from pageworth.runtime import concurrently, materialize, output_folder
-from pageworth.sources.lines import LINE_SCHEMA, read_lines, read_text_lines
+from pageworth.sources.lines import LINE_SCHEMA, read_lines, read_named_columns, read_text_lines
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.sinks import write_csv, write_tsv
 
@@ -92,14 +93,27 @@ def read_stats_export(spark: SparkSession, location: str, output: str | None = N
 
 def precision_test(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every exported page's t statistic and p-value: is its mean known precisely enough?"""
-    return _tested_stats(spark, location, settings).select("line_id", *PAGE, "t", "p_value")
+    tested = with_precision_test(_parse_stats(spark, location).records, settings.precision)
+    return tested.select("line_id", *PAGE, "t", "p_value")
 
 
 def reliable_pages(
-    spark: SparkSession, location: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
-    """The exported pages that pass the precision test; also CSV in `output/reliable_pages`."""
-    tested = _tested_stats(spark, location, settings)
+    """The exported pages that pass the precision test; also CSV in `output/reliable_pages`.
+
+    For CSV files from another tool, `columns` gives the names that their header has for
+    page_type, page_id, mean_value, n, n_positive and sd.
+    """
+    if columns:
+        stats = read_named_columns(spark, location, STATS_FIELDS, columns)
+    else:
+        stats = _parse_stats(spark, location).records
+    tested = with_precision_test(stats, settings.precision)
     reliable = materialize(tested.where("reliable").select(*STATS_FIELDS, "p_value"))
     write_csv(reliable, output_folder(spark, output, "reliable_pages"))
     return reliable
@@ -118,9 +132,5 @@ def _parse_stats(spark: SparkSession, location: str) -> ParsedLines:
     return parse_csv(read_lines(spark, location, "stat_lines"), STATS_FIELDS)
 
 
-def _tested_stats(spark: SparkSession, location: str, settings: Settings) -> DataFrame:
-    return with_precision_test(_parse_stats(spark, location).records, settings.precision)
-
-
 def _set_aside(parsed: ParsedLines, output: str | None) -> None:
     parsed.rejected.write.parquet(output_folder(parsed.rejected.sparkSession, output, "rejected"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
+from pageworth.incremental.stores import is_store, stored_visit_values
 from pageworth.operators import cleaning
 from pageworth.operators.attribution import VISIT, credited_views, visit_values
 from pageworth.operators.cleaning import PAGE
@@ -105,5 +106,11 @@ def downstream_revenue(
 def visit_page_values(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One value per visit and page, the unit that all page statistics rest on."""
+    """One value per visit and page, the unit that all page statistics rest on.
+
+    Here, and in every job that builds on these values, `location` may also be a store that keeps
+    them up to date. No log is read then.
+    """
+    if is_store(spark, location):
+        return stored_visit_values(spark, location, settings)
     return Clickstream.read(spark, location, settings).per_user(visit_values)

@@ -1,11 +1,14 @@
-"""Text exports as numbered lines."""
+"""Text exports, as numbered lines or by the names in their header."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
+from pageworth.functions.text import parse_field
 from pageworth.runtime import materialize, task_count
 
 LINE_SCHEMA = "line_id bigint, line string"
@@ -52,3 +55,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(splits.select(*split, shift.alias("shift")), split).selectExpr(
         "position + shift AS line_id", "line"
     )
+
+
+def read_named_columns(
+    spark: SparkSession, path: str, fields: Mapping[str, str], names: Sequence[str]
+) -> DataFrame:
+    """The typed `fields` of CSV files whose header calls them `names`.
+
+    The files may hold other columns, in any order, but must all have the same header. A value
+    that is not of its field's type is null.
+    """
+    if len(names) != len(fields):
+        raise ValueError(f"name one column for each of {', '.join(fields)}")
+    table = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
+    return table.select(
+        *(
+            parse_field(F.coalesce(table[f"`{name}`"], F.lit("")), data_type).alias(field)
+            for name, (field, data_type) in zip(names, fields.items())
+        )
+    )

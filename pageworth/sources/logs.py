@@ -2,7 +2,8 @@
 
 A log location is a folder that holds `page_views.parquet`, `cpc_clicks.parquet`,
 `cpa_clicks.parquet` and `visits.parquet`. Each may be one file, a folder of files or a folder
-partitioned by `day`.
+partitioned by `day`. The location `catalog:<database>` stands for the tables or views of those four
+names in a database of the session's catalog, whatever their format.
 """
 
 from __future__ import annotations
@@ -59,13 +60,20 @@ CLICK_LOGS = ("cpc_clicks", "cpa_clicks")
 EVENT_LOGS = ("page_views", *CLICK_LOGS)
 ALL_LOGS = (*EVENT_LOGS, "visits")
 
-# Stored types that Parquet can also read as a declared one. A zoned timestamp is read as its
-# wall-clock time in UTC.
-_READABLE_AS = {
+CATALOG_PREFIX = "catalog:"
+
+# For each declared type, the narrower ones that a log may be stored in.
+_WIDENED = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
-    "timestamp_ntz": {"timestamp"},
+}
+# For each declared type, the stored ones that are converted. What does not convert becomes null.
+_CONVERTED = {
+    "timestamp_ntz": {"string", "timestamp"},
+    "date": {"string"},
+    "string": {"smallint", "int", "bigint"},
+    "double": {"bigint", "decimal"},
 }
 
 
@@ -82,6 +90,10 @@ def user_column(log: str) -> str:
     return "cookie" if log in CLICK_LOGS else "user_id"
 
 
+def in_catalog(location: str) -> bool:
+    return str(location).startswith(CATALOG_PREFIX)
+
+
 def log_path(location: str, log: str) -> str:
     return filesystem.join(location, f"{log}.parquet")
 
@@ -92,13 +104,13 @@ def check_schema(log: str, stored: StructType, optional: Collection[str] = ()) -
     Under a declared schema a missing column would silently read as null, and a click log without
     its fraud flag would pass as clean.
     """
-    found = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    problems = []
+    found, problems = _type_names(stored), []
     for name, declared in LOG_COLUMNS[log].items():
+        accepted = {declared, *_WIDENED.get(declared, ()), *_CONVERTED.get(declared, ())}
         if name not in found:
             if name not in optional:
                 problems.append(f"column {name} is missing")
-        elif found[name] != declared and found[name] not in _READABLE_AS.get(declared, ()):
+        elif found[name] not in accepted:
             problems.append(f"column {name} is {found[name]}, not {declared}")
     if problems:
         raise LogSchemaError(f"log {log}: {'; '.join(problems)}")
@@ -111,10 +123,14 @@ def read_log(
 
     With `settings`, only the columns that they make use of must exist.
     """
-    path = log_path(location, log)
     optional = ["hour"] if settings is not None and settings.hour is None else []
-    check_schema(log, spark.read.parquet(path).schema, optional)
-    return spark.read.schema(ddl(LOG_COLUMNS[log])).parquet(path)
+    if in_catalog(location):
+        rows = spark.table(_table_name(location, log))
+        check_schema(log, rows.schema, optional)
+    else:
+        path = log_path(location, log)
+        rows = spark.read.schema(_checked_file_schema(spark, path, log, optional)).parquet(path)
+    return _as_declared(rows, log)
 
 
 def read_logs(
@@ -135,22 +151,61 @@ def stream_log(
 
     What has arrived already is checked first.
     """
-    reader = spark.readStream.schema(ddl(LOG_COLUMNS[log]))
     # By default a file that shows up with an old modification time would be skipped.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = log_path(location, log)
+    if in_catalog(location):
+        rows = reader.table(_table_name(location, log))
+        check_schema(log, rows.schema, optional=["hour"])
+        return _as_declared(rows, log)
+
+    path, schema = log_path(location, log), ddl(LOG_COLUMNS[log])
     is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
     if is_file or filesystem.find(spark, path, "[!._]*"):
-        check_schema(log, spark.read.parquet(path).schema, optional=["hour"])
+        schema = _checked_file_schema(spark, path, log, optional=["hour"])
     if is_file:
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
         path = filesystem.join(filesystem.escape_glob(location), f"{{{log}.parquet}}")
-    return reader.parquet(path)
+    return _as_declared(reader.schema(schema).parquet(path), log)
 
 
 def in_period(log: str, period: Period) -> str:
     """The condition on `day` for rows of `log` that count. It prunes partitions and row groups."""
     last_day = period.last_visit_day if log == "visits" else period.last_event_day
     return f"day BETWEEN DATE '{period.first_day}' AND DATE '{last_day}'"
+
+
+def _table_name(location: str, log: str) -> str:
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{log}"
+
+
+def _type_names(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString().split("(")[0] for field in schema}
+
+
+def _checked_file_schema(spark: SparkSession, path: str, log: str, optional: Sequence[str]) -> str:
+    """The declared schema, except that columns which need converting keep their stored type."""
+    stored = spark.read.parquet(path).schema
+    check_schema(log, stored, optional)
+    columns, found = dict(LOG_COLUMNS[log]), _type_names(stored)
+    for field in stored:
+        name = field.name.lower()
+        if found[name] in _CONVERTED.get(columns.get(name), ()):
+            columns[name] = field.dataType.simpleString()
+    return ddl(columns)
+
+
+def _as_declared(rows: DataFrame, log: str) -> DataFrame:
+    """Exactly the declared columns and types. A zoned timestamp gives its wall clock in UTC."""
+    found = _type_names(rows.schema)
+
+    def value(name: str, declared: str) -> str:
+        if found.get(name) == declared:
+            return f"`{name}`"
+        if found.get(name) == "timestamp":
+            return f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
+        return f"try_cast({name if name in found else 'NULL'} AS {declared})"
+
+    columns = LOG_COLUMNS[log].items()
+    return rows.selectExpr(*(f"{value(name, declared)} AS `{name}`" for name, declared in columns))

@@ -26,7 +26,8 @@ class StoredTable:
     """The table at `path` as it was when opened, plus what is written through this object.
 
     With a `key`, later rows replace or delete earlier ones; without, rows only accumulate. After
-    `snapshot_every` steps the whole table is written out, which bounds the work of a read. A table
+    `snapshot_every` steps the whole table is written out, which bounds the work of a read. Each
+    file is `sorted_by` a time column, so that a filter on it skips the older rows unread. A table
     has one writer at a time.
     """
 
@@ -37,12 +38,14 @@ class StoredTable:
         columns: Mapping[str, str],
         key: Sequence[str] = (),
         snapshot_every: int | None = 16,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = columns
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.sorted_by = sorted_by
         self._changes = self._find_folders("changes")
         self._snapshots = self._find_folders("snapshot")
 
@@ -124,6 +127,8 @@ class StoredTable:
             DELETED if DELETED in rows.columns else f"false AS {DELETED}",
             f"{step}L AS {_STEP}",
         )
+        if self.sorted_by:
+            stored = stored.sortWithinPartitions(self.sorted_by)
         folder = filesystem.join(self.path, f"{kind}-{step:010d}-{uuid.uuid4().hex}")
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder)

@@ -11,10 +11,11 @@ from tests.made_up import messy_logs, write_logs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from the logs' zone, to show up anything that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -164,6 +164,22 @@ def test_exported_statistics_read_back_exactly_and_can_be_screened(spark, messy_
     assert written and sorted(written) == sorted((row.page_id, row.p_value) for row in reliable)
 
 
+def test_another_tools_export_is_screened_by_its_header(spark, tmp_path):
+    source = tmp_path / "export.csv"
+    source.write_text(
+        "t.sd,kind,id,values,average,visits,earning\n"
+        '1,1,007,"[9,11]",10,16,16\n2,1,vague,[],10,16,16\n0,4,,[],NA,3,0\nNA,4,once,[],5,1,1\n'
+    )
+    names = ["kind", "id", "average", "visits", "earning", "t.sd"]
+    assert_same_rows(
+        exports.reliable_pages(spark, str(source), columns=names),
+        [(1, "007", 10.0, 16, 16, 1.0, 0.0011593), (4, "", None, 3, 0, 0.0, 0.0)],
+        tolerance=1e-4,
+    )
+    with pytest.raises(ValueError, match="one column for each"):
+        exports.reliable_pages(spark, str(source), columns=names[:3])
+
+
 def test_a_rerun_replaces_the_report(spark, messy_site, tmp_path):
     write_tsv(literal_rows(spark, [("stale",)], "line string"), str(tmp_path / "report"))
     report = rows_of(reports.page_value_report(spark, messy_site, str(tmp_path), FEW_VISITS))

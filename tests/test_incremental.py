@@ -8,12 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from pageworth import Period, Settings
+from pageworth import Period, Settings, filesystem
 from pageworth.config import DEFAULTS
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import HourlyRevenue, PageStats, VisitValues
 from pageworth.operators.statistics import value_stats
-from pageworth.plans import maintenance, stages
+from pageworth.plans import maintenance, reports, stages
+from pageworth.runtime import shared_folder
 from pageworth.sources.logs import read_logs
 from pageworth.sources.tables import StoredTable
 from pageworth.streaming import jobs as streams
@@ -105,8 +106,10 @@ def test_a_late_view_joins_two_sessions(spark, tmp_path):
         found = streams.stream_sessions(spark, inbox, str(tmp_path / "store"))
         return sorted((row.first_time - NOON_EPOCH, row.views) for row in found.collect())
 
+    scratch = filesystem.find(spark, shared_folder(spark), "*")
     assert sessions(0, 3600, 5401) == [(0, 1), (3600, 1), (5401, 1)]
     assert sessions(1800) == [(0, 3), (5401, 1)]
+    assert filesystem.find(spark, shared_folder(spark), "*") == scratch
 
 
 def test_a_late_view_weeks_earlier_removes_and_restores_a_page(spark, tmp_path):
@@ -177,3 +180,16 @@ def test_backfill_completes_the_table_once(spark, messy_site, tmp_path, large_ta
     written = files_in(tmp_path)
     assert rows_of(maintenance.late_row_backfill(spark, messy_site, str(tmp_path))) == changes
     assert files_in(tmp_path) == written
+
+
+def test_reports_can_be_made_from_a_store_without_the_logs(spark, messy_site, tmp_path):
+    store, other = str(tmp_path / "store"), str(tmp_path / "other")
+    maintenance.refresh_page_values(spark, messy_site, store, date(2016, 12, 2))
+    stats = reports.page_diagnostics(spark, store, settings=Settings(min_visits=3))
+    assert_matches_definition(stats, messy_site, "page_diagnostics")
+    with pytest.raises(ValueError, match="was built with another"):
+        reports.hour_slice_page_stats(spark, store)
+
+    streams.stream_hourly_revenue(spark, messy_site, other)
+    with pytest.raises(ValueError, match="holds no visit values"):
+        reports.page_diagnostics(spark, other)

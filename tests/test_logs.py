@@ -45,6 +45,36 @@ def test_narrower_types_extra_columns_and_no_hour_are_accepted(spark, messy_site
         reports.hour_slice_page_stats(spark, location)
 
 
+def as_text(rows):
+    return rows.withColumns({name: rows[name].cast("string") for name in ("eventtime", "day")})
+
+
+def test_times_stored_as_text_or_with_a_zone_are_converted(spark, messy_site, tmp_path):
+    in_utc = F.expr("timestamp(concat(eventtime, 'Z'))")
+    location = copy_logs(
+        spark,
+        messy_site,
+        tmp_path,
+        page_views=lambda rows: as_text(rows).withColumn("status", F.col("status").cast("int")),
+        cpc_clicks=as_text,
+        cpa_clicks=lambda rows: rows.withColumn("eventtime", in_utc),
+    )
+    for job in (stages.visit_timeline, stream_hourly_revenue):
+        assert_matches_definition(job(spark, location), messy_site, job.__name__)
+
+
+def test_logs_may_be_tables_and_views_of_the_catalog(spark, messy_site):
+    spark.sql("CREATE DATABASE shop")
+    logs = read_logs(spark, messy_site)
+    access = as_text(logs.pop("page_views")).withColumnRenamed("user_id", "visitor")
+    access.write.format("orc").partitionBy("day").saveAsTable("shop.access")
+    spark.sql("CREATE VIEW shop.page_views AS SELECT *, visitor AS user_id FROM shop.access")
+    for log, rows in logs.items():
+        rows.write.saveAsTable(f"shop.{log}")
+    for job in (reports.visit_drilldown, reports.page_diagnostics, stream_hourly_revenue):
+        assert_matches_definition(job(spark, "catalog:shop"), messy_site, job.__name__)
+
+
 def test_loaded_and_undated_rows_are_the_input_and_serve_other_jobs(spark, messy_site, tmp_path):
     maintenance.load_logs_by_day(spark, messy_site, str(tmp_path))
     maintenance.load_logs_by_day(spark, messy_site, str(tmp_path), days=[NOON.date()])

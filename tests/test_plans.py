@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth import Settings
+from pageworth import Settings, filesystem
 from pageworth.operators import bootstrap, hot_users, lookups
 from pageworth.plans import breakdowns, exports, maintenance, reports
-from pageworth.runtime import materialize, shared_folder
+from pageworth.runtime import concurrently, materialize, scratch_scope, shared_folder
 from pageworth.sources import lines
 from tests.compare import assert_same_rows
 
@@ -114,6 +114,17 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in stored
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    earlier = stored_file()
+    with scratch_scope():
+        inside = [stored_file(), *concurrently(spark, stored_file, stored_file)]
+    assert not any(filesystem.exists(spark, path) for path in inside)
+    assert all(filesystem.exists(spark, path) for path in (earlier, stored_file()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
