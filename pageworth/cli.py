@@ -28,6 +28,7 @@ from pageworth.plans import (
     models,
     previews,
     reports,
+    robustness,
     stages,
     uncertainty,
 )
@@ -40,6 +41,7 @@ _MODULES = (
     exports,
     uncertainty,
     breakdowns,
+    robustness,
     journeys,
     audits,
     coverage,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,12 @@ class Period:
     def single_day(cls, day: date) -> Period:
         return cls(day, day, day)
 
+    @property
+    def second_half(self) -> date:
+        """The first of the later half of the visit days."""
+        days = (self.last_visit_day - self.first_day).days + 1
+        return self.first_day + timedelta(days=days // 2)
+
 
 @dataclass(frozen=True)
 class Pricing:

@@ -50,6 +50,18 @@ def visit_values(cohort: Cohort) -> DataFrame:
     )
 
 
+def values_by_event(clickstream: Clickstream, **events: str) -> DataFrame:
+    """`n` per page and, under each given name, its value if only clicks of that `event` count."""
+    amounts = {name: f"if(event = '{event}', amount, NULL)" for name, event in events.items()}
+    means = [F.avg(name).alias(name) for name in events]
+
+    def visit_means(cohort: Cohort) -> DataFrame:
+        views = with_later_revenue(cohort, visit_events(cohort), **amounts).where(IS_VIEW)
+        return views.groupBy("visit_id", "user_id", *PAGE).agg(*means)
+
+    return clickstream.per_user(visit_means).groupBy(*PAGE).agg(F.expr("count(*) AS n"), *means)
+
+
 def values_by_scenario(
     clickstream: Clickstream,
     views: Callable[[Cohort], DataFrame],

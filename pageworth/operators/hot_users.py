@@ -1,4 +1,4 @@
-"""Finding the users who are too active for one task, and the layout that suits each.
+"""Finding the users who are too active for one task, and how finely to slice them.
 
 Users are told apart here only by a hash bucket of their id. What is collected and broadcast is then
 bounded by the number of buckets, however large the logs are. An ordinary user who shares a bucket
@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pageworth.config import Settings
-from pageworth.operators.layouts import Layout, TimeSlices, WholeHistories
+from pageworth.operators.layouts import (
+    BURST_BUCKETS,
+    Layout,
+    TimeSlices,
+    WholeHistories,
+    user_bucket,
+)
 from pageworth.runtime import among, union_all
 from pageworth.sources.literals import literal_rows
 
@@ -51,38 +57,34 @@ class UserGroup:
         """The rows of the group's users. Nothing is shuffled."""
         if not self.buckets:
             return rows
-        rows = rows.where("user_id IS NOT NULL")
+        rows, bucket = rows.where("user_id IS NOT NULL"), user_bucket(USER_BUCKETS)
         if len(self.buckets) <= MAX_BUCKETS_IN_FILTER:
-            listed = among(_bucket(), self.buckets)
+            listed = among(bucket, self.buckets)
             return rows.where(listed if self.inside else ~listed)
         table = literal_rows(rows.sparkSession, list(zip(self.buckets)), "_bucket bigint")
         how = "left_semi" if self.inside else "left_anti"
-        return rows.join(F.broadcast(table), F.expr(f"{_bucket()} = _bucket"), how)
+        return rows.join(F.broadcast(table), F.expr(f"{bucket} = _bucket"), how)
 
 
 def group_users(activities: Sequence[Activity], settings: Settings) -> list[UserGroup]:
-    """Split the users into at most three groups, so that nobody pays for another user's load.
+    """Split the users into those whose history fits a task and those who need time slices.
 
-    A user's history fits a task, or each of its time slices does, or some slices are bursts that
-    must be cut further. Loads are estimated from a sample, which only chooses layouts: every row
-    is processed either way.
+    Loads are estimated from a sample, which only chooses layouts: every row is processed either
+    way.
     """
-    found = _overloads(activities, settings)
-    hot, bursting = frozenset(found.hot), frozenset(found.bursting)
-    sliced = TimeSlices(settings.period)
-    finely_sliced = TimeSlices(settings.period, tuple(sorted(found.bursts)), found.has_piles)
-    candidates = [(sliced, hot - bursting), (finely_sliced, bursting)]
-    return [
-        UserGroup(WholeHistories(), hot),
-        *(UserGroup(layout, buckets, inside=True) for layout, buckets in candidates if buckets),
-    ]
+    hot, bursts, bursting, has_piles = _overloads(activities, settings)
+    ordinary = UserGroup(WholeHistories(), frozenset(hot))
+    if not hot:
+        return [ordinary]
+    sliced = TimeSlices(settings.period, tuple(bursts), tuple(bursting), merge_copies=has_piles)
+    return [ordinary, UserGroup(sliced, ordinary.buckets, inside=True)]
 
 
 def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
     """Where a user's whole history, one time slice or one second exceeds `max_user_rows`.
 
-    `hot` lists the buckets of all such users, and `bursting` of those with an overloaded slice.
-    `bursts` lists these slices. `has_piles` tells whether a single second is overloaded.
+    `hot` lists the buckets of all such users, `bursts` the overloaded slices and `bursting` the
+    buckets of their users. `has_piles` tells whether a single second is overloaded.
     """
     limit = settings.max_user_rows
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
@@ -102,14 +104,10 @@ def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
         .agg(F.expr("sum(load) AS load"))
         .where(f"load > {limit * fraction}")
         .selectExpr(
-            f"collect_set({_bucket()}) AS hot",
-            f"collect_set({_bucket()}) FILTER (WHERE span = 'slice') AS bursting",
+            f"collect_set({user_bucket(USER_BUCKETS)}) AS hot",
             "collect_set(start) FILTER (WHERE span = 'slice') AS bursts",
+            f"collect_set({user_bucket(BURST_BUCKETS)}) FILTER (WHERE span = 'slice') AS bursting",
             "count_if(span = 'second') > 0 AS has_piles",
         )
         .first()
     )
-
-
-def _bucket() -> str:
-    return f"(xxhash64(user_id) & {USER_BUCKETS - 1})"

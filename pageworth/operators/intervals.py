@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.functions.times import add_seconds
 from pageworth.operators.clickstream import Cohort
 from pageworth.operators.layouts import Aggregate, Layout
-from pageworth.operators.sequences import before, so_far
+from pageworth.operators.sequences import Sequences, before, so_far
 
 
 def chain_intervals(layout: Layout, placed: DataFrame, **merges: Aggregate) -> DataFrame:
@@ -16,16 +18,15 @@ def chain_intervals(layout: Layout, placed: DataFrame, **merges: Aggregate) -> D
 
     An interval of `placed` runs from `event_time` up to, not including, `end_time`, and is not
     empty. In order of start, one opens a new chain if all earlier ones have ended, so no pairs are
-    formed. The result has `user_id`, `start_time`, `end_time` and the aggregates in `merges`.
+    formed. The result has `user_id`, `event_time`, `end_time` and the aggregates in `merges`.
+
+    A sliced user's intervals are chained within each slice first. No two of the chains that are
+    left start in the same second, so they are few enough to be chained in one task.
     """
-    in_order = layout.sequences([], [])
-    rows = in_order.fold(placed, reached=before(F.max, "end_time"))
-    opening = "if(reached IS NULL OR reached <= event_time, event_time, NULL)"
-    rows = in_order.fold(rows, start_time=so_far(F.max, opening))
-    return rows.groupBy("user_id", "start_time").agg(
-        F.max("end_time").alias("end_time"),
-        *(merge(name).alias(name) for name, merge in merges.items()),
-    )
+    chains = _chain_within(placed, layout.keys, merges)
+    if len(layout.keys) > 1:
+        chains = _chain_within(chains, ["user_id"], merges)
+    return chains
 
 
 def sessionize(layout: Layout, placed: DataFrame, gap_s: int, **merges: Aggregate) -> DataFrame:
@@ -36,7 +37,7 @@ def sessionize(layout: Layout, placed: DataFrame, gap_s: int, **merges: Aggregat
     """
     waiting = placed.withColumn("end_time", F.col("last_time") + (gap_s + 1))
     return chain_intervals(layout, waiting, last_time=F.max, **merges).select(
-        "user_id", F.col("start_time").alias("first_time"), "last_time", *merges
+        "user_id", F.col("event_time").alias("first_time"), "last_time", *merges
     )
 
 
@@ -49,8 +50,8 @@ def merge_visits(cohort: Cohort) -> DataFrame:
     return chain_intervals(cohort.layout, placed, visit_id=F.min, copies=F.sum).selectExpr(
         "visit_id",
         "user_id",
-        "start_time AS visit_start",
-        "try_subtract(end_time, start_time) AS visit_duration",
+        "event_time AS visit_start",
+        "try_subtract(end_time, event_time) AS visit_duration",
         "copies AS members",
     )
 
@@ -85,3 +86,16 @@ def visit_overlaps(cohort: Cohort) -> DataFrame:
         f"try_subtract({shared_end}, event_time) AS view_overlap_s",
         f"greatest(try_subtract({shared_end}, later_start), 0) AS click_overlap_s",
     )
+
+
+def _chain_within(
+    intervals: DataFrame, keys: Sequence[str], merges: Mapping[str, Aggregate]
+) -> DataFrame:
+    in_order = Sequences(keys, ["event_time"])
+    rows = in_order.fold(intervals, reached=before(F.max, "end_time"))
+    opening = "if(reached IS NULL OR reached <= event_time, event_time, NULL)"
+    rows = in_order.fold(rows, chain_start=so_far(F.max, opening))
+    return rows.groupBy(*keys, F.col("chain_start").alias("event_time")).agg(
+        F.max("end_time").alias("end_time"),
+        *(merge(name).alias(name) for name, merge in merges.items()),
+    )

@@ -24,11 +24,17 @@ from pageworth.runtime import among, never_null, task_count
 Aggregate = Callable[[str], Column]
 
 SLICE_S = 300
+BURST_BUCKETS = 2**12
 
 _PERIOD_MARGIN = timedelta(days=7)
 _COPIES_PER_TASK = 100_000
 
 
+def user_bucket(buckets: int) -> str:
+    """SQL for the hash bucket of `user_id`, out of a number of `buckets` that is a power of two."""
+    return f"(xxhash64(user_id) & {buckets - 1})"
+
+
 class Layout(ABC):
     """A way to partition rows that have a `user_id` and an `event_time`."""
 
@@ -114,11 +120,14 @@ class TimeSlices(Layout):
         period: times far outside it share its outermost slices. That bounds the number of slices
             however wrong a clock or a duration is.
         bursts: the starts of the slices that are cut further, into single seconds.
+        bursting: the users whose slices are so cut, by their bucket out of `BURST_BUCKETS`.
+            `None` stands for all users.
         merge_copies: count repeated rows before they are shuffled, as no slice can part them.
     """
 
     period: Period
     bursts: tuple[int, ...] = ()
+    bursting: tuple[int, ...] | None = None
     merge_copies: bool = False
 
     keys = ("user_id", "time_slice")
@@ -173,7 +182,10 @@ class TimeSlices(Layout):
 
     @property
     def _is_burst(self) -> Column:
-        return among("time_slice", self.bursts)
+        listed = among("time_slice", self.bursts)
+        if self.bursting is None:
+            return listed
+        return listed & among(user_bucket(BURST_BUCKETS), self.bursting)
 
     def _clamp(self, time: Column) -> Column:
         last_day = max(self.period.last_event_day, self.period.last_visit_day)

@@ -31,7 +31,7 @@ def look_up(
     if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = hot_keys(rows, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition that a row comes from parts identical rows, and is the same in a retried task.
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
@@ -41,15 +41,19 @@ def look_up(
     return rows.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
-def _is_small(table: DataFrame) -> bool:
-    folders = {unquote(path).rsplit("/", 1)[0] for path in table.inputFiles()}
-    sizes = [filesystem.size_in_bytes(table.sparkSession, folder) for folder in folders]
-    return bool(sizes) and sum(sizes) <= MAX_BROADCAST_BYTES
-
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that a sample shows to need several tasks, with their number, `_salts`.
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with the most rows, and `_salts`: how many tasks each needs, judging by a sample."""
+    The table is marked for broadcast. Should more than `MAX_SALTED_KEYS` qualify, the lightest are
+    left to one task each: none of them can hold more than that fraction of the rows.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / MAX_ROWS_PER_KEY)
     salts = F.expr(f"ceil(count(*) / {MAX_ROWS_PER_KEY * fraction}D) AS _salts")
     counted = rows.sample(fraction, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
-    return materialize(counted.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    return F.broadcast(materialize(counted.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
+
+
+def _is_small(table: DataFrame) -> bool:
+    folders = {unquote(path).rsplit("/", 1)[0] for path in table.inputFiles()}
+    sizes = [filesystem.size_in_bytes(table.sparkSession, folder) for folder in folders]
+    return bool(sizes) and sum(sizes) <= MAX_BROADCAST_BYTES

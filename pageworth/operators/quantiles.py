@@ -1,7 +1,8 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles and ranks in groups of any size.
 
 Spark's `percentile` gathers a group's values in one task. Here equal values are counted before
-the shuffle, and the rest are ranked in narrow bands of value that are sorted separately.
+the shuffle. A group that then still has very many is ranked in narrow bands of value, which are
+sorted separately.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageworth.operators.lookups import hot_keys
 from pageworth.operators.sequences import Sequences, overall, so_far
+from pageworth.runtime import materialize, union_all
 
 BANDS_PER_DOUBLING = 256
 
@@ -25,6 +28,13 @@ def value_band(value: Column) -> Column:
     return F.when(value > 0, band).when(value < 0, -band).otherwise(0)
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `rank`: how many rows of the group have at least this `value`. Reads `rows` twice."""
+    banded = rows.withColumn("_band", value_band(F.col(value)))
+    from_the_top = Sequences(keys, [value], descending=True, slice="_band")
+    return from_the_top.fold(banded, rank=so_far(F.sum, "1L")).drop("_band")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,16 +47,26 @@ def exact_quantiles(
     Quantile `q` lies at position `q * (n - 1)` of the sorted values, interpolated linearly. Null
     values are skipped. A row counts `frequency` times if that names a column.
     """
-    counted = (
+    if not all(0 <= q <= 1 for q in quantiles.values()):
+        raise ValueError(f"quantiles must lie between 0 and 1: {dict(quantiles)}")
+    counted = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .agg((F.sum(frequency) if frequency else F.count("*")).alias("_ties"))
-        .withColumn("_band", value_band(F.col("_value")))
     )
-    ranked = Sequences(keys, ["_value"], slice="_band").fold(
-        counted, _end=so_far(F.sum, "_ties"), n=overall(F.sum, "_ties")
+    hot = hot_keys(counted, keys)
+    ordinary = counted.join(hot, list(keys), "left_anti")
+    banded = counted.join(hot, list(keys), "left_semi")
+    banded = banded.withColumn("_band", value_band(F.col("_value")))
+    return union_all(
+        _read_off(ordinary, Sequences(keys, ["_value"]), quantiles),
+        _read_off(banded, Sequences(keys, ["_value"], slice="_band"), quantiles),
     )
 
+
+def _read_off(counted: DataFrame, groups: Sequences, quantiles: Mapping[str, float]) -> DataFrame:
+    ranked = groups.fold(counted, _end=so_far(F.sum, "_ties"), n=overall(F.sum, "_ties"))
+
     def value_at(position: str) -> str:
         return f"max(if({position} >= _end - _ties AND {position} < _end, _value, NULL))"
 
@@ -56,7 +76,7 @@ def exact_quantiles(
         between = f"least({low} + ({position} - floor({position})) * ({high} - {low}), {high})"
         return F.expr(f"if({low} = {high}, {low}, {between})")
 
-    return ranked.groupBy(*keys, "n").agg(
+    return ranked.groupBy(*groups.keys, "n").agg(
         F.expr("sum(_value * _ties) / n AS mean"),
         *(quantile(float(q)).alias(name) for name, q in quantiles.items()),
     )

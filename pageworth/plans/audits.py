@@ -11,11 +11,12 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.functions.urls import site_section
-from pageworth.operators.cleaning import classify_views, first_broken_rule, valid_rows, with_page
-from pageworth.operators.clickstream import Clickstream, Cohort
-from pageworth.operators.timeline import PAGE_CHANGED, all_views, each_view
-from pageworth.runtime import concurrently, output_folder, union_all
-from pageworth.sources.logs import EVENT_LOGS, read_log, read_logs, user_column
+from pageworth.operators.cleaning import PAGE, first_broken_rule, valid_rows, with_page
+from pageworth.operators.clickstream import Clickstream, clean_logs
+from pageworth.operators.timeline import PAGE_CHANGED, each_view, kept_views
+from pageworth.runtime import concurrently, materialize, output_folder, union_all
+from pageworth.sources.literals import literal_rows
+from pageworth.sources.logs import EVENT_LOGS, read_log, read_logs
 
 
 def cleaning_audit(
@@ -97,30 +98,27 @@ def heavy_users(
 
     Users are ranked by a plain count first, so only the leaders' histories are ever sorted.
     """
-    logs = read_logs(spark, location, settings=settings)
-    counts = classify_views(logs["page_views"], settings).rollup("user_id").count()
-    leaders = dict(counts.orderBy(F.desc("count"), "user_id").take(top + 1))
-    total_views = leaders.pop(None, 0)
-
-    def activity(cohort: Cohort) -> DataFrame:
-        return union_all(
-            all_views(cohort).selectExpr("user_id", "copies", f"{PAGE_CHANGED} AS kept"),
-            cohort.visits.select("user_id", "visit_id"),
-            cohort.clicks.select("user_id", "price"),
-        )
-
-    theirs = {log: rows.where(F.col(user_column(log)).isin(*leaders)) for log, rows in logs.items()}
-    users = Clickstream.from_logs(theirs, settings).per_user(activity).groupBy("user_id")
-    profiles = users.agg(
-        F.expr("sum(copies) AS views"),
-        F.expr(f"try_divide(sum(copies), {total_views}) AS view_share"),
-        F.expr("count_if(kept) AS kept_views"),
+    views, clicks, visits = clean_logs(read_logs(spark, location, settings=settings), settings)
+    # The grand total is the largest count, so it comes first.
+    counts = views.rollup("user_id").count().orderBy(F.desc("count"), "user_id").take(top + 1)
+    leaders = [
+        (user, rank, count, count / counts[0]["count"])
+        for rank, (user, count) in enumerate(counts[1:], start=1)
+    ]
+    is_leader = F.col("user_id").isin([user for user, *_ in leaders])
+    theirs = materialize(views.where(is_leader).select("user_id", "event_time", *PAGE))
+    activity = union_all(
+        Clickstream.from_cleaned(settings, theirs).per_user(kept_views).select("user_id", "copies"),
+        visits.where(is_leader).select("user_id", "visit_id"),
+        clicks.where(is_leader).select("user_id", "price"),
+    )
+    profiles = activity.groupBy("user_id").agg(
+        F.expr("sum(copies) AS kept_views"),
         F.expr("count(visit_id) AS visits"),
         F.expr("coalesce(sum(price), 0D) AS revenue"),
     )
-    order = [F.desc("views"), "user_id"]
-    rank = F.row_number().over(Window.orderBy(*order)).alias("user_rank")
-    return profiles.orderBy(*order).limit(top).select("user_id", rank, *profiles.columns[1:])
+    ranking = "user_id string, user_rank int, views bigint, view_share double"
+    return literal_rows(spark, leaders, ranking).join(profiles, "user_id")
 
 
 def _rejected_rows(log: str, rows: DataFrame, settings: Settings) -> DataFrame:

@@ -12,20 +12,18 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.attribution import (
     credited_views,
     touch_credits,
+    values_by_event,
     values_by_scenario,
     visit_values,
-    with_later_revenue,
 )
 from pageworth.operators.cleaning import CPA_CLICK, CPC_CLICK, PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.statistics import user_totals
 from pageworth.operators.timeline import (
-    IS_VIEW,
     PAGE_CHANGED,
     all_views,
     attach_to_visits,
     placed_clicks,
-    visit_events,
     with_previous_page,
 )
 from pageworth.plans.stages import visit_page_values
@@ -38,24 +36,9 @@ def page_value_by_click_kind(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each page's value split into pay-per-click and pay-per-action, whose rate is an estimate."""
-
-    def split_values(cohort: Cohort) -> DataFrame:
-        credited = with_later_revenue(
-            cohort,
-            visit_events(cohort),
-            cpc=f"if(event = '{CPC_CLICK}', amount, NULL)",
-            cpa=f"if(event = '{CPA_CLICK}', amount, NULL)",
-        )
-        visits = credited.where(IS_VIEW).groupBy("visit_id", "user_id", *PAGE)
-        return visits.agg(F.expr("avg(cpc) AS cpc"), F.expr("avg(cpa) AS cpa"))
-
-    values = Clickstream.read(spark, location, settings).per_user(split_values)
-    return values.groupBy(*PAGE).agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(cpc) AS cpc_value"),
-        F.expr("avg(cpa) AS cpa_value"),
-        F.expr("try_divide(avg(cpa), avg(cpc) + avg(cpa)) AS cpa_share"),
-    )
+    clickstream = Clickstream.read(spark, location, settings)
+    parts = values_by_event(clickstream, cpc_value=CPC_CLICK, cpa_value=CPA_CLICK)
+    return parts.withColumn("cpa_share", F.expr("try_divide(cpa_value, cpc_value + cpa_value)"))
 
 
 def page_value_rolling_week(

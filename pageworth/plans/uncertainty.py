@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
@@ -13,11 +13,17 @@ from pageworth.operators import bootstrap, significance
 from pageworth.operators.attribution import credited_views, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
-from pageworth.operators.quantiles import exact_quantiles
-from pageworth.operators.statistics import sample_sd, shrink_means, user_totals, well_supported
+from pageworth.operators.quantiles import exact_quantiles, with_rank
+from pageworth.operators.statistics import (
+    sample_sd,
+    shrink_means,
+    user_totals,
+    value_stats,
+    well_supported,
+)
 from pageworth.plans.reports import page_stats, reported_pages
 from pageworth.plans.stages import visit_page_values
-from pageworth.runtime import materialize, output_folder
+from pageworth.runtime import materialize, output_folder, union_all
 from pageworth.sources.sinks import write_csv
 
 
@@ -63,11 +69,7 @@ def page_value_change(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Test whether each page's value changed on a day, by default in the middle of the period."""
-    if first_day_after is None:
-        period = settings.period
-        days = (period.last_visit_day - period.first_day).days + 1
-        first_day_after = period.first_day + timedelta(days=days // 2)
-    is_after = F.col("day") >= F.lit(first_day_after)
+    is_after = F.col("day") >= F.lit(first_day_after or settings.period.second_half)
     summaries = []
     for half, belongs in {"before": ~is_after, "after": is_after}.items():
         value = F.when(belongs, F.col("visit_value"))
@@ -103,6 +105,42 @@ def shrunk_page_values(
     )
 
 
+def page_value_backtest(
+    spark: SparkSession,
+    location: str,
+    first_day_after: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Which estimate best predicts later visits: a page's own mean, its shrunk one or its type's.
+
+    The estimates are made from the visits before a day, by default the middle of the period. Their
+    root mean squared errors on the later visits of the same pages are given by page type and by
+    `support`, the page's earlier visits rounded down to a power of ten.
+    """
+    is_after = F.col("day") >= F.lit(first_day_after or settings.period.second_half)
+    values = visit_page_values(spark, location, settings).withColumn("is_after", is_after)
+    halves = materialize(value_stats(values, [*PAGE, "is_after"]))
+    later = halves.where("is_after").selectExpr(
+        *PAGE, "n AS visits", "mean_value AS outcome", "coalesce((n - 1) * sd * sd, 0) AS scatter"
+    )
+
+    def error(estimate: str) -> Column:
+        return F.expr(f"sqrt(sum(scatter + visits * pow(outcome - {estimate}, 2)) / sum(visits))")
+
+    return (
+        shrink_means(halves.where("NOT is_after"))
+        .join(later, list(PAGE))
+        .groupBy("page_type", F.expr("bigint(pow(10, floor(log10(n)))) AS support"))
+        .agg(
+            F.expr("count(*) AS pages"),
+            F.expr("sum(visits) AS later_visits"),
+            error("mean_value").alias("own_error"),
+            error("shrunk_value").alias("shrunk_error"),
+            error("prior_value").alias("type_error"),
+        )
+    )
+
+
 def resample_visit_values(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -119,6 +157,36 @@ def replicate_means(spark: SparkSession, location: str, settings: Settings = DEF
     )
 
 
+def page_rank_intervals(
+    spark: SparkSession, location: str, top: int = 10, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How sure each reported page's place in the ranking by value is.
+
+    The pages are ranked anew in every bootstrap replicate. `best_rank` and `worst_rank` bound the
+    central range of a page's ranks, and `top_chance` is the share of them among the first `top`.
+    Pages are resampled independently, although they may share visits.
+    """
+    values, pages = reported_pages(spark, location, settings)
+    replicates = bootstrap.replicate_means(
+        values, PAGE, "visit_id", "visit_value", settings.resampling, sizes=pages
+    )
+    observed = pages.selectExpr(*PAGE, "0 AS replicate", "mean_value AS replicate_mean")
+    means = materialize(union_all(observed, replicates.drop("sample_size")))
+    tail = settings.resampling.alpha / 2
+    bounds = f"percentile(rank, array({tail!r}D, {1 - tail!r}D)) FILTER (WHERE replicate > 0)"
+    return (
+        with_rank(means, ["replicate"], "replicate_mean")
+        .groupBy(*PAGE)
+        .agg(
+            F.expr("min_by(replicate_mean, replicate) AS mean_value"),
+            F.expr("min_by(rank, replicate) AS page_rank"),
+            F.expr(f"floor({bounds}[0]) AS best_rank"),
+            F.expr(f"ceil({bounds}[1]) AS worst_rank"),
+            F.expr(f"avg(int(rank <= {top:d})) FILTER (WHERE replicate > 0) AS top_chance"),
+        )
+    )
+
+
 def page_type_bootstrap(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -175,6 +175,22 @@ def test_report_intervals_are_percentiles_of_the_replicates(spark, site, values_
         assert row[-3:] == pytest.approx(np.percentile(means[row[:2]], [50, 2.5, 97.5]))
 
 
+def test_rank_intervals_follow_the_ranks_in_each_replicate(spark, messy_site):
+    settings = Settings(min_visits=20, resampling=Resampling(replicates=200, alpha=0.2))
+    replicates = uncertainty.replicate_means(spark, messy_site, settings).toPandas()
+    ranks = replicates.groupby("replicate").replicate_mean.rank("max", ascending=False)
+    by_page = dict(iter(ranks.groupby([replicates.page_type, replicates.page_id])))
+
+    rows = uncertainty.page_rank_intervals(spark, messy_site, 3, settings).collect()
+    assert len(rows) == len(by_page) > 5
+    for row in rows:
+        own = by_page[row[:2]]
+        assert row.page_rank == sum(other.mean_value >= row.mean_value for other in rows)
+        assert row.best_rank == math.floor(own.quantile(0.1))
+        assert row.worst_rank == math.ceil(own.quantile(0.9))
+        assert row.top_chance == pytest.approx((own <= 3).mean())
+
+
 def test_user_intervals_resample_whole_users(spark, site, values_by_page):
     rows = uncertainty.user_bootstrap_intervals(spark, site, FEW_DRAWS).collect()
     assert len(rows) == len(run_definition(site, "supported_pages"))

@@ -46,21 +46,18 @@ def test_one_users_bursts_do_not_cut_up_other_users(
 ):
     monkeypatch.setattr(hot_users, "MAX_BUCKETS_IN_FILTER", buckets_in_filter)
     times = {
-        "ordinary": [0],
+        "ordinary": [0, 1, 2000],
         "steady": range(0, 30_000, 30),
         "bursting": [number % 100 for number in range(1000)],
     }
     views = [view(user, time, "/offer/a") for user in times for time in times[user]]
     clickstream = Clickstream.read(spark, write_logs(tmp_path, {"page_views": views}), LIMITED)
-    members = {
-        group.layout: rows_of(group.select(clickstream.views).groupBy("user_id").count())
-        for group in clickstream.user_groups
-    }
-    assert members == {
-        WholeHistories(): [("ordinary", 1)],
-        TimeSlices(Period()): [("steady", 1000)],
-        TimeSlices(Period(), bursts=(NOON_EPOCH,)): [("bursting", 1000)],
-    }
+    users = clickstream.per_user(all_views).groupBy("user_id")
+    assert rows_of(users.agg(F.count("*"), F.count_distinct("time_slice"))) == [
+        ("bursting", 1000, 100),
+        ("ordinary", 3, 0),
+        ("steady", 1000, 100),
+    ]
 
 
 @pytest.mark.parametrize("buckets", [1, 4, 2**20])
@@ -78,7 +75,9 @@ def test_many_visits_make_a_user_hot(spark, tmp_path):
     assert len(Clickstream.read(spark, site).user_groups) == 1
 
 
-@pytest.mark.parametrize("layout", [WholeHistories(), TimeSlices(Period(), (NOON_EPOCH,), True)])
+@pytest.mark.parametrize(
+    "layout", [WholeHistories(), TimeSlices(Period(), (NOON_EPOCH,), merge_copies=True)]
+)
 def test_absurd_times_and_durations_are_still_joined(spark, tmp_path, layout):
     # The clocks and durations here are deliberately corrupt.
     years, filed = 3650 * DAY_S, Period().first_day

@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pageworth import Clickstream
+from pageworth import Clickstream, Period, Settings
 from pageworth.config import DEFAULTS
 from pageworth.operators import linear_system, prediction
 from pageworth.operators.regression import Feature, Scorecard
 from pageworth.operators.visits import summarize_visits
-from pageworth.plans import models
+from pageworth.plans import models, uncertainty
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import read_log
 from tests.compare import assert_same_rows, rows_of, run_definition
@@ -116,6 +116,23 @@ def test_regression_equals_least_squares_with_penalty_rows(spark, messy_site):
     )
 
 
+def test_backtest_scores_each_later_visit_against_the_earlier_estimates(spark, messy_site):
+    last_known_day = date(2016, 11, 15)
+    known = Settings(period=Period(last_visit_day=last_known_day))
+    estimates = uncertainty.shrunk_page_values(spark, messy_site, known).toPandas()
+    values = run_definition(messy_site, "visit_page_values").to_pandas()
+    later = values[values.day > last_known_day].merge(estimates, on=PAGE)
+    later["support"] = 10 ** (later.n.astype(str).str.len() - 1)
+
+    expected = []
+    for (page_type, support), visits in later.groupby(["page_type", "support"]):
+        errors = visits[["mean_value", "shrunk_value", "prior_value"]].sub(visits.visit_value, 0)
+        counts = int(page_type), int(support), visits.page_id.nunique(), len(visits)
+        expected.append((*counts, *np.sqrt((errors**2).mean())))
+    assert len(expected) > 5
+    assert_same_rows(uncertainty.page_value_backtest(spark, messy_site), expected)
+
+
 def test_scorecard_recovers_the_rate_of_each_level(spark):
     rates = {0: 0.1, 1: 0.5, None: 0.8}
     rows = [(level, draw < rate * 3000) for level, rate in rates.items() for draw in range(3000)]

@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pageworth.operators.quantiles import exact_quantiles, value_band
+from pageworth.operators.quantiles import exact_quantiles, value_band, with_rank
 from pageworth.operators.sequences import Sequences, before, overall, so_far
 from pageworth.sources.literals import literal_rows
 from tests.compare import assert_same_rows
@@ -96,3 +96,27 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, rows):
     values = literal_rows(spark, rows, "key string, value double, times int")
     actual = exact_quantiles(values, ["key"], "value", levels, frequency="times")
     assert_same_rows(actual.drop("mean"), expected)
+
+
+def test_a_hot_group_gets_the_same_quantiles_from_its_bands(spark, large_tables):
+    rng = np.random.default_rng(5)
+    samples = {"hot": rng.normal(0, 50, 3000).round(1), "small": rng.normal(0, 1, 7)}
+    rows = [(key, value) for key, sample in samples.items() for value in sample.tolist()]
+    levels = {"least": 0.0, "median": 0.5, "high": 0.975}
+    values = literal_rows(spark, rows, "key string, value double")
+    assert_same_rows(
+        exact_quantiles(values, ["key"], "value", levels),
+        [
+            (key, len(sample), sample.mean(), *np.quantile(sample, list(levels.values())))
+            for key, sample in samples.items()
+        ],
+    )
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        exact_quantiles(values, ["key"], "value", {"high": 99})
+
+
+def test_ranks_count_from_the_largest_value_and_ties_share_the_worse_place(spark):
+    ranks = [("a", 9.0, 1), ("a", 1.0001, 2), ("a", 1.0, 4), ("a", 1.0, 4), ("a", -2.0, 5)]
+    ranks += [("b", 0.0, 1)]
+    values = literal_rows(spark, ranks, "key string, value double, rank bigint").drop("rank")
+    assert_same_rows(with_rank(values, ["key"], "value"), ranks)
