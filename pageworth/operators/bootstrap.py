@@ -21,7 +21,7 @@ from pageworth.config import DEFAULTS, Resampling
 from pageworth.operators import draws
 from pageworth.operators.draws import resample_blocks, resample_lists
 from pageworth.operators.lookups import look_up
-from pageworth.runtime import materialize, never_null, task_count, union_all
+from pageworth.runtime import materialize, shared_shuffle, task_count, union_all
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(draws)
@@ -55,9 +55,9 @@ def resample(
     payload = [name for name in rows.columns if name not in (*keys, unit)]
     sizes = group_sizes(rows, keys)
     tasks = _tasks_for(sizes)
-    blocked = _with_block(rows, keys, unit, sizes).repartition(tasks, *keys, "block")
+    blocked = shared_shuffle(_with_block(rows, keys, unit, sizes), [*keys, "block"], tasks)
     in_block = Window.partitionBy(*keys, "block").orderBy(unit)
-    numbered = _with_offsets(blocked, blocked.groupBy(*keys, "block").count(), keys).withColumn(
+    numbered = _with_offsets(blocked, blocked, keys, unit).withColumn(
         "position", F.col("offset") + F.row_number().over(in_block) - 1
     )
     every_draw = F.sequence(F.lit(1), resample_size(F.col("units"), resampling).cast("int"))
@@ -149,24 +149,16 @@ def _gather_blocks(units: DataFrame, keys: Sequence[str], sizes: DataFrame) -> D
     Units for which both are 0 are left out. Every group has at least one block, even if empty.
     """
     members = _with_block(units.where("total != 0 OR weight != 1"), keys, "unit", sizes)
+    empty = sizes.selectExpr(*keys, "units", "0L AS block")
+    members = shared_shuffle(union_all(members, empty), [*keys, "block"], _tasks_for(sizes))
     gathered = "collect_list(struct(unit, total, weight - 1 AS extra)) FILTER (WHERE weight > 0)"
-    blocks = (
-        union_all(members, sizes.selectExpr(*keys, "units", "0L AS block"))
-        .repartition(_tasks_for(sizes), *keys, "block")
-        .groupBy(*keys, "block", "units")
-        .agg(
-            F.expr(f"{gathered} AS members"),
-            F.expr("min(total / weight) AS lowest"),
-            F.expr("max(total / weight) AS highest"),
-        )
-        .withColumn("count", F.size("members"))
-    )
-    return (
-        _with_offsets(blocks, blocks, keys)
-        .withColumn("members", F.sort_array("members"))
-        .selectExpr("*", "members.total AS totals", "members.extra AS extra_weights")
-        .drop("members", "block")
+    blocks = members.groupBy(*keys, "block", "units").agg(
+        F.expr(f"sort_array({gathered}) AS members"),
+        F.expr("min(total / weight) AS lowest"),
+        F.expr("max(total / weight) AS highest"),
     )
+    blocks = blocks.selectExpr("*", "members.total AS totals", "members.extra AS extra_weights")
+    return _with_offsets(blocks.drop("members"), members, keys, "unit").drop("block")
 
 
 def _with_block(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFrame) -> DataFrame:
@@ -176,13 +168,14 @@ def _with_block(rows: DataFrame, keys: Sequence[str], unit: str, sizes: DataFram
     """
     count = F.expr(f"ceil(units / greatest({BLOCK_UNITS}, sqrt(units)))")
     sized = look_up(rows, sizes.select(*keys, "units"), keys)
-    return sized.withColumn("block", never_null(F.pmod(F.xxhash64(unit), count)))
+    return sized.withColumn("block", F.pmod(F.xxhash64(unit), count))
 
 
-def _with_offsets(rows: DataFrame, block_sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `offset`: the sum of `count` in `block_sizes` over the group's earlier blocks."""
+def _with_offsets(rows: DataFrame, members: DataFrame, keys: Sequence[str], unit: str) -> DataFrame:
+    """Add the `count` of the block's `members`, and `offset`: that of its group's earlier ones."""
+    counts = members.groupBy(*keys, "block").agg(F.count(unit).alias("count"))
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
-    offsets = block_sizes.select(*keys, "block", (so_far - F.col("count")).alias("offset"))
+    offsets = counts.withColumn("offset", so_far - F.col("count"))
     return rows.join(offsets.hint("merge"), [*keys, "block"])
 
 

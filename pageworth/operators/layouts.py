@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pageworth.config import Period
 from pageworth.functions.times import round_down
 from pageworth.operators.sequences import Sequences
-from pageworth.runtime import among, never_null, task_count
+from pageworth.runtime import among, shared_shuffle, task_count
 
 Aggregate = Callable[[str], Column]
 
@@ -148,7 +148,7 @@ class TimeSlices(Layout):
         rows = rows.withColumn("time_slice", self.slice_of(time))
         if self.bursts:
             time_slice = F.when(self._is_burst, self._clamp(time)).otherwise(time_slice)
-        return rows.withColumn("time_slice", never_null(time_slice)).repartition(*self.keys)
+        return shared_shuffle(rows.withColumn("time_slice", time_slice), self.keys)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         if not self.merge_copies:
@@ -171,14 +171,16 @@ class TimeSlices(Layout):
 
     def spread(self, intervals: DataFrame, start: Column, end: Column) -> DataFrame:
         first, last = self._clamp(start), self._clamp(end)
+        # An empty interval holds no row, but keeps one slice for the sake of a right join.
+        last = F.when(start < end, last).otherwise(first)
         covered = F.sequence(round_down(first, SLICE_S), last, F.lit(SLICE_S))
-        spread = intervals.withColumn("time_slice", F.explode_outer(F.when(start < end, covered)))
-        if not self.bursts:
-            return spread
-        opens = F.col("time_slice")
-        seconds = F.sequence(F.greatest(first, opens), F.least(last, opens + (SLICE_S - 1)))
-        finer = F.when(self._is_burst, seconds).otherwise(F.array(opens))
-        return spread.withColumn("time_slice", F.explode(finer))
+        spread = intervals.withColumn("time_slice", F.explode(covered))
+        if self.bursts:
+            opens = F.col("time_slice")
+            seconds = F.sequence(F.greatest(first, opens), F.least(last, opens + (SLICE_S - 1)))
+            finer = F.when(self._is_burst, seconds).otherwise(F.array(opens))
+            spread = spread.withColumn("time_slice", F.explode(finer))
+        return shared_shuffle(spread, self.keys)
 
     @property
     def _is_burst(self) -> Column:

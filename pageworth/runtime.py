@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -102,9 +102,13 @@ def among(expression: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 
-def never_null(number: Column) -> Column:
-    """Tell Spark that a computed join key cannot be null.
+def shared_shuffle(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Partition `rows` by `keys`, which are never null, in one shuffle that all readers share.
 
-    Otherwise it adds null checks to some branches of a plan, which then no longer share a shuffle.
+    Left alone, Spark moves each reader's own filters and choice of columns below the shuffle, and
+    so scans and shuffles the input once per reader. It moves neither through a generator, except
+    for the null checks that joins add to the keys, so those are made here for all readers alike.
     """
-    return F.coalesce(number, F.lit(0))
+    rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    shuffled = rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+    return shuffled.select(*keys, F.inline(F.array(F.struct(*rows.drop(*keys).columns))))

@@ -200,12 +200,12 @@ def _as_declared(rows: DataFrame, log: str) -> DataFrame:
     """Exactly the declared columns and types. A zoned timestamp gives its wall clock in UTC."""
     found = _type_names(rows.schema)
 
-    def value(name: str, declared: str) -> str:
+    def column(name: str, declared: str) -> str:
         if found.get(name) == declared:
-            return f"`{name}`"
+            return name
         if found.get(name) == "timestamp":
-            return f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')"
-        return f"try_cast({name if name in found else 'NULL'} AS {declared})"
+            epoch = "TIMESTAMP_NTZ '1970-01-01'"
+            return f"timestampadd(MICROSECOND, unix_micros({name}), {epoch}) AS {name}"
+        return f"try_cast({name if name in found else 'NULL'} AS {declared}) AS {name}"
 
-    columns = LOG_COLUMNS[log].items()
-    return rows.selectExpr(*(f"{value(name, declared)} AS `{name}`" for name, declared in columns))
+    return rows.selectExpr(*(column(name, declared) for name, declared in LOG_COLUMNS[log].items()))

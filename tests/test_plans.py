@@ -7,12 +7,25 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth import Settings, filesystem
-from pageworth.operators import bootstrap, hot_users, lookups
+from pageworth import Period, Settings, filesystem
+from pageworth.operators import (
+    attribution,
+    bootstrap,
+    hot_users,
+    lookups,
+    paths,
+    timeline,
+    uplift,
+    visits,
+)
+from pageworth.operators.clickstream import Cohort, clean_logs
+from pageworth.operators.layouts import TimeSlices
 from pageworth.plans import breakdowns, exports, maintenance, reports
 from pageworth.runtime import concurrently, materialize, scratch_scope, shared_folder
 from pageworth.sources import lines
+from pageworth.sources.logs import ALL_LOGS, read_logs
 from tests.compare import assert_same_rows
+from tests.made_up import NOON_EPOCH
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -53,6 +66,26 @@ def test_hot_users_cost_one_more_scan_of_the_access_log(spark, site, monkeypatch
     assert len(scans(plan, "page_views")) == 2
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        attribution.visit_values,
+        attribution.touch_credits,
+        timeline.visit_events,
+        visits.summarize_visits,
+        paths.moves,
+        uplift.exposures,
+    ],
+    ids=lambda step: step.__name__,
+)
+def test_all_passes_over_time_slices_share_one_scan_of_each_log(spark, site, configure, step):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    layout = TimeSlices(Period(), bursts=(NOON_EPOCH,), merge_copies=True)
+    cohort = Cohort(*clean_logs(read_logs(spark, site), Settings()), Settings(), layout)
+    plan = step(cohort)._jdf.queryExecution().executedPlan().toString()
+    assert [len(scans(plan, log)) for log in ALL_LOGS] == [1, 1, 1, 1]
+
+
 def test_drilldown_reads_one_partition_of_each_log(spark, messy_site, tmp_path):
     maintenance.load_logs_by_day(spark, messy_site, str(tmp_path))
     plan = executed_plan(reports.visit_drilldown(spark, str(tmp_path)))
