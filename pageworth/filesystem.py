@@ -35,8 +35,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`, sorted."""
-    system, target = _resolve(spark, join(escape_glob(folder), pattern))
-    return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path under `folder` matches, without fetching a long list of them."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -60,6 +64,11 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._target)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, target = _resolve(spark, join(escape_glob(folder), pattern))
+    return system.globStatus(target) or ()
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -59,7 +59,7 @@ def open_store(spark: SparkSession, path: str | None, job: str, settings: Settin
 
 
 def is_store(spark: SparkSession, location: str) -> bool:
-    return not in_catalog(location) and bool(filesystem.find(spark, location, "built-by-*"))
+    return not in_catalog(location) and filesystem.holds(spark, location, "built-by-*")
 
 
 def stored_visit_values(spark: SparkSession, store: str, settings: Settings) -> DataFrame:

@@ -44,8 +44,8 @@ def look_up(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that a sample shows to need several tasks, with their number, `_salts`.
 
-    The table is marked for broadcast. Should more than `MAX_SALTED_KEYS` qualify, the lightest are
-    left to one task each: none of them can hold more than that fraction of the rows.
+    The table is marked for broadcast, and so lists only the heaviest `MAX_SALTED_KEYS`. Any key
+    beyond them holds a tiny share of the rows, and is processed whole like an ordinary one.
     """
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / MAX_ROWS_PER_KEY)
     salts = F.expr(f"ceil(count(*) / {MAX_ROWS_PER_KEY * fraction}D) AS _salts")

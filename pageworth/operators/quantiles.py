@@ -1,8 +1,8 @@
 """Exact quantiles and ranks in groups of any size.
 
-Spark's `percentile` gathers a group's values in one task. Here equal values are counted before
-the shuffle. A group that then still has very many is ranked in narrow bands of value, which are
-sorted separately.
+Spark's `percentile` gathers a group's values in one task. Here only an ordinary group is sorted
+in one task. A hot group's equal values are counted before the shuffle, and then ranked in narrow
+bands of value that are sorted separately.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pageworth.operators.lookups import hot_keys
 from pageworth.operators.sequences import Sequences, overall, so_far
-from pageworth.runtime import materialize, union_all
+from pageworth.runtime import union_all
 
 BANDS_PER_DOUBLING = 256
 
@@ -45,30 +45,33 @@ def exact_quantiles(
     """One row per group with `n`, `mean` and a column for each of the named `quantiles`.
 
     Quantile `q` lies at position `q * (n - 1)` of the sorted values, interpolated linearly. Null
-    values are skipped. A row counts `frequency` times if that names a column.
+    values are skipped. A row counts `frequency` times if that names a column. `rows` is read three
+    times, so it should be a stored table.
     """
     if not all(0 <= q <= 1 for q in quantiles.values()):
         raise ValueError(f"quantiles must lie between 0 and 1: {dict(quantiles)}")
-    counted = materialize(
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg((F.sum(frequency) if frequency else F.count("*")).alias("_ties"))
+    values = rows.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("_value"), F.expr(f"{frequency or '1L'} AS _ties")
+    )
+    hot = hot_keys(values, keys)
+    ordinary = values.join(hot, list(keys), "left_anti")
+    banded = (
+        values.join(hot, list(keys), "left_semi")
+        .groupBy(*keys, "_value")
+        .agg(F.expr("sum(_ties) AS _ties"))
+        .withColumn("_band", value_band(F.col("_value")))
     )
-    hot = hot_keys(counted, keys)
-    ordinary = counted.join(hot, list(keys), "left_anti")
-    banded = counted.join(hot, list(keys), "left_semi")
-    banded = banded.withColumn("_band", value_band(F.col("_value")))
     return union_all(
         _read_off(ordinary, Sequences(keys, ["_value"]), quantiles),
         _read_off(banded, Sequences(keys, ["_value"], slice="_band"), quantiles),
     )
 
 
-def _read_off(counted: DataFrame, groups: Sequences, quantiles: Mapping[str, float]) -> DataFrame:
-    ranked = groups.fold(counted, _end=so_far(F.sum, "_ties"), n=overall(F.sum, "_ties"))
+def _read_off(values: DataFrame, groups: Sequences, quantiles: Mapping[str, float]) -> DataFrame:
+    ranked = groups.fold(values, _end=so_far(F.sum, "_ties"), n=overall(F.sum, "_ties"))
 
     def value_at(position: str) -> str:
-        return f"max(if({position} >= _end - _ties AND {position} < _end, _value, NULL))"
+        return f"min(if({position} < _end, _value, NULL))"
 
     def quantile(q: float) -> Column:
         position = f"{q!r}D * (n - 1)"

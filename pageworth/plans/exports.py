@@ -78,7 +78,8 @@ def list_lengths(
 
     The rows also go to `output/lengths` as tab-separated lines.
     """
-    records = parse_tsv(read_lines(spark, location, "list_lines"), LIST_FIELDS).records
+    lines = read_lines(spark, location, "list_lines", numbered=False)
+    records = parse_tsv(lines, LIST_FIELDS).records
     lengths = records.select("id", F.array_size("numbers").alias("length"), F.lit(tag).alias("tag"))
     write_tsv(lengths, output_folder(spark, output, "lengths"))
     return lengths
@@ -112,7 +113,7 @@ def reliable_pages(
     if columns:
         stats = read_named_columns(spark, location, STATS_FIELDS, columns)
     else:
-        stats = _parse_stats(spark, location).records
+        stats = _parse_stats(spark, location, numbered=False).records
     tested = with_precision_test(stats, settings.precision)
     reliable = materialize(tested.where("reliable").select(*STATS_FIELDS, "p_value"))
     write_csv(reliable, output_folder(spark, output, "reliable_pages"))
@@ -128,8 +129,8 @@ def reliable_pages_fdr(
     return with_q_values(tested).select("line_id", *PAGE, "p_value", "q_value", reliable)
 
 
-def _parse_stats(spark: SparkSession, location: str) -> ParsedLines:
-    return parse_csv(read_lines(spark, location, "stat_lines"), STATS_FIELDS)
+def _parse_stats(spark: SparkSession, location: str, numbered: bool = True) -> ParsedLines:
+    return parse_csv(read_lines(spark, location, "stat_lines", numbered), STATS_FIELDS)
 
 
 def _set_aside(parsed: ParsedLines, output: str | None) -> None:

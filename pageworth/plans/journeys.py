@@ -14,6 +14,7 @@ from pageworth.operators.paths import transitions
 from pageworth.operators.quantiles import exact_quantiles
 from pageworth.operators.timeline import IS_VIEW, visit_events
 from pageworth.operators.visits import funnel_stages, summarize_visits
+from pageworth.runtime import materialize
 
 
 def visit_summary(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +56,7 @@ def time_to_click(spark: SparkSession, location: str, settings: Settings = DEFAU
             "last_view.page_type", "event", "event_time - last_view.event_time AS delay", "copies"
         )
 
-    clicks = Clickstream.read(spark, location, settings).per_user(delays)
+    clicks = materialize(Clickstream.read(spark, location, settings).per_user(delays))
     levels = {"median_s": 0.5, "p90_s": 0.9}
     summary = exact_quantiles(clicks, ["page_type", "event"], "delay", levels, frequency="copies")
     return summary.withColumnsRenamed({"n": "click_count", "mean": "mean_s"})

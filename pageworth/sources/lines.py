@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pageworth import filesystem
 from pageworth.functions.text import parse_field
+from pageworth.operators.lookups import look_up
 from pageworth.runtime import materialize, task_count
 
 LINE_SCHEMA = "line_id bigint, line string"
@@ -18,17 +19,21 @@ SMALL_EXPORT_BYTES = 2**30
 _BYTES_PER_TASK = 2**22
 
 
-def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, table: str, numbered: bool = True) -> DataFrame:
     """The lines of an export, as `line_id` and `line`.
 
     They come from the line table `<table>.parquet` if `location` holds one. Otherwise `location`
-    is itself a text file or a folder of text files.
+    is itself a text file or a folder of text files. Numbering their lines takes a copy of them, so
+    `line_id` is null unless they are to be `numbered`.
     """
     path = filesystem.join(location, f"{table}.parquet")
     if filesystem.exists(spark, path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    else:
+    elif numbered:
         path, lines = location, read_text_lines(spark, location)
+    else:
+        text = spark.read.text(str(location), lineSep="\n")
+        return text.selectExpr("bigint(NULL) AS line_id", "value AS line")
     size = filesystem.size_in_bytes(spark, path)
     if size >= SMALL_EXPORT_BYTES:
         return lines
@@ -38,8 +43,7 @@ def read_lines(spark: SparkSession, location: str, table: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of any length, numbered from 1 through the files in the order of their names.
 
-    Lines stay in the task that read them. Only one row per file split is sorted, to learn how
-    many lines come before the split.
+    Lines are never sorted. Only one row per file split is, to learn how many lines come before it.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
@@ -52,9 +56,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     shift = F.sum("size").over(Window.orderBy(split)) - F.col("last")
-    return lines.join(splits.select(*split, shift.alias("shift")), split).selectExpr(
-        "position + shift AS line_id", "line"
-    )
+    shifts = materialize(splits.select(*split, shift.alias("shift")))
+    return look_up(lines, shifts, split).selectExpr("position + shift AS line_id", "line")
 
 
 def read_named_columns(

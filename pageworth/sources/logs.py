@@ -162,7 +162,7 @@ def stream_log(
 
     path, schema = log_path(location, log), ddl(LOG_COLUMNS[log])
     is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
-    if is_file or filesystem.find(spark, path, "[!._]*"):
+    if is_file or filesystem.holds(spark, path, "[!._]*"):
         schema = _checked_file_schema(spark, path, log, optional=["hour"])
     if is_file:
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
