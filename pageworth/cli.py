@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass
@@ -18,6 +19,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from pageworth.config import PageRule, page_rules_file
 from pageworth.plans import (
     audits,
     breakdowns,
@@ -50,7 +52,13 @@ _MODULES = (
     models,
     streams,
 )
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    tuple[PageRule, ...]: page_rules_file,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,6 +77,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job = jobs()[options["job"]]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pageworth").setLevel(logging.INFO)
     try:
         job_arguments = _arguments_for(job, options)
         result = job(build_session(), **job_arguments)
@@ -112,7 +122,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
                 type=parse,
                 nargs="+" if several else None,
                 default=parameter.default,
-                help="default: %(default)s",
+                help="a JSON file" if parse is page_rules_file else "default: %(default)s",
             )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date, timedelta
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,14 @@ PAGE_RULES = (
 )
 
 
+def page_rules_file(path: str) -> tuple[PageRule, ...]:
+    """Another URL scheme, from a JSON list of objects with `page_type`, `name` and `pattern`."""
+    try:
+        return tuple(PageRule(**rule) for rule in json.loads(Path(path).read_bytes()))
+    except (OSError, TypeError) as problem:
+        raise ValueError(f"no page rules in {path}: {problem}") from problem
+
+
 @dataclass(frozen=True)
 class Period:
     """The log days that count, ends included.
@@ -47,6 +57,10 @@ class Period:
     def single_day(cls, day: date) -> Period:
         return cls(day, day, day)
 
+    @property
+    def last_day(self) -> date:
+        return max(self.last_event_day, self.last_visit_day)
+
     @property
     def second_half(self) -> date:
         """The first of the later half of the visit days."""

@@ -7,6 +7,7 @@ with a hot one is sliced too, which costs a little time and changes no result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ VISIT_LOAD = 100
 
 _SAMPLED_ROWS_AT_LIMIT = 1000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Activity:
@@ -76,6 +79,7 @@ def group_users(activities: Sequence[Activity], settings: Settings) -> list[User
     ordinary = UserGroup(WholeHistories(), frozenset(hot))
     if not hot:
         return [ordinary]
+    logger.info("slicing hot users by time: %d buckets, %d bursts", len(hot), len(bursts))
     sliced = TimeSlices(settings.period, tuple(bursts), tuple(bursting), merge_copies=has_piles)
     return [ordinary, UserGroup(sliced, ordinary.buckets, inside=True)]
 

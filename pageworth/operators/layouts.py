@@ -190,9 +190,8 @@ class TimeSlices(Layout):
         return listed & among(user_bucket(BURST_BUCKETS), self.bursting)
 
     def _clamp(self, time: Column) -> Column:
-        last_day = max(self.period.last_event_day, self.period.last_visit_day)
         earliest = _midnight(self.period.first_day - _PERIOD_MARGIN)
-        latest = _midnight(last_day + _PERIOD_MARGIN)
+        latest = _midnight(self.period.last_day + _PERIOD_MARGIN)
         return F.least(F.greatest(time, F.lit(earliest)), F.lit(latest))
 
 

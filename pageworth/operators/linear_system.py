@@ -12,6 +12,7 @@ thousands. Two exact shortcuts bring that down to a few dozen:
 
 from __future__ import annotations
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -26,6 +27,8 @@ MAX_EDGES_PER_TASK = 1_000_000
 
 _MAX_JUMP_PASSES = 20
 
+logger = logging.getLogger(__name__)
+
 
 def solve(
     nodes: DataFrame,
@@ -47,11 +50,12 @@ def solve(
     terms = _salt_hubs(terms, max_edges_per_task)
     carried = ["salts"] if "salt" in terms.columns else []
     values = terms.where("source = target").selectExpr("source", *carried, "constant AS x0")
-    for _ in range(max_cycles):
+    for cycle in range(1, max_cycles + 1):
         for step in range(STEPS_PER_CYCLE):
             values = _step(terms, values, step)
         iterates = materialize(values)
         mix, residual = _best_mix(iterates)
+        logger.info("cycle %d leaves a residual of %.3g", cycle, residual)
         mixed = " + ".join(f"{share!r}D * x{step}" for step, share in enumerate(mix, start=1))
         values = iterates.selectExpr("source", *carried, f"{mixed} AS x0")
         if residual <= tolerance:

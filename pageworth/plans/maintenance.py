@@ -72,8 +72,11 @@ def refresh_page_values(
     """Take the log days up to `newest_day` into the table of page statistics per visit day.
 
     Only days that are not yet taken in are read. They can still change earlier days, through late
-    rows, visits across midnight and reloads; the table then equals a full computation.
+    rows, visits across midnight and reloads; the table then equals a full computation. A store
+    keeps the period of its first run, so give it one that reaches as far as it is to be refreshed.
     """
+    if newest_day > settings.period.last_day:
+        raise ValueError(f"{newest_day} is after the period's end, {settings.period.last_day}")
     stats = DailyPageStats(spark, open_store(spark, store, "daily_refresh", settings), settings)
     _take_in_days(stats, read_logs(spark, location, settings=settings), newest_day, settings)
     return stats.daily.read()

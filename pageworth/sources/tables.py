@@ -7,6 +7,7 @@ rewritten or removed, so readers never see half a step and a repeated step is si
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -21,6 +22,8 @@ DELETED = "_deleted"
 
 _STEP = "_step"
 
+logger = logging.getLogger(__name__)
+
 
 class StoredTable:
     """The table at `path` as it was when opened, plus what is written through this object.
@@ -132,4 +135,5 @@ class StoredTable:
         folder = filesystem.join(self.path, f"{kind}-{step:010d}-{uuid.uuid4().hex}")
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder)
+        logger.info("wrote %s", folder)
         return folder

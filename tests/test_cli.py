@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from pageworth.cli import jobs, main
@@ -29,6 +31,19 @@ def test_list_options_and_saving(spark, messy_site, tmp_path):
     assert rows_of(spark.read.parquet(saved).select("grace_s").distinct()) == [(5,), (9,)]
 
 
+def test_another_url_scheme_from_a_file(spark, tmp_path, capsys):
+    site = write_logs(tmp_path, {"page_views": [view("u", 0, "/p/9"), view("u", 1, "/offer/a")]})
+    rules, saved = tmp_path / "rules.json", str(tmp_path / "saved")
+    command = ["classified_views", site, "--page-rules", str(rules), "--save", saved]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "rules.json" in capsys.readouterr().err
+
+    rules.write_text(json.dumps([{"page_type": 8, "name": "post", "pattern": "/p/([0-9]+)"}]))
+    assert main(command) == 0
+    assert rows_of(spark.read.parquet(saved).select("page_type", "page_id")) == [(8, "9")]
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"), [([], "page_views.parquet"), (["--alpha", "2"], "alpha must lie")]
 )

@@ -169,6 +169,8 @@ def test_each_daily_refresh_equals_a_full_computation(spark, tmp_path, stop_afte
     assert files_in(store) == written
     with pytest.raises(ValueError, match="was built with another"):
         maintenance.refresh_page_values(spark, site, str(store), day, Settings(view_grace_s=0))
+    with pytest.raises(ValueError, match="after the period's end"):
+        refresh(date(2016, 12, 3))
 
 
 def test_backfill_completes_the_table_once(spark, messy_site, tmp_path, large_tables):
