@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
-from pageworth.operators.cleaning import classify_views, counted_visits, event_time, price_clicks
+from pageworth.operators.cleaning import (
+    classify_views,
+    counted_visits,
+    event_time,
+    price_clicks,
+    row_rules,
+)
 from pageworth.operators.hot_users import VISIT_LOAD, Activity, UserGroup, group_users
 from pageworth.operators.layouts import Layout
+from pageworth.operators.lookups import narrowed
 from pageworth.runtime import concurrently, union_all
-from pageworth.sources.logs import ALL_LOGS, Logs, in_period, read_logs, user_column
+from pageworth.sources.logs import ALL_LOGS, Logs, read_logs, user_column
 
 
 @dataclass(frozen=True)
@@ -80,6 +87,12 @@ class Clickstream:
         ]
         return cls(views, clicks, visits, settings, group_users(activities, settings))
 
+    def narrowed_to(self, users: DataFrame) -> Clickstream:
+        """For a job in which only the stored `users` matter, drop the others if that is cheap."""
+        frames = (self.views, self.clicks, self.visits)
+        theirs = (None if rows is None else narrowed(rows, users, ["user_id"]) for rows in frames)
+        return Clickstream(*theirs, self.settings, self.user_groups)
+
     def per_user(self, step: Callable[[Cohort], DataFrame]) -> DataFrame:
         """Apply `step` to each cohort and unite the results.
 
@@ -113,7 +126,8 @@ def _activities(logs: Logs, settings: Settings) -> list[Activity]:
     of_event, of_visit = (event_time(settings), 1), (F.col("utc_start_time"), VISIT_LOAD)
     activities = []
     for log, rows in logs.items():
-        user = user_column(log)
-        known = rows.where(f"{in_period(log, settings.period)} AND {user} != ''")
-        activities.append(Activity(known, user, *(of_visit if log == "visits" else of_event)))
+        rules = row_rules(log, settings)
+        known = rows.where(rules["out_of_range"] & rules["no_user"])
+        time, load = of_visit if log == "visits" else of_event
+        activities.append(Activity(known, user_column(log), time, load))
     return activities

@@ -41,6 +41,17 @@ def look_up(
     return rows.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def narrowed(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not in the stored `table`.
+
+    That is done only if the table is small enough to broadcast, so the caller's result must be
+    the same with those rows as without them.
+    """
+    if not _is_small(table):
+        return rows
+    return rows.join(F.broadcast(table.select(*keys)), list(keys), "left_semi")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that a sample shows to need several tasks, with their number, `_salts`.
 

@@ -14,6 +14,9 @@ from pageworth.operators.lookups import look_up
 # A smaller standard deviation is rounding noise around a constant.
 SD_NOISE = 1e-9
 
+# More numbers than this may not fit the 2 GB that Spark allows a line of text.
+MAX_SAMPLES_PER_ROW = 80_000_000
+
 
 def without_noise(sd: Column) -> Column:
     return F.when(sd < SD_NOISE, 0.0).otherwise(sd)
@@ -75,7 +78,10 @@ def sorted_samples(values: DataFrame, pages: DataFrame) -> DataFrame:
     """Add `samples` to the stored `pages`: all of the page's visit values in ascending order.
 
     Equal values, such as the many zeros, travel as one count and are repeated only at the end.
+    A page that is too large for one row is an error; its values are never cut short.
     """
+    if page := pages.where(F.col("n") > MAX_SAMPLES_PER_ROW).first():
+        raise ValueError(f"too many values for one row, use visit_page_values instead: {page}")
     counted = look_up(values, pages.select(*PAGE), PAGE).groupBy(*PAGE, "visit_value").count()
     runs = "sort_array(collect_list(struct(visit_value, count)))"
     samples = f"flatten(transform({runs}, run -> array_repeat(run.visit_value, int(run.count))))"

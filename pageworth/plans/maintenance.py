@@ -19,6 +19,7 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
+from pageworth.operators.lookups import narrowed
 from pageworth.runtime import concurrently, scratch_folder, union_all
 from pageworth.sources.logs import EVENT_LOGS, Logs, log_path, read_logs, user_column
 from pageworth.sources.sinks import replace_partitions
@@ -123,8 +124,8 @@ def late_row_backfill(
         WHEN old_value IS NULL THEN 'insert'
         WHEN abs(new_value - old_value) > {NOTABLE_CHANGE} THEN 'update'
     END AS change"""
-    changes = new.join(old, key, "left").selectExpr(*key, change, "old_value", "new_value")
-    return changes.where("change IS NOT NULL")
+    compared = new.join(narrowed(old, new, key), key, "left")
+    return compared.selectExpr(*key, change, "old_value", "new_value").where("change IS NOT NULL")
 
 
 def _take_in_days(stats: DailyPageStats, logs: Logs, newest_day: date, settings: Settings) -> None:

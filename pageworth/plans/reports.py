@@ -128,14 +128,21 @@ def visit_drilldown(
 def page_value_trace(
     spark: SparkSession, location: str, page_id: str = CHECK_PAGE_ID, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The very views and clicks behind the reported value of a page id."""
+    """The very views and clicks behind the reported value of a page id.
+
+    The page's viewers are found first. Unless they are very many, only their rows are shuffled.
+    """
 
     def trace(cohort: Cohort) -> DataFrame:
         timeline = page_timeline(cohort, page_id)
         credited = with_later_revenue(cohort, timeline, downstream_revenue="amount")
         return cohort.layout.unfold(credited)
 
-    rows = Clickstream.read(spark, location, settings).per_user(trace)
+    clickstream = Clickstream.read(spark, location, settings)
+    # The plain text search spares nearly all requests the URL rules.
+    of_page = F.col("request").contains(str(page_id)) & (F.col("page_id") == str(page_id))
+    viewers = materialize(clickstream.views.where(of_page).select("user_id").distinct())
+    rows = clickstream.narrowed_to(viewers).per_user(trace)
     return rows.select(
         "visit_id", "user_id", "event", "event_time", "price", *PAGE, "downstream_revenue"
     )

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from pageworth import Precision, Settings
+from pageworth.operators import statistics
 from pageworth.plans import exports, reports
 from pageworth.sources.lines import read_text_lines
 from pageworth.sources.literals import literal_rows
@@ -149,6 +150,13 @@ def test_exported_samples_read_back_exactly(spark, messy_site, tmp_path):
         assert samples == pytest.approx(sorted(by_page.get_group(tuple(page))))
 
 
+def test_a_page_too_large_for_one_line_fails_the_export(spark, messy_site, tmp_path, monkeypatch):
+    monkeypatch.setattr(statistics, "MAX_SAMPLES_PER_ROW", 10)
+    with pytest.raises(ValueError, match="too many values for one row"):
+        reports.export_page_samples(spark, messy_site, str(tmp_path), FEW_VISITS)
+    assert not (tmp_path / "samples").exists()
+
+
 def test_exported_statistics_read_back_exactly_and_can_be_screened(spark, messy_site, tmp_path):
     stats = rows_of(reports.page_diagnostics(spark, messy_site, str(tmp_path)))
     export = str(tmp_path / "page_stats")

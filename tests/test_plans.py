@@ -24,7 +24,7 @@ from pageworth.plans import breakdowns, exports, maintenance, reports
 from pageworth.runtime import concurrently, materialize, scratch_scope, shared_folder
 from pageworth.sources import lines
 from pageworth.sources.logs import ALL_LOGS, read_logs
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.made_up import NOON_EPOCH
 
 
@@ -94,6 +94,16 @@ def test_drilldown_reads_one_partition_of_each_log(spark, messy_site, tmp_path):
     assert all(">= 2016-11-20" in found and "<= 2016-11-20" in found for found in pruning)
 
 
+@pytest.mark.parametrize(("limit", "narrowed"), [(2**20, True), (0, False)], ids=["few", "many"])
+def test_a_trace_drops_other_users_before_the_shuffle_if_its_own_are_few(
+    spark, site, monkeypatch, limit, narrowed
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
+    trace = reports.page_value_trace(spark, site)
+    assert bool(re.search("BroadcastHashJoin.*LeftSemi", executed_plan(trace))) == narrowed
+    assert_matches_definition(trace, site, "page_value_trace")
+
+
 def test_top_pages_are_limited_before_the_shuffle(spark, site):
     plan = executed_plan(breakdowns.top_pages_per_type(spark, site))
     assert re.search("WindowGroupLimit.*Partial", plan)
