@@ -24,6 +24,8 @@ def cleaning_audit(
 ) -> DataFrame:
     """Account for every raw row: kept, or rejected by the first rule that it breaks.
 
+    A jump in an outcome's `share` of its log points to a change in the logging.
+
     The rejected rows go to `output/rejected/<log>` with their `outcome`.
     """
     folder = output_folder(spark, output, "rejected")
@@ -52,7 +54,12 @@ def cleaning_audit(
 
 
 def log_delivery_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Late and repeated rows per event log and day, before any cleaning."""
+    """Late and repeated rows per event log and day, before any cleaning.
+
+    The report counts a repeated click twice, and misses a row that is filed after the period.
+    `repeated_rows` counts the exact copies beyond the first. A row is late if it was filed under a
+    day after its own.
+    """
     lateness = days_late(F.col("day"), F.col("eventtime")).alias("days_late")
     distinct_rows = [
         rows.where("day IS NOT NULL")
@@ -73,7 +80,11 @@ def log_delivery_profile(spark: SparkSession, location: str) -> DataFrame:
 def unclassified_sections(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The parts of the site that the URL rules miss, and how much traffic they have."""
+    """The parts of the site that the URL rules miss, and how much traffic they have.
+
+    A `section` is the first segment of a path. Its `top_path` is a good example to write a new rule
+    from.
+    """
     valid = valid_rows(read_log(spark, location, "page_views", settings), "page_views", settings)
     return (
         with_page(valid, settings)
@@ -96,6 +107,8 @@ def heavy_users(
 ) -> DataFrame:
     """The most active cookies, to spot crawlers and shared cookies that distort page values.
 
+    Many `kept_views` with few `visits` and no `revenue` are the mark of a crawler.
+
     Users are ranked by a plain count first, so only the leaders' histories are ever sorted.
     """
     views, clicks, visits = clean_logs(read_logs(spark, location, settings=settings), settings)

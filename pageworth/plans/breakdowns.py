@@ -35,7 +35,11 @@ RANKING_DECIMALS = 6
 def page_value_by_click_kind(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each page's value split into pay-per-click and pay-per-action, whose rate is an estimate."""
+    """Each page's value split into pay-per-click and pay-per-action, whose rate is an estimate.
+
+    `cpc_value` and `cpa_value` add up to the page's value. `cpa_share` is the part of it that would
+    move with that rate.
+    """
     clickstream = Clickstream.read(spark, location, settings)
     parts = values_by_event(clickstream, cpc_value=CPC_CLICK, cpa_value=CPA_CLICK)
     return parts.withColumn("cpa_share", F.expr("try_divide(cpa_value, cpc_value + cpa_value)"))
@@ -44,7 +48,11 @@ def page_value_by_click_kind(
 def page_value_rolling_week(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each page's value per visit day and over the seven calendar days that end with it."""
+    """Each page's value per visit day and over the seven calendar days that end with it.
+
+    `week_value` pools the `week_n` visits of those days, which evens out weekdays. A day without a
+    visit to the page has no row.
+    """
     daily = (
         visit_page_values(spark, location, settings)
         .groupBy(*PAGE, "day")
@@ -61,7 +69,11 @@ def page_value_rolling_week(
 def page_type_value_totals(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Value and audience by page type and day, with true totals. A null key means "all"."""
+    """Value and audience by page type and day, with true totals. A null key means "all".
+
+    A visit can see several types and a user can come on several days, so `visits`, `users` and
+    `mean_value` cannot be rolled up from the detail rows.
+    """
 
     def per_user_totals(cohort: Cohort) -> DataFrame:
         # Unlike a cube, exploding keeps the partitioning by user, so neither level shuffles.
@@ -112,7 +124,11 @@ def top_pages_per_type(
 def top_user_influence(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much of each page's value hangs on its best user, and what is left without that user."""
+    """How much of each page's value hangs on its best user, and what is left without that user.
+
+    `top_share` is that user's part of the page's total. Only earning pages with at least two users
+    are listed.
+    """
     clickstream = Clickstream.read(spark, location, settings)
     standing = f"struct(0 - round(total, {RANKING_DECIMALS}) AS place, user_id, total, visits)"
     pages = (
@@ -138,7 +154,11 @@ def top_user_influence(
 def attribution_models(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Revenue per page by first view, last view and equal shares: figures that add up."""
+    """Revenue per page by first view, last view and equal shares: figures that add up.
+
+    Each click is given away once, among the earlier views of its visit: wholly to the first in
+    `first_touch`, wholly to the latest in `last_touch`, and to all alike in `even_split`.
+    """
     credits = Clickstream.read(spark, location, settings).per_user(touch_credits)
     return credits.groupBy(*PAGE).agg(
         *(
@@ -168,6 +188,9 @@ def reload_rule_effect(
 ) -> DataFrame:
     """Page values with reloads dropped per user, dropped per visit, or not dropped at all.
 
+    The standard rule, "per_user", also takes the first view from a user who returns to the page
+    that they last saw; "per_visit" and "none" show what that costs.
+
     A rule only decides how often each view counts, so one timeline of all views serves all three.
     """
     weights = {

@@ -29,7 +29,11 @@ LAG_BANDS = (10, 30, 60, 120, 300)
 def visits_without_views(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per day, the visits that have no view, why, and the revenue that no page is credited with."""
+    """Per day, the visits that have no view, why, and the revenue that no page is credited with.
+
+    Of the visits `without_views`, `only_reloads` lost all their views to the reload rule, and
+    `with_clicks` still hold a click.
+    """
 
     def contents(cohort: Cohort) -> DataFrame:
         views = all_views(cohort).withColumn("kept", F.expr(PAGE_CHANGED))
@@ -55,7 +59,11 @@ def visits_without_views(
 def view_lag_profile(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How long before a visit's start views get logged: the evidence for the grace period."""
+    """How long before a visit's start views get logged: the evidence for the grace period.
+
+    A kept view's `band` is "inside" if a visit is under way, else the range of seconds until the
+    user's next visit starts, or "none" if there is no such visit.
+    """
 
     def bands(cohort: Cohort) -> DataFrame:
         # Visits become two marks among the views, so one sweep each way replaces a range join.
@@ -81,7 +89,12 @@ def view_lag_profile(
 def revenue_reconciliation(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The click logs against the report: revenue credited, never credited and counted twice."""
+    """The click logs against the report: revenue credited, never credited and counted twice.
+
+    A click's `outcome` tells whether it follows a view in some visit, lies in visits without an
+    earlier view, or lies outside all visits. `revenue` counts it once and `timeline_revenue` once
+    per visit that holds it.
+    """
 
     def fates(cohort: Cohort) -> DataFrame:
         second = [*cohort.layout.keys, "event_time", "event"]
@@ -109,21 +122,32 @@ def revenue_reconciliation(
 def overlapping_visits(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pairs of one user's visits that can hold the same event, which then counts twice."""
+    """Pairs of one user's visits that can hold the same event, which then counts twice.
+
+    Views and clicks have different windows, so the shared seconds are given for each. The result
+    grows with the square of a user's simultaneous visits; `merge_overlapping_visits` does not.
+    """
     return Clickstream.read(spark, location, settings, ["visits"]).per_user(visit_overlaps)
 
 
 def merge_overlapping_visits(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each chain of a user's overlapping visits as one visit, so that no click counts twice."""
+    """Each chain of a user's overlapping visits as one visit, so that no click counts twice.
+
+    The merged visit spans all its `members` and takes their smallest id. Visits that merely touch
+    stay apart, and those without a positive duration are left out.
+    """
     return Clickstream.read(spark, location, settings, ["visits"]).per_user(merge_visits)
 
 
 def recover_missing_visits(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Sessions of the views and clicks that no visit holds: what the visit counter lost."""
+    """Sessions of the views and clicks that no visit holds: what the visit counter lost.
+
+    A session ends with a pause of more than `session_gap_s` seconds between such events.
+    """
 
     def sessions(cohort: Cohort) -> DataFrame:
         unheld = visit_events(cohort, how="left_anti").selectExpr(

@@ -35,7 +35,11 @@ _SAMPLE_AS_WRITTEN = {**dict.fromkeys(SAMPLE_FIELDS, "string"), "samples": "arra
 
 
 def read_sample_file(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Exported page samples as typed rows. Lines with too few fields go to `output/rejected`."""
+    """Exported page samples as typed rows. Lines with too few fields go to `output/rejected`.
+
+    A line holds a page, its summary figures and a bracketed list of its visit values, separated by
+    tabs. A field that is not of its type becomes null; nothing is recomputed.
+    """
     parsed = parse_tsv(read_lines(spark, location, "sample_lines"), SAMPLE_FIELDS)
     _set_aside(parsed, output)
     return parsed.records.drop("line_id")
@@ -86,14 +90,22 @@ def list_lengths(
 
 
 def read_stats_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """CSV exports of page statistics as typed records. Broken lines go to `output/rejected`."""
+    """CSV exports of page statistics as typed records. Broken lines go to `output/rejected`.
+
+    Several exports may be joined into one file, so headers are skipped wherever they occur. A
+    missing or malformed figure becomes null.
+    """
     parsed = _parse_stats(spark, location)
     _set_aside(parsed, output)
     return parsed.records
 
 
 def precision_test(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every exported page's t statistic and p-value: is its mean known precisely enough?"""
+    """Every exported page's t statistic and p-value: is its mean known precisely enough?
+
+    `t` is `percent` of the mean, measured in standard errors. The smaller `p_value` is, the less
+    likely the mean is off by that much. A page without any spread gets 0.
+    """
     tested = with_precision_test(_parse_stats(spark, location).records, settings.precision)
     return tested.select("line_id", *PAGE, "t", "p_value")
 
@@ -123,7 +135,11 @@ def reliable_pages(
 def reliable_pages_fdr(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The precision test, corrected for testing very many pages by false discovery rate."""
+    """The precision test, corrected for testing very many pages by false discovery rate.
+
+    Among a million pages, many pass a single test by luck. A page is `reliable` here only if its
+    Benjamini-Hochberg `q_value` is below the cutoff.
+    """
     tested = precision_test(spark, location, settings).where("p_value IS NOT NULL").drop("t")
     reliable = (F.col("q_value") < settings.precision.cutoff).alias("reliable")
     return with_q_values(tested).select("line_id", *PAGE, "p_value", "q_value", reliable)

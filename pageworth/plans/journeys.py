@@ -18,7 +18,11 @@ from pageworth.runtime import materialize
 
 
 def visit_summary(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per visit with its activity, revenue and landing page, empty visits included."""
+    """One row per visit with its activity, revenue and landing page, empty visits included.
+
+    `revenue` includes the clicks before the first view, which no page is credited with.
+    `landing_type` and `landing_id` are null for a visit without views.
+    """
     clickstream = Clickstream.read(spark, location, settings)
     return clickstream.per_user(summarize_visits).drop("visit_start")
 
@@ -26,7 +30,10 @@ def visit_summary(spark: SparkSession, location: str, settings: Settings = DEFAU
 def landing_page_values(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What a visit is worth by the page it starts on: the figure for buying traffic."""
+    """What a visit is worth by the page it starts on: the figure for buying traffic.
+
+    Each visit counts for one page only. `bounces` are the visits with a single view and no click.
+    """
     return (
         visit_summary(spark, location, settings)
         .where("views > 0")
@@ -43,12 +50,20 @@ def landing_page_values(
 def page_transitions(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The graph of moves from page to page within visits, with the revenue after each move."""
+    """The graph of moves from page to page within visits, with the revenue after each move.
+
+    `share` is the chance that a view of the first page is followed by the second. What a page's
+    shares lack to 1 is the chance that the visit ends there.
+    """
     return transitions(Clickstream.read(spark, location, settings))
 
 
 def time_to_click(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How soon clicks follow the latest view before them, by page type and kind of click."""
+    """How soon clicks follow the latest view before them, by page type and kind of click.
+
+    The delays are in seconds, and their quantiles are exact. A click without an earlier view in its
+    visit is left out.
+    """
 
     def delays(cohort: Cohort) -> DataFrame:
         timeline = with_earlier_views(cohort, visit_events(cohort))
@@ -69,7 +84,11 @@ def visit_funnel(
     consider_types: Sequence[int] = (1, 4),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Per day, the visits that go from a category to a product or offer, and on to a paid click."""
+    """Per day, the visits that go from a category to a product or offer, and on to a paid click.
+
+    `viewed`, `browsed`, `considered`, `clicked` and `carted` count the visits that got so far in
+    that order, with anything in between.
+    """
     visits = Clickstream.read(spark, location, settings).per_user(
         lambda cohort: funnel_stages(cohort, browse_types, consider_types)
     )

@@ -25,6 +25,9 @@ def markov_page_values(
 ) -> DataFrame:
     """The revenue expected from each page if users move on as all users do.
 
+    `direct_value` is the mean revenue between a view of the page and the next view.
+    `expected_value` adds all that the following moves can be expected to bring.
+
     A rarely seen page thus borrows its value from the pages that it leads to.
     """
     return paths.markov_values(Clickstream.read(spark, location, settings))
@@ -35,6 +38,9 @@ def page_type_removal_effect(
 ) -> DataFrame:
     """The share of earning visits that would be lost without each page type.
 
+    `paid_chance` is the chance that a visit earns, and `chance_without` that chance if reaching the
+    page type ended the visit unpaid.
+
     All paths are reduced to counts of steps between page types, a few dozen numbers, and the
     Markov chain is solved from those.
     """
@@ -52,7 +58,11 @@ def page_type_removal_effect(
 def page_type_revenue_regression(
     spark: SparkSession, location: str, penalty: float = 1.0, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The revenue that goes with one more view of each page type, the other views being equal."""
+    """The revenue that goes with one more view of each page type, the other views being equal.
+
+    This is a ridge regression of a visit's revenue on its views per type. It describes association,
+    not cause. `penalty` holds the slopes of rare types near 0.
+    """
     terms = {f"type_{rule.page_type}": rule.page_type for rule in settings.page_rules}
 
     def observations(cohort: Cohort) -> DataFrame:
@@ -78,7 +88,11 @@ def visit_propensity_model(
     first_scored_day: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Predict at a visit's first view whether it will earn anything."""
+    """Predict at a visit's first view whether it will earn anything.
+
+    The model learns from the days before `first_scored_day`, by default the last week's first. Each
+    later visit gets a probability, `score`, beside the true outcome, `earned`.
+    """
     visits = Clickstream.read(spark, location, settings).per_user(summarize_visits)
     first_day = first_scored_day or _start_of_held_out_days(settings)
     return prediction.score_visits(visits.where("views > 0"), first_day, settings)
@@ -90,7 +104,11 @@ def click_fraud_model(
     first_scored_day: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Predict the fraud flag from click timing, for clicks that no filter has judged yet."""
+    """Predict the fraud flag from click timing, for clicks that no filter has judged yet.
+
+    The model learns from the days before `first_scored_day`. Each later second in which a user
+    clicked gets a probability, `score`, beside the log's own verdict, `flagged`.
+    """
     first_day = first_scored_day or _start_of_held_out_days(settings)
     return prediction.score_clicks(read_log(spark, location, "cpc_clicks"), first_day, settings)
 
@@ -98,7 +116,12 @@ def click_fraud_model(
 def causal_page_uplift(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The revenue that a page adds, against visits that saw another in the same situation."""
+    """The revenue that a page adds, against visits that saw another in the same situation.
+
+    A situation is the depth in the visit, the type of the page before, any earlier click and the
+    time of day. `uplift` is `observed_value` less `baseline_value`, and is causal only as far as
+    these explain who reaches the page.
+    """
     clickstream = Clickstream.read(spark, location, settings)
     return uplift.matched_uplift(clickstream.per_user(uplift.exposures))
 

@@ -36,7 +36,11 @@ def sampled_page_values(
 def approx_page_audience(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each page's views, and its distinct users estimated by HyperLogLog."""
+    """Each page's views, and its distinct users estimated by HyperLogLog.
+
+    Many views from few `users` mean narrow support. `views` is exact and includes reloads; `users`
+    is typically within 1%.
+    """
     users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS))
     pages = classified_views(spark, location, settings).groupBy(*PAGE)
     return pages.agg(F.count("*").alias("views"), F.least(users, F.count("*")).alias("users"))
@@ -45,7 +49,10 @@ def approx_page_audience(
 def approx_value_quantiles(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The median and the heavy tail of earning visit values per page type, from a sketch."""
+    """The median and the heavy tail of earning visit values per page type, from a sketch.
+
+    `n` is exact. Each quantile is off by at most a ten-thousandth of the values in rank.
+    """
     quantiles = F.percentile_approx("visit_value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         visit_page_values(spark, location, settings)

@@ -32,6 +32,10 @@ def page_value_report(
 ) -> DataFrame:
     """Each well-supported page's later revenue per visit, with a bootstrap interval.
 
+    A page is reported if its visits `n` exceed `min_visits` and its `mean_value` exceeds
+    `min_value`. `boot_median` is the middle of its resampled means, and `ci_low` and `ci_high`
+    enclose all but `alpha` of them.
+
     The rows also go to `output/report` as tab-separated lines, replacing an earlier report. They
     are computed first, so a run that fails on its input leaves the earlier report alone.
     """
@@ -65,6 +69,9 @@ def page_diagnostics(
 ) -> DataFrame:
     """Statistics of every page, however few its visits.
 
+    `mean_value` and `sd` describe the page's `n` visit values, of which `n_positive` earned
+    something. A value that rests on few earning visits deserves little trust.
+
     The rows also go to `output/page_stats` as CSV, the form that `reliable_pages` reads.
     """
     stats = materialize(page_stats(spark, location, settings))
@@ -130,6 +137,9 @@ def page_value_trace(
 ) -> DataFrame:
     """The very views and clicks behind the reported value of a page id.
 
+    Clicks have no `downstream_revenue`. That of the views, averaged per visit and then over the
+    visits, is the page's value.
+
     The page's viewers are found first. Unless they are very many, only their rows are shuffled.
     """
 

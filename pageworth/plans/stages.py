@@ -28,7 +28,11 @@ _VIEW_COLUMNS = ("user_id", "event_time", "request", *PAGE)
 def classified_views(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The cleaned access log, with each URL turned into a page type and a page id."""
+    """The cleaned access log, with each URL turned into a page type and a page id.
+
+    A request counts if it was filed within the period, loaded without error, has a time and a user,
+    and matches a URL rule. Reloads are still there. `event_time` is in epoch seconds.
+    """
     page_views = read_log(spark, location, "page_views", settings)
     return cleaning.classify_views(page_views, settings).select(*_VIEW_COLUMNS)
 
@@ -46,14 +50,22 @@ def previous_pages(spark: SparkSession, location: str, settings: Settings = DEFA
 def collapse_reloads(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The views that are no reloads, each with the page that its user saw before."""
+    """The views that are no reloads, each with the page that its user saw before.
+
+    Reloading should not make a page count more, so of consecutive views of one page by one user
+    only the first is kept, however far apart they are.
+    """
     clickstream = Clickstream.read(spark, location, settings, ["page_views"])
     kept = clickstream.per_user(lambda cohort: kept_views(cohort, with_requests=True))
     return kept.select(*_VIEW_COLUMNS, "prev_page_type", "prev_page_id")
 
 
 def priced_clicks(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Both click logs without fraud, staff and anonymous clicks, priced in roubles."""
+    """Both click logs without fraud, staff and anonymous clicks, priced in roubles.
+
+    Of the pay-per-action clicks only those that add to the cart count. `event` tells the two logs
+    apart. A click with a missing amount stays, with a null `price`.
+    """
     return cleaning.price_clicks(*read_logs(spark, location, CLICK_LOGS).values(), settings)
 
 
@@ -63,7 +75,11 @@ def counted_visits(spark: SparkSession, location: str, settings: Settings = DEFA
 
 
 def visit_timeline(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Views and clicks as one event table, each row once for every visit that holds it."""
+    """Views and clicks as one event table, each row once for every visit that holds it.
+
+    Logs share no visit id, so user and time decide. Views have the `event` "access" and price 0;
+    clicks have no page. Events outside all visits are left out.
+    """
 
     def timeline(cohort: Cohort) -> DataFrame:
         return cohort.layout.unfold(visit_events(cohort, with_requests=True))
@@ -98,7 +114,10 @@ def visits_with_views(
 def downstream_revenue(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every view in a visit, with all of that visit's click revenue at or after it."""
+    """Every view in a visit, with all of that visit's click revenue at or after it.
+
+    The amount is 0, not null, where no paid click follows.
+    """
     credited = Clickstream.read(spark, location, settings).per_user(credited_views)
     return credited.select("visit_id", "user_id", "event_time", *PAGE, "downstream_revenue")
 

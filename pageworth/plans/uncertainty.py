@@ -32,6 +32,9 @@ def page_precision_screen(
 ) -> DataFrame:
     """The precision test for every page, straight from the logs.
 
+    A page is `reliable` if its mean is unlikely to be off by `percent` of itself. A page with one
+    visit has no `p_value` and fails.
+
     The pages that pass also go to `output/reliable_pages` as CSV.
     """
     stats = page_stats(spark, location, settings)
@@ -44,7 +47,11 @@ def page_precision_screen(
 def page_t_intervals(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A Student-t interval for every page with two visits, so also for the long tail."""
+    """A Student-t interval for every page with two visits, so also for the long tail.
+
+    The interval reaches `half_width` to either side of `mean_value`; `relative_half_width` gives
+    that as a share of the mean.
+    """
     stats = page_stats(spark, location, settings).where("n >= 2")
     return significance.with_t_interval(stats, settings.resampling.alpha).select(
         *PAGE, "n", "mean_value", "t_critical", "half_width", "relative_half_width"
@@ -52,7 +59,11 @@ def page_t_intervals(
 
 
 def visits_needed(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each earning page that fails the precision test, the visits it would take to pass."""
+    """For each earning page that fails the precision test, the visits it would take to pass.
+
+    This tells how much longer a period would have to be, supposing that the page's mean and spread
+    stay as they are.
+    """
     needed = significance.sample_size_needed(F.col("mean_value"), F.col("sd"), settings.precision)
     return (
         page_stats(spark, location, settings)
@@ -68,7 +79,11 @@ def page_value_change(
     first_day_after: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Test whether each page's value changed on a day, by default in the middle of the period."""
+    """Test whether each page's value changed on a day, by default in the middle of the period.
+
+    Welch's test compares the visits before that day with those from it on, for pages with two
+    visits on either side. A small `p_value` speaks for a real change.
+    """
     is_after = F.col("day") >= F.lit(first_day_after or settings.period.second_half)
     summaries = []
     for half, belongs in {"before": ~is_after, "after": is_after}.items():
@@ -88,7 +103,11 @@ def page_value_change(
 def page_value_percentiles(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The exact median and central range of every page's visit values."""
+    """The exact median and central range of every page's visit values.
+
+    They show what a typical visit earns, where the mean is driven by a few large ones. A share
+    `alpha` of the visits lies outside `low_value` to `high_value`.
+    """
     tail = settings.resampling.alpha / 2
     levels = {"low_value": tail, "median_value": 0.5, "high_value": 1 - tail}
     values = materialize(visit_page_values(spark, location, settings).select(*PAGE, "visit_value"))
@@ -98,7 +117,11 @@ def page_value_percentiles(
 def shrunk_page_values(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A usable value for pages with few visits: each mean pulled toward that of its page type."""
+    """A usable value for pages with few visits: each mean pulled toward that of its page type.
+
+    `shrunk_value` takes the share `weight` from the page's own mean and the rest from
+    `prior_value`, that of its type. The weight is learned from the data and grows with `n`.
+    """
     stats = materialize(page_stats(spark, location, settings))
     return shrink_means(stats).select(
         *PAGE, "n", "mean_value", "prior_value", "weight", "shrunk_value"
@@ -144,13 +167,21 @@ def page_value_backtest(
 def resample_visit_values(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One repeatable resample, with replacement, of every page's visit values."""
+    """One repeatable resample, with replacement, of every page's visit values.
+
+    It serves to study statistics other than the mean. A page gets one numbered `draw` per visit, up
+    to `max_draws`.
+    """
     values = visit_page_values(spark, location, settings).select(*PAGE, "visit_id", "visit_value")
     return bootstrap.resample(materialize(values), PAGE, "visit_id", settings.resampling)
 
 
 def replicate_means(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole bootstrap distribution behind each interval of the report."""
+    """The whole bootstrap distribution behind each interval of the report.
+
+    There is one row per reported page and `replicate`, from which other confidence levels or
+    comparisons of pages follow without resampling again.
+    """
     values, pages = reported_pages(spark, location, settings)
     return bootstrap.replicate_means(
         values, PAGE, "visit_id", "visit_value", settings.resampling, sizes=pages
@@ -190,7 +221,10 @@ def page_rank_intervals(
 def page_type_bootstrap(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bootstrap intervals for whole page types, resampled at full size however large they are."""
+    """Bootstrap intervals for whole page types, resampled at full size however large they are.
+
+    The unit is a visit's mean downstream revenue over all its views of the type.
+    """
 
     def type_values(cohort: Cohort) -> DataFrame:
         visits = credited_views(cohort).groupBy("visit_id", "user_id", "page_type")
@@ -212,7 +246,10 @@ def page_type_bootstrap(
 def user_bootstrap_intervals(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Intervals for the reported pages that resample whole users, whose visits are dependent."""
+    """Intervals for the reported pages that resample whole users, whose visits are dependent.
+
+    An interval much wider than the report's shows that a few of the page's `users` carry it.
+    """
     clickstream = Clickstream.read(spark, location, settings)
     users = materialize(clickstream.per_user(lambda cohort: user_totals(visit_values(cohort))))
     stats = users.groupBy(*PAGE).agg(

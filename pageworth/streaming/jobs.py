@@ -73,7 +73,10 @@ def stream_view_ingest(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append classified views to a table partitioned by day, and profile that table."""
+    """Append classified views to a table partitioned by day, and profile that table.
+
+    The table is `store/views`. The result has a row per day and page type, to watch the feed by.
+    """
     store = open_store(spark, store, "stream_view_ingest", settings)
     table = filesystem.join(store, "views")
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
@@ -130,7 +133,10 @@ def stream_visit_revenue(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep each visit's clicks and revenue current, whether visit or click arrives first."""
+    """Keep each visit's clicks and revenue current, whether visit or click arrives first.
+
+    Only visits that hold a click have a row.
+    """
     store = open_store(spark, store, "stream_visit_revenue", settings)
     revenue = VisitRevenue(spark, store, settings)
     rows = history_rows(pace.read(spark, location, [*CLICK_LOGS, "visits"]), settings)
@@ -145,7 +151,11 @@ def stream_sessions(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Form sessions from the access log by inactivity. A late view can join two into one."""
+    """Form sessions from the access log by inactivity. A late view can join two into one.
+
+    Sessions are available long before the visit counter delivers. One ends with a pause of more
+    than `session_gap_s` seconds; those still open are listed too.
+    """
     store = open_store(spark, store, "stream_sessions", settings)
     sessions = Sessions(spark, store, settings)
     views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
@@ -161,7 +171,10 @@ def stream_page_values(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the statistics of every page current from all four logs."""
+    """Keep the statistics of every page current from all four logs.
+
+    After each batch the table equals `page_diagnostics` over all that has arrived.
+    """
     store = open_store(spark, store, "stream_page_values", settings)
     stats = PageStats(spark, store, settings)
     rows = history_rows(pace.read(spark, location, ALL_LOGS), settings)
