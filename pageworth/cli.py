@@ -60,6 +60,56 @@ _PARSERS = {
     tuple[PageRule, ...]: page_rules_file,
 }
 
+# What each parameter of a job, or field of its settings, means.
+_HELP = {
+    "location": "the input: a folder, catalog:DATABASE, a store or a text export",
+    "output": "folder for the files that the job hands over",
+    "store": "folder for the tables that the job keeps up to date",
+    "first_day": "first log day that counts",
+    "last_event_day": "last day of views and clicks that counts",
+    "last_visit_day": "last day of visits that counts",
+    "source_tz": "zone of the logs' wall-clock times, as an offset or a name",
+    "page_rules": "JSON file with another URL scheme",
+    "ok_status": "HTTP status of a page that loaded",
+    "hour": "count only the views filed under this hour of each day",
+    "cpc_rate": "roubles per billing unit",
+    "cpc_scale": "logged price of one billing unit",
+    "cpa_rate": "share of add-to-cart clicks that end up paying their commission",
+    "view_grace_s": "seconds before its start from which a visit holds views",
+    "session_gap_s": "longest pause within a session, in seconds",
+    "min_visits": "a reported page has more visits than this",
+    "min_value": "a reported page is worth more than this",
+    "replicates": "resamples per bootstrap",
+    "alpha": "share of a distribution that an interval leaves out",
+    "max_draws": "most draws per resample, or none",
+    "sample_size": "fixed number of draws per resample",
+    "seed": "seed of the random draws",
+    "percent": "how precisely a reliable mean is known, in percent of itself",
+    "cutoff": "p-value below which a mean is reliable",
+    "max_user_rows": "users with more rows are spread over tasks; changes no result",
+    "files_per_batch": "most files of one log to take in at once",
+    "every_s": "keep running, and look for new files this often, in seconds",
+    "day": "the day to look at",
+    "days": "load only these days",
+    "newest_day": "the latest day that is completely delivered",
+    "first_day_after": "first day of the later part of the period",
+    "first_scored_day": "first day to predict; the model learns from those before",
+    "runs": "how many of the period's last days get a run of their own",
+    "page_id": "the page id to look at, as it stands in the URL",
+    "line": "a tab-separated line of page samples",
+    "tag": "text to put in every row",
+    "columns": "the header's names for the six fields of page statistics",
+    "top": "how many leaders count",
+    "graces": "the allowances to compare, in seconds",
+    "max_views": "most views that a person makes in a visit",
+    "level": "quantile that visit values are held down to",
+    "browse_types": "page types of the funnel's first step",
+    "consider_types": "page types of the funnel's second step",
+    "one_in": "keep one user in so many",
+    "min_share": "least share of all views that a listed page takes",
+    "penalty": "weight of the squared slopes",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that returns a DataFrame, by name."""
@@ -98,7 +148,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
@@ -114,16 +169,19 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         parse = _parser_of(get_args(kind)[0] if several else kind)
         if parse is None:
             continue
+        meaning = _HELP.get(parameter.name, "")
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=parse)
-        else:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=parse,
-                nargs="+" if several else None,
-                default=parameter.default,
-                help="a JSON file" if parse is page_rules_file else "default: %(default)s",
-            )
+            command.add_argument(parameter.name, type=parse, help=meaning)
+            continue
+        if parameter.default not in (None, ()) and parse is not page_rules_file:
+            meaning += " (default: %(default)s)"
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=parse,
+            nargs="+" if several else None,
+            default=parameter.default,
+            help=meaning,
+        )
 
 
 def _arguments_for(target: Callable, options: dict[str, Any]) -> dict[str, Any]:

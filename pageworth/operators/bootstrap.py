@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(draws)
 
 INTERVAL = ("boot_median", "ci_low", "ci_high")
 BLOCK_UNITS = 16_384
-UNITS_PER_TASK = 1_000_000
+UNITS_PER_TASK = 4_000_000
 
 
 def resample_size(units: Column, resampling: Resampling) -> Column:
@@ -50,24 +50,27 @@ def resample(
 ) -> DataFrame:
     """One resample with replacement of each group's rows, numbered by `draw` from 1.
 
-    `unit` identifies a row within its group. `rows` is read three times.
+    A draw is a hash of its number, taken as a position in the group. Each block works out all of
+    its group's draws and serves those that fall to it, so the rows are shuffled only once. `unit`
+    identifies a row within its group. `rows` is read more than once.
     """
-    payload = [name for name in rows.columns if name not in (*keys, unit)]
+    columns = [unit, *(name for name in rows.columns if name not in (*keys, unit))]
     sizes = group_sizes(rows, keys)
-    tasks = _tasks_for(sizes)
-    blocked = shared_shuffle(_with_block(rows, keys, unit, sizes), [*keys, "block"], tasks)
-    in_block = Window.partitionBy(*keys, "block").orderBy(unit)
-    numbered = _with_offsets(blocked, blocked, keys, unit).withColumn(
-        "position", F.col("offset") + F.row_number().over(in_block) - 1
-    )
-    every_draw = F.sequence(F.lit(1), resample_size(F.col("units"), resampling).cast("int"))
-    picks = (
-        sizes.repartition(tasks, *keys)
-        .withColumn("draw", F.explode(every_draw))
-        .select(*keys, "draw", F.pmod(_seed(resampling, *keys, "draw"), "units").alias("position"))
-    )
-    return picks.join(numbered.hint("merge"), [*keys, "position"]).select(
-        *keys, "draw", unit, *payload
+    members = _with_block(rows, keys, unit, sizes)
+    members = shared_shuffle(members, [*keys, "block"], _tasks_for(sizes))
+    gathered = F.sort_array(F.collect_list(F.struct(*columns))).alias("members")
+    blocks = members.groupBy(*keys, "block", "units").agg(gathered)
+
+    def drawn(draw: Column) -> Column:
+        place = F.pmod(_seed(resampling, *keys, draw), "units") - F.col("offset")
+        return F.struct(draw.alias("draw"), F.get("members", place.try_cast("int")).alias("row"))
+
+    numbers = F.sequence(F.lit(1), resample_size(F.col("units"), resampling).cast("int"))
+    served = F.filter(F.transform(numbers, drawn), lambda pick: pick["row"].isNotNull())
+    return (
+        _with_offsets(blocks, members, keys, unit)
+        .select(*keys, F.inline(served))
+        .select(*keys, "draw", "row.*")
     )
 
 
@@ -179,7 +182,7 @@ def _with_offsets(rows: DataFrame, members: DataFrame, keys: Sequence[str], unit
     return rows.join(offsets.hint("merge"), [*keys, "block"])
 
 
-def _seed(resampling: Resampling, *columns: str) -> Column:
+def _seed(resampling: Resampling, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(resampling.seed).cast("bigint"), *columns)
 
 

@@ -119,7 +119,7 @@ def _salt_hubs(terms: DataFrame, max_edges: int) -> DataFrame:
     hubs = terms.groupBy("target").agg(needed).where("salts > 1")
     if hubs.isEmpty():
         return terms
-    salted = terms.join(materialize(hubs), "target", "left").fillna({"salts": 1})
+    salted = look_up(terms, materialize(hubs), ["target"], "left").fillna({"salts": 1})
     return materialize(salted.withColumn("salt", F.expr("pmod(xxhash64(source), salts)")))
 
 

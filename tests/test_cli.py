@@ -57,3 +57,11 @@ def test_help_lists_every_job(capsys):
         main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in jobs())
+
+
+def test_a_jobs_help_explains_it_and_its_options(capsys):
+    with pytest.raises(SystemExit):
+        main(["page_value_report", "--help"])
+    shown = " ".join(capsys.readouterr().out.split())
+    assert "with a bootstrap interval" in shown
+    assert "--replicates REPLICATES resamples per bootstrap (default: 1000)" in shown
