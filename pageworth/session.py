@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Each adaptive replanning renders the whole plan for listeners, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental and iterative jobs repeat more generated classes than the default cache holds.

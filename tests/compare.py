@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,26 @@ def run_definition(location, name: str) -> pa.Table:
 def assert_matches_definition(frame: DataFrame, location, name: str) -> None:
     expected, actual = run_definition(location, name), frame.toArrow()
     assert _signature(actual) == _signature(expected)
-    assert_same_rows(actual, expected, tolerance=1e-7)
+    if not _columns_agree(actual, expected, tolerance=1e-7):
+        assert_same_rows(actual, expected, tolerance=1e-7)
+
+
+def _columns_agree(actual: pa.Table, expected: pa.Table, tolerance: float) -> bool:
+    """A quick proof that two large, flat tables hold the same rows. False proves nothing."""
+    if len(actual) != len(expected) or any(map(pa.types.is_nested, actual.schema.types)):
+        return False
+    inexact = {field.name: pa.types.is_floating(field.type) for field in actual.schema}
+    order = [(name, "ascending") for name in sorted(inexact, key=inexact.get)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+
+    def agrees(name: str) -> bool:
+        left, right = actual[name], expected[name]
+        if not inexact[name]:
+            return left.equals(right)
+        numbers = (column.fill_null(0).to_numpy() for column in (left, right))
+        return left.is_null().equals(right.is_null()) and np.allclose(*numbers, tolerance, atol=0)
+
+    return all(map(agrees, inexact))
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
