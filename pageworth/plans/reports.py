@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pageworth.config import DEFAULTS, Period, Settings
 from pageworth.operators import bootstrap
 from pageworth.operators.attribution import with_later_revenue
-from pageworth.operators.cleaning import PAGE
+from pageworth.operators.cleaning import PAGE, classify_views
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.statistics import sorted_samples, value_stats, well_supported
 from pageworth.operators.timeline import TIMELINE_COLUMNS, page_timeline
 from pageworth.plans.stages import visit_page_values
-from pageworth.runtime import materialize, output_folder
+from pageworth.runtime import concurrently, materialize, output_folder
+from pageworth.sources.logs import read_logs
 from pageworth.sources.sinks import write_csv, write_tsv
 
 # What the checking jobs look at unless they are told otherwise.
@@ -148,10 +149,15 @@ def page_value_trace(
         credited = with_later_revenue(cohort, timeline, downstream_revenue="amount")
         return cohort.layout.unfold(credited)
 
-    clickstream = Clickstream.read(spark, location, settings)
+    logs = read_logs(spark, location, settings=settings)
     # The plain text search spares nearly all requests the URL rules.
-    of_page = F.col("request").contains(str(page_id)) & (F.col("page_id") == str(page_id))
-    viewers = materialize(clickstream.views.where(of_page).select("user_id").distinct())
+    candidates = logs["page_views"].where(F.col("request").contains(str(page_id)))
+    views = classify_views(candidates, settings).where(F.col("page_id") == str(page_id))
+    clickstream, viewers = concurrently(
+        spark,
+        lambda: Clickstream.from_logs(logs, settings),
+        lambda: materialize(views.select("user_id").distinct()),
+    )
     rows = clickstream.narrowed_to(viewers).per_user(trace)
     return rows.select(
         "visit_id", "user_id", "event", "event_time", "price", *PAGE, "downstream_revenue"
