@@ -99,6 +99,8 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 def among(expression: str, numbers: Collection[int]) -> Column:
     """Whether a SQL expression is one of some numbers. For many it builds faster than `isin`."""
+    if not numbers:
+        return F.lit(False)
     return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 

@@ -11,7 +11,7 @@ from pageworth.plans import audits, maintenance, reports, stages
 from pageworth.sources.logs import ALL_LOGS, LogSchemaError, read_log, read_logs
 from pageworth.streaming.jobs import stream_hourly_revenue
 from tests.compare import assert_matches_definition, rows_of
-from tests.made_up import DAY_S, NOON, view, write_logs
+from tests.made_up import DAY_S, NOON, NOON_EPOCH, cpc, view, write_logs
 
 
 def copy_logs(spark, source: str, target, **changes) -> str:
@@ -63,6 +63,17 @@ def test_times_stored_as_text_or_with_a_zone_are_converted(spark, messy_site, tm
         assert_matches_definition(job(spark, location), messy_site, job.__name__)
 
 
+def test_decimal_amounts_are_priced_and_unreadable_times_are_dropped(spark, tmp_path):
+    def restate(rows):
+        # The second click's time is deliberately corrupt.
+        time = F.expr("if(price < 20, string(eventtime), 'yesterday')")
+        return rows.withColumns({"eventtime": time, "price": F.col("price").cast("decimal(9, 2)")})
+
+    source = write_logs(tmp_path / "logs", {"cpc_clicks": [cpc("u", 0, 12.5), cpc("u", 1, 30)]})
+    location = copy_logs(spark, source, tmp_path / "copy", cpc_clicks=restate)
+    assert rows_of(stages.priced_clicks(spark, location)) == [("cpc click", "u", NOON_EPOCH, 3.75)]
+
+
 def test_logs_may_be_tables_and_views_of_the_catalog(spark, messy_site):
     spark.sql("CREATE DATABASE shop")
     logs = read_logs(spark, messy_site)
