@@ -41,6 +41,11 @@ def look_up(
     return rows.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The stored `table`, marked for broadcast if its files are small. For keys that aren't hot."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
 def narrowed(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose key is not in the stored `table`.
 

@@ -6,7 +6,7 @@ import math
 import tempfile
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pageworth import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,7 +26,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -33,16 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pageworth-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one. It lasts until its scope or the application ends."""
-    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -61,15 +58,39 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return filesystem.join(output or scratch_folder(spark), name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and read them from there.
 
-    The table survives the loss of any executor, and its true size is known to later joins.
+    The table survives the loss of any executor, and its true size is known to later joins. With
+    `drop_shuffles`, Spark frees the shuffle files behind it at once instead of at some later
+    garbage collection.
     """
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _option(spark, _SHUFFLE_CLEANUP_SETTING, "true") if drop_shuffles else nullcontext():
+        return _store(rows, _new_folder(spark))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    return Relay(spark).advance(build)
+
+
+class Relay:
+    """The successive tables of an iteration, each removed as soon as the next one is stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: filesystem.TemporaryFolder | None = None
+
+    def advance(self, build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """Store `build(*arguments)`, which may read the previous table and make scratch tables."""
+        folder = _new_folder(self._spark)
+        with scratch_scope():
+            stored = _store(build(*arguments), folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
 
 
 def task_count(spark: SparkSession, portions: float | None = None) -> int:
@@ -114,3 +135,26 @@ def shared_shuffle(rows: DataFrame, keys: Sequence[str], tasks: int | None = Non
     rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     shuffled = rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
     return shuffled.select(*keys, F.inline(F.array(F.struct(*rows.drop(*keys).columns))))
+
+
+def _new_folder(spark: SparkSession) -> filesystem.TemporaryFolder:
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: filesystem.TemporaryFolder) -> DataFrame:
+    path = filesystem.join(folder.path, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)

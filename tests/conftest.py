@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from the logs' zone, to show up anything that depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
