@@ -33,6 +33,8 @@ MEASURES = {
     "ellipsis_lines": ("n_ellipsis_lines", "n_lines"),
 }
 
+_Mapping = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -122,24 +124,44 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count their words."""
-    count = F.greatest(F.size(found) - 2, F.lit(0))
-    shifted = [F.slice(found, shift, count) for shift in (1, 2, 3)]
-    windows = F.arrays_zip(F.arrays_zip(*shifted).alias("words"), indices(count).alias("start"))
-
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            indices(count - 1), lambda at: ordered[at]["words"] == ordered[at + 1]["words"]
+    """Count the words of repeated three-word windows, which sorting makes neighbours.
+
+    Numbers sort far faster than strings. So all windows are sorted by a hash, with their position
+    in its low bits, and only those whose hashes tie are then sorted by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [found[start + word] for word in range(3)]
+
+    alike = _tied(
+        indices(F.size(found) - 2),
+        entry=lambda start: F.shiftleft(F.xxhash64(*window(start)), 31) + start,
+        key=lambda entry: F.shiftright(entry, 31),
+        position=lambda entry: entry.bitwiseAND(2**31 - 1),
+    )
+    equal = _tied(
+        alike,
+        entry=lambda start: F.concat_ws(" ", *window(start), start),
+        key=lambda entry: F.substring_index(entry, " ", 3),
+        position=lambda entry: F.substring_index(entry, " ", -1),
+    )
+    covered = F.transform(equal, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _tied(positions: Column, entry: _Mapping, key: _Mapping, position: _Mapping) -> Column:
+    """The positions whose `entry` has the same `key` as another's. Entries sort by their keys."""
+
+    def neighbours(ordered: Column) -> Column:
+        firsts = F.filter(
+            indices(F.size(ordered) - 1), lambda at: key(ordered[at]) == key(ordered[at + 1])
         )
-        places = F.transform(
-            twins,
-            lambda at: F.array(
-                *(ordered[at + twin]["start"] + word for twin in (0, 1) for word in (0, 1, 2))
-            ),
+        pairs = F.transform(
+            firsts, lambda at: F.array(position(ordered[at]), position(ordered[at + 1]))
         )
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.array_distinct(F.flatten(pairs).cast("array<int>"))
 
-    return bind(F.sort_array(windows), covered)
+    return bind(F.sort_array(F.transform(positions, entry)), neighbours)
 
 
 def _trails_off(line: Column) -> Column:
@@ -147,5 +169,5 @@ def _trails_off(line: Column) -> Column:
     return trimmed.endswith("...") | trimmed.endswith("…")
 
 
-def _count_if(values: Column, test: Callable[[Column], Column]) -> Column:
+def _count_if(values: Column, test: _Mapping) -> Column:
     return F.size(F.filter(values, test))
