@@ -69,6 +69,7 @@ _HELP = {
     "last_event_day": "last day of views and clicks that counts",
     "last_visit_day": "last day of visits that counts",
     "source_tz": "zone of the logs' wall-clock times, as an offset or a name",
+    "zoned_times": "what times stored with a zone are: instant, or wall_clock labelled as UTC",
     "page_rules": "JSON file with another URL scheme",
     "ok_status": "HTTP status of a page that loaded",
     "hour": "count only the views filed under this hour of each day",
@@ -87,6 +88,14 @@ _HELP = {
     "percent": "how precisely a reliable mean is known, in percent of itself",
     "cutoff": "p-value below which a mean is reliable",
     "max_user_rows": "users with more rows are spread over tasks; changes no result",
+    "store_days": "days in one partition of a stored table",
+    "store_buckets": "hash buckets of users or pages that a stored table is partitioned by",
+    "site": "read the logs whose names start with this and an underscore",
+    "part_size": "most values in one row",
+    "horizon_s": "seconds after a visit's end in which a return counts",
+    "min_length": "fewest pages in a listed path",
+    "min_path_visits": "fewest visits that take a listed path",
+    "one_visit_in": "a listed path is taken by at least one visit in so many",
     "files_per_batch": "most files of one log to take in at once",
     "every_s": "keep running, and look for new files this often, in seconds",
     "day": "the day to look at",
@@ -160,10 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+def _add_options(command: argparse.ArgumentParser, target: Callable, preset: Any = None) -> None:
+    """One option per parameter. The fields of a `preset` object are their defaults."""
     for parameter, kind in _parameters(target):
+        parameter = parameter.replace(default=getattr(preset, parameter.name, parameter.default))
         if is_dataclass(kind):
-            _add_options(command, kind)
+            _add_options(command, kind, parameter.default)
             continue
         several = get_origin(kind) is Sequence
         parse = _parser_of(get_args(kind)[0] if several else kind)

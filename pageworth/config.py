@@ -86,12 +86,12 @@ class Resampling:
     """A percentile bootstrap with `replicates` resamples and a `1 - alpha` interval.
 
     A resample has `sample_size` draws if that is given. Otherwise it is as large as the sample,
-    up to `max_draws`; `None` lifts that limit. Intervals are not rescaled for the limit.
+    or at most `max_draws` if that is given. Intervals are not rescaled for such a limit.
     """
 
     replicates: int = 1000
     alpha: float = 0.05
-    max_draws: int | None = 50_000
+    max_draws: int | None = None
     sample_size: int | None = None
     seed: int = 1234
 
@@ -124,6 +124,8 @@ class Settings:
 
     Attributes:
         source_tz: zone of the logs' wall-clock `eventtime`, as an offset or a zone name.
+        zoned_times: what an `eventtime` stored with a zone is: the "instant" that it names, or a
+            "wall_clock" time of `source_tz` that was merely labelled as UTC.
         ok_status: HTTP status of a page that loaded.
         hour: if set, only page views filed under this hour of each day count.
         view_grace_s: seconds before its start from which a visit holds views. The visit counter
@@ -132,10 +134,13 @@ class Settings:
         min_visits, min_value: a page is reported if its visits and its value exceed these.
         max_user_rows: users with more rows are spread over tasks by time. This affects how the
             work is laid out, never the result.
+        store_days, store_buckets: a partition of a stored table holds so many days of one out of so
+            many hash buckets of users or pages. A large site wants single days and more buckets.
     """
 
     period: Period = Period()
     source_tz: str = "+03:00"
+    zoned_times: str = "instant"
     page_rules: tuple[PageRule, ...] = PAGE_RULES
     ok_status: str = "200"
     hour: int | None = None
@@ -147,6 +152,8 @@ class Settings:
     resampling: Resampling = Resampling()
     precision: Precision = Precision()
     max_user_rows: int = 100_000
+    store_days: int = 7
+    store_buckets: int = 4
 
     def __post_init__(self) -> None:
         for name in ("view_grace_s", "session_gap_s", "max_user_rows"):
@@ -154,6 +161,14 @@ class Settings:
                 raise ValueError(f"{name} must not be negative")
         if not self.page_rules:
             raise ValueError("at least one page rule is needed")
+        if self.zoned_times not in ("instant", "wall_clock"):
+            raise ValueError(f"zoned_times must be instant or wall_clock, not {self.zoned_times}")
+        if min(self.store_days, self.store_buckets) < 1:
+            raise ValueError("store_days and store_buckets must be at least 1")
 
 
 DEFAULTS = Settings()
+
+# The published report takes at most 50,000 draws per resample, which errs toward wide intervals.
+# The jobs that reproduce its figures start from these settings.
+REPORT_DEFAULTS = Settings(resampling=Resampling(max_draws=50_000))

@@ -73,6 +73,16 @@ def tab_field(value: Column) -> Column:
     return F.coalesce(text, F.lit(NULL_FIELD))
 
 
+def line_safe_id(page_id: Column) -> Column:
+    """A page id without tabs or line breaks, that still differs from every other page's.
+
+    They are written as `#` and their code. No id holds a `#`, since that ends a URL's path.
+    """
+    for separator in "\t\n\r":
+        page_id = F.replace(page_id, F.lit(separator), F.lit(f"#{ord(separator):02X}"))
+    return page_id
+
+
 def _is(text: Column, grammar: str) -> Column:
     return text.rlike(rf"\A{grammar}\z")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,15 +12,19 @@ _SECONDS_BEFORE_EPOCH = 62_135_596_800
 _LONG_MAX = 2**63 - 1
 
 
-def epoch_seconds(wall_clock: Column, zone: str) -> Column:
-    """Wall-clock time in `zone` as epoch seconds, rounded down; null if it is no time."""
-    moment = wall_clock.try_cast("timestamp_ntz")
+def epoch_seconds(time: Column, zone: str) -> Column:
+    """A logged time as epoch seconds, rounded down; null if it is no time.
+
+    A zoned timestamp is the instant that it names. Anything else is a wall-clock time in `zone`.
+    """
+    moment = time.try_cast("timestamp_ntz")
     offset = _fixed_offset(zone)
     if offset is None:
         moment, offset = F.convert_timezone(F.lit(zone), F.lit("UTC"), moment), 0
     # The cast cuts toward zero, so count from year 1, where that is always downward.
     elapsed = (moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
-    return elapsed - (_SECONDS_BEFORE_EPOCH + offset)
+    instant = F.when(_is_zoned(time), F.unix_seconds(time.try_cast("timestamp_ltz")))
+    return instant.otherwise(elapsed - (_SECONDS_BEFORE_EPOCH + offset))
 
 
 def local_date(seconds: Column, zone: str) -> Column:
@@ -28,9 +33,10 @@ def local_date(seconds: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("date")
 
 
-def days_late(filed_day: Column, wall_clock: Column) -> Column:
+def days_late(filed_day: Column, time: Column, zone: str) -> Column:
     """Days between an event and the day it was filed under; 0 unless it is known to be late."""
-    return F.greatest(F.datediff(filed_day, wall_clock.cast("date")), F.lit(0))
+    own_day = F.when(_is_zoned(time), local_date(epoch_seconds(time, zone), zone))
+    return F.greatest(F.datediff(filed_day, own_day.otherwise(time.cast("date"))), F.lit(0))
 
 
 def round_down(seconds: Column, step: int) -> Column:
@@ -38,12 +44,26 @@ def round_down(seconds: Column, step: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(step))
 
 
+def clamp(seconds: Column, earliest: int, latest: int) -> Column:
+    return F.least(F.greatest(seconds, F.lit(earliest)), F.lit(latest))
+
+
+def midnight(day: date) -> int:
+    """The epoch second at which `day` starts in UTC."""
+    return (day - date(1970, 1, 1)).days * 86_400
+
+
 def add_seconds(seconds: Column, amount: Column) -> Column:
     """`seconds + amount`, held within the range of a long so that a corrupt row fails no job."""
     limit = F.when(amount > 0, _LONG_MAX).when(amount < 0, -_LONG_MAX)
     return F.coalesce(F.try_add(seconds, amount), F.when(seconds.isNotNull(), limit))
 
 
+def _is_zoned(time: Column) -> Column:
+    """Spark settles this while planning, so it costs nothing per row."""
+    return F.typeof(time) == "timestamp"
+
+
 def _fixed_offset(zone: str) -> int | None:
     """Seconds east of UTC if `zone` is a plain offset, which needs no lookup per row."""
     match = re.fullmatch(r"([+-])(\d\d):(\d\d)", zone)

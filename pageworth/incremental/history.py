@@ -3,13 +3,15 @@
 A new row at time `t` can only change what its own user did from `t` on: the visits that end after
 `t`, and whether the next view is a reload. Recomputing those visits takes the user's events since
 the earliest of them opened, and one view before that, which may lie any distance back. An index
-with one row per user and day answers all of this, so older events are not read again.
+with one row per user and day answers all of this, so older events are not read again. Both
+are partitioned by buckets of users, and a late row reaches back only within its own bucket.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from pageworth import filesystem
 from pageworth.config import Settings
 from pageworth.functions.times import add_seconds
+from pageworth.incremental.partitions import by_bucket, by_time
 from pageworth.operators.attribution import VIEW_POSITION
 from pageworth.operators.cleaning import PAGE, VIEW
 from pageworth.operators.clickstream import Clickstream, clean_logs
-from pageworth.operators.lookups import look_up
+from pageworth.operators.lookups import look_up, narrowed
 from pageworth.operators.timeline import IS_VIEW
 from pageworth.runtime import materialize, union_all
 from pageworth.sources.logs import Logs
@@ -29,6 +32,7 @@ from pageworth.sources.tables import StoredTable
 _VIEW_COLUMNS = ("user_id", "event_time", *PAGE)
 _VISIT_COLUMNS = ("visit_id", "user_id", "day", "visit_start", "visit_duration", "visit_end")
 _IS_VISIT = "event = 'visit'"
+_CELLS_PER_DAY = 1024
 
 _ROWS = {
     "event": "string",
@@ -99,8 +103,15 @@ class History:
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
         self.settings = settings
-        self.rows = StoredTable(spark, filesystem.join(path, "rows"), _ROWS, snapshot_every=None)
-        self.index = StoredTable(spark, filesystem.join(path, "index"), _INDEX)
+        table = partial(StoredTable, spark, bucket=by_bucket(["user_id"], settings))
+        self.index = table(filesystem.join(path, "index"), _INDEX)
+        self.rows = table(
+            filesystem.join(path, "rows"),
+            _ROWS,
+            snapshot_every=None,
+            sorted_by="event_time",
+            span=by_time("event_time", settings),
+        )
 
     def affected_by(self, step: int) -> Affected:
         """What the rows of `step` can change. Unless it is the first, it must be indexed."""
@@ -111,7 +122,8 @@ class History:
         earliest = users.agg(F.min("first_step"), F.min("needed_from"), F.min("first_visit_day"))
         first_step, first_time, first_day = earliest.first()
         steps = [] if first_step is None else self.rows.steps()
-        recent = self.rows.changes(*(each for each in steps if first_step <= each <= step))
+        parts = self.rows.parts_from(users.selectExpr("user_id", "needed_from AS event_time"))
+        recent = self.rows.changes(*(at for at in steps if first_step <= at <= step), parts=parts)
         recent = recent.where(F.col("event_time") >= F.lit(first_time))
         needed = (
             look_up(recent, users.select("user_id", "since", "needed_from"), ["user_id"])
@@ -124,6 +136,22 @@ class History:
         clickstream = self._clickstream(materialize(union_all(needed, view_before)))
         return Affected(clickstream, users, first_time, first_day)
 
+    def not_taken_in(self, rows: DataFrame) -> DataFrame:
+        """`history_rows` less the stored ones, as bags, so that one more copy of a row is new.
+
+        Counts and checksums are compared first, and only the cells in which they differ are
+        shuffled.
+        """
+        cell = F.expr(f"struct(event_time DIV 86400, pmod(xxhash64(user_id), {_CELLS_PER_DAY}))")
+        sides = ((rows, 1), (self.rows.read(), -1))
+        signed = union_all(*(side.select(*_ROWS, F.lit(sign).alias("sign")) for side, sign in sides))
+        signed = signed.withColumn("cell", cell)
+        checksum = F.sum(F.xxhash64(*_ROWS).cast("decimal(20)") * F.col("sign"))
+        cells = signed.groupBy("cell").agg(((F.sum("sign") != 0) | (checksum != 0)).alias("differs"))
+        suspects = narrowed(signed, materialize(cells.where("differs")), ["cell"])
+        given, stored = (suspects.where(f"sign = {sign}").select(*_ROWS) for _, sign in sides)
+        return given.exceptAll(stored)
+
     def add_to_index(self, step: int) -> None:
         """Summarise the rows of `step` per user and day."""
         opening = add_seconds(F.col("visit_start"), F.lit(-self.settings.view_grace_s))
@@ -148,7 +176,7 @@ class History:
         first_needed = F.least(F.col("since"), opening.over(Window.partitionBy("user_id")))
         needed = "day_number >= first_needed DIV 86400"
         return (
-            self.index.read(step)
+            self.index.read(step, self.index.parts(step))
             .join(since, "user_id")
             .withColumn("first_needed", first_needed)
             .groupBy("user_id", "since")

@@ -18,6 +18,7 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import round_down
 from pageworth.incremental.history import Affected, History
+from pageworth.incremental.partitions import by_bucket, by_day, by_time
 from pageworth.operators.attribution import VISIT, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
@@ -35,12 +36,15 @@ _STATS = {"mean_value": "double", "n": "bigint", "n_positive": "bigint", "sd": "
 _SHAPING_SETTINGS = (
     "period",
     "source_tz",
+    "zoned_times",
     "page_rules",
     "ok_status",
     "hour",
     "pricing",
     "view_grace_s",
     "session_gap_s",
+    "store_days",
+    "store_buckets",
 )
 
 
@@ -93,15 +97,17 @@ class RecomputedStore(ABC):
         self.spark = spark
         self.history = History(spark, filesystem.join(path, "history"), settings)
         folder = filesystem.join(path, self.name)
-        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by=self.time)
+        span = by_day if self.columns[self.time] == "date" else by_time
+        parts = {"span": span(self.time, settings), "bucket": by_bucket(["user_id"], settings)}
+        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by=self.time, **parts)
 
     @abstractmethod
     def compute(self, cohort: Cohort) -> DataFrame:
         """The table's rows for a cohort."""
 
     @abstractmethod
-    def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
-        """Those of the table's `rows` that a step may change."""
+    def stale(self, affected: Affected) -> DataFrame:
+        """The stored rows that a step may change, read from their own partitions only."""
 
     def take_in(self, rows: DataFrame, step: int) -> None:
         """Add `history_rows` as `step`, unless that is done, and bring the table up to date."""
@@ -129,7 +135,7 @@ class RecomputedStore(ABC):
         if affected.users is None:
             self.table.write(step, new)
         else:
-            self.table.replace(step, self.within(self.table.read(), affected), new)
+            self.table.replace(step, self.stale(affected), new)
 
 
 class KeptViews(RecomputedStore):
@@ -144,9 +150,10 @@ class KeptViews(RecomputedStore):
         # A view without a request is not recomputed; it only tells whether the next is a reload.
         return kept_views(cohort, with_requests=True).where("request IS NOT NULL")
 
-    def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
-        recent = rows.where(F.col("event_time") >= F.lit(affected.first_time))
+    def stale(self, affected: Affected) -> DataFrame:
         starts = affected.users.select("user_id", "needed_from")
+        rows = self.table.read(parts=self.table.parts_from(starts.toDF("user_id", "event_time")))
+        recent = rows.where(F.col("event_time") >= F.lit(affected.first_time))
         return look_up(recent, starts, ["user_id"]).where("event_time >= needed_from")
 
 
@@ -155,7 +162,8 @@ class PerVisitStore(RecomputedStore):
 
     time = "day"
 
-    def within(self, rows: DataFrame, affected: Affected) -> DataFrame:
+    def stale(self, affected: Affected) -> DataFrame:
+        rows = self.table.read(parts=self.table.parts_of(affected.clickstream.visits))
         recent = rows.where(F.col("day") >= F.lit(affected.first_visit_day))
         return recent.join(affected.clickstream.visits, "visit_id", "left_semi")
 
@@ -198,22 +206,36 @@ class VisitValues(PerVisitStore):
 
 
 class DailyPageStats(VisitValues):
-    """Visit values, and `daily` statistics per page. Only days with a changed value are redone."""
+    """Visit values, and `daily` statistics per page. A page is redone only on its changed days."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, path, settings)
         folder = filesystem.join(path, "daily_page_stats")
         columns = {"day": "date", **_PAGE, **_STATS}
-        self.daily = StoredTable(spark, folder, columns, ("day", *PAGE), sorted_by="day")
+        parts = {"span": by_day("day", settings), "bucket": by_bucket(PAGE, settings)}
+        self.daily = StoredTable(spark, folder, columns, ("day", *PAGE), sorted_by="day", **parts)
 
     def catch_up(self) -> None:
         super().catch_up()
         for step in self.daily.steps_behind(self.table):
-            # Visits count only within the period, so this is a short list.
-            (days,) = self.table.changes(step).agg(F.collect_set("day")).first()
-            changed = F.col("day").isin(days)
-            stats = value_stats(self.table.read(step).where(changed), self.daily.key)
-            self.daily.replace(step, self.daily.read().where(changed), stats)
+            self._update_days(step)
+
+    @scratch_scope()
+    def _update_days(self, step: int) -> None:
+        key = self.daily.key
+        if not self.daily.steps():
+            self.daily.write(step, value_stats(self.table.read(step), key))
+            return
+        changed = materialize(self.table.changes(step).select(key).distinct())
+        # Visits count only within the period, so this is a short list.
+        (days,) = changed.agg(F.collect_set("day")).first()
+        spans = {part.span for part in self.table.parts(step)}
+        values = self.table.read(step, {part for part in self.table.parts() if part.span in spans})
+        stored = self.daily.read(parts=self.daily.parts_of(changed))
+        values, stored = (
+            look_up(rows.where(F.col("day").isin(days)), changed, key) for rows in (values, stored)
+        )
+        self.daily.replace(step, stored, value_stats(values, key))
 
 
 class PageStats(DailyPageStats):
@@ -222,14 +244,19 @@ class PageStats(DailyPageStats):
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, path, settings)
         folder = filesystem.join(path, "page_stats")
-        self.pages = StoredTable(spark, folder, {**_PAGE, **_STATS}, PAGE)
+        bucket = by_bucket(PAGE, settings)
+        self.pages = StoredTable(spark, folder, {**_PAGE, **_STATS}, PAGE, bucket=bucket)
 
     def catch_up(self) -> None:
         super().catch_up()
         for step in self.pages.steps_behind(self.daily):
             changed = self.daily.changes(step)
-            days = self.daily.read(step).join(changed, list(PAGE), "left_semi")
-            stored = self.pages.read().join(changed, list(PAGE), "left_semi")
+            buckets = {part.bucket for part in self.daily.parts(step)}
+            days, stored = (
+                table.read(step, {part for part in table.parts() if part.bucket in buckets})
+                for table in (self.daily, self.pages)
+            )
+            days, stored = (rows.join(changed, list(PAGE), "left_semi") for rows in (days, stored))
             self.pages.replace(step, stored, pool_stats(days))
 
 
@@ -247,7 +274,8 @@ class Sessions:
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         folder = filesystem.join(path, "sessions")
-        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by="last_time")
+        layout = {"sorted_by": "last_time", "bucket": by_bucket(["user_id"], settings)}
+        self.table = StoredTable(spark, folder, self.columns, self.key, **layout)
 
     @scratch_scope()
     def take_in(self, views: DataFrame, step: int) -> None:
@@ -269,7 +297,8 @@ class Sessions:
         since = F.expr(f"min(event_time) - {self.settings.session_gap_s} AS since")
         users = materialize(arrived.groupBy("user_id").agg(since))
         (earliest,) = users.agg(F.min("since")).first()
-        recent = self.table.read().where(F.col("last_time") >= F.lit(earliest))
+        stored = self.table.read(parts=self.table.parts_of(users))
+        recent = stored.where(F.col("last_time") >= F.lit(earliest))
         return materialize(recent.join(users, "user_id").where("last_time >= since").drop("since"))
 
     def _merge(self, cohort: Cohort) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.operators.cleaning import PAGE
@@ -41,13 +41,11 @@ def credited_views(cohort: Cohort, timeline: DataFrame | None = None) -> DataFra
     return with_later_revenue(cohort, timeline, downstream_revenue="amount").where(IS_VIEW)
 
 
-def visit_values(cohort: Cohort) -> DataFrame:
-    """One row per visit and page, with its `views` and their mean revenue as `visit_value`."""
-    return (
-        credited_views(cohort)
-        .groupBy("visit_id", *PAGE, "user_id", "day")
-        .agg(F.expr("count(*) AS views"), F.expr("avg(downstream_revenue) AS visit_value"))
-    )
+def visit_values(cohort: Cohort, **more: Column) -> DataFrame:
+    """Per visit and page: its `views`, their mean revenue as `visit_value`, and any `more`."""
+    aggregates = {"views": F.count("*"), "visit_value": F.avg("downstream_revenue"), **more}
+    pages = credited_views(cohort).groupBy("visit_id", *PAGE, "user_id", "day")
+    return pages.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
 def values_by_event(clickstream: Clickstream, **events: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pageworth.operators.cleaning import (
     price_clicks,
     row_rules,
 )
-from pageworth.operators.hot_users import VISIT_LOAD, Activity, UserGroup, group_users
+from pageworth.operators.hot_users import VISIT_LOAD, Activity, choose_layout, with_page_parts
 from pageworth.operators.layouts import Layout
 from pageworth.operators.lookups import narrowed
 from pageworth.runtime import concurrently, union_all
@@ -26,7 +25,10 @@ from pageworth.sources.logs import ALL_LOGS, Logs, read_logs, user_column
 
 @dataclass(frozen=True)
 class Cohort:
-    """The cleaned rows of users who share a layout. A log that was not read is `None`."""
+    """Some users' classified views, priced clicks and counted visits, and how to lay them out.
+
+    A log that was not read is `None`.
+    """
 
     views: DataFrame | None
     clicks: DataFrame | None
@@ -36,14 +38,12 @@ class Cohort:
 
 
 @dataclass(frozen=True)
-class Clickstream:
-    """Classified views, priced clicks and counted visits. A log that was not read is `None`."""
+class Clickstream(Cohort):
+    """A site's users, under a layout that suits how active they are.
 
-    views: DataFrame | None
-    clicks: DataFrame | None
-    visits: DataFrame | None
-    settings: Settings
-    user_groups: Sequence[UserGroup]
+    Choosing that `layout` takes one narrow pass over the logs. It never changes a result, so that
+    of an earlier clickstream of the same site can be given instead, and the pass is then spared.
+    """
 
     @classmethod
     def read(
@@ -52,20 +52,24 @@ class Clickstream:
         location: str,
         settings: Settings = DEFAULTS,
         logs: Sequence[str] = ALL_LOGS,
+        layout: Layout | None = None,
     ) -> Clickstream:
         """Clean the named logs of a log location."""
-        return cls.from_logs(read_logs(spark, location, logs, settings), settings)
+        return cls.from_logs(read_logs(spark, location, logs, settings), settings, layout)
 
     @classmethod
-    def from_logs(cls, logs: Logs, settings: Settings = DEFAULTS) -> Clickstream:
-        """Clean raw logs from any source. This runs one small job, to find the hot users."""
-        spark = next(iter(logs.values())).sparkSession
-        user_groups, cleaned = concurrently(
-            spark,
-            lambda: group_users(_activities(logs, settings), settings),
+    def from_logs(
+        cls, logs: Logs, settings: Settings = DEFAULTS, layout: Layout | None = None
+    ) -> Clickstream:
+        """Clean raw logs from any source."""
+        if layout:
+            return cls(*clean_logs(logs, settings), settings, layout)
+        layout, (views, clicks, visits) = concurrently(
+            next(iter(logs.values())).sparkSession,
+            lambda: choose_layout(_activities(logs, settings), settings),
             lambda: clean_logs(logs, settings),
         )
-        return cls(*cleaned, settings, user_groups)
+        return cls(views, clicks, visits, settings, with_page_parts(layout, views, settings))
 
     @classmethod
     def from_cleaned(
@@ -75,7 +79,7 @@ class Clickstream:
         clicks: DataFrame | None = None,
         visits: DataFrame | None = None,
     ) -> Clickstream:
-        """Wrap rows that are already clean. This runs one small job, to find the hot users."""
+        """Wrap rows that are already clean."""
         activities = [
             Activity(rows, "user_id", F.col(time), load)
             for rows, time, load in (
@@ -85,28 +89,18 @@ class Clickstream:
             )
             if rows is not None
         ]
-        return cls(views, clicks, visits, settings, group_users(activities, settings))
+        layout = with_page_parts(choose_layout(activities, settings), views, settings)
+        return cls(views, clicks, visits, settings, layout)
 
     def narrowed_to(self, users: DataFrame) -> Clickstream:
         """For a job in which only the stored `users` matter, drop the others if that is cheap."""
         frames = (self.views, self.clicks, self.visits)
         theirs = (None if rows is None else narrowed(rows, users, ["user_id"]) for rows in frames)
-        return Clickstream(*theirs, self.settings, self.user_groups)
+        return Clickstream(*theirs, self.settings, self.layout)
 
     def per_user(self, step: Callable[[Cohort], DataFrame]) -> DataFrame:
-        """Apply `step` to each cohort and unite the results.
-
-        Each row that `step` returns must depend on the rows of one user only.
-        """
-        frames = (self.views, self.clicks, self.visits)
-
-        def apply_to(group: UserGroup) -> DataFrame:
-            theirs = (None if rows is None else group.select(rows) for rows in frames)
-            return step(Cohort(*theirs, self.settings, group.layout))
-
-        spark = next(rows for rows in frames if rows is not None).sparkSession
-        cohorts = [partial(apply_to, group) for group in self.user_groups]
-        return union_all(*concurrently(spark, *cohorts))
+        """Apply a `step` each of whose result rows depends on the rows of one user only."""
+        return step(self)
 
 
 def clean_logs(logs: Logs, settings: Settings) -> tuple[DataFrame | None, ...]:

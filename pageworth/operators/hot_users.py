@@ -8,32 +8,27 @@ with a hot one is sliced too, which costs a little time and changes no result.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pageworth.config import Settings
-from pageworth.operators.layouts import (
-    BURST_BUCKETS,
-    Layout,
-    TimeSlices,
-    WholeHistories,
-    user_bucket,
-)
-from pageworth.runtime import among, union_all
-from pageworth.sources.literals import literal_rows
-
-USER_BUCKETS = 2**20
-
-# A longer list of buckets would slow down planning, so it is joined as a table instead.
-MAX_BUCKETS_IN_FILTER = 1000
+from pageworth.functions.times import clamp, midnight, round_down
+from pageworth.operators import layouts
+from pageworth.operators.cleaning import PAGE
+from pageworth.operators.layouts import Layout, Piles, TimeSlices, WholeHistories, user_bucket
+from pageworth.runtime import among, materialize, scratch_scope, union_all
 
 # Each event of a user is compared with each visit of that user, so a visit weighs as many events.
 VISIT_LOAD = 100
 
 _SAMPLED_ROWS_AT_LIMIT = 1000
+_SAMPLED_PAGES_PER_PART = 32
+_MIN_PART_LOAD = 250
 
 logger = logging.getLogger(__name__)
 
@@ -48,47 +43,54 @@ class Activity:
     load: int = 1
 
 
-@dataclass(frozen=True)
-class UserGroup:
-    """The users `inside` the listed buckets, or else all others, and the layout that suits them."""
-
-    layout: Layout
-    buckets: frozenset[int] = frozenset()
-    inside: bool = False
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows of the group's users. Nothing is shuffled."""
-        if not self.buckets:
-            return rows
-        rows, bucket = rows.where("user_id IS NOT NULL"), user_bucket(USER_BUCKETS)
-        if len(self.buckets) <= MAX_BUCKETS_IN_FILTER:
-            listed = among(bucket, self.buckets)
-            return rows.where(listed if self.inside else ~listed)
-        table = literal_rows(rows.sparkSession, list(zip(self.buckets)), "_bucket bigint")
-        how = "left_semi" if self.inside else "left_anti"
-        return rows.join(F.broadcast(table), F.expr(f"{bucket} = _bucket"), how)
-
-
-def group_users(activities: Sequence[Activity], settings: Settings) -> list[UserGroup]:
-    """Split the users into those whose history fits a task and those who need time slices.
-
-    Loads are estimated from a sample, which only chooses layouts: every row is processed either
+def choose_layout(activities: Sequence[Activity], settings: Settings) -> Layout:
+    """Whole histories if every user's fits a task, and otherwise time slices for those that don't.
+
+    Loads are estimated from a sample, which only chooses the layout: every row is processed either
     way.
     """
-    hot, bursts, bursting, has_piles = _overloads(activities, settings)
-    ordinary = UserGroup(WholeHistories(), frozenset(hot))
-    if not hot:
-        return [ordinary]
-    logger.info("slicing hot users by time: %d buckets, %d bursts", len(hot), len(bursts))
-    sliced = TimeSlices(settings.period, tuple(bursts), tuple(bursting), merge_copies=has_piles)
-    return [ordinary, UserGroup(sliced, ordinary.buckets, inside=True)]
+    found = _overloads(activities, settings)
+    if not found.hot:
+        return WholeHistories()
+    logger.info("slicing hot users by time: %d buckets", len(found.hot))
+    piles = None
+    if found.piles:
+        piles = Piles(tuple(found.piles), parts=_parts_for(found.tallest_pile, settings))
+    return TimeSlices(
+        settings.period,
+        bursts=tuple(found.bursts),
+        bursting=tuple(found.bursting),
+        merge_copies=bool(piles),
+        hot=tuple(found.hot),
+        stray_times=tuple(found.stray_times),
+        busy_eras=tuple(found.busy_eras),
+        piles=piles,
+    )
+
+
+@scratch_scope()
+def with_page_parts(layout: Layout, views: DataFrame | None, settings: Settings) -> Layout:
+    """Choose the pages at which overloaded seconds are parted. Without any, nothing is read."""
+    if views is None or not isinstance(layout, TimeSlices) or not layout.piles:
+        return layout
+    theirs = views.where(among(user_bucket(layouts.BURST_BUCKETS), layout.bursting))
+    piled = theirs.where(among("event_time", layout.piles.seconds))
+    pages = materialize(piled.select(*PAGE).distinct())
+    step = _SAMPLED_PAGES_PER_PART
+    sample = pages.orderBy(F.xxhash64(*PAGE)).take(step * _parts_for(pages.count(), settings))
+    splitters = tuple(sorted(map(tuple, sample))[step::step])
+    return replace(layout, piles=replace(layout.piles, pages=splitters))
+
+
+def _parts_for(load: float, settings: Settings) -> int:
+    per_part = max(settings.max_user_rows / 2, _MIN_PART_LOAD)
+    return min(math.ceil(load / per_part), layouts.MAX_PARTS)
 
 
 def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
-    """Where a user's whole history, one time slice or one second exceeds `max_user_rows`.
+    """Where a user's load exceeds `max_user_rows`, in the terms of `TimeSlices`.
 
-    `hot` lists the buckets of all such users, `bursts` the overloaded slices and `bursting` the
-    buckets of their users. `has_piles` tells whether a single second is overloaded.
+    Loads are summed over a user's whole history, its stray part, each era, slice and second.
     """
     limit = settings.max_user_rows
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
@@ -98,20 +100,35 @@ def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
         )
         for each in activities
     ]
-    spans = "stack(3, 'history', NULL, 'slice', time_slice, 'second', time) AS (span, start)"
+    earliest, latest = layouts.usual_times(settings.period)
+    spans = f"""stack(
+        5, 'history', 0L, 'stray', if(time BETWEEN {earliest} AND {latest}, NULL, 0L),
+        'era', era, 'slice', time_slice, 'second', time
+    ) AS (span, start)"""
+    time = clamp(F.col("time"), midnight(date.min), midnight(date.max))
+    starts = {"era": round_down(time, layouts.ERA_S), "time_slice": round_down(time, layouts.SLICE_S)}
+
+    def of(span: str, value: str) -> str:
+        return f"if(span = '{span}', {value}, NULL)"
+
     return (
         union_all(*samples)
         .where("time IS NOT NULL")
-        .withColumn("time_slice", TimeSlices(settings.period).slice_of(F.col("time")))
-        .selectExpr("user_id", "load", spans)
+        .withColumns({**starts, "time": time})
+        .selectExpr("user_id", "load", "time", spans)
+        .where("start IS NOT NULL")
         .groupBy("user_id", "span", "start")
-        .agg(F.expr("sum(load) AS load"))
+        .agg(F.expr("sum(load) AS load"), F.expr("min(time) AS first"), F.expr("max(time) AS last"))
         .where(f"load > {limit * fraction}")
         .selectExpr(
-            f"collect_set({user_bucket(USER_BUCKETS)}) AS hot",
-            "collect_set(start) FILTER (WHERE span = 'slice') AS bursts",
-            f"collect_set({user_bucket(BURST_BUCKETS)}) FILTER (WHERE span = 'slice') AS bursting",
-            "count_if(span = 'second') > 0 AS has_piles",
+            f"collect_set({user_bucket(layouts.USER_BUCKETS)}) AS hot",
+            f"array_compact(array(min({of('stray', 'first')}), max({of('stray', 'last')}))) "
+            "AS stray_times",
+            f"collect_set({of('era', 'start')}) AS busy_eras",
+            f"collect_set({of('slice', 'start')}) AS bursts",
+            f"collect_set({of('slice', user_bucket(layouts.BURST_BUCKETS))}) AS bursting",
+            f"collect_set({of('second', 'start')}) AS piles",
+            f"max({of('second', 'load')}) / {fraction}D AS tallest_pile",
         )
         .first()
     )

@@ -60,31 +60,30 @@ def visit_overlaps(cohort: Cohort) -> DataFrame:
     """The pairs of one user's visits that can hold the same view, and the seconds they share.
 
     Two windows overlap exactly if one opens inside the other. So the opening of each window is
-    joined to the windows that hold it, like any other event.
+    joined to the windows that hold it, like any other event. Where many open in one second, the
+    layout deals them out over several tasks and repeats the windows for each.
     """
-    opens = add_seconds(F.col("visit_start"), F.lit(-cohort.settings.view_grace_s))
-    windows = cohort.visits.withColumn("opens", opens).where("opens < visit_end")
+    # Shifted by the grace period, windows open at the visits' starts, where the layout expects them.
+    grace_s = cohort.settings.view_grace_s
+    closes = add_seconds(F.col("visit_end"), F.lit(grace_s))
+    windows = cohort.visits.withColumn("closes", closes).where("visit_start < closes")
     openings = windows.selectExpr(
-        "user_id",
-        "opens AS event_time",
-        "visit_id AS later_id",
-        "visit_start AS later_start",
-        "visit_end AS later_end",
+        "user_id", "visit_start AS event_time", "visit_id AS later_id", "visit_end AS later_end"
     )
     pairs = cohort.layout.join_intervals(
         cohort.layout.place(openings),
         windows,
-        F.col("opens"),
-        F.col("visit_end"),
-        F.expr("event_time > opens OR later_id > visit_id"),
+        F.col("visit_start"),
+        F.col("closes"),
+        F.expr("event_time > visit_start OR later_id > visit_id"),
     )
-    shared_end = "least(visit_end, later_end)"
+    shared = "try_subtract(least(visit_end, later_end), event_time)"
     return pairs.selectExpr(
         "least(visit_id, later_id) AS visit_id",
         "greatest(visit_id, later_id) AS other_visit_id",
         "user_id",
-        f"try_subtract({shared_end}, event_time) AS view_overlap_s",
-        f"greatest(try_subtract({shared_end}, later_start), 0) AS click_overlap_s",
+        f"try_add({shared}, {grace_s:d}) AS view_overlap_s",
+        f"greatest({shared}, 0) AS click_overlap_s",
     )
 
 

@@ -3,7 +3,8 @@
 Nearly everything in the analysis happens within one user's history. For ordinary users the
 cheapest layout is to shuffle once by user and do it all there. A crawler or a shared cookie can
 hold a large share of the log, though, so the histories of such users are cut into time slices.
-Both layouts offer the same operations and give the same results; `hot_users` chooses between them.
+Both layouts offer the same operations, read each log once and give the same results; `hot_users`
+chooses between them.
 """
 
 from __future__ import annotations
@@ -11,20 +12,32 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.config import Period
-from pageworth.functions.times import round_down
+from pageworth.functions.times import clamp, midnight, round_down
+from pageworth.operators.cleaning import PAGE
 from pageworth.operators.sequences import Sequences
 from pageworth.runtime import among, shared_shuffle, task_count
+from pageworth.sources.literals import literal_rows
 
 Aggregate = Callable[[str], Column]
 
 SLICE_S = 300
+ERA_S = SLICE_S * 2**12
+# A second can be cut into this many parts for its views, and as many for its other rows.
+MAX_PARTS = 512
+
+USER_BUCKETS = 2**20
 BURST_BUCKETS = 2**12
+# A longer list of buckets would slow down planning, so it is joined as a table instead.
+MAX_BUCKETS_IN_FILTER = 1000
+
+# The one slice of a user who isn't hot.
+UNSLICED = -(2**62)
 
 _PERIOD_MARGIN = timedelta(days=7)
 _COPIES_PER_TASK = 100_000
@@ -112,30 +125,65 @@ class WholeHistories(Layout):
         return intervals
 
 
+@dataclass(frozen=True)
+class Piles:
+    """The `seconds` in which one user has more distinct rows than a task should take.
+
+    Their views are parted in page order, at the `pages`. Other rows follow in `parts` hash buckets.
+    """
+
+    seconds: tuple[int, ...]
+    pages: tuple[tuple[int, str], ...] = ()
+    parts: int = 1
+
+    @property
+    def count(self) -> int:
+        return len(self.pages) + 1 + self.parts
+
+    def part_of(self, columns: Sequence[str]) -> Column:
+        hashed = len(self.pages) + 1 + F.pmod(F.xxhash64(*columns), F.lit(self.parts))
+        if "page_type" not in columns:
+            return hashed
+        return F.when(F.isnull("page_type"), hashed).otherwise(self._search(0, len(self.pages)))
+
+    def _search(self, low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        page = F.struct(*(F.lit(part).alias(name) for name, part in zip(PAGE, self.pages[middle])))
+        earlier = F.when(F.struct(*PAGE) < page, self._search(low, middle))
+        return earlier.otherwise(self._search(middle + 1, high))
+
+
 @dataclass(frozen=True)
 class TimeSlices(Layout):
-    """A user's rows are partitioned by slices of `SLICE_S` seconds.
+    """A hot user's rows are partitioned by slices of `SLICE_S` seconds, and others' not at all.
 
     Attributes:
         period: times far outside it share its outermost slices. That bounds the number of slices
             however wrong a clock or a duration is.
         bursts: the starts of the slices that are cut further, into single seconds.
         bursting: the users whose slices are so cut, by their bucket out of `BURST_BUCKETS`.
-            `None` stands for all users.
+            `None` stands for all hot users.
         merge_copies: count repeated rows before they are shuffled, as no slice can part them.
+        hot: the hot users, by their bucket out of `USER_BUCKETS`. `None` stands for all users.
+        stray_times: where too many times lie outside the period, slices reach as far as these.
+            They are `ERA_S` long there.
+        busy_eras: the starts of those long slices that are cut into ordinary ones.
+        piles: the seconds of bursts that are cut further still.
     """
 
     period: Period
     bursts: tuple[int, ...] = ()
     bursting: tuple[int, ...] | None = None
     merge_copies: bool = False
+    hot: tuple[int, ...] | None = None
+    stray_times: tuple[int, ...] = ()
+    busy_eras: tuple[int, ...] = ()
+    piles: Piles | None = None
 
     keys = ("user_id", "time_slice")
 
-    def slice_of(self, time: Column) -> Column:
-        """The start of the slice that holds `time`, before bursts are cut."""
-        return round_down(self._clamp(time), SLICE_S)
-
     def place(self, rows: DataFrame, **merges: Aggregate) -> DataFrame:
         if self.merge_copies:
             rows = rows.groupBy(*(name for name in rows.columns if name not in merges)).agg(
@@ -144,11 +192,14 @@ class TimeSlices(Layout):
             )
         else:
             rows = rows.withColumn("copies", F.expr("1L"))
-        time, time_slice = F.col("event_time"), F.col("time_slice")
-        rows = rows.withColumn("time_slice", self.slice_of(time))
-        if self.bursts:
-            time_slice = F.when(self._is_burst, self._clamp(time)).otherwise(time_slice)
-        return shared_shuffle(rows.withColumn("time_slice", time_slice), self.keys)
+        time, part = self._clamp(F.col("event_time")), F.lit(0)
+        if self.piles:
+            part = F.when(self._is_pile, self.piles.part_of(rows.columns)).otherwise(part)
+        rows = self._for_hot_users(rows, "time_slice", round_down(time, self._longest))
+        for is_cut, _, step in self._cuts:
+            finer = F.when(is_cut, round_down(time, step)).otherwise(F.col("time_slice"))
+            rows = rows.withColumn("time_slice", finer)
+        return self._shuffled(rows.withColumn("_part", part))
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         if not self.merge_copies:
@@ -166,34 +217,79 @@ class TimeSlices(Layout):
         self, within: Sequence[str], order: Sequence[str], descending: bool = False
     ) -> Sequences:
         return Sequences(
-            ["user_id", *within], ["event_time", *order], descending, "time_slice", self.keys
+            ["user_id", *within],
+            ["event_time", *order],
+            descending,
+            slice="time_slice",
+            partitioned_by=self.keys,
+            sliced=f"time_slice != {UNSLICED}",
+            tied_slices=f"floor(time_slice / {2 * MAX_PARTS})" if self.piles and not order else None,
         )
 
     def spread(self, intervals: DataFrame, start: Column, end: Column) -> DataFrame:
-        first, last = self._clamp(start), self._clamp(end)
+        first, last, opens = self._clamp(start), self._clamp(end), F.col("time_slice")
         # An empty interval holds no row, but keeps one slice for the sake of a right join.
         last = F.when(start < end, last).otherwise(first)
-        covered = F.sequence(round_down(first, SLICE_S), last, F.lit(SLICE_S))
-        spread = intervals.withColumn("time_slice", F.explode(covered))
-        if self.bursts:
-            opens = F.col("time_slice")
-            seconds = F.sequence(F.greatest(first, opens), F.least(last, opens + (SLICE_S - 1)))
-            finer = F.when(self._is_burst, seconds).otherwise(F.array(opens))
+        covered = F.sequence(round_down(first, self._longest), last, F.lit(self._longest))
+        spread = self._for_hot_users(intervals, "time_slice", covered)
+        spread = spread.withColumn("time_slice", F.explode_outer("time_slice"))
+        for is_cut, length, step in self._cuts:
+            ends = F.greatest(round_down(first, step), opens), F.least(last, opens + (length - 1))
+            finer = F.when(is_cut, F.sequence(*ends, F.lit(step))).otherwise(F.array(opens))
             spread = spread.withColumn("time_slice", F.explode(finer))
-        return shared_shuffle(spread, self.keys)
+        part = F.lit(0)
+        if self.piles:
+            last_part = F.when(self._is_pile, self.piles.count - 1).otherwise(0)
+            part = F.explode(F.sequence(part, last_part))
+        return self._shuffled(spread.withColumn("_part", part))
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """Partition by one number that rises with a slice's start and then with its part."""
+        number = F.expr(f"coalesce(time_slice * {2 * MAX_PARTS} + _part, {UNSLICED})")
+        return shared_shuffle(rows.withColumn("time_slice", number).drop("_part"), self.keys)
+
+    def _for_hot_users(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add a column that is null for all other users."""
+        if self.hot is None:
+            return rows.withColumn(name, value)
+        bucket = user_bucket(USER_BUCKETS)
+        if len(self.hot) <= MAX_BUCKETS_IN_FILTER:
+            return rows.withColumn(name, F.when(among(bucket, self.hot), value))
+        table = literal_rows(rows.sparkSession, list(zip(self.hot)), "_bucket bigint")
+        marked = rows.join(F.broadcast(table), F.expr(f"{bucket} = _bucket"), "left")
+        return marked.withColumn(name, F.when(F.isnotnull("_bucket"), value)).drop("_bucket")
+
+    @property
+    def _longest(self) -> int:
+        return ERA_S if self.stray_times else SLICE_S
+
+    @property
+    def _cuts(self) -> list[tuple[Column, int, int]]:
+        """From coarse to fine: which slices are cut, their length, and that of their pieces."""
+        cuts = []
+        if self.stray_times:
+            earliest, latest = usual_times(self.period)
+            eras = {*range(earliest - earliest % ERA_S, latest + 1, ERA_S), *self.busy_eras}
+            cuts.append((among("time_slice", eras), ERA_S, SLICE_S))
+        if self.bursts:
+            cuts.append((among("time_slice", self.bursts) & self._is_bursting, SLICE_S, 1))
+        return cuts
+
+    @property
+    def _is_pile(self) -> Column:
+        return among("time_slice", self.piles.seconds) & self._is_bursting
 
     @property
-    def _is_burst(self) -> Column:
-        listed = among("time_slice", self.bursts)
+    def _is_bursting(self) -> Column:
         if self.bursting is None:
-            return listed
-        return listed & among(user_bucket(BURST_BUCKETS), self.bursting)
+            return F.lit(True)
+        return among(user_bucket(BURST_BUCKETS), self.bursting)
 
     def _clamp(self, time: Column) -> Column:
-        earliest = _midnight(self.period.first_day - _PERIOD_MARGIN)
-        latest = _midnight(self.period.last_day + _PERIOD_MARGIN)
-        return F.least(F.greatest(time, F.lit(earliest)), F.lit(latest))
+        reach = [*usual_times(self.period), *self.stray_times]
+        return clamp(time, min(reach), max(reach))
 
 
-def _midnight(day: date) -> int:
-    return (day - date(1970, 1, 1)).days * 86_400
+def usual_times(period: Period) -> tuple[int, int]:
+    """The epoch seconds between which rows of the period lie, unless a clock is wrong."""
+    return midnight(period.first_day - _PERIOD_MARGIN), midnight(period.last_day + _PERIOD_MARGIN)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pageworth.runtime import union_all
@@ -65,6 +65,8 @@ class Sequences:
             holds more of a group than one slice, or one row per slice.
         partitioned_by: the columns that rows are already partitioned by, if any; `slice` must be
             among them. Only the seed rows are then shuffled.
+        sliced: a condition that is false for groups known to be one slice, which need no seeds.
+        tied_slices: an expression on `slice` that is equal for slices whose rows all tie in order.
     """
 
     keys: Sequence[str]
@@ -72,13 +74,15 @@ class Sequences:
     descending: bool = False
     slice: str | None = None
     partitioned_by: Sequence[str] = ()
+    sliced: str = "true"
+    tied_slices: str | None = None
 
     def previous(self, rows: DataFrame, **sources: str) -> DataFrame:
         """Add, under each given name, that column of the row before; null in a group's first."""
         if self.slice:
             last = F.min if self.descending else F.max
             carried = F.struct(*dict.fromkeys([*self.order, *sources.values()]))
-            ends = rows.groupBy(*self._slice_keys).agg(last(carried).alias("row"))
+            ends = self._slices(rows).agg(last(carried).alias("row"))
             seeds = ends.withColumn("row", F.lag("row").over(self._across_slices()))
             seeds = seeds.where("row IS NOT NULL").select(*self._slice_keys, "row.*")
             rows = self._with_seeds(rows, seeds)
@@ -106,12 +110,12 @@ class Sequences:
 
     def _fold_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Each slice's seeds: one for the slices before it and, if needed, one for those after."""
-        totals = rows.groupBy(*self._slice_keys).agg(
+        totals = self._slices(rows).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
 
-        def seed(names: Collection[str], reverse: bool) -> Column:
-            others = _frame(self._across_slices(reverse), Reach.BEFORE)
+        def seed(names: Collection[str], reverse: bool, *within: Column) -> Column:
+            others = _frame(self._across_slices(reverse, *within), Reach.BEFORE)
             carried = {name: folds[name].aggregate(name).over(others) for name in names}
             return F.struct(*(carried.get(name, F.lit(None)).alias(name) for name in folds))
 
@@ -119,6 +123,9 @@ class Sequences:
         whole = [name for name, fold in folds.items() if fold.reach is Reach.OVERALL]
         if whole:
             seeds.append(seed(whole, reverse=True))
+        with_ties = [name for name, fold in folds.items() if fold.reach is Reach.SO_FAR]
+        if with_ties and self.tied_slices:
+            seeds.append(seed(with_ties, True, F.expr(self.tied_slices)))
         totals = totals.withColumn("seeds", F.array(*seeds))
         return totals.select(*self._slice_keys, F.inline("seeds"))
 
@@ -126,14 +133,17 @@ class Sequences:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, self.slice] if self.slice else list(self.keys)
 
+    def _slices(self, rows: DataFrame) -> GroupedData:
+        return rows.where(self.sliced).groupBy(*self._slice_keys)
+
     def _within_slice(self) -> WindowSpec:
         order = [F.desc(name) for name in self.order] if self.descending else list(self.order)
         seed_first = [F.desc(_SEED)] if self.slice else []
         return Window.partitionBy(*self._slice_keys).orderBy(*seed_first, *order)
 
-    def _across_slices(self, reverse: bool = False) -> WindowSpec:
+    def _across_slices(self, reverse: bool = False, *within: Column) -> WindowSpec:
         direction = F.desc if self.descending != reverse else F.asc
-        return Window.partitionBy(*self.keys).orderBy(direction(self.slice))
+        return Window.partitionBy(*self.keys, *within).orderBy(direction(self.slice))
 
     def _with_seeds(self, rows: DataFrame, seeds: DataFrame) -> DataFrame:
         seeds = seeds.withColumn(_SEED, F.lit(True))

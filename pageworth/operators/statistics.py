@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
+from pageworth.operators.attribution import visit_values
 from pageworth.operators.cleaning import PAGE
+from pageworth.operators.clickstream import Cohort
 from pageworth.operators.lookups import look_up
+from pageworth.operators.quantiles import value_band
+from pageworth.operators.sequences import Sequences, so_far
 
 # A smaller standard deviation is rounding noise around a constant.
 SD_NOISE = 1e-9
 
-# More numbers than this may not fit the 2 GB that Spark allows a line of text.
-MAX_SAMPLES_PER_ROW = 80_000_000
-
 
 def without_noise(sd: Column) -> Column:
     return F.when(sd < SD_NOISE, 0.0).otherwise(sd)
@@ -28,17 +29,24 @@ def sample_sd(value: Column | str) -> Column:
 
 
 def value_stats(
-    values: DataFrame, keys: Sequence[str] = PAGE, value: str = "visit_value"
+    values: DataFrame, keys: Sequence[str] = PAGE, value: str = "visit_value", **more: Column
 ) -> DataFrame:
-    """`mean_value`, `n`, `n_positive` and `sd` per group. Every row weighs the same."""
+    """`mean_value`, `n`, `n_positive`, `sd` and any `more` per group. Rows weigh the same."""
     return values.groupBy(*keys).agg(
         F.avg(value).alias("mean_value"),
         F.expr("count(*) AS n"),
         F.count_if(F.col(value) > 0).alias("n_positive"),
         sample_sd(value).alias("sd"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 
+def stats_with_times(cohort: Cohort) -> DataFrame:
+    """`value_stats` per page, with the `first_time` and `last_time` of the views behind them."""
+    values = visit_values(cohort, first_time=F.min("event_time"), last_time=F.max("event_time"))
+    return value_stats(values, first_time=F.min("first_time"), last_time=F.max("last_time"))
+
+
 def pool_stats(parts: DataFrame, keys: Sequence[str] = PAGE) -> DataFrame:
     """Combine the `value_stats` of disjoint parts, such as days, into those of whole groups.
 
@@ -74,18 +82,24 @@ def user_totals(values: DataFrame) -> DataFrame:
     )
 
 
-def sorted_samples(values: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add `samples` to the stored `pages`: all of the page's visit values in ascending order.
+def sample_parts(values: DataFrame, pages: DataFrame, part_size: int) -> DataFrame:
+    """All visit values of the stored `pages` in ascending order, `part_size` to a row.
 
-    Equal values, such as the many zeros, travel as one count and are repeated only at the end.
-    A page that is too large for one row is an error; its values are never cut short.
+    The columns are the page, `part`, counted from 0, and `samples`. Equal values, such as the many
+    zeros, travel as one count, and others are ranked in narrow bands, so no task holds a page.
     """
-    if page := pages.where(F.col("n") > MAX_SAMPLES_PER_ROW).first():
-        raise ValueError(f"too many values for one row, use visit_page_values instead: {page}")
+    if part_size < 1:
+        raise ValueError(f"part_size must be at least 1, not {part_size}")
     counted = look_up(values, pages.select(*PAGE), PAGE).groupBy(*PAGE, "visit_value").count()
-    runs = "sort_array(collect_list(struct(visit_value, count)))"
-    samples = f"flatten(transform({runs}, run -> array_repeat(run.visit_value, int(run.count))))"
-    return pages.join(counted.groupBy(*PAGE).agg(F.expr(samples).alias("samples")), list(PAGE))
+    banded = counted.withColumn("band", value_band(F.col("visit_value")))
+    ranked = Sequences(PAGE, ["visit_value"], slice="band").fold(banded, end=so_far(F.sum, "count"))
+    size = f"{part_size:d}L"
+    parts = f"explode(sequence((end - count) DIV {size}, (end - 1) DIV {size}))"
+    copies = f"int(least(end, (part + 1) * {size}) - greatest(end - count, part * {size}))"
+    runs = f"sort_array(collect_list(struct(visit_value, {copies} AS copies)))"
+    samples = f"flatten(transform({runs}, run -> array_repeat(run.visit_value, run.copies)))"
+    in_parts = ranked.withColumn("part", F.expr(parts)).groupBy(*PAGE, "part")
+    return in_parts.agg(F.expr(samples).alias("samples"))
 
 
 def shrink_means(stats: DataFrame, family: str = "page_type") -> DataFrame:

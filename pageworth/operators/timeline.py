@@ -44,9 +44,10 @@ def with_previous_page(
     )
 
 
-def each_view(cohort: Cohort, columns: Sequence[str]) -> DataFrame:
-    """Exactly one row per logged view, with `columns` and its user's previous page."""
-    placed = cohort.layout.place(cohort.views.select("user_id", "event_time", *PAGE, *columns))
+def each_view(cohort: Cohort, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Exactly one row per view, with `columns` and the previous page per user and `within`."""
+    views = cohort.views.select("user_id", "event_time", *PAGE, *columns, *within)
+    placed = cohort.layout.place(views)
     # Of the copies that a row stands for, all but the first follow their own page.
     first_and_rest = F.expr(
         """array(
@@ -54,7 +55,7 @@ def each_view(cohort: Cohort, columns: Sequence[str]) -> DataFrame:
             struct(copies - 1 AS copies, page_type AS prev_page_type, page_id AS prev_page_id)
         )"""
     )
-    views = with_previous_page(cohort, placed, ties=columns).select(
+    views = with_previous_page(cohort, placed, within, ties=columns).select(
         *placed.drop("copies").columns, F.inline(first_and_rest)
     )
     return cohort.layout.unfold(views.where("copies > 0"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.functions.urls import site_section
-from pageworth.operators.cleaning import PAGE, first_broken_rule, valid_rows, with_page
+from pageworth.operators.cleaning import PAGE, event_time, first_broken_rule, valid_rows, with_page
 from pageworth.operators.clickstream import Clickstream, clean_logs
 from pageworth.operators.timeline import PAGE_CHANGED, each_view, kept_views
 from pageworth.runtime import concurrently, materialize, output_folder, union_all
@@ -53,14 +54,16 @@ def cleaning_audit(
     )
 
 
-def log_delivery_profile(spark: SparkSession, location: str) -> DataFrame:
+def log_delivery_profile(
+    spark: SparkSession, location: str, source_tz: str = DEFAULTS.source_tz
+) -> DataFrame:
     """Late and repeated rows per event log and day, before any cleaning.
 
     The report counts a repeated click twice, and misses a row that is filed after the period.
     `repeated_rows` counts the exact copies beyond the first. A row is late if it was filed under a
     day after its own.
     """
-    lateness = days_late(F.col("day"), F.col("eventtime")).alias("days_late")
+    lateness = days_late(F.col("day"), F.col("eventtime"), source_tz).alias("days_late")
     distinct_rows = [
         rows.where("day IS NOT NULL")
         .groupBy(*rows.columns)
@@ -135,13 +138,15 @@ def heavy_users(
 
 
 def _rejected_rows(log: str, rows: DataFrame, settings: Settings) -> DataFrame:
-    """The raw rows that do not count, with their `outcome`."""
-    outcome = first_broken_rule(log, settings)
+    """The raw rows that do not count, with their `outcome`. Each URL is classified once."""
+    judged = rows.withColumn("outcome", first_broken_rule(log, settings))
+    invalid = judged.where("outcome IS NOT NULL")
     if log != "page_views":
-        return rows.withColumn("outcome", outcome).where("outcome IS NOT NULL")
-    outcome = F.coalesce(outcome, F.expr("if(page_type IS NULL, 'no_page', NULL)"))
-    invalid = with_page(rows, settings).withColumn("outcome", outcome).where("outcome IS NOT NULL")
-    raw = ["request", "eventtime", "day", "hour", "status"]
-    views = Clickstream.from_logs({log: rows}, settings).per_user(partial(each_view, columns=raw))
-    reloads = views.where(f"NOT ({PAGE_CHANGED})").withColumn("outcome", F.lit("reload"))
-    return union_all(invalid, reloads).select(*rows.columns, "outcome")
+        return invalid
+    valid = valid_rows(rows, log, settings).select("*", event_time(settings))
+    requests = with_page(valid, settings).withColumn("has_page", F.isnotnull("page_type"))
+    cohort = replace(Clickstream.from_logs({log: rows}, settings), views=requests)
+    views = each_view(cohort, ["request", "eventtime", "day", "hour", "status"], ["has_page"])
+    outcome = f"CASE WHEN NOT has_page THEN 'no_page' WHEN NOT ({PAGE_CHANGED}) THEN 'reload' END"
+    dropped = views.withColumn("outcome", F.expr(outcome)).where("outcome IS NOT NULL")
+    return union_all(invalid, dropped).select(*rows.columns, "outcome")

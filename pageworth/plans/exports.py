@@ -12,9 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageworth.config import DEFAULTS, Settings
+from pageworth import filesystem
+from pageworth.config import DEFAULTS, REPORT_DEFAULTS, Settings
 from pageworth.operators.bootstrap import with_list_interval
 from pageworth.operators.cleaning import PAGE
+from pageworth.operators.lookups import broadcast_if_small
 from pageworth.operators.records import (
     LIST_FIELDS,
     REPORT_FIELDS,
@@ -45,19 +47,31 @@ def read_sample_file(spark: SparkSession, location: str, output: str | None = No
     return parsed.records.drop("line_id")
 
 
+def read_page_samples(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that `export_page_samples` wrote to the output folder `location`, under true ids."""
+    rows = read_sample_file(spark, filesystem.join(location, "samples"))
+    aliases = spark.read.parquet(filesystem.join(location, "page_ids")).toDF("page_id", "true_id")
+    restored = rows.join(broadcast_if_small(aliases), "page_id", "left")
+    return restored.withColumn("page_id", F.coalesce("true_id", "page_id")).select(rows.columns)
+
+
 def bootstrap_sample_file(
-    spark: SparkSession, location: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    settings: Settings = REPORT_DEFAULTS,
 ) -> DataFrame:
     """Turn each exported line of page samples into a report line with a bootstrap interval.
 
     The report lines go to `output/report`, and lines with too few fields to `output/rejected`.
     """
+    folder = output_folder(spark, output, "report")
     parsed = parse_tsv(read_lines(spark, location, "sample_lines"), _SAMPLE_AS_WRITTEN)
     intervals = with_list_interval(parsed.records, "samples", settings.resampling)
     report, _ = concurrently(
         spark, partial(materialize, intervals), partial(_set_aside, parsed, output)
     )
-    write_tsv(report.drop("line_id"), output_folder(spark, output, "report"))
+    write_tsv(report.drop("line_id"), folder)
     return report
 
 
@@ -122,13 +136,14 @@ def reliable_pages(
     For CSV files from another tool, `columns` gives the names that their header has for
     page_type, page_id, mean_value, n, n_positive and sd.
     """
+    folder = output_folder(spark, output, "reliable_pages")
     if columns:
         stats = read_named_columns(spark, location, STATS_FIELDS, columns)
     else:
         stats = _parse_stats(spark, location, numbered=False).records
     tested = with_precision_test(stats, settings.precision)
     reliable = materialize(tested.where("reliable").select(*STATS_FIELDS, "p_value"))
-    write_csv(reliable, output_folder(spark, output, "reliable_pages"))
+    write_csv(reliable, folder)
     return reliable
 
 

@@ -6,7 +6,6 @@ losing or doubling rows. Without a store it starts afresh in a scratch folder.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -19,9 +18,17 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
-from pageworth.operators.lookups import narrowed
-from pageworth.runtime import concurrently, scratch_folder, union_all
-from pageworth.sources.logs import EVENT_LOGS, Logs, log_path, read_logs, user_column
+from pageworth.operators.lookups import look_up, narrowed
+from pageworth.runtime import concurrently, materialize, scratch_folder, scratch_scope, union_all
+from pageworth.sources.logs import (
+    ALL_LOGS,
+    EVENT_LOGS,
+    Logs,
+    log_path,
+    read_logs,
+    read_raw_log,
+    user_column,
+)
 from pageworth.sources.sinks import replace_partitions
 from pageworth.sources.tables import DELETED
 
@@ -38,26 +45,35 @@ def load_logs_by_day(
 
     `store` then serves as the log location of any other job. The days found in `location`, or only
     the given `days`, replace the same days in the store; other days stay. Rows without a day go to
-    `store/undated`, filed by the location that they came from.
+    `store/undated`, under a checksum of the file that they came in. So a file that is loaded again
+    replaces its own undated rows, and no other file's.
     """
     store = store or scratch_folder(spark)
     if filesystem.join(store) == filesystem.join(location):
         raise ValueError("the logs cannot be loaded into the folder that they are read from")
-    delivery = hashlib.sha256(filesystem.join(location).encode()).hexdigest()[:16]
+    day = F.col("day").try_cast("date")
 
     def load(log: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("day", day)
         dated = rows.where(F.col("day").isin(*days) if days else "day IS NOT NULL")
         # Rebalancing gives a small day one file, and splits a large day among many tasks.
         replace_partitions(dated.hint("rebalance", "day"), log_path(store, log), "day")
         stored = spark.read.schema(rows.schema).parquet(log_path(store, log))
-        user = f"nullif({user_column(log)}, '') AS user_id"
+        user = f"nullif(string({user_column(log)}), '') AS user_id"
         return stored.selectExpr(f"'{log}' AS log", "day", user)
 
+    @scratch_scope()
     def set_aside(log: str, rows: DataFrame) -> None:
-        undated = rows.where("day IS NULL").withColumn("delivery", F.lit(f"from-{delivery}"))
-        replace_partitions(undated, log_path(filesystem.join(store, "undated"), log), "delivery")
-
-    logs = read_logs(spark, location)
+        content = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(20)")
+        rows = rows.select("*", F.input_file_name().alias("_file"), content.alias("_content"))
+        checksum = F.concat_ws("_", F.lit("rows"), F.count("*"), F.sum("_content"))
+        files = materialize(rows.groupBy("_file").agg(checksum.alias("_delivery")))
+        undated = look_up(materialize(rows.where(day.isNull()).drop("_content")), files, ["_file"])
+        folder = log_path(filesystem.join(store, "undated"), log)
+        replace_partitions(undated.drop("_file"), folder, "_delivery")
+
+    readers = [partial(read_raw_log, spark, location, log) for log in ALL_LOGS]
+    logs = dict(zip(ALL_LOGS, concurrently(spark, *readers)))
     steps = [partial(step, log, rows) for step in (load, set_aside) for log, rows in logs.items()]
     stored = concurrently(spark, *steps)[: len(logs)]
     return (
@@ -104,23 +120,32 @@ def late_row_backfill(
 ) -> DataFrame:
     """Merge the views and clicks that were filed late into stored visit values; list the changes.
 
+    A new store first gets the values without the late rows. Each later run takes in whatever rows
+    `location` has gained, and lists only what those change; without any it changes nothing.
+
     A late view can also remove a value, by turning a view that was kept into a reload.
     """
     values = VisitValues(spark, open_store(spark, store, "backfill", settings), settings)
     logs = read_logs(spark, location, settings=settings)
-    is_late = days_late(F.col("day"), F.col("eventtime")) > 0
-    punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}
-    late = {log: logs[log].where(is_late) for log in EVENT_LOGS}
-    values.take_in(history_rows(punctual, settings), _PUNCTUAL_STEP)
-    values.take_in(history_rows(late, settings), _LATE_STEP)
+    earlier = max(values.table.steps(), default=_PUNCTUAL_STEP)
+    if values.history.rows.steps():
+        _take_in_news(values, history_rows(logs, settings))
+    else:
+        is_late = days_late(F.col("day"), F.col("eventtime"), settings.source_tz) > 0
+        punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}
+        late = {log: logs[log].where(is_late) for log in EVENT_LOGS}
+        values.take_in(history_rows(punctual, settings), _PUNCTUAL_STEP)
+        values.take_in(history_rows(late, settings), _LATE_STEP)
 
     key = list(values.key)
-    old = values.table.read(_PUNCTUAL_STEP).selectExpr(*key, "visit_value AS old_value")
-    new = values.table.changes(_LATE_STEP).selectExpr(
+    steps = [step for step in values.table.steps() if step > earlier]
+    old = values.table.read(earlier, values.table.parts(*steps))
+    old = old.selectExpr(*key, "visit_value AS old_value")
+    new = values.table.changes(*steps).selectExpr(
         *key, DELETED, f"if({DELETED}, NULL, visit_value) AS new_value"
     )
     change = f"""CASE
-        WHEN {DELETED} THEN 'delete'
+        WHEN {DELETED} THEN if(old_value IS NULL, NULL, 'delete')
         WHEN old_value IS NULL THEN 'insert'
         WHEN abs(new_value - old_value) > {NOTABLE_CHANGE} THEN 'update'
     END AS change"""
@@ -128,6 +153,14 @@ def late_row_backfill(
     return compared.selectExpr(*key, change, "old_value", "new_value").where("change IS NOT NULL")
 
 
+@scratch_scope()
+def _take_in_news(values: VisitValues, rows: DataFrame) -> None:
+    values.catch_up()
+    news = materialize(values.history.not_taken_in(rows))
+    if not news.isEmpty():
+        values.take_in(news, values.history.rows.steps()[-1] + 1)
+
+
 def _take_in_days(stats: DailyPageStats, logs: Logs, newest_day: date, settings: Settings) -> None:
     """Steps are numbered by their newest day, so the store itself records which days are done."""
     step, taken_in = newest_day.toordinal(), stats.history.rows.steps()

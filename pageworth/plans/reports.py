@@ -8,15 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageworth.config import DEFAULTS, Period, Settings
+from pageworth.config import DEFAULTS, REPORT_DEFAULTS, Period, Settings
+from pageworth.functions.text import line_safe_id
 from pageworth.operators import bootstrap
 from pageworth.operators.attribution import with_later_revenue
 from pageworth.operators.cleaning import PAGE, classify_views
 from pageworth.operators.clickstream import Clickstream, Cohort
-from pageworth.operators.statistics import sorted_samples, value_stats, well_supported
+from pageworth.operators.statistics import (
+    sample_parts,
+    stats_with_times,
+    value_stats,
+    well_supported,
+)
 from pageworth.operators.timeline import TIMELINE_COLUMNS, page_timeline
 from pageworth.plans.stages import visit_page_values
-from pageworth.runtime import concurrently, materialize, output_folder
+from pageworth.runtime import concurrently, materialize, materialize_result, output_folder
 from pageworth.sources.logs import read_logs
 from pageworth.sources.sinks import write_csv, write_tsv
 
@@ -25,11 +31,16 @@ CHECK_PAGE_ID = "7340215"
 CHECK_DAY = date(2016, 11, 20)
 TRIAL_HOUR = 4
 
+SAMPLES_PER_PART = 100_000
+
 _SUMMARY = (*PAGE, "mean_value", "n", "sd")
 
 
 def page_value_report(
-    spark: SparkSession, location: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    settings: Settings = REPORT_DEFAULTS,
 ) -> DataFrame:
     """Each well-supported page's later revenue per visit, with a bootstrap interval.
 
@@ -40,13 +51,17 @@ def page_value_report(
     The rows also go to `output/report` as tab-separated lines, replacing an earlier report. They
     are computed first, so a run that fails on its input leaves the earlier report alone.
     """
-    values, pages = reported_pages(spark, location, settings)
-    replicates = bootstrap.replicate_means(
-        values, PAGE, "visit_id", "visit_value", settings.resampling, sizes=pages
-    )
-    intervals = bootstrap.percentile_interval(replicates, PAGE, settings.resampling)
-    report = materialize(pages.join(intervals, list(PAGE)).select(*_SUMMARY, *bootstrap.INTERVAL))
-    write_tsv(report, output_folder(spark, output, "report"), replace=True)
+
+    def compute() -> DataFrame:
+        values, pages = reported_pages(spark, location, settings)
+        replicates = bootstrap.replicate_means(
+            values, PAGE, "visit_id", "visit_value", settings.resampling, sizes=pages
+        )
+        intervals = bootstrap.percentile_interval(replicates, PAGE, settings.resampling)
+        return pages.join(intervals, list(PAGE)).select(*_SUMMARY, *bootstrap.INTERVAL)
+
+    report = materialize_result(spark, compute)
+    write_tsv(report, output_folder(spark, output, "report", new=False), replace=True)
     return report
 
 
@@ -75,11 +90,20 @@ def page_diagnostics(
 
     The rows also go to `output/page_stats` as CSV, the form that `reliable_pages` reads.
     """
+    folder = output_folder(spark, output, "page_stats")
     stats = materialize(page_stats(spark, location, settings))
-    write_csv(stats, output_folder(spark, output, "page_stats"))
+    write_csv(stats, folder)
     return stats
 
 
+def page_lifetimes(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Statistics of every page, with the epoch seconds of the first and last view behind them.
+
+    The times show new and retired pages, and a log whose time zone was misread.
+    """
+    return stats_with_times(Clickstream.read(spark, location, settings))
+
+
 def supported_pages(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pages of the report and their values, without the cost of the intervals."""
     return well_supported(page_stats(spark, location, settings), settings).select(*_SUMMARY)
@@ -96,17 +120,46 @@ def hour_slice_page_stats(
     return page_stats(spark, location, replace(settings, hour=hour))
 
 
+def page_sample_parts(
+    spark: SparkSession,
+    location: str,
+    part_size: int = SAMPLES_PER_PART,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """All visit values of each well-supported page, in ascending order and in rows of bounded size.
+
+    A page's `samples`, end to end in order of `part`, are complete however many visits it has.
+    """
+    return sample_parts(*reported_pages(spark, location, settings), part_size)
+
+
 def export_page_samples(
     spark: SparkSession, location: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each well-supported page with all of its visit values, for tools outside Spark.
 
     The rows also go to `output/samples` in the form that `bootstrap_sample_file` reads. That form
-    has one line per page, so a page's values must fit one row; the report has no such limit.
+    has one line per page, into which the rows of `page_sample_parts` are joined. Spark limits a row
+    to 2 GB, so a page of some hundred million visits can be had only in those parts.
+
+    The few ids that a line cannot hold are written under an alias, which `output/page_ids` lists.
+    `read_page_samples` reads both folders back.
     """
-    values, pages = reported_pages(spark, location, settings)
-    samples = materialize(sorted_samples(values, pages.select(*_SUMMARY)))
-    write_tsv(samples, output_folder(spark, output, "samples"))
+
+    def compute() -> DataFrame:
+        values, pages = reported_pages(spark, location, settings)
+        whole = F.expr("flatten(sort_array(collect_list(struct(part, samples))).samples) AS samples")
+        joined = sample_parts(values, pages, SAMPLES_PER_PART).groupBy(*PAGE).agg(whole)
+        return pages.select(*_SUMMARY).join(joined, list(PAGE))
+
+    lines, ids = (output_folder(spark, output, name) for name in ("samples", "page_ids"))
+    samples, alias = materialize_result(spark, compute), line_safe_id(F.col("page_id"))
+    aliases = samples.select(alias.alias("alias"), "page_id").where("alias != page_id").distinct()
+    concurrently(
+        spark,
+        lambda: write_tsv(samples.withColumn("page_id", alias), lines),
+        lambda: aliases.write.parquet(ids),
+    )
     return samples
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageworth.config import DEFAULTS, Settings
+from pageworth.config import DEFAULTS, REPORT_DEFAULTS, Settings
 from pageworth.operators import bootstrap, significance
 from pageworth.operators.attribution import credited_views, visit_values
 from pageworth.operators.cleaning import PAGE
@@ -37,10 +37,11 @@ def page_precision_screen(
 
     The pages that pass also go to `output/reliable_pages` as CSV.
     """
+    folder = output_folder(spark, output, "reliable_pages")
     stats = page_stats(spark, location, settings)
     tested = significance.with_precision_test(stats, settings.precision)
     screen = materialize(tested.select(*PAGE, "mean_value", "n", "sd", "p_value", "reliable"))
-    write_csv(screen.where("reliable"), output_folder(spark, output, "reliable_pages"))
+    write_csv(screen.where("reliable"), folder)
     return screen
 
 
@@ -165,7 +166,7 @@ def page_value_backtest(
 
 
 def resample_visit_values(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+    spark: SparkSession, location: str, settings: Settings = REPORT_DEFAULTS
 ) -> DataFrame:
     """One repeatable resample, with replacement, of every page's visit values.
 
@@ -176,7 +177,9 @@ def resample_visit_values(
     return bootstrap.resample(materialize(values), PAGE, "visit_id", settings.resampling)
 
 
-def replicate_means(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def replicate_means(
+    spark: SparkSession, location: str, settings: Settings = REPORT_DEFAULTS
+) -> DataFrame:
     """The whole bootstrap distribution behind each interval of the report.
 
     There is one row per reported page and `replicate`, from which other confidence levels or
@@ -195,11 +198,12 @@ def page_rank_intervals(
 
     The pages are ranked anew in every bootstrap replicate. `best_rank` and `worst_rank` bound the
     central range of a page's ranks, and `top_chance` is the share of them among the first `top`.
-    Pages are resampled independently, although they may share visits.
+    Pages are resampled at full size, and independently although they may share visits.
     """
     values, pages = reported_pages(spark, location, settings)
+    resampling = replace(settings.resampling, max_draws=None)
     replicates = bootstrap.replicate_means(
-        values, PAGE, "visit_id", "visit_value", settings.resampling, sizes=pages
+        values, PAGE, "visit_id", "visit_value", resampling, sizes=pages
     )
     observed = pages.selectExpr(*PAGE, "0 AS replicate", "mean_value AS replicate_mean")
     means = materialize(union_all(observed, replicates.drop("sample_size")))

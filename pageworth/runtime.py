@@ -53,9 +53,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    """The subfolder `name` of a job's output folder, or of a scratch folder if it has none."""
-    return filesystem.join(output or scratch_folder(spark), name)
+def output_folder(spark: SparkSession, output: str | None, name: str, new: bool = True) -> str:
+    """The subfolder `name` of a job's output folder, or of a scratch folder if it has none.
+
+    If it must be `new` and isn't, that is an error here, before the job has done any work.
+    """
+    folder = filesystem.join(output or scratch_folder(spark), name)
+    if new and filesystem.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    return folder
 
 
 def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
@@ -129,12 +135,13 @@ def shared_shuffle(rows: DataFrame, keys: Sequence[str], tasks: int | None = Non
     """Partition `rows` by `keys`, which are never null, in one shuffle that all readers share.
 
     Left alone, Spark moves each reader's own filters and choice of columns below the shuffle, and
-    so scans and shuffles the input once per reader. It moves neither through a generator, except
-    for the null checks that joins add to the keys, so those are made here for all readers alike.
+    so scans and shuffles the input once per reader. A generator stops the choice of columns, and a
+    sample that keeps every row stops the filters.
     """
     rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     shuffled = rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
-    return shuffled.select(*keys, F.inline(F.array(F.struct(*rows.drop(*keys).columns))))
+    others = F.inline(F.array(F.struct(*rows.drop(*keys).columns)))
+    return shuffled.sample(fraction=1.0, seed=0).select(*keys, others)
 
 
 def _new_folder(spark: SparkSession) -> filesystem.TemporaryFolder:

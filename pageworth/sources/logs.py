@@ -3,7 +3,8 @@
 A log location is a folder that holds `page_views.parquet`, `cpc_clicks.parquet`,
 `cpa_clicks.parquet` and `visits.parquet`. Each may be one file, a folder of files or a folder
 partitioned by `day`. The location `catalog:<database>` stands for the tables or views of those four
-names in a database of the session's catalog, whatever their format.
+names in a database of the session's catalog, whatever their format. The logs of a further `site`
+may lie beside them, with its name and an underscore before theirs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pageworth import filesystem
-from pageworth.config import Period, Settings
+from pageworth.config import DEFAULTS, Period, Settings
 from pageworth.runtime import concurrently
 
 Logs = Mapping[str, DataFrame]
@@ -117,20 +118,25 @@ def check_schema(log: str, stored: StructType, optional: Collection[str] = ()) -
 
 
 def read_log(
-    spark: SparkSession, location: str, log: str, settings: Settings | None = None
+    spark: SparkSession,
+    location: str,
+    log: str,
+    settings: Settings | None = None,
+    site: str | None = None,
 ) -> DataFrame:
     """One whole log under its declared schema, after checking what is stored.
 
     With `settings`, only the columns that they make use of must exist.
     """
     optional = ["hour"] if settings is not None and settings.hour is None else []
+    name = f"{site}_{log}" if site else log
     if in_catalog(location):
-        rows = spark.table(_table_name(location, log))
+        rows = spark.table(_table_name(location, name))
         check_schema(log, rows.schema, optional)
     else:
-        path = log_path(location, log)
+        path = log_path(location, name)
         rows = spark.read.schema(_checked_file_schema(spark, path, log, optional)).parquet(path)
-    return _as_declared(rows, log)
+    return _as_declared(rows, log, settings or DEFAULTS)
 
 
 def read_logs(
@@ -138,14 +144,29 @@ def read_logs(
     location: str,
     logs: Sequence[str] = ALL_LOGS,
     settings: Settings | None = None,
+    site: str | None = None,
 ) -> dict[str, DataFrame]:
     """Several whole logs, by name. Their files are listed and checked side by side."""
-    readers = [partial(read_log, spark, location, log, settings) for log in logs]
+    readers = [partial(read_log, spark, location, log, settings, site) for log in logs]
     return dict(zip(logs, concurrently(spark, *readers)))
 
 
+def read_raw_log(spark: SparkSession, location: str, log: str) -> DataFrame:
+    """One whole log after the same check, but with every column just as it is stored."""
+    if in_catalog(location):
+        rows = spark.table(_table_name(location, log))
+    else:
+        rows = spark.read.parquet(log_path(location, log), mergeSchema=True)
+    check_schema(log, rows.schema)
+    return rows
+
+
 def stream_log(
-    spark: SparkSession, location: str, log: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    log: str,
+    files_per_batch: int | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One log as a stream of arriving files, under its declared schema.
 
@@ -158,7 +179,7 @@ def stream_log(
     if in_catalog(location):
         rows = reader.table(_table_name(location, log))
         check_schema(log, rows.schema, optional=["hour"])
-        return _as_declared(rows, log)
+        return _as_declared(rows, log, settings)
 
     path, schema = log_path(location, log), ddl(LOG_COLUMNS[log])
     is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
@@ -167,7 +188,7 @@ def stream_log(
     if is_file:
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
         path = filesystem.join(filesystem.escape_glob(location), f"{{{log}.parquet}}")
-    return _as_declared(reader.schema(schema).parquet(path), log)
+    return _as_declared(reader.schema(schema).parquet(path), log, settings)
 
 
 def in_period(log: str, period: Period) -> str:
@@ -196,14 +217,16 @@ def _checked_file_schema(spark: SparkSession, path: str, log: str, optional: Seq
     return ddl(columns)
 
 
-def _as_declared(rows: DataFrame, log: str) -> DataFrame:
-    """Exactly the declared columns and types. A zoned timestamp gives its wall clock in UTC."""
+def _as_declared(rows: DataFrame, log: str, settings: Settings) -> DataFrame:
+    """Exactly the declared columns and types, except that an instant stays a zoned timestamp."""
     found = _type_names(rows.schema)
 
     def column(name: str, declared: str) -> str:
         if found.get(name) == declared:
             return name
         if found.get(name) == "timestamp":
+            if settings.zoned_times == "instant":
+                return name
             epoch = "TIMESTAMP_NTZ '1970-01-01'"
             return f"timestampadd(MICROSECOND, unix_micros({name}), {epoch}) AS {name}"
         return f"try_cast({name if name in found else 'NULL'} AS {declared}) AS {name}"

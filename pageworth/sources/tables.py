@@ -8,8 +8,10 @@ rewritten or removed, so readers never see half a step and a repeated step is si
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,17 +23,26 @@ from pageworth.sources.logs import ddl
 DELETED = "_deleted"
 
 _STEP = "_step"
+_PART = ("_span", "_bucket")
 
 logger = logging.getLogger(__name__)
 
 
+class Part(NamedTuple):
+    """One partition of a stored table: the number of a run of days, and a hash bucket."""
+
+    span: int
+    bucket: int
+
+
 class StoredTable:
     """The table at `path` as it was when opened, plus what is written through this object.
 
-    With a `key`, later rows replace or delete earlier ones; without, rows only accumulate. After
-    `snapshot_every` steps the whole table is written out, which bounds the work of a read. Each
-    file is `sorted_by` a time column, so that a filter on it skips the older rows unread. A table
-    has one writer at a time.
+    With a `key`, later rows replace or delete earlier ones; without, rows only accumulate. The SQL
+    expressions `span` and `bucket` choose a row's `Part`. They must have few values, and never
+    change for a key. A read can be limited to some parts, and a part that `snapshot_every` steps
+    have changed is written out whole, which bounds the work of reading it. Each file is `sorted_by`
+    a time column, so that a filter on it skips older rows unread. A table has one writer at a time.
     """
 
     def __init__(
@@ -42,6 +53,8 @@ class StoredTable:
         key: Sequence[str] = (),
         snapshot_every: int | None = 16,
         sorted_by: str | None = None,
+        span: str = "0",
+        bucket: str = "0",
     ) -> None:
         self.spark = spark
         self.path = path
@@ -49,6 +62,8 @@ class StoredTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self.sorted_by = sorted_by
+        self._part = [f"bigint({span}) AS _span", f"bigint({bucket}) AS _bucket"]
+        self._listings: dict[str, dict[Part, str]] = {}
         self._changes = self._find_folders("changes")
         self._snapshots = self._find_folders("snapshot")
 
@@ -60,23 +75,38 @@ class StoredTable:
         """The steps that `source` has taken and this table has not, in order."""
         return [step for step in source.steps() if step not in self._changes]
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows after step `through`, or after the latest step."""
-        base, later = self._live_folders(through)
-        rows = self._scan(base)
-        if later:
+    def parts(self, *steps: int) -> set[Part]:
+        """The parts that these steps wrote to, or that any step did."""
+        return {part for step in steps or self._changes for part in self._list(self._changes[step])}
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """The parts to which `rows` would go."""
+        return {Part(*row) for row in rows.selectExpr(*self._part).distinct().collect()}
+
+    def parts_from(self, rows: DataFrame) -> set[Part]:
+        """The stored parts that have the bucket of one of `rows`, and its span or a later one."""
+        first = {bucket: span for span, bucket in sorted(self.parts_of(rows), reverse=True)}
+        return {part for part in self.parts() if part.span >= first.get(part.bucket, math.inf)}
+
+    def read(self, through: int | None = None, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows after step `through`, or after the latest step; of some `parts` or of all."""
+        live = self._live_folders(through)
+        chains = [live[part] for part in live if parts is None or part in parts]
+        rows = self._scan([chain[0] for chain in chains])
+        if later := [folder for chain in chains for folder in chain[1:]]:
             changes = self._scan(later)
             if self.key:
                 rows = rows.join(changes, self.key, "left_anti")
-            if self.key and len(later) > 1:
-                newest = F.max(_STEP).over(Window.partitionBy(self.key))
-                changes = changes.withColumn("_newest", newest).where(f"{_STEP} = _newest")
+            if self.key and max(map(len, chains)) > 2:
+                changes = self._newest(changes)
             rows = union_all(rows, changes)
         return rows.where(f"NOT {DELETED}").select(*self.columns)
 
-    def changes(self, *steps: int) -> DataFrame:
-        """The rows that these steps wrote, with the flag `DELETED`."""
-        return self._scan([self._changes[step] for step in steps]).drop(_STEP)
+    def changes(self, *steps: int, parts: Collection[Part] | None = None) -> DataFrame:
+        """What these steps last wrote for each key, in some `parts` or all, with `DELETED`."""
+        written = [entry for step in steps for entry in self._list(self._changes[step]).items()]
+        rows = self._scan([folder for part, folder in written if parts is None or part in parts])
+        return (self._newest(rows) if self.key and len(steps) > 1 else rows).drop(_STEP)
 
     def write(self, step: int, rows: DataFrame) -> None:
         """Upsert `rows` as `step`, deleting those flagged `DELETED`, unless that step is done."""
@@ -85,8 +115,10 @@ class StoredTable:
         if step < max(self._changes, default=0):
             raise ValueError(f"{self.path} has taken a later step and cannot go back to {step}")
         self._changes[step] = self._write_folder("changes", step, rows)
-        if self.snapshot_every and len(self._live_folders(step)[1]) >= self.snapshot_every:
-            self._snapshots[step] = self._write_folder("snapshot", step, self.read())
+        if self.snapshot_every:
+            live = self._live_folders(step)
+            if due := {part for part in self.parts(step) if len(live[part]) > self.snapshot_every}:
+                self._snapshots[step] = self._write_folder("snapshot", step, self.read(step, due))
 
     def replace(self, step: int, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs.
@@ -105,19 +137,33 @@ class StoredTable:
         )
         self.write(step, changes.selectExpr(*self.key, "_row.*", f"_new IS NULL AS {DELETED}"))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max(_STEP).over(Window.partitionBy(self.key))
+        return changes.withColumn("_newest", newest).where(f"{_STEP} = _newest").drop("_newest")
+
     def _find_folders(self, kind: str) -> dict[int, str]:
         markers = filesystem.find(self.spark, self.path, f"{kind}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("-")[-2]): folder for folder in folders}
 
-    def _live_folders(self, through: int | None) -> tuple[list[str], list[str]]:
-        """The folder that holds a whole state of the table, if any, and the steps after it."""
-        steps = [step for step in self.steps() if through is None or step <= through]
-        if not steps:
-            return [], []
-        start = max(self._snapshots.keys() & steps, default=steps[0])
-        later = [self._changes[step] for step in steps if step > start]
-        return [self._snapshots.get(start, self._changes[start])], later
+    def _list(self, folder: str) -> dict[Part, str]:
+        """The subfolder of each part in a step's folder, which never changes once it counts."""
+        if folder not in self._listings:
+            self._listings[folder] = {
+                Part(*(int(name.split("=")[1]) for name in found.split("/")[-2:])): found
+                for found in filesystem.find(self.spark, folder, "_span=*/_bucket=*")
+            }
+        return self._listings[folder]
+
+    def _live_folders(self, through: int | None) -> dict[Part, list[str]]:
+        """For each part, the folder that holds a whole state of it and those of later changes."""
+        live: dict[Part, list[str]] = {}
+        for step in (step for step in self.steps() if through is None or step <= through):
+            for part, folder in self._list(self._changes[step]).items():
+                live.setdefault(part, []).append(folder)
+            if step in self._snapshots:
+                live |= {part: [whole] for part, whole in self._list(self._snapshots[step]).items()}
+        return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self.columns, DELETED: "boolean", _STEP: "bigint"})
@@ -129,11 +175,14 @@ class StoredTable:
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()),
             DELETED if DELETED in rows.columns else f"false AS {DELETED}",
             f"{step}L AS {_STEP}",
+            *self._part,
         )
+        # Rebalancing gives a small part one file, and splits a large part among many tasks.
+        stored = stored.hint("rebalance", *_PART)
         if self.sorted_by:
-            stored = stored.sortWithinPartitions(self.sorted_by)
+            stored = stored.sortWithinPartitions(*_PART, self.sorted_by)
         folder = filesystem.join(self.path, f"{kind}-{step:010d}-{uuid.uuid4().hex}")
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder)
+        writer.partitionBy(*_PART).parquet(folder)
         logger.info("wrote %s", folder)
         return folder

@@ -47,8 +47,11 @@ class Pace:
     files_per_batch: int | None = None
     every_s: int | None = None
 
-    def read(self, spark: SparkSession, location: str, logs: Sequence[str]) -> Logs:
-        readers = [partial(stream_log, spark, location, log, self.files_per_batch) for log in logs]
+    def read(
+        self, spark: SparkSession, location: str, logs: Sequence[str], settings: Settings
+    ) -> Logs:
+        read = partial(stream_log, files_per_batch=self.files_per_batch, settings=settings)
+        readers = [partial(read, spark, location, log) for log in logs]
         return dict(zip(logs, concurrently(spark, *readers)))
 
     def run(self, writer: DataStreamWriter, store: str) -> None:
@@ -79,7 +82,8 @@ def stream_view_ingest(
     """
     store = open_store(spark, store, "stream_view_ingest", settings)
     table = filesystem.join(store, "views")
-    views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
+    logs = pace.read(spark, location, ["page_views"], settings)
+    views = classify_views(logs["page_views"], settings)
     views = views.select("user_id", "event_time", "request", *PAGE, "day")
     pace.run(views.writeStream.format("parquet").partitionBy("day").option("path", table), store)
     return (
@@ -106,7 +110,7 @@ def stream_hourly_revenue(
     """Keep clicks and revenue per clock hour up to date. A late click counts in its own hour."""
     store = open_store(spark, store, "stream_hourly_revenue", settings)
     revenue = HourlyRevenue(spark, store)
-    clicks = price_clicks(*pace.read(spark, location, CLICK_LOGS).values(), settings)
+    clicks = price_clicks(*pace.read(spark, location, CLICK_LOGS, settings).values(), settings)
     pace.run(clicks.writeStream.foreachBatch(revenue.take_in), store)
     return revenue.table.read()
 
@@ -121,7 +125,8 @@ def stream_collapse_reloads(
     """Keep the views that are no reloads, revising earlier verdicts when a view comes late."""
     store = open_store(spark, store, "stream_collapse_reloads", settings)
     kept = KeptViews(spark, store, settings)
-    rows = history_rows(pace.read(spark, location, ["page_views"]), settings, with_requests=True)
+    logs = pace.read(spark, location, ["page_views"], settings)
+    rows = history_rows(logs, settings, with_requests=True)
     pace.run(rows.writeStream.foreachBatch(kept.take_in), store)
     return kept.table.read()
 
@@ -139,7 +144,7 @@ def stream_visit_revenue(
     """
     store = open_store(spark, store, "stream_visit_revenue", settings)
     revenue = VisitRevenue(spark, store, settings)
-    rows = history_rows(pace.read(spark, location, [*CLICK_LOGS, "visits"]), settings)
+    rows = history_rows(pace.read(spark, location, [*CLICK_LOGS, "visits"], settings), settings)
     pace.run(rows.writeStream.foreachBatch(revenue.take_in), store)
     return revenue.table.read().drop("day")
 
@@ -158,7 +163,8 @@ def stream_sessions(
     """
     store = open_store(spark, store, "stream_sessions", settings)
     sessions = Sessions(spark, store, settings)
-    views = classify_views(pace.read(spark, location, ["page_views"])["page_views"], settings)
+    logs = pace.read(spark, location, ["page_views"], settings)
+    views = classify_views(logs["page_views"], settings)
     activity = views.select("user_id", "event_time")
     pace.run(activity.writeStream.foreachBatch(sessions.take_in), store)
     return sessions.table.read()
@@ -177,6 +183,6 @@ def stream_page_values(
     """
     store = open_store(spark, store, "stream_page_values", settings)
     stats = PageStats(spark, store, settings)
-    rows = history_rows(pace.read(spark, location, ALL_LOGS), settings)
+    rows = history_rows(pace.read(spark, location, ALL_LOGS, settings), settings)
     pace.run(rows.writeStream.foreachBatch(stats.take_in), store)
     return stats.pages.read()

@@ -2,11 +2,13 @@
 
 import math
 from collections import defaultdict
+from inspect import signature
 
 import numpy as np
 import pytest
 
 from pageworth import Resampling, Settings
+from pageworth.cli import jobs
 from pageworth.operators import bootstrap
 from pageworth.operators.draws import drawn_sums, draws_below
 from pageworth.plans import exports, reports, uncertainty
@@ -191,6 +193,32 @@ def test_rank_intervals_follow_the_ranks_in_each_replicate(spark, messy_site):
         assert row.top_chance == pytest.approx((own <= 3).mean())
 
 
+def test_ranks_of_large_pages_come_from_full_size_resamples(spark, monkeypatch):
+    # The means differ by six standard errors, but by only two if 50,000 of the visits are drawn.
+    visits = spark.range(800_000).selectExpr(
+        "1 AS page_type",
+        "string(id % 2) AS page_id",
+        "id AS visit_id",
+        "double(id DIV 2 % 10000 < 5000 + 67 * (id % 2)) AS visit_value",
+    )
+    monkeypatch.setattr(reports, "visit_page_values", lambda *arguments: visits)
+    settings = Settings(resampling=Resampling(replicates=400, alpha=0.001))
+    ranks = uncertainty.page_rank_intervals(spark, "unused", top=1, settings=settings)
+    assert rows_of(ranks.select("page_id", "best_rank", "worst_rank", "top_chance")) == [
+        ("0", 2, 2, 0.0),
+        ("1", 1, 1, 1.0),
+    ]
+
+
+def test_only_the_jobs_that_reproduce_the_report_limit_their_draws():
+    settings = {name: signature(job).parameters.get("settings") for name, job in jobs().items()}
+    limits = {name: each.default.resampling.max_draws for name, each in settings.items() if each}
+    assert {name: limit for name, limit in limits.items() if limit} == dict.fromkeys(
+        ["page_value_report", "bootstrap_sample_file", "replicate_means", "resample_visit_values"],
+        50_000,
+    )
+
+
 def test_user_intervals_resample_whole_users(spark, site, values_by_page):
     rows = uncertainty.user_bootstrap_intervals(spark, site, FEW_DRAWS).collect()
     assert len(rows) == len(run_definition(site, "supported_pages"))

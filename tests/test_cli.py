@@ -65,3 +65,4 @@ def test_a_jobs_help_explains_it_and_its_options(capsys):
     shown = " ".join(capsys.readouterr().out.split())
     assert "with a bootstrap interval" in shown
     assert "--replicates REPLICATES resamples per bootstrap (default: 1000)" in shown
+    assert "most draws per resample, or none (default: 50000)" in shown

@@ -8,13 +8,12 @@ from pathlib import Path
 import pytest
 
 from pageworth import Precision, Settings
-from pageworth.operators import statistics
-from pageworth.plans import exports, reports
+from pageworth.plans import exports, reports, uncertainty
 from pageworth.sources.lines import read_text_lines
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.sinks import write_tsv
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, run_definition
-from tests.made_up import write_lines
+from tests.made_up import cpc, view, visit, write_lines, write_logs
 
 FEW_VISITS = Settings(min_visits=3)
 
@@ -150,11 +149,50 @@ def test_exported_samples_read_back_exactly(spark, messy_site, tmp_path):
         assert samples == pytest.approx(sorted(by_page.get_group(tuple(page))))
 
 
-def test_a_page_too_large_for_one_line_fails_the_export(spark, messy_site, tmp_path, monkeypatch):
-    monkeypatch.setattr(statistics, "MAX_SAMPLES_PER_ROW", 10)
-    with pytest.raises(ValueError, match="too many values for one row"):
-        reports.export_page_samples(spark, messy_site, str(tmp_path), FEW_VISITS)
-    assert not (tmp_path / "samples").exists()
+@pytest.mark.parametrize("part_size", [1, 4])
+def test_tiny_parts_hold_every_value_in_order(spark, messy_site, monkeypatch, part_size):
+    values = run_definition(messy_site, "visit_page_values").to_pandas()
+    by_page = values.groupby(["page_type", "page_id"]).visit_value
+    monkeypatch.setattr(reports, "SAMPLES_PER_PART", part_size)
+    exported = reports.export_page_samples(spark, messy_site, settings=FEW_VISITS).collect()
+    assert len(exported) > 5
+    for row in exported:
+        assert row.samples == pytest.approx(sorted(by_page.get_group(row[:2])))
+    assert rows_of(reports.page_sample_parts(spark, messy_site, part_size, FEW_VISITS)) == rows_of(
+        (*row[:2], first // part_size, row.samples[first : first + part_size])
+        for row in exported
+        for first in range(0, row.n, part_size)
+    )
+
+
+def test_ids_with_tabs_stay_apart_and_read_back(spark, tmp_path):
+    ids = ["a\tb", "a%09b", "a b"]
+    logs = {
+        "visits": [visit(1, "u", 0, 60)],
+        "page_views": [view("u", time, f"/offer/{page_id}") for time, page_id in enumerate(ids)],
+        "cpc_clicks": [cpc("u", 9, 10)],
+    }
+    site, output = write_logs(tmp_path / "logs", logs), str(tmp_path / "out")
+    exported = reports.export_page_samples(spark, site, output, Settings(min_visits=0))
+    written = exports.read_sample_file(spark, f"{output}/samples")
+    assert {row.page_id for row in written.collect()} == {"a#09b", "a%09b", "a b"}
+    assert {row.page_id for row in exported.collect()} == set(ids)
+    assert rows_of(exports.read_page_samples(spark, output)) == rows_of(exported)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [
+        (reports.page_diagnostics, "page_stats"),
+        (reports.export_page_samples, "samples"),
+        (uncertainty.page_precision_screen, "reliable_pages"),
+        (exports.reliable_pages, "reliable_pages"),
+    ],
+)
+def test_an_existing_output_is_refused_before_any_input_is_read(spark, tmp_path, job, folder):
+    (tmp_path / folder).mkdir()
+    with pytest.raises(FileExistsError, match=folder):
+        job(spark, str(tmp_path / "no such input"), str(tmp_path))
 
 
 def test_exported_statistics_read_back_exactly_and_can_be_screened(spark, messy_site, tmp_path):

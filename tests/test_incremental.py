@@ -1,6 +1,7 @@
 """Stored results equal a full computation, in any order of arrival and after any stop."""
 
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -10,6 +11,7 @@ import pytest
 
 from pageworth import Period, Settings, filesystem
 from pageworth.config import DEFAULTS
+from pageworth.incremental import stores
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import HourlyRevenue, PageStats, VisitValues
 from pageworth.operators.statistics import value_stats
@@ -180,10 +182,69 @@ def test_backfill_completes_the_table_once(spark, messy_site, tmp_path, large_ta
     assert_matches_definition(stored, messy_site, "visit_page_values")
 
     written = files_in(tmp_path)
-    assert rows_of(maintenance.late_row_backfill(spark, messy_site, str(tmp_path))) == changes
+    assert rows_of(maintenance.late_row_backfill(spark, messy_site, str(tmp_path))) == []
     assert files_in(tmp_path) == written
 
 
+def test_each_backfill_takes_in_and_lists_its_own_delivery(spark, tmp_path, stop_after_writing):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+
+    def backfill(**delivery):
+        changes = maintenance.late_row_backfill(spark, write_logs(inbox, delivery), store)
+        assert_matches_definition(stages.visit_page_values(spark, store), inbox, "visit_page_values")
+        return rows_of(changes.drop("visit_id", "page_type"))
+
+    late = {"day": date(2016, 11, 22)}
+    first = {"visits": [visit(1, "u", 0, 60)], "page_views": [view("u", 0, "/offer/a")]}
+    assert backfill(cpc_clicks=[cpc("u", 9, 20, **late)], **first) == [("a", "update", 0.0, 6.0)]
+    assert backfill(cpc_clicks=[cpc("u", 9, 20, **late)]) == [("a", "update", 6.0, 12.0)]
+    stop_after_writing("rows")
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        backfill(page_views=[view("u", 5, "/offer/b", **late)])
+    assert backfill(page_views=[view("u", -999, "/offer/a", **late)]) == [
+        ("a", "delete", 12.0, None),
+        ("b", "insert", None, 12.0),
+    ]
+
+
+def test_a_one_user_batch_reads_its_own_partitions_and_redoes_its_own_pages(
+    spark, tmp_path, monkeypatch
+):
+    settings = Settings(store_days=1)
+    starts = [(f"user{number}", -days * DAY_S) for number in range(20) for days in range(3)]
+    earlier = {
+        "visits": [visit(number, user, start, 60) for number, (user, start) in enumerate(starts)],
+        "page_views": [view(user, start, f"/offer/{user}@{start}") for user, start in starts],
+    }
+    stats = PageStats(spark, str(tmp_path / "store"), settings)
+
+    def take_in(step, logs):
+        delivery = read_logs(spark, write_logs(tmp_path / str(step), logs))
+        stats.take_in(history_rows(delivery, settings), step)
+
+    take_in(0, earlier)
+    assert len(stats.history.rows.parts()) == len(stats.table.parts()) == 3 * 4
+
+    scan, read, redone = StoredTable._scan, defaultdict(set), []
+
+    def scan_and_note(table, folders):
+        read[Path(table.path).name].update(tuple(folder.split("/")[-2:]) for folder in folders)
+        return scan(table, folders)
+
+    def summarise_and_note(values, keys):
+        redone.extend(rows_of(values.select("page_id")))
+        return value_stats(values, keys)
+
+    monkeypatch.setattr(StoredTable, "_scan", scan_and_note)
+    monkeypatch.setattr(stores, "value_stats", summarise_and_note)
+    take_in(1, {"cpc_clicks": [cpc("user7", 5, 10)]})
+    assert [len(read[name]) for name in ("rows", "index", "page_stats")] == [1, 1, 1]
+    assert len({day for day, _ in read["visit_values"]}) == 1
+    assert len({bucket for _, bucket in read["daily_page_stats"]}) == 1
+    assert redone == [("user7@0",)]
+    assert rows_of(stats.pages.read().where("mean_value > 0").select("page_id")) == redone
+
+
 def test_reports_can_be_made_from_a_store_without_the_logs(spark, messy_site, tmp_path):
     store, other = str(tmp_path / "store"), str(tmp_path / "other")
     maintenance.refresh_page_values(spark, messy_site, store, date(2016, 12, 2))

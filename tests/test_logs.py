@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pageworth import Period, Precision, Resampling
+from pageworth import Period, Precision, Resampling, Settings
 from pageworth.plans import audits, maintenance, reports, stages
 from pageworth.sources.logs import ALL_LOGS, LogSchemaError, read_log, read_logs
 from pageworth.streaming.jobs import stream_hourly_revenue
@@ -59,8 +59,31 @@ def test_times_stored_as_text_or_with_a_zone_are_converted(spark, messy_site, tm
         cpc_clicks=as_text,
         cpa_clicks=lambda rows: rows.withColumn("eventtime", in_utc),
     )
+    mislabelled = Settings(zoned_times="wall_clock")
     for job in (stages.visit_timeline, stream_hourly_revenue):
-        assert_matches_definition(job(spark, location), messy_site, job.__name__)
+        result = job(spark, location, settings=mislabelled)
+        assert_matches_definition(result, messy_site, job.__name__)
+
+
+def as_instants(rows):
+    return rows.withColumn("eventtime", F.expr("timestamp(concat(eventtime, '+03:00'))"))
+
+
+def test_zoned_times_are_instants_beside_wall_clock_ones(spark, messy_site, tmp_path):
+    zoned = copy_logs(spark, messy_site, tmp_path, page_views=as_instants, cpa_clicks=as_instants)
+    jobs = (reports.page_lifetimes, stream_hourly_revenue, audits.log_delivery_profile)
+    for job in jobs:
+        assert_matches_definition(job(spark, zoned), messy_site, job.__name__)
+
+
+def test_instants_in_the_hour_that_clocks_repeat_stay_apart(spark, tmp_path):
+    # Both are half past one in New York, on the night that its summer time ended.
+    instants = [1_478_410_200, 1_478_413_800]
+    clicks = [cpc("u", instant - NOON_EPOCH + 0.9, 10) for instant in instants]
+    source = write_logs(tmp_path / "logs", {"cpc_clicks": clicks})
+    zoned = copy_logs(spark, source, tmp_path / "copy", cpc_clicks=as_instants)
+    priced = stages.priced_clicks(spark, zoned, Settings(source_tz="America/New_York"))
+    assert rows_of(priced.select("event_time")) == list(zip(instants))
 
 
 def test_decimal_amounts_are_priced_and_unreadable_times_are_dropped(spark, tmp_path):
@@ -112,6 +135,38 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert rows_of(undated.select("user_id")) == [("c",), ("d",)]
 
 
+def test_deliveries_through_one_inbox_lose_and_double_no_undated_row(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+
+    def undated_after_loading():
+        maintenance.load_logs_by_day(spark, str(inbox), store)
+        undated = spark.read.parquet(f"{store}/undated/page_views.parquet")
+        return sorted(row.user_id for row in undated.collect())
+
+    stray = view("a", 0, "/", day=None)
+    write_logs(inbox, {"page_views": [view("x", 0, "/"), stray]})
+    assert undated_after_loading() == ["a"]
+    inbox.rename(tmp_path / "archive")
+    write_logs(inbox, {"page_views": [view("x", DAY_S, "/"), stray]})
+    assert undated_after_loading() == ["a", "a"]
+    write_logs(inbox, {"page_views": [view("b", 0, "/", day=None)] * 2})
+    assert undated_after_loading() == undated_after_loading() == ["a", "a", "b", "b"]
+
+
+def test_loading_keeps_extra_columns_and_unreadable_values(spark, tmp_path):
+    def restate(rows):
+        # Every time, and the second view's day, is deliberately corrupt.
+        day = F.expr("if(user_id = 'a', string(day), 'soon')")
+        return rows.withColumns({"eventtime": F.lit("noon"), "day": day, "browser": F.lit("any")})
+
+    source = write_logs(tmp_path / "logs", {"page_views": [view("a", 0, "/"), view("b", 0, "/")]})
+    inbox = copy_logs(spark, source, tmp_path / "inbox", page_views=restate)
+    maintenance.load_logs_by_day(spark, inbox, str(tmp_path / "store"))
+    for folder, day in {"store": NOON.date(), "store/undated": "soon"}.items():
+        stored = spark.read.parquet(f"{tmp_path}/{folder}/page_views.parquet")
+        assert rows_of(stored.select("eventtime", "day", "browser")) == [("noon", day, "any")]
+
+
 def test_audit_writes_the_rejected_rows_unchanged(spark, messy_site, tmp_path):
     audit = audits.cleaning_audit(spark, messy_site, str(tmp_path))
     assert_matches_definition(audit, messy_site, "cleaning_audit")

@@ -13,9 +13,10 @@ COLUMNS = {"id": "int", "value": "double"}
 SCHEMA = "id int, value double"
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "my table-[1]"), COLUMNS, ["id"], snapshot_every=3)
+@pytest.fixture(params=["0", "id % 5"], ids=["whole", "parted"])
+def table(request, spark, tmp_path):
+    path = str(tmp_path / "my table-[1]")
+    return StoredTable(spark, path, COLUMNS, ["id"], snapshot_every=3, bucket=request.param)
 
 
 def reopened(table: StoredTable) -> StoredTable:
@@ -60,3 +61,13 @@ def test_rows_accumulate_without_a_key(spark, tmp_path):
     for step in range(3):
         log.write(step, literal_rows(spark, [(1, 1.0)], SCHEMA))
     assert rows_of(log.read()) == [(1, 1.0)] * 3
+
+
+def test_only_the_part_that_keeps_changing_is_written_out(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), COLUMNS, ["id"], snapshot_every=2, span="id DIV 10")
+    table.write(0, spark.range(30).selectExpr("id", "0D AS value"))
+    for step in (1, 2):
+        table.write(step, literal_rows(spark, [(25, float(step))], SCHEMA))
+    assert [part.name for part in tmp_path.glob("snapshot-*/_span=*")] == ["_span=2"]
+    assert rows_of(table.read()) == rows_of((key, 2.0 * (key == 25)) for key in range(30))
+    assert rows_of(table.read(parts=table.parts(2)).select("id")) == list(zip(range(20, 30)))
