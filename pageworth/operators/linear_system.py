@@ -13,6 +13,7 @@ thousands. Two exact shortcuts bring that down to a few dozen:
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.operators.lookups import look_up
-from pageworth.runtime import materialize, union_all
+from pageworth.runtime import Relay, materialize, materialize_result, union_all
 
 STEPS_PER_CYCLE = 8
 MAX_EDGES_PER_TASK = 1_000_000
@@ -45,15 +46,14 @@ def solve(
             and from every node one can reach a node where they add up to less.
         tolerance: bound on the norm of the residuals, each relative to its node's own value.
     """
-    terms = union_all(edges, nodes.selectExpr("node AS source", "node AS target", "constant"))
-    terms = materialize(_normalise(_bridge_chains(materialize(terms))))
+    spark, relay = nodes.sparkSession, Relay(nodes.sparkSession)
+    given = union_all(edges, nodes.selectExpr("node AS source", "node AS target", "constant"))
+    terms = materialize_result(spark, lambda: _normalise(_bridge_chains(materialize(given))))
     terms = _salt_hubs(terms, max_edges_per_task)
     carried = ["salts"] if "salt" in terms.columns else []
     values = terms.where("source = target").selectExpr("source", *carried, "constant AS x0")
     for cycle in range(1, max_cycles + 1):
-        for step in range(STEPS_PER_CYCLE):
-            values = _step(terms, values, step)
-        iterates = materialize(values)
+        iterates = relay.advance(_cycle, terms, values)
         mix, residual = _best_mix(iterates)
         logger.info("cycle %d leaves a residual of %.3g", cycle, residual)
         mixed = " + ".join(f"{share!r}D * x{step}" for step, share in enumerate(mix, start=1))
@@ -78,8 +78,9 @@ def _bridge_chains(terms: DataFrame) -> DataFrame:
     )
     # Each pass makes the jumps four times as long. In a chain they reach the end; in a closed
     # ring their weight dwindles until it no longer slows the iteration.
+    relay = Relay(terms.sparkSession)
     for _ in range(_MAX_JUMP_PASSES):
-        links = materialize(_follow(_follow(_follow(links, links), links), links))
+        links = relay.advance(reduce, _follow, [links] * 4)
         if links.where("jumped AND weight > 0.5").isEmpty():
             break
     return _follow(terms, links)
@@ -123,6 +124,12 @@ def _salt_hubs(terms: DataFrame, max_edges: int) -> DataFrame:
     return materialize(salted.withColumn("salt", F.expr("pmod(xxhash64(source), salts)")))
 
 
+def _cycle(terms: DataFrame, values: DataFrame) -> DataFrame:
+    for step in range(STEPS_PER_CYCLE):
+        values = _step(terms, values, step)
+    return values
+
+
 def _step(terms: DataFrame, values: DataFrame, step: int) -> DataFrame:
     """Add iterate `step + 1`. A node's earlier iterates travel along its edge to itself."""
     kept = [name for name in values.columns if name not in ("source", "magnitude")]

@@ -1,8 +1,9 @@
 """The revenue that a page causes, estimated by exact matching on coarsened covariates.
 
 A page's plain value also reflects who reaches it and when. So the first view of a page in a visit
-is compared with first views of other pages made in the same situation. The situation is described
-only by what happened before the view, so nothing that the page itself causes is controlled away.
+is compared with first views made in the same situation in visits that never saw the page. The
+situation is described only by what happened before the view, so nothing that the page itself
+causes is controlled away.
 The estimate is causal only as far as these covariates capture why users chose the page.
 """
 
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from pageworth.operators.attribution import VIEW_POSITION, credited_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Cohort
+from pageworth.operators.lookups import look_up
 from pageworth.operators.sequences import before
 from pageworth.operators.timeline import IS_VIEW, visit_events
 from pageworth.runtime import materialize
 
-DEEPEST_STEP = 6
-
-_SITUATION = f"""named_struct(
-    'step', least(coalesce(step, 0), {DEEPEST_STEP}),
+# The first six views of a visit are told apart. After them, bands of depth double in width.
+_SITUATION = """named_struct(
+    'depth', if(step >= 6, 3 + floor(log2(step + 2.5)), coalesce(step, 0)),
+    'landed_on', first_view.page_type,
     'came_from', last_view.page_type,
     'has_clicked', coalesce(first_click < event_time, false),
     'quarter_of_day', pmod(visit_start, 86400) DIV 21600
@@ -33,6 +35,7 @@ def exposures(cohort: Cohort) -> DataFrame:
     timeline = cohort.layout.sequences(["visit_id"], PAGE).fold(
         visit_events(cohort),
         step=before(F.sum, f"if({IS_VIEW}, 1L, 0L)"),
+        first_view=before(F.min, VIEW_POSITION),
         last_view=before(F.max, VIEW_POSITION),
         first_click=before(F.min, f"if({IS_VIEW}, NULL, event_time)"),
     )
@@ -41,39 +44,54 @@ def exposures(cohort: Cohort) -> DataFrame:
     return (
         views.groupBy("visit_id", "user_id", *PAGE)
         .agg(F.expr(first).alias("view"))
-        .select(*PAGE, "view.situation", "view.outcome")
+        .select("visit_id", *PAGE, "view.situation", "view.outcome")
     )
 
 
 def matched_uplift(exposed: DataFrame) -> DataFrame:
     """Per page, the mean effect on the visits that saw it, with its standard error.
 
-    Visits in a situation that no other page shares are not among the `matched_visits`; a page
-    without any has null estimates. There must be few situations, as their totals are broadcast.
-    The standard error takes each situation's pooled variance, so rare pages get one too.
+    A page's controls in a situation are all of that situation's rows, less those of the visits that
+    saw the page. So each view is joined to its visit's totals per situation, which are few, and
+    never to the visit's other pages.
+
+    Visits in a situation without controls are not among the `matched_visits`; a page without any
+    has null estimates. The standard error takes each situation's pooled variance, so rare pages get
+    one too.
     """
-    cells = materialize(
-        exposed.groupBy(*PAGE, "situation").agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(outcome) AS total"),
-            F.expr("sum(outcome * outcome) AS squares"),
-        )
+    exposed = materialize(exposed)
+    situations = exposed.groupBy("situation").agg(
+        F.expr("count(*) AS all_n"),
+        F.expr("sum(outcome) AS all_total"),
+        F.expr("var_samp(outcome) AS variance"),
     )
-    spread = "greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0)"
-    situations = cells.groupBy("situation").agg(
-        F.expr("sum(n) AS all_n"),
-        F.expr("sum(total) AS all_total"),
-        F.expr(f"try_divide({spread}, sum(n) - 1) AS variance"),
+    visits = (
+        exposed.groupBy("visit_id", "situation")
+        .agg(F.expr("count(*) AS seen_n"), F.expr("sum(outcome) AS seen_total"))
+        .groupBy("visit_id")
+        .agg(F.expr("collect_list(struct(situation, seen_n, seen_total)) AS totals"))
+    )
+    cells = (
+        look_up(exposed.withColumnRenamed("situation", "own"), materialize(visits), ["visit_id"])
+        .select(*PAGE, "own", "outcome", F.inline("totals"))
+        .groupBy(*PAGE, "situation")
+        .agg(
+            F.expr("count_if(situation = own) AS n"),
+            F.expr("sum(outcome) FILTER (WHERE situation = own) AS total"),
+            F.expr("sum(seen_n) AS seen_n"),
+            F.expr("sum(seen_total) AS seen_total"),
+        )
+        .where("n > 0")
     )
     return (
-        cells.join(F.broadcast(situations), "situation")
-        .withColumn("others", F.expr("nullif(all_n - n, 0)"))
+        look_up(cells, materialize(situations), ["situation"])
+        .withColumn("others", F.expr("nullif(all_n - seen_n, 0)"))
         .groupBy(*PAGE)
         .agg(
             F.expr("sum(n) AS visits"),
             F.expr("sum(n) FILTER (WHERE others > 0) AS matched"),
             F.expr("sum(total) FILTER (WHERE others > 0) AS observed"),
-            F.expr("sum(n * (all_total - total) / others) AS baseline"),
+            F.expr("sum(n * (all_total - seen_total) / others) AS baseline"),
             F.expr("sum(variance * n * (1 + n / others)) AS noise"),
         )
         .selectExpr(

@@ -18,6 +18,7 @@ from pageworth.operators.attribution import (
 )
 from pageworth.operators.cleaning import CPA_CLICK, CPC_CLICK, PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.lookups import look_up
 from pageworth.operators.statistics import user_totals
 from pageworth.operators.timeline import (
     PAGE_CHANGED,
@@ -27,6 +28,7 @@ from pageworth.operators.timeline import (
     with_previous_page,
 )
 from pageworth.plans.stages import visit_page_values
+from pageworth.runtime import materialize
 
 # Sums that agree to this many decimals tie, so that rounding noise never decides a ranking.
 RANKING_DECIMALS = 6
@@ -130,25 +132,22 @@ def top_user_influence(
     are listed.
     """
     clickstream = Clickstream.read(spark, location, settings)
-    standing = f"struct(0 - round(total, {RANKING_DECIMALS}) AS place, user_id, total, visits)"
-    pages = (
-        clickstream.per_user(lambda cohort: user_totals(visit_values(cohort)))
-        .groupBy(*PAGE)
+    users = materialize(clickstream.per_user(lambda cohort: user_totals(visit_values(cohort))))
+    best = f"min(struct(0 - round(total, {RANKING_DECIMALS}), user_id)).user_id AS top_user_id"
+    pages = users.groupBy(*PAGE).agg(
+        F.expr("count(*) AS users"), F.expr("sum(total) / sum(visits) AS mean_value"), F.expr(best)
+    )
+    pages = materialize(pages.where("users >= 2 AND mean_value > 0"))
+    # The others are summed directly, as subtracting a huge best user would cancel them out.
+    others = "FILTER (WHERE user_id != top_user_id)"
+    return (
+        look_up(users, pages, PAGE)
+        .groupBy(pages.columns)
         .agg(
-            F.expr("count(*) AS users"),
-            F.expr("sum(total) AS total"),
-            F.expr("sum(visits) AS visits"),
-            F.expr(f"min({standing}) AS best"),
+            F.expr("sum(total) FILTER (WHERE user_id = top_user_id) / sum(total) AS top_share"),
+            F.expr(f"sum(total) {others} / sum(visits) {others} AS value_without"),
         )
     )
-    return pages.where("users >= 2 AND total > 0").selectExpr(
-        *PAGE,
-        "users",
-        "total / visits AS mean_value",
-        "best.user_id AS top_user_id",
-        "best.total / total AS top_share",
-        "(total - best.total) / (visits - best.visits) AS value_without",
-    )
 
 
 def attribution_models(

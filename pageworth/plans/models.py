@@ -13,8 +13,9 @@ from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.regression import fit_ridge
 from pageworth.operators.timeline import visit_events
 from pageworth.operators.visits import summarize_visits
+from pageworth.runtime import materialize_result
 from pageworth.sources.literals import literal_rows
-from pageworth.sources.logs import read_log
+from pageworth.sources.logs import read_log, read_logs
 
 # Unless told otherwise, predictions are made for the last week of visits and learn from the rest.
 HELD_OUT_DAYS = 7
@@ -30,7 +31,8 @@ def markov_page_values(
 
     A rarely seen page thus borrows its value from the pages that it leads to.
     """
-    return paths.markov_values(Clickstream.read(spark, location, settings))
+    clickstream = Clickstream.read(spark, location, settings)
+    return materialize_result(spark, lambda: paths.markov_values(clickstream))
 
 
 def page_type_removal_effect(
@@ -114,16 +116,24 @@ def click_fraud_model(
 
 
 def causal_page_uplift(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, site: str | None = None
 ) -> DataFrame:
-    """The revenue that a page adds, against visits that saw another in the same situation.
+    """The revenue that a page adds, against visits in the same situation that never saw it.
 
-    A situation is the depth in the visit, the type of the page before, any earlier click and the
-    time of day. `uplift` is `observed_value` less `baseline_value`, and is causal only as far as
-    these explain who reaches the page.
+    A situation is the depth in the visit, the types of the landing page and the page before, any
+    earlier click and the time of day. `uplift` is `observed_value` less `baseline_value`, and is
+    causal only as far as these explain who reaches the page.
     """
-    clickstream = Clickstream.read(spark, location, settings)
-    return uplift.matched_uplift(clickstream.per_user(uplift.exposures))
+    logs = read_logs(spark, location, settings=settings, site=site)
+    exposed = Clickstream.from_logs(logs, settings).per_user(uplift.exposures)
+    return materialize_result(spark, lambda: uplift.matched_uplift(exposed))
+
+
+def outlet_page_uplift(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`causal_page_uplift` for the outlet site, whose logs lie beside those of the main one."""
+    return causal_page_uplift(spark, location, settings, site="outlet")
 
 
 def _start_of_held_out_days(settings: Settings) -> date:

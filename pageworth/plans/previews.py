@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
@@ -16,6 +18,8 @@ from pageworth.sources.logs import read_logs, user_column
 # 2 ** 14 registers give a standard error of 0.8%. Sketches of small pages stay small and exact.
 AUDIENCE_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
+MIN_TRACKED_PAGES = 10_000
+SKETCHES_PER_MERGE = 1024
 
 
 def sampled_page_values(
@@ -68,20 +72,20 @@ def approx_frequent_pages(
 ) -> DataFrame:
     """The pages that take at least `min_share` of all views, without counting the long tail.
 
-    A frequent-items sketch proposes at most `2 / min_share` candidates, among them every such page.
-    A second pass counts these exactly and all other pages as one, so the tail is never shuffled.
+    In one pass each task keeps a frequent-items sketch, and these are merged in two levels, so the
+    tail is never shuffled. `total_views` is exact. `views` is never too low, and too high by less
+    than half of `min_share` of the total, so a page slightly below the share may be listed too.
     """
-    views = classified_views(spark, location, settings)
-    views = views.select(F.concat_ws(":", *PAGE).alias("page"))
-    candidates = views.stat.freqItems(["page"], min_share / 2).selectExpr(
-        "explode(page_freqItems) AS candidate"
-    )
+    tracked = max(math.ceil(10 / min_share), MIN_TRACKED_PAGES)
+    sketch = f"approx_top_k_accumulate(concat_ws(':', page_type, page_id), {tracked}) AS sketch"
     return (
-        views.join(F.broadcast(candidates), F.expr("page = candidate"), "left")
-        .groupBy("candidate")
-        .agg(F.count("*").alias("views"))
-        .withColumn("total_views", F.sum("views").over(Window.partitionBy()))
-        .where(F.col("candidate").isNotNull() & (F.expr("views / total_views") >= min_share))
-        .withColumn("page", F.split("candidate", ":", 2))
-        .selectExpr("int(page[0]) AS page_type", "page[1] AS page_id", "views", "total_views")
+        classified_views(spark, location, settings)
+        .withColumn("merge", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+        .groupBy("merge")
+        .agg(F.expr(sketch), F.expr("count(*) AS views"))
+        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(views) total_views")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_views")
+        .where(F.expr("count / total_views") >= min_share)
+        .withColumn("page", F.split("item", ":", 2))
+        .selectExpr("int(page[0]) AS page_type", "page[1] AS page_id", "count views", "total_views")
     )

@@ -200,3 +200,35 @@ def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
     assert pages["news"].uplift == pytest.approx(-3, abs=0.2)
     assert 0 < pages["review"].standard_error < 0.5
     assert (pages["unmatched"].matched_visits, pages["unmatched"].uplift) == (0, None)
+
+
+def test_visits_that_saw_a_page_are_not_its_controls(spark, tmp_path):
+    # Whether it comes second or third, P adds 3 to the end of a visit. Every visit sees X.
+    logs = {"visits": [], "page_views": [], "cpc_clicks": []}
+    for number, path in enumerate(["CPX", "CXP", "CXY"] * 20):
+        user = f"user{number}"
+        logs["visits"].append(visit(number, user, 0, 100))
+        logs["page_views"] += [view(user, time, f"/offer/{page}") for time, page in enumerate(path)]
+        logs["cpc_clicks"].append(cpc(user, 20, 10 * ("P" in path)))
+    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs))
+    assert rows_of(estimates.select("page_id", "visits", "matched_visits", "uplift")) == [
+        ("C", 60, 0, None),
+        ("P", 40, 40, 3.0),
+        ("X", 60, 0, None),
+        ("Y", 20, 20, -3.0),
+    ]
+
+
+def test_deep_views_are_compared_only_with_similarly_deep_ones(spark, tmp_path):
+    lengths = {"shopper": 8, "crawler": 500}
+    logs = {
+        "visits": [visit(length, user, 0, 999) for user, length in lengths.items()],
+        "page_views": [
+            view(user, time, f"/offer/{user}{time}")
+            for user, length in lengths.items()
+            for time in range(length)
+        ],
+    }
+    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs))
+    matched = estimates.where("matched_visits > 0 AND page_id LIKE 'crawler%'").collect()
+    assert {row.page_id for row in matched} == {f"crawler{time}" for time in range(14)}

@@ -11,7 +11,7 @@ from pageworth import Period, Settings, filesystem
 from pageworth.operators import (
     attribution,
     bootstrap,
-    hot_users,
+    layouts,
     lookups,
     paths,
     timeline,
@@ -20,7 +20,7 @@ from pageworth.operators import (
 )
 from pageworth.operators.clickstream import Cohort, clean_logs
 from pageworth.operators.layouts import TimeSlices
-from pageworth.plans import breakdowns, exports, maintenance, reports
+from pageworth.plans import audits, breakdowns, exports, maintenance, models, previews, reports
 from pageworth.runtime import concurrently, materialize, scratch_scope, shared_folder
 from pageworth.sources import lines
 from pageworth.sources.logs import ALL_LOGS, read_logs
@@ -59,11 +59,11 @@ def test_each_log_is_shuffled_once_and_stays_in_the_jvm(spark, site):
 
 
 @pytest.mark.parametrize("listed", [1000, 0], ids=["filtered", "joined"])
-def test_hot_users_cost_one_more_scan_of_the_access_log(spark, site, monkeypatch, listed):
-    monkeypatch.setattr(hot_users, "MAX_BUCKETS_IN_FILTER", listed)
+def test_hot_users_cost_no_further_scan(spark, site, monkeypatch, listed):
+    monkeypatch.setattr(layouts, "MAX_BUCKETS_IN_FILTER", listed)
     plan = executed_plan(reports.page_stats(spark, site, Settings(max_user_rows=4000)))
     assert "user_id, time_slice" in shuffle_keys(plan)
-    assert len(scans(plan, "page_views")) == 2
+    assert [len(scans(plan, log)) for log in ALL_LOGS] == [1, 1, 1, 1]
 
 
 @pytest.mark.parametrize(
@@ -104,6 +104,24 @@ def test_a_trace_drops_other_users_before_the_shuffle_if_its_own_are_few(
     assert_matches_definition(trace, site, "page_value_trace")
 
 
+def test_frequent_pages_take_one_scan(spark, site):
+    assert len(scans(executed_plan(previews.approx_frequent_pages(spark, site)), "page_views")) == 1
+
+
+@pytest.mark.parametrize("limit", [100_000, 4000], ids=["ordinary", "hot"])
+def test_the_audit_classifies_each_url_once(spark, site, limit):
+    views = read_logs(spark, site)["page_views"]
+    plan = executed_plan(audits._rejected_rows("page_views", views, Settings(max_user_rows=limit)))
+    assert sum("/collections/" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("job", [reports.page_value_report, models.markov_page_values])
+def test_a_job_leaves_no_scratch_table_but_its_result(spark, messy_site, job):
+    before = filesystem.find(spark, shared_folder(spark), "*/rows")
+    job(spark, messy_site, settings=Settings(min_visits=3))
+    assert len(filesystem.find(spark, shared_folder(spark), "*/rows")) == len(before) + 1
+
+
 def test_top_pages_are_limited_before_the_shuffle(spark, site):
     plan = executed_plan(breakdowns.top_pages_per_type(spark, site))
     assert re.search("WindowGroupLimit.*Partial", plan)

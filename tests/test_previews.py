@@ -32,6 +32,15 @@ def test_frequent_pages_are_all_found(spark, location, min_share):
     assert rows_of(found) == rows_of((*page, n, len(views)) for page, n in frequent.items())
 
 
+def test_frequent_pages_keep_their_error_bound_when_the_sketches_overflow(spark, site, monkeypatch):
+    monkeypatch.setattr(previews, "MIN_TRACKED_PAGES", 1)
+    counts = run_definition(site, "classified_views").to_pandas().groupby(PAGE).size()
+    least = 0.02 * counts.sum()
+    found = {row[:2]: row.views for row in previews.approx_frequent_pages(spark, site, 0.02).collect()}
+    assert len(counts) > 5000 and set(counts[counts >= least].index) <= set(found) != set()
+    assert all(0 <= views - counts[page] < least / 2 for page, views in found.items())
+
+
 def test_quantile_estimates_lie_near_their_rank(spark, location):
     values = run_definition(location, "visit_page_values").to_pandas().query("visit_value > 0")
     estimates = previews.approx_value_quantiles(spark, location).collect()
