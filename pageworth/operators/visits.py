@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageworth.functions.times import add_seconds
 from pageworth.operators.attribution import VISIT
 from pageworth.operators.cleaning import CPA_CLICK, CPC_CLICK, PAGE
 from pageworth.operators.clickstream import Cohort
 from pageworth.operators.sequences import so_far
 from pageworth.operators.timeline import IS_VIEW, visit_events
+from pageworth.runtime import union_all
 
 
 def click_totals() -> list[Column]:
@@ -71,3 +73,48 @@ def funnel_stages(
         )
         .where("viewed")
     )
+
+
+def aftermath(cohort: Cohort, horizon_s: int) -> DataFrame:
+    """Per `visit_id`, its user's `returns` and `later_revenue` in the `horizon_s` from its end.
+
+    Time is cut into blocks as long as the horizon, so each horizon is the end of one block and the
+    start of the next. Two running sums give those, with no join of visits to clicks, and with no
+    subtraction in which one huge price could cancel the small ones.
+    """
+    if horizon_s < 1:
+        raise ValueError(f"horizon_s must be at least 1, not {horizon_s}")
+    ended = cohort.visits.where("visit_end IS NOT NULL")
+    last_second = add_seconds(F.col("visit_end"), F.lit(horizon_s - 1))
+    own_start = F.col("visit_start").between(F.col("visit_end"), last_second).cast("long")
+    marks = union_all(
+        cohort.clicks.select("user_id", "event_time", "price"),
+        cohort.visits.selectExpr("user_id", "visit_start AS event_time", "1 AS starts"),
+        ended.select(
+            "user_id",
+            "visit_id",
+            F.col("visit_end").alias("event_time"),
+            own_start.alias("own_start"),
+        ),
+        ended.where(f"pmod(visit_end, {horizon_s:d}) > 0").select(
+            "user_id", "visit_id", last_second.alias("event_time")
+        ),
+    )
+    block = F.expr(f"event_time DIV {horizon_s:d} - int(event_time % {horizon_s:d} < 0)")
+    rows = cohort.layout.place(marks.where("event_time IS NOT NULL").withColumn("block", block))
+    for side, descending in (("before", False), ("after", True)):
+        sums = {f"{name}_{side}": so_far(F.sum, f"{name} * copies") for name in ("price", "starts")}
+        rows = cohort.layout.sequences(["block"], [], descending).fold(rows, **sums)
+
+    # A horizon's first mark, which alone has `own_start`, looks ahead; its last looks back.
+    returns = "nvl2(own_start, starts_after - own_start, starts_before)"
+    revenue = "nvl2(own_start, price_after, price_before)"
+    return (
+        rows.where("visit_id IS NOT NULL")
+        .groupBy("user_id", "visit_id")
+        .agg(
+            F.expr(f"coalesce(sum({returns}), 0) AS returns"),
+            F.expr(f"coalesce(sum({revenue}), 0D) AS later_revenue"),
+        )
+        .drop("user_id")
+    )

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
-from pageworth.operators.attribution import with_earlier_views
+from pageworth.operators.attribution import visit_values, with_earlier_views
+from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.lookups import look_up
 from pageworth.operators.paths import transitions
 from pageworth.operators.quantiles import exact_quantiles
+from pageworth.operators.routes import frequent_routes, numbered_views
 from pageworth.operators.timeline import IS_VIEW, visit_events
-from pageworth.operators.visits import funnel_stages, summarize_visits
-from pageworth.runtime import materialize
+from pageworth.operators.visits import aftermath, funnel_stages, summarize_visits
+from pageworth.runtime import concurrently, materialize, materialize_result
 
 
 def visit_summary(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,6 +63,61 @@ def page_transitions(
     return transitions(Clickstream.read(spark, location, settings))
 
 
+def frequent_page_paths(
+    spark: SparkSession,
+    location: str,
+    min_length: int = 3,
+    min_path_visits: int = 3,
+    one_visit_in: int = 10_000,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The routes of any length that many visits take, and the revenue that follows each.
+
+    A `path` is a run of consecutive views, written as `3:12#2:12#1:007`. It is listed if at least
+    `min_path_visits` take it, and at least `one_visit_in` so many of the visits that have a view.
+    `mean_downstream` is the mean revenue from the view that first completes it in each visit.
+    """
+
+    def paths() -> DataFrame:
+        views = materialize(Clickstream.read(spark, location, settings).per_user(numbered_views))
+        share = math.ceil(views.where("position = 0").count() / one_visit_in)
+        routes = frequent_routes(views, max(min_path_visits, share))
+        return routes.where(F.col("length") >= min_length)
+
+    return materialize_result(spark, paths)
+
+
+def return_visit_values(
+    spark: SparkSession, location: str, horizon_s: int = 7 * 86_400, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What follows a page once its visit has ended, which the report never credits.
+
+    Of a page's `n` visits, those are `followed` that leave `horizon_s` seconds of the period. Over
+    them, `return_share` is the share after which the user starts another visit within that time,
+    `later_value` the user's mean revenue in it, and `same_visit_value` the usual page value.
+    """
+    clickstream = Clickstream.read(spark, location, settings)
+    last_day = settings.period.last_visit_day - timedelta(days=math.ceil(horizon_s / 86_400))
+    followed = f"FILTER (WHERE day <= DATE '{last_day}')"
+
+    def pages() -> DataFrame:
+        values, later = concurrently(
+            spark,
+            lambda: materialize(visit_values(clickstream).drop("user_id", "views")),
+            lambda: materialize(aftermath(clickstream, horizon_s)),
+        )
+        visits = look_up(values, later, ["visit_id"]).groupBy(*PAGE)
+        return visits.agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"count(*) {followed} AS followed"),
+            F.expr(f"avg(int(returns > 0)) {followed} AS return_share"),
+            F.expr(f"avg(visit_value) {followed} AS same_visit_value"),
+            F.expr(f"avg(later_revenue) {followed} AS later_value"),
+        )
+
+    return materialize_result(spark, pages)
+
+
 def time_to_click(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How soon clicks follow the latest view before them, by page type and kind of click.
 

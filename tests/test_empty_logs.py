@@ -2,7 +2,7 @@
 
 import pytest
 
-from pageworth.plans import audits, maintenance, models, previews, reports
+from pageworth.plans import audits, journeys, maintenance, models, previews, reports
 from pageworth.streaming import jobs as streams
 from tests.made_up import write_logs
 
@@ -11,6 +11,9 @@ from tests.made_up import write_logs
     "job",
     [
         reports.page_value_report,
+        reports.export_page_samples,
+        journeys.frequent_page_paths,
+        journeys.return_visit_values,
         audits.cleaning_audit,
         audits.heavy_users,
         maintenance.load_logs_by_day,
