@@ -20,7 +20,7 @@ from pageworth.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES,
 
 # A sentence ends at punctuation before white space, at an empty line or comment line, and before an
 # SPDX tag. Other line breaks are only wrapping, and "v." is an abbreviation.
-_SENTENCE_END = r"""[.!?;:](?<!\bv\.|identifier:|licen[cs]e:)["')]*\s|\n[ \t\r#*/]*\n|(?=spdx-)"""
+_SENTENCE_END = r"""[.!?:](?<!\bv\.|identifier:|licen[cs]e:)["')]*\s|\n[ \t\r#*/]*\n|(?=spdx-)"""
 # Stands for a sentence that is not about licensing, and so interrupts a sequence.
 _OTHER = "-"
 
