@@ -31,7 +31,7 @@ from pageworth.llm.components import smallest_reachable
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.divide_skip import InvertedIndex
 from pageworth.llm.shingle_sets import linkable_sets
-from pageworth.operators.lookups import broadcast_if_small, look_up
+from pageworth.operators.lookups import broadcast_if_small, hot_keys, look_up
 from pageworth.runtime import materialize, materialize_result, task_count
 
 # The size of a part of a block. It bounds a task's memory and time, and changes no result.
@@ -129,13 +129,18 @@ def _link_distinct_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Reduce each set to the shingles that another has too, rarest first, if enough are left."""
+    """Reduce each set to the shingles that another has too, rarest first, if enough are left.
+
+    The few lists that are too long for one task are spread over several, and all rank last.
+    """
     postings = sets.select("doc_id", "n_shingles", "copies", F.explode("shingles").alias("shingle"))
-    lengths = postings.groupBy("shingle").count().where("count > 1")
-    lengths = materialize(lengths, drop_shuffles=True)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    length = f"if(salt IS NULL, count(*) OVER (PARTITION BY shingle, salt), {2**63 - 1})"
+    by_rarity = F.sort_array(F.collect_list(F.struct("length", "shingle")))["shingle"]
     return (
-        look_up(postings, lengths, ["shingle"])
+        postings.join(hot_keys(postings, ["shingle"]), "shingle", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), "_salts"))
+        .withColumn("length", F.expr(length))
+        .where("length > 1")
         .groupBy("doc_id", "n_shingles", "copies")
         .agg(by_rarity.alias("shingles"), F.count("*").alias("n_shared"))
         .where(f"100 * n_shared >= {percent:d} * n_shingles")

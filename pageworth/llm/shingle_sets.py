@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,6 +19,7 @@ from pageworth.llm.batches import (
     offsets_of,
     rolling_hashes,
     run_starts,
+    scrambled,
     split_words,
     vocabulary_hashes,
 )
@@ -28,6 +29,7 @@ from pageworth.operators.lookups import broadcast_if_small
 from pageworth.runtime import materialize
 
 _PARCEL = "bucket int, shingle array<long>, doc_id array<long>, alone array<boolean>"
+_COUNTS = "bucket int, doc_id array<long>, count array<int>"
 
 
 def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
@@ -39,13 +41,8 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     """
     buckets = bucket_count(corpus)
     parcels = corpus.texts.mapInArrow(partial(_send, width=width, buckets=buckets), _PARCEL)
-    counted = (
-        deliver(parcels, buckets)
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count_private, "doc_id long, n_private long")
-        .groupBy("doc_id")
-        .agg(F.sum("n_private").alias("n_private"))
-    )
+    counts = _per_bucket(parcels, buckets, partial(_count_private, buckets=buckets), _COUNTS)
+    counted = _per_bucket(counts, buckets, _add_up, "doc_id long, n_private long")
     private = broadcast_if_small(materialize(counted, drop_shuffles=True))
     return corpus.texts.join(private, "doc_id", "left").mapInArrow(
         partial(_linkable, width=width, percent=percent),
@@ -53,6 +50,13 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     )
 
 
+def _per_bucket(
+    parcels: DataFrame, buckets: int, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    delivered = deliver(parcels, buckets).sortWithinPartitions("bucket")
+    return delivered.mapInArrow(lambda batches: map(step, groups(batches, ["bucket"])), schema)
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, as its row number and their hashes."""
     found = split_words(pc.ascii_lower(texts))
@@ -92,11 +96,20 @@ def _send(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
         )
 
 
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in groups(batches, ["bucket"]):
-        once = _tally(bucket["shingle"].flatten().to_numpy()) == 1
-        owners = bucket["doc_id"].flatten().filter(pc.and_(bucket["alone"].flatten(), once))
-        yield pa.record_batch(owners.value_counts().flatten(), ["doc_id", "n_private"])
+def _count_private(bucket: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Parcels that tell each document how many of this bucket's shingles it alone has."""
+    once = _tally(bucket["shingle"].flatten().to_numpy()) == 1
+    owners = bucket["doc_id"].flatten().filter(pc.and_(bucket["alone"].flatten(), once))
+    owners = np.sort(owners.to_numpy())
+    heads = run_starts(owners)
+    counts = np.diff(heads, append=len(owners)).astype(np.int32)
+    return pack(scrambled(owners[heads]), buckets, doc_id=owners[heads], count=counts)
+
+
+def _add_up(bucket: pa.RecordBatch) -> pa.RecordBatch:
+    owners = bucket["doc_id"].flatten().dictionary_encode()
+    totals = np.bincount(owners.indices.to_numpy(), bucket["count"].flatten().to_numpy())
+    return pa.record_batch({"doc_id": owners.dictionary, "n_private": totals.astype(np.int64)})
 
 
 def _linkable(
