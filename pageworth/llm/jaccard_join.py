@@ -6,9 +6,8 @@ No step loses a link, and none emits the pairs of a group:
 2. Equal sets are merged, and so are twins: sets of one size that differ only in private shingles,
    such as one template with many serial numbers. Twins have the same partners, and one *profile*
    stands for them all.
-3. Similar sets share one of their rarest shingles. The inverted lists of those shingles that start
-   with the same profile, their *anchor*, form a block. A crowded block is cut into parts, and each
-   two parts make a cell of bounded size.
+3. Profiles that may be similar are brought into cells of bounded size, except that the close
+   variants of one text are known to be linked without meeting (`blocks`).
 4. In each cell, a T-occurrence search finds every profile's partners (`divide_skip`). The cell
    reports only how many each has, and a spanning forest.
 5. The forests are joined into components (`components`).
@@ -27,18 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.llm.batches import groups
+from pageworth.llm.blocks import CELL, Blocks
 from pageworth.llm.components import smallest_reachable
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.divide_skip import InvertedIndex
 from pageworth.llm.shingle_sets import linkable_sets
 from pageworth.operators.lookups import broadcast_if_small, hot_keys, look_up
-from pageworth.runtime import materialize, materialize_result, task_count
+from pageworth.runtime import materialize, materialize_result
 
-# The size of a part of a block. It bounds a task's memory and time, and changes no result.
-PART_PROFILES = 512
-PART_SHINGLES = 500_000
-
-_CELL = ("anchor", "low", "high")
 _ROWS_PER_BATCH = 10_000
 
 
@@ -109,9 +104,7 @@ def _link_distinct_sets(sets: DataFrame, percent: int) -> DataFrame:
     )
     profiles = materialize(profiles, drop_shuffles=True)
 
-    search = partial(_search_cells, percent=percent)
-    found = _cells(profiles, percent).mapInArrow(search, "node long, other long, links long")
-    found = materialize(found, drop_shuffles=True)
+    found = materialize(_links(profiles, percent), drop_shuffles=True)
     totals = found.groupBy("node").agg(F.sum("links").alias("outside"))
     totals = totals.join(broadcast_if_small(smallest_reachable(found)), "node", "left")
     outcomes = profiles.join(totals, F.col("profile") == F.col("node"), "left").selectExpr(
@@ -148,44 +141,22 @@ def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _cells(profiles: DataFrame, percent: int) -> DataFrame:
-    """Each profile once per cell that it belongs to, sorted by cell and part."""
-    prefix = f"slice(shingles, 1, int(n_shared - ({percent:d} * n_shingles + 99) div 100 + 1))"
-    postings = profiles.selectExpr("profile", "n_shared", f"explode({prefix}) AS shingle")
-    lists = postings.groupBy("shingle").agg(F.min("profile").alias("anchor"), F.expr("count(*) n"))
-    memberships = materialize(
-        look_up(postings, materialize(lists.where("n > 1").drop("n")), ["shingle"])
-        .groupBy("profile", "n_shared")
-        .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
-    )
-    parts = f"int(ceil(greatest(count(*) / {PART_PROFILES}, sum(n_shared) / {PART_SHINGLES})))"
-    crowded = materialize(
-        memberships.select("n_shared", F.explode("anchors").alias("anchor"))
-        .groupBy("anchor")
-        .agg(F.expr(f"{parts} AS parts"))
-        .where("parts > 1")
-    )
-    members = profiles.join(broadcast_if_small(memberships.drop("n_shared")), "profile")
-    members = members.select("*", F.posexplode("anchors").alias("rank", "anchor"))
-    return (
-        look_up(members, crowded, ["anchor"], "left")
-        .fillna(1, "parts")
-        .withColumn("part", F.expr("int(pmod(xxhash64(profile), parts))"))
-        .withColumn("facing", F.expr("explode(sequence(0, parts - 1))"))
-        .selectExpr(
-            "anchor",
-            "least(part, facing) AS low",
-            "greatest(part, facing) AS high",
-            "slice(anchors, 1, rank) AS earlier_anchors",
-            *("part", "profile", "weight", "n_shingles", "shingles"),
-        )
-        .repartition(task_count(profiles.sparkSession), *_CELL)
-        .sortWithinPartitions(*_CELL, "part", "profile")
+def _links(profiles: DataFrame, percent: int) -> DataFrame:
+    """Rows of a profile as `node`, an `other` that it reaches, and some of its `links`."""
+    blocks = Blocks(profiles, percent)
+    search = partial(_search_cells, percent=percent)
+    found = blocks.cells().mapInArrow(search, "node long, other long, links long")
+    if blocks.cliques is None:
+        return found
+    totals = blocks.cliques.groupBy("clique").agg(
+        F.min("profile").alias("other"), F.sum("weight").alias("total")
     )
+    members = look_up(blocks.cliques, materialize(totals), ["clique"])
+    return found.union(members.selectExpr("profile", "other", "total - weight"))
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(_search_cell(cell, percent) for cell in groups(batches, _CELL))
+    rows = chain.from_iterable(_search_cell(cell, percent) for cell in groups(batches, CELL))
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(np.array(some, np.int64).T.copy()), ["node", "other", "links"])
 
@@ -193,7 +164,8 @@ def _search_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 def _search_cell(cell: pa.RecordBatch, percent: int) -> list[list[int]]:
     """Each linked profile, the smallest one that it reaches here, and its partners' weight.
 
-    Two profiles may share several blocks. They are compared only in the first.
+    Two profiles may share several blocks. They are compared only in the first, and not at all if
+    they are in one clique.
     """
     profiles, weights, sizes, parts = (
         cell[name].to_numpy() for name in ("profile", "weight", "n_shingles", "part")
@@ -201,6 +173,7 @@ def _search_cell(cell: pa.RecordBatch, percent: int) -> list[list[int]]:
     shingles, anchors = cell["shingles"], cell["earlier_anchors"]
     index = InvertedIndex(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
     earlier, holders = anchors.flatten().to_numpy(), pc.list_parent_indices(anchors).to_numpy()
+    cliques = cell["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
     first_query = 1 if low == high else np.count_nonzero(parts == low)
 
@@ -208,6 +181,8 @@ def _search_cell(cell: pa.RecordBatch, percent: int) -> list[list[int]]:
     for query in range(first_query, len(cell)) if first_query else ():
         others = sizes[: query if low == high else first_query]
         required = -(-percent * (sizes[query] + others) // (100 + percent))
+        if cliques[query] >= 0:
+            required[cliques[: len(others)] == cliques[query]] = sizes[query] + 1
         if len(earlier):
             met = holders[np.isin(earlier, earlier[holders == query])]
             required[met[met < len(others)]] = sizes[query] + 1
