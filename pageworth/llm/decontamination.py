@@ -23,6 +23,8 @@ from pageworth.runtime import materialize, materialize_result
 
 # Sums of shares are compared with this much slack, so that rounding never loses a window.
 _SLACK = 1e-9
+# The benchmark's Bloom filter has at most this many 64-bit words, so it can always be broadcast.
+_FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,14 @@ class _Benchmark:
             .agg(F.max(F.col("weight") / F.col("total")).alias("share"))
         )
 
+    def screened(self, shingles: DataFrame) -> DataFrame:
+        """Drop most rows whose `shingle` no item has, without a shuffle, and keep all others."""
+        word = f"shingle & {_FILTER_WORDS - 1}"
+        bits = " | ".join(f"(1L << int((shingle >> {shift}) & 63))" for shift in (40, 46, 52))
+        words = self._weights.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) bits"))
+        passes = F.expr(f"({word}) = word AND ({bits}) & ~bits = 0")
+        return shingles.join(F.broadcast(words), passes).drop("word", "bits")
+
     def fingerprints(self, postings: DataFrame, keys: list[str]) -> DataFrame:
         """Per set of distinct shingles: `fingerprint`, `total` weight and known `weights`."""
         weighted = look_up(postings, self._weights, ["shingle"], "left")
@@ -157,7 +167,7 @@ def _possible_windows(texts: DataFrame, benchmark: _Benchmark, matching: Matchin
     enough = F.col("reach") >= matching.similarity - _SLACK
     covering = "sequence(greatest(0, at - size + 1), greatest(0, least(at, length - size)))"
     return (
-        look_up(shingles, benchmark.shares, ["shingle"])
+        look_up(benchmark.screened(shingles), benchmark.shares, ["shingle"])
         .repartition("doc_id")
         .withColumn("reach", F.sum("share").over(Window.partitionBy("doc_id", "size")))
         .where(enough)

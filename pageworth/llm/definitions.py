@@ -3,6 +3,16 @@
 from pageworth.llm.quality import STOP_WORDS
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_PLACED = "SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split"
+
+
+def _windows(width: int) -> str:
+    """Every run of `width` of the `placed` words, as its `start` and the text `seen` there."""
+    ahead = " || ' ' || ".join(f"lead(word, {shift}) OVER text" for shift in range(width))
+    return f"""
+    SELECT doc_id, place AS start, {ahead} AS seen
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY seen IS NOT NULL"""
+
 
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE
@@ -11,11 +21,11 @@ lowered AS (
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents),
 split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
+placed AS ({_PLACED}),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 2], ' ')
-                   FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
-    FROM split WHERE len(words) > 0),
+    SELECT doc_id, seen AS shingle FROM ({_windows(3)})
+    UNION
+    SELECT doc_id, array_to_string(words, ' ') FROM split WHERE len(words) IN (1, 2)),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -43,10 +53,8 @@ WITH split AS (
            [line FOR line IN string_split(coalesce(text, ''), chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS seen
-    FROM split),
+placed AS ({_PLACED}),
+windows AS ({_windows(3)}),
 repeats AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, seen) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + shift) AS n_covered
@@ -83,16 +91,11 @@ FROM judged
 
 REPEATED_PASSAGES = f"""
 WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-           unnest([array_to_string(words[i:i + 19], ' ')
-                   FOR i IN range(1, len(words) - 18)]) AS seen
-    FROM split),
+placed AS ({_PLACED}),
+windows AS ({_windows(20)}),
 repeats AS (
     SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY seen ORDER BY doc_id, start) > 1),
 removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
-placed AS (
-    SELECT doc_id, unnest(range(1, len(words) + 1)) AS place, unnest(words) AS word FROM split),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)

@@ -18,6 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,8 @@ def _write_file(
     if first is None:
         return
     system, folder = fs.FileSystem.from_uri(data)
-    encoder, name, segments = Encoder(path), f"{uuid.uuid4().hex}.dac", []
+    name = f"{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.dac"
+    encoder, segments = Encoder(path), []
     with system.open_output_stream(f"{folder}/{name}") as file:
         for chunk in chain([first], pending):
             doc_ids = chunk["doc_id"].to_numpy()

@@ -132,4 +132,5 @@ def test_the_query_finds_every_quoted_item_without_python(spark, site, stored_ta
     quoted = {(doc, item) for doc in docs for item in items if items[item] in docs[doc]}
     leaks = queries.benchmark_leaks(spark, site).where("similarity = 1")
     assert quoted and {row[:2] for row in leaks.collect()} == quoted
-    assert not any(re.search("Python|Arrow|Cartesian|NestedLoop", plan) for plan, _ in stored_tables)
+    for plan, _ in stored_tables:
+        assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

@@ -36,7 +36,8 @@ def formatted_plainly(chosen, rejected) -> dict:
             text += header + body
             ids += ids_of(header) + ids_of(body)
             mask += [False] * len(ids_of(header)) + [role == "assistant"] * len(ids_of(body))
-        result |= {name: text, f"{name}_turns": len(turns), f"{name}_ids": ids, f"{name}_mask": mask}
+        result |= {name: text, f"{name}_turns": len(turns)}
+        result |= {f"{name}_ids": ids, f"{name}_mask": mask}
     del result["prompt_mask"]
     return result
 
@@ -78,8 +79,8 @@ def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [
         *[(1, "chosen", 5, None, None), (1, "rejected", 5, None, "")] * 2,
         *[(1, "chosen", 9, "assistant", "b"), (1, "chosen", 9, "assistant", "a")],
-        *[(1, "chosen", None, "user", "x"), (1, None, 1, "user", "x"), (1, "other", 1, "user", "x")],
-        (None, "chosen", 0, "user", "x"),
+        *[(1, "chosen", None, "user", "x"), (1, None, 1, "user", "x")],
+        *[(None, "chosen", 0, "user", "x"), (1, "other", 1, "user", "x")],
     ]
     turns = with_extras(literal_rows(spark, rows, TURN), "chosen", "fork", "part", "section")
     result = format_preferences(turns, SHORT).select("pair_id", "prompt", "chosen", "rejected")

@@ -52,7 +52,7 @@ def test_odd_texts_and_one_that_outweighs_the_rest(spark):
 def test_missing_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, "a")]
     docs = with_extras(document_rows(spark, rows), "shard", "size", "key", "range", "task")
-    placed = assign_shards(docs, 1).select("doc_id", "size", "shard", "slot", "key", "range", "task")
+    placed = assign_shards(docs, 1).select("doc_id size shard slot key range task".split())
     assert rows_of(placed) == [(1, 17, 0, 0, *["mine"] * 3), (2, 17, 0, 1, *["mine"] * 3)]
     assert rows_of(assign_shards(docs.where("doc_id = 2"), 1).select("shard", "slot")) == [(0, 0)]
     assert assign_shards(docs.limit(0)).collect() == []

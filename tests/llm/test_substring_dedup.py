@@ -59,7 +59,8 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 
 def test_the_first_occurrence_stays_and_layout_is_kept(spark):
-    docs = documents(spark, {5: " x\ta b c\n", 9: "up\n\ntop a  b\nc down\tlow ", 7: "a b c", 8: None})
+    texts = {5: " x\ta b c\n", 9: "up\n\ntop a  b\nc down\tlow ", 7: "a b c", 8: None}
+    docs = documents(spark, texts)
     assert rows_of(remove_repeated_passages(docs, 3).select("doc_id", "text")) == [
         (5, " x\ta b c\n"),
         (7, ""),
