@@ -74,7 +74,7 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     """
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, len(values)), out=prefix[1:])
-    return (prefix[ends] - prefix[starts]) * _powers(_INVERSE_BASE, len(values))[starts]
+    return (prefix[ends] - prefix[starts]) * _powers(_INVERSE_BASE, len(prefix))[starts]
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
