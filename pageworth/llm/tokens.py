@@ -7,13 +7,14 @@ copies as a block and `numpy.frombuffer(ids, "<u4")` reads.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pageworth.llm.batches import offsets_of, split_words
 
@@ -24,8 +25,11 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES = 8 * 2**20
 
 _MAX_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 _SPACES = " \t\n\v\f\r"
+_MARKS = string.punctuation.replace("'", "")
+# The Latin, Greek and Cyrillic letters, none of which combines with another.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -51,10 +55,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end and each text's offsets in them. A null text counts as empty."""
-        ids, offsets = self._by_word(texts) if self._drops_spaces else self._by_text(texts)
-        if end_id is None:
-            return ids, offsets
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        ending = np.array([] if end_id is None else [end_id], ID_TYPE)
+        return (self._by_word if self._drops_spaces else self._by_text)(texts, ending)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -68,67 +70,123 @@ class Encoder:
 
     @cached_property
     def _drops_spaces(self) -> bool:
-        splitter, normalizer = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if splitter is None or set("".join(added)) & set(_SPACES):
+        if self._tokenizer.pre_tokenizer is None or set("".join(added)) & set(_SPACES):
             return False
-
-        def pieces(text: str) -> list[str]:
-            text = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
-
         trial = ["It's", "an", "été", "12", "34", "-", "...", "'s", "漢", "字"]
-        alone = [piece for word in trial for piece in pieces(word)]
-        return all(pieces(space.join(["", *trial, ""])) == alone for space in [*_SPACES, _SPACES])
+        alone = [piece for word in trial for piece in _pieces(self._tokenizer, word)]
+        spaced = (space.join(["", *trial, ""]) for space in [*_SPACES, _SPACES])
+        return all(_pieces(self._tokenizer, text) == alone for text in spaced)
+
+    @cached_property
+    def _plain(self) -> _PlainWords:
+        return _PlainWords(self._tokenizer)
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_text(self, texts: pa.Array, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
         lists = [
-            np.array(encode(text, add_special_tokens=False).ids, ID_TYPE)
+            np.append(np.array(encode(text, add_special_tokens=False).ids, ID_TYPE), ending)
             for text in texts.fill_null("").to_pylist()
         ]
-        return np.concatenate([np.empty(0, ID_TYPE), *lists]), offsets_of(list(map(len, lists)))
+        return np.concatenate([ending[:0], *lists]), offsets_of(list(map(len, lists)))
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = split_words(texts)
-        per_word = self._ids_of(found.vocabulary.cast(pa.string())).take(found.codes)
-        ids, offsets = from_binary(per_word)
-        return ids, offsets[offsets_of(found.counts)]
-
-    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        halves = pa.concat_arrays(self._plain.split(found.vocabulary.cast(pa.string())))
+        halves, count = halves.dictionary_encode(), len(found.vocabulary)
+        ids = self._ids_of(halves.dictionary).take(halves.indices)
+        per_word = pc.binary_join_element_wise(ids[:count], ids[count:], b"")
+        # The ending is one more word, which closes every text.
+        codes = np.insert(found.codes, np.cumsum(found.counts), count)
+        in_order = pa.concat_arrays([per_word, pa.array([ending.tobytes()])]).take(codes)
+        _, bounds, content = in_order.buffers()
+        offsets = np.frombuffer(bounds, np.int32)[offsets_of(found.counts + 1)] // ID_TYPE.itemsize
+        return np.frombuffer(content, ID_TYPE, offsets[-1]), offsets.astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *self._tokenize(vocabulary.take(new))])
+        is_plain = self._plain.covers(words)
+        for chosen, tokenize in ((is_plain, self._plain.tokenize), (~is_plain, self._tokenize)):
+            new = np.flatnonzero(chosen & (places < 0))
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, *_in_calls(tokenize, words.take(new))])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield to_binary(np.array(encoding.ids, ID_TYPE), offsets)
+    def _tokenize(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return to_binary(np.array(encoding.ids, ID_TYPE), offsets)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
+class _PlainWords:
+    """Hands words that consist only of letters straight to the tokenizer's model.
+
+    Normalizing and splitting take most of a tokenizer's time, and all they do to such a word is to
+    respell it letter by letter. Unless a trial confirms that for this tokenizer, no word is plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        spelled = {letter: _pieces(tokenizer, letter) for letter in _LETTERS}
+        self._letters = "".join(letter for letter in _LETTERS if len(spelled[letter]) == 1)
+        self._spelling = str.maketrans({letter: spelled[letter][0] for letter in self._letters})
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix) and str(each).endswith(suffix) for each in tokens])
+        if not (suffix and self._agrees_with(tokenizer)):
+            self._letters = ""
+
+    def split(self, words: pa.Array) -> list[pa.Array]:
+        """Each word in two halves: its letters and any marks after them, or all and nothing."""
+        rest = pc.utf8_ltrim(words, self._letters)
+        fits = pc.equal(pc.ascii_ltrim(rest, _MARKS), "")
+        return [pc.if_else(fits, pc.ascii_rtrim(words, _MARKS), words), pc.if_else(fits, rest, "")]
+
+    def covers(self, words: pa.Array) -> np.ndarray:
+        only_letters = pc.equal(pc.utf8_ltrim(words, self._letters), "")
+        return pc.and_(only_letters, pc.not_equal(words, "")).to_numpy(zero_copy_only=False)
+
+    def tokenize(self, words: list[str]) -> pa.Array:
+        (encoding,) = self._model.encode_batch_fast([" ".join(words).translate(self._spelling)])
+        ids = np.array(encoding.ids, ID_TYPE)
+        return to_binary(ids, np.flatnonzero(np.append(True, self._ends_word[ids])))
+
+    def _agrees_with(self, tokenizer: Tokenizer) -> bool:
+        def ids(text: str) -> bytes:
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        trial = [self._letters, self._letters[::-1], *self._letters]
+        return (
+            all(token.lstrip(self._letters).lstrip(_MARKS) for token in added)
+            and self.tokenize(trial).to_pylist() == [ids(word) for word in trial]
+            and all(ids(f"word{marks}") == ids("word") + ids(marks) for marks in [*_MARKS, _MARKS])
+        )
+
+
 def to_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for the ids between each two neighbouring `offsets`, without copying."""
-    bounds = pa.array(offsets * ID_TYPE.itemsize, pa.int32()).buffers()[1]
+    bounds = pa.py_buffer((offsets * ID_TYPE.itemsize).astype(np.int32))
     content = pa.py_buffer(np.ascontiguousarray(ids, ID_TYPE))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
 
 
-def from_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `to_binary`."""
-    _, bounds, content = values.buffers()
-    offsets = np.frombuffer(bounds, np.int32, len(values) + 1, 4 * values.offset)
-    offsets = offsets.astype(np.int64) // ID_TYPE.itemsize
-    return np.frombuffer(content, ID_TYPE, offsets[-1])[offsets[0] :], offsets - offsets[0]
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The strings that the tokenizer hands to its model for a text."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _in_calls(tokenize: Callable[[list[str]], pa.Array], words: pa.Array) -> Iterator[pa.Array]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield tokenize(words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
