@@ -143,13 +143,14 @@ class History:
         shuffled.
         """
         cell = F.expr(f"struct(event_time DIV 86400, pmod(xxhash64(user_id), {_CELLS_PER_DAY}))")
-        sides = ((rows, 1), (self.rows.read(), -1))
-        signed = union_all(*(side.select(*_ROWS, F.lit(sign).alias("sign")) for side, sign in sides))
-        signed = signed.withColumn("cell", cell)
+        signed = union_all(
+            rows.selectExpr(*_ROWS, "1 AS sign"), self.rows.read().selectExpr("*", "-1 AS sign")
+        ).withColumn("cell", cell)
         checksum = F.sum(F.xxhash64(*_ROWS).cast("decimal(20)") * F.col("sign"))
-        cells = signed.groupBy("cell").agg(((F.sum("sign") != 0) | (checksum != 0)).alias("differs"))
-        suspects = narrowed(signed, materialize(cells.where("differs")), ["cell"])
-        given, stored = (suspects.where(f"sign = {sign}").select(*_ROWS) for _, sign in sides)
+        cells = signed.groupBy("cell").agg(F.sum("sign").alias("rows"), checksum.alias("checksum"))
+        differing = materialize(cells.where("rows != 0 OR checksum != 0"))
+        suspects = narrowed(signed, differing, ["cell"])
+        given, stored = (suspects.where(f"sign = {sign}").select(*_ROWS) for sign in (1, -1))
         return given.exceptAll(stored)
 
     def add_to_index(self, step: int) -> None:

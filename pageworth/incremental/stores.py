@@ -98,8 +98,15 @@ class RecomputedStore(ABC):
         self.history = History(spark, filesystem.join(path, "history"), settings)
         folder = filesystem.join(path, self.name)
         span = by_day if self.columns[self.time] == "date" else by_time
-        parts = {"span": span(self.time, settings), "bucket": by_bucket(["user_id"], settings)}
-        self.table = StoredTable(spark, folder, self.columns, self.key, sorted_by=self.time, **parts)
+        self.table = StoredTable(
+            spark,
+            folder,
+            self.columns,
+            self.key,
+            sorted_by=self.time,
+            span=span(self.time, settings),
+            bucket=by_bucket(["user_id"], settings),
+        )
 
     @abstractmethod
     def compute(self, cohort: Cohort) -> DataFrame:

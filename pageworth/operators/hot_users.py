@@ -71,7 +71,8 @@ def choose_layout(activities: Sequence[Activity], settings: Settings) -> Layout:
 @scratch_scope()
 def with_page_parts(layout: Layout, views: DataFrame | None, settings: Settings) -> Layout:
     """Choose the pages at which overloaded seconds are parted. Without any, nothing is read."""
-    if views is None or not isinstance(layout, TimeSlices) or not layout.piles:
+    has_piles = isinstance(layout, TimeSlices) and layout.piles
+    if not has_piles or views is None or "page_type" not in views.columns:
         return layout
     theirs = views.where(among(user_bucket(layouts.BURST_BUCKETS), layout.bursting))
     piled = theirs.where(among("event_time", layout.piles.seconds))
@@ -106,7 +107,7 @@ def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
         'era', era, 'slice', time_slice, 'second', time
     ) AS (span, start)"""
     time = clamp(F.col("time"), midnight(date.min), midnight(date.max))
-    starts = {"era": round_down(time, layouts.ERA_S), "time_slice": round_down(time, layouts.SLICE_S)}
+    era, time_slice = (round_down(time, length) for length in (layouts.ERA_S, layouts.SLICE_S))
 
     def of(span: str, value: str) -> str:
         return f"if(span = '{span}', {value}, NULL)"
@@ -114,7 +115,7 @@ def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
     return (
         union_all(*samples)
         .where("time IS NOT NULL")
-        .withColumns({**starts, "time": time})
+        .withColumns({"era": era, "time_slice": time_slice, "time": time})
         .selectExpr("user_id", "load", "time", spans)
         .where("start IS NOT NULL")
         .groupBy("user_id", "span", "start")

@@ -63,7 +63,7 @@ def visit_overlaps(cohort: Cohort) -> DataFrame:
     joined to the windows that hold it, like any other event. Where many open in one second, the
     layout deals them out over several tasks and repeats the windows for each.
     """
-    # Shifted by the grace period, windows open at the visits' starts, where the layout expects them.
+    # Shifted by the grace period, windows open at the visits' starts, as the layout expects.
     grace_s = cohort.settings.view_grace_s
     closes = add_seconds(F.col("visit_end"), F.lit(grace_s))
     windows = cohort.visits.withColumn("closes", closes).where("visit_start < closes")

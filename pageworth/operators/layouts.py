@@ -39,6 +39,7 @@ MAX_BUCKETS_IN_FILTER = 1000
 # The one slice of a user who isn't hot.
 UNSLICED = -(2**62)
 
+_SLICE_START = f"floor(time_slice / {2 * MAX_PARTS})"
 _PERIOD_MARGIN = timedelta(days=7)
 _COPIES_PER_TASK = 100_000
 
@@ -223,7 +224,7 @@ class TimeSlices(Layout):
             slice="time_slice",
             partitioned_by=self.keys,
             sliced=f"time_slice != {UNSLICED}",
-            tied_slices=f"floor(time_slice / {2 * MAX_PARTS})" if self.piles and not order else None,
+            tied_slices=_SLICE_START if self.piles and not order else None,
         )
 
     def spread(self, intervals: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream
 from pageworth.operators.statistics import value_stats
 from pageworth.plans.stages import classified_views, visit_page_values
+from pageworth.runtime import materialize
 from pageworth.sources.logs import read_logs, user_column
 
 # 2 ** 14 registers give a standard error of 0.8%. Sketches of small pages stay small and exact.
@@ -72,20 +73,25 @@ def approx_frequent_pages(
 ) -> DataFrame:
     """The pages that take at least `min_share` of all views, without counting the long tail.
 
-    In one pass each task keeps a frequent-items sketch, and these are merged in two levels, so the
-    tail is never shuffled. `total_views` is exact. `views` is never too low, and too high by less
-    than half of `min_share` of the total, so a page slightly below the share may be listed too.
+    In one pass each task keeps a frequent-items sketch. These are merged in groups of bounded size,
+    and the groups' lists by page, so the tail is never shuffled. `total_views` is exact. `views` is
+    off by less than half of `min_share` of it, so a page just below the share may be listed too.
     """
-    tracked = max(math.ceil(10 / min_share), MIN_TRACKED_PAGES)
-    sketch = f"approx_top_k_accumulate(concat_ws(':', page_type, page_id), {tracked}) AS sketch"
-    return (
+    tracked = max(math.ceil(20 / min_share), MIN_TRACKED_PAGES)
+    leaders = f"approx_top_k(concat_ws(':', page_type, page_id), {tracked}, {tracked}) AS leaders"
+    groups = materialize(
         classified_views(spark, location, settings)
         .withColumn("merge", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
         .groupBy("merge")
-        .agg(F.expr(sketch), F.expr("count(*) AS views"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(views) total_views")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_views")
-        .where(F.expr("count / total_views") >= min_share)
-        .withColumn("page", F.split("item", ":", 2))
-        .selectExpr("int(page[0]) AS page_type", "page[1] AS page_id", "count views", "total_views")
+        .agg(F.expr(leaders), F.expr("count(*) AS covered"))
+    )
+    total = groups.agg(F.sum("covered")).first()[0] or 0
+    # A sketch can leave out a page that has up to this share of its views.
+    unlisted = 6 / tracked * (total - F.col("covered"))
+    return (
+        groups.select("covered", F.inline("leaders"))
+        .groupBy(F.split("item", ":", 2).alias("page"))
+        .agg(F.sum("count").alias("views"), F.sum("covered").alias("covered"))
+        .where((F.col("views") + unlisted) / max(total, 1) >= min_share)
+        .selectExpr("int(page[0]) page_type", "page[1] page_id", "views", f"{total}L total_views")
     )

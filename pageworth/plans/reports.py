@@ -148,7 +148,7 @@ def export_page_samples(
 
     def compute() -> DataFrame:
         values, pages = reported_pages(spark, location, settings)
-        whole = F.expr("flatten(sort_array(collect_list(struct(part, samples))).samples) AS samples")
+        whole = F.expr("flatten(sort_array(collect_list(struct(part, samples))).samples) samples")
         joined = sample_parts(values, pages, SAMPLES_PER_PART).groupBy(*PAGE).agg(whole)
         return pages.select(*_SUMMARY).join(joined, list(PAGE))
 

@@ -159,9 +159,10 @@ def _store(rows: DataFrame, folder: filesystem.TemporaryFolder) -> DataFrame:
 
 @contextmanager
 def _option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a session option within a block. Of overlapping blocks, only the first restores it."""
     earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+    with ExitStack() as block:
+        if earlier != value:
+            spark.conf.set(name, value)
+            block.callback(spark.conf.set, name, earlier)
         yield
-    finally:
-        spark.conf.set(name, earlier)

@@ -84,7 +84,8 @@ def stream_view_ingest(
     table = filesystem.join(store, "views")
     logs = pace.read(spark, location, ["page_views"], settings)
     views = classify_views(logs["page_views"], settings)
-    views = views.select("user_id", "event_time", "request", *PAGE, "day")
+    # Rebalancing gives a small day one file per batch, and splits a large day among many tasks.
+    views = views.select("user_id", "event_time", "request", *PAGE, "day").hint("rebalance", "day")
     pace.run(views.writeStream.format("parquet").partitionBy("day").option("path", table), store)
     return (
         spark.read.schema(views.schema)

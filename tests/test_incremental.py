@@ -78,6 +78,14 @@ def test_streams_survive_any_order_and_a_stop(spark, tmp_path, stop_after_writin
     assert files_in(store) == written
 
 
+def test_a_batch_of_many_files_is_ingested_into_one_file_per_day(spark, tmp_path):
+    for user in "abcd":
+        views = [view(user, 0, "/offer/a"), view(user, DAY_S, "/offer/b")]
+        inbox = write_logs(tmp_path / "inbox", {"page_views": views})
+    streams.stream_view_ingest(spark, inbox, str(tmp_path / "store"))
+    assert len(files_in(tmp_path / "store")) == 2
+
+
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox, store = write_logs(tmp_path, {"cpc_clicks": [cpc("u", 0, 10)]}), str(tmp_path / "store")
 
@@ -191,7 +199,8 @@ def test_each_backfill_takes_in_and_lists_its_own_delivery(spark, tmp_path, stop
 
     def backfill(**delivery):
         changes = maintenance.late_row_backfill(spark, write_logs(inbox, delivery), store)
-        assert_matches_definition(stages.visit_page_values(spark, store), inbox, "visit_page_values")
+        stored = stages.visit_page_values(spark, store)
+        assert_matches_definition(stored, inbox, "visit_page_values")
         return rows_of(changes.drop("visit_id", "page_type"))
 
     late = {"day": date(2016, 11, 22)}

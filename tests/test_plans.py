@@ -104,8 +104,16 @@ def test_a_trace_drops_other_users_before_the_shuffle_if_its_own_are_few(
     assert_matches_definition(trace, site, "page_value_trace")
 
 
-def test_frequent_pages_take_one_scan(spark, site):
-    assert len(scans(executed_plan(previews.approx_frequent_pages(spark, site)), "page_views")) == 1
+def test_frequent_pages_take_one_scan(spark, site, monkeypatch):
+    plans = []
+
+    def store_and_note(rows: DataFrame) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(previews, "materialize", store_and_note)
+    store_and_note(previews.approx_frequent_pages(spark, site))
+    assert len(scans("\n".join(plans), "page_views")) == 1
 
 
 @pytest.mark.parametrize("limit", [100_000, 4000], ids=["ordinary", "hot"])

@@ -32,13 +32,20 @@ def test_frequent_pages_are_all_found(spark, location, min_share):
     assert rows_of(found) == rows_of((*page, n, len(views)) for page, n in frequent.items())
 
 
-def test_frequent_pages_keep_their_error_bound_when_the_sketches_overflow(spark, site, monkeypatch):
+@pytest.mark.parametrize("per_merge", [2, 1024])
+def test_frequent_pages_keep_their_error_bound_when_the_sketches_overflow(
+    spark, site, tmp_path, monkeypatch, per_merge
+):
+    views = spark.read.parquet(f"{site}/page_views.parquet")
+    views.repartitionByRange(8, "eventtime").write.parquet(f"{tmp_path}/page_views.parquet")
+    monkeypatch.setattr(previews, "SKETCHES_PER_MERGE", per_merge)
     monkeypatch.setattr(previews, "MIN_TRACKED_PAGES", 1)
     counts = run_definition(site, "classified_views").to_pandas().groupby(PAGE).size()
     least = 0.02 * counts.sum()
-    found = {row[:2]: row.views for row in previews.approx_frequent_pages(spark, site, 0.02).collect()}
+    estimates = previews.approx_frequent_pages(spark, str(tmp_path), 0.02).collect()
+    found = {row[:2]: row.views for row in estimates}
     assert len(counts) > 5000 and set(counts[counts >= least].index) <= set(found) != set()
-    assert all(0 <= views - counts[page] < least / 2 for page, views in found.items())
+    assert all(abs(estimate - counts[page]) < least / 2 for page, estimate in found.items())
 
 
 def test_quantile_estimates_lie_near_their_rank(spark, location):

@@ -170,7 +170,8 @@ EXPECTED = {
             *[("per_user", "1", 1, 1, 10.0), ("per_user", "7", 6, 5, 4.2)],
             *[("per_visit", "1", 2, 2, 9.5), ("per_visit", "7", 6, 5, 4.2)],
             *[("none", "1", 2, 2, 9.5), ("none", "7", 7, 5, 4.2)],
-            *((rule, page, 2, 2, 8.0) for rule in ("per_user", "per_visit", "none") for page in "ab"),
+            *((rule, "a", 2, 2, 8.0) for rule in ("per_user", "per_visit", "none")),
+            *((rule, "b", 2, 2, 8.0) for rule in ("per_user", "per_visit", "none")),
         ],
     ),
     robustness.repeated_click_effect: (
