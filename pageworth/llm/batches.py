@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,6 +28,17 @@ class Words(NamedTuple):
     counts: np.ndarray  # per text, its number of words
 
 
+def task_step(step: Callable[..., Iterable[pa.RecordBatch]]) -> Callable[..., Iterator]:
+    """Have a step for `mapInArrow` hand its memory back, which an idle worker would keep."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> Iterator[pa.RecordBatch]:
+        yield from step(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.batches import chunks, enumerate_runs, offsets_of
+from pageworth.llm.batches import chunks, enumerate_runs, offsets_of, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.tokens import (
     ENCODING_BYTES,
@@ -130,6 +130,7 @@ class OpenWindows:
             largest, node = max(largest, tree[node ^ 1]), node // 2
 
 
+@task_step
 def _cut(
     batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
@@ -150,6 +151,7 @@ def _cut(
         )
 
 
+@task_step
 def _place(
     batches: Iterator[pa.RecordBatch], capacity: int, pools: int
 ) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.batches import chunks
+from pageworth.llm.batches import chunks, task_step
 from pageworth.llm.tokens import ENCODING_BYTES, Encoder, tokenizer_path
 from pageworth.operators.lookups import look_up
 from pageworth.runtime import materialize
@@ -95,6 +95,7 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
     )
 
 
+@task_step
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Tokenize a turn's header and text apart, so that no token straddles the mask's edge."""
     encoder = Encoder(path, plain_specials=True)

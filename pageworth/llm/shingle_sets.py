@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pageworth.llm.batches import (
     chunks,
@@ -21,6 +20,7 @@ from pageworth.llm.batches import (
     run_starts,
     scrambled,
     split_words,
+    task_step,
     vocabulary_hashes,
 )
 from pageworth.llm.corpus import Corpus
@@ -54,7 +54,8 @@ def _per_bucket(
     parcels: DataFrame, buckets: int, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     delivered = deliver(parcels, buckets).sortWithinPartitions("bucket")
-    return delivered.mapInArrow(lambda batches: map(step, groups(batches, ["bucket"])), schema)
+    each_bucket = task_step(lambda batches: map(step, groups(batches, ["bucket"])))
+    return delivered.mapInArrow(each_bucket, schema)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,33 +73,34 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[distinct], hashes[distinct]
 
 
-def _tally(hashes: np.ndarray) -> np.ndarray:
-    """At one place of each distinct hash the number of its places, and 0 at the others."""
+def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks: one place of each distinct hash, and the hashes that occur only once."""
     order = np.argsort(hashes)
-    heads = run_starts(hashes[order])
-    tally = np.zeros(len(hashes), np.int32)
-    tally[order[heads]] = np.diff(heads, append=len(hashes))
-    return tally
+    ordered, edges = hashes[order], np.ones(len(hashes) + 1, bool)
+    edges[1:-1] = ordered[1:] != ordered[:-1]
+    distinct, once = np.empty((2, len(hashes)), bool)
+    distinct[order], once[order] = edges[:-1], edges[:-1] & edges[1:]
+    return distinct, once
 
 
+@task_step
 def _send(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """A chunk sends each shingle once, so that no bucket is hot however common a shingle is."""
     for chunk in chunks(batches):
         rows, hashes = _shingles(chunk["text"], width)
-        holders = _tally(hashes)
-        sent = np.flatnonzero(holders)
+        sent, once = _occurrences(hashes)
         yield pack(
             hashes[sent],
             buckets,
             shingle=hashes[sent].view(np.int64),
             doc_id=chunk["doc_id"].to_numpy()[rows[sent]],
-            alone=holders[sent] == 1,
+            alone=once[sent],
         )
 
 
 def _count_private(bucket: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """Parcels that tell each document how many of this bucket's shingles it alone has."""
-    once = _tally(bucket["shingle"].flatten().to_numpy()) == 1
+    _, once = _occurrences(bucket["shingle"].flatten().to_numpy())
     owners = bucket["doc_id"].flatten().filter(pc.and_(bucket["alone"].flatten(), once))
     owners = np.sort(owners.to_numpy())
     heads = run_starts(owners)
@@ -112,6 +114,7 @@ def _add_up(bucket: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": owners.dictionary, "n_private": totals.astype(np.int64)})
 
 
+@task_step
 def _linkable(
     batches: Iterator[pa.RecordBatch], width: int, percent: int
 ) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from pageworth.llm.batches import (
     run_starts,
     scrambled,
     split_words,
+    task_step,
     vocabulary_hashes,
 )
 from pageworth.llm.columns import bind, spare_name, with_fields, words
@@ -97,6 +98,7 @@ def _repeated_windows(corpus: Corpus, width: int) -> DataFrame:
     )
 
 
+@task_step
 def _hash_windows(
     batches: Iterator[pa.RecordBatch], width: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
-from pageworth.llm.batches import chunks, run_starts
+from pageworth.llm.batches import chunks, run_starts, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.dac import Segment, encode_segment
 from pageworth.llm.tokens import ENCODING_BYTES, END_ID, Encoder, to_binary, tokenizer_path
@@ -104,6 +104,7 @@ def _data_uri(spark: SparkSession, folder: str) -> str:
     return filesystem.qualified(spark, filesystem.join(folder, "data"))
 
 
+@task_step
 def _write_file(
     batches: Iterator[pa.RecordBatch], data: str, path: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
