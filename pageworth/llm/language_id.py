@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 from pageworth.llm.batches import chunks, enumerate_runs, offsets_of, run_starts, split_words
 from pageworth.llm.columns import bind, with_fields, words
 from pageworth.llm.crf import Chain, Spellings, fit_chain
+from pageworth.operators.lookups import look_up
 from pageworth.runtime import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LEXICON_WORDS = 200
 
-# Up to this rank Spark picks each task's best rows first, so that no language is a hot key.
-_MAX_PER_LANGUAGE = 1000
 _MAX_EXCERPT_CHARS = 2000
 _MEAN_RUN_WORDS = 24
 _SEQUENCE_WORDS = 96
@@ -67,9 +67,9 @@ def fit_language_tagger(
     """Learn from the columns `text` and `lang`, on a sample of bounded size.
 
     The sample is one excerpt of at most `excerpt_words` words and 2,000 characters from each of at
-    most `sample_documents` documents. Languages get equal shares, of 1,000 at most, and hashes of
-    the texts choose both documents and excerpts. As a document has only one label, runs of words
-    from different documents are spliced into the code-switched sequences that the model learns.
+    most `sample_documents` documents. Languages get equal shares, and hashes of the texts choose
+    both documents and excerpts. As a document has only one label, runs of words from different
+    documents are spliced into the code-switched sequences that the model learns.
 
     Copies of a text count once. Rows without a language or without a letter are not used, and if
     there are no others, the tagger calls every text undetermined.
@@ -121,11 +121,15 @@ def _excerpts(labelled: DataFrame, documents: int, length: int) -> DataFrame:
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
+    draws = materialize(usable.select("lang", "draw").distinct())
+    counts = materialize(draws.groupBy("lang").count())
+    share = math.ceil(documents / max(counts.count(), 1))
+    # Hashes are uniform, so a language's smallest are found without ranking all its documents.
     drawn = (
-        usable.select("lang", "draw")
-        .distinct()
+        look_up(draws, counts, ["lang"])
+        .where(f"(draw / pow(2, 64) + 0.5) * count <= {2 * share + 50}")
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= min(documents, _MAX_PER_LANGUAGE))
+        .where(F.col("rank") <= share)
         .orderBy("rank", "lang")
         .limit(documents)
     )
