@@ -91,7 +91,7 @@ def test_local_date_turns_at_local_midnight(spark):
 
 def test_only_rows_filed_after_their_date_are_late(spark):
     times = [datetime(2016, 11, 17, 23, 59), NOON, datetime(2016, 11, 22), None]
-    lateness = days_late(F.lit(NOON.date()), F.col("x"))
+    lateness = days_late(F.lit(NOON.date()), F.col("x"), "+03:00")
     assert evaluate(spark, lateness, times, "timestamp_ntz") == [3, 0, 0, 0]
 
 
