@@ -1,16 +1,25 @@
 """Shuffling one small record per word of a corpus, packed into arrays.
 
 As rows of their own, such records would cost more in headers and bookkeeping than in content. A
-parcel is one row with all the records that a chunk of text sends to one hash bucket.
+parcel is one row with all the records that a chunk of text sends to one hash bucket. It holds the
+first byte of each record, then the second byte of each, and so on: most of these planes hardly
+vary, and the shuffle's compression leaves next to nothing of them.
+
+A very large corpus has more buckets than a chunk has words. Records then travel in two hops, first
+to a district of neighbouring buckets and from there to their own, so that parcels stay full.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pageworth.llm.batches import run_starts
+from pageworth.llm.batches import run_starts, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.runtime import task_count
 
@@ -18,6 +27,12 @@ from pageworth.runtime import task_count
 BUCKET_TEXT_BYTES = 16 * 2**20
 # Beyond this many buckets a task takes several, one after the other.
 MAX_TASKS = 200_000
+# Beyond this many buckets records take two hops. It changes no result.
+MAX_DIRECT_BUCKETS = 8192
+
+_PARCEL = "bucket int, planes array<tinyint>"
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def bucket_count(corpus: Corpus) -> int:
@@ -25,18 +40,83 @@ def bucket_count(corpus: Corpus) -> int:
     return max(task_count(spark), task_count(spark, corpus.text_bytes / BUCKET_TEXT_BYTES))
 
 
-def pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per `bucket` that the `hashes` choose, with a list of each column's values."""
-    chosen = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(chosen, kind="stable")
-    heads = run_starts(chosen[order])
-    offsets = pa.array(np.append(heads, len(order)), pa.int32())
-    lists = {
-        name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()
-    }
-    return pa.record_batch({"bucket": chosen[order[heads]].astype(np.int32), **lists})
+class Courier:
+    """Carries records of signed little-endian integer `fields` to a number of hash `buckets`."""
+
+    def __init__(self, fields: np.dtype, buckets: int) -> None:
+        self._fields, self._buckets = fields, buckets
+        self._district = 1 if buckets <= MAX_DIRECT_BUCKETS else math.isqrt(buckets)
+        address = [] if self._district == 1 else [("bucket", "<i4")]
+        self._outgoing = np.dtype(fields.descr + address)
+
+    def pack(self, hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        """The parcels that take each record to the bucket which its unsigned hash chooses."""
+        chosen = (hashes >> 32) * np.uint64(self._buckets) >> 32
+        columns["bucket"] = chosen
+        records = np.empty(len(chosen), self._outgoing)
+        for name in self._outgoing.names:
+            records[name] = columns[name]
+        return self._parcels(chosen // self._district, records)
+
+    def deliver(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Run a `step` that packs parcels from `rows`, and bring each bucket's into one task."""
+        parcels, tasks = rows.mapInArrow(step, _PARCEL), min(self._buckets, MAX_TASKS)
+        if self._district > 1:
+            districts = math.ceil(self._buckets / self._district)
+            lanes = math.ceil(tasks / districts)
+            # Senders share out a district's lanes, and a retried sender keeps its own.
+            lane = F.col("bucket") * lanes + F.spark_partition_id() % lanes
+            sorting = parcels.withColumn("lane", lane).repartitionById(districts * lanes, "lane")
+            parcels = sorting.mapInArrow(self._forward, _PARCEL)
+        return parcels.repartitionById(tasks, "bucket")
+
+    def unpack(self, parcels: pa.RecordBatch) -> np.ndarray:
+        """The records of some delivered parcels, as a structured array."""
+        return _records(parcels, self._fields)
+
+    def as_rows(self, parcels: DataFrame) -> DataFrame:
+        """One row per delivered record, with its `bucket`, by which it stays partitioned."""
+
+        def value(name: str) -> str:
+            kind, first = self._fields.fields[name]
+            planes = range(first, first + kind.itemsize)
+            *low, top = (f"bigint(planes[at + {plane} * n])" for plane in planes)
+            digits = [*(f"({byte} & 255)" for byte in low), top]
+            number = " | ".join(f"({digit} << {8 * place})" for place, digit in enumerate(digits))
+            return f"{'bigint' if kind.itemsize > 4 else 'int'}({number}) AS {name}"
+
+        return (
+            parcels.selectExpr("*", f"int(size(planes) DIV {self._fields.itemsize}) AS n")
+            .selectExpr("*", "explode(sequence(0, n - 1)) AS at")
+            .selectExpr("bucket", *map(value, self._fields.names))
+        )
+
+    @task_step
+    def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = _records(batch, self._outgoing)
+            contents = records[list(self._fields.names)].astype(self._fields)
+            yield self._parcels(records["bucket"], contents)
+
+    def _parcels(self, targets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        # NumPy sorts narrow integers in linear time.
+        targets, width = targets.astype(np.min_scalar_type(self._buckets)), records.itemsize
+        order = np.argsort(targets, kind="stable")
+        heads = run_starts(targets[order])
+        table = records.view(np.int8).reshape(-1, width).take(order, axis=0)
+        planes = np.concatenate([part.T for part in np.split(table, heads[1:])], axis=None)
+        offsets = pa.array(np.append(heads, len(order)) * width, pa.int32())
+        return pa.record_batch(
+            {
+                "bucket": targets[order[heads]].astype(np.int32),
+                "planes": pa.ListArray.from_arrays(offsets, planes),
+            }
+        )
 
 
-def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Bring each bucket's parcels into one task."""
-    return parcels.repartitionById(min(buckets, MAX_TASKS), "bucket")
+def _records(parcels: pa.RecordBatch, fields: np.dtype) -> np.ndarray:
+    planes, width = parcels["planes"].flatten().to_numpy(), fields.itemsize
+    ends = np.cumsum(parcels["planes"].value_lengths().to_numpy())
+    table = np.empty((len(planes) // width, width), np.int8)
+    np.concatenate([part.reshape(width, -1).T for part in np.split(planes, ends[:-1])], out=table)
+    return table.reshape(-1).view(fields)

@@ -24,12 +24,12 @@ from pageworth.llm.batches import (
     vocabulary_hashes,
 )
 from pageworth.llm.corpus import Corpus
-from pageworth.llm.parcels import bucket_count, deliver, pack
+from pageworth.llm.parcels import Courier, Step, bucket_count
 from pageworth.operators.lookups import broadcast_if_small
 from pageworth.runtime import materialize
 
-_PARCEL = "bucket int, shingle array<long>, doc_id array<long>, alone array<boolean>"
-_COUNTS = "bucket int, doc_id array<long>, count array<int>"
+_SHINGLE = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("alone", "i1")])
+_COUNT = np.dtype([("doc_id", "<i8"), ("count", "<i4")])
 
 
 def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
@@ -40,9 +40,15 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     null. In ordinary text that settles most documents.
     """
     buckets = bucket_count(corpus)
-    parcels = corpus.texts.mapInArrow(partial(_send, width=width, buckets=buckets), _PARCEL)
-    counts = _per_bucket(parcels, buckets, partial(_count_private, buckets=buckets), _COUNTS)
-    counted = _per_bucket(counts, buckets, _add_up, "doc_id long, n_private long")
+    outward, back = Courier(_SHINGLE, buckets), Courier(_COUNT, buckets)
+    shingles = outward.deliver(corpus.texts, partial(_send, width=width, courier=outward))
+    counts = back.deliver(
+        shingles.sortWithinPartitions("bucket"),
+        _per_bucket(outward, partial(_count_private, courier=back)),
+    )
+    counted = counts.sortWithinPartitions("bucket").mapInArrow(
+        _per_bucket(back, _add_up), "doc_id long, n_private long"
+    )
     private = broadcast_if_small(materialize(counted, drop_shuffles=True))
     return corpus.texts.join(private, "doc_id", "left").mapInArrow(
         partial(_linkable, width=width, percent=percent),
@@ -50,12 +56,9 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     )
 
 
-def _per_bucket(
-    parcels: DataFrame, buckets: int, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    delivered = deliver(parcels, buckets).sortWithinPartitions("bucket")
-    each_bucket = task_step(lambda batches: map(step, groups(batches, ["bucket"])))
-    return delivered.mapInArrow(each_bucket, schema)
+def _per_bucket(courier: Courier, step: Callable[[np.ndarray], pa.RecordBatch]) -> Step:
+    """Apply `step` to the records of each bucket, given parcels that are sorted by bucket."""
+    return task_step(lambda batches: map(step, map(courier.unpack, groups(batches, ["bucket"]))))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,33 +87,33 @@ def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @task_step
-def _send(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(
+    batches: Iterator[pa.RecordBatch], width: int, courier: Courier
+) -> Iterator[pa.RecordBatch]:
     """A chunk sends each shingle once, so that no bucket is hot however common a shingle is."""
     for chunk in chunks(batches):
         rows, hashes = _shingles(chunk["text"], width)
         sent, once = _occurrences(hashes)
-        yield pack(
+        yield courier.pack(
             hashes[sent],
-            buckets,
             shingle=hashes[sent].view(np.int64),
             doc_id=chunk["doc_id"].to_numpy()[rows[sent]],
             alone=once[sent],
         )
 
 
-def _count_private(bucket: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _count_private(bucket: np.ndarray, courier: Courier) -> pa.RecordBatch:
     """Parcels that tell each document how many of this bucket's shingles it alone has."""
-    _, once = _occurrences(bucket["shingle"].flatten().to_numpy())
-    owners = bucket["doc_id"].flatten().filter(pc.and_(bucket["alone"].flatten(), once))
-    owners = np.sort(owners.to_numpy())
+    _, once = _occurrences(bucket["shingle"])
+    owners = np.sort(bucket["doc_id"][once & (bucket["alone"] == 1)])
     heads = run_starts(owners)
-    counts = np.diff(heads, append=len(owners)).astype(np.int32)
-    return pack(scrambled(owners[heads]), buckets, doc_id=owners[heads], count=counts)
+    counts = np.diff(heads, append=len(owners))
+    return courier.pack(scrambled(owners[heads]), doc_id=owners[heads], count=counts)
 
 
-def _add_up(bucket: pa.RecordBatch) -> pa.RecordBatch:
-    owners = bucket["doc_id"].flatten().dictionary_encode()
-    totals = np.bincount(owners.indices.to_numpy(), bucket["count"].flatten().to_numpy())
+def _add_up(bucket: np.ndarray) -> pa.RecordBatch:
+    owners = pa.array(np.ascontiguousarray(bucket["doc_id"])).dictionary_encode()
+    totals = np.bincount(owners.indices.to_numpy(), bucket["count"])
     return pa.record_batch({"doc_id": owners.dictionary, "n_private": totals.astype(np.int64)})
 
 

@@ -29,11 +29,11 @@ from pageworth.llm.batches import (
 )
 from pageworth.llm.columns import bind, spare_name, with_fields, words
 from pageworth.llm.corpus import Corpus
-from pageworth.llm.parcels import bucket_count, deliver, pack
+from pageworth.llm.parcels import Courier, bucket_count
 from pageworth.operators.lookups import broadcast_if_small
 from pageworth.runtime import materialize
 
-_PARCEL = "bucket int, hash array<long>, doc_id array<long>, start array<int>, known array<int>"
+_WINDOW = np.dtype([("window", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("known", "<i4")])
 _INTERVALS = "array<struct<start: int, end: int>>"
 
 
@@ -84,12 +84,8 @@ def _with_intervals(docs: DataFrame, width: int, name: str) -> DataFrame:
 
 def _repeated_windows(corpus: Corpus, width: int) -> DataFrame:
     """The windows that are not the first of their kind, as `doc_id`, `start` and `end`."""
-    buckets = bucket_count(corpus)
-    hashed = corpus.texts.mapInArrow(partial(_hash_windows, width=width, buckets=buckets), _PARCEL)
-    windows = deliver(hashed, buckets).select("*", F.posexplode("hash").alias("at", "window"))
-    windows = windows.selectExpr(
-        "window", "bucket", "doc_id[at] AS doc_id", "start[at] AS start", "known[at] AS known"
-    )
+    courier = Courier(_WINDOW, bucket_count(corpus))
+    windows = courier.as_rows(_window_parcels(corpus.texts, width, courier))
     occurrences = Window.partitionBy("window", "bucket", "known").orderBy("doc_id", "start")
     return (
         windows.withColumn("occurrence", F.row_number().over(occurrences))
@@ -98,9 +94,13 @@ def _repeated_windows(corpus: Corpus, width: int) -> DataFrame:
     )
 
 
+def _window_parcels(texts: DataFrame, width: int, courier: Courier) -> DataFrame:
+    return courier.deliver(texts, partial(_hash_windows, width=width, courier=courier))
+
+
 @task_step
 def _hash_windows(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, courier: Courier
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of windows, in which a chunk names each of its windows only once.
 
@@ -128,12 +128,11 @@ def _hash_windows(
         name[runs] = route[runs] = scrambled(doc_id[runs])
 
         sent = ~repeated | (known > 0)
-        yield pack(
+        yield courier.pack(
             route[sent],
-            buckets,
-            hash=name[sent].view(np.int64),
+            window=name[sent].view(np.int64),
             doc_id=doc_id[sent],
-            start=start[sent].astype(np.int32),
+            start=start[sent],
             known=known[sent],
         )
 

@@ -1,9 +1,17 @@
 import pytest
 
 from pageworth import runtime
+from pageworth.llm import parcels
 from tests.llm.made_up import plan_of
 
 
+@pytest.fixture
+def two_hops(monkeypatch):
+    """Send parcels as in a very large corpus: by districts, and several buckets to a task."""
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(parcels, "MAX_TASKS", 5)
+
+
 @pytest.fixture
 def stored_tables(monkeypatch):
     """The plan and the number of rows of every scratch table that is written during a test."""

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from pageworth.llm import definitions, queries, substring_dedup
+from pageworth.llm.parcels import Courier
 from pageworth.llm.substring_dedup import keep_first_passages, remove_repeated_passages
 from tests.compare import rows_of
 from tests.llm.made_up import (
@@ -52,6 +53,12 @@ def test_crowded_random_texts(spark, width, partitions):
     assert_like_brute_force(spark, dict(zip(ids, texts)), width, partitions)
 
 
+def test_windows_that_take_two_hops_give_the_same_cuts(spark, two_hops):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcA", k=rng.randrange(60))) for _ in range(80)]
+    assert_like_brute_force(spark, dict(enumerate([*texts, *ODD_TEXTS], start=-40)), 5)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long, passage = prose(1, 700_000), prose(2, 20)
     texts = {1: " ".join(passage), 2: " ".join(long + passage + long[:25]), 3: " ".join(long[-19:])}
@@ -86,8 +93,9 @@ def test_missing_ids_repeated_rows_clashing_columns_and_no_rows(spark):
 def test_copies_send_their_windows_once_and_spread_over_the_buckets():
     text = " ".join(prose(3, 119))
     copies = pa.record_batch({"doc_id": range(2000), "text": [text] * 2000})
-    (parcels,) = substring_dedup._hash_windows([copies], width=20, buckets=10)
-    sizes = parcels["hash"].value_lengths().to_numpy()
+    record = substring_dedup._WINDOW
+    (parcels,) = substring_dedup._hash_windows([copies], width=20, courier=Courier(record, 10))
+    sizes = parcels["planes"].value_lengths().to_numpy() // record.itemsize
     assert sizes.sum() == 100 + 1999 and sizes.max() < 1.2 * sizes.mean()
 
 
