@@ -95,21 +95,25 @@ def _repeated_windows(corpus: Corpus, width: int) -> DataFrame:
 
 
 def _window_parcels(texts: DataFrame, width: int, courier: Courier) -> DataFrame:
-    return courier.deliver(texts, partial(_hash_windows, width=width, courier=courier))
+    """Where a window goes depends on its chunk, so a retried task must cut the same chunks.
+
+    Rows that come from a shuffle can arrive in any order, hence the sort.
+    """
+    in_order = texts.sortWithinPartitions("doc_id")
+    return courier.deliver(in_order, partial(_hash_windows, width=width, courier=courier))
 
 
 @task_step
 def _hash_windows(
     batches: Iterator[pa.RecordBatch], width: int, courier: Courier
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels of windows, in which a chunk names each of its windows only once.
+    """Parcels for texts in order of `doc_id`, in which a chunk names each window only once.
 
     Windows that repeat within the chunk need no counting. Each run of them travels as one record,
     with its length in `known`, to a bucket chosen by its document. So no passage makes a bucket
     hot, however common it is.
     """
     for chunk in chunks(batches):
-        chunk = chunk.sort_by("doc_id")
         found = split_words(chunk["text"])
         row, start = enumerate_runs(np.maximum(found.counts - width + 1, 0))
         first_word = offsets_of(found.counts)[row] + start

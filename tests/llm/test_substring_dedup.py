@@ -99,5 +99,17 @@ def test_copies_send_their_windows_once_and_spread_over_the_buckets():
     assert sizes.sum() == 100 + 1999 and sizes.max() < 1.2 * sizes.mean()
 
 
+def test_a_retried_task_sends_the_same_parcels_whatever_the_order_of_its_rows(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    rows = [(doc_id, " ".join(prose(doc_id % 3, 8))) for doc_id in range(14)]
+    courier = Courier(substring_dedup._WINDOW, 5)
+
+    def delivered(order):
+        texts = document_rows(spark, order).coalesce(1)
+        return rows_of(courier.as_rows(substring_dedup._window_parcels(texts, 4, courier)))
+
+    assert delivered(rows) == delivered(random.Random(0).sample(rows, len(rows)))
+
+
 def test_the_query_matches_its_sql(spark, site):
     assert_matches_sql(queries.repeated_passages(spark, site), site, definitions.REPEATED_PASSAGES)
