@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pageworth.llm.batches import chunks, enumerate_runs, offsets_of, task_step
 from pageworth.llm.corpus import Corpus
+from pageworth.llm.parcels import MAX_TASKS
 from pageworth.llm.tokens import (
     ENCODING_BYTES,
     END_ID,
@@ -27,7 +28,6 @@ from pageworth.llm.tokens import (
     to_binary,
     tokenizer_path,
 )
-from pageworth.runtime import task_count
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -62,7 +62,7 @@ def pack_documents(
     return (
         corpus.texts.mapInArrow(cut, _PIECE)
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int"))
-        .repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
+        .repartitionById(min(pools, MAX_TASKS), "pool")
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start")
         .mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")
     )

@@ -3,7 +3,8 @@
 Documents are ordered by a hash of their text and then by id, which mixes sources evenly and puts
 equal texts side by side. A size-weighted sample cuts that order into many narrow ranges, which are
 measured exactly; those that turn out overfull are sampled and cut again. Consecutive ranges then
-make up the shards. The numbers of samples and ranges depend on `shards / tolerance` alone.
+make up the shards. A task sorts whole ranges, so a large corpus gets more of them than evenness
+needs, up to a fixed number that also bounds the sample.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from pageworth.sources.literals import literal_rows
 # What a record takes besides its text: an id and a length.
 RECORD_OVERHEAD = 16
 
+# Ranges are cut down to what a task should sort, but not below this share of the corpus.
+TASK_BYTES = 256 * 2**20
+MIN_TASK_SHARE = 1 / 50_000
+
 _SAMPLES_PER_RANGE = 12
 # A key is the hash of the text and the id, each as this many hexadecimal digits.
 _DIGITS = 16
@@ -55,7 +60,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.02) ->
         splitters, ranges = _even_ranges(keys, tolerance / shards)
 
     key, number, task = (spare_name(records, name) for name in ("key", "range", "task"))
-    tasks = task_count(spark)
+    portions = min(sum(row.bytes for row in ranges) / TASK_BYTES, len(ranges))
+    tasks = max(task_count(spark), task_count(spark, portions))
     schema = f"{number} int, {task} int, shard int, slot long"
     layout = literal_rows(spark, list(_layout(ranges, shards, tasks)), schema)
     place = F.row_number().over(Window.partitionBy(number, task).orderBy(key)) - 1
@@ -79,8 +85,9 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 40, tolerance: floa
 
 def _even_ranges(keys: DataFrame, share: float) -> tuple[list[str], list[Row]]:
     """Splitters that leave no range above `share` of all bytes, and the ranges' exact sizes."""
-    total, largest = keys.agg(F.sum("size"), F.max("size")).first()
-    limit = max(share * (total or 0), largest or 0)
+    total, largest = keys.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    per_task = max(TASK_BYTES, MIN_TASK_SHARE * total)
+    limit = max(min(share * total, per_task), largest)
     splitters: list[str] = []
     for attempt in count():
         ranged = keys.withColumn("range", _range_of(F.col("key"), splitters))

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pageworth.llm import queries, sharding
 from pageworth.llm.corpus import read_table
@@ -42,6 +43,17 @@ def test_a_hot_text_is_divided_and_small_groups_stay_together(spark, monkeypatch
     assert rows_of(assign_shards(documents(spark, texts, 1), 7)) == rows_of(rows)
 
 
+def test_a_shard_far_larger_than_a_task_is_sorted_in_many(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_BYTES", 2000)
+    docs = documents(spark, [*map(str, range(1000, 3000)), *["same"] * 1000])
+    placed = assign_shards(docs, 2, tolerance=1).withColumn("task", F.spark_partition_id())
+    rows, loads = placed.collect(), defaultdict(int)
+    for row in rows:
+        loads[row.task] += row.size
+    assert_even(rows, 2, tolerance=0.1)
+    assert len(rows) == 3000 and max(loads.values()) <= 2 * 2000
+
+
 def test_odd_texts_and_one_that_outweighs_the_rest(spark):
     texts = [*ODD_TEXTS, "é" * 2_000_000]
     rows = assign_shards(documents(spark, texts), 4).orderBy("doc_id").collect()
