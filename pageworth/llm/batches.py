@@ -51,6 +51,14 @@ def chunks(
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by some integer `keys` into one batch per key."""
+    for parts in map(list, parted_groups(batches, keys)):
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def parted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Like `groups`, but each key's rows stay in their batches, to be read one after the other."""
 
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in batches:
@@ -59,8 +67,7 @@ def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
                 yield [column[start] for column in columns], batch.slice(start, end - start)
 
     for _, found in groupby(runs(), key=itemgetter(0)):
-        parts = [part for _, part in found]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        yield map(itemgetter(1), found)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -94,6 +101,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64) * np.uint64(_BASE)
 
 
+def occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks: one place of each distinct hash, and the hashes that occur only once."""
+    order = np.argsort(hashes)
+    ordered, edges = hashes[order], np.ones(len(hashes) + 1, bool)
+    edges[1:-1] = ordered[1:] != ordered[:-1]
+    distinct, once = np.empty((2, len(hashes)), bool)
+    distinct[order], once[order] = edges[:-1], edges[:-1] & edges[1:]
+    return distinct, once
+
+
 def first_equal(values: np.ndarray) -> np.ndarray:
     """For each element, the index of the first one with the same value."""
     order = np.argsort(values)

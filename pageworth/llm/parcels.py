@@ -12,25 +12,25 @@ to a district of neighbouring buckets and from there to their own, so that parce
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.llm.batches import run_starts, task_step
+from pageworth.llm.batches import parted_groups, run_starts, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.runtime import task_count
 
 # A bucket gets the records of about this much text, whatever the size of the corpus.
-BUCKET_TEXT_BYTES = 16 * 2**20
+BUCKET_TEXT_BYTES = 8 * 2**20
 # Beyond this many buckets a task takes several, one after the other.
 MAX_TASKS = 200_000
 # Beyond this many buckets records take two hops. It changes no result.
 MAX_DIRECT_BUCKETS = 8192
 
-_PARCEL = "bucket int, planes array<tinyint>"
+_PARCEL = "bucket int, planes binary"
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -41,7 +41,7 @@ def bucket_count(corpus: Corpus) -> int:
 
 
 class Courier:
-    """Carries records of signed little-endian integer `fields` to a number of hash `buckets`."""
+    """Carries records with some numeric `fields` to a number of hash `buckets`."""
 
     def __init__(self, fields: np.dtype, buckets: int) -> None:
         self._fields, self._buckets = fields, buckets
@@ -68,28 +68,20 @@ class Courier:
             lane = F.col("bucket") * lanes + F.spark_partition_id() % lanes
             sorting = parcels.withColumn("lane", lane).repartitionById(districts * lanes, "lane")
             parcels = sorting.mapInArrow(self._forward, _PARCEL)
-        return parcels.repartitionById(tasks, "bucket")
-
-    def unpack(self, parcels: pa.RecordBatch) -> np.ndarray:
-        """The records of some delivered parcels, as a structured array."""
-        return _records(parcels, self._fields)
-
-    def as_rows(self, parcels: DataFrame) -> DataFrame:
-        """One row per delivered record, with its `bucket`, by which it stays partitioned."""
-
-        def value(name: str) -> str:
-            kind, first = self._fields.fields[name]
-            planes = range(first, first + kind.itemsize)
-            *low, top = (f"bigint(planes[at + {plane} * n])" for plane in planes)
-            digits = [*(f"({byte} & 255)" for byte in low), top]
-            number = " | ".join(f"({digit} << {8 * place})" for place, digit in enumerate(digits))
-            return f"{'bigint' if kind.itemsize > 4 else 'int'}({number}) AS {name}"
-
-        return (
-            parcels.selectExpr("*", f"int(size(planes) DIV {self._fields.itemsize}) AS n")
-            .selectExpr("*", "explode(sequence(0, n - 1)) AS at")
-            .selectExpr("bucket", *map(value, self._fields.names))
-        )
+        return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+
+    def per_bucket(self, read: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]]) -> Step:
+        """A step for delivered parcels that lets `read` go through each bucket's records.
+
+        They come as structured arrays, in portions of at most one Arrow batch.
+        """
+
+        @task_step
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parts in parted_groups(batches, ["bucket"]):
+                yield from read(_records(part, self._fields) for part in parts)
+
+        return step
 
     @task_step
     def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,18 +97,19 @@ class Courier:
         heads = run_starts(targets[order])
         table = records.view(np.int8).reshape(-1, width).take(order, axis=0)
         planes = np.concatenate([part.T for part in np.split(table, heads[1:])], axis=None)
-        offsets = pa.array(np.append(heads, len(order)) * width, pa.int32())
+        offsets = (np.append(heads, len(order)) * width).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(planes)]
         return pa.record_batch(
             {
                 "bucket": targets[order[heads]].astype(np.int32),
-                "planes": pa.ListArray.from_arrays(offsets, planes),
+                "planes": pa.Array.from_buffers(pa.binary(), len(heads), buffers),
             }
         )
 
 
 def _records(parcels: pa.RecordBatch, fields: np.dtype) -> np.ndarray:
-    planes, width = parcels["planes"].flatten().to_numpy(), fields.itemsize
-    ends = np.cumsum(parcels["planes"].value_lengths().to_numpy())
-    table = np.empty((len(planes) // width, width), np.int8)
-    np.concatenate([part.reshape(width, -1).T for part in np.split(planes, ends[:-1])], out=table)
+    width = fields.itemsize
+    parts = [np.frombuffer(planes.as_buffer(), np.int8) for planes in parcels["planes"]]
+    table = np.empty((sum(map(len, parts)) // width, width), np.int8)
+    np.concatenate([part.reshape(width, -1).T for part in parts], out=table)
     return table.reshape(-1).view(fields)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ from pageworth.llm.batches import (
     chunks,
     enumerate_runs,
     groups,
+    occurrences,
     offsets_of,
     rolling_hashes,
     run_starts,
@@ -24,11 +25,11 @@ from pageworth.llm.batches import (
     vocabulary_hashes,
 )
 from pageworth.llm.corpus import Corpus
-from pageworth.llm.parcels import Courier, Step, bucket_count
+from pageworth.llm.parcels import Courier, bucket_count
 from pageworth.operators.lookups import broadcast_if_small
 from pageworth.runtime import materialize
 
-_SHINGLE = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("alone", "i1")])
+_SHINGLE = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("alone", "?")])
 _COUNT = np.dtype([("doc_id", "<i8"), ("count", "<i4")])
 
 
@@ -42,13 +43,8 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     buckets = bucket_count(corpus)
     outward, back = Courier(_SHINGLE, buckets), Courier(_COUNT, buckets)
     shingles = outward.deliver(corpus.texts, partial(_send, width=width, courier=outward))
-    counts = back.deliver(
-        shingles.sortWithinPartitions("bucket"),
-        _per_bucket(outward, partial(_count_private, courier=back)),
-    )
-    counted = counts.sortWithinPartitions("bucket").mapInArrow(
-        _per_bucket(back, _add_up), "doc_id long, n_private long"
-    )
+    counts = back.deliver(shingles, outward.per_bucket(partial(_count_private, courier=back)))
+    counted = counts.mapInArrow(back.per_bucket(_add_up), "doc_id long, n_private long")
     private = broadcast_if_small(materialize(counted, drop_shuffles=True))
     return corpus.texts.join(private, "doc_id", "left").mapInArrow(
         partial(_linkable, width=width, percent=percent),
@@ -56,11 +52,6 @@ def linkable_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     )
 
 
-def _per_bucket(courier: Courier, step: Callable[[np.ndarray], pa.RecordBatch]) -> Step:
-    """Apply `step` to the records of each bucket, given parcels that are sorted by bucket."""
-    return task_step(lambda batches: map(step, map(courier.unpack, groups(batches, ["bucket"]))))
-
-
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, as its row number and their hashes."""
     found = split_words(pc.ascii_lower(texts))
@@ -76,16 +67,6 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[distinct], hashes[distinct]
 
 
-def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: one place of each distinct hash, and the hashes that occur only once."""
-    order = np.argsort(hashes)
-    ordered, edges = hashes[order], np.ones(len(hashes) + 1, bool)
-    edges[1:-1] = ordered[1:] != ordered[:-1]
-    distinct, once = np.empty((2, len(hashes)), bool)
-    distinct[order], once[order] = edges[:-1], edges[:-1] & edges[1:]
-    return distinct, once
-
-
 @task_step
 def _send(
     batches: Iterator[pa.RecordBatch], width: int, courier: Courier
@@ -93,7 +74,7 @@ def _send(
     """A chunk sends each shingle once, so that no bucket is hot however common a shingle is."""
     for chunk in chunks(batches):
         rows, hashes = _shingles(chunk["text"], width)
-        sent, once = _occurrences(hashes)
+        sent, once = occurrences(hashes)
         yield courier.pack(
             hashes[sent],
             shingle=hashes[sent].view(np.int64),
@@ -102,19 +83,25 @@ def _send(
         )
 
 
-def _count_private(bucket: np.ndarray, courier: Courier) -> pa.RecordBatch:
+def _count_private(portions: Iterator[np.ndarray], courier: Courier) -> Iterator[pa.RecordBatch]:
     """Parcels that tell each document how many of this bucket's shingles it alone has."""
-    _, once = _occurrences(bucket["shingle"])
-    owners = np.sort(bucket["doc_id"][once & (bucket["alone"] == 1)])
+    seen = np.empty(0, _SHINGLE)
+    for portion in portions:
+        seen = np.concatenate([seen, portion])
+        distinct, once = occurrences(seen["shingle"])
+        seen["alone"] &= once
+        seen = seen.compress(distinct)
+    owners = np.sort(seen["doc_id"][seen["alone"]])
     heads = run_starts(owners)
     counts = np.diff(heads, append=len(owners))
-    return courier.pack(scrambled(owners[heads]), doc_id=owners[heads], count=counts)
+    yield courier.pack(scrambled(owners[heads]), doc_id=owners[heads], count=counts)
 
 
-def _add_up(bucket: np.ndarray) -> pa.RecordBatch:
-    owners = pa.array(np.ascontiguousarray(bucket["doc_id"])).dictionary_encode()
-    totals = np.bincount(owners.indices.to_numpy(), bucket["count"])
-    return pa.record_batch({"doc_id": owners.dictionary, "n_private": totals.astype(np.int64)})
+def _add_up(portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    counts = np.concatenate(list(portions))
+    owners = pa.array(np.ascontiguousarray(counts["doc_id"])).dictionary_encode()
+    totals = np.bincount(owners.indices.to_numpy(), counts["count"])
+    yield pa.record_batch({"doc_id": owners.dictionary, "n_private": totals.astype(np.int64)})
 
 
 @task_step

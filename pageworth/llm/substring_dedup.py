@@ -19,6 +19,7 @@ from pageworth.llm.batches import (
     chunks,
     enumerate_runs,
     first_equal,
+    occurrences,
     offsets_of,
     rolling_hashes,
     run_starts,
@@ -85,13 +86,24 @@ def _with_intervals(docs: DataFrame, width: int, name: str) -> DataFrame:
 def _repeated_windows(corpus: Corpus, width: int) -> DataFrame:
     """The windows that are not the first of their kind, as `doc_id`, `start` and `end`."""
     courier = Courier(_WINDOW, bucket_count(corpus))
-    windows = courier.as_rows(_window_parcels(corpus.texts, width, courier))
-    occurrences = Window.partitionBy("window", "bucket", "known").orderBy("doc_id", "start")
-    return (
-        windows.withColumn("occurrence", F.row_number().over(occurrences))
-        .where("occurrence > 1 OR known > 0")
-        .selectExpr("doc_id", "start", f"start + greatest(known, 1) + {width - 1:d} AS end")
-    )
+    count = courier.per_bucket(partial(_later_occurrences, width=width))
+    parcels = _window_parcels(corpus.texts, width, courier)
+    return parcels.mapInArrow(count, "doc_id long, start int, end int")
+
+
+def _later_occurrences(portions: Iterator[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
+    """Count one bucket's windows. Only the earliest of each kind is held between portions."""
+    windows = np.empty(0, _WINDOW)
+    for portion in portions:
+        windows = np.concatenate([windows, portion])
+        later, (_, once) = windows["known"] > 0, occurrences(windows["window"])
+        tied = np.flatnonzero(~once & ~later)
+        tied = tied[np.lexsort([windows[name][tied] for name in ("start", "doc_id", "window")])]
+        later[np.delete(tied, run_starts(windows["window"][tied]))] = True
+        doc_id, start, known = (windows[name][later] for name in ("doc_id", "start", "known"))
+        end = start + np.maximum(known, 1) + (width - 1)
+        yield pa.record_batch({"doc_id": doc_id, "start": start, "end": end})
+        windows = windows.compress(~later)
 
 
 def _window_parcels(texts: DataFrame, width: int, courier: Courier) -> DataFrame:

@@ -1,13 +1,13 @@
 """Parcels deliver every record unchanged, and stay compact however many buckets there are."""
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from pageworth.llm.batches import scrambled
 from pageworth.llm.parcels import Courier
-from tests.compare import rows_of
 from tests.llm.made_up import plan_of
 
 FIELDS = np.dtype([("wide", "<i8"), ("narrow", "<i4"), ("flag", "i1")])
@@ -29,22 +29,23 @@ def test_every_record_arrives_unchanged_in_its_bucket(spark, request, hops):
             columns = {name: batch[name].to_numpy() for name in batch.schema.names}
             yield courier.pack(scrambled(columns["wide"]), **columns)
 
+    def read(portions):
+        yield pa.record_batch({"records": [np.concatenate(list(portions)).tolist()]})
+
+    expected = defaultdict(list)
+    for value, record in zip(scrambled(np.array(RECORDS, FIELDS)["wide"]).tolist(), RECORDS):
+        expected[(value >> 32) * 11 >> 32].append(list(record))
+
     rows = spark.createDataFrame(RECORDS, "wide long, narrow int, flag byte")
-    delivered = courier.as_rows(courier.deliver(rows, pack))
-    hashes = scrambled(np.array(RECORDS, FIELDS)["wide"]).tolist()
-    assert plan_of(delivered).count("Exchange") == hops
-    assert rows_of(delivered) == rows_of(
-        ((value >> 32) * 11 >> 32, *record) for value, record in zip(hashes, RECORDS)
-    )
-    assert delivered.select("bucket", F.spark_partition_id()).distinct().count() == 11
+    parcels = courier.deliver(rows, pack)
+    buckets = parcels.mapInArrow(courier.per_bucket(read), "records array<array<long>>").collect()
+    assert sorted(sorted(row.records) for row in buckets) == sorted(map(sorted, expected.values()))
+    assert plan_of(parcels).count("Exchange") == hops
 
 
-@pytest.mark.parametrize("count", [0, 1, len(RECORDS)])
-def test_unpacking_undoes_packing(count):
-    courier, records = Courier(FIELDS, 7), np.array(RECORDS[:count], FIELDS)
-    columns = {name: records[name] for name in FIELDS.names}
-    parcels = courier.pack(scrambled(records["wide"]), **columns)
-    assert sorted(courier.unpack(parcels).tolist()) == sorted(RECORDS[:count])
+def test_no_records_make_no_parcels():
+    none = np.empty(0, np.uint64)
+    assert len(Courier(FIELDS, 7).pack(none, **dict.fromkeys(FIELDS.names, none))) == 0
 
 
 @pytest.mark.parametrize("buckets", [30, 3000, 6_000_000])
@@ -53,6 +54,6 @@ def test_a_document_id_and_a_position_take_a_few_bytes_at_any_scale(buckets):
     hashes = np.random.default_rng(0).integers(0, 2**64, len(words), np.uint64)
     columns = {"wide": 10**10 + words // 500, "narrow": words % 500, "flag": words * 0}
     parcels = Courier(FIELDS, buckets).pack(hashes, **columns)
-    compressed = pa.compress(parcels["planes"].flatten().to_numpy().tobytes(), "lz4")
+    compressed = pa.compress(b"".join(parcels["planes"].to_pylist()), "lz4")
     assert len(words) / len(parcels) > 200
     assert len(compressed) / len(words) < 6

@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from pageworth.llm import definitions, queries, substring_dedup
@@ -95,7 +97,7 @@ def test_copies_send_their_windows_once_and_spread_over_the_buckets():
     copies = pa.record_batch({"doc_id": range(2000), "text": [text] * 2000})
     record = substring_dedup._WINDOW
     (parcels,) = substring_dedup._hash_windows([copies], width=20, courier=Courier(record, 10))
-    sizes = parcels["planes"].value_lengths().to_numpy() // record.itemsize
+    sizes = pc.binary_length(parcels["planes"]).to_numpy() // record.itemsize
     assert sizes.sum() == 100 + 1999 and sizes.max() < 1.2 * sizes.mean()
 
 
@@ -106,10 +108,18 @@ def test_a_retried_task_sends_the_same_parcels_whatever_the_order_of_its_rows(sp
 
     def delivered(order):
         texts = document_rows(spark, order).coalesce(1)
-        return rows_of(courier.as_rows(substring_dedup._window_parcels(texts, 4, courier)))
+        return sorted(substring_dedup._window_parcels(texts, 4, courier).collect())
 
     assert delivered(rows) == delivered(random.Random(0).sample(rows, len(rows)))
 
 
+@pytest.mark.parametrize("portions", [1, 2, 5])
+def test_the_earliest_window_stays_in_whichever_portion_it_arrives(portions):
+    records = [(7, 9, 0, 0), (7, 2, 6, 0), (8, 9, 1, 0), (7, 1, 4, 3), (7, 2, 5, 0)]
+    parts = np.array_split(np.array(records, substring_dedup._WINDOW), portions)
+    repeats = pa.Table.from_batches(substring_dedup._later_occurrences(iter(parts), width=20))
+    assert rows_of(repeats) == [(1, 4, 26), (2, 6, 26), (9, 0, 20)]
+
+
 def test_the_query_matches_its_sql(spark, site):
     assert_matches_sql(queries.repeated_passages(spark, site), site, definitions.REPEATED_PASSAGES)
