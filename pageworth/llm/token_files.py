@@ -26,6 +26,7 @@ from pageworth import filesystem
 from pageworth.llm.batches import chunks, run_starts, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.dac import Segment, encode_segment
+from pageworth.llm.parcels import MAX_TASKS
 from pageworth.llm.tokens import ENCODING_BYTES, END_ID, Encoder, to_binary, tokenizer_path
 from pageworth.operators.lookups import look_up
 from pageworth.operators.sequences import Sequences, before
@@ -49,8 +50,9 @@ def write_token_files(
     """Tokenize the documents into the new `folder`, in ascending order of `doc_id`.
 
     Every document ends with `end_id`, so a null or empty text is that one token; a text of any
-    length is kept whole. Each file holds about `file_text_bytes` of text. Missing and repeated ids
-    are treated as `Corpus` says, other columns are ignored, and no documents give an empty index.
+    length is kept whole. Each file holds about `file_text_bytes` of text, or more if there would be
+    over `MAX_TASKS` files. Missing and repeated ids are treated as `Corpus` says, other columns are
+    ignored, and no documents give an empty index.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, folder):
@@ -58,7 +60,7 @@ def write_token_files(
     corpus, path = Corpus(docs), tokenizer_path(tokenizer)
     filesystem.make_folder(spark, filesystem.join(folder, "data"))
     write = partial(_write_file, data=_data_uri(spark, folder), path=path, end_id=end_id)
-    files = task_count(spark, corpus.text_bytes / file_text_bytes)
+    files = task_count(spark, min(corpus.text_bytes / file_text_bytes, MAX_TASKS))
     in_order = corpus.texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     with scratch_scope():
         segments = materialize(in_order.mapInArrow(write, _SEGMENT), drop_shuffles=True)
@@ -70,9 +72,15 @@ def write_token_files(
         index.write.parquet(filesystem.join(folder, "index"))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document in the files: `doc_id`, `start`, the number of tokens before it, and `ids`."""
-    segments = _index(spark, folder).repartition(task_count(spark), "file", "offset")
+def read_token_files(spark: SparkSession, folder: str, task_bytes: int = 64 * 2**20) -> DataFrame:
+    """Every document in the files: `doc_id`, `start`, the number of tokens before it, and `ids`.
+
+    A task decodes about `task_bytes` of the files, so a lost executor costs little to make up for.
+    """
+    index = _index(spark, folder)
+    stored_bytes = index.agg(F.sum("bytes")).first()[0] or 0
+    tasks = task_count(spark, min(stored_bytes / task_bytes, MAX_TASKS))
+    segments = index.repartition(tasks, "file", "offset")
     read = partial(_read_documents, data=_data_uri(spark, folder))
     return segments.mapInArrow(read, "doc_id long, start long, ids binary")
 

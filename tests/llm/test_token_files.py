@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pageworth.llm import queries, tokens
+from pageworth.llm import queries, token_files, tokens
 from pageworth.llm.corpus import read_table
 from pageworth.llm.dac import Segment, encode_segment
 from pageworth.llm.token_files import read_token_files, tokens_at, write_token_files
@@ -105,6 +105,19 @@ def test_files_hold_the_documents_in_order_of_id(spark, tmp_path):
         write_token_files(documents(spark, texts), folder)
 
 
+def test_tasks_grow_with_the_files_up_to_a_bound(spark, tmp_path, monkeypatch):
+    folder, cores = str(tmp_path / "tokens"), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(token_files, "MAX_TASKS", 2 * cores)
+    docs = documents(spark, [sentence(seed, 30) for seed in range(8 * cores)])
+    write_token_files(docs, folder, file_text_bytes=1)
+    assert len(list(tmp_path.rglob("*.dac"))) == 2 * cores
+
+    few, many = read_token_files(spark, folder), read_token_files(spark, folder, task_bytes=1)
+    assert [rows.rdd.getNumPartitions() for rows in (few, many)] == [cores, 2 * cores]
+    assert few.count() == 8 * cores
+    assert rows_of(many) == rows_of(few)
+
+
 def test_missing_ids_repeated_rows_clashing_columns_and_no_rows(spark, tmp_path):
     rows = [(None, "a"), (2, "a"), (2, "a"), (1, None)]
     docs = with_extras(document_rows(spark, rows), "start", "ids", "file")
