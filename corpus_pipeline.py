@@ -6,10 +6,15 @@ included, and any stage turns no documents into no rows.
 
 Null, empty and very short texts go in the first stage. Rows without a `doc_id` go in the second,
 which also makes one document of rows that share an id. Nulls in other columns are passed on.
+
+As a job that can be stopped and resumed: `spark-submit corpus_pipeline.py TABLES STORE`.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +23,10 @@ from pageworth.llm.decontamination import drop_contaminated
 from pageworth.llm.jaccard_join import drop_near_duplicates
 from pageworth.llm.packing import pack_documents
 from pageworth.llm.quality import keep_good_documents
+from pageworth.llm.stage_store import StageStore
 from pageworth.llm.substring_dedup import keep_first_passages
-from pageworth.runtime import Relay
+from pageworth.runtime import Relay, scratch_scope
+from pageworth.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +72,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = relay.advance(stage, spark, docs, sf_dir)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> StageStore:
+    """Like `run`, but keep each stage's result in `folder`, and begin after the last one there.
+
+    Only that last result is read, so the owner of the folder may clear the stages before it.
+    """
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    names = [name for name, _ in STAGES]
+    store = StageStore(spark, folder, names, [docs, items])
+    done = max((number for number, name in enumerate(names, 1) if store.path(name)), default=0)
+    if done:
+        docs = store.read(names[done - 1])
+    for name, stage in STAGES[done:]:
+        with scratch_scope():
+            store.write(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
+    return store
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Finish the stages, and print the name, number of rows and folder of each one's result."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="folder for the stages' results; give it again to resume")
+    options = parser.parse_args(arguments)
+    store = run_into(build_session(), options.tables, options.store)
+    for name, _ in STAGES:
+        if path := store.path(name):
+            print(name, store.read(name).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
