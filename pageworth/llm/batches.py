@@ -15,6 +15,8 @@ import xxhash
 
 # A task works on this much text at a time, which bounds its memory.
 CHUNK_BYTES = 4 * 2**20
+# Hashing every window takes some fifty times the memory of the text, so it is done in pieces.
+PIECE_BYTES = 2**19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -35,6 +37,8 @@ def task_step(step: Callable[..., Iterable[pa.RecordBatch]]) -> Callable[..., It
     def run(*arguments, **options) -> Iterator[pa.RecordBatch]:
         yield from step(*arguments, **options)
         pa.default_memory_pool().release_unused()
+        # This pool is the C library's heap, where NumPy's arrays were.
+        pa.system_memory_pool().release_unused()
 
     return run
 
@@ -49,6 +53,14 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def piecewise(
+    compute: Callable[[pa.RecordBatch], Sequence[np.ndarray]], chunk: pa.RecordBatch
+) -> list[np.ndarray]:
+    """The arrays that `compute` gives for each small piece of a chunk, end to end."""
+    pieces = map(compute, chunks([chunk], PIECE_BYTES))
+    return [np.concatenate(arrays) for arrays in zip(*pieces)]
+
+
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by some integer `keys` into one batch per key."""
     for parts in map(list, parted_groups(batches, keys)):

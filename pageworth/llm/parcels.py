@@ -95,9 +95,10 @@ class Courier:
         targets, width = targets.astype(np.min_scalar_type(self._buckets)), records.itemsize
         order = np.argsort(targets, kind="stable")
         heads = run_starts(targets[order])
-        table = records.view(np.int8).reshape(-1, width).take(order, axis=0)
-        planes = np.concatenate([part.T for part in np.split(table, heads[1:])], axis=None)
         offsets = (np.append(heads, len(order)) * width).astype(np.int32)
+        table, planes = records.view(np.int8).reshape(-1, width), np.empty(records.nbytes, np.int8)
+        for rows, parcel in zip(np.split(order, heads[1:]), np.split(planes, offsets[1:-1])):
+            parcel.reshape(width, -1)[:] = table.take(rows, axis=0).T
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(planes)]
         return pa.record_batch(
             {

@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pageworth.llm.batches import (
+    PIECE_BYTES,
     chunks,
     enumerate_runs,
-    groups,
     occurrences,
     offsets_of,
+    piecewise,
     rolling_hashes,
     run_starts,
     scrambled,
@@ -72,13 +73,18 @@ def _send(
     batches: Iterator[pa.RecordBatch], width: int, courier: Courier
 ) -> Iterator[pa.RecordBatch]:
     """A chunk sends each shingle once, so that no bucket is hot however common a shingle is."""
+
+    def owned(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        rows, hashes = _shingles(piece["text"], width)
+        return piece["doc_id"].to_numpy()[rows], hashes
+
     for chunk in chunks(batches):
-        rows, hashes = _shingles(chunk["text"], width)
+        doc_id, hashes = piecewise(owned, chunk)
         sent, once = occurrences(hashes)
         yield courier.pack(
             hashes[sent],
             shingle=hashes[sent].view(np.int64),
-            doc_id=chunk["doc_id"].to_numpy()[rows[sent]],
+            doc_id=doc_id[sent],
             alone=once[sent],
         )
 
@@ -108,7 +114,7 @@ def _add_up(portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def _linkable(
     batches: Iterator[pa.RecordBatch], width: int, percent: int
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, PIECE_BYTES):
         rows, hashes = _shingles(chunk["text"], width)
         sizes = np.bincount(rows, minlength=len(chunk))
         shared = sizes - chunk["n_private"].fill_null(0).to_numpy()

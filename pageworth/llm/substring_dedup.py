@@ -21,6 +21,7 @@ from pageworth.llm.batches import (
     first_equal,
     occurrences,
     offsets_of,
+    piecewise,
     rolling_hashes,
     run_starts,
     scrambled,
@@ -126,31 +127,40 @@ def _hash_windows(
     hot, however common it is.
     """
     for chunk in chunks(batches):
-        found = split_words(chunk["text"])
-        row, start = enumerate_runs(np.maximum(found.counts - width + 1, 0))
-        first_word = offsets_of(found.counts)[row] + start
-        name, route = (
-            rolling_hashes(hashes[found.codes], first_word, first_word + width)
-            for hashes in vocabulary_hashes(found)
-        )
-        doc_id = chunk["doc_id"].to_numpy()[row]
-
-        first = first_equal(name)
-        repeated = (first != np.arange(len(first))) & (route[first] == route)
-        heads = run_starts(row, repeated)
-        known = np.zeros(len(row), np.int32)
-        known[heads] = np.diff(heads, append=len(row)) * repeated[heads]
-        runs = heads[repeated[heads]]
-        name[runs] = route[runs] = scrambled(doc_id[runs])
-
-        sent = ~repeated | (known > 0)
-        yield courier.pack(
-            route[sent],
-            window=name[sent].view(np.int64),
-            doc_id=doc_id[sent],
-            start=start[sent],
-            known=known[sent],
-        )
+        yield courier.pack(**_records(chunk, width))
+
+
+def _records(chunk: pa.RecordBatch, width: int) -> dict[str, np.ndarray]:
+    """The fields of the records that a chunk sends, and the `hashes` that choose their buckets."""
+    doc_id, start, name, route = piecewise(partial(_windows, width=width), chunk)
+    first = first_equal(name)
+    repeated = (first != np.arange(len(first))) & (route[first] == route)
+    heads = run_starts(doc_id, repeated)
+    known = np.zeros(len(start), np.int32)
+    known[heads] = np.diff(heads, append=len(start)) * repeated[heads]
+    runs = heads[repeated[heads]]
+    name[runs] = route[runs] = scrambled(doc_id[runs])
+
+    sent = ~repeated | (known > 0)
+    return {
+        "hashes": route[sent],
+        "window": name[sent].view(np.int64),
+        "doc_id": doc_id[sent],
+        "start": start[sent],
+        "known": known[sent],
+    }
+
+
+def _windows(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """Each window's document, its first word's number and its two hashes."""
+    found = split_words(texts["text"])
+    row, start = enumerate_runs(np.maximum(found.counts - width + 1, 0))
+    first_word = offsets_of(found.counts)[row] + start
+    name, route = (
+        rolling_hashes(hashes[found.codes], first_word, first_word + width)
+        for hashes in vocabulary_hashes(found)
+    )
+    return texts["doc_id"].to_numpy()[row], start.astype(np.int32), name, route
 
 
 def _merged(windows: DataFrame) -> DataFrame:
