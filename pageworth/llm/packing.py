@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 from pageworth.llm.batches import chunks, enumerate_runs, offsets_of, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.parcels import MAX_TASKS
-from pageworth.llm.tokens import (
-    ENCODING_BYTES,
-    END_ID,
-    ID_TYPE,
-    Encoder,
-    to_binary,
-    tokenizer_path,
-)
+from pageworth.llm.tokens import END_ID, ID_TYPE, Encoder, to_binary, tokenizer_path
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -135,7 +128,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(path)
-    for chunk in chunks(batches, ENCODING_BYTES):
+    for chunk in chunks(batches):
         ids, offsets = encoder.encode(chunk["text"], end_id)
         sizes = np.diff(offsets)
         row, piece = enumerate_runs(-(-sizes // capacity))
