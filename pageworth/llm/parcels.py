@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ BUCKET_TEXT_BYTES = 8 * 2**20
 MAX_TASKS = 200_000
 # Beyond this many buckets records take two hops. It changes no result.
 MAX_DIRECT_BUCKETS = 8192
+# Parcels leave a worker in batches of about this size, as both it and the JVM copy each batch.
+HANDOVER_BYTES = 2**20
+# Small batches of one bucket are read together, until they reach this size.
+PORTION_BYTES = 16 * 2**20
 
 _PARCEL = "bucket int, planes binary"
 
@@ -60,7 +65,8 @@ class Courier:
 
     def deliver(self, rows: DataFrame, step: Step) -> DataFrame:
         """Run a `step` that packs parcels from `rows`, and bring each bucket's into one task."""
-        parcels, tasks = rows.mapInArrow(step, _PARCEL), min(self._buckets, MAX_TASKS)
+        parcels = rows.mapInArrow(partial(_hand_over, step), _PARCEL)
+        tasks = min(self._buckets, MAX_TASKS)
         if self._district > 1:
             districts = math.ceil(self._buckets / self._district)
             lanes = math.ceil(tasks / districts)
@@ -73,13 +79,13 @@ class Courier:
     def per_bucket(self, read: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]]) -> Step:
         """A step for delivered parcels that lets `read` go through each bucket's records.
 
-        They come as structured arrays, in portions of at most one Arrow batch.
+        They come as structured arrays, in portions of at most `PORTION_BYTES` and one Arrow batch.
         """
 
         @task_step
         def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parts in parted_groups(batches, ["bucket"]):
-                yield from read(_records(part, self._fields) for part in parts)
+                yield from read(_portions(parts, self._fields))
 
         return step
 
@@ -108,6 +114,19 @@ class Courier:
         )
 
 
+def _hand_over(step: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in filter(len, step(batches)):
+        rows = math.ceil(len(parcels) * HANDOVER_BYTES / parcels.nbytes)
+        yield from (parcels.slice(start, rows) for start in range(0, len(parcels), rows))
+
+
+def _portions(parts: Iterator[pa.RecordBatch], fields: np.dtype) -> Iterator[np.ndarray]:
+    for part in parts:
+        while part.nbytes < PORTION_BYTES and (more := next(parts, None)) is not None:
+            part = pa.concat_batches([part, more])
+        yield _records(part, fields)
+
+
 def _records(parcels: pa.RecordBatch, fields: np.dtype) -> np.ndarray:
     width = fields.itemsize
     parts = [np.frombuffer(planes.as_buffer(), np.int8) for planes in parcels["planes"]]
