@@ -7,6 +7,8 @@ included, and any stage turns no documents into no rows.
 Null, empty and very short texts go in the first stage. Rows without a `doc_id` go in the second,
 which also makes one document of rows that share an id. Nulls in other columns are passed on.
 
+The stages that hand texts to Python workers lower the session's size limit for Arrow batches.
+
 As a job that can be stopped and resumed: `spark-submit corpus_pipeline.py TABLES STORE`.
 """
 
@@ -28,6 +30,9 @@ from pageworth.llm.substring_dedup import keep_first_passages
 from pageworth.runtime import Relay, scratch_scope
 from pageworth.session import build_session
 
+# Just under 4 MiB, because Arrow doubles its buffers and ends a batch only past the limit.
+ARROW_BATCH_BYTES = 3_900_000
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
@@ -36,11 +41,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% similarity of five-word shingles."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeats of 20 words or more, and drop the documents of which nothing is left."""
+    _limit_arrow_batches(spark)
     kept = keep_first_passages(docs, width=20)
     if "n_chars" not in docs.columns:
         return kept
@@ -54,9 +61,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and place every piece with its ids in a sequence of 2,048 tokens."""
+    _limit_arrow_batches(spark)
     return pack_documents(docs, capacity=2048)
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """An executor holds several copies of each batch outside its heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("jaccard_join", deduplicate_documents),
