@@ -103,3 +103,69 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(rest, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE
+filters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, filters WHERE NOT contains(filter_order, letter)),
+split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole, {_WORDS} AS words
+    FROM documents),
+judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+               if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM split),
+kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+fates AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])][1], 6) AS gone
+    FROM kinds, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5),
+counts AS (
+    SELECT part, filter_order, step::INT AS step,
+           sum(if(gone > step, n, 0))::BIGINT AS kept,
+           sum(if(gone = step, n, 0))::BIGINT AS removed,
+           sum(if(gone < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(gone = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(gone = step AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY part, filter_order, step)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM counts
+"""
+
+INFILLED_DOCUMENTS = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM split),
+sections AS (
+    SELECT *, coalesce(array_to_string(lines[1:low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail
+    FROM cut)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM sections
+"""

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pageworth.llm.columns import text_or_empty, words
 from pageworth.llm.corpus import read_table
 from pageworth.llm.decontamination import find_leaks
+from pageworth.llm.fill_in_middle import restored, with_infilling
+from pageworth.llm.filter_audit import AcrossDocuments, audit_filters
 from pageworth.llm.jaccard_join import similarity_classes
 from pageworth.llm.language_id import fit_language_tagger, with_language
 from pageworth.llm.licenses import with_licenses
 from pageworth.llm.packing import pack_documents
 from pageworth.llm.quality import with_quality
+from pageworth.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from pageworth.llm.sharding import assign_shards
 from pageworth.llm.substring_dedup import remove_repeated_passages
 from pageworth.llm.token_files import read_token_files, write_token_files
@@ -111,3 +114,45 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
         "n_removed",
         F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five filters remove from each source in every order, and what that costs by `labels`.
+
+    A document fails A if it is short, B if it has few distinct words, C if it has many capitals, D
+    if it holds a symbol, and E if it is a later copy.
+    """
+    docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    text, found = text_or_empty(), words()
+    filters = {
+        "A": F.size(found) < 200,
+        "B": F.size(F.array_distinct(found)) < F.size(found) / 2,
+        "C": F.length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long") * 50 > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": AcrossDocuments.REPEATED_TEXT,
+    }
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return audit_filters(docs, filters, "source", labels, losses, separator="").select(
+        *("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails"),
+        *(*losses, "shapley"),
+    )
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being good. A fifth are `held_out` of training, to judge it by."""
+    docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    forest = fit_quality_classifier(docs, labels.where(~held_out))
+    scored = with_quality_score(docs, forest, cutoff=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def infilled_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document is cut between lines, with hashes of its output and of that undone."""
+    return with_infilling(read_table(spark, location, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -81,7 +81,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_matches_sql(result: DataFrame, location: Path, statement: str) -> None:
     connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW documents AS FROM '{location}/documents.parquet'")
+    for table in ("documents", "labels"):
+        connection.sql(f"CREATE VIEW {table} AS FROM '{location}/{table}.parquet'")
     expected, actual = connection.sql(statement).to_arrow_table(), result.toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
