@@ -88,9 +88,13 @@ _HELP = {
     "percent": "how precisely a reliable mean is known, in percent of itself",
     "cutoff": "p-value below which a mean is reliable",
     "max_user_rows": "users with more rows are spread over tasks; changes no result",
+    "profile": "folder that holds the logs' load profile, if not their own",
+    "resolution": "least load of a user that the profile records exactly",
     "store_days": "days in one partition of a stored table",
     "store_buckets": "hash buckets of users or pages that a stored table is partitioned by",
     "site": "read the logs whose names start with this and an underscore",
+    "sites": "the sites to estimate: main, or the prefix of a site's logs",
+    "sample_sizes": "the numbers of visits to try",
     "part_size": "most values in one row",
     "horizon_s": "seconds after a visit's end in which a return counts",
     "min_length": "fewest pages in a listed path",

@@ -134,6 +134,7 @@ class Settings:
         min_visits, min_value: a page is reported if its visits and its value exceed these.
         max_user_rows: users with more rows are spread over tasks by time. This affects how the
             work is laid out, never the result.
+        profile: the folder that holds the logs' load profile, if that isn't their own.
         store_days, store_buckets: a partition of a stored table holds so many days of one out of so
             many hash buckets of users or pages. A large site wants single days and more buckets.
     """
@@ -152,6 +153,7 @@ class Settings:
     resampling: Resampling = Resampling()
     precision: Precision = Precision()
     max_user_rows: int = 100_000
+    profile: str | None = None
     store_days: int = 7
     store_buckets: int = 4
 

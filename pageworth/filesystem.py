@@ -39,6 +39,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def sizes_and_times(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """By name, the bytes and the time of the last change of everything directly in a folder."""
+    system, target = _resolve(spark, folder)
+    return {
+        status.getPath().getName(): (status.getLen(), status.getModificationTime())
+        for status in system.listStatus(target)
+    }
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`, sorted."""
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
-from pageworth.operators.cleaning import (
-    classify_views,
-    counted_visits,
-    event_time,
-    price_clicks,
-    row_rules,
+from pageworth.operators.cleaning import classify_views, counted_visits, price_clicks
+from pageworth.operators.hot_users import (
+    VISIT_LOAD,
+    Activity,
+    choose_layout,
+    sampled_loads,
+    with_page_parts,
 )
-from pageworth.operators.hot_users import VISIT_LOAD, Activity, choose_layout, with_page_parts
 from pageworth.operators.layouts import Layout
+from pageworth.operators.load_profile import LoadProfile
 from pageworth.operators.lookups import narrowed
 from pageworth.runtime import concurrently
-from pageworth.sources.logs import ALL_LOGS, Logs, read_logs, user_column
+from pageworth.sources.logs import ALL_LOGS, Logs, read_logs
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,8 @@ class Cohort:
 class Clickstream(Cohort):
     """A site's users, under a layout that suits how active they are.
 
-    Choosing that `layout` takes one narrow pass over the logs. It never changes a result, so that
-    of an earlier clickstream of the same site can be given instead, and the pass is then spared.
+    That `layout` is chosen from the logs' `LoadProfile`, and by a narrow pass over the days that
+    have none. It never changes a result, so that of an earlier clickstream can be given instead.
     """
 
     @classmethod
@@ -55,18 +56,23 @@ class Clickstream(Cohort):
         layout: Layout | None = None,
     ) -> Clickstream:
         """Clean the named logs of a log location."""
-        return cls.from_logs(read_logs(spark, location, logs, settings), settings, layout)
+        return cls.from_logs(read_logs(spark, location, logs, settings), settings, layout, location)
 
     @classmethod
     def from_logs(
-        cls, logs: Logs, settings: Settings = DEFAULTS, layout: Layout | None = None
+        cls,
+        logs: Logs,
+        settings: Settings = DEFAULTS,
+        layout: Layout | None = None,
+        location: str | None = None,
     ) -> Clickstream:
-        """Clean raw logs from any source."""
+        """Clean raw logs from any source. Their `location`, if any, is where a profile may lie."""
         if layout:
             return cls(*clean_logs(logs, settings), settings, layout)
+        spark = next(iter(logs.values())).sparkSession
         layout, (views, clicks, visits) = concurrently(
-            next(iter(logs.values())).sparkSession,
-            lambda: choose_layout(_activities(logs, settings), settings),
+            spark,
+            lambda: choose_layout(LoadProfile(spark, location, settings).loads(logs), settings),
             lambda: clean_logs(logs, settings),
         )
         return cls(views, clicks, visits, settings, with_page_parts(layout, views, settings))
@@ -78,8 +84,9 @@ class Clickstream(Cohort):
         views: DataFrame | None = None,
         clicks: DataFrame | None = None,
         visits: DataFrame | None = None,
+        loads: DataFrame | None = None,
     ) -> Clickstream:
-        """Wrap rows that are already clean."""
+        """Wrap rows that are already clean. They are sampled unless their `loads` are known."""
         activities = [
             Activity(rows, "user_id", F.col(time), load)
             for rows, time, load in (
@@ -89,7 +96,8 @@ class Clickstream(Cohort):
             )
             if rows is not None
         ]
-        layout = with_page_parts(choose_layout(activities, settings), views, settings)
+        loads = sampled_loads(activities, settings) if loads is None else loads
+        layout = with_page_parts(choose_layout(loads, settings), views, settings)
         return cls(views, clicks, visits, settings, layout)
 
     def narrowed_to(self, users: DataFrame) -> Clickstream:
@@ -113,15 +121,3 @@ def clean_logs(logs: Logs, settings: Settings) -> tuple[DataFrame | None, ...]:
     if "visits" in logs:
         visits = counted_visits(logs["visits"], settings)
     return views, clicks, visits
-
-
-def _activities(logs: Logs, settings: Settings) -> list[Activity]:
-    """Who was active when, from the raw logs, so that no URL is read or matched for it."""
-    of_event, of_visit = (event_time(settings), 1), (F.col("utc_start_time"), VISIT_LOAD)
-    activities = []
-    for log, rows in logs.items():
-        rules = row_rules(log, settings)
-        known = rows.where(rules["out_of_range"] & rules["no_user"])
-        time, load = of_visit if log == "visits" else of_event
-        activities.append(Activity(known, user_column(log), time, load))
-    return activities

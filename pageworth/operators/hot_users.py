@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pageworth.config import Settings
-from pageworth.functions.times import clamp, midnight, round_down
+from pageworth.functions.times import clamp, midnight
 from pageworth.operators import layouts
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.layouts import Layout, Piles, TimeSlices, WholeHistories, user_bucket
@@ -25,6 +25,8 @@ from pageworth.runtime import among, materialize, scratch_scope, union_all
 
 # Each event of a user is compared with each visit of that user, so a visit weighs as many events.
 VISIT_LOAD = 100
+# Loads are summed over a user's whole history, its rows with wrong times, and ever shorter times.
+SPANS = ("history", "stray", "era", "slice", "second")
 
 _SAMPLED_ROWS_AT_LIMIT = 1000
 _SAMPLED_PAGES_PER_PART = 32
@@ -42,14 +44,55 @@ class Activity:
     time: Column
     load: int = 1
 
+    def timed(self, *keys: str) -> DataFrame:
+        """The `keys`, `user_id`, `time` and `load` of the rows that have a time."""
+        user, load = F.col(self.user).alias("user_id"), F.lit(self.load).alias("load")
+        rows = self.rows.select(*keys, user, self.time.alias("time"), load)
+        time = clamp(F.col("time"), midnight(date.min), midnight(date.max))
+        return rows.where("time IS NOT NULL").withColumn("time", time)
+
+
+def by_span(timed: DataFrame, strays: str, spans: Sequence[str] = SPANS) -> DataFrame:
+    """Each row once per `span` that it lies in, with its `start`. `strays` tells wrong times."""
+    starts = {
+        "history": "0L",
+        "stray": f"if({strays}, 0L, NULL)",
+        "era": f"time - pmod(time, {layouts.ERA_S})",
+        "slice": f"time - pmod(time, {layouts.SLICE_S})",
+        "second": "time",
+    }
+    pairs = ", ".join(f"'{span}', {starts[span]}" for span in spans)
+    each = f"stack({len(spans)}, {pairs}) AS (span, start)"
+    spread = timed.selectExpr("*", each, "time AS first_time", "time AS last_time")
+    return spread.where("start IS NOT NULL")
+
+
+def summed(loads: DataFrame, *keys: str) -> DataFrame:
+    """One row per user, span and any further `keys`."""
+    return loads.groupBy(*keys, "user_id", "span", "start").agg(
+        F.expr("sum(load) AS load"),
+        F.expr("min(first_time) AS first_time"),
+        F.expr("max(last_time) AS last_time"),
+    )
+
+
+def sampled_loads(activities: Sequence[Activity], settings: Settings) -> DataFrame:
+    """A sample of the rows `by_span`, whose loads are scaled up to stand for all of them."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(settings.max_user_rows, 1))
+    samples = (replace(each, rows=each.rows.sample(fraction, seed=0)) for each in activities)
+    timed = union_all(*(sample.timed() for sample in samples))
+    earliest, latest = layouts.usual_times(settings.period)
+    scaled = timed.withColumn("load", F.col("load") / fraction)
+    return by_span(scaled, f"time NOT BETWEEN {earliest} AND {latest}")
+
 
-def choose_layout(activities: Sequence[Activity], settings: Settings) -> Layout:
+def choose_layout(loads: DataFrame, settings: Settings) -> Layout:
     """Whole histories if every user's fits a task, and otherwise time slices for those that don't.
 
-    Loads are estimated from a sample, which only chooses the layout: every row is processed either
+    The `loads` by span may be estimates. They only choose the layout: every row is processed either
     way.
     """
-    found = _overloads(activities, settings)
+    found = _overloads(loads, settings)
     if not found.hot:
         return WholeHistories()
     logger.info("slicing hot users by time: %d buckets", len(found.hot))
@@ -88,48 +131,24 @@ def _parts_for(load: float, settings: Settings) -> int:
     return min(math.ceil(load / per_part), layouts.MAX_PARTS)
 
 
-def _overloads(activities: Sequence[Activity], settings: Settings) -> Row:
-    """Where a user's load exceeds `max_user_rows`, in the terms of `TimeSlices`.
-
-    Loads are summed over a user's whole history, its stray part, each era, slice and second.
-    """
-    limit = settings.max_user_rows
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
-    samples = [
-        each.rows.sample(fraction, seed=0).select(
-            F.expr(f"{each.user} AS user_id"), each.time.alias("time"), F.expr(f"{each.load} load")
-        )
-        for each in activities
-    ]
-    earliest, latest = layouts.usual_times(settings.period)
-    spans = f"""stack(
-        5, 'history', 0L, 'stray', if(time BETWEEN {earliest} AND {latest}, NULL, 0L),
-        'era', era, 'slice', time_slice, 'second', time
-    ) AS (span, start)"""
-    time = clamp(F.col("time"), midnight(date.min), midnight(date.max))
-    era, time_slice = (round_down(time, length) for length in (layouts.ERA_S, layouts.SLICE_S))
+def _overloads(loads: DataFrame, settings: Settings) -> Row:
+    """Where a user's load exceeds `max_user_rows`, in the terms of `TimeSlices`."""
 
     def of(span: str, value: str) -> str:
         return f"if(span = '{span}', {value}, NULL)"
 
+    stray_times = f"array(min({of('stray', 'first_time')}), max({of('stray', 'last_time')}))"
     return (
-        union_all(*samples)
-        .where("time IS NOT NULL")
-        .withColumns({"era": era, "time_slice": time_slice, "time": time})
-        .selectExpr("user_id", "load", "time", spans)
-        .where("start IS NOT NULL")
-        .groupBy("user_id", "span", "start")
-        .agg(F.expr("sum(load) AS load"), F.expr("min(time) AS first"), F.expr("max(time) AS last"))
-        .where(f"load > {limit * fraction}")
+        summed(loads)
+        .where(f"load > {settings.max_user_rows:d}")
         .selectExpr(
             f"collect_set({user_bucket(layouts.USER_BUCKETS)}) AS hot",
-            f"array_compact(array(min({of('stray', 'first')}), max({of('stray', 'last')}))) "
-            "AS stray_times",
+            f"array_compact({stray_times}) AS stray_times",
             f"collect_set({of('era', 'start')}) AS busy_eras",
             f"collect_set({of('slice', 'start')}) AS bursts",
             f"collect_set({of('slice', user_bucket(layouts.BURST_BUCKETS))}) AS bursting",
             f"collect_set({of('second', 'start')}) AS piles",
-            f"max({of('second', 'load')}) / {fraction}D AS tallest_pile",
+            f"max({of('second', 'load')}) AS tallest_pile",
         )
         .first()
     )

@@ -38,9 +38,10 @@ MAX_BUCKETS_IN_FILTER = 1000
 
 # The one slice of a user who isn't hot.
 UNSLICED = -(2**62)
+# A time further than this from the days that it may be filed under comes from a wrong clock.
+PERIOD_MARGIN = timedelta(days=7)
 
 _SLICE_START = f"floor(time_slice / {2 * MAX_PARTS})"
-_PERIOD_MARGIN = timedelta(days=7)
 _COPIES_PER_TASK = 100_000
 
 
@@ -293,4 +294,4 @@ class TimeSlices(Layout):
 
 def usual_times(period: Period) -> tuple[int, int]:
     """The epoch seconds between which rows of the period lie, unless a clock is wrong."""
-    return midnight(period.first_day - _PERIOD_MARGIN), midnight(period.last_day + _PERIOD_MARGIN)
+    return midnight(period.first_day - PERIOD_MARGIN), midnight(period.last_day + PERIOD_MARGIN)

@@ -59,7 +59,12 @@ def score_visits(visits: DataFrame, first_scored_day: date, settings: Settings)
     )
 
 
-def score_clicks(cpc_clicks: DataFrame, first_scored_day: date, settings: Settings) -> DataFrame:
+def score_clicks(
+    cpc_clicks: DataFrame,
+    first_scored_day: date,
+    settings: Settings,
+    loads: DataFrame | None = None,
+) -> DataFrame:
     """Learn the fraud flag from the clicks before a day, and give each later case a `score`.
 
     A case is a second in which a user clicked. Fraud comes as double clicks and bursts, so the
@@ -72,7 +77,8 @@ def score_clicks(cpc_clicks: DataFrame, first_scored_day: date, settings: Settin
         "price",
         (~rules["fraud"]).alias("flagged"),
     )
-    cases = materialize(Clickstream.from_cleaned(settings, clicks=clicks).per_user(_click_cases))
+    clickstream = Clickstream.from_cleaned(settings, clicks=clicks, loads=loads)
+    cases = materialize(clickstream.per_user(_click_cases))
     pause_before, pause_after = F.expr("event_time - last_time"), F.expr("next_time - event_time")
     features = [
         _pause_feature(pause_before),

@@ -32,7 +32,7 @@ def cleaning_audit(
     folder = output_folder(spark, output, "rejected")
 
     def audit(log: str, rows: DataFrame) -> DataFrame:
-        rejected, path = _rejected_rows(log, rows, settings), filesystem.join(folder, log)
+        rejected, path = _rejected_rows(location, log, rows, settings), filesystem.join(folder, log)
         rejected.write.parquet(path)
         stored = spark.read.schema(rejected.schema).parquet(path)
         # Kept rows are all rows less the rejected ones, so the log is only counted, not read again.
@@ -137,7 +137,7 @@ def heavy_users(
     return literal_rows(spark, leaders, ranking).join(profiles, "user_id")
 
 
-def _rejected_rows(log: str, rows: DataFrame, settings: Settings) -> DataFrame:
+def _rejected_rows(location: str, log: str, rows: DataFrame, settings: Settings) -> DataFrame:
     """The raw rows that do not count, with their `outcome`. Each URL is classified once."""
     judged = rows.withColumn("outcome", first_broken_rule(log, settings))
     invalid = judged.where("outcome IS NOT NULL")
@@ -145,7 +145,8 @@ def _rejected_rows(log: str, rows: DataFrame, settings: Settings) -> DataFrame:
         return invalid
     valid = valid_rows(rows, log, settings).select("*", event_time(settings))
     requests = with_page(valid, settings).withColumn("has_page", F.isnotnull("page_type"))
-    cohort = replace(Clickstream.from_logs({log: rows}, settings), views=requests)
+    clickstream = Clickstream.from_logs({log: rows}, settings, location=location)
+    cohort = replace(clickstream, views=requests)
     views = each_view(cohort, ["request", "eventtime", "day", "hour", "status"], ["has_page"])
     outcome = f"CASE WHEN NOT has_page THEN 'no_page' WHEN NOT ({PAGE_CHANGED}) THEN 'reload' END"
     dropped = views.withColumn("outcome", F.expr(outcome)).where("outcome IS NOT NULL")

@@ -34,7 +34,8 @@ def sampled_page_values(
         log: rows.where(F.crc32(F.col(user_column(log)).cast("binary")) % one_in == 0)
         for log, rows in read_logs(spark, location, settings=settings).items()
     }
-    stats = value_stats(Clickstream.from_logs(sampled, settings).per_user(visit_values))
+    clickstream = Clickstream.from_logs(sampled, settings, location=location)
+    stats = value_stats(clickstream.per_user(visit_values))
     return stats.select(*PAGE, "mean_value", "n", "sd", (F.col("n") * one_in).alias("estimated_n"))
 
 

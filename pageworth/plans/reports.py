@@ -208,7 +208,7 @@ def page_value_trace(
     views = classify_views(candidates, settings).where(F.col("page_id") == str(page_id))
     clickstream, viewers = concurrently(
         spark,
-        lambda: Clickstream.from_logs(logs, settings),
+        lambda: Clickstream.from_logs(logs, settings, location=location),
         lambda: materialize(views.select("user_id").distinct()),
     )
     rows = clickstream.narrowed_to(viewers).per_user(trace)

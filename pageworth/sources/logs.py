@@ -136,7 +136,7 @@ def read_log(
     else:
         path = log_path(location, name)
         rows = spark.read.schema(_checked_file_schema(spark, path, log, optional)).parquet(path)
-    return _as_declared(rows, log, settings or DEFAULTS)
+    return as_declared(rows, log, settings or DEFAULTS)
 
 
 def read_logs(
@@ -179,7 +179,7 @@ def stream_log(
     if in_catalog(location):
         rows = reader.table(_table_name(location, log))
         check_schema(log, rows.schema, optional=["hour"])
-        return _as_declared(rows, log, settings)
+        return as_declared(rows, log, settings)
 
     path, schema = log_path(location, log), ddl(LOG_COLUMNS[log])
     is_file = filesystem.exists(spark, path) and not filesystem.is_folder(spark, path)
@@ -188,7 +188,7 @@ def stream_log(
     if is_file:
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
         path = filesystem.join(filesystem.escape_glob(location), f"{{{log}.parquet}}")
-    return _as_declared(reader.schema(schema).parquet(path), log, settings)
+    return as_declared(reader.schema(schema).parquet(path), log, settings)
 
 
 def in_period(log: str, period: Period) -> str:
@@ -217,7 +217,7 @@ def _checked_file_schema(spark: SparkSession, path: str, log: str, optional: Seq
     return ddl(columns)
 
 
-def _as_declared(rows: DataFrame, log: str, settings: Settings) -> DataFrame:
+def as_declared(rows: DataFrame, log: str, settings: Settings) -> DataFrame:
     """Exactly the declared columns and types, except that an instant stays a zoned timestamp."""
     found = _type_names(rows.schema)
 
