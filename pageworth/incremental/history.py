@@ -3,8 +3,10 @@
 A new row at time `t` can only change what its own user did from `t` on: the visits that end after
 `t`, and whether the next view is a reload. Recomputing those visits takes the user's events since
 the earliest of them opened, and one view before that, which may lie any distance back. An index
-with one row per user and day answers all of this, so older events are not read again. Both
-are partitioned by buckets of users, and a late row reaches back only within its own bucket.
+with rows per user and day answers all of this, so older events are not read again. Nor are older
+days of the index: each row names the last view before its day, and each user's very last view is
+kept apart to give that to new rows. Events and index are partitioned by days and by buckets of
+users, and a late row reaches back only within its own bucket.
 """
 
 from __future__ import annotations
@@ -23,16 +25,16 @@ from pageworth.incremental.partitions import by_bucket, by_time
 from pageworth.operators.attribution import VIEW_POSITION
 from pageworth.operators.cleaning import PAGE, VIEW
 from pageworth.operators.clickstream import Clickstream, clean_logs
-from pageworth.operators.lookups import look_up, narrowed
+from pageworth.operators.lookups import broadcast_if_small, look_up, narrowed
 from pageworth.operators.timeline import IS_VIEW
-from pageworth.runtime import materialize, union_all
+from pageworth.runtime import materialize, scratch_scope, union_all
 from pageworth.sources.logs import Logs
-from pageworth.sources.tables import StoredTable
+from pageworth.sources.tables import Part, StoredTable
 
 _VIEW_COLUMNS = ("user_id", "event_time", *PAGE)
 _VISIT_COLUMNS = ("visit_id", "user_id", "day", "visit_start", "visit_duration", "visit_end")
 _IS_VISIT = "event = 'visit'"
-_CELLS_PER_DAY = 1024
+_VIEW = "struct<event_time: bigint, page_type: int, page_id: string>"
 
 _ROWS = {
     "event": "string",
@@ -55,7 +57,8 @@ _INDEX = {
     "first_time": "bigint",
     "first_opening": "bigint",
     "first_visit_day": "date",
-    "last_view": "struct<event_time: bigint, page_type: int, page_id: string>",
+    "last_view": _VIEW,
+    "view_before": _VIEW,
 }
 
 
@@ -104,7 +107,11 @@ class History:
     def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
         self.settings = settings
         table = partial(StoredTable, spark, bucket=by_bucket(["user_id"], settings))
-        self.index = table(filesystem.join(path, "index"), _INDEX)
+        by_day_number = by_time("day_number * 86400", settings)
+        self.index = table(filesystem.join(path, "index"), _INDEX, span=by_day_number)
+        self.last_views = table(
+            filesystem.join(path, "last_views"), {"user_id": "string", "view": _VIEW}, ["user_id"]
+        )
         self.rows = table(
             filesystem.join(path, "rows"),
             _ROWS,
@@ -139,31 +146,60 @@ class History:
     def not_taken_in(self, rows: DataFrame) -> DataFrame:
         """`history_rows` less the stored ones, as bags, so that one more copy of a row is new.
 
-        Counts and checksums are compared first, and only the cells in which they differ are
-        shuffled.
+        Only the partitions and times in which one of them could lie are read.
         """
-        cell = F.expr(f"struct(event_time DIV 86400, pmod(xxhash64(user_id), {_CELLS_PER_DAY}))")
-        signed = union_all(
-            rows.selectExpr(*_ROWS, "1 AS sign"), self.rows.read().selectExpr("*", "-1 AS sign")
-        ).withColumn("cell", cell)
-        checksum = F.sum(F.xxhash64(*_ROWS).cast("decimal(20)") * F.col("sign"))
-        cells = signed.groupBy("cell").agg(F.sum("sign").alias("rows"), checksum.alias("checksum"))
-        differing = materialize(cells.where("rows != 0 OR checksum != 0"))
-        suspects = narrowed(signed, differing, ["cell"])
-        given, stored = (suspects.where(f"sign = {sign}").select(*_ROWS) for sign in (1, -1))
-        return given.exceptAll(stored)
+        given = materialize(rows.select(*_ROWS))
+        first, last = given.agg(F.min("event_time"), F.max("event_time")).first()
+        stored = self.rows.read(parts=self.rows.parts_of(given))
+        stored = stored.where(F.col("event_time").between(F.lit(first), F.lit(last)))
+        return given.exceptAll(narrowed(stored, given, ["user_id", "event_time"]).select(*_ROWS))
 
+    @scratch_scope()
     def add_to_index(self, step: int) -> None:
-        """Summarise the rows of `step` per user and day."""
-        opening = add_seconds(F.col("visit_start"), F.lit(-self.settings.view_grace_s))
-        days = self.rows.changes(step).groupBy("user_id", F.expr("event_time DIV 86400 day_number"))
-        summaries = days.agg(
-            F.expr("min(event_time) AS first_time"),
-            F.min(opening).alias("first_opening"),
-            F.expr("min(day) AS first_visit_day"),
-            F.expr(f"max({VIEW_POSITION}) AS last_view"),
+        """Summarise the rows of `step` per user and day, and note each user's last view."""
+        if step not in self.index.steps():
+            self.index.write(step, self._index_rows(step).withColumn("step", F.lit(step)))
+        users = self.index.changes(step).where("last_view IS NOT NULL").groupBy("user_id")
+        self.last_views.write(step, users.agg(F.max("last_view").alias("view")))
+
+    def indexed_steps(self) -> list[int]:
+        return self.last_views.steps()
+
+    def _index_rows(self, step: int) -> DataFrame:
+        """A row for each day with new rows, and for each later day with a view of the same user.
+
+        So of a user's rows from any day on, one always has the true `view_before` that day.
+        """
+        opens = add_seconds(F.col("visit_start"), F.lit(-self.settings.view_grace_s))
+        rows = self.rows.changes(step).withColumns({"view": F.expr(VIEW_POSITION), "opens": opens})
+        if self.index.steps():
+            rows = union_all(rows, self._neighbouring_views(step))
+        day_number = F.expr("coalesce(event_time, view.event_time) DIV 86400 AS day_number")
+        so_far = Window.partitionBy("user_id").orderBy("day_number")
+        earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            rows.groupBy("user_id", day_number)
+            .agg(
+                F.expr("min(event_time) AS first_time"),
+                F.expr("min(opens) AS first_opening"),
+                F.expr("min(day) AS first_visit_day"),
+                F.expr("max(view) AS last_view"),
+            )
+            .withColumn("view_before", F.max("last_view").over(earlier))
+            .withColumn("new_days", F.count("first_time").over(so_far))
+            .where("new_days > 0")
+        )
+
+    def _neighbouring_views(self, step: int) -> DataFrame:
+        """Of each user with new rows, the last stored `view` before them and on each day since."""
+        since = self.rows.changes(step).groupBy("user_id").agg(F.expr("min(event_time) AS since"))
+        since, parts = broadcast_if_small(materialize(since)), self.rows.parts(step)
+        days = self._days_from(since, "since", parts, step)
+        latest = self.last_views.read(parts={Part(0, part.bucket) for part in parts})
+        return union_all(
+            days.selectExpr("user_id", "explode(array(last_view, view_before)) AS view").dropna(),
+            latest.join(since, "user_id", "left_semi"),
         )
-        self.index.write(step, summaries.withColumn("step", F.lit(step)))
 
     def _reach(self, step: int) -> DataFrame:
         """How far back each user with new rows must be recomputed.
@@ -172,23 +208,31 @@ class History:
         so that the index knows the `last_view` before them. None arrived before `first_step`.
         """
         since = self.index.changes(step).groupBy("user_id").agg(F.expr("min(first_time) AS since"))
-        reached = "day_number >= since DIV 86400"
-        opening = F.expr(f"min(if({reached}, first_opening, NULL))")
-        first_needed = F.least(F.col("since"), opening.over(Window.partitionBy("user_id")))
-        needed = "day_number >= first_needed DIV 86400"
-        return (
-            self.index.read(step, self.index.parts(step))
-            .join(since, "user_id")
-            .withColumn("first_needed", first_needed)
+        users = materialize(
+            self._days_from(since, "since", self.index.parts(step), step)
             .groupBy("user_id", "since")
             .agg(
-                F.expr(f"min(if({needed}, first_time, NULL)) AS needed_from"),
-                F.expr(f"min(if({needed}, step, NULL)) AS first_step"),
-                F.expr(f"min(if({reached}, first_visit_day, NULL)) AS first_visit_day"),
-                F.expr(f"max(if({needed}, NULL, last_view)) AS last_view"),
+                F.expr("least(since, min(first_opening)) AS opening"),
+                F.expr("min(first_visit_day) AS first_day"),
+            )
+        )
+        parts = self.index.parts_of(users.selectExpr("user_id", "opening DIV 86400 AS day_number"))
+        is_before = "view_before.event_time DIV 86400 < opening DIV 86400"
+        return (
+            self._days_from(broadcast_if_small(users), "opening", parts, step)
+            .groupBy("user_id", "since", F.col("first_day").alias("first_visit_day"))
+            .agg(
+                F.expr("min(first_time) AS needed_from"),
+                F.expr("min(step) AS first_step"),
+                F.expr(f"max(if({is_before}, view_before, NULL)) AS last_view"),
             )
         )
 
+    def _days_from(self, users: DataFrame, time: str, parts: set[Part], step: int) -> DataFrame:
+        """The index rows of some `users`, from the day of a `time` on that lies in `parts`."""
+        days = self.index.read(step, self.index.parts_onward(parts))
+        return days.join(users, "user_id").where(f"day_number >= {time} DIV 86400")
+
     def _clickstream(self, rows: DataFrame) -> Clickstream:
         clicks = rows.where(f"NOT ({IS_VIEW} OR {_IS_VISIT})")
         return Clickstream.from_cleaned(

@@ -33,6 +33,8 @@ from pageworth.sources.tables import StoredTable
 
 _PAGE = {"page_type": "int", "page_id": "string"}
 _STATS = {"mean_value": "double", "n": "bigint", "n_positive": "bigint", "sd": "double"}
+# Rises whenever the tables change their form, so that a store of an earlier form is refused.
+_FORMAT = 2
 _SHAPING_SETTINGS = (
     "period",
     "source_tz",
@@ -76,13 +78,14 @@ def stored_visit_values(spark: SparkSession, store: str, settings: Settings) ->
 
 
 def _fingerprint(settings: Settings) -> str:
-    shaping = [getattr(settings, name) for name in _SHAPING_SETTINGS]
+    shaping = [_FORMAT, *(getattr(settings, name) for name in _SHAPING_SETTINGS)]
     return hashlib.sha256(repr(shaping).encode()).hexdigest()[:16]
 
 
 def _require_mark(spark: SparkSession, path: str, ending: str) -> None:
     if any(not found.endswith(ending) for found in filesystem.find(spark, path, "built-by-*")):
-        raise ValueError(f"{path} was built with another job or {', '.join(_SHAPING_SETTINGS)}")
+        shaping = ", ".join(_SHAPING_SETTINGS)
+        raise ValueError(f"{path} was built with another job, table format or {shaping}")
 
 
 class RecomputedStore(ABC):
@@ -124,7 +127,7 @@ class RecomputedStore(ABC):
     def catch_up(self) -> None:
         """Finish every step whose rows are in the history."""
         taken_in = self.history.rows.steps()
-        finished = set(self.table.steps()) & set(self.history.index.steps())
+        finished = set(self.table.steps()) & set(self.history.indexed_steps())
         for step in taken_in:
             if step in finished:
                 continue

@@ -85,7 +85,11 @@ class StoredTable:
 
     def parts_from(self, rows: DataFrame) -> set[Part]:
         """The stored parts that have the bucket of one of `rows`, and its span or a later one."""
-        first = {bucket: span for span, bucket in sorted(self.parts_of(rows), reverse=True)}
+        return self.parts_onward(self.parts_of(rows))
+
+    def parts_onward(self, parts: Collection[Part]) -> set[Part]:
+        """The stored parts that have the bucket of one of `parts`, and its span or a later one."""
+        first = {bucket: span for span, bucket in sorted(parts, reverse=True)}
         return {part for part in self.parts() if part.span >= first.get(part.bucket, math.inf)}
 
     def read(self, through: int | None = None, parts: Collection[Part] | None = None) -> DataFrame:
