@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
+from pageworth.incremental.deliveries import Delivery
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
+from pageworth.operators.load_profile import RESOLUTION, LoadProfile, user_peaks
 from pageworth.operators.lookups import look_up, narrowed
 from pageworth.runtime import concurrently, materialize, scratch_folder, scratch_scope, union_all
 from pageworth.sources.logs import (
     ALL_LOGS,
     EVENT_LOGS,
     Logs,
+    as_declared,
+    in_catalog,
     log_path,
     read_logs,
     read_raw_log,
@@ -39,7 +43,12 @@ _PUNCTUAL_STEP, _LATE_STEP = 0, 1
 
 
 def load_logs_by_day(
-    spark: SparkSession, location: str, store: str | None = None, days: Sequence[date] = ()
+    spark: SparkSession,
+    location: str,
+    store: str | None = None,
+    days: Sequence[date] = (),
+    resolution: int = RESOLUTION,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load raw logs, unchanged, into tables partitioned by day, and count what is stored.
 
@@ -47,8 +56,11 @@ def load_logs_by_day(
     the given `days`, replace the same days in the store; other days stay. Rows without a day go to
     `store/undated`, under a checksum of the file that they came in. So a file that is loaded again
     replaces its own undated rows, and no other file's.
+
+    The loaded days are also profiled as by `profile_logs`, so jobs on the store scan each log once.
     """
     store = store or scratch_folder(spark)
+    profile = LoadProfile(spark, store, settings)
     if filesystem.join(store) == filesystem.join(location):
         raise ValueError("the logs cannot be loaded into the folder that they are read from")
     day = F.col("day").try_cast("date")
@@ -59,6 +71,7 @@ def load_logs_by_day(
         # Rebalancing gives a small day one file, and splits a large day among many tasks.
         replace_partitions(dated.hint("rebalance", "day"), log_path(store, log), "day")
         stored = spark.read.schema(rows.schema).parquet(log_path(store, log))
+        profile.refresh(log, as_declared(stored, log, settings), resolution)
         user = f"nullif(string({user_column(log)}), '') AS user_id"
         return stored.selectExpr(f"'{log}' AS log", "day", user)
 
@@ -83,6 +96,49 @@ def load_logs_by_day(
     )
 
 
+def profile_logs(
+    spark: SparkSession,
+    location: str,
+    store: str | None = None,
+    resolution: int = RESOLUTION,
+    settings: Settings = DEFAULTS,
+    site: str | None = None,
+) -> DataFrame:
+    """Bring the logs' load profile up to date, reading only changed days; list its exact entries.
+
+    Jobs find hot users in the profile instead of scanning for them. They look for it in their log
+    location, so give that as the `store`, or name the store in their setting `profile`.
+
+    There is a row wherever one user puts a `load` of at least `resolution` on one log and filing
+    day; an event counts 1 and a visit 100. Its `span` is the user's `history` on that day, the
+    `stray` rows whose times are over a week off, or the `era`, `slice` or `second` from `start`.
+    """
+    profile = LoadProfile(spark, store or scratch_folder(spark), settings)
+
+    def entries(log: str, rows: DataFrame) -> DataFrame:
+        return profile.refresh(log, rows, resolution).selectExpr(f"'{log}' AS log", "*")
+
+    logs = read_logs(spark, location, settings=settings, site=site)
+    profiled = concurrently(spark, *(partial(entries, *log) for log in logs.items()))
+    return union_all(*profiled).where("exact").drop("exact")
+
+
+def busy_users(
+    spark: SparkSession,
+    location: str,
+    store: str | None = None,
+    resolution: int = RESOLUTION,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Every user with a busy day in any log, to spot crawlers and to choose `max_user_rows` by.
+
+    `load` sums the user's days in `profile_logs`. `slice_load` and `second_load` are the largest in
+    five minutes and in one second, and `stray_load` comes from wrong clocks; each is null if it
+    stays below `resolution`. Given the `store` of a current profile, this scans no log.
+    """
+    return user_peaks(profile_logs(spark, location, store, resolution, settings))
+
+
 def refresh_page_values(
     spark: SparkSession, location: str, store: str, newest_day: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -121,21 +177,23 @@ def late_row_backfill(
     """Merge the views and clicks that were filed late into stored visit values; list the changes.
 
     A new store first gets the values without the late rows. Each later run takes in whatever rows
-    `location` has gained, and lists only what those change; without any it changes nothing.
+    `location` has gained, and lists only what those change; without any it changes nothing. Of
+    logs that are partitioned by day, it reads only days whose files have changed, and those that
+    hold other rows of the same event days.
 
     A late view can also remove a value, by turning a view that was kept into a reload.
     """
-    values = VisitValues(spark, open_store(spark, store, "backfill", settings), settings)
+    store = open_store(spark, store, "backfill", settings)
+    values = VisitValues(spark, store, settings)
     logs = read_logs(spark, location, settings=settings)
     earlier = max(values.table.steps(), default=_PUNCTUAL_STEP)
-    if values.history.rows.steps():
-        _take_in_news(values, history_rows(logs, settings))
-    else:
-        is_late = days_late(F.col("day"), F.col("eventtime"), settings.source_tz) > 0
-        punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}
-        late = {log: logs[log].where(is_late) for log in EVENT_LOGS}
-        values.take_in(history_rows(punctual, settings), _PUNCTUAL_STEP)
-        values.take_in(history_rows(late, settings), _LATE_STEP)
+    with scratch_scope():
+        delivery = Delivery(spark, store, logs, settings, plain_files=not in_catalog(location))
+        if values.history.rows.steps():
+            _take_in_news(values, logs, delivery.suspects(), settings)
+        else:
+            _take_in_late_rows_last(values, logs, settings)
+        delivery.record()
 
     key = list(values.key)
     steps = [step for step in values.table.steps() if step > earlier]
@@ -153,10 +211,20 @@ def late_row_backfill(
     return compared.selectExpr(*key, change, "old_value", "new_value").where("change IS NOT NULL")
 
 
-@scratch_scope()
-def _take_in_news(values: VisitValues, rows: DataFrame) -> None:
+def _take_in_late_rows_last(values: VisitValues, logs: Logs, settings: Settings) -> None:
+    is_late = days_late(F.col("day"), F.col("eventtime"), settings.source_tz) > 0
+    punctual = {**logs, **{log: logs[log].where(~is_late) for log in EVENT_LOGS}}
+    late = {log: logs[log].where(is_late) for log in EVENT_LOGS}
+    values.take_in(history_rows(punctual, settings), _PUNCTUAL_STEP)
+    values.take_in(history_rows(late, settings), _LATE_STEP)
+
+
+def _take_in_news(values: VisitValues, logs: Logs, suspects: Logs, settings: Settings) -> None:
     values.catch_up()
-    news = materialize(values.history.not_taken_in(rows))
+    if not suspects:
+        return
+    suspects = {log: suspects.get(log, rows.limit(0)) for log, rows in logs.items()}
+    news = materialize(values.history.not_taken_in(history_rows(suspects, settings)))
     if not news.isEmpty():
         values.take_in(news, values.history.rows.steps()[-1] + 1)
 

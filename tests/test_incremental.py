@@ -21,7 +21,8 @@ from pageworth.sources.logs import read_logs
 from pageworth.sources.tables import StoredTable
 from pageworth.streaming import jobs as streams
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
-from tests.made_up import DAY_S, NOON_EPOCH, cpc, messy_logs, view, visit, write_logs
+from tests.made_up import DAY_S, NOON_EPOCH, cpa, cpc, messy_logs, view, visit, write_logs
+from tests.scans import log_scans
 
 
 @pytest.fixture
@@ -39,6 +40,19 @@ def stop_after_writing(monkeypatch):
     return doomed.add
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """By table, the folder names of the span and bucket of each part that is scanned."""
+    scan, read = StoredTable._scan, defaultdict(set)
+
+    def scan_and_note(table, folders):
+        read[Path(table.path).name].update(tuple(folder.split("/")[-2:]) for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(StoredTable, "_scan", scan_and_note)
+    return read
+
+
 def files_in(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*.parquet") if path.is_file()}
 
@@ -254,6 +268,73 @@ def test_a_one_user_batch_reads_its_own_partitions_and_redoes_its_own_pages(
     assert rows_of(stats.pages.read().where("mean_value > 0").select("page_id")) == redone
 
 
+def test_a_batch_in_every_bucket_reads_no_old_index_days(spark, tmp_path, parts_read):
+    settings, inbox = Settings(store_days=1), tmp_path / "inbox"
+    values = VisitValues(spark, str(tmp_path / "store"), settings)
+    users = [f"user{number}" for number in range(20)]
+
+    def take_in(step, days_back, page_of):
+        starts = [(at, user, -days * DAY_S) for at, user in enumerate(users) for days in days_back]
+        logs = {
+            "visits": [visit(start + at, user, start, 60) for at, user, start in starts],
+            "page_views": [view(user, start, f"/offer/{page_of(at)}") for at, user, start in starts],
+        }
+        delivery = read_logs(spark, write_logs(tmp_path / str(step), logs))
+        parts_read.clear()
+        values.take_in(history_rows(delivery, settings), step)
+        assert_matches_definition(values.table.read(), write_logs(inbox, logs), "visit_page_values")
+        return sorted({int(span.removeprefix("_span=")) for span, _ in parts_read["index"]})
+
+    take_in(0, [19, 15, 11], lambda at: 0)
+    assert take_in(1, [0], lambda at: at % 2) == [20]
+    assert len(parts_read["index"]) == 4
+    assert take_in(2, [5], lambda at: at % 3) == [15, 20]
+    assert take_in(3, [2], lambda at: at % 4) == [18, 20]
+
+
+def test_a_later_backfill_reads_only_the_days_that_differ(spark, tmp_path, parts_read):
+    logs, settings = str(tmp_path / "logs"), Settings(store_days=1)
+
+    def backfill(name, delivery):
+        arrived = read_logs(spark, write_logs(tmp_path / name, delivery), list(delivery))
+        for log, rows in arrived.items():
+            rows.write.mode("append").partitionBy("day").parquet(f"{logs}/{log}.parquet")
+        parts_read.clear()
+        with log_scans() as scans:
+            changes = maintenance.late_row_backfill(spark, logs, str(tmp_path / "store"), settings)
+        return rows_of(changes.select("visit_id", "old_value", "new_value")), set(scans)
+
+    starts = [-days * DAY_S for days in range(8)]
+    month = {
+        "visits": [visit(days, "u", start, 60) for days, start in enumerate(starts)],
+        "page_views": [view("u", start, f"/offer/{start}") for start in starts],
+        "cpc_clicks": [cpc("u", start, 10) for start in starts],
+        "cpa_clicks": [cpa("other", 0, 10)],
+    }
+    backfill("month", month)
+    copy = {"cpc_clicks": [cpc("u", starts[3], 10, day=date(2016, 11, 22))]}
+    both_days = {("cpc_clicks", "2016-11-17"), ("cpc_clicks", "2016-11-22")}
+    assert backfill("copy", copy) == ([(3, 3.0, 6.0)], both_days)
+    # The user is recomputed from the new row on.
+    assert min(parts_read["rows"] | parts_read["index"])[0] == "_span=17"
+    assert backfill("nothing", {}) == ([], set()) and not parts_read["rows"]
+
+    history = VisitValues(spark, str(tmp_path / "store"), settings).history
+    again = history_rows(read_logs(spark, str(tmp_path / "copy")), settings)
+    assert history.not_taken_in(again).isEmpty()
+    assert [span for span, _ in parts_read["rows"]] == ["_span=17"]
+
+
+def test_a_backfill_notices_a_file_that_is_rewritten_under_its_name(spark, tmp_path):
+    first = {"visits": [visit(1, "u", 0, 60)], "page_views": [view("u", 0, "/offer/a")]}
+    inbox, store = write_logs(tmp_path / "inbox", first), str(tmp_path / "store")
+    maintenance.late_row_backfill(spark, inbox, store)
+    other = write_logs(tmp_path / "other", {"cpc_clicks": [cpc("u", 9, 10)]})
+    (old,), (new,) = (files_in(Path(folder, "cpc_clicks.parquet")) for folder in (inbox, other))
+    old.write_bytes(new.read_bytes())
+    assert rows_of(maintenance.late_row_backfill(spark, inbox, store).select("new_value")) == [(3,)]
+
+
 def test_reports_can_be_made_from_a_store_without_the_logs(spark, messy_site, tmp_path):
     store, other = str(tmp_path / "store"), str(tmp_path / "other")
     maintenance.refresh_page_values(spark, messy_site, store, date(2016, 12, 2))
