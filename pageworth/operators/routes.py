@@ -3,11 +3,17 @@
 Every part of a frequent route is frequent too. So each pass starts from the occurrences of the
 frequent routes of some length, and finds all that are up to twice as long. The number of passes is
 logarithmic in the longest route, and ever fewer rows take part.
+
+A longer route is known by the two shorter ones that it starts and ends with (Karp, Miller and
+Rosenberg, 1972), and these by 128-bit hashes. So rows have a fixed size, and a route is spelled out
+just once, after it has proved frequent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pageworth.operators.attribution import credited_views
@@ -15,7 +21,7 @@ from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Cohort
 from pageworth.operators.lookups import look_up
 from pageworth.operators.sequences import before
-from pageworth.runtime import Relay, materialize, union_all
+from pageworth.runtime import Relay, materialize, materialize_result, union_all
 
 # A long visit is worked on in overlapping stretches of this many views.
 STRETCH_VIEWS = 4096
@@ -39,50 +45,77 @@ def frequent_routes(views: DataFrame, min_visits: int) -> DataFrame:
     The other columns are its `length`, `visits`, `users` and `mean_downstream`, the mean revenue of
     the view that first completes it.
     """
-    relay, found, length = Relay(views.sparkSession), [], 1
-    occurrences = views.withColumn("path", F.col("page"))
-    while True:
-        longer = relay.advance(_extended, occurrences, length)
-        found.append(materialize(_support(longer).where(F.col("visits") >= min_visits)))
-        length *= 2
-        longest = found[-1].where(F.col("length") == length).select("path")
-        if longest.isEmpty():
-            return union_all(*found)
-        occurrences = look_up(longer.where(F.col("length") == length), longest, ["path"])
-
-
-def _extended(occurrences: DataFrame, length: int) -> DataFrame:
-    """Lengthen each occurrence by up to `length` pages, as long as occurrences follow unbroken.
-
-    An occurrence is a `path` with the `position`, `page` and `revenue` of the view that ends it.
+    spark, found, length = views.sparkSession, [], 1
+    relay, occurrences = Relay(spark), views.withColumn("name", _name("page")).drop("page")
+    pages = views.groupBy("page").count().where(F.col("count") >= min_visits)
+    known = materialize(pages.select(_name("page").alias("name"), F.col("page").alias("path")))
+    while not (found and known.isEmpty()):
+        occurrences = relay.advance(look_up, occurrences, known.select("name"), ["name"])
+        longer = partial(_longer_routes, occurrences, known, length, min_visits)
+        found.append(materialize_result(spark, longer))
+        occurrences, length = _doubled(occurrences, length), 2 * length
+        known = found[-1].where(F.col("length") == length).select("name", "path")
+    return union_all(*found).drop("name")
+
+
+def _longer_routes(occurrences: DataFrame, known: DataFrame, length: int, least: int) -> DataFrame:
+    """The frequent routes with up to `length` more pages than the `known` ones.
+
+    An occurrence is the `name` of a route with the `position` and `revenue` of the view that ends
+    it. Only a route's first occurrence in a stretch leaves the task that finds it.
     """
-    size = max(STRETCH_VIEWS, length)
-    stretches = f"sequence(greatest(position - {length}, 0) DIV {size}, position DIV {size})"
-    onward = Window.partitionBy("visit_id", "stretch").orderBy("position").rowsBetween(1, length)
-    return (
-        occurrences.withColumn("stretch", F.explode(F.expr(stretches)))
-        .withColumn("ahead", F.collect_list(F.struct("position", "page", "revenue")).over(onward))
-        .where(f"stretch = position DIV {size}")
+    following = F.collect_list(F.struct("position", "name", "revenue"))
+    frequent = materialize(
+        _looking_ahead(occurrences, length, following.over(_in_stretch().rowsBetween(1, length)))
         .selectExpr("*", "posexplode(ahead) AS (skipped, last)")
         .where("last.position = position + skipped + 1")
-        .selectExpr(
-            "visit_id",
-            "user_id",
-            "last.*",
-            "concat_ws('#', path, slice(ahead.page, 1, skipped + 1)) AS path",
-            f"{length} + skipped + 1 AS length",
-        )
-    )
-
-
-def _support(occurrences: DataFrame) -> DataFrame:
-    return (
-        occurrences.groupBy("path", "length", "user_id", "visit_id")
-        .agg(F.expr("min_by(revenue, position) AS revenue"))
-        .groupBy("path", "length")
+        .withColumns({"head": F.col("name"), "tail": F.col("last.name")})
+        .groupBy("head", "tail", "skipped", "user_id", "visit_id")
+        .agg(F.expr("min_by(last.revenue, position) AS revenue"))
+        .groupBy("head", "tail", "skipped")
         .agg(
             F.expr("count(*) AS visits"),
             F.expr("count(DISTINCT user_id) AS users"),
             F.expr("avg(revenue) AS mean_downstream"),
         )
+        .where(F.col("visits") >= least)
+    )
+    for end in ("head", "tail"):
+        frequent = look_up(frequent, known.toDF(end, f"{end}_path"), [end])
+    # No page id holds a "#", because that starts a URL's fragment.
+    return frequent.select(
+        _name("head", "tail").alias("name"),
+        F.expr("concat(head_path, '#', substring_index(tail_path, '#', -1 - skipped)) AS path"),
+        F.expr(f"{length} + skipped + 1 AS length"),
+        *("visits", "users", "mean_downstream"),
     )
+
+
+def _doubled(occurrences: DataFrame, length: int) -> DataFrame:
+    """Join each occurrence with the one right after it, if all that overlap them are there too."""
+    following = F.lead(F.struct("position", "name", "revenue"), length).over(_in_stretch())
+    return (
+        _looking_ahead(occurrences, length, following)
+        .where(f"ahead.position = position + {length}")
+        .withColumn("name", _name("name", "ahead.name"))
+        .select("visit_id", "user_id", "ahead.position", "ahead.revenue", "name")
+    )
+
+
+def _looking_ahead(occurrences: DataFrame, length: int, ahead: Column) -> DataFrame:
+    """Add `ahead`, an expression over the next `length` rows `_in_stretch`."""
+    size = max(STRETCH_VIEWS, length)
+    stretches = f"sequence(greatest(position - {length}, 0) DIV {size}, position DIV {size})"
+    return (
+        occurrences.withColumn("stretch", F.explode(F.expr(stretches)))
+        .withColumn("ahead", ahead)
+        .where(f"stretch = position DIV {size}")
+    )
+
+
+def _in_stretch() -> WindowSpec:
+    return Window.partitionBy("visit_id", "stretch").orderBy("position")
+
+
+def _name(*parts: str) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))

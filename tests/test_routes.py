@@ -2,6 +2,7 @@
 
 import random
 
+from pageworth import runtime
 from pageworth.operators import routes
 from pageworth.plans import journeys
 from tests.compare import assert_matches_definition, rows_of
@@ -34,3 +35,30 @@ def test_the_share_of_visits_is_not_rounded_down(spark, tmp_path):
     assert rows_of(journeys.frequent_page_paths(spark, site, one_visit_in=2)) == [
         ("4:a#4:b#4:c", 3, 4, 4, 3.0)
     ]
+
+
+def test_doubling_looping_visits_at_most_quadruples_what_is_stored(spark, monkeypatch):
+    store, sizes = runtime._store, []
+
+    def store_and_measure(rows, folder):
+        stored = store(rows, folder)
+        sizes[-1] += stored.toArrow().nbytes
+        return stored
+
+    monkeypatch.setattr(runtime, "_store", store_and_measure)
+    for length in (31, 62):
+        sizes.append(0)
+        views = spark.range(3 * length).selectExpr(
+            f"id DIV {length} AS visit_id",
+            "'user' AS user_id",
+            f"id % {length} AS position",
+            "repeat(string(position % 2), 50) AS page",
+            "double(position) AS revenue",
+        )
+        pages = ["0" * 50, "1" * 50] * length
+        assert rows_of(routes.frequent_routes(views, 3)) == rows_of(
+            ("#".join(pages[start:end]), end - start, 3, 1, end - 1.0)
+            for start in (0, 1)
+            for end in range(start + 2, length + 1)
+        )
+    assert sizes[1] <= 4 * sizes[0]
