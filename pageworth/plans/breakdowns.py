@@ -18,6 +18,7 @@ from pageworth.operators.attribution import (
 )
 from pageworth.operators.cleaning import CPA_CLICK, CPC_CLICK, PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.cover import greedy_cover, page_covers
 from pageworth.operators.lookups import look_up
 from pageworth.operators.statistics import user_totals
 from pageworth.operators.timeline import (
@@ -123,6 +124,18 @@ def top_pages_per_type(
     )
 
 
+def best_page_set(
+    spark: SparkSession, location: str, top: int = 20, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The `top` pages that together precede the most revenue, counting each visit's clicks once.
+
+    The pages with the most revenue after them often lie on the same visits. So each `step` adds the
+    page with the largest `gain` over those before it, until `top` are chosen or none gains. `share`
+    says how much of the revenue that follows any page the set then covers.
+    """
+    return greedy_cover(Clickstream.read(spark, location, settings).per_user(page_covers), top)
+
+
 def top_user_influence(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
