@@ -115,6 +115,41 @@ def replicate_means(
     )
 
 
+def trial_stats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    unit: str,
+    value: str,
+    sizes: DataFrame,
+    sample_sizes: Sequence[int],
+    resampling: Resampling = DEFAULTS.resampling,
+) -> DataFrame:
+    """The `mean` and `sd` of independent resamples of each group at each `sample_size`.
+
+    The other arguments are those of `replicate_means`. The rows are shuffled once for all sizes.
+    """
+    if min(sample_sizes, default=0) < 2:
+        raise ValueError("a trial needs a sample size of at least 2")
+    units = rows.selectExpr(*keys, f"{unit} AS unit", f"double({value}) AS total", "1D AS weight")
+    blocks = (
+        _gather_blocks(units, keys, sizes)
+        .withColumn("sample_size", F.explode(F.lit(sorted(set(sample_sizes)))))
+        .withColumn("squares", F.transform("totals", lambda total: total * total))
+        .withColumn("seed", _seed(resampling, *keys, "sample_size"))
+        .drop("extra_weights")
+    )
+    draw = partial(resample_blocks, replicates=resampling.replicates, second="squares")
+    spread = "sum(squares[trial]) - pow(sum(total), 2) / sample_size"
+    # What is left of the squares of equal values is rounding noise.
+    variance = f"if({spread} > 1e-12 * sum(squares[trial]), ({spread}) / (sample_size - 1), 0)"
+    return (
+        blocks.mapInArrow(draw, blocks.schema.toNullable())
+        .selectExpr("*", "posexplode(totals) AS (trial, total)")
+        .groupBy(*keys, "sample_size", "trial")
+        .agg(F.expr("sum(total) / sample_size AS mean"), F.expr(f"sqrt({variance}) AS sd"))
+    )
+
+
 def percentile_interval(
     replicates: DataFrame, keys: Sequence[str], resampling: Resampling = DEFAULTS.resampling
 ) -> DataFrame:

@@ -59,8 +59,10 @@ def drawn_sums(
     return sums
 
 
-def resample_blocks(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
-    """Replace each block's `totals` and `extra_weights` by their sums in every replicate."""
+def resample_blocks(
+    batches: Iterator[pa.RecordBatch], replicates: int, second: str = "extra_weights"
+) -> Iterator[pa.RecordBatch]:
+    """Replace each block's `totals` and its `second` array by their sums in every replicate."""
     for batch in batches:
         layouts = batch.select(["seed", "offset", "count", "units", "sample_size"]).to_pylist()
         for row, block in enumerate(layouts):
@@ -69,11 +71,11 @@ def resample_blocks(batches: Iterator[pa.RecordBatch], replicates: int) -> Itera
             draws = draws_below(seed, end, block["units"], every)
             draws = draws - draws_below(seed, start, block["units"], every)
 
-            totals, extra = _numbers(batch["totals"][row]), _numbers(batch["extra_weights"][row])
+            totals, extra = _numbers(batch["totals"][row]), _numbers(batch[second][row])
             columns = [totals, extra] if extra.any() else [totals]
             sums = drawn_sums(_generator(seed, _DRAWING, start, end), columns, draws)
             summed = _with_list(batch.slice(row, 1), "totals", sums[0])
-            yield _with_list(summed, "extra_weights", sums[1:].sum(axis=0))
+            yield _with_list(summed, second, sums[1:].sum(axis=0))
 
 
 def resample_lists(

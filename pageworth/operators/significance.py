@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageworth.config import DEFAULTS, Precision
+from pageworth.config import DEFAULTS, Precision, Settings
 from pageworth.functions.student_t import critical_value, two_sided_tail
 from pageworth.operators.lookups import look_up
 from pageworth.operators.quantiles import value_band
@@ -63,6 +64,30 @@ def with_t_interval(stats: DataFrame, alpha: float) -> DataFrame:
     )
 
 
+def calibration(trials: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """How the t-interval and the precision test fare on `trials` whose true `mean_value` is known.
+
+    A trial has a `sample_size`, `mean` and `sd`. Per group, `coverage` is the share whose interval
+    holds the truth, `pass_share` the share that pass, and `false_pass_share` the share that pass
+    although they are further off than the test allows.
+    """
+    tolerated, truth = settings.precision.percent / 100, F.col("mean_value")
+    standard_error, miss = F.expr("sd / sqrt(sample_size)"), F.abs(F.col("mean") - truth)
+    half_width, tested_width = (
+        critical_value(F.col("sample_size") - 1, level) * standard_error
+        for level in (settings.resampling.alpha, settings.precision.cutoff)
+    )
+    passes = (F.col("sd") == 0) | (F.abs("mean") * tolerated > tested_width)
+    shares = {
+        "coverage": miss <= half_width + 1e-9 * F.abs(truth),
+        "pass_share": passes,
+        "false_pass_share": passes & (miss > tolerated * F.abs(truth)),
+    }
+    return trials.groupBy(*keys).agg(
+        *(F.avg(outcome.cast("int")).alias(name) for name, outcome in shares.items())
+    )
+
+
 def sample_size_needed(mean: Column, sd: Column, precision: Precision) -> Column:
     """The smallest sample that passes the precision test with this mean and spread.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -13,6 +14,7 @@ from pageworth.operators import bootstrap, significance
 from pageworth.operators.attribution import credited_views, visit_values
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.lookups import broadcast_if_small
 from pageworth.operators.quantiles import exact_quantiles, with_rank
 from pageworth.operators.statistics import (
     sample_sd,
@@ -74,6 +76,27 @@ def visits_needed(spark: SparkSession, location: str, settings: Settings = DEFAU
     )
 
 
+def support_calibration(
+    spark: SparkSession,
+    location: str,
+    sample_sizes: Sequence[int] = (10, 30, 100, 300, 1000, 3000),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How many visits it takes until intervals and the precision test can be believed.
+
+    Visit values are mostly zero and sometimes huge, so Student's t holds only for large samples.
+    Each reported page is taken as the truth, and `replicates` trials are drawn from it at every
+    `sample_size`. `min_visits` is high enough where `coverage` is close to 1 - `alpha`, and where
+    the `false_pass_share` of trials that pass the test with a wrong mean is small.
+    """
+    values, pages = reported_pages(spark, location, settings)
+    trials = bootstrap.trial_stats(
+        values, PAGE, "visit_id", "visit_value", pages, sample_sizes, settings.resampling
+    )
+    judged = trials.join(broadcast_if_small(pages.select(*PAGE, "n", "mean_value")), list(PAGE))
+    return significance.calibration(judged, [*PAGE, "sample_size", "n", "mean_value"], settings)
+
+
 def page_value_change(
     spark: SparkSession,
     location: str,

@@ -2,7 +2,16 @@
 
 import pytest
 
-from pageworth.plans import audits, journeys, maintenance, models, previews, reports
+from pageworth.plans import (
+    audits,
+    breakdowns,
+    journeys,
+    maintenance,
+    models,
+    previews,
+    reports,
+    uncertainty,
+)
 from pageworth.streaming import jobs as streams
 from tests.made_up import write_logs
 
@@ -18,6 +27,9 @@ from tests.made_up import write_logs
         audits.heavy_users,
         maintenance.load_logs_by_day,
         maintenance.late_row_backfill,
+        maintenance.busy_users,
+        breakdowns.best_page_set,
+        uncertainty.support_calibration,
         models.markov_page_values,
         models.page_type_removal_effect,
         models.page_type_revenue_regression,
