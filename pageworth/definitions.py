@@ -10,6 +10,8 @@ import re
 from functools import lru_cache
 from pathlib import Path
 
+from pageworth.sources.logs import ALL_LOGS
+
 
 def defined_names() -> set[str]:
     return set(_files())
@@ -18,7 +20,8 @@ def defined_names() -> set[str]:
 def sql_definition(name: str) -> str:
     """One self-contained statement over the raw tables.
 
-    A file may select from another file's name, and may include an expression as `{{name}}`.
+    A file may select from another file's name, and may include an expression as `{{name}}`. The
+    same result over the logs of a further site is `{{site:name}}`.
     """
     steps: dict[str, str] = {}
 
@@ -27,13 +30,18 @@ def sql_definition(name: str) -> str:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if source in _files() and source not in steps:
                 add(source)
-        steps[step] = text
+        steps[step] = re.sub(r"\{\{(\w+):(\w+)}}", lambda found: _for_site(*found.groups()), text)
 
     add(name)
     clauses = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"
 
 
+def _for_site(site: str, name: str) -> str:
+    logs = rf"\b((?:FROM|JOIN)\s+)({'|'.join(ALL_LOGS)})\b"
+    return "(" + re.sub(logs, rf"\1{site}_\2", sql_definition(name)) + ")"
+
+
 @lru_cache(maxsize=None)
 def _files() -> dict[str, str]:
     paths = Path(__file__).parent.glob("*/sql/*.sql")

@@ -4,7 +4,11 @@ A page's plain value also reflects who reaches it and when. So the first view of
 is compared with first views made in the same situation in visits that never saw the page. The
 situation is described only by what happened before the view, so nothing that the page itself
 causes is controlled away.
-The estimate is causal only as far as these covariates capture why users chose the page.
+
+A simpler design compares whole visits: one with the page, and those without it that land on the
+same type of page and have as many views as it has of other pages.
+
+Either estimate is causal only as far as its covariates capture why users chose the page.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pageworth.operators.sequences import before
 from pageworth.operators.timeline import IS_VIEW, visit_events
 from pageworth.runtime import materialize
 
+# A smaller amount is rounding noise.
+NEGLIGIBLE = 1e-6
+
 # The first six views of a visit are told apart. After them, bands of depth double in width.
 _SITUATION = """named_struct(
     'depth', if(step >= 6, 3 + floor(log2(step + 2.5)), coalesce(step, 0)),
@@ -104,3 +111,74 @@ def matched_uplift(exposed: DataFrame) -> DataFrame:
             "sqrt(noise) / matched AS standard_error",
         )
     )
+
+
+def visit_pages(cohort: Cohort) -> DataFrame:
+    """Per visit, a row for each page with its views, and one without a page for its revenue."""
+    rows = visit_events(cohort).groupBy("visit_id", "user_id", *PAGE)
+    return rows.agg(
+        F.expr(f"count_if({IS_VIEW}) AS own_views"),
+        F.expr("min(event_time) AS event_time"),
+        F.expr("sum(amount) AS amount"),
+    ).drop("user_id")
+
+
+def visit_matched_uplift(pages: DataFrame) -> DataFrame:
+    """Per page of `visit_pages`, what its visits earn beyond their controls, with a standard error.
+
+    The controls in a stratum are all of its visits less those with the page, so their mean follows
+    from two totals and no visit is paired with another. The error adds the spread of the page's own
+    visits to that of the controls' mean; the stratum's variance stands in for one visit's.
+    """
+    pages, stratum = materialize(pages), ["landing_type", "views"]
+    landing = "min(if(own_views > 0, struct(event_time, page_type), NULL))"
+    visits = materialize(
+        pages.groupBy("visit_id").agg(
+            F.expr("sum(own_views) AS views"),
+            F.expr("coalesce(sum(amount), 0D) AS revenue"),
+            F.expr(f"{landing}.page_type AS landing_type"),
+        )
+    )
+    strata = visits.groupBy(*stratum).agg(
+        F.expr("count(*) AS all_n"),
+        F.expr("sum(revenue) AS all_total"),
+        F.expr("coalesce(var_samp(revenue), 0) AS variance"),
+    )
+    roles = "stack(2, true, views - own_views, false, views) AS (compared, views)"
+    cells = (
+        look_up(pages.where("own_views > 0"), visits, ["visit_id"])
+        .selectExpr(*PAGE, "landing_type", "revenue", roles)
+        .groupBy(*PAGE, *stratum)
+        .agg(
+            F.expr("count_if(compared) AS n"),
+            F.expr("sum(if(compared, revenue, 0)) AS total"),
+            F.expr("var_pop(revenue) FILTER (WHERE compared) AS own_variance"),
+            F.expr("count_if(NOT compared) AS seen_n"),
+            F.expr("sum(if(compared, 0, revenue)) AS seen_total"),
+        )
+        .where("n > 0")
+    )
+    estimates = {
+        "observed_value": "observed / matched",
+        "baseline_value": "baseline / matched",
+        "uplift": "(observed - baseline) / matched",
+        "standard_error": "sqrt(noise) / nullif(matched, 1)",
+    }
+    return (
+        look_up(cells, materialize(strata), stratum, "left")
+        .withColumn("others", F.expr("nullif(all_n - seen_n, 0)"))
+        .groupBy(*PAGE)
+        .agg(
+            F.expr("sum(n) AS visits"),
+            F.expr("sum(n) FILTER (WHERE others > 0) AS matched"),
+            F.expr("sum(total) FILTER (WHERE others > 0) AS observed"),
+            F.expr("sum(n * (all_total - seen_total) / others) AS baseline"),
+            F.expr("sum(n * own_variance + variance * (1 + n * (n / others))) AS noise"),
+        )
+        .selectExpr(
+            *PAGE,
+            "visits",
+            "coalesce(matched, 0) AS matched_visits",
+            *(f"if(abs({x}) < {NEGLIGIBLE}, 0D, {x}) AS {name}" for name, x in estimates.items()),
+        )
+    )

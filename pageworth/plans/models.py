@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,18 @@ from pyspark.sql import functions as F
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators import paths, prediction, uplift
 from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.load_profile import LoadProfile
 from pageworth.operators.regression import fit_ridge
 from pageworth.operators.timeline import visit_events
 from pageworth.operators.visits import summarize_visits
-from pageworth.runtime import materialize_result
+from pageworth.runtime import concurrently, materialize_result, union_all
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import read_log, read_logs
 
 # Unless told otherwise, predictions are made for the last week of visits and learn from the rest.
 HELD_OUT_DAYS = 7
+# Stands for the site whose logs have no prefix to their names.
+MAIN_SITE = "main"
 
 
 def markov_page_values(
@@ -112,10 +117,37 @@ def click_fraud_model(
     clicked gets a probability, `score`, beside the log's own verdict, `flagged`.
     """
     first_day = first_scored_day or _start_of_held_out_days(settings)
-    return prediction.score_clicks(read_log(spark, location, "cpc_clicks"), first_day, settings)
+    clicks = read_log(spark, location, "cpc_clicks")
+    loads = LoadProfile(spark, location, settings).loads({"cpc_clicks": clicks})
+    return prediction.score_clicks(clicks, first_day, settings, loads)
 
 
 def causal_page_uplift(
+    spark: SparkSession,
+    location: str,
+    sites: Sequence[str] = (MAIN_SITE, "outlet"),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The revenue that seeing a page adds to a visit, for every page of each of the `sites`.
+
+    A visit's controls never saw the page, landed on the same type of page, and have as many views
+    as it has of other pages. Over the `matched_visits`, which have any, `uplift` is their mean
+    revenue, `observed_value`, less that of their controls, `baseline_value`. All three are null
+    without a matched visit, and `standard_error` needs two.
+    """
+
+    def estimate(site: str) -> DataFrame:
+        prefix = None if site == MAIN_SITE else site
+        logs = read_logs(spark, location, settings=settings, site=prefix)
+        clickstream = Clickstream.from_logs(logs, settings, location=location)
+        estimates = uplift.visit_matched_uplift(clickstream.per_user(uplift.visit_pages))
+        return estimates.select(F.lit(site).alias("site"), "*")
+
+    steps = [partial(estimate, site) for site in dict.fromkeys(sites)]
+    return materialize_result(spark, lambda: union_all(*concurrently(spark, *steps)))
+
+
+def situational_page_uplift(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, site: str | None = None
 ) -> DataFrame:
     """The revenue that a page adds, against visits in the same situation that never saw it.
@@ -125,15 +157,15 @@ def causal_page_uplift(
     causal only as far as these explain who reaches the page.
     """
     logs = read_logs(spark, location, settings=settings, site=site)
-    exposed = Clickstream.from_logs(logs, settings).per_user(uplift.exposures)
+    exposed = Clickstream.from_logs(logs, settings, location=location).per_user(uplift.exposures)
     return materialize_result(spark, lambda: uplift.matched_uplift(exposed))
 
 
 def outlet_page_uplift(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """`causal_page_uplift` for the outlet site, whose logs lie beside those of the main one."""
-    return causal_page_uplift(spark, location, settings, site="outlet")
+    """`situational_page_uplift` for the outlet, whose logs lie beside those of the main site."""
+    return situational_page_uplift(spark, location, settings, site="outlet")
 
 
 def _start_of_held_out_days(settings: Settings) -> date:

@@ -36,7 +36,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def run_definition(location, name: str) -> pa.Table:
     """The result of a SQL definition over the tables in `location`."""
     connection = duckdb.connect()
-    for table in (*ALL_LOGS, *LINE_TABLES):
+    for table in (*ALL_LOGS, *(f"outlet_{log}" for log in ALL_LOGS), *LINE_TABLES):
         path = Path(location) / f"{table}.parquet"
         if path.exists():
             files = path / "**" / "*.parquet" if path.is_dir() else path

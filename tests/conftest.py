@@ -38,7 +38,9 @@ def site(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def messy_site(tmp_path_factory) -> str:
-    return write_logs(tmp_path_factory.mktemp("messy"), messy_logs(seed=7))
+    folder = tmp_path_factory.mktemp("messy")
+    write_logs(folder, messy_logs(seed=8), prefix="outlet_")
+    return write_logs(folder, messy_logs(seed=7))
 
 
 @pytest.fixture

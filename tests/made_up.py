@@ -53,11 +53,11 @@ def visit(visit_id, user, start, duration, **other) -> dict:
     return {**row, "utc_start_time": NOON_EPOCH + start, "day": day_of(start), **other}
 
 
-def write_logs(folder: Path, logs: Rows) -> str:
+def write_logs(folder: Path, logs: Rows, prefix: str = "") -> str:
     """Add one file to each of the four logs in `folder`. It is hidden until it is complete."""
     for log in ALL_LOGS:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in LOG_COLUMNS[log].items()})
-        target = folder / f"{log}.parquet"
+        target = folder / f"{prefix}{log}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(logs.get(log, ())), schema)
         pq.write_table(table, target / "_arriving")

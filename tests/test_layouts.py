@@ -150,7 +150,7 @@ def test_pairs_of_simultaneous_visits_are_made_by_many_tasks(spark, tmp_path, co
         journeys.visit_funnel,
         coverage.view_lag_profile,
         coverage.revenue_reconciliation,
-        models.causal_page_uplift,
+        models.situational_page_uplift,
     ],
     ids=lambda job: job.__name__,
 )

@@ -193,7 +193,7 @@ def test_uplift_finds_a_planted_effect_despite_confounding(spark, tmp_path):
         logs["cpc_clicks"].append(cpc(user, 20, 100 * buyer + 10 * review + rng.uniform(0, 4)))
     logs["page_views"].append(view("user0", 30, "/brands/unmatched"))
 
-    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs)).collect()
+    estimates = models.situational_page_uplift(spark, write_logs(tmp_path, logs)).collect()
     pages = {row.page_id: row for row in estimates}
     assert pages["review"].observed_value - pages["news"].observed_value > 20
     assert pages["review"].uplift == pytest.approx(3, abs=0.2)
@@ -210,7 +210,7 @@ def test_visits_that_saw_a_page_are_not_its_controls(spark, tmp_path):
         logs["visits"].append(visit(number, user, 0, 100))
         logs["page_views"] += [view(user, time, f"/offer/{page}") for time, page in enumerate(path)]
         logs["cpc_clicks"].append(cpc(user, 20, 10 * ("P" in path)))
-    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs))
+    estimates = models.situational_page_uplift(spark, write_logs(tmp_path, logs))
     assert rows_of(estimates.select("page_id", "visits", "matched_visits", "uplift")) == [
         ("C", 60, 0, None),
         ("P", 40, 40, 3.0),
@@ -229,6 +229,33 @@ def test_deep_views_are_compared_only_with_similarly_deep_ones(spark, tmp_path):
             for time in range(length)
         ],
     }
-    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs))
+    estimates = models.situational_page_uplift(spark, write_logs(tmp_path, logs))
     matched = estimates.where("matched_visits > 0 AND page_id LIKE 'crawler%'").collect()
     assert {row.page_id for row in matched} == {f"crawler{time}" for time in range(14)}
+
+
+def test_a_visit_is_matched_by_its_views_of_other_pages(spark, tmp_path):
+    journeys = {"ap": 50, "pap": 70, "a": 10, "b": 30, "p": 900}
+    logs = {"visits": [], "page_views": [], "cpc_clicks": []}
+    for number, (pages, price) in enumerate(journeys.items()):
+        logs["visits"].append(visit(number, pages, 0, 60))
+        logs["page_views"] += [view(pages, at, f"/offer/{page}") for at, page in enumerate(pages)]
+        logs["cpc_clicks"].append(cpc(pages, 0, price))
+    estimates = models.causal_page_uplift(spark, write_logs(tmp_path, logs), ["main"])
+    pages = {row.page_id: row for row in estimates.collect()}
+    assert pages["p"][:8] == pytest.approx(("main", 4, "p", 3, 2, 18.0, 6.0, 12.0))
+    assert pages["b"][3:] == (1, 0, None, None, None, None)
+
+
+def test_both_designs_tell_the_outlets_two_banner_articles_apart(spark, data_dir):
+    def banners(estimates):
+        most_read = estimates.where("page_type = 7").orderBy(F.desc("visits")).take(2)
+        return sorted(most_read, key=lambda row: row.uplift)
+
+    location = str(data_dir / "sf0.1")
+    by_visit = banners(models.causal_page_uplift(spark, location, ["outlet"]))
+    by_situation = banners(models.outlet_page_uplift(spark, location))
+    assert [row.page_id for row in by_visit] == [row.page_id for row in by_situation]
+    for idle, effective in (by_visit, by_situation):
+        assert effective.uplift > max(0.4 * effective.baseline_value, 3 * effective.standard_error)
+        assert abs(idle.uplift) < min(0.2 * idle.baseline_value, 3 * idle.standard_error)
