@@ -5,8 +5,8 @@ fall as others are chosen, and the greedy set covers at least 63% of what the be
 (Nemhauser, Wolsey and Fisher, 1978).
 
 It also means that old gains bound new ones (Minoux, 1978). All pages are ranked only now and then.
-In between, a step scans a far smaller table of the leaders, without a join, and stands if its winner
-beats what any other page could still gain.
+In between, a step scans a far smaller table of the leaders, without a join, and stands if its
+winner beats what any other page could still gain.
 """
 
 from __future__ import annotations

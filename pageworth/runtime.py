@@ -72,7 +72,8 @@ def materialize(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     garbage collection.
     """
     spark = rows.sparkSession
-    with _option(spark, _SHUFFLE_CLEANUP_SETTING, "true") if drop_shuffles else nullcontext():
+    cleanup = session_option(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+    with cleanup if drop_shuffles else nullcontext():
         return _store(rows, _new_folder(spark))
 
 
@@ -158,7 +159,7 @@ def _store(rows: DataFrame, folder: filesystem.TemporaryFolder) -> DataFrame:
 
 
 @contextmanager
-def _option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Set a session option within a block. Of overlapping blocks, only the first restores it."""
     earlier = spark.conf.get(name)
     with ExitStack() as block:

@@ -277,7 +277,7 @@ def test_a_batch_in_every_bucket_reads_no_old_index_days(spark, tmp_path, parts_
         starts = [(at, user, -days * DAY_S) for at, user in enumerate(users) for days in days_back]
         logs = {
             "visits": [visit(start + at, user, start, 60) for at, user, start in starts],
-            "page_views": [view(user, start, f"/offer/{page_of(at)}") for at, user, start in starts],
+            "page_views": [view(user, time, f"/offer/{page_of(at)}") for at, user, time in starts],
         }
         delivery = read_logs(spark, write_logs(tmp_path / str(step), logs))
         parts_read.clear()
