@@ -1,7 +1,9 @@
 """Finding benchmark items in training documents, with built-in Spark functions only.
 
 Windows as long as an item get a SimHash fingerprint, a multi-index search pairs them with every
-item whose fingerprint is near, and the exact weighted similarity decides.
+item of that length whose fingerprint is near, and the exact weighted similarity of their shingles
+decides. A fingerprint is made of single words, and only of those that the benchmark has. An edit
+then moves it so little that a small radius suffices, which keeps the index selective.
 
 There is a window for each word of the corpus and each length of item, and nearly all of them share
 nothing with the benchmark. So windows are fingerprinted only if they hold enough of its shingles to
@@ -25,6 +27,13 @@ from pageworth.runtime import materialize, materialize_result
 _SLACK = 1e-9
 # The benchmark's Bloom filter has at most this many 64-bit words, so it can always be broadcast.
 _FILTER_WORDS = 2**20
+# The Unicode blocks of scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer,
+# the Japanese syllables and the Chinese characters.
+_UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\x{20000}-\x{323AF}"
+)
+_WORD = rf"[A-Z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 
 
 @dataclass(frozen=True)
@@ -32,16 +41,21 @@ class Matching:
     """What counts as a leak.
 
     Attributes:
-        width: the words in a shingle. Words are runs of letters and digits, in either case.
+        width: the words in a shingle; a shorter item is one shingle. Words are runs of letters and
+            digits, in either case, and single characters in scripts without spaces.
         similarity: the least weighted Jaccard similarity of a window's and an item's shingle sets.
             A shingle weighs less the more items have it, so that a shared preamble counts little.
+            By default an item of 14 words still matches with any one of them changed.
         radius: the most of their 64 fingerprint bits that may differ. Copies differ in none, and
-            sets with a similarity of 0.8 in about ten.
+            texts with one word in twenty changed in about five.
+        evidence: the fewest shingles that they share, unless the window has all of the item's. It
+            keeps a short question apart from another that merely starts alike.
     """
 
-    width: int = 5
-    similarity: float = 0.8
-    radius: int = 17
+    width: int = 3
+    similarity: float = 0.6
+    radius: int = 11
+    evidence: int = 8
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.similarity <= 1:
@@ -56,10 +70,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     windows the first is given. A document that is shorter than an item is compared whole, and a
     longer one at every word, whatever its length.
 
-    A null text, or one with fewer words than a shingle, matches nothing on either side. Items
-    without an id are left out, repeated items count once, and several texts under one id are
-    versions of that item. Documents' missing and repeated ids are treated as `Corpus` says. Other
-    columns are ignored, and an empty table on either side gives no rows.
+    Every exact quote is found, even of a single word. A text that is null or has no word matches
+    nothing, on either side. Items without an id are left out, repeated items count once, and
+    several texts under one id are versions of that item. Documents' missing and repeated ids are
+    treated as `Corpus` says. Other columns are ignored, and an empty table gives no rows.
     """
     return _stored_leaks(Corpus(docs), items, matching)
 
@@ -74,24 +88,28 @@ def drop_contaminated(
 
 
 class _Benchmark:
-    """The stored tables that describe the items. A `size` is a length in shingles."""
+    """The stored tables that describe the items. A `length` is a number of words.
+
+    Attributes:
+        widths: the numbers of words that the items' shingles have.
+    """
 
     def __init__(self, items: DataFrame, width: int) -> None:
         versions = materialize(
             items.where("item_id IS NOT NULL")
-            .select("item_id", _shingles(width).alias("shingles"))
+            .select("item_id", _words().alias("words"))
             .distinct()
-            .withColumns({"version": F.xxhash64("shingles"), "size": F.size("shingles")})
-        ).where("size > 0")
-        self._count = versions.count()
-        keys = ["item_id", "version", "size"]
-        postings = versions.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle"))
+            .withColumns({"version": F.xxhash64("words"), "length": F.size("words")})
+        ).where("length > 0")
+        widths = F.collect_set(F.least("length", F.lit(width)))
+        self._count, self.widths = versions.agg(F.count("*"), F.sort_array(widths)).first()
+        postings = _postings(versions, width)
         weight = self._weight(F.count("*")).alias("weight")
-        self._weights = materialize(postings.groupBy("shingle").agg(weight))
-        self.items = materialize(self.fingerprints(postings, keys))
+        self._weights = materialize(postings.groupBy("feature").agg(weight))
+        self.items = materialize(self.fingerprints(postings))
         self.shares = materialize(
-            self.items.select("size", "total", F.inline("weights"))
-            .groupBy("shingle", "size")
+            self.items.select("length", "total", F.inline("weights"))
+            .groupBy("shingle", "length")
             .agg(F.max(F.col("weight") / F.col("total")).alias("share"))
         )
 
@@ -99,21 +117,24 @@ class _Benchmark:
         """Drop most rows whose `shingle` no item has, without a shuffle, and keep all others."""
         word = f"shingle & {_FILTER_WORDS - 1}"
         bits = " | ".join(f"(1L << int((shingle >> {shift}) & 63))" for shift in (40, 46, 52))
-        words = self._weights.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) bits"))
+        words = self.shares.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) bits"))
         passes = F.expr(f"({word}) = word AND ({bits}) & ~bits = 0")
         return shingles.join(F.broadcast(words), passes).drop("word", "bits")
 
-    def fingerprints(self, postings: DataFrame, keys: list[str]) -> DataFrame:
-        """Per set of distinct shingles: `fingerprint`, `total` weight and known `weights`."""
-        weighted = look_up(postings, self._weights, ["shingle"], "left")
-        known = F.when(F.col("weight").isNotNull(), F.struct("shingle", "weight"))
+    def fingerprints(self, postings: DataFrame) -> DataFrame:
+        """Per passage: its `fingerprint`, and its shingles' `total` weight and known `weights`."""
+        weighted = look_up(postings, self._weights, ["feature"], "left")
+        of_shingle = F.when(~F.col("is_word"), F.coalesce("weight", self._weight(F.lit(1))))
+        known = "if(is_word OR weight IS NULL, NULL, struct(feature AS shingle, weight))"
+        # Tied votes would make fingerprints alike, so equal weights are moved slightly apart.
+        vote = "coalesce(if(is_word, weight + pmod(xxhash64(feature), 64), 0), 0)"
         return (
-            weighted.withColumn("vote", F.coalesce("weight", self._weight(F.lit(1))))
-            .groupBy(*keys)
+            weighted.withColumn("vote", F.expr(vote))
+            .groupBy(postings.drop("feature", "is_word").columns)
             .agg(
-                simhash("shingle", "vote").alias("fingerprint"),
-                F.sum("vote").alias("total"),
-                F.collect_list(known).alias("weights"),
+                simhash("feature", "vote").alias("fingerprint"),
+                F.sum(of_shingle).alias("total"),
+                F.expr(f"collect_list({known}) AS weights"),
             )
         )
 
@@ -126,72 +147,76 @@ def _stored_leaks(corpus: Corpus, items: DataFrame, matching: Matching) -> DataF
     def leaks() -> DataFrame:
         benchmark = _Benchmark(items, matching.width)
         windows = materialize(_window_fingerprints(corpus.texts, benchmark, matching))
-        stored = benchmark.items.selectExpr("item_id", "version", "size item_size", "fingerprint")
-        candidates = within_radius(windows, stored, matching.radius).where("size = item_size")
-        return _best_matches(candidates, benchmark, matching)
+        return _best_matches(_candidates(windows, benchmark, matching), benchmark, matching)
 
     return materialize_result(items.sparkSession, leaks)
 
 
 def _window_fingerprints(texts: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     suspects = materialize(_possible_windows(texts, benchmark, matching))
-    postings = (
+    own_words = "explode(array(slice(words, first_word + 1, length))) AS words"
+    windows = (
         texts.join(broadcast_if_small(suspects), "doc_id")
-        .select("doc_id", "windows", _shingles(matching.width).alias("shingles"))
-        .select("doc_id", "shingles", F.inline("windows"))
-        .selectExpr(
-            "doc_id",
-            "first_word",
-            "size",
-            f"least(size, size(shingles)) + {matching.width - 1:d} AS n_words",
-            "explode(array_distinct(slice(shingles, first_word + 1, size))) AS shingle",
-        )
+        .select("doc_id", "windows", _words().alias("words"))
+        .select("doc_id", "words", F.inline("windows"))
+        .selectExpr("doc_id", "first_word", "length", own_words)
+        .withColumn("n_words", F.size("words"))
     )
-    return benchmark.fingerprints(postings, ["doc_id", "first_word", "size", "n_words"])
+    return benchmark.fingerprints(_postings(windows, matching.width))
 
 
 def _possible_windows(texts: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
-    """Per document, the `windows` whose shingles could make up enough of an item's weight."""
-    found = F.col("words")
-    length = F.size(found) - (matching.width - 1)
+    """Per document, the `windows` whose shingles could make up enough of an item's weight.
+
+    A window lies within two neighbouring stretches of its length, so lone shingles are set aside by
+    their stretches before any is repeated for the windows that hold it.
+    """
+    found, at, widths = F.col("words"), F.col("at"), benchmark.widths or [matching.width]
+    hashes = [_shingle(found, at, width, F.lit(width)) for width in widths]
+    shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array_distinct(F.array(*hashes)))
     shingles = (
         texts.select("doc_id", _words().alias("words"))
-        .select("doc_id", "words", F.explode(indices(length)).alias("at"))
-        .select(
-            "doc_id",
-            "at",
-            length.alias("length"),
-            _shingle(found, F.col("at"), matching.width).alias("shingle"),
-        )
+        .select("doc_id", "words", F.explode(indices(F.size(found) - widths[0] + 1)).alias("at"))
+        .select("doc_id", "at", F.size(found).alias("n_words"), shingle.alias("shingle"))
     )
     enough = F.col("reach") >= matching.similarity - _SLACK
-    covering = "sequence(greatest(0, at - size + 1), greatest(0, least(at, length - size)))"
+    nearby = Window.partitionBy("doc_id", "length").orderBy(F.expr("at DIV length"))
+    earliest = f"greatest(0, at - greatest(length - {matching.width:d}, 0))"
+    covering = f"sequence({earliest}, greatest(0, least(at, n_words - length)))"
     return (
         look_up(benchmark.screened(shingles), benchmark.shares, ["shingle"])
         .repartition("doc_id")
-        .withColumn("reach", F.sum("share").over(Window.partitionBy("doc_id", "size")))
+        .withColumn("reach", F.sum("share").over(nearby.rangeBetween(-1, 1)))
         .where(enough)
         .withColumn("first_word", F.explode(F.expr(covering)))
-        .groupBy("doc_id", "size", "first_word")
+        .groupBy("doc_id", "length", "first_word")
         .agg(F.sum("share").alias("reach"))
         .where(enough)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first_word", "size")).alias("windows"))
+        .agg(F.collect_list(F.struct("first_word", "length")).alias("windows"))
     )
 
 
+def _candidates(windows: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
+    """Each window with every item within the radius. Copies of a window are looked up once."""
+    probes = windows.selectExpr("length", "fingerprint", "fingerprint AS probe").distinct()
+    stored = benchmark.items.select("item_id", "version", "length", "fingerprint")
+    near = materialize(within_radius(materialize(probes), stored, matching.radius, ["length"]))
+    return look_up(windows.withColumnRenamed("fingerprint", "probe"), near, ["length", "probe"])
+
+
 def _best_matches(candidates: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     items = benchmark.items.selectExpr(
         "item_id", "version", "total AS item_total", "map_from_entries(weights) AS item_weights"
     )
-    shared = F.expr(
-        "aggregate(array_intersect(weights.shingle, map_keys(item_weights)), 0L, "
-        "(so_far, shingle) -> so_far + item_weights[shingle])"
-    )
+    shared = F.expr("aggregate(shared, 0L, (so_far, shingle) -> so_far + item_weights[shingle])")
     similarity = bind(shared, lambda both: both / (F.col("total") + F.col("item_total") - both))
     described = ["first_word", "n_words", "distance", "similarity"]
+    in_both = "explode(array(array_intersect(weights.shingle, map_keys(item_weights))))"
     return (
         look_up(candidates, items, ["item_id", "version"])
+        .withColumn("shared", F.expr(in_both))
+        .where(f"size(shared) >= least(size(item_weights), {matching.evidence:d})")
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= matching.similarity)
         .groupBy("doc_id", "item_id")
@@ -202,16 +227,24 @@ def _best_matches(candidates: DataFrame, benchmark: _Benchmark, matching: Matchi
 
 def _words() -> Column:
     """Upper case rather than lower, because only that gives "ß" and "SS" one spelling."""
-    return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
+    return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(_WORD), 0)
 
-def _shingle(found: Column, at: Column, width: int) -> Column:
-    return F.xxhash64(*(found[at + word] for word in range(width)))
 
+def _shingle(found: Column, at: Column, width: int, length: Column) -> Column:
+    """The hash of `width` words from `at` on, or of only `length`. It skips the nulls beyond."""
+    return F.xxhash64(*(F.when(length > word, F.get(found, at + word)) for word in range(width)))
 
-def _shingles(width: int) -> Column:
-    def hashes(found: Column) -> Column:
-        starts = indices(F.size(found) - (width - 1))
-        return F.transform(starts, lambda at: _shingle(found, at, width))
 
-    return bind(_words(), hashes)
+def _postings(passages: DataFrame, width: int) -> DataFrame:
+    """Replace `words` by a row for each distinct `feature`: a shingle, or one that `is_word`."""
+    found, length = F.col("words"), F.col("length")
+    starts = indices(F.size(found) - F.least(length, F.lit(width)) + 1)
+    features = F.create_map(
+        F.lit(False),
+        F.transform(starts, lambda at: _shingle(found, at, width, length)),
+        F.lit(True),
+        F.transform(found, lambda word: F.xxhash64(F.lit(0), word)),
+    )
+    others = passages.drop("words").columns
+    kinds = passages.select(*others, F.explode(features).alias("is_word", "features"))
+    return kinds.select(*others, "is_word", F.expr("explode(array_distinct(features)) AS feature"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,41 +26,58 @@ def simhash(feature: str, weight: str) -> Column:
     return F.expr(f"aggregate(array({', '.join(votes)}), 0L, (bits, bit) -> bits | bit)")
 
 
-def within_radius(probes: DataFrame, stored: DataFrame, radius: int) -> DataFrame:
-    """Every pair of rows whose columns `fingerprint` differ in at most `radius` bits, once.
+def within_radius(
+    probes: DataFrame, stored: DataFrame, radius: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Every pair of rows with equal `keys` whose `fingerprint` differs in at most `radius` bits.
+
+    Returns each pair once, with the other columns of both sides and their `distance`.
+    """
+    return sharing_a_block(probes, stored, radius, keys).where(F.col("distance") <= radius)
+
+
+def sharing_a_block(
+    probes: DataFrame, stored: DataFrame, radius: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs that the index brings together, among which are all within the radius.
 
     Multi-index hashing (Norouzi, Punjani and Fleet, 2012): of m blocks of bits, some block of such
-    a pair differs in at most radius // m. `stored` is indexed under every such variant of each
-    block, so one equi-join finds all pairs. Returns the other columns of both sides and `distance`.
+    a pair differs in at most radius // m. The side with fewer rows is indexed under every such
+    variant of each block, so one equi-join finds all pairs. Up to radius 11 a block has 16 bits or
+    more, and under 1% of unrelated pairs meet; each three bits beyond multiply that by about five.
     """
     if not 0 <= radius <= BITS:
         raise ValueError(f"the radius must be between 0 and {BITS}")
     count = radius // (_MAX_FLIPS + 1) + 1
     flips = radius // count
     blocks = [range(*ends) for ends in pairwise(BITS * at // count for at in range(count + 1))]
-    masks = _longs([_mask(block) for block in blocks])
+    masks = [_mask(block) for block in blocks]
     variants = ", ".join(
         _longs([_mask(bits) for n in range(flips + 1) for bits in combinations(block, n)])
         for block in blocks
     )
 
     def by_block(rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr("*", f"posexplode({masks}) AS (block, bits)")
+        rows = rows.selectExpr("*", f"posexplode({_longs(masks)}) AS (block, bits)")
         return rows.withColumn("bits", F.expr("bits & fingerprint"))
 
+    fewer, more = sorted([stored, probes], key=lambda rows: rows.count())
     index = (
-        by_block(stored)
+        by_block(fewer)
         .withColumn("flipped", F.expr(f"explode(array({variants})[block])"))
         .withColumn("bits", F.expr("bits ^ flipped"))
         .withColumnRenamed("fingerprint", "indexed")
         .drop("flipped")
     )
-    near = f"transform({masks}, mask -> bit_count((fingerprint ^ indexed) & mask) <= {flips})"
+    first_near = " ".join(
+        f"WHEN bit_count((fingerprint ^ indexed) & {mask}L) <= {flips} THEN {block}"
+        for block, mask in enumerate(masks)
+    )
+    others = dict.fromkeys(probes.drop("fingerprint").columns + stored.drop("fingerprint").columns)
     return (
-        look_up(by_block(probes), materialize(index), ["block", "bits"])
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)"))
-        .where(f"distance <= {radius:d} AND array_position({near}, true) = block + 1")
-        .drop("block", "bits", "fingerprint", "indexed")
+        look_up(by_block(more), materialize(index), [*keys, "block", "bits"])
+        .where(f"block = CASE {first_near} END")
+        .select(*others, F.expr("bit_count(fingerprint ^ indexed) AS distance"))
     )
 
 

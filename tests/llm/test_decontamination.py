@@ -3,14 +3,17 @@
 import math
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from pageworth.llm import queries
 from pageworth.llm.corpus import read_table
 from pageworth.llm.decontamination import Matching, drop_contaminated, find_leaks
-from pageworth.llm.simhash import within_radius
+from pageworth.llm.simhash import sharing_a_block, within_radius
 from pageworth.sources.literals import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, document_rows, documents, prose, with_extras
@@ -86,9 +89,35 @@ def test_case_punctuation_ties_odd_texts_and_the_end_of_a_long_text(spark):
     assert rows_of(leaks_in(spark, texts, [item, None, "", "one"])) == [
         (0, 0, 0, 7, 0, 1.0),
         (1, 0, 100_000, 7, 0, 1.0),
+        (6, 3, 0, 1, 0, 1.0),
     ]
 
 
+def test_short_and_unspaced_items_are_found_and_their_lookalikes_are_not(spark):
+    chinese = "下列哪一个城市是中华人民共和国的首都并且有最多的大学"
+    items = ["Ishmael", "Herman Melville", "call me maybe", "who wrote moby dick", chinese]
+    items += ["ใครเขียน", "what is the capital of France"]
+    quotes = [f"Well: {item}" for item in items[:3]]
+    quotes += [items[3], f"请问{chinese}呢", "ถามว่าใครเขียนนะ", f"{items[6]}, then?"]
+    others = ["Melville, Herman", "call me", "who wrote moby", "what is the capital of Spain"]
+    found = leaks_in(spark, [*quotes, chinese.replace("首", "古"), *others, chinese[:9]], items)
+    assert rows_of(found.select("doc_id", "item_id")) == [*((at, at) for at in range(7)), (7, 4)]
+
+
+def test_items_with_one_word_changed_are_found_and_clean_documents_stay(spark, data_dir, site):
+    items = [row.text for row in read_table(spark, data_dir / "sf0.1", "benchmark").collect()]
+    clean = [row.text for row in read_table(spark, site, "documents").collect()]
+    # Read backwards, a document has the words of the benchmark and none of its passages.
+    clean = [" ".join(reversed(text.split())) for text in clean]
+    texts = []
+    for number, found in enumerate(map(str.split, items)):
+        found[len(found) // 2] = clean[number].split()[0] + "x" * (number % 2)
+        texts.append(" ".join([clean[number], *found, clean[-number]]))
+    found = leaks_in(spark, texts + clean, items).collect()
+    assert all(row.doc_id == row.item_id for row in found)
+    assert len(found) >= 0.95 * len(items)
+
+
 def test_missing_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     first, second, third = (" ".join(prose(seed, 9)) for seed in range(3))
     rows = [(None, first), (1, first), (1, first), (2, second), (3, third), (3, third), (4, None)]
@@ -123,6 +152,24 @@ def test_every_fingerprint_within_the_radius_is_found_once(spark, radius):
     )
 
 
+def test_under_a_hundredth_of_unrelated_pairs_meet_among_fifty_thousand_items(spark):
+    items = spark.range(50_000).selectExpr("id AS item", "xxhash64(id) AS fingerprint")
+    windows = spark.range(200).selectExpr("id AS window", "xxhash64(id, 1) AS fingerprint")
+    assert sharing_a_block(windows, items, Matching().radius).count() < 0.01 * 200 * 50_000
+
+
+def test_the_search_works_as_the_first_plan_of_a_session(tmp_path):
+    script = f"""
+from pageworth.llm.simhash import within_radius
+from pageworth.session import build_session
+from pageworth.sources.literals import literal_rows
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+sides = [literal_rows(spark, [(1, 5)], name + " int, fingerprint long") for name in "ab"]
+assert within_radius(*sides, 17).collect() == [(1, 1, 0)]
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True)
+
+
 def test_the_query_finds_every_quoted_item_without_python(spark, site, stored_tables):
     def normal(name):
         rows = read_table(spark, site, name).collect()
