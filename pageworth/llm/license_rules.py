@@ -1,7 +1,10 @@
 """What the licence scan knows: legal keywords, known sentences and the rules built from them.
 
 Sentence patterns are searched in normalised sentences, which hold only lower-case words and
-numbers with single spaces between them: "Licence, v2.0" reads "license v2 0".
+numbers with single spaces between them: "Licence, v2.0" reads "license v2 0". A sentence that says
+several things is first restated as simple ones, with `CLAUSE_END` between them.
+
+Where a text can be read in two ways, the tables choose the one that allows less.
 """
 
 from __future__ import annotations
@@ -13,9 +16,16 @@ CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_dom
 
 # A sentence is looked at only if it holds one of these word stems.
 KEYWORDS = (
-    "acknowledg commons copyright domain endorse governed liab licen permission redistribut reserv "
-    "réservés subject under vorbehalten warrant"
-).split()
+    "acknowledg,cc by,cc-by,cc0,commercial,commons,copyright,covered,domain,endorse,governed,liab,"
+    "licen,permission,redistribut,reserv,réservés,subject,under,vorbehalten,warrant"
+).split(",")
+
+CLAUSE_END = "|"
+
+
+class Rewrite(NamedTuple):
+    pattern: str
+    replacement: str
 
 
 class Sentence(NamedTuple):
@@ -31,17 +41,37 @@ class Rule(NamedTuple):
     sequence: str
 
 
+# The words that grant a licence, and those that may stand between them and its name.
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
-    r"|subject to|governed by|spdx license identifier|^license) "
-    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    r"(?:(?:(?:re)?licensed|released|(?:re)?distributed|available|published|provided|offered|shared"
+    r"|used|modify it|but) under|subject to|governed by|covered by)"
+)
+_LEAD = (
+    r"(?: either| both)?(?: the terms(?: and conditions)?| version \d(?: \d)?)?(?: of)?"
+    r"(?: either| both)?(?: the| an?)?"
+)
+# What may stand between two names, and between a name and its version number.
+_ALSO = (
+    r"(?: (?:licenses?|international|unported|and|or|as well as|at your option|also|alternatively"
+    r"|under)){0,6}"
+)
+_VERSION = (
+    r"(?: (?:software|public|license|as published by the free software foundation|inc|either|gnu"
+    r"|[al]?gpl|mpl|epl)){0,6}(?: version | v |v| v| )?"
 )
-_VERSION = r" (?:[a-z]+ ){0,12}?(?:version |v ?)?"
-_LATER = r"\b.{0,60}\blater\b"
-_GPL = rf"{_GRANT}(?:gnu )?(?:general public license|gpl)(?:{_VERSION}|v)"
-_LGPL = rf"{_GRANT}(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?:{_VERSION}|v)"
-_AGPL = rf"{_GRANT}(?:gnu )?(?:affero general public license|agpl)(?:{_VERSION}|v)"
-_CC_BY = rf"{_GRANT}(?:cc by|creative commons (?:cc by|attribution))"
+_LATER = r"(?: 0)?(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?"
+_ONLY = r"(?: 0)?(?: only)?"
+_CC_BY = r"(?:cc by|creative commons (?:cc by|attribution))"
+
+# The GNU licences, with their names and versions.
+_GNU = {
+    "AGPL": ("affero (?:general public license|gpl)|agpl", {"3.0": "3"}),
+    "LGPL": (
+        "(?:lesser|library) (?:general public license|gpl)|lgpl",
+        {"3.0": "3", "2.1": "2 1", "2.0": "2"},
+    ),
+    "GPL": ("general public license|gpl", {"3.0": "3", "2.0": "2", "1.0": "1"}),
+}
 
 # The conditions of Creative Commons licences, as abbreviated and as written out.
 _CC_TERMS = {"NC": "nc|non ?commercial", "ND": "nd|no ?deriv[a-z]*", "SA": "sa|share ?alike"}
@@ -55,21 +85,19 @@ _CC_KINDS = {
 }
 _CC_VERSIONS = {"-4.0": " 4 0", "-3.0": " 3 0", "-2.5": " 2 5", "-2.0": " 2 0", "": ""}
 
-# Licences that one sentence grants by name: its SPDX name, its category and that sentence.
+# Licences that one sentence grants by name: its SPDX name, its category and how it is written. A
+# longer name comes before one that it starts with.
 _NAMED = (
-    ("AGPL-3.0-or-later", "copyleft", f"{_AGPL}3{_LATER}"),
-    ("AGPL-3.0", "copyleft", f"{_AGPL}3"),
-    ("LGPL-3.0-or-later", "copyleft", f"{_LGPL}3{_LATER}"),
-    ("LGPL-3.0", "copyleft", f"{_LGPL}3"),
-    ("LGPL-2.1-or-later", "copyleft", f"{_LGPL}2 1{_LATER}"),
-    ("LGPL-2.1", "copyleft", f"{_LGPL}2 1"),
-    ("GPL-3.0-or-later", "copyleft", f"{_GPL}3{_LATER}"),
-    ("GPL-3.0", "copyleft", f"{_GPL}3"),
-    ("GPL-2.0-or-later", "copyleft", f"{_GPL}2{_LATER}"),
-    ("GPL-2.0", "copyleft", f"{_GPL}2"),
-    ("GPL", "copyleft", f"{_GRANT}(?:gnu )?(?:general public license|gpl)"),
-    ("MPL-2.0", "copyleft", f"{_GRANT}(?:mozilla public license|mpl){_VERSION}2"),
-    ("EPL-2.0", "copyleft", f"{_GRANT}(?:eclipse public license|epl){_VERSION}2"),
+    ("Proprietary", "proprietary", "proprietary|commercial license"),
+    *(
+        (f"{name}-{version}{suffix}", "copyleft", f"(?:gnu )?(?:{written}){_VERSION}{number}{end}")
+        for name, (written, versions) in _GNU.items()
+        for version, number in versions.items()
+        for suffix, end in (("-or-later", _LATER), ("", _ONLY))
+    ),
+    *((name, "copyleft", f"(?:gnu )?(?:{written})") for name, (written, _) in _GNU.items()),
+    ("MPL-2.0", "copyleft", f"(?:mozilla public license|mpl){_VERSION}2(?: 0)?"),
+    ("EPL-2.0", "copyleft", f"(?:eclipse public license|epl){_VERSION}2(?: 0)?"),
     *(
         (
             "-".join(["CC-BY", *terms]) + suffix,
@@ -79,19 +107,77 @@ _NAMED = (
         for terms, category in _CC_KINDS.items()
         for suffix, version in _CC_VERSIONS.items()
     ),
-    ("Apache-2.0", "permissive", f"{_GRANT}apache{_VERSION}2"),
-    ("BSD-3-Clause", "permissive", f"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd)"),
-    ("BSD-2-Clause", "permissive", f"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    ("MIT", "permissive", f"{_GRANT}mit"),
-    ("ISC", "permissive", f"{_GRANT}isc"),
-    ("CC0-1.0", "public_domain", f"{_GRANT}(?:creative commons (?:zero|cc0)|cc0)"),
-    ("Unlicense", "public_domain", f"{_GRANT}unlicense"),
+    ("Apache-2.0", "permissive", f"apache{_VERSION}2(?: 0)?"),
+    ("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|new bsd"),
+    ("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
+    ("MIT-0", "permissive", "mit 0|mit no attribution"),
+    ("MIT", "permissive", "mit"),
+    ("ISC", "permissive", "isc"),
+    ("CC0-1.0", "public_domain", "(?:creative commons (?:zero|cc0)|cc0)(?: 1 0)?"),
+    ("Unlicense", "public_domain", "unlicense"),
+)
+_ANY_NAME = "|".join(written for _, _, written in _NAMED)
+_STRICT_NAME = "|".join(written for _, category, written in _NAMED if category in CATEGORIES[:3])
+# The start of a name that states a licence by itself, as in a picture's credit.
+_CREDIT = r"cc by (?:nc|nd|sa|\d \d)\b|cc0 1 0"
+# What looks like the name of a licence, listed or not.
+_SOME_NAME = (
+    r"(?:\S+ ){0,5}?(?!(?:the|this|that|these|an?|of) )\S+ licenses?|\S+pl|bsd|cddl|eula|gfdl|odbl"
 )
 
-# A sentence gets the identifier of the first pattern that it holds.
+# The words of a grant after a negation in the same clause, and the words that end that clause.
+_NEGATION = (
+    r"(?:not|never|cannot|nor|no longer|formerly|previously)"
+    r"(?: (?!(?:and|but|is|are|it|only|so|unless|except|which) )\S+){0,5}?"
+    r"|(?:no (?:part|portion)s?|none|nothing|neither)(?: (?!(?:but|unless|except) )\S+){0,10}?|no"
+)
+_DENIABLE = rf"{_GRANT}|under|public domain|free and unencumbered|permission is hereby|{_CREDIT}"
+_TURN = r" (?:but|except|unless|instead|however|and is|it is|all rights)(?!\S)|$"
+
+# Applied to a whole text in lower case: each operand of an SPDX tag becomes a tag and a sentence of
+# its own, and a field "License:" becomes a grant. An exception to a licence only adds rights.
+TAGS = (
+    Rewrite(
+        r"(?:spdx-licen[cs]e-identifier:|\G(?!\A)[ \t)]+(?:and|or|with)\b)[ \t(\"']*([\w.+-]+)"
+        r"(?: with [\w.-]*(?:exception|note)[\w.-]*)?",
+        "\n\nspdx license identifier $1\n\n",
+    ),
+    Rewrite(r"(?<![a-z] ?)licen[cs]es?\"? ?:(?=[ \t]*\S)", " licensed under "),
+)
+
+# Applied to a sentence, to normalise it.
+SPELLINGS = (
+    Rewrite("licenc", "licens"),
+    Rewrite("n['’]t", " not"),
+    Rewrite(r"(?<=\d)\+", " or later "),
+    Rewrite(r"[^\p{L}\p{N}]+", " "),
+)
+
+# Applied to a normalised sentence: what it denies is struck out, and each licence that it grants is
+# restated alone. A strict licence counts wherever something is said to be under it.
+CLAUSES = (
+    Rewrite(
+        rf"(?<!\S)(?:{_NEGATION}) (?:{_DENIABLE})(?!\S).*?(?={_TURN})",
+        f" {CLAUSE_END} license denied {CLAUSE_END}",
+    ),
+    Rewrite(
+        rf"(?:(?<!\S)(?:{_GRANT}|^license){_LEAD} |\G(?!\A){_ALSO}{_LEAD} "
+        rf"|(?<!\S)(?:under{_LEAD} (?={_STRICT_NAME})|(?={_CREDIT})))({_ANY_NAME})(?!\S)",
+        f"{CLAUSE_END} license $1 {CLAUSE_END}",
+    ),
+)
+
+# A simple sentence gets the identifier of the first pattern that it holds.
 SENTENCES = (
-    Sentence("denial", "(?:not|never|no longer) (?:licensed|released|distributed|available) under"),
-    *(Sentence(f"grant:{name}", pattern) for name, _, pattern in _NAMED),
+    Sentence("denial", "^license denied$"),
+    *(
+        Sentence(f"grant:{name}", f"^(?:license|spdx license identifier) (?:{written})$")
+        for name, _, written in _NAMED
+    ),
+    Sentence(
+        "non_commercial",
+        "non ?commercial (?:use|purposes) only|not for commercial use|commons clause",
+    ),
     Sentence("mit:grant", "permission is hereby granted free of charge to any person obtaining"),
     Sentence("mit:notice", "this permission notice shall be included in all copies"),
     Sentence("isc:grant", "permission to use copy modify and (?:or )?distribute this software for"),
@@ -107,14 +193,18 @@ SENTENCES = (
     Sentence("see_license", "see the .{0,40}license for (?:more details|the specific language)"),
     Sentence("no_warranty", "without (?:any )?warrant(?:y|ies)|warranties .{0,200}are disclaimed"),
     Sentence("no_liability", "in no event shall .{0,120}be liable"),
-    Sentence("dedication", "(?:dedicated to|released (?:in)?to|placed in) the public domain"),
+    Sentence("dedication", "(?:dedicated|released|placed) (?:in|into|to) the public domain"),
     Sentence(
         "rights_reserved",
         "all rights reserved|alle rechte vorbehalten|tous droits réservés"
         "|todos los derechos reservados",
     ),
+    Sentence(
+        "unknown",
+        "licensed under|spdx license identifier|redistributions?"
+        rf"|(?:{_GRANT}|^(?:license )?(?:and|or)){_LEAD} (?:{_SOME_NAME})",
+    ),
     Sentence("copyright", r"copyright (?:c )?\d{4}"),
-    Sentence("unknown", "licensed under|spdx license identifier|redistributions?"),
 )
 
 # In order: a rule uses up the sentences that it matches, so longer forms come before their parts.
@@ -137,5 +227,6 @@ RULES = (
     *(Rule(name, category, f"rights_reserved? grant:{name}") for name, category, _ in _NAMED),
     Rule("Public-Domain", "public_domain", "dedication"),
     Rule("All-Rights-Reserved", "proprietary", "rights_reserved"),
+    Rule("Non-Commercial", "restricted", "non_commercial"),
     Rule("Unknown", "restricted", "unknown"),
 )

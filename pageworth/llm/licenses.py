@@ -16,11 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth.llm.columns import bind, text_or_empty, with_fields
-from pageworth.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule, Sentence
-
-# A sentence ends at punctuation before white space, at an empty line or comment line, and before an
-# SPDX tag. Other line breaks are only wrapping, and "v." is an abbreviation.
-_SENTENCE_END = r"""[.!?:](?<!\bv\.|identifier:|licen[cs]e:)["')]*\s|\n[ \t\r#*/]*\n|(?=spdx-)"""
+from pageworth.llm.license_rules import (
+    CATEGORIES,
+    CLAUSE_END,
+    CLAUSES,
+    KEYWORDS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    TAGS,
+    Rewrite,
+    Rule,
+    Sentence,
+)
+
+# A sentence ends at punctuation before white space, and at an empty line or comment line. Other
+# line breaks are only wrapping, and "v." is an abbreviation.
+_SENTENCE_END = r"""[.!?:](?<!\bv\.|licen[cs]e:|under:)["')]*\s|\n[ \t\r#*/]*\n"""
 # Stands for a sentence that is not about licensing, and so interrupts a sequence.
 _OTHER = "-"
 
@@ -33,8 +45,9 @@ def with_licenses(
 ) -> DataFrame:
     """Scan each whole `text` for licence statements, in one pass without a shuffle.
 
-    Case, punctuation, comment markers and line wrapping don't matter. Adds these columns, replacing
-    any of the same names:
+    Case, punctuation, comment markers and line wrapping don't matter. Every licence of a compound
+    notice counts, also where it offers a choice, and none that is denied. The grant of an unlisted
+    licence is `Unknown`, which is restricted. Adds these columns, replacing any of the same names:
         license_sentences: the identifiers of the known sentences, in order.
         licenses: the distinct licences found, in order of appearance.
         license, license_category: the most restrictive of them; on a tie, by the order of `rules`.
@@ -66,7 +79,7 @@ def with_licenses(
 
 
 def _identifiers(sentences: Sequence[Sentence], keywords: Sequence[str]) -> Column:
-    """One identifier per sentence. List markers, which have no two letters in a row, get none."""
+    """Each sentence's identifiers. List markers, which have no two letters in a row, get none."""
 
     def is_legal(text: Column) -> Column:
         return reduce(or_, (text.contains(keyword) for keyword in keywords))
@@ -76,21 +89,29 @@ def _identifiers(sentences: Sequence[Sentence], keywords: Sequence[str]) -> Colu
             F.when(normal.rlike(rf"(?<!\S)(?:{known.pattern})(?!\S)"), known.identifier)
             for known in sentences
         )
-        return F.coalesce(*tests, F.lit(_OTHER))
+        return F.coalesce(*tests)
 
     def identify(sentence: Column) -> Column:
-        spelled = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
-        normal = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
-        legal = F.when(is_legal(sentence), bind(normal, first_known))
-        return legal.when(sentence.rlike(r"\p{L}{2}"), _OTHER)
+        restated = _rewritten(F.trim(_rewritten(sentence, SPELLINGS)), CLAUSES)
+        clauses = F.split(restated, f" *{re.escape(CLAUSE_END)} *")
+        known = F.when(is_legal(sentence), F.array_compact(F.transform(clauses, first_known)))
+        other = F.when(sentence.rlike(r"\p{L}{2}"), F.lit([_OTHER])).otherwise(F.array())
+        return bind(known, lambda found: F.when(F.size(found) > 0, found).otherwise(other))
 
     def identify_all(text: Column) -> Column:
-        found = F.array_compact(F.transform(F.split(text, _SENTENCE_END), identify))
+        tagged = F.when(text.contains("licen"), _rewritten(text, TAGS)).otherwise(text)
+        found = F.flatten(F.transform(F.split(tagged, _SENTENCE_END), identify))
         return F.when(is_legal(text), found).otherwise(F.array())
 
     return bind(F.lower(text_or_empty()), identify_all)
 
 
+def _rewritten(text: Column, rewrites: Sequence[Rewrite]) -> Column:
+    for rewrite in rewrites:
+        text = F.regexp_replace(text, *rewrite)
+    return text
+
+
 def _pattern(rule: Rule) -> str:
     steps = (
         f"(?:{re.escape(step.removesuffix('?'))} ){'?' if step.endswith('?') else ''}"

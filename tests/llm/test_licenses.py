@@ -1,6 +1,8 @@
 """Licence scans of hand-written notices. The holders and years in them are made up."""
 
+import random
 import re
+import textwrap
 
 import pytest
 
@@ -56,9 +58,106 @@ NOTICES = {
     "Licensed under terms of our own.": ["Unknown"],
     "This is not released under the MIT License.": [],
     "She studied at MIT and has a driving licence. Released under Mitchell.": [],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["MIT", "GPL-3.0"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT-0 */ int and x;": [
+        "GPL-2.0-or-later",
+        "MIT-0",
+    ],
+    "SPDX-License-Identifier: MIT OR LicenseRef-Ours": ["MIT", "Unknown"],
+    "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": ["Unknown"],
+    "SPDX-License-Identifier: Apache-2.0 WITH Commons-Clause": ["Apache-2.0", "Non-Commercial"],
+    "This work has not been placed in the public domain.": [],
+    "This file isn't licensed under the MIT License.": [],
+    "No part of it is released under CC BY 4.0, all rights reserved": ["All-Rights-Reserved"],
+    "It is no longer available under the MIT License, but under the GPL.": ["GPL"],
+    "Licensed under the GPL, not the MIT License.": ["GPL"],
+    "Licensed under the MIT License, not under the GPL.": ["MIT"],
+    "Released under MIT, except for lib/, which is under the LGPL v3.": ["MIT", "LGPL-3.0"],
+    "Dual licensed under MIT/Apache-2.0 or, at your option, the GPL 2.": [
+        *("MIT", "Apache-2.0", "GPL-2.0")
+    ],
+    "Released under the MIT License and the Example Source License.": ["MIT", "Unknown"],
+    "Released under the MIT License, for non-commercial use only.": ["MIT", "Non-Commercial"],
+    "Released under the GNU Affero General Public License.": ["AGPL"],
+    "Released under the LGPL.": ["LGPL"],
+    "This library is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU Library General Public License as published by the Free Software Foundation; either "
+    "version 2 of the License, or (at your option) any later version.": ["LGPL-2.0-or-later"],
+    "Software distributed under the License is distributed as is.": [],
+    "Copyright 2020 Example, distributed under the Business Source License 1.1": ["Unknown"],
+    "Released under the SSPL.": ["Unknown"],
+    "License: Proprietary": ["Proprietary"],
+    '{"name": "example", "license": "Homegrown"}': ["Unknown"],
+    "Photo: CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+    "Please put me in cc by Friday.": [],
+}
+
+# What the plain matcher knows: names and sentences, by words that only they have.
+PLAIN_NAMES = {
+    "MIT License": "MIT",
+    "Apache License, Version 2.0": "Apache-2.0",
+    "GNU General Public License, version 3": "GPL-3.0",
+    "GNU Affero General Public License": "AGPL",
+    "LGPL v2.1 or later": "LGPL-2.1-or-later",
+    "CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "Unlicense": "Unlicense",
+}
+PLAIN_SENTENCES = {
+    "All rights reserved": "rights_reserved",
+    "Redistribution and use in source and binary forms, with or without change": "bsd:grant",
+    "Redistributions of source code must retain the above copyright notice": "bsd:source",
+    "Redistributions in binary form must reproduce the above copyright notice": "bsd:binary",
+    "No name may be used to endorse or promote products derived from this": "bsd:endorsement",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit:grant",
+    "This permission notice shall be included in all copies": "mit:notice",
+    "It comes without any warranty": "no_warranty",
+    "placed in the public domain": "dedication",
 }
 
 
+def plain_matcher(text: str) -> list[str]:
+    """Word by word and sentence by sentence, without any of the scan's patterns."""
+
+    def normal(some: str) -> str:
+        kept = "".join(char if char.isalnum() else " " for char in some.lower())
+        return f" {' '.join(kept.split())} "
+
+    line = []
+    for found in map(normal, " ".join(text.split()).split(". ")):
+        names = sorted((found.find(normal(words)), name) for words, name in PLAIN_NAMES.items())
+        granted = [f"grant:{name}" for at, name in names if at >= 0]
+        known = [name for words, name in PLAIN_SENTENCES.items() if normal(words) in found]
+        denied = any(word in found for word in (" not ", " never ", " no longer ", " isn t "))
+        line += ["denial"] if denied else granted or known or ["other"]
+    for rule in RULES:
+        for start in range(len(line)):
+            end = start
+            for step in rule.sequence.split():
+                if line[end : end + 1] == [step.removesuffix("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                line[start:end] = [rule] * (end - start)
+    return list(dict.fromkeys(rule.license for rule in line if isinstance(rule, Rule)))
+
+
+def random_notice(rng: random.Random) -> str:
+    def some_sentences() -> list[str]:
+        verb = rng.choice(["is"] * 4 + ["is not", "isn't", "has never been", "is no longer"])
+        grant = rng.choice(["licensed under", "released under the terms of", "subject to"])
+        names = rng.sample(list(PLAIN_NAMES), rng.randint(1, 3))
+        listed = rng.choice([" and the ", " or the ", ", "]).join(names)
+        start = rng.randrange(8)
+        run = list(PLAIN_SENTENCES)[start : rng.randrange(start, 8) + 1]
+        grants = [f"This {verb} {grant} the {listed}", f"It {verb} placed in the public domain"]
+        return rng.choice([run, run, rng.sample(run, len(run)), grants[:1], grants, ["Cats nap"]])
+
+    text = ". ".join(each for _ in range(rng.randint(1, 4)) for each in some_sentences()) + "."
+    wrapped = textwrap.wrap(rng.choice([text, text.upper()]), rng.randrange(20, 90))
+    return "\n".join(rng.choice(["", "# ", " * ", "// "]) + line for line in wrapped)
+
+
 @pytest.fixture(scope="module")
 def scanned(spark):
     return {row.text: row for row in with_licenses(documents(spark, list(NOTICES))).collect()}
@@ -69,6 +168,14 @@ def test_notices_are_recognised(scanned, notice):
     assert scanned[notice].licenses == NOTICES[notice]
 
 
+def test_shuffled_wrapped_and_negated_notices_equal_the_plain_matcher(spark):
+    texts = [random_notice(random.Random(seed)) for seed in range(800)]
+    expected = dict(enumerate(map(plain_matcher, texts)))
+    found = with_licenses(documents(spark, texts)).select("doc_id", "licenses")
+    assert dict(found.collect()) == expected
+    assert len({name for names in expected.values() for name in names}) > 10
+
+
 def test_sentences_are_listed_in_order(scanned):
     assert scanned[BSD_GRANT + BSD_SOURCE + BSD_BINARY].license_sentences == [
         *("copyright", "rights_reserved", "bsd:grant", "bsd:source", "bsd:binary")
