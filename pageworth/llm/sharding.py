@@ -40,8 +40,9 @@ _AFTER = "~"
 def assign_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.02) -> DataFrame:
     """Range-partition the documents into `shards` shards of nearly equal bytes.
 
-    A shard differs from the mean by at most `tolerance` of it, or by the largest document if that
-    is more. Equal texts share a shard unless together they exceed that margin.
+    A document goes to the shard that its middle falls in, give or take half of `tolerance` times
+    the mean size. So a shard is within that tolerance unless a larger document lies on one of its
+    own two edges. Equal texts share a shard unless together they exceed the tolerance.
 
     Adds `size`, the text's UTF-8 bytes plus `RECORD_OVERHEAD`; `shard`; and `slot`, the place in
     the shard from 0 without gaps. They replace columns of the same names, and others are kept.
@@ -84,10 +85,9 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 40, tolerance: floa
 
 
 def _even_ranges(keys: DataFrame, share: float) -> tuple[list[str], list[Row]]:
-    """Splitters that leave no range above `share` of all bytes, and the ranges' exact sizes."""
-    total, largest = keys.agg(F.sum("size"), F.max("size")).fillna(0).first()
-    per_task = max(TASK_BYTES, MIN_TASK_SHARE * total)
-    limit = max(min(share * total, per_task), largest)
+    """Splitters that leave only single records above `share` of all bytes, and the exact ranges."""
+    (total,) = keys.agg(F.sum("size")).fillna(0).first()
+    limit = min(share * total, max(TASK_BYTES, MIN_TASK_SHARE * total))
     splitters: list[str] = []
     for attempt in count():
         ranged = keys.withColumn("range", _range_of(F.col("key"), splitters))
@@ -97,7 +97,7 @@ def _even_ranges(keys: DataFrame, share: float) -> tuple[list[str], list[Row]]:
             F.expr(f"left(min(key), {_DIGITS}) = left(max(key), {_DIGITS}) AS one_text"),
         )
         ranges = sorted(ranges.collect())
-        overfull = {row.range: row.one_text for row in ranges if row.bytes > limit}
+        overfull = {row.range: row.one_text for row in ranges if row.bytes > limit and row.rows > 1}
         if not overfull:
             return splitters, ranges
 

@@ -20,9 +20,11 @@ def assert_even(rows, shards: int, tolerance: float = 0.02) -> None:
         members[row.shard].append(row)
     assert members.keys() <= set(range(shards))
     mean = sum(row.size for row in rows) / shards
-    margin = max(tolerance * mean, *(row.size for row in rows))
+    ordered, end = sorted(rows, key=lambda row: (row.shard, row.slot)), 0
     for shard in range(shards):
-        assert abs(sum(row.size for row in members[shard]) - mean) <= margin
+        start, end = end, end + len(members[shard])
+        edges = [row.size for at in (start, end) for row in ordered[max(at - 1, 0) : at + 1]]
+        assert abs(sum(row.size for row in members[shard]) - mean) <= max(tolerance * mean, *edges)
         assert sorted(row.slot for row in members[shard]) == list(range(len(members[shard])))
 
 
@@ -54,6 +56,25 @@ def test_a_shard_far_larger_than_a_task_is_sorted_in_many(spark, monkeypatch):
     assert len(rows) == 3000 and max(loads.values()) <= 2 * 2000
 
 
+@pytest.mark.parametrize("long", [0, 200_000], ids=["even", "one long text"])
+def test_shards_equal_a_plain_sort_and_prefix_cut(spark, long):
+    rng = random.Random(2)
+    texts = [f"{number} " * rng.randrange(1, 90) for number in range(20_000)] + ["x" * long]
+    placed = assign_shards(documents(spark, texts), 40)
+    rows = placed.withColumn("hash", F.xxhash64("text")).drop("text").collect()
+    rows.sort(key=lambda row: (row.hash % 2**64, row.doc_id))
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.slot))
+    mean, so_far, sizes = sum(row.size for row in rows) / 40, 0, [0] * 40
+    for row in rows:
+        middle = (so_far + row.size / 2) / mean
+        assert int(middle - 0.01) <= row.shard <= int(middle + 0.01)
+        so_far += row.size
+        sizes[row.shard] += row.size
+    uneven = [shard for shard, size in enumerate(sizes) if abs(size - mean) > 0.02 * mean]
+    home = max(rows, key=lambda row: row.size).shard
+    assert all(long and abs(shard - home) <= 1 for shard in uneven)
+
+
 def test_odd_texts_and_one_that_outweighs_the_rest(spark):
     texts = [*ODD_TEXTS, "é" * 2_000_000]
     rows = assign_shards(documents(spark, texts), 4).orderBy("doc_id").collect()
