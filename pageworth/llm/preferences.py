@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pageworth.llm.batches import chunks, task_step
 from pageworth.llm.tokens import ENCODING_BYTES, Encoder, tokenizer_path
 from pageworth.operators.lookups import look_up
+from pageworth.operators.sequences import Sequences, so_far
 from pageworth.runtime import materialize
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 
+_NUMBERS_PER_TASK = 2**20
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -39,21 +42,26 @@ def format_preferences(
     """Split each pair of conversations into their common prompt and two masked completions.
 
     `turns` has one row per `pair_id`, `side` ("chosen" or "rejected") and `turn` number, with its
-    `role` and `text`. The prompt is all turns before the first number at which the sides differ.
+    `role` and `text`. The numbers only order a side's turns, so they may have gaps and differ
+    between the sides. The prompt is all turns before the first position at which the sides differ.
 
     Returns one row per `pair_id` and `part`, with the rendered texts `prompt`, `chosen` and
     `rejected`, and for each of them `_turns`, a count, and `_ids`, its tokens. `chosen_mask` and
     `rejected_mask` are true at the tokens to train on: the text and end of each turn by a trained
-    role. The prompt is never trained on. A part holds `turns_per_part` turn numbers, so an ordinary
-    pair is the single part 0, and one of any length is its parts end to end.
+    role. The prompt is never trained on. A part holds `turns_per_part` positions, so an ordinary
+    pair is the single part 0, and one of any length is its parts end to end. A single turn is never
+    cut, however long it is.
 
-    Equal sides give empty completions, and a missing side gives one. A null text counts as empty,
+    `flaw` is null for a pair that can be learned from. It is "equal" if the sides are, so that both
+    completions are empty, and "no_chosen" or "no_rejected" if one is. A null text counts as empty,
     a null role as `UNKNOWN_ROLE`, and special tokens in a text as plain text. Rows that have no
     place, for lack of a pair, a side or a turn number, are left out. Of several rows for one place
     the smallest by role and text counts. Other columns are ignored, and no turns give no rows.
     """
-    aligned = materialize(_side_by_side(turns), drop_shuffles=True)
-    forks = aligned.where("differs").groupBy("pair_id").agg(F.min("turn").alias("fork"))
+    aligned = materialize(_side_by_side(_by_position(turns)), drop_shuffles=True)
+    lacking = "if(chosen IS NULL, 'no_chosen', if(rejected IS NULL, 'no_rejected', NULL))"
+    forks = aligned.where("differs").groupBy("pair_id")
+    forks = forks.agg(F.expr("min(turn) AS fork"), F.expr(f"min_by({lacking}, turn) AS flaw"))
     sections = F.when(
         F.col("turn") >= F.col("fork"),
         F.create_map(*(column for side in SIDES for column in (F.lit(side), F.col(side)))),
@@ -61,10 +69,12 @@ def format_preferences(
     role = F.col("message.role")
     rendered = (
         look_up(aligned, materialize(forks), ["pair_id"], "left")
-        .select("pair_id", "turn", F.explode(sections).alias("section", "message"))
+        .withColumn("flaw", F.expr("if(fork IS NULL, 'equal', flaw)"))
+        .select("pair_id", "flaw", "turn", F.explode(sections).alias("section", "message"))
         .where("message IS NOT NULL")
         .select(
             "pair_id",
+            "flaw",
             "turn",
             "section",
             role.isin(*template.trained_roles).alias("trained"),
@@ -75,10 +85,25 @@ def format_preferences(
     schema = f"{rendered.schema.toDDL()}, ids array<int>, header_tokens int"
     encoded = rendered.mapInArrow(partial(_encode, path=tokenizer_path(tokenizer)), schema)
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct(*encoded.drop("pair_id").columns)))
-    gathered = encoded.groupBy("pair_id", part).agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*encoded.drop("pair_id", "flaw").columns)))
+    gathered = encoded.groupBy("pair_id", part, "flaw").agg(in_order.alias("turns"))
     columns = [column for section in ("prompt", *SIDES) for column in _section_columns(section)]
-    return gathered.select("pair_id", "part", *columns).drop("prompt_mask")
+    return gathered.select("pair_id", "part", *columns, "flaw").drop("prompt_mask")
+
+
+def _by_position(turns: DataFrame) -> DataFrame:
+    """The turns that have a place, numbered from 0 without gaps within each side.
+
+    The numbers are ranked without the texts, and only those that change are joined back.
+    """
+    place = ["pair_id", "side", "turn"]
+    turns = turns.select(*place, "role", "text").dropna(subset=place)
+    turns = turns.where(F.col("side").isin(*SIDES))
+    places = turns.select(*place, F.expr(f"turn DIV {_NUMBERS_PER_TASK} AS stretch")).distinct()
+    ranked = Sequences(place[:2], ["turn"], slice="stretch").fold(places, rank=so_far(F.sum, "1L"))
+    moved = materialize(ranked.where("turn != rank - 1").drop("stretch"))
+    position = F.coalesce(F.col("rank") - 1, "turn")
+    return look_up(turns, moved, place, "left").withColumn("turn", position)
 
 
 def _side_by_side(turns: DataFrame) -> DataFrame:
@@ -87,9 +112,7 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     return (
-        turns.where("pair_id IS NOT NULL AND turn IS NOT NULL")
-        .where(F.col("side").isin(*SIDES))
-        .groupBy("pair_id", "turn")
+        turns.groupBy("pair_id", "turn")
         .agg(*(F.min(F.when(F.col("side") == side, message)).alias(side) for side in SIDES))
         .withColumn("differs", ~F.col("chosen").eqNullSafe(F.col("rejected")))
     )

@@ -15,9 +15,9 @@ TURN = "pair_id long, side string, turn long, role string, text string"
 SHORT = ChatTemplate("", ":", ";")
 
 
-def turns_of(spark, pairs):
+def turns_of(spark, pairs, numbered=lambda side, position: position):
     rows = [
-        (pair_id, side, number, *turn)
+        (pair_id, side, numbered(side, number), *turn)
         for pair_id, pair in enumerate(pairs)
         for side, conversation in zip(("chosen", "rejected"), pair)
         for number, turn in enumerate(conversation)
@@ -68,13 +68,29 @@ def test_random_pairs_equal_the_plain_version(spark, large_tables, turns_per_par
 
     joined = defaultdict(dict)
     result = format_preferences(turns_of(spark, pairs), turns_per_part=turns_per_part)
-    for row in result.orderBy("part").drop("part").toArrow().to_pylist():
+    for row in result.orderBy("part").drop("part", "flaw").toArrow().to_pylist():
         assert row["prompt_turns"] + row["chosen_turns"] <= turns_per_part
         whole = joined[row.pop("pair_id")]
         whole |= {name: whole[name] + more if name in whole else more for name, more in row.items()}
     assert joined == {pair_id: formatted_plainly(*pair) for pair_id, pair in enumerate(pairs)}
 
 
+def test_turns_are_aligned_and_parted_by_position_and_useless_pairs_are_flagged(spark):
+    hi, yes, no = ("user", "hi"), ("assistant", "yes"), ("assistant", "no")
+    pairs = [([hi, yes], [hi, no]), ([hi, yes], [hi, yes]), ([hi], [hi, no]), ([hi], [])]
+
+    def offset_or_sparse(side, position):
+        return 1023 + position if side == "chosen" else position * 10**12 - 5
+
+    result = format_preferences(turns_of(spark, pairs, offset_or_sparse), SHORT)
+    assert rows_of(result.select("pair_id", "part", "prompt", "chosen", "rejected", "flaw")) == [
+        (0, 0, "user:hi;", "assistant:yes;", "assistant:no;", None),
+        (1, 0, "user:hi;assistant:yes;", "", "", "equal"),
+        (2, 0, "user:hi;", "", "assistant:no;", "no_chosen"),
+        (3, 0, "", "user:hi;", "", "no_rejected"),
+    ]
+
+
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [
         *[(1, "chosen", 5, None, None), (1, "rejected", 5, None, "")] * 2,
