@@ -6,6 +6,10 @@ make a cell.
 
 A block is usually crowded with variants of one text. Those that are close enough to that text are
 provably similar to each other. They form a *clique*, whose members never need to meet.
+
+Variants that lie further apart, as the pages of one template do, crowd many blocks with nearly the
+same members. Those are merged, and then split by signatures for as long as that saves rows
+(`pigeonhole`). Their members travel without the shingles that all of them have.
 """
 
 from __future__ import annotations
@@ -13,12 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageworth.llm.parcels import MAX_TASKS
+from pageworth.llm.pigeonhole import Variation
 from pageworth.operators.lookups import broadcast_if_small, look_up
 from pageworth.runtime import materialize, task_count
 
 # The size of a part of a block. It bounds a task's memory and time, and changes no result.
 PART_PROFILES = 512
 PART_SHINGLES = 500_000
+# A block with more parts than this that all face each other is split, if it can be.
+MAX_FACING_PARTS = 4
+PARTS_PER_TASK = 16
 
 CELL = ("anchor", "low", "high")
 
@@ -36,26 +45,43 @@ class Blocks:
 
     def __init__(self, profiles: DataFrame, percent: int) -> None:
         self._profiles, self._percent = profiles, percent
-        self._anchors = materialize(self._find_anchors())
-        entries = self._anchors.select("profile", "n_shared", F.explode("anchors").alias("anchor"))
-        crowded = materialize(_loads(entries, "anchor").where("load > 1"))
-        self._crowd = look_up(entries, crowded, ["anchor"])
-        self.cliques = None if crowded.isEmpty() else materialize(self._find_cliques())
+        self.cliques = self._layouts = self._constants = None
+        anchors = materialize(self._find_anchors())
+        crowded = materialize(_crowded(anchors))
+        if not crowded.where(f"load > {MAX_FACING_PARTS}").isEmpty():
+            anchors = materialize(_merged(anchors, crowded))
+            crowded = materialize(_crowded(anchors))
+        if crowded.isEmpty():
+            self._entries = materialize(_entries(anchors).selectExpr("*", "bigint(NULL) AS clique"))
+            return
+        self.cliques = materialize(self._find_cliques(_homes(anchors, crowded)))
+        cliques = broadcast_if_small(self.cliques.drop("weight"))
+        self._entries = materialize(_entries(anchors).join(cliques, "profile", "left"))
+        self._split_blocks()
 
     def cells(self) -> DataFrame:
-        """Each profile once per cell that it belongs to, sorted by `CELL`, `part` and id."""
-        members = self._profiles.join(broadcast_if_small(self._anchors.drop("n_shared")), "profile")
-        members = members.select("*", F.posexplode("anchors").alias("rank", "anchor"))
+        """Each profile once per cell that it belongs to, sorted by `CELL`, `part` and id.
+
+        Besides their `shingles`, all profiles of a cell share `n_common` more.
+        """
+        members = self._with_sets(self._entries).withColumn("n_common", F.lit(0))
+        if self._constants is not None:
+            members = look_up(members, self._constants, ["origin"], "left").withColumns(
+                {
+                    "shingles": F.coalesce(F.array_except("shingles", "common"), "shingles"),
+                    "n_common": F.coalesce(F.array_size("common"), F.lit(0)),
+                }
+            )
         return (
             self._with_parts(members)
             .selectExpr(
                 "anchor",
                 "least(part, facing) AS low",
                 "greatest(part, facing) AS high",
-                "slice(anchors, 1, rank) AS earlier_anchors",
-                *("part", "clique", "profile", "weight", "n_shingles", "shingles"),
+                *("earlier_anchors", "part", "clique", "profile", "weight"),
+                *("n_shingles", "n_common", "shingles"),
             )
-            .repartition(task_count(members.sparkSession), *CELL)
+            .repartition(self._task_count(), *CELL)
             .sortWithinPartitions(*CELL, "part", "profile")
         )
 
@@ -70,14 +96,13 @@ class Blocks:
             .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
         )
 
-    def _find_cliques(self) -> DataFrame:
+    def _find_cliques(self, homes: DataFrame) -> DataFrame:
         """Compare each profile with the centre of its most crowded block.
 
         The centre holds the shingles that most of them have. Two profiles share at least the centre
         less what either lacks of it, so they link if each keeps to half of the allowed loss.
         """
-        home = F.expr("max(struct(load, anchor)).anchor AS clique")
-        homes = materialize(self._crowd.groupBy("profile").agg(home))
+        homes = materialize(homes.withColumnRenamed("home", "clique"))
         sizes = materialize(homes.groupBy("clique").agg(F.expr("count(*) AS members")))
         candidates = self._profiles.join(broadcast_if_small(homes), "profile")
         postings = candidates.select("clique", F.explode("shingles").alias("shingle"))
@@ -96,43 +121,133 @@ class Blocks:
             .select("profile", "weight", "clique")
         )
 
-    def _with_parts(self, members: DataFrame) -> DataFrame:
-        """Add each member's `clique` and `part`, and repeat it for every part that it is `facing`.
-
-        The largest clique of a block gets parts of its own, which face only the other members'.
-        """
-        if self.cliques is None:
-            return members.selectExpr("*", "bigint(NULL) AS clique", "0 AS part", "0 AS facing")
-        cliques = broadcast_if_small(self.cliques.drop("weight"))
-        layouts = (
-            _loads(self._crowd.join(cliques, "profile", "left"), "anchor", "clique")
-            .groupBy("anchor")
-            .agg(
-                F.expr("max(struct(load, clique)) FILTER (WHERE clique IS NOT NULL) AS largest"),
-                F.expr("sum(load) AS load"),
+    def _split_blocks(self) -> None:
+        """Replace costly blocks by those of their signatures, and these again, while rows fall."""
+        self._layouts = untried = materialize(_layouts(self._entries).where("load > 1"))
+        while not (costly := untried.where(f"outer_parts > {MAX_FACING_PARTS}")).isEmpty():
+            entries = materialize(look_up(self._entries, costly.select("anchor"), ["anchor"]))
+            variation = Variation(self._with_sets(entries), self._percent)
+            if self._constants is None:
+                self._constants = materialize(variation.constants().toDF("origin", "common"))
+            earlier = F.expr("earlier_anchors || slice(signatures, 1, rank)")
+            children = materialize(
+                variation.signed()
+                .withColumnRenamed("anchor", "parent")
+                .selectExpr("*", "posexplode(signatures) AS (rank, anchor)")
+                .withColumn("earlier_anchors", earlier)
+                .select("parent", *entries.columns)
             )
-            .selectExpr(
-                "anchor",
-                "largest.clique AS inner_clique",
-                "ceil(largest.load) AS inner_parts",
-                "ceil(load - coalesce(largest.load, 0)) AS outer_parts",
+            layouts = materialize(_layouts(children, "parent"))
+            costs = layouts.groupBy(F.expr("parent anchor")).agg(F.expr("sum(cost) AS split_cost"))
+            cheaper = costs.join(costly, "anchor").where("split_cost < cost")
+            split = materialize(cheaper.select("anchor"))
+            if split.isEmpty():
+                return
+            children, untried = (
+                look_up(rows, split.toDF("parent"), ["parent"]).drop("parent")
+                for rows in (children, layouts.where("load > 1"))
             )
-        )
+            untried, split = materialize(untried), broadcast_if_small(split)
+            self._entries, self._layouts = (
+                materialize(rows.join(split, "anchor", "left_anti").unionByName(new))
+                for rows, new in ((self._entries, children), (self._layouts, untried))
+            )
+
+    def _with_sets(self, entries: DataFrame) -> DataFrame:
+        return self._profiles.join(broadcast_if_small(entries.drop("n_shared")), "profile")
+
+    def _task_count(self) -> int:
+        (parts,) = _loads(self._entries).first()
+        if self._layouts is not None:
+            parts += self._layouts.agg(F.expr("sum(greatest(cost - load, 0))")).first()[0] or 0
+        spark = self._profiles.sparkSession
+        return max(task_count(spark), task_count(spark, min(parts / PARTS_PER_TASK, MAX_TASKS)))
+
+    def _with_parts(self, members: DataFrame) -> DataFrame:
+        """Add each member's `part`, and repeat it for every part that it is `facing`."""
+        if self._layouts is None:
+            return members.selectExpr("*", "0 AS part", "0 AS facing")
         part = """if(
             clique = inner_clique,
             outer_parts + pmod(xxhash64(profile), inner_parts),
             pmod(xxhash64(profile), outer_parts)
         )"""
         facing = "sequence(0, outer_parts + if(clique = inner_clique, 0, inner_parts) - 1)"
-        members = members.join(cliques, "profile", "left")
         return (
-            look_up(members, materialize(layouts), ["anchor"], "left")
+            look_up(members, self._layouts, ["anchor"], "left")
             .fillna({"inner_parts": 0, "outer_parts": 1})
             .where("outer_parts > 0")
             .selectExpr("*", f"{part} AS part", f"explode({facing}) AS facing")
         )
 
 
+def _entries(anchors: DataFrame) -> DataFrame:
+    """A row per profile and block. A block's `origin` is the one that it was split from."""
+    return anchors.selectExpr("*", "posexplode(anchors) AS (rank, anchor)").selectExpr(
+        *("profile", "n_shared", "anchor", "anchor AS origin"),
+        "slice(anchors, 1, rank) AS earlier_anchors",
+    )
+
+
+def _crowded(anchors: DataFrame) -> DataFrame:
+    return _loads(_entries(anchors), "anchor").where("load > 1")
+
+
+def _homes(anchors: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The profiles of crowded blocks, each with the most crowded of them as its `home`."""
+    crowd = look_up(_entries(anchors), crowded, ["anchor"])
+    return crowd.groupBy("profile").agg(F.expr("max(struct(load, anchor)).anchor AS home"))
+
+
+def _merged(anchors: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Merge crowded blocks into the home of most of their members, where that leaves fewer pairs.
+
+    It must do so for each block alone, and for all that move to one home together.
+    """
+    homes = broadcast_if_small(materialize(_homes(anchors, crowded)))
+    crowd = look_up(_entries(anchors), crowded.select("anchor"), ["anchor"]).join(homes, "profile")
+    moves = materialize(
+        _loads(crowd, "anchor", "home")
+        .groupBy("anchor")
+        .agg(F.expr("max(struct(load, home)) AS most"), F.expr("sum(load) AS own"))
+        .join(broadcast_if_small(crowded.toDF("home", "other")), F.expr("home = most.home"))
+        .selectExpr("*", "pow(other + own - most.load, 2) < other * other + own * own AS pays")
+        .selectExpr("anchor", "own", "if(pays, home, anchor) AS target")
+    )
+    together = look_up(_entries(anchors), moves, ["anchor"]).select("target", "profile", "n_shared")
+    before = moves.groupBy("target").agg(F.expr("sum(own * own) AS pairs"))
+    after = _loads(together.distinct(), "target")
+    paying = after.join(before, "target").where("load * load < pairs")
+    moves = materialize(moves.join(paying, "target", "left_semi"))
+    return (
+        look_up(_entries(anchors), moves, ["anchor"], "left")
+        .groupBy("profile", "n_shared")
+        .agg(F.sort_array(F.collect_set(F.coalesce("target", "anchor"))).alias("anchors"))
+    )
+
+
+def _layouts(entries: DataFrame, *keys: str) -> DataFrame:
+    """How each block is cut into parts, and its `cost`: the load of all its cells together.
+
+    The largest clique of a block gets parts of its own, which face only the other members'. A cell
+    has room for two parts, so a block of no more than that stays whole.
+    """
+    largest = "max(struct(load, clique)) FILTER (WHERE clique IS NOT NULL AND load > 0.5)"
+    outer = "(load - coalesce(largest.load, 0))"
+    return (
+        _loads(entries, *keys, "anchor", "clique")
+        .groupBy(*keys, "anchor")
+        .agg(F.expr(f"{largest} AS largest"), F.expr("sum(load) AS load"))
+        .selectExpr(
+            *(*keys, "anchor", "load"),
+            "largest.clique AS inner_clique",
+            "ceil(coalesce(largest.load, 0)) AS inner_parts",
+            f"ceil({outer} / if(load <= 2, 2, 1)) AS outer_parts",
+            f"load * outer_parts + {outer} * inner_parts AS cost",
+        )
+    )
+
+
 def _loads(entries: DataFrame, *keys: str) -> DataFrame:
     """The number of parts that each group of entries would fill, as `load`."""
     load = f"greatest(count(*) / {PART_PROFILES}, sum(n_shared) / {PART_SHINGLES})"

@@ -7,7 +7,7 @@ No step loses a link, and none emits the pairs of a group:
    such as one template with many serial numbers. Twins have the same partners, and one *profile*
    stands for them all.
 3. Profiles that may be similar are brought into cells of bounded size, except that the close
-   variants of one text are known to be linked without meeting (`blocks`).
+   variants of one text are known to be linked without meeting (`blocks`, `pigeonhole`).
 4. In each cell, a T-occurrence search finds every profile's partners (`divide_skip`). The cell
    reports only how many each has, and a spanning forest.
 5. The forests are joined into components (`components`).
@@ -174,19 +174,21 @@ def _search_cell(cell: pa.RecordBatch, percent: int) -> list[list[int]]:
     index = InvertedIndex(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
     earlier, holders = anchors.flatten().to_numpy(), pc.list_parent_indices(anchors).to_numpy()
     cliques = cell["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
-    low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+    low, high, common = (cell[name][0].as_py() for name in ("low", "high", "n_common"))
     first_query = 1 if low == high else np.count_nonzero(parts == low)
 
     roots, links = profiles.copy(), np.zeros(len(cell), np.int64)
     for query in range(first_query, len(cell)) if first_query else ():
         others = sizes[: query if low == high else first_query]
-        required = -(-percent * (sizes[query] + others) // (100 + percent))
+        required = -(-percent * (sizes[query] + others) // (100 + percent)) - common
         if cliques[query] >= 0:
             required[cliques[: len(others)] == cliques[query]] = sizes[query] + 1
         if len(earlier):
             met = holders[np.isin(earlier, earlier[holders == query])]
             required[met[met < len(others)]] = sizes[query] + 1
-        partners = index.search(query, required)
+        partners = index.search(query, np.maximum(required, 1))
+        if common:
+            partners = np.union1d(partners, np.flatnonzero(required <= 0))
         if len(partners):
             links[partners] += weights[query]
             links[query] += weights[partners].sum()
