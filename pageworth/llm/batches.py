@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from itertools import groupby, pairwise
@@ -18,6 +19,7 @@ CHUNK_BYTES = 4 * 2**20
 # Hashing every window takes some fifty times the memory of the text, so it is done in pieces.
 PIECE_BYTES = 2**19
 
+_SPACE, _WORD_START = re.compile(rb"\s"), re.compile(rb"\S")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -53,6 +55,41 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def long_rows_apart(
+    batches: Iterable[pa.RecordBatch], limit: int
+) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """`chunks`, each with whether it is long: a text of over `limit` bytes, which comes alone."""
+    for chunk in chunks(batches, limit):
+        is_long = (pc.binary_length(chunk["text"][-1:])[0].as_py() or 0) > limit
+        if is_long and len(chunk) > 1:
+            yield chunk[:-1], False
+        yield chunk[-1:] if is_long else chunk, is_long
+
+
+def between_words(text: pa.Scalar, limit: int) -> Iterator[memoryview]:
+    """Cut a text's bytes before a word about every `limit`, without copying them."""
+    content, start = memoryview(text.as_buffer()), 0
+    while word := _WORD_START.search(content, start):
+        gap = _SPACE.search(content, word.start() + limit)
+        start = gap.end() if gap else len(content)
+        yield content[word.start() : start]
+
+
+def overlapping_slices(text: pa.Scalar, width: int) -> Iterator[tuple[int, pa.Array]]:
+    """A long text as short ones, each with its first word's number, that share out its windows.
+
+    Every window of `width` words lies in exactly one. A text of fewer words is one slice.
+    """
+    found, first_word = [], 0
+    for piece in between_words(text, PIECE_BYTES):
+        found += bytes(piece).split()
+        if (windows := len(found) - width + 1) > 0:
+            yield first_word, pa.array([b" ".join(found)]).view(pa.string())
+            found, first_word = found[windows:], first_word + windows
+    if not first_word:
+        yield 0, pa.array([b" ".join(found)]).view(pa.string())
+
+
 def piecewise(
     compute: Callable[[pa.RecordBatch], Sequence[np.ndarray]], chunk: pa.RecordBatch
 ) -> list[np.ndarray]:

@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pageworth.llm.batches import (
+    CHUNK_BYTES,
     PIECE_BYTES,
-    chunks,
     enumerate_runs,
+    long_rows_apart,
     occurrences,
     offsets_of,
+    overlapping_slices,
     piecewise,
     rolling_hashes,
     run_starts,
@@ -68,6 +70,13 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[distinct], hashes[distinct]
 
 
+def _shingles_of_long_text(text: pa.Scalar, width: int) -> np.ndarray:
+    slices = overlapping_slices(text, width)
+    hashes = np.concatenate([_shingles(texts, width)[1] for _, texts in slices])
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]]
+
+
 @task_step
 def _send(
     batches: Iterator[pa.RecordBatch], width: int, courier: Courier
@@ -78,8 +87,18 @@ def _send(
         rows, hashes = _shingles(piece["text"], width)
         return piece["doc_id"].to_numpy()[rows], hashes
 
-    for chunk in chunks(batches):
-        doc_id, hashes = piecewise(owned, chunk)
+    def portions() -> Iterator[list[np.ndarray]]:
+        for chunk, is_long in long_rows_apart(batches, CHUNK_BYTES):
+            if not is_long:
+                yield piecewise(owned, chunk)
+                continue
+            hashes = _shingles_of_long_text(chunk["text"][0], width)
+            # Sorted hashes are dealt out in turn, so that each portion reaches every bucket.
+            count = hashes.nbytes // CHUNK_BYTES + 1
+            for first in range(count):
+                yield np.broadcast_arrays(chunk["doc_id"].to_numpy(), hashes[first::count])
+
+    for doc_id, hashes in portions():
         sent, once = occurrences(hashes)
         yield courier.pack(
             hashes[sent],
@@ -114,14 +133,18 @@ def _add_up(portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def _linkable(
     batches: Iterator[pa.RecordBatch], width: int, percent: int
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, PIECE_BYTES):
-        rows, hashes = _shingles(chunk["text"], width)
-        sizes = np.bincount(rows, minlength=len(chunk))
+    for chunk, is_long in long_rows_apart(batches, PIECE_BYTES):
+        if is_long:
+            hashes = _shingles_of_long_text(chunk["text"][0], width)
+            sizes = np.array([len(hashes)])
+        else:
+            rows, hashes = _shingles(chunk["text"], width)
+            sizes = np.bincount(rows, minlength=len(chunk))
         shared = sizes - chunk["n_private"].fill_null(0).to_numpy()
         linkable = (sizes > 0) & (100 * shared >= percent * sizes)
         sets = pa.ListArray.from_arrays(
             pa.array(offsets_of(sizes * linkable), pa.int32()),
-            hashes[linkable[rows]].view(np.int64),
+            hashes[np.repeat(linkable, sizes)].view(np.int64),
             mask=pa.array(~linkable),
         )
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, "shingles": sets})

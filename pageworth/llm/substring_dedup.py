@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageworth.llm.batches import (
-    chunks,
+    CHUNK_BYTES,
     enumerate_runs,
     first_equal,
+    long_rows_apart,
     occurrences,
     offsets_of,
+    overlapping_slices,
     piecewise,
     rolling_hashes,
     run_starts,
@@ -126,11 +128,14 @@ def _hash_windows(
     with its length in `known`, to a bucket chosen by its document. So no passage makes a bucket
     hot, however common it is.
     """
-    for chunk in chunks(batches):
-        yield courier.pack(**_records(chunk, width))
+    for chunk, is_long in long_rows_apart(batches, CHUNK_BYTES):
+        slices = overlapping_slices(chunk["text"][0], width) if is_long else [(0, chunk["text"])]
+        for first_word, texts in slices:
+            rows = pa.record_batch({"doc_id": chunk["doc_id"], "text": texts})
+            yield courier.pack(**_records(rows, width, first_word))
 
 
-def _records(chunk: pa.RecordBatch, width: int) -> dict[str, np.ndarray]:
+def _records(chunk: pa.RecordBatch, width: int, first_word: int) -> dict[str, np.ndarray]:
     """The fields of the records that a chunk sends, and the `hashes` that choose their buckets."""
     doc_id, start, name, route = piecewise(partial(_windows, width=width), chunk)
     first = first_equal(name)
@@ -146,7 +151,7 @@ def _records(chunk: pa.RecordBatch, width: int) -> dict[str, np.ndarray]:
         "hashes": route[sent],
         "window": name[sent].view(np.int64),
         "doc_id": doc_id[sent],
-        "start": start[sent],
+        "start": first_word + start[sent],
         "known": known[sent],
     }
 

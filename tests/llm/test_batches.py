@@ -2,12 +2,14 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from pageworth.llm import batches, shingle_sets, substring_dedup
+from pageworth.llm import batches, parcels, shingle_sets, substring_dedup
 from pageworth.llm.parcels import Courier
-from tests.llm.made_up import ODD_TEXTS, sentence
+from tests.compare import rows_of
+from tests.llm.made_up import ODD_TEXTS, prose, sentence
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +35,43 @@ def test_pieces_give_the_same_parcels_in_bounded_memory(chunk, monkeypatch, step
 
     monkeypatch.setattr(batches, "PIECE_BYTES", batches.CHUNK_BYTES)
     assert list(step([chunk], width=5, courier=Courier(fields, 10))) == in_pieces
+
+
+@pytest.mark.parametrize("width", [1, 4, 20])
+def test_a_text_in_slices_has_the_same_windows_and_shingles(monkeypatch, width):
+    texts = [*ODD_TEXTS, sentence(1, 300), sentence(1, 200) * 2, "x" * 900, " " * 900 + "Ünï b"]
+    rows = pa.record_batch({"doc_id": range(len(texts) + 1), "text": [*texts, "\n" * 900]})
+
+    def received(step, fields):
+        sent = filter(len, step([rows], width, Courier(fields, 1)))
+        return [parcels._records(each, fields) for each in sent]
+
+    def outcome():
+        portions = received(substring_dedup._hash_windows, substring_dedup._WINDOW)
+        cuts = pa.Table.from_batches(substring_dedup._later_occurrences(iter(portions), width))
+        removed = {(doc, at) for doc, start, end in rows_of(cuts) for at in range(start, end)}
+        sent = np.concatenate(received(shingle_sets._send, shingle_sets._SHINGLE))
+        sets = shingle_sets._linkable([rows.append_column("n_private", [0] * len(rows))], width, 80)
+        private = sent[sent["alone"] & batches.occurrences(sent["shingle"])[1]]
+        return removed, sorted(private.tolist()), pa.Table.from_batches(sets)
+
+    whole = outcome()
+    for module in (batches, shingle_sets):
+        monkeypatch.setattr(module, "PIECE_BYTES", 50)
+    for module in (shingle_sets, substring_dedup):
+        monkeypatch.setattr(module, "CHUNK_BYTES", 400)
+    assert outcome() == whole
+
+
+def test_a_text_of_fifty_megabytes_is_hashed_in_a_few_times_its_size():
+    text = (" ".join(word * 2 for word in prose(1, 4000)) + " ") * 962
+    rows = pa.record_batch({"doc_id": [1], "text": [text]})
+    for step, fields, limit in (
+        (substring_dedup._hash_windows, substring_dedup._WINDOW, 30e6),
+        (shingle_sets._send, shingle_sets._SHINGLE, 150e6),
+    ):
+        tracemalloc.start()
+        assert sum(map(len, step([rows], 20, Courier(fields, 10)))) > 0
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < limit and rows.nbytes > 50e6
