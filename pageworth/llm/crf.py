@@ -6,7 +6,7 @@ flat arrays, and all of them advance together, one position at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -79,14 +79,41 @@ class Chain(NamedTuple):
         self, features: Iterable[Features], codes: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Forward-backward: the evidence from before each position, at it, and from after it."""
+        local, moves = self.evidence(features, codes), np.exp(self.transitions).astype(np.float32)
+        backward = _sweep(local[::-1], lengths[::-1], moves.T)[::-1]
+        return _sweep(local, lengths, moves), local, backward
+
+    def evidence(self, features: Iterable[Features], codes: np.ndarray) -> np.ndarray:
+        """How well each label fits the word at each position, taken alone."""
         scores = np.zeros((len(self.weights), codes.max(initial=-1) + 1))
         for words, slots in features:
             for score, weights in zip(scores, self.weights):
                 score += np.bincount(words, weights[slots], len(score))
-        local = np.exp(scores - scores.max(axis=0)).T.astype(np.float32, order="C").take(codes, 0)
+        return np.exp(scores - scores.max(axis=0)).T.astype(np.float32, order="C").take(codes, 0)
+
+    def marginals_in_pieces(
+        self, evidence_of: Callable[[int], np.ndarray], pieces: int
+    ) -> Iterator[np.ndarray]:
+        """The exact `marginals` of one long sequence, for one of its `pieces` at a time.
+
+        A first pass from the end keeps only the message that each piece gets from the later ones.
+        """
         moves = np.exp(self.transitions).astype(np.float32)
-        backward = _sweep(local[::-1], lengths[::-1], moves.T)[::-1]
-        return _sweep(local, lengths, moves), local, backward
+
+        def across(local: np.ndarray, incoming: np.ndarray, moves: np.ndarray) -> tuple:
+            given = np.concatenate([local[:1] * incoming, local[1:]])
+            messages = _sweep(given, np.array([len(local)]), moves)
+            messages[0] = incoming
+            return messages, _normalized((messages[-1:] * local[-1:]) @ moves)[0]
+
+        earlier = np.ones(len(moves), np.float32)
+        later = [earlier]
+        for piece in reversed(range(1, pieces)):
+            later.append(across(evidence_of(piece)[::-1], later[-1], moves.T)[1])
+        for local in map(evidence_of, range(pieces)):
+            forward, earlier = across(local, earlier, moves)
+            backward, _ = across(local[::-1], later.pop(), moves.T)
+            yield _normalized(forward * local * backward[::-1])
 
 
 def fit_chain(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageworth.llm.batches import chunks, enumerate_runs, offsets_of, run_starts, split_words
+from pageworth.llm.batches import (
+    CHUNK_BYTES,
+    between_words,
+    enumerate_runs,
+    long_rows_apart,
+    offsets_of,
+    run_starts,
+    split_words,
+)
 from pageworth.llm.columns import bind, with_fields, words
 from pageworth.llm.crf import Chain, Spellings, fit_chain
 from pageworth.operators.lookups import look_up
@@ -18,8 +27,9 @@ from pageworth.runtime import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LEXICON_WORDS = 200
+# The bytes of text that are tagged at a time, times the number of languages.
+LANGUAGE_BYTES = 16 * 2**20
 
-_MAX_EXCERPT_CHARS = 2000
 _MEAN_RUN_WORDS = 24
 _SEQUENCE_WORDS = 96
 _RESULT = (
@@ -36,46 +46,81 @@ class LanguageTagger(NamedTuple):
     chain: Chain
 
     def tag(self, texts: pa.Array) -> pa.StructArray:
+        """The more languages there are, the less text is worked on at a time."""
+        limit = max(min(CHUNK_BYTES, LANGUAGE_BYTES // len(self.languages)), 1)
+        parts = long_rows_apart([pa.record_batch({"text": texts})], limit)
+        return pa.concat_arrays(
+            [
+                self._tag_long(part["text"][0], limit) if is_long else self._tag_all(part["text"])
+                for part, is_long in parts
+            ]
+        )
+
+    def _tag_all(self, texts: pa.Array) -> pa.StructArray:
         found = split_words(texts)
         spellings = Spellings(found.vocabulary)
         chances = self.chain.marginals(spellings.features(self.lexicons), found.codes, found.counts)
-        row, position = enumerate_runs(found.counts)
-
-        voting = (spellings.lengths > 0)[found.codes]
+        row, voting = enumerate_runs(found.counts)[0], (spellings.lengths > 0)[found.codes]
         votes = np.array([np.bincount(row, chance * voting, len(texts)) for chance in chances.T])
+        return self._described(votes, chances.argmax(axis=1), found.counts)
+
+    def _tag_long(self, text: pa.Scalar, limit: int) -> pa.StructArray:
+        pieces = list(between_words(text, limit))
+
+        @lru_cache(1)
+        def read(piece: int) -> tuple[np.ndarray, np.ndarray]:
+            found = split_words(pa.array([bytes(pieces[piece])]).view(pa.string()))
+            spellings = Spellings(found.vocabulary)
+            evidence = self.chain.evidence(spellings.features(self.lexicons), found.codes)
+            return evidence, (spellings.lengths > 0)[found.codes]
+
+        votes, labels = np.zeros(len(self.languages)), [np.empty(0, np.uint16)]
+        marginals = self.chain.marginals_in_pieces(lambda piece: read(piece)[0], len(pieces))
+        for piece, chances in enumerate(marginals):
+            votes += chances[read(piece)[1]].sum(axis=0, dtype=float)
+            labels.append(chances.argmax(axis=1).astype(np.uint16))
+        labels = np.concatenate(labels)
+        return self._described(votes[:, None], labels, np.array([len(labels)]))
+
+    def _described(self, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The result, from `votes` by language and text, and the texts' words' `labels`."""
         known = votes.any(axis=0) & (self.languages != (UNDETERMINED,))
-        scores = np.divide(votes.max(0), votes.sum(0), out=np.zeros(len(texts)), where=known)
+        scores = np.divide(votes.max(0), votes.sum(0), out=np.zeros(len(counts)), where=known)
         names = pa.array([*self.languages, UNDETERMINED])
         best = names.take(np.where(known, votes.argmax(axis=0), len(self.languages)))
 
-        labels = chances.argmax(axis=1)
-        heads = run_starts(row, labels)
+        offsets = offsets_of(counts)
+        heads = np.union1d(run_starts(labels), offsets[:-1][counts > 0])
+        bounds = np.searchsorted(heads, offsets)
+        starts = heads - np.repeat(offsets[:-1], np.diff(bounds))
         spans = pa.StructArray.from_arrays(
-            [position[heads], np.diff(heads, append=len(row)), names.take(labels[heads])],
+            [starts, np.diff(heads, append=len(labels)), names.take(labels[heads])],
             ["start", "n_words", "lang"],
         )
-        bounds = pa.array(offsets_of(np.bincount(row[heads], minlength=len(texts))), pa.int32())
         return pa.StructArray.from_arrays(
-            [best, scores, pa.ListArray.from_arrays(bounds, spans)],
+            [best, scores, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)],
             ["lang_pred", "score", "lang_spans"],
         )
 
 
 def fit_language_tagger(
-    labelled: DataFrame, sample_documents: int = 1200, excerpt_words: int = 48
+    labelled: DataFrame,
+    sample_documents: int = 1200,
+    excerpt_words: int = 48,
+    excerpt_chars: int = 2000,
 ) -> LanguageTagger:
     """Learn from the columns `text` and `lang`, on a sample of bounded size.
 
-    The sample is one excerpt of at most `excerpt_words` words and 2,000 characters from each of at
-    most `sample_documents` documents. Languages get equal shares, and hashes of the texts choose
-    both documents and excerpts. As a document has only one label, runs of words from different
-    documents are spliced into the code-switched sequences that the model learns.
+    The sample is one excerpt of at most `excerpt_words` words and `excerpt_chars` characters from
+    each of at most `sample_documents` documents. Languages get equal shares, and hashes of the
+    texts choose both documents and excerpts. As a document has only one label, runs of words from
+    different documents are spliced into the code-switched sequences that the model learns.
 
     Copies of a text count once. Rows without a language or without a letter are not used, and if
     there are no others, the tagger calls every text undetermined.
     """
     with scratch_scope():
-        sample = _excerpts(labelled, sample_documents, excerpt_words).toArrow()
+        sample = _excerpts(labelled, sample_documents, excerpt_words, excerpt_chars).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
     names = sample["lang"].to_pylist()
     languages = tuple(sorted(set(names))) or (UNDETERMINED,)
@@ -108,16 +153,18 @@ def with_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """
 
     def tag(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([tagger.tag(part["text"]) for part in parts])
+        return tagger.tag(texts)
 
     return with_fields(docs, F.arrow_udf(tag, _RESULT)(F.col("text").cast("string")))
 
 
-def _excerpts(labelled: DataFrame, documents: int, length: int) -> DataFrame:
+def _excerpts(labelled: DataFrame, documents: int, length: int, chars: int) -> DataFrame:
+    def somewhere(available: Column, wanted: int) -> Column:
+        return F.pmod("draw", F.greatest(available - wanted + 1, F.lit(1))).cast("int") + 1
+
     def excerpt(found: Column) -> Column:
-        start = F.pmod("draw", F.greatest(F.size(found) - length + 1, F.lit(1))).cast("int")
-        return F.array_join(F.slice(found, start + 1, length), " ").substr(1, _MAX_EXCERPT_CHARS)
+        run = F.array_join(F.slice(found, somewhere(F.size(found), length), length), " ")
+        return F.substr(run, somewhere(F.length(run), chars), F.lit(chars))
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))

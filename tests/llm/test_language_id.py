@@ -1,18 +1,20 @@
 """The language tagger: exact inference, held-out accuracy and code-switching."""
 
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pageworth.llm import language_id, queries
+from pageworth.llm import crf, language_id, queries
 from pageworth.llm.corpus import read_table
 from pageworth.llm.crf import Chain
 from pageworth.llm.language_id import fit_language_tagger, with_language
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import ODD_TEXTS, document_rows, documents, with_extras
+from tests.llm.made_up import ODD_TEXTS, document_rows, documents, sentence, with_extras
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,28 @@ def test_a_very_long_text_is_judged_by_all_its_words(spark, tagger):
     assert [span.lang for span in row.lang_spans] == ["en", "de"]
 
 
+def test_a_text_in_pieces_gets_the_labels_that_it_gets_whole(docs, tagger, monkeypatch):
+    mixed = " ".join(row.text[:60] for row in docs.take(60))
+    texts = pa.array([*ODD_TEXTS, mixed, " " * 99, "1 " * 50, " " * 99 + "x" * 99 + " der"])
+    whole = tagger.tag(texts).to_pylist()
+    monkeypatch.setattr(language_id, "LANGUAGE_BYTES", 4 * 30)
+    assert tagger.tag(texts).to_pylist() == [
+        {**row, "score": pytest.approx(row["score"], abs=1e-5)} for row in whole
+    ]
+
+
+def test_fifty_languages_take_no_more_memory_than_four():
+    texts, peaks = pa.array([sentence(seed % 50, 300) for seed in range(2200)]), []
+    for count in (4, 50):
+        chain = Chain(np.zeros((count, 2**crf.FEATURE_BITS)), np.zeros((count, count)))
+        tagger = language_id.LanguageTagger(tuple(map(str, range(count))), (), chain)
+        tracemalloc.start()
+        tagger.tag(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_odd_texts_repeated_rows_clashing_columns_and_no_rows(spark, tagger):
     texts = [*ODD_TEXTS, "12 + 34 = ½ ²", "x", "last word without a letter 7"]
     docs = document_rows(spark, [(None, text) for text in texts * 2])
@@ -85,9 +109,10 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 
 def test_the_sample_is_bounded_and_shared_equally(docs):
-    sample = language_id._excerpts(docs, documents=40, length=5).toPandas()
+    sample = language_id._excerpts(docs, documents=40, length=5, chars=45).toPandas()
     assert sample.lang.value_counts().tolist() == [10] * 4
     assert sample.text.str.split().map(len).max() == 5
+    assert sample.text.str.len().max() <= 45
 
 
 def test_the_query_is_accurate_and_never_sees_held_out_labels(spark, site, docs, tmp_path):
