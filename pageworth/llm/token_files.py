@@ -5,13 +5,15 @@ table `index` with one row per segment. Every attempt of a task writes a file un
 the index, which is written last, lists only the attempts that Spark committed. So a lost executor
 can leave an unused file behind, but never a wrong result.
 
-Tasks open the files through `pyarrow.fs`, so the folder must be on a store that it can reach.
+Tasks open the files through `pyarrow.fs`. On a store that only Spark can reach, `data` is instead a
+Parquet table with the same segments, one to a row, and Spark moves their bytes.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from itertools import chain
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
-from pageworth.llm.batches import chunks, run_starts, task_step
+from pageworth.llm.batches import chunks, task_step
 from pageworth.llm.corpus import Corpus
 from pageworth.llm.dac import Segment, encode_segment
 from pageworth.llm.parcels import MAX_TASKS
@@ -34,7 +36,7 @@ from pageworth.runtime import materialize, scratch_scope, task_count
 
 _SEGMENT = (
     "file string, offset long, bytes long, file_doc_id long, first_doc_id long, "
-    "last_doc_id long, n_tokens long"
+    "last_doc_id long, n_tokens long, content binary"
 )
 # Positions meet their segments in an equi-join on runs of this many tokens.
 _TOKENS_PER_KEY = 2**20
@@ -58,12 +60,20 @@ def write_token_files(
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
     corpus, path = Corpus(docs), tokenizer_path(tokenizer)
-    filesystem.make_folder(spark, filesystem.join(folder, "data"))
-    write = partial(_write_file, data=_data_uri(spark, folder), path=path, end_id=end_id)
+    data = filesystem.join(folder, "data")
+    filesystem.make_folder(spark, data)
+    uri = _data_uri(spark, folder) if _is_reachable(_data_uri(spark, folder)) else None
+    write = partial(_write_file, data=uri, path=path, end_id=end_id)
     files = task_count(spark, min(corpus.text_bytes / file_text_bytes, MAX_TASKS))
     in_order = corpus.texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     with scratch_scope():
-        segments = materialize(in_order.mapInArrow(write, _SEGMENT), drop_shuffles=True)
+        segments = in_order.mapInArrow(write, _SEGMENT)
+        if uri:
+            segments = materialize(segments, drop_shuffles=True)
+        else:
+            segments.write.parquet(data, mode="append", compression="none")
+            segments = _segment_table(spark, folder)
+        segments = segments.drop("content")
         stream = Sequences(keys=["stream"], order=["first_doc_id"], slice="file_doc_id")
         index = stream.fold(
             segments.withColumn("stream", F.lit(0)), first_token=before(F.sum, "n_tokens")
@@ -80,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str, task_bytes: int = 64 * 2*
     index = _index(spark, folder)
     stored_bytes = index.agg(F.sum("bytes")).first()[0] or 0
     tasks = task_count(spark, min(stored_bytes / task_bytes, MAX_TASKS))
-    segments = index.repartition(tasks, "file", "offset")
+    segments = _with_content(index.repartition(tasks, "file", "offset"), folder)
     read = partial(_read_documents, data=_data_uri(spark, folder))
     return segments.mapInArrow(read, "doc_id long, start long, ids binary")
 
@@ -95,12 +105,14 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     segments = _index(spark, folder).withColumn("key", F.expr(f"explode(sequence({keys}))"))
     wanted = positions.selectExpr("bigint(position)", f"position div {_TOKENS_PER_KEY} AS key")
     read = partial(_read_tokens, data=_data_uri(spark, folder))
-    return (
+    asked = (
         look_up(wanted, segments, ["key"])
         .where("position >= first_token AND position < first_token + n_tokens")
-        .sortWithinPartitions("position")
-        .mapInArrow(read, "position long, doc_id long, token long")
+        .groupBy(segments.columns)
+        .agg(F.collect_set("position").alias("positions"))
     )
+    found = _with_content(asked, folder).mapInArrow(read, "position long, doc_id long, token long")
+    return look_up(wanted.drop("key"), materialize(found), ["position"])
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,35 +124,60 @@ def _data_uri(spark: SparkSession, folder: str) -> str:
     return filesystem.qualified(spark, filesystem.join(folder, "data"))
 
 
+def _is_reachable(uri: str) -> bool:
+    """Whether `pyarrow.fs` sees a folder that Spark has made."""
+    try:
+        system, path = fs.FileSystem.from_uri(uri)
+        return system.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _segment_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SEGMENT).parquet(filesystem.join(folder, "data"))
+
+
+def _with_content(entries: DataFrame, folder: str) -> DataFrame:
+    """Give rows of the index their segment's `content`, if that lies in a table."""
+    spark = entries.sparkSession
+    if not filesystem.holds(spark, filesystem.join(folder, "data"), "*.parquet"):
+        return entries
+    contents = _segment_table(spark, folder).select("file", "offset", "content")
+    return entries.join(contents, ["file", "offset"])
+
+
 @task_step
 def _write_file(
-    batches: Iterator[pa.RecordBatch], data: str, path: str, end_id: int
+    batches: Iterator[pa.RecordBatch], data: str | None, path: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     pending = chunks(batches, ENCODING_BYTES)
     first = next(pending, None)
     if first is None:
         return
-    system, folder = fs.FileSystem.from_uri(data)
     name = f"{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}.dac"
-    encoder, segments = Encoder(path), []
-    with system.open_output_stream(f"{folder}/{name}") as file:
+    encoder, written = Encoder(path), 0
+    with ExitStack() as opened:
+        if data:
+            system, folder = fs.FileSystem.from_uri(data)
+            file = opened.enter_context(system.open_output_stream(f"{folder}/{name}"))
         for chunk in chain([first], pending):
             doc_ids = chunk["doc_id"].to_numpy()
             ids, offsets = encoder.encode(chunk["text"], end_id)
             encoded = encode_segment(doc_ids, offsets, ids)
-            segments.append(
-                {
-                    "file": name,
-                    "offset": file.tell(),
-                    "bytes": len(encoded),
-                    "file_doc_id": first["doc_id"][0].as_py(),
-                    "first_doc_id": doc_ids[0],
-                    "last_doc_id": doc_ids[-1],
-                    "n_tokens": len(ids),
-                }
-            )
-            file.write(encoded)
-    yield pa.RecordBatch.from_pylist(segments)
+            if data:
+                file.write(encoded)
+            segment = {
+                "file": name,
+                "offset": written,
+                "bytes": len(encoded),
+                "file_doc_id": first["doc_id"][0].as_py(),
+                "first_doc_id": doc_ids[0],
+                "last_doc_id": doc_ids[-1],
+                "n_tokens": len(ids),
+                "content": b"" if data else encoded,
+            }
+            written += len(encoded)
+            yield pa.RecordBatch.from_pylist([segment])
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[pa.RecordBatch]:
@@ -158,9 +195,8 @@ def _read_documents(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[pa
 
 def _read_tokens(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        heads = run_starts(batch["first_token"].to_numpy())
-        runs = np.split(batch["position"].to_numpy(), heads[1:])
-        for entry, positions in zip(batch.take(heads).to_pylist(), runs):
+        for entry, asked in zip(batch.drop_columns("positions").to_pylist(), batch["positions"]):
+            positions = asked.values.to_numpy()
             segment, places = _open(data, entry), positions - entry["first_token"]
             rows = np.searchsorted(segment.offsets, places, side="right") - 1
             yield pa.record_batch(
@@ -173,7 +209,9 @@ def _read_tokens(batches: Iterator[pa.RecordBatch], data: str) -> Iterator[pa.Re
 
 
 def _open(data: str, entry: dict) -> Segment:
-    """Map a segment of a mounted file into memory, or fetch it from a remote store."""
+    """Map a segment of a mounted file into memory, or fetch it unless it has come along."""
+    if "content" in entry:
+        return Segment(pa.py_buffer(entry["content"]))
     system, path = fs.FileSystem.from_uri(f"{data}/{entry['file']}")
     mounted = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(path) if mounted else system.open_input_file(path) as file:

@@ -105,6 +105,19 @@ def test_files_hold_the_documents_in_order_of_id(spark, tmp_path):
         write_token_files(documents(spark, texts), folder)
 
 
+def test_a_folder_that_only_spark_can_open_holds_the_same_tokens(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.corpus.link./store", tmp_path.as_uri())
+    folder, texts = "viewfs://corpus/store/tokens", [*ODD_TEXTS, sentence(1, 3000)]
+    write_token_files(documents(spark, texts), folder)
+    stream = [(at, token) for at, text in enumerate(texts) for token in [*ids_of(text), 1]]
+    rows = read_token_files(spark, folder).orderBy("start").collect()
+    assert [(row.doc_id, token) for row in rows for token in unpacked(row.ids)] == stream
+    asked = spark.range(0, len(stream), 7).toDF("position")
+    expected = [(at, *stream[at]) for at in range(0, len(stream), 7)]
+    assert rows_of(tokens_at(asked, folder)) == rows_of(expected)
+
+
 def test_tasks_grow_with_the_files_up_to_a_bound(spark, tmp_path, monkeypatch):
     folder, cores = str(tmp_path / "tokens"), spark.sparkContext.defaultParallelism
     monkeypatch.setattr(token_files, "MAX_TASKS", 2 * cores)
