@@ -70,6 +70,24 @@ def test_sequences_hold_every_token_once(spark, pool_documents):
     assert rows_of(again) == rows_of(placed)
 
 
+def test_a_pool_is_filled_as_by_plain_best_fit_decreasing(spark):
+    texts = [sentence(seed, seed * 7 % 60) for seed in range(150)]
+    sizes = {at: len(ids_of(text)) + 1 for at, text in enumerate(texts)}
+    cuts = [(at, start) for at, size in sizes.items() for start in range(0, size, 100)]
+    pieces = sorted((-min(sizes[at] - start, 100), at, start) for at, start in cuts)
+    fills, expected = [], []
+    for negative, doc_id, start in pieces:
+        fullest = max((fill for fill in fills if fill - negative <= 100), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest - negative)
+        expected.append((doc_id, start, fullest))
+    placed = pack_documents(documents(spark, texts), capacity=100)
+    assert rows_of(placed.select("doc_id", "start", "offset")) == rows_of(expected)
+    sequences = placed.groupBy("sequence_id").sum("length").collect()
+    assert sorted(fill for _, fill in sequences) == sorted(fills)
+
+
 def test_missing_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, None)]
     docs = with_extras(document_rows(spark, rows), "pool", "length", "ids")
