@@ -7,7 +7,7 @@ included, and any stage turns no documents into no rows.
 Null, empty and very short texts go in the first stage. Rows without a `doc_id` go in the second,
 which also makes one document of rows that share an id. Nulls in other columns are passed on.
 
-The stages that hand texts to Python workers lower the session's size limit for Arrow batches.
+No stage cuts a text short, however long it is, and none leaves an option of the session changed.
 
 As a job that can be stopped and resumed: `spark-submit corpus_pipeline.py TABLES STORE`.
 """
@@ -15,59 +15,80 @@ As a job that can be stopped and resumed: `spark-submit corpus_pipeline.py TABLE
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.llm.corpus import read_table
-from pageworth.llm.decontamination import drop_contaminated
+from pageworth.llm.decontamination import Matching, drop_contaminated
 from pageworth.llm.jaccard_join import drop_near_duplicates
 from pageworth.llm.packing import pack_documents
-from pageworth.llm.quality import keep_good_documents
+from pageworth.llm.quality import STOP_WORDS, THRESHOLDS, keep_good_documents
 from pageworth.llm.stage_store import StageStore
 from pageworth.llm.substring_dedup import keep_first_passages
-from pageworth.runtime import Relay, scratch_scope
+from pageworth.llm.tokens import tokenizer_path
+from pageworth.runtime import Relay, materialize, scratch_scope, session_option
 from pageworth.session import build_session
 
-# Just under 4 MiB, because Arrow doubles its buffers and ends a batch only past the limit.
-ARROW_BATCH_BYTES = 3_900_000
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+PASSAGE_WORDS = 20
+MATCHING = Matching()
+SEQUENCE_TOKENS = 2048
 
+# An executor holds several copies of each Arrow batch outside its heap. The limit is just under
+# 4 MiB, because Arrow doubles its buffers and ends a batch only past the limit.
+ARROW_BATCH_OPTION, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3900000"
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
-    return keep_good_documents(docs)
+
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """Drop the documents that break a quality rule. A very long text is measured whole.
+
+    Good text needs some `stop_words`, so they must cover every language that is to stay.
+    """
+    return keep_good_documents(docs, THRESHOLDS, stop_words)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 80% similarity of five-word shingles."""
-    _limit_arrow_batches(spark)
-    return drop_near_duplicates(docs, width=5, percent=80)
+    """Keep the smallest id of each group of similar texts. A very long one is hashed in slices."""
+    with _small_batches(spark):
+        return drop_near_duplicates(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 20 words or more, and drop the documents of which nothing is left."""
-    _limit_arrow_batches(spark)
-    kept = keep_first_passages(docs, width=20)
+    """Cut out repeated passages, and drop the documents of which nothing is left.
+
+    A very long text is hashed in slices that overlap, so no repeat is missed between them.
+    """
+    with _small_batches(spark):
+        kept = keep_first_passages(docs, PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-
+    """Drop the documents that hold an item of the table `benchmark`, however long they are."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), MATCHING)
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place every piece with its ids in a sequence of 2,048 tokens."""
-    _limit_arrow_batches(spark)
-    return pack_documents(docs, capacity=2048)
 
-
-def _limit_arrow_batches(spark: SparkSession) -> None:
-    """An executor holds several copies of each batch outside its heap."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+def pack(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Tokenize, and place every piece in a sequence. A very long text fills many on its own."""
+    pieces = pack_documents(docs, SEQUENCE_TOKENS, tokenizer)
+    if spark.conf.get(ARROW_BATCH_OPTION) == ARROW_BATCH_BYTES:
+        return pieces
+    # Outside a run, the limit would be gone again by the time that the caller computes the rows.
+    with _small_batches(spark):
+        return materialize(pieces, drop_shuffles=True)
 
 
 STAGES = [
@@ -79,27 +100,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    stop_words: Collection[str] = STOP_WORDS,
+    tokenizer: str | None = None,
+) -> DataFrame:
     """Apply the stages to the table `documents`, each written as Parquet and read by the next."""
     docs, relay = read_table(spark, sf_dir, "documents"), Relay(spark)
-    for _, stage in STAGES:
-        docs = relay.advance(stage, spark, docs, sf_dir)
+    with _small_batches(spark):
+        for _, stage in _stages_with(stop_words, tokenizer):
+            docs = relay.advance(stage, spark, docs, sf_dir)
     return docs
 
 
-def run_into(spark: SparkSession, sf_dir: str, folder: str) -> StageStore:
+def run_into(
+    spark: SparkSession,
+    sf_dir: str,
+    folder: str,
+    stop_words: Collection[str] = STOP_WORDS,
+    tokenizer: str | None = None,
+) -> StageStore:
     """Like `run`, but keep each stage's result in `folder`, and begin after the last one there.
 
-    Only that last result is read, so the owner of the folder may clear the stages before it.
+    Only that last result is read, so the owner of the folder may clear the stages before it. A
+    folder that was made with other thresholds, stop words or another tokenizer is refused.
     """
     docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     names = [name for name, _ in STAGES]
-    store = StageStore(spark, folder, names, [docs, items])
+    vocabulary = hashlib.sha256(Path(tokenizer_path(tokenizer)).read_bytes()).hexdigest()
+    limits = THRESHOLDS, SHINGLE_WORDS, SIMILAR_PERCENT, PASSAGE_WORDS, MATCHING, SEQUENCE_TOKENS
+    settings = [limits, sorted(stop_words), vocabulary]
+    store = StageStore(spark, folder, names, [docs, items], settings)
     done = max((number for number, name in enumerate(names, 1) if store.path(name)), default=0)
     if done:
         docs = store.read(names[done - 1])
-    for name, stage in STAGES[done:]:
-        with scratch_scope():
+    for name, stage in _stages_with(stop_words, tokenizer)[done:]:
+        with scratch_scope(), _small_batches(spark):
             store.write(name, stage(spark, docs, sf_dir))
         docs = store.read(name)
     return store
@@ -110,12 +147,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("store", help="folder for the stages' results; give it again to resume")
+    parser.add_argument("--stop-words", type=Path, help="text file with those of more languages")
+    parser.add_argument("--tokenizer", help="tokenizer file, at this path on every machine")
     options = parser.parse_args(arguments)
-    store = run_into(build_session(), options.tables, options.store)
+    more = options.stop_words.read_text(encoding="utf-8").split() if options.stop_words else ()
+    choices = STOP_WORDS.union(more), options.tokenizer
+    store = run_into(build_session(), options.tables, options.store, *choices)
     for name, _ in STAGES:
         if path := store.path(name):
             print(name, store.read(name).count(), path, sep="\t")
 
 
+def _stages_with(stop_words: Collection[str], tokenizer: str | None) -> list[tuple[str, Callable]]:
+    options = {filter_quality: {"stop_words": stop_words}, pack: {"tokenizer": tokenizer}}
+    return [(name, partial(stage, **options.get(stage, {}))) for name, stage in STAGES]
+
+
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    return session_option(spark, ARROW_BATCH_OPTION, ARROW_BATCH_BYTES)
+
+
 if __name__ == "__main__":
     main()

@@ -18,19 +18,25 @@ _COMPLETE = "_complete"
 class StageStore:
     """A `folder` with the results of the named `stages`, which start from some stored `inputs`.
 
-    The first run marks the folder, and later ones are refused if their stages' names or their input
-    files differ. Every attempt at a stage writes a folder of its own, so nothing is ever replaced
-    or removed, and what a stopped attempt left is never read. A store has one writer at a time.
+    The first run marks the folder, and later ones are refused if their stages' names, their input
+    files or their `settings` differ; those are compared by `repr`. Every attempt at a stage writes
+    a folder of its own, so nothing is ever replaced or removed, and what a stopped attempt left is
+    never read. A store has one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stages: Sequence[str], inputs: Sequence[DataFrame]
+        self,
+        spark: SparkSession,
+        folder: str,
+        stages: Sequence[str],
+        inputs: Sequence[DataFrame],
+        settings: object = None,
     ) -> None:
         self._spark, self._folder = spark, folder
-        origin = repr([list(stages), [_file_digest(table) for table in inputs]])
+        origin = repr([list(stages), [_file_digest(table) for table in inputs], settings])
         mark = f"made-from-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
         if filesystem.holds(spark, folder, "*") and not filesystem.holds(spark, folder, mark):
-            raise ValueError(f"{folder} is neither empty nor made by these stages from these files")
+            raise ValueError(f"{folder} is neither empty nor made from these files and settings")
         filesystem.make_folder(spark, filesystem.join(folder, mark))
 
     def path(self, stage: str) -> str | None:
