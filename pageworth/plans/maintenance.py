@@ -7,6 +7,7 @@ losing or doubling rows. Without a store it starts afresh in a scratch folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -113,7 +114,8 @@ def profile_logs(
     day; an event counts 1 and a visit 100. Its `span` is the user's `history` on that day, the
     `stray` rows whose times are over a week off, or the `era`, `slice` or `second` from `start`.
     """
-    profile = LoadProfile(spark, store or scratch_folder(spark), settings)
+    store = store or settings.profile or scratch_folder(spark)
+    profile = LoadProfile(spark, location, replace(settings, profile=store))
 
     def entries(log: str, rows: DataFrame) -> DataFrame:
         return profile.refresh(log, rows, resolution).selectExpr(f"'{log}' AS log", "*")
