@@ -32,7 +32,7 @@ def cleaning_audit(
     folder = output_folder(spark, output, "rejected")
 
     def audit(log: str, rows: DataFrame) -> DataFrame:
-        rejected, path = _rejected_rows(location, log, rows, settings), filesystem.join(folder, log)
+        rejected, path = _rejected_rows(log, rows, settings, location), filesystem.join(folder, log)
         rejected.write.parquet(path)
         stored = spark.read.schema(rejected.schema).parquet(path)
         # Kept rows are all rows less the rejected ones, so the log is only counted, not read again.
@@ -137,7 +137,9 @@ def heavy_users(
     return literal_rows(spark, leaders, ranking).join(profiles, "user_id")
 
 
-def _rejected_rows(location: str, log: str, rows: DataFrame, settings: Settings) -> DataFrame:
+def _rejected_rows(
+    log: str, rows: DataFrame, settings: Settings, location: str | None = None
+) -> DataFrame:
     """The raw rows that do not count, with their `outcome`. Each URL is classified once."""
     judged = rows.withColumn("outcome", first_broken_rule(log, settings))
     invalid = judged.where("outcome IS NOT NULL")
