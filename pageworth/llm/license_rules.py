@@ -142,27 +142,29 @@ TAGS = (
         r"(?: with [\w.-]*(?:exception|note)[\w.-]*)?",
         "\n\nspdx license identifier $1\n\n",
     ),
-    Rewrite(r"(?<![a-z] ?)licen[cs]es?\"? ?:(?=[ \t]*\S)", " licensed under "),
+    Rewrite(r"(?<![a-z\d] ?)licen[cs]es?\"? ?:(?=[ \t]*\S)", " licensed under "),
 )
 
 # Applied to a sentence, to normalise it.
 SPELLINGS = (
     Rewrite("licenc", "licens"),
+    Rewrite("licenses? ?:", "license field "),
     Rewrite("n['’]t", " not"),
     Rewrite(r"(?<=\d)\+", " or later "),
     Rewrite(r"[^\p{L}\p{N}]+", " "),
 )
 
 # Applied to a normalised sentence: what it denies is struck out, and each licence that it grants is
-# restated alone. A strict licence counts wherever something is said to be under it.
+# restated alone. A strict licence counts wherever something is said to have it.
 CLAUSES = (
     Rewrite(
         rf"(?<!\S)(?:{_NEGATION}) (?:{_DENIABLE})(?!\S).*?(?={_TURN})",
         f" {CLAUSE_END} license denied {CLAUSE_END}",
     ),
     Rewrite(
-        rf"(?:(?<!\S)(?:{_GRANT}|^license){_LEAD} |\G(?!\A){_ALSO}{_LEAD} "
-        rf"|(?<!\S)(?:under{_LEAD} (?={_STRICT_NAME})|(?={_CREDIT})))({_ANY_NAME})(?!\S)",
+        rf"(?:(?<!\S)(?:{_GRANT}|license field|^license){_LEAD} |\G(?!\A){_ALSO}{_LEAD} "
+        rf"|(?<!\S)(?:under{_LEAD} (?={_STRICT_NAME})|(?:is|are) (?=(?:{_STRICT_NAME}) licensed)"
+        rf"|(?={_CREDIT})))({_ANY_NAME})(?!\S)",
         f"{CLAUSE_END} license $1 {CLAUSE_END}",
     ),
 )

@@ -88,6 +88,8 @@ NOTICES = {
     "Released under the SSPL.": ["Unknown"],
     "License: Proprietary": ["Proprietary"],
     '{"name": "example", "license": "Homegrown"}': ["Unknown"],
+    "Code licence: GPLv3+": ["GPL-3.0-or-later"],
+    "The server is AGPL-licensed.": ["AGPL"],
     "Photo: CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
     "Please put me in cc by Friday.": [],
 }
