@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -39,6 +39,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The sorted URIs of `rows.inputFiles()`, fetched from the JVM at once and not one by one."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return sorted(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
+
+
 def sizes_and_times(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
     """By name, the bytes and the time of the last change of everything directly in a folder."""
     system, target = _resolve(spark, folder)

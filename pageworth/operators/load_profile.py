@@ -36,7 +36,7 @@ from pageworth.operators.lookups import narrowed
 from pageworth.runtime import concurrently, materialize, scratch_scope, union_all
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import Logs, in_catalog, in_period, user_column
-from pageworth.sources.portions import WHOLE, digest, in_portions, portion_versions, version_of_day
+from pageworth.sources.portions import digest, in_portions, portion_versions, version_of_day
 from pageworth.sources.sinks import replace_partitions
 
 FOLDER = "load_profile"
@@ -100,16 +100,11 @@ class LoadProfile:
 
     def _split(self, log: str, rows: DataFrame) -> tuple[list[str], DataFrame | None]:
         """The folders that describe the period's portions of a log, and any rows that none does."""
-        period, usable = self._settings.period, self._usable(log)
-        all_versions = portion_versions(rows) if usable else {}
-        versions = {
-            name: version
-            for name, version in all_versions.items()
-            if name == WHOLE or str(period.first_day) <= name <= str(period.last_day)
-        }
+        usable = self._usable(log)
+        versions = portion_versions(rows, self._settings.period) if usable else {}
         fresh = {name: usable[version] for name, version in versions.items() if version in usable}
-        if all_versions and len(fresh) == len(versions):
-            return list(fresh.values()), None if fresh else rows.where("false")
+        if versions and len(fresh) == len(versions):
+            return list(fresh.values()), None
         logger.info("sampling %s: %d portions have a current profile", log, len(fresh))
         return list(fresh.values()), rows.where(~in_portions(fresh))
 

@@ -10,6 +10,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from datetime import date
 from itertools import chain
 from urllib.parse import unquote
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
+from pageworth.config import Period
 
 # The name of the one portion of a log that isn't partitioned. Others are named by their ISO date.
 WHOLE = "whole"
@@ -24,19 +26,25 @@ WHOLE = "whole"
 _DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d|__HIVE_DEFAULT_PARTITION__)(?:/\w+=[^/]*)*$")
 
 
-def portion_versions(rows: DataFrame) -> dict[str, str]:
-    """The version of each portion of a log as it was read; none if it doesn't come from files."""
+def portion_versions(rows: DataFrame, period: Period | None = None) -> dict[str, str]:
+    """The version of each portion of a log as it was read; none if it doesn't come from files.
+
+    Days outside a given `period` are left out, and their folders are not listed.
+    """
     folders, facts = defaultdict(list), defaultdict(list)
-    for path in sorted(rows.inputFiles()):
+    for path in filesystem.input_files(rows):
         folder, name = unquote(path).rsplit("/", 1)
         folders[folder].append(name)
-    for folder, names in folders.items():
+    portions = {folder: _portion_of(folder) for folder in folders}
+    if WHOLE not in portions.values():
+        first, last = (period.first_day, period.last_day) if period else (date.min, date.max)
+        portions = {at: day for at, day in portions.items() if str(first) <= day <= str(last)}
+    for folder, portion in portions.items():
         listed = filesystem.sizes_and_times(rows.sparkSession, folder)
-        day = _DAY_FOLDER.search(folder)
-        facts[day[1] if day else WHOLE] += [(name, listed.get(name)) for name in names]
+        facts[portion] += [(name, listed.get(name)) for name in folders[folder]]
     if WHOLE in facts:
         return {WHOLE: digest(sorted(facts.items()))}
-    return {day: digest(day, files) for day, files in facts.items() if day[0].isdigit()}
+    return {day: digest(day, files) for day, files in facts.items()}
 
 
 def in_portions(names: Collection[str]) -> Column:
@@ -56,3 +64,8 @@ def version_of_day(versions: Mapping[str, str]) -> Column:
 def digest(*facts: object) -> str:
     """A short name for some plain values, fit for a folder."""
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def _portion_of(folder: str) -> str:
+    day = _DAY_FOLDER.search(folder)
+    return day[1] if day else WHOLE

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from pageworth import Clickstream, Settings
+from pageworth import Clickstream, Settings, filesystem
 from pageworth.cli import main
+from pageworth.config import Period
 from pageworth.operators import load_profile
 from pageworth.operators.layouts import WholeHistories
 from pageworth.operators.load_profile import LoadProfile
@@ -107,6 +108,19 @@ def test_only_changed_days_are_sampled_and_profiled_again(spark, store, tmp_path
     assert len(layout.hot) == 2 and not scans
 
 
+@pytest.mark.parametrize(("day", "folders"), [(date(2016, 11, 20), 4), (date(2015, 1, 1), 0)])
+def test_a_job_looks_only_at_the_files_of_its_own_days(spark, store, monkeypatch, day, folders):
+    listed, facts_of = [], filesystem.sizes_and_times
+
+    def note_and_list(session, folder):
+        listed.append(folder.rsplit("=", 1)[1])
+        return facts_of(session, folder)
+
+    monkeypatch.setattr(filesystem, "sizes_and_times", note_and_list)
+    _, scans = layout_and_scans(spark, store, replace(TIGHT, period=Period.single_day(day)))
+    assert listed == [str(day)] * folders and not scans
+
+
 def test_a_reloaded_day_counts_once(spark, store, tmp_path):
     copy, day = str(shutil.copytree(store, tmp_path / "copy")), date(2016, 11, 20)
     site = write_logs(tmp_path / "new", messy_logs(seed=9))
@@ -125,7 +139,7 @@ def test_a_profile_that_is_too_coarse_or_on_another_clock_is_not_used(spark, sto
 
 
 def test_even_a_wrong_profile_changes_no_result(spark, messy_site, tmp_path, monkeypatch):
-    monkeypatch.setattr(load_profile, "portion_versions", lambda rows: {"whole": "same"})
+    monkeypatch.setattr(load_profile, "portion_versions", lambda *_: {"whole": "same"})
     other = write_logs(tmp_path, {"page_views": [view("u1", 0, "/offer/a")] * 400})
     maintenance.profile_logs(spark, other, other, resolution=10)
     settings = replace(TIGHT, profile=other)
