@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pageworth import filesystem
 from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
+from pageworth.incremental.chain import StageChain
 from pageworth.incremental.deliveries import Delivery
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
@@ -141,6 +142,33 @@ def busy_users(
     return user_peaks(profile_logs(spark, location, store, resolution, settings))
 
 
+def keep_stages(
+    spark: SparkSession, location: str, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the visit values and page statistics for later jobs, and sum up what is kept.
+
+    Jobs that name the `store` in their setting `stages` then read no log, until a log file of the
+    period or a setting that shapes the values changes. Run this before starting several of them at
+    once, or each computes the stages for itself. While nothing has changed, it computes nothing.
+
+    There is a row per `stage` and page type. The stages agree on `page_visits` and `total_value`.
+    """
+    store = store or settings.stages or scratch_folder(spark)
+    chain = StageChain(spark, location, replace(settings, stages=store))
+
+    def totals(stage: str, rows: DataFrame, visits: str, value: str) -> DataFrame:
+        return rows.groupBy(F.lit(stage).alias("stage"), "page_type").agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"sum({visits}) AS page_visits"),
+            F.expr(f"sum({visits} * {value}) AS total_value"),
+        )
+
+    return union_all(
+        totals("visit_values", chain.visit_values(), "1", "visit_value"),
+        totals("page_stats", chain.page_stats(), "n", "mean_value"),
+    )
+
+
 def refresh_page_values(
     spark: SparkSession, location: str, store: str, newest_day: date, settings: Settings = DEFAULTS
 ) -> DataFrame:

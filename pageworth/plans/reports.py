@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, REPORT_DEFAULTS, Period, Settings
 from pageworth.functions.text import line_safe_id
+from pageworth.incremental.chain import StageChain
 from pageworth.operators import bootstrap
 from pageworth.operators.attribution import with_later_revenue
 from pageworth.operators.cleaning import PAGE, classify_views
@@ -76,8 +77,8 @@ def reported_pages(
 
 
 def page_stats(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Value, visits, earning visits and spread of every page, without writing anything."""
-    return value_stats(visit_page_values(spark, location, settings))
+    """Value, visits, earning visits and spread of every page, without writing an export."""
+    return StageChain(spark, location, settings).page_stats()
 
 
 def page_diagnostics(

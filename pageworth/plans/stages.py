@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
-from pageworth.incremental.stores import is_store, stored_visit_values
+from pageworth.incremental.chain import StageChain
 from pageworth.operators import cleaning
-from pageworth.operators.attribution import VISIT, credited_views, visit_values
+from pageworth.operators.attribution import VISIT, credited_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.timeline import (
@@ -128,8 +128,6 @@ def visit_page_values(
     """One value per visit and page, the unit that all page statistics rest on.
 
     Here, and in every job that builds on these values, `location` may also be a store that keeps
-    them up to date. No log is read then.
+    them up to date. No log is read then, nor if an earlier job has left them in `stages`.
     """
-    if is_store(spark, location):
-        return stored_visit_values(spark, location, settings)
-    return Clickstream.read(spark, location, settings).per_user(visit_values)
+    return StageChain(spark, location, settings).visit_values()

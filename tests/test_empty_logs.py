@@ -10,6 +10,7 @@ from pageworth.plans import (
     models,
     previews,
     reports,
+    scorecards,
     uncertainty,
 )
 from pageworth.streaming import jobs as streams
@@ -28,6 +29,8 @@ from tests.made_up import write_logs
         maintenance.load_logs_by_day,
         maintenance.late_row_backfill,
         maintenance.busy_users,
+        maintenance.keep_stages,
+        scorecards.page_scorecard,
         breakdowns.best_page_set,
         uncertainty.support_calibration,
         models.markov_page_values,
