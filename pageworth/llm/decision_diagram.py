@@ -6,13 +6,18 @@ Rudell, "Dynamic Variable Ordering for Ordered Binary Decision Diagrams" (1993).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import cycle
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+
 Counts = tuple[int, ...]
 
+# Stands for all paths that no document takes. Every bit is set, so it leads only to itself.
+_UNTAKEN = -1
+
 
 class Node(NamedTuple):
     """The `counts` summed over all paths from here, and two places in the next level."""
@@ -38,12 +43,19 @@ class Diagram:
     """
 
     def __init__(self, filters: int, counts: Mapping[int, Counts]) -> None:
-        """`counts` has an entry per mask that occurs, in which bit i says that filter i fails."""
-        nothing = (0,) * len(next(iter(counts.values())))
-        level, places = _shared(Node(counts.get(mask, nothing)) for mask in range(2**filters))
+        """`counts` has an entry per mask that occurs, in which bit i says that filter i fails.
+
+        The work grows with those entries, and not with the number of possible masks.
+        """
+        nothing, paths = (0,) * len(next(iter(counts.values()))), _paths(counts, filters)
+        level, places = _shared(Node(counts.get(path, nothing)) for path in paths)
         self.order, self._levels = list(range(filters)), [level]
-        while half := len(places) // 2:
-            level, places = _parents(zip(places[:half], places[half:]), level)
+        for bit in reversed(range(filters)):
+            place = dict(zip(paths, places))
+            paths = _paths(counts, bit)
+            onward = ((path, path | 2**bit) for path in paths)
+            pairs = ([place.get(path, place.get(_UNTAKEN)) for path in both] for both in onward)
+            level, places = _parents(pairs, level)
             self._levels.insert(0, level)
 
     def __len__(self) -> int:
@@ -61,6 +73,35 @@ class Diagram:
         self._levels[at : at + 2] = upper, lower
         self.order[at : at + 2] = self.order[at + 1], self.order[at]
 
+    def reorder(self, order: Sequence[int]) -> None:
+        """Lift the filters of `order` to the top levels, one after another, by adjacent swaps."""
+        for place, tested in enumerate(order):
+            for at in reversed(range(place, self.order.index(tested))):
+                self.swap(at)
+
+    def fails_by_company(self) -> dict[int, list[int]]:
+        """Per filter, the documents that fail it and no other, one other, two others and so on.
+
+        A node knows by their failures how many paths lead to it, and how many documents lie below
+        it. The two meet at each level's failing branches, so no path is walked on its own.
+        """
+        below = np.array([node.counts[:1] for node in self._levels[-1]], np.int64)
+        branches = []
+        for level in reversed(self._levels[:-1]):
+            passed, failed = np.array([node[1:] for node in level]).T
+            branches.insert(0, (passed, failed, below))
+            below = _one_wider(below[passed]) + _one_wider(below[failed], failing=True)
+        above, found = np.ones((1, 1), np.int64), {}
+        for tested, (passed, failed, below) in zip(self.order, branches):
+            pairs, sums = above.T @ below[failed], np.zeros(len(self.order), np.int64)
+            np.add.at(sums, np.indices(pairs.shape).sum(axis=0), pairs)
+            found[tested] = sums.tolist()
+            reached = np.zeros((len(below), above.shape[1] + 1), np.int64)
+            np.add.at(reached, passed, _one_wider(above))
+            np.add.at(reached, failed, _one_wider(above, failing=True))
+            above = reached
+        return found
+
     def steps(self) -> list[Step]:
         """Follow the path on which every filter passes; what branches off is removed there."""
         (node,), steps = self._levels[0], []
@@ -89,7 +130,18 @@ def plain_changes(count: int) -> Iterator[int]:
         yield from range(count - 1) if is_first else reversed(range(count - 1))
 
 
-def _parents(pairs: Iterable[tuple[int, int]], below: list[Node]) -> tuple[list[Node], list[int]]:
+def _paths(masks: Iterable[int], depth: int) -> list[int]:
+    """The ways that `masks` take through the first levels, and `_UNTAKEN` if there are others."""
+    taken = sorted({mask % 2**depth for mask in masks})
+    return taken if len(taken) == 2**depth else [*taken, _UNTAKEN]
+
+
+def _one_wider(by_failures: np.ndarray, failing: bool = False) -> np.ndarray:
+    """Counts by the number of failures, after one more filter."""
+    return np.pad(by_failures, ((0, 0), (1, 0) if failing else (0, 1)))
+
+
+def _parents(pairs: Iterable[Sequence[int]], below: list[Node]) -> tuple[list[Node], list[int]]:
     return _shared(
         Node(tuple(map(add, below[passed].counts, below[failed].counts)), passed, failed)
         for passed, failed in pairs

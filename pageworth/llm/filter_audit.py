@@ -2,30 +2,36 @@
 
 The texts are read once, and become a mask of failed filters and a digest. Spark counts the masks of
 each part of the corpus. A part has at most one count per mask however large it is, and from these a
-task builds the decision diagram that answers for all orders.
+task builds the decision diagram that answers for all orders, or for some chosen ones.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from enum import Enum
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pageworth.llm.columns import text_or_empty
 from pageworth.llm.corpus import Corpus
-from pageworth.llm.decision_diagram import Diagram
+from pageworth.llm.decision_diagram import Diagram, Step
 from pageworth.operators.lookups import broadcast_if_small
 from pageworth.runtime import materialize, materialize_result, task_count, union_all
 
 # One more filter would give over three million rows per part.
 MAX_FILTERS = 8
+# In chosen orders, the bound is a part's counts: up to 262,144 of them, which one task holds.
+MAX_ORDERED_FILTERS = 18
 
-_FIGURES = ("kept", "removed", "redundant", "unique_fails", "shapley")
+_COLUMNS = {
+    **{"part": "string", "filter_order": "string", "step": "int32", "filter": "string"},
+    **dict.fromkeys(("kept", "removed", "redundant", "unique_fails"), "int64"),
+}
 
 
 class AcrossDocuments(Enum):
@@ -61,24 +67,66 @@ def audit_filters(
     Repeated labels count once, and those of no document not at all. Documents' missing and repeated
     ids are treated as `Corpus` says, other columns are ignored, and no documents give no rows.
     """
-    losses = dict(losses or {})
     if not 1 <= len(filters) <= MAX_FILTERS:
-        raise ValueError(f"between 1 and {MAX_FILTERS} filters can be audited")
+        raise ValueError(f"between 1 and {MAX_FILTERS} filters can be audited in every order")
+    rows = partial(_rows_of_every_order, names=list(filters), separator=separator)
+    return _audit(docs, filters, part, labels, dict(losses or {}), rows, {"shapley": "int64"})
+
+
+def audit_orders(
+    docs: DataFrame,
+    filters: Mapping[str, Column | AcrossDocuments],
+    orders: Sequence[Sequence[str]] = (),
+    part: Column | str = "source",
+    labels: DataFrame | None = None,
+    losses: Mapping[str, Column] | None = None,
+    separator: str = ">",
+) -> DataFrame:
+    """`audit_filters` for chosen `orders` only, and so for more filters; by default, as given.
+
+    An order may leave filters out, to show what would be kept without them, and one that is given
+    twice is listed once. `unique_fails` still looks at all `filters`. So does `fair_share`, which
+    takes the place of `shapley`: what the filter removes on average over all possible orders. It
+    is read from the diagram, without going through those.
+
+    All other arguments, and odd rows of every kind, are treated as by `audit_filters`.
+    """
+    if not 1 <= len(filters) <= MAX_ORDERED_FILTERS:
+        raise ValueError(f"between 1 and {MAX_ORDERED_FILTERS} filters can be audited")
+    names = list(filters)
+    orders = sorted(set(map(tuple, orders or [names])))
+    for order in orders:
+        if not order or len(filters.keys() & order) < len(order):
+            raise ValueError(f"an order names some of the filters, each once, unlike {order}")
+    rows = partial(_rows_of_orders, orders=orders, names=names, separator=separator)
+    return _audit(docs, filters, part, labels, dict(losses or {}), rows, {"fair_share": "double"})
+
+
+def _audit(
+    docs: DataFrame,
+    filters: Mapping[str, Column | AcrossDocuments],
+    part: Column | str,
+    labels: DataFrame | None,
+    losses: Mapping[str, Column],
+    rows_of: Callable[[Diagram], Iterator[tuple]],
+    share: Mapping[str, str],
+) -> DataFrame:
+    """The `rows_of` each part's diagram: the `_COLUMNS`, the filter's `share`, and the losses."""
     if losses and labels is None:
         raise ValueError("losses are counted by labels, and none are given")
-    if taken := {"part", "filter_order", "step", "filter", *_FIGURES} & {*map(str.lower, losses)}:
+    if taken := {*_COLUMNS, *share} & {*map(str.lower, losses)}:
         raise ValueError(f"the audit has its own column {min(taken)}")
 
     def histograms() -> DataFrame:
         judged = _with_counts(_failures(Corpus(docs).docs, filters, part), labels, losses)
         return _histograms(judged, _repeat_bits(filters), 1 + len(losses))
 
-    counts = ", ".join(f"`{name}` long" for name in (*_FIGURES, *losses))
-    explain = partial(_explain, names=list(filters), losses=list(losses), separator=separator)
+    schema = pa.schema({**_COLUMNS, **share, **dict.fromkeys(losses, "int64")})
+    explain = partial(_explain, filters=len(filters), rows_of=rows_of, schema=schema)
     return (
         materialize_result(docs.sparkSession, histograms)
         .repartition(task_count(docs.sparkSession), "part")
-        .mapInArrow(explain, f"part string, filter_order string, step int, filter string, {counts}")
+        .mapInArrow(explain, from_arrow_schema(schema))
     )
 
 
@@ -144,29 +192,48 @@ def _histograms(judged: DataFrame, repeat_bits: int, width: int) -> DataFrame:
 
 
 def _explain(
-    batches: Iterator[pa.RecordBatch], names: Sequence[str], losses: Sequence[str], separator: str
+    batches: Iterator[pa.RecordBatch],
+    filters: int,
+    rows_of: Callable[[Diagram], Iterator[tuple]],
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {"part": "string", "filter_order": "string", "step": "int32", "filter": "string"}
-        | dict.fromkeys([*_FIGURES, *losses], "int64")
-    )
     for batch in batches:
         for part, histogram in zip(batch["part"].to_pylist(), batch["histogram"]):
             counts = {mask: tuple(totals) for mask, totals in histogram.as_py()}
-            rows = [(part, *row) for row in _rows(Diagram(len(names), counts), names, separator)]
+            rows = [(part, *row) for row in rows_of(Diagram(filters, counts))]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
 
-def _rows(diagram: Diagram, names: Sequence[str], separator: str) -> Iterator[tuple]:
-    """A filter that comes first removes all that fail it, and last those that fail only it."""
-    orders = list(diagram.steps_of_every_order())
-    fails = {steps[0].filter: steps[0].removed[0] for steps in orders}
-    unique = {steps[-1].filter: steps[-1].removed[0] for steps in orders}
-    shapley: Counter[int] = Counter()
-    for steps in orders:
-        shapley.update({step.filter: step.removed[0] for step in steps})
-    for steps in orders:
-        order = separator.join(names[step.filter] for step in steps)
-        for number, (at, (kept, *_), (removed, *lost)) in enumerate(steps, 1):
-            figures = kept, removed, fails[at] - removed, unique[at], shapley[at]
-            yield order, number, names[at], *figures, *lost
+def _rows_of_every_order(diagram: Diagram, names: Sequence[str], separator: str) -> Iterator[tuple]:
+    fails, orders = diagram.fails_by_company(), math.factorial(len(names))
+    shapley = {at: _removed_in(orders, by_company) for at, by_company in fails.items()}
+    for steps in diagram.steps_of_every_order():
+        yield from _rows(steps, fails, shapley, names, separator)
+
+
+def _rows_of_orders(
+    diagram: Diagram, orders: Sequence[Sequence[str]], names: Sequence[str], separator: str
+) -> Iterator[tuple]:
+    fails, possible = diagram.fails_by_company(), math.factorial(len(names))
+    shares = {at: _removed_in(possible, by_company) / possible for at, by_company in fails.items()}
+    for order in orders:
+        diagram.reorder([names.index(name) for name in order])
+        yield from _rows(diagram.steps()[: len(order)], fails, shares, names, separator)
+
+
+def _removed_in(all_orders: int, by_company: Sequence[int]) -> int:
+    """Each of the filters that a document fails comes first among them equally often."""
+    return sum(all_orders // failed * count for failed, count in enumerate(by_company, 1))
+
+
+def _rows(
+    steps: Sequence[Step],
+    fails: Mapping[int, Sequence[int]],
+    shares: Mapping[int, float],
+    names: Sequence[str],
+    separator: str,
+) -> Iterator[tuple]:
+    order = separator.join(names[step.filter] for step in steps)
+    for number, (at, (kept, *_), (removed, *lost)) in enumerate(steps, 1):
+        figures = kept, removed, sum(fails[at]) - removed, fails[at][0], shares[at]
+        yield order, number, names[at], *figures, *lost

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pageworth.llm import definitions, queries
 from pageworth.llm.decision_diagram import Diagram, plain_changes
-from pageworth.llm.filter_audit import AcrossDocuments, audit_filters
+from pageworth.llm.filter_audit import AcrossDocuments, audit_filters, audit_orders
 from pageworth.sources.literals import literal_rows
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, assert_matches_sql, with_extras
 
 DOCUMENT = "doc_id long, text string, source string"
@@ -68,6 +68,51 @@ def test_swaps_give_the_diagram_that_is_built_in_that_order(counts, swaps):
 
 def test_equal_subdiagrams_are_stored_once():
     assert len(Diagram(8, {0: (5,)})) == 1 + 2 * 8
+    assert len(Diagram(60, {2**59: (5,)})) == 1 + 2 * 60
+
+
+@given(
+    st.dictionaries(st.integers(0, 31), st.tuples(st.integers(0, 2)), min_size=1),
+    st.permutations(range(5)),
+)
+def test_failures_are_counted_by_company_in_any_order(counts, order):
+    expected = {at: [0] * 5 for at in range(5)}
+    for mask, (count,) in counts.items():
+        for at in (at for at in range(5) if mask >> at & 1):
+            expected[at][mask.bit_count() - 1] += count
+    diagram = Diagram(5, counts)
+    diagram.reorder(order)
+    assert diagram.order == order and diagram.fails_by_company() == expected
+
+
+def test_chosen_orders_of_many_filters_equal_brute_force(spark):
+    rng, letters = random.Random(2), "abcdefghijklmnopq"
+    texts = [None, "", *("".join(rng.sample(letters, rng.randrange(6))) for _ in range(400))]
+    rows = [(at, rng.choice(texts), rng.choice(["a", "a", None])) for at in range(600)]
+    firsts = {text or "": at for at, text, _ in reversed(rows)}
+    judged = [
+        (source or "", {*(text or ""), *"Z" * (firsts[text or ""] < at)}, at % 3 == 0)
+        for at, text, source in rows
+    ]
+    orders, expected = [letters + "Z", "".join(rng.sample(letters + "Z", 18)), "qZa"], []
+    for part in ("a", ""):
+        own = [(failed, good) for at, failed, good in judged if at == part]
+        for order in orders:
+            left = own
+            for step, name in enumerate(order, 1):
+                removed = [good for failed, good in left if name in failed]
+                left = [(failed, good) for failed, good in left if name not in failed]
+                shares = [1 / len(failed) for failed, _ in own if name in failed]
+                figures = len(left), len(removed), len(shares) - len(removed), shares.count(1)
+                expected.append((part, order, step, name, *figures, sum(shares), sum(removed)))
+
+    docs = literal_rows(spark, rows, DOCUMENT)
+    filters = {letter: F.col("text").contains(letter) for letter in letters} | {"Z": COPY}
+    options = {"labels": docs, "losses": {"good": F.col("doc_id") % 3 == 0}, "separator": ""}
+    assert_same_rows(audit_orders(docs, filters, [*orders, "qZa"], **options), expected)
+    as_given = audit_orders(docs, filters, **options)
+    assert_same_rows(as_given, [row for row in expected if row[1] == orders[0]])
+    assert audit_orders(docs.limit(0), filters).collect() == []
 
 
 def test_every_order_equals_brute_force_with_odd_texts_and_a_hot_copy(spark, large_tables):
@@ -125,6 +170,9 @@ def test_unusable_arguments_are_refused(spark):
     ):
         with pytest.raises(ValueError):
             audit_filters(docs, **options)
+    for order in ("", "EE", "EX"):
+        with pytest.raises(ValueError, match="each once"):
+            audit_orders(docs, {"E": COPY}, [order])
 
 
 def test_the_query_matches_its_sql_and_reads_the_texts_once(spark, site, stored_tables):
