@@ -19,6 +19,11 @@ FEATURE_BITS = 16
 GRAM_LENGTHS = (1, 2, 3)
 AFFIX_LENGTHS = (1, 2, 3, 4)
 
+# Long sequences are swept in stretches of so many words. That costs the cube of the labels per
+# word, and so pays only for few of them. Neither number changes a result beyond rounding.
+_STRETCH_WORDS = 2048
+_MAX_STRETCH_LABELS = 24
+
 _EPOCHS = 30
 _LEARNING_RATE = 0.15
 _TRANSITION_RATE = 0.5
@@ -151,7 +156,41 @@ def fit_chain(
 
 
 def _sweep(local: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """At each position, the scaled message from all earlier ones of its sequence."""
+    """At each position, the scaled message from all earlier ones of its sequence.
+
+    A long sequence would take a NumPy call per word. So it is cut into stretches, the message that
+    enters each is found first, and then they all advance together.
+    """
+    sequence, number = enumerate_runs(-(-lengths // _STRETCH_WORDS))
+    starts = offsets_of(lengths)[sequence] + number * _STRETCH_WORDS
+    joints = starts[number > 0]
+    if not len(joints) or len(moves) > _MAX_STRETCH_LABELS:
+        return _sweep_together(local, lengths, moves)
+    entering, given = _entering(local, joints, number[number > 0] == 1, moves), local.copy()
+    given[joints] *= entering
+    messages = _sweep_together(given, np.diff(starts, append=len(local)), moves)
+    messages[joints] = entering
+    return messages
+
+
+def _entering(
+    local: np.ndarray, joints: np.ndarray, is_first: np.ndarray, moves: np.ndarray
+) -> np.ndarray:
+    """The messages at `joints`. The stretch before each acts on any message as one matrix."""
+    labels = len(moves)
+    matrices = np.tile(np.eye(labels, dtype=local.dtype), (len(joints), 1, 1))
+    for step in range(-_STRETCH_WORDS, 0):
+        moved = (matrices * local[joints + step, None]).reshape(-1, labels) @ moves
+        matrices = _normalized(moved.reshape(len(joints), -1)).reshape(matrices.shape)
+    messages = np.empty((len(joints), labels), local.dtype)
+    for at, matrix in enumerate(matrices):
+        passed = matrix.sum(axis=0) if is_first[at] else messages[at - 1] @ matrix
+        messages[at] = passed / passed.sum()
+    return messages
+
+
+def _sweep_together(local: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """`_sweep` in as many steps as the longest sequence has words."""
     sequence, step = enumerate_runs(lengths)
     # Laid out by step and then by falling length, each step is one contiguous slice.
     bounds = offsets_of(np.bincount(step))

@@ -46,6 +46,33 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert np.allclose(found, expected, atol=1e-5)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 2048])
+@pytest.mark.parametrize("certainty", [0.1, 200])
+def test_stretches_give_the_messages_of_a_plain_recursion(monkeypatch, stretch, certainty):
+    rng, lengths = np.random.default_rng(4), np.array([0, 1, 7, 8, 0, 14, 4200, 3, 2048, 0])
+    scores = certainty * rng.normal(size=(lengths.sum(), 3))
+    local = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
+    moves = np.exp(6 * np.eye(3) + rng.normal(size=(3, 3))).astype(np.float32)
+    expected = []
+    for sequence in np.split(local, lengths.cumsum()):
+        message = np.ones(3)
+        for evidence in sequence:
+            expected.append(message)
+            message = (message * evidence) @ moves
+            message /= message.sum()
+
+    together, longest = crf._sweep_together, []
+
+    def note_and_sweep(local, lengths, moves):
+        longest.append(lengths.max())
+        return together(local, lengths, moves)
+
+    monkeypatch.setattr(crf, "_STRETCH_WORDS", stretch)
+    monkeypatch.setattr(crf, "_sweep_together", note_and_sweep)
+    assert np.allclose(crf._sweep(local, lengths, moves), expected, rtol=1e-4, atol=0)
+    assert longest == [stretch]
+
+
 def test_words_of_code_switched_texts_get_their_own_language(spark, docs, tagger):
     unseen = docs.where("doc_id % 2 = 1 AND n_chars > 900").orderBy("doc_id").collect()
     runs = [[(word, row.lang) for word in row.text.split()[40:52]] for row in unseen]
