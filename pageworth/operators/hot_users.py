@@ -112,18 +112,23 @@ def choose_layout(loads: DataFrame, settings: Settings) -> Layout:
 
 
 @scratch_scope()
-def with_page_parts(layout: Layout, views: DataFrame | None, settings: Settings) -> Layout:
-    """Choose the pages at which overloaded seconds are parted. Without any, nothing is read."""
+def with_page_parts(
+    layout: Layout, views: DataFrame | None, settings: Settings, order: tuple[str, ...] = PAGE
+) -> Layout:
+    """Choose the pages at which overloaded seconds are parted. Without any, nothing is read.
+
+    An `order` that goes on after the page also parts the views of one page.
+    """
     has_piles = isinstance(layout, TimeSlices) and layout.piles
     if not has_piles or views is None or "page_type" not in views.columns:
         return layout
     theirs = views.where(among(user_bucket(layouts.BURST_BUCKETS), layout.bursting))
     piled = theirs.where(among("event_time", layout.piles.seconds))
-    pages = materialize(piled.select(*PAGE).distinct())
+    pages = materialize(piled.where("page_type IS NOT NULL").select(*order).distinct())
     step = _SAMPLED_PAGES_PER_PART
-    sample = pages.orderBy(F.xxhash64(*PAGE)).take(step * _parts_for(pages.count(), settings))
+    sample = pages.orderBy(F.xxhash64(*order)).take(step * _parts_for(pages.count(), settings))
     splitters = tuple(sorted(map(tuple, sample))[step::step])
-    return replace(layout, piles=replace(layout.piles, pages=splitters))
+    return replace(layout, piles=replace(layout.piles, pages=splitters, order=order))
 
 
 def _parts_for(load: float, settings: Settings) -> int:

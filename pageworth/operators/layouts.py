@@ -131,12 +131,14 @@ class WholeHistories(Layout):
 class Piles:
     """The `seconds` in which one user has more distinct rows than a task should take.
 
-    Their views are parted in page order, at the `pages`. Other rows follow in `parts` hash buckets.
+    Their views are parted at the `pages`, which are values of the columns `order`. Other rows
+    follow in `parts` hash buckets.
     """
 
     seconds: tuple[int, ...]
-    pages: tuple[tuple[int, str], ...] = ()
+    pages: tuple[tuple, ...] = ()
     parts: int = 1
+    order: tuple[str, ...] = PAGE
 
     @property
     def count(self) -> int:
@@ -152,8 +154,8 @@ class Piles:
         if low == high:
             return F.lit(low)
         middle = (low + high) // 2
-        page = F.struct(*(F.lit(part).alias(name) for name, part in zip(PAGE, self.pages[middle])))
-        earlier = F.when(F.struct(*PAGE) < page, self._search(low, middle))
+        page = (F.lit(value).alias(name) for name, value in zip(self.order, self.pages[middle]))
+        earlier = F.when(F.struct(*self.order) < F.struct(*page), self._search(low, middle))
         return earlier.otherwise(self._search(middle + 1, high))
 
 

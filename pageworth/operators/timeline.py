@@ -6,6 +6,7 @@ Rows here are placed in the cohort's layout, so each stands for `copies` log row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pageworth.functions.times import add_seconds
 from pageworth.operators.cleaning import PAGE, VIEW
 from pageworth.operators.clickstream import Cohort
+from pageworth.operators.hot_users import with_page_parts
 from pageworth.operators.sequences import overall
 from pageworth.runtime import union_all
 
@@ -44,8 +46,14 @@ def with_previous_page(
     )
 
 
-def each_view(cohort: Cohort, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Exactly one row per view, with `columns` and the previous page per user and `within`."""
+def each_view(cohort: Cohort, more: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """Every view with its request, any `more` columns, and the previous page per user and `within`.
+
+    Views that differ in their request cannot be merged here. So a crowded second is parted by
+    request too, in case a crawler asks for one page under ever new query strings.
+    """
+    layout = with_page_parts(cohort.layout, cohort.views, cohort.settings, (*PAGE, "request"))
+    cohort, columns = replace(cohort, layout=layout), ["request", *more]
     views = cohort.views.select("user_id", "event_time", *PAGE, *columns, *within)
     placed = cohort.layout.place(views)
     # Of the copies that a row stands for, all but the first follow their own page.

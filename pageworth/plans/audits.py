@@ -149,7 +149,7 @@ def _rejected_rows(
     requests = with_page(valid, settings).withColumn("has_page", F.isnotnull("page_type"))
     clickstream = Clickstream.from_logs({log: rows}, settings, location=location)
     cohort = replace(clickstream, views=requests)
-    views = each_view(cohort, ["request", "eventtime", "day", "hour", "status"], ["has_page"])
+    views = each_view(cohort, ["eventtime", "day", "hour", "status"], ["has_page"])
     outcome = f"CASE WHEN NOT has_page THEN 'no_page' WHEN NOT ({PAGE_CHANGED}) THEN 'reload' END"
     dropped = views.withColumn("outcome", F.expr(outcome)).where("outcome IS NOT NULL")
     return union_all(invalid, dropped).select(*rows.columns, "outcome")

@@ -41,7 +41,7 @@ def previous_pages(spark: SparkSession, location: str, settings: Settings = DEFA
     """Every classified view with its user's previous page, and whether that makes it a reload."""
 
     def views(cohort: Cohort) -> DataFrame:
-        return each_view(cohort, ["request"]).withColumn("reload", ~F.expr(PAGE_CHANGED))
+        return each_view(cohort).withColumn("reload", ~F.expr(PAGE_CHANGED))
 
     judged = Clickstream.read(spark, location, settings, ["page_views"]).per_user(views)
     return judged.select(*_VIEW_COLUMNS, "prev_page_type", "prev_page_id", "reload")

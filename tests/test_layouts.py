@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pageworth import Clickstream, Period, Settings
-from pageworth.operators import hot_users, layouts
+from pageworth.operators import hot_users, layouts, timeline
 from pageworth.operators.attribution import visit_values
 from pageworth.operators.layouts import TimeSlices, WholeHistories
 from pageworth.operators.timeline import all_views, visit_events
-from pageworth.plans import breakdowns, coverage, journeys, models, stages
+from pageworth.plans import audits, breakdowns, coverage, journeys, models, stages
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.made_up import DAY_S, NOON, NOON_EPOCH, cpc, view, visit, write_logs
 
@@ -133,6 +133,24 @@ def test_distinct_rows_of_one_second_are_parted(spark, tmp_path):
     assert_matches_definition(clickstream.per_user(visit_values), site, "visit_page_values")
 
 
+@pytest.mark.parametrize(
+    "job", [stages.previous_pages, audits.cleaning_audit], ids=lambda job: job.__name__
+)
+def test_requests_for_one_page_in_one_second_are_parted(spark, tmp_path, monkeypatch, job):
+    requests = [f"{path}?try={number}" for path in ("/offer/b", "/cart") for number in range(2000)]
+    views = [view("crawler", 5, request) for request in (*requests, "/offer/a", "/offer/c")]
+    site = write_logs(tmp_path, {"page_views": [*views, *views[:9], view("crawler", 4, "/offer/a")]})
+    with_previous_page, largest = timeline.with_previous_page, []
+
+    def measured(cohort, placed, *arguments, **options):
+        largest.append(placed.groupBy(*cohort.layout.keys).count().agg(F.max("count")).first()[0])
+        return with_previous_page(cohort, placed, *arguments, **options)
+
+    monkeypatch.setattr(timeline, "with_previous_page", measured)
+    assert_matches_definition(job(spark, site, settings=LIMITED), site, job.__name__)
+    assert max(largest) <= LIMITED.max_user_rows
+
+
 def test_pairs_of_simultaneous_visits_are_made_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     site = write_logs(tmp_path, {"visits": [visit(number, "u", 0, 9) for number in range(200)]})
@@ -145,6 +163,7 @@ def test_pairs_of_simultaneous_visits_are_made_by_many_tasks(spark, tmp_path, co
     "job",
     [
         stages.previous_pages,
+        audits.cleaning_audit,
         breakdowns.attribution_models,
         journeys.page_transitions,
         journeys.visit_funnel,
