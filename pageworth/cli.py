@@ -91,7 +91,7 @@ _HELP = {
     "cutoff": "p-value below which a mean is reliable",
     "max_user_rows": "users with more rows are spread over tasks; changes no result",
     "profile": "folder that holds the logs' load profile, if not their own",
-    "stages": "folder in which jobs keep visit values and page statistics for later jobs",
+    "stages": "folder in which jobs keep the cleaned logs and what they derive, for later jobs",
     "resolution": "least load of a user that the profile records exactly",
     "store_days": "days in one partition of a stored table",
     "store_buckets": "hash buckets of users or pages that a stored table is partitioned by",

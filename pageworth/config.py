@@ -135,8 +135,8 @@ class Settings:
         max_user_rows: users with more rows are spread over tasks by time. This affects how the
             work is laid out, never the result.
         profile: the folder that holds the logs' load profile, if that isn't their own.
-        stages: a folder in which jobs keep visit values and page statistics for later jobs. These
-            are used only while the logs and the settings behind them are unchanged.
+        stages: a folder in which jobs keep the cleaned logs and what they derive, for later jobs.
+            These are used only while the logs and the settings behind them are unchanged.
         store_days, store_buckets: a partition of a stored table holds so many days of one out of so
             many hash buckets of users or pages. A large site wants single days and more buckets.
     """

@@ -5,7 +5,8 @@ on getting there. With the setting `stages`, the first job leaves those tables i
 later jobs read them instead of the logs.
 
 A table is filed under a digest of all that decides its rows: the log files of the period, and the
-settings. After any change to those it is simply not found, so no job can read a stale one.
+settings. After any change to those it is simply not found, so no job can read a stale one. It is
+then computed from the `kept_logs`, for which only the changed days are read.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.incremental.stores import is_store, stored_visit_values
 from pageworth.operators.attribution import visit_values
 from pageworth.operators.clickstream import Clickstream
+from pageworth.operators.kept_logs import keep_logs, require_files
 from pageworth.operators.statistics import value_stats
-from pageworth.sources.logs import Logs, in_catalog, read_logs
+from pageworth.operators.visits import summarize_visits
+from pageworth.sources.logs import Logs, read_logs
 from pageworth.sources.portions import digest, portion_versions
 
 # Rises whenever a stage gives other rows or columns, so that its earlier tables are not found.
@@ -45,8 +48,8 @@ class StageChain:
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> None:
-        if settings.stages and in_catalog(location):
-            raise ValueError("stages cannot be kept for catalog tables, which may change unseen")
+        if settings.stages:
+            require_files(location)
         self._spark, self._location, self._settings = spark, location, settings
         self._from_store = is_store(spark, location)
 
@@ -60,8 +63,15 @@ class StageChain:
         """The `value_stats` of every page."""
         return self._kept("page_stats", lambda: value_stats(self.visit_values()))
 
+    def visit_summaries(self) -> DataFrame:
+        """One row per visit, as `summarize_visits` gives it. A store does not hold these."""
+        return self._kept("visit_summaries", lambda: self._clickstream().per_user(summarize_visits))
+
     def _clickstream(self) -> Clickstream:
-        return Clickstream.from_logs(self._logs, self._settings, location=self._location)
+        logs, location, settings = self._logs, self._location, self._settings
+        if not settings.stages:
+            return Clickstream.from_logs(logs, settings, location=location)
+        return Clickstream.from_kept(keep_logs(logs, location, settings), settings)
 
     def _kept(self, stage: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Each attempt writes a folder of its own, and marks it once it is finished.

@@ -103,22 +103,25 @@ def cpa_price(offer_price: Column, fee: Column, pricing: Pricing = DEFAULTS.pric
     return offer_price.cast("double") * fee * pricing.cpa_rate
 
 
+def priced_log(clicks: DataFrame, log: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The valid rows of one click log, with the columns of `price_clicks` and their `day`."""
+    if log == "cpc_clicks":
+        event, price = CPC_CLICK, cpc_price(F.col("price"), settings.pricing)
+    else:
+        event, price = CPA_CLICK, cpa_price(F.col("offer_price"), F.col("fee"), settings.pricing)
+    user, time = F.col("cookie").alias("user_id"), event_time(settings)
+    valid = valid_rows(clicks, log, settings)
+    return valid.select(F.lit(event).alias("event"), user, time, price.alias("price"), "day")
+
+
 def price_clicks(
     cpc_clicks: DataFrame, cpa_clicks: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Valid clicks of both kinds: `event, user_id, event_time, price`. The price may be null."""
-    user, time = F.col("cookie").alias("user_id"), event_time(settings)
-
-    def priced(rows: DataFrame, log: str, event: str, price: Column) -> DataFrame:
-        valid = valid_rows(rows, log, settings)
-        return valid.select(F.lit(event).alias("event"), user, time, price.alias("price"))
-
-    per_click = cpc_price(F.col("price"), settings.pricing)
-    per_action = cpa_price(F.col("offer_price"), F.col("fee"), settings.pricing)
     return union_all(
-        priced(cpc_clicks, "cpc_clicks", CPC_CLICK, per_click),
-        priced(cpa_clicks, "cpa_clicks", CPA_CLICK, per_action),
-    )
+        priced_log(cpc_clicks, "cpc_clicks", settings),
+        priced_log(cpa_clicks, "cpa_clicks", settings),
+    ).drop("day")
 
 
 def counted_visits(visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

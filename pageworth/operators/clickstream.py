@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.operators.cleaning import classify_views, counted_visits, price_clicks
-from pageworth.operators.hot_users import (
-    VISIT_LOAD,
-    Activity,
-    choose_layout,
-    sampled_loads,
-    with_page_parts,
-)
+from pageworth.operators.hot_users import activity_of, choose_layout, sampled_loads, with_page_parts
+from pageworth.operators.kept_logs import KeptLog, keep_logs
 from pageworth.operators.layouts import Layout
 from pageworth.operators.load_profile import LoadProfile
 from pageworth.operators.lookups import narrowed
-from pageworth.runtime import concurrently
-from pageworth.sources.logs import ALL_LOGS, Logs, read_logs
+from pageworth.runtime import concurrently, union_all
+from pageworth.sources.logs import ALL_LOGS, CLICK_LOGS, Logs, read_logs
 
 
 @dataclass(frozen=True)
@@ -54,9 +49,23 @@ class Clickstream(Cohort):
         settings: Settings = DEFAULTS,
         logs: Sequence[str] = ALL_LOGS,
         layout: Layout | None = None,
+        site: str | None = None,
     ) -> Clickstream:
-        """Clean the named logs of a log location."""
-        return cls.from_logs(read_logs(spark, location, logs, settings), settings, layout, location)
+        """Clean the named logs of a log location, but for the days that are kept in `stages`."""
+        raw = read_logs(spark, location, logs, settings, site)
+        if not settings.stages:
+            return cls.from_logs(raw, settings, layout, location)
+        return cls.from_kept(keep_logs(raw, location, settings, site), settings, layout)
+
+    @classmethod
+    def from_kept(
+        cls, kept: Mapping[str, KeptLog], settings: Settings, layout: Layout | None = None
+    ) -> Clickstream:
+        """Start from the result of `keep_logs`."""
+        if layout:
+            return cls(*_kept_rows(kept), settings, layout)
+        loads = union_all(*(log.loads() for log in kept.values()))
+        return cls.from_cleaned(settings, *_kept_rows(kept), loads)
 
     @classmethod
     def from_logs(
@@ -87,15 +96,7 @@ class Clickstream(Cohort):
         loads: DataFrame | None = None,
     ) -> Clickstream:
         """Wrap rows that are already clean. They are sampled unless their `loads` are known."""
-        activities = [
-            Activity(rows, "user_id", F.col(time), load)
-            for rows, time, load in (
-                (views, "event_time", 1),
-                (clicks, "event_time", 1),
-                (visits, "visit_start", VISIT_LOAD),
-            )
-            if rows is not None
-        ]
+        activities = [activity_of(rows) for rows in (views, clicks, visits) if rows is not None]
         loads = sampled_loads(activities, settings) if loads is None else loads
         layout = with_page_parts(choose_layout(loads, settings), views, settings)
         return cls(views, clicks, visits, settings, layout)
@@ -121,3 +122,20 @@ def clean_logs(logs: Logs, settings: Settings) -> tuple[DataFrame | None, ...]:
     if "visits" in logs:
         visits = counted_visits(logs["visits"], settings)
     return views, clicks, visits
+
+
+def read_cleaned(
+    spark: SparkSession, location: str, settings: Settings, logs: Sequence[str] = ALL_LOGS
+) -> tuple[DataFrame | None, ...]:
+    """The views, clicks and visits of `Clickstream.read`, for a job that needs no layout."""
+    raw = read_logs(spark, location, logs, settings)
+    if not settings.stages:
+        return clean_logs(raw, settings)
+    return _kept_rows(keep_logs(raw, location, settings))
+
+
+def _kept_rows(kept: Mapping[str, KeptLog]) -> tuple[DataFrame | None, ...]:
+    rows, clicks = {log: each.rows() for log, each in kept.items()}, None
+    if "cpc_clicks" in rows:
+        clicks = union_all(*(rows[log] for log in CLICK_LOGS)).drop("day")
+    return rows.get("page_views"), clicks, rows.get("visits")

@@ -52,6 +52,13 @@ class Activity:
         return rows.where("time IS NOT NULL").withColumn("time", time)
 
 
+def activity_of(cleaned: DataFrame) -> Activity:
+    """That of classified views, priced clicks or counted visits."""
+    if "event_time" in cleaned.columns:
+        return Activity(cleaned, "user_id", F.col("event_time"))
+    return Activity(cleaned, "user_id", F.col("visit_start"), VISIT_LOAD)
+
+
 def by_span(timed: DataFrame, strays: str, spans: Sequence[str] = SPANS) -> DataFrame:
     """Each row once per `span` that it lies in, with its `start`. `strays` tells wrong times."""
     starts = {

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth import filesystem
-from pageworth.config import DEFAULTS, Settings
+from pageworth.config import DEFAULTS, Period, Settings
 from pageworth.operators.cleaning import event_time, row_rules
 from pageworth.operators.hot_users import (
     SPANS,
@@ -44,7 +44,7 @@ RESOLUTION = 1000
 # A profile serves a job whose `max_user_rows` is at least so many times its resolution.
 _MIN_DRAWS_AT_LIMIT = 10
 
-_ENTRY = (
+ENTRY = (
     "day date, user_id string, span string, start bigint, load bigint, first_time bigint, "
     "last_time bigint, exact boolean"
 )
@@ -69,7 +69,7 @@ class LoadProfile:
         known, activities = [], []
         for log, (folders, rest) in zip(logs, found):
             if folders:
-                known.append(self._within_period(log, self._read(folders)))
+                known.append(within_period(self._read(folders), log, self._settings.period))
             if rest is not None:
                 rest = rest.where(row_rules(log, self._settings)["out_of_range"])
                 activities.append(self._activity(log, rest))
@@ -110,7 +110,7 @@ class LoadProfile:
 
     def _usable(self, log: str) -> dict[str, str]:
         """By version, the folder with the smallest profile that is fine enough."""
-        coarsest = max(self._settings.max_user_rows / _MIN_DRAWS_AT_LIMIT, 1)
+        coarsest = coarsest_resolution(self._settings)
         paths = filesystem.find(self._spark, self._folder, f"{log}/resolution=*/version=*")
         found = (re.fullmatch(r".*/resolution=(\d+)/version=(\w+)", path) for path in paths)
         ranked = sorted((int(each[1]), each[2], each[0]) for each in found if each)
@@ -121,19 +121,13 @@ class LoadProfile:
         siblings: dict[str, list[str]] = {}
         for parent, version in (folder.rsplit("/version=", 1) for folder in folders):
             siblings.setdefault(parent, []).append(version)
-        reader = self._spark.read.schema(f"{_ENTRY}, version string")
+        reader = self._spark.read.schema(f"{ENTRY}, version string")
         entries = [
             reader.parquet(filesystem.escape_glob(parent)).where(F.col("version").isin(versions))
             for parent, versions in siblings.items()
         ]
         return union_all(*entries or [reader.parquet()]).where("span IS NOT NULL").drop("version")
 
-    def _within_period(self, log: str, entries: DataFrame) -> DataFrame:
-        """A time that is far from its own day may still be near enough to the period."""
-        earliest, latest = usual_times(self._settings.period)
-        beyond = f"span != 'stray' OR first_time < {earliest} OR last_time > {latest}"
-        return entries.where(in_period(log, self._settings.period)).where(beyond)
-
     def _activity(self, log: str, rows: DataFrame) -> Activity:
         """Who was active when, from a raw log, so that no URL is read or matched for it."""
         known = rows.where(row_rules(log, self._settings)["no_user"])
@@ -142,6 +136,18 @@ class LoadProfile:
         return Activity(known, user_column(log), event_time(self._settings))
 
 
+def coarsest_resolution(settings: Settings) -> float:
+    """The largest resolution at which a profile still shows who exceeds `max_user_rows`."""
+    return max(settings.max_user_rows / _MIN_DRAWS_AT_LIMIT, 1)
+
+
+def within_period(entries: DataFrame, log: str, period: Period) -> DataFrame:
+    """A log's entries that count. A time far from its own day may still be near the period."""
+    earliest, latest = usual_times(period)
+    beyond = f"span != 'stray' OR first_time < {earliest} OR last_time > {latest}"
+    return entries.where(in_period(log, period)).where(beyond)
+
+
 def daily_loads(activity: Activity, resolution: int) -> DataFrame:
     """The entries of a profile for rows that have a `day`: loads by user and each of the `SPANS`.
 

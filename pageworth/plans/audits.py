@@ -13,7 +13,7 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.functions.times import days_late
 from pageworth.functions.urls import site_section
 from pageworth.operators.cleaning import PAGE, event_time, first_broken_rule, valid_rows, with_page
-from pageworth.operators.clickstream import Clickstream, clean_logs
+from pageworth.operators.clickstream import Clickstream, read_cleaned
 from pageworth.operators.timeline import PAGE_CHANGED, each_view, kept_views
 from pageworth.runtime import concurrently, materialize, output_folder, union_all
 from pageworth.sources.literals import literal_rows
@@ -114,7 +114,7 @@ def heavy_users(
 
     Users are ranked by a plain count first, so only the leaders' histories are ever sorted.
     """
-    views, clicks, visits = clean_logs(read_logs(spark, location, settings=settings), settings)
+    views, clicks, visits = read_cleaned(spark, location, settings)
     # The grand total is the largest count, so it comes first.
     counts = views.rollup("user_id").count().orderBy(F.desc("count"), "user_id").take(top + 1)
     leaders = [

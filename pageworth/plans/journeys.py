@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
+from pageworth.incremental.chain import StageChain
 from pageworth.operators.attribution import visit_values, with_earlier_views
 from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
@@ -18,7 +19,7 @@ from pageworth.operators.paths import transitions
 from pageworth.operators.quantiles import exact_quantiles
 from pageworth.operators.routes import frequent_routes, numbered_views
 from pageworth.operators.timeline import IS_VIEW, visit_events
-from pageworth.operators.visits import aftermath, funnel_stages, summarize_visits
+from pageworth.operators.visits import aftermath, funnel_stages
 from pageworth.runtime import concurrently, materialize, materialize_result
 
 
@@ -28,8 +29,7 @@ def visit_summary(spark: SparkSession, location: str, settings: Settings = DEFAU
     `revenue` includes the clicks before the first view, which no page is credited with.
     `landing_type` and `landing_id` are null for a visit without views.
     """
-    clickstream = Clickstream.read(spark, location, settings)
-    return clickstream.per_user(summarize_visits).drop("visit_start")
+    return StageChain(spark, location, settings).visit_summaries().drop("visit_start")
 
 
 def landing_page_values(

@@ -21,6 +21,7 @@ from pageworth.incremental.chain import StageChain
 from pageworth.incremental.deliveries import Delivery
 from pageworth.incremental.history import history_rows
 from pageworth.incremental.stores import DailyPageStats, VisitValues, open_store
+from pageworth.operators.kept_logs import keep_logs
 from pageworth.operators.load_profile import RESOLUTION, LoadProfile, user_peaks
 from pageworth.operators.lookups import look_up, narrowed
 from pageworth.runtime import concurrently, materialize, scratch_folder, scratch_scope, union_all
@@ -142,6 +143,34 @@ def busy_users(
     return user_peaks(profile_logs(spark, location, store, resolution, settings))
 
 
+def keep_cleaned_logs(
+    spark: SparkSession,
+    location: str,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+    site: str | None = None,
+) -> DataFrame:
+    """Keep the cleaned logs for later jobs, reading only changed days, and sum up what is kept.
+
+    Jobs that name the `store` in their setting `stages` then start from classified views, priced
+    clicks and counted visits. Of logs that are partitioned by day, any period can use a kept day.
+
+    There is a row per `log` and filing `day` of the period, with the range of its times in epoch
+    seconds. `revenue` is null but for clicks.
+    """
+    settings = replace(settings, stages=store or settings.stages or scratch_folder(spark))
+    logs = read_logs(spark, location, settings=settings, site=site)
+    kept = keep_logs(logs, location, settings, site)
+    rows = union_all(*(each.rows().withColumn("log", F.lit(log)) for log, each in kept.items()))
+    time = "coalesce(event_time, visit_start)"
+    return rows.groupBy("log", "day").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"min({time}) AS first_time"),
+        F.expr(f"max({time}) AS last_time"),
+        F.expr("sum(price) AS revenue"),
+    )
+
+
 def keep_stages(
     spark: SparkSession, location: str, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
+from pageworth.incremental.chain import StageChain
 from pageworth.operators import paths, prediction, uplift
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.load_profile import LoadProfile
 from pageworth.operators.regression import fit_ridge
 from pageworth.operators.timeline import visit_events
-from pageworth.operators.visits import summarize_visits
 from pageworth.runtime import concurrently, materialize_result, union_all
 from pageworth.sources.literals import literal_rows
-from pageworth.sources.logs import read_log, read_logs
+from pageworth.sources.logs import read_log
 
 # Unless told otherwise, predictions are made for the last week of visits and learn from the rest.
 HELD_OUT_DAYS = 7
@@ -100,7 +100,7 @@ def visit_propensity_model(
     The model learns from the days before `first_scored_day`, by default the last week's first. Each
     later visit gets a probability, `score`, beside the true outcome, `earned`.
     """
-    visits = Clickstream.read(spark, location, settings).per_user(summarize_visits)
+    visits = StageChain(spark, location, settings).visit_summaries()
     first_day = first_scored_day or _start_of_held_out_days(settings)
     return prediction.score_visits(visits.where("views > 0"), first_day, settings)
 
@@ -138,8 +138,7 @@ def causal_page_uplift(
 
     def estimate(site: str) -> DataFrame:
         prefix = None if site == MAIN_SITE else site
-        logs = read_logs(spark, location, settings=settings, site=prefix)
-        clickstream = Clickstream.from_logs(logs, settings, location=location)
+        clickstream = Clickstream.read(spark, location, settings, site=prefix)
         estimates = uplift.visit_matched_uplift(clickstream.per_user(uplift.visit_pages))
         return estimates.select(F.lit(site).alias("site"), "*")
 
@@ -156,8 +155,7 @@ def situational_page_uplift(
     earlier click and the time of day. `uplift` is `observed_value` less `baseline_value`, and is
     causal only as far as these explain who reaches the page.
     """
-    logs = read_logs(spark, location, settings=settings, site=site)
-    exposed = Clickstream.from_logs(logs, settings, location=location).per_user(uplift.exposures)
+    exposed = Clickstream.read(spark, location, settings, site=site).per_user(uplift.exposures)
     return materialize_result(spark, lambda: uplift.matched_uplift(exposed))
 
 

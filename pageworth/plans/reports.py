@@ -13,7 +13,7 @@ from pageworth.functions.text import line_safe_id
 from pageworth.incremental.chain import StageChain
 from pageworth.operators import bootstrap
 from pageworth.operators.attribution import with_later_revenue
-from pageworth.operators.cleaning import PAGE, classify_views
+from pageworth.operators.cleaning import PAGE
 from pageworth.operators.clickstream import Clickstream, Cohort
 from pageworth.operators.statistics import (
     sample_parts,
@@ -24,7 +24,6 @@ from pageworth.operators.statistics import (
 from pageworth.operators.timeline import TIMELINE_COLUMNS, page_timeline
 from pageworth.plans.stages import visit_page_values
 from pageworth.runtime import concurrently, materialize, materialize_result, output_folder
-from pageworth.sources.logs import read_logs
 from pageworth.sources.sinks import write_csv, write_tsv
 
 # What the checking jobs look at unless they are told otherwise.
@@ -203,15 +202,12 @@ def page_value_trace(
         credited = with_later_revenue(cohort, timeline, downstream_revenue="amount")
         return cohort.layout.unfold(credited)
 
-    logs = read_logs(spark, location, settings=settings)
-    # The plain text search spares nearly all requests the URL rules.
-    candidates = logs["page_views"].where(F.col("request").contains(str(page_id)))
-    views = classify_views(candidates, settings).where(F.col("page_id") == str(page_id))
-    clickstream, viewers = concurrently(
-        spark,
-        lambda: Clickstream.from_logs(logs, settings, location=location),
-        lambda: materialize(views.select("user_id").distinct()),
-    )
+    clickstream = Clickstream.read(spark, location, settings)
+    views = clickstream.views.where(F.col("page_id") == str(page_id))
+    if not settings.stages:
+        # This plain text search reaches the scan, and spares nearly all requests the URL rules.
+        views = views.where(F.col("request").contains(str(page_id)))
+    viewers = materialize(views.select("user_id").distinct())
     rows = clickstream.narrowed_to(viewers).per_user(trace)
     return rows.select(
         "visit_id", "user_id", "event", "event_time", "price", *PAGE, "downstream_revenue"

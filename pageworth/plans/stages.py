@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pageworth.config import DEFAULTS, Settings
 from pageworth.incremental.chain import StageChain
-from pageworth.operators import cleaning
 from pageworth.operators.attribution import VISIT, credited_views
 from pageworth.operators.cleaning import PAGE
-from pageworth.operators.clickstream import Clickstream, Cohort
+from pageworth.operators.clickstream import Clickstream, Cohort, read_cleaned
 from pageworth.operators.timeline import (
     PAGE_CHANGED,
     TIMELINE_COLUMNS,
@@ -20,7 +19,7 @@ from pageworth.operators.timeline import (
     of_viewed_visits,
     visit_events,
 )
-from pageworth.sources.logs import CLICK_LOGS, read_log, read_logs
+from pageworth.sources.logs import CLICK_LOGS
 
 _VIEW_COLUMNS = ("user_id", "event_time", "request", *PAGE)
 
@@ -33,8 +32,8 @@ def classified_views(
     A request counts if it was filed within the period, loaded without error, has a time and a user,
     and matches a URL rule. Reloads are still there. `event_time` is in epoch seconds.
     """
-    page_views = read_log(spark, location, "page_views", settings)
-    return cleaning.classify_views(page_views, settings).select(*_VIEW_COLUMNS)
+    views, _, _ = read_cleaned(spark, location, settings, ["page_views"])
+    return views.select(*_VIEW_COLUMNS)
 
 
 def previous_pages(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,12 +65,14 @@ def priced_clicks(spark: SparkSession, location: str, settings: Settings = DEFAU
     Of the pay-per-action clicks only those that add to the cart count. `event` tells the two logs
     apart. A click with a missing amount stays, with a null `price`.
     """
-    return cleaning.price_clicks(*read_logs(spark, location, CLICK_LOGS).values(), settings)
+    _, clicks, _ = read_cleaned(spark, location, settings, CLICK_LOGS)
+    return clicks
 
 
 def counted_visits(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The visits of the period that have a known user, with their bounds in epoch seconds."""
-    return cleaning.counted_visits(read_log(spark, location, "visits"), settings)
+    _, _, visits = read_cleaned(spark, location, settings, ["visits"])
+    return visits
 
 
 def visit_timeline(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -29,6 +29,7 @@ from tests.made_up import write_logs
         maintenance.load_logs_by_day,
         maintenance.late_row_backfill,
         maintenance.busy_users,
+        maintenance.keep_cleaned_logs,
         maintenance.keep_stages,
         scorecards.page_scorecard,
         breakdowns.best_page_set,

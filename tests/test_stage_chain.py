@@ -10,7 +10,15 @@ import pytest
 from pageworth import Settings, filesystem
 from pageworth.cli import main
 from pageworth.config import PAGE_RULES, Period, Precision, Pricing, Resampling
-from pageworth.plans import breakdowns, maintenance, reports, scorecards, stages, uncertainty
+from pageworth.plans import (
+    breakdowns,
+    journeys,
+    maintenance,
+    reports,
+    scorecards,
+    stages,
+    uncertainty,
+)
 from pageworth.runtime import concurrently
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.made_up import DAY_S, cpc, view, visit, write_logs
@@ -49,6 +57,15 @@ def test_later_jobs_read_no_log_and_give_the_same_rows(spark, messy_site, tmp_pa
     assert attempts(folder) == 1
 
 
+def test_jobs_on_whole_visits_share_their_summaries(spark, messy_site, tmp_path):
+    settings = Settings(stages=str(tmp_path))
+    for job in (journeys.visit_summary, journeys.landing_page_values):
+        result = job(spark, messy_site, settings)
+        assert {Path(file).parts[-5] for file in result.inputFiles()} == {"visit_summaries"}
+        assert_matches_definition(result, messy_site, job.__name__)
+    assert len(list(tmp_path.glob("visit_summaries/*/*/rows"))) == 1
+
+
 def test_only_settings_that_shape_the_values_make_new_stages(spark, tmp_path):
     site, folder = write_logs(tmp_path / "logs", one_visit(1, 0, 10)), tmp_path / "stages"
     kept = Settings(stages=str(folder))
@@ -87,10 +104,11 @@ def test_what_a_stopped_job_left_is_not_read(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
+    maintenance.keep_cleaned_logs(spark, site, str(folder))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(filesystem, "make_folder", stop)
         maintenance.keep_stages(spark, site, str(folder))
-    for part in folder.rglob("part-*"):
+    for part in (folder / "visit_values").rglob("part-*"):
         part.write_text("corrupted on purpose, as if the job had been stopped while writing")
     stats = reports.page_stats(spark, site, Settings(stages=str(folder)))
     assert rows_of(stats) == [(4, "a", 3.0, 1, 1, None)] and attempts(folder) == 2
