@@ -102,6 +102,40 @@ class Diagram:
             above = reached
         return found
 
+    def passing(self) -> np.ndarray:
+        """For every set of filters, at the place of its mask, the documents that pass them all.
+
+        A filter in the set lets only its passing branch through, and any other filter both.
+        """
+        below = np.array([node.counts[:1] for node in self._levels[-1]], np.int64)
+        masks = np.zeros(1, np.int64)
+        for tested, level in reversed(list(zip(self.order, self._levels))):
+            passed, failed = np.array([node[1:] for node in level]).T
+            below = np.hstack([below[passed] + below[failed], below[passed]])
+            masks = np.append(masks, masks | 2**tested)
+        return below[0, np.argsort(masks)]
+
+    def cheapest_order(self, costs: Sequence[float]) -> list[int]:
+        """The order that costs least if each filter is paid per document that reaches it.
+
+        What the remaining filters cost depends only on the set of those before them, so all sets
+        are solved from the largest down (Held and Karp, 1962). Of equal choices the first is taken.
+        """
+        passing, count = self.passing(), len(self.order)
+        sizes = np.bitwise_count(np.arange(len(passing)))
+        remaining, best = np.where(sizes == count, 0, np.inf), np.zeros(len(passing), np.int8)
+        for size in reversed(range(count)):
+            sets = np.flatnonzero(sizes == size)
+            for tested, cost in enumerate(map(float, costs)):
+                before = sets[sets & 2**tested == 0]
+                totals = cost * passing[before] + remaining[before | 2**tested]
+                better = totals < remaining[before]
+                remaining[before[better]], best[before[better]] = totals[better], tested
+        order: list[int] = []
+        for _ in range(count):
+            order.append(int(best[sum(2**tested for tested in order)]))
+        return order
+
     def steps(self) -> list[Step]:
         """Follow the path on which every filter passes; what branches off is removed there."""
         (node,), steps = self._levels[0], []

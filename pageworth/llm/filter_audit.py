@@ -2,7 +2,7 @@
 
 The texts are read once, and become a mask of failed filters and a digest. Spark counts the masks of
 each part of the corpus. A part has at most one count per mask however large it is, and from these a
-task builds the decision diagram that answers for all orders, or for some chosen ones.
+task builds the decision diagram that answers for all orders, for chosen ones or for the cheapest.
 """
 
 from __future__ import annotations
@@ -102,6 +102,34 @@ def audit_orders(
     return _audit(docs, filters, part, labels, dict(losses or {}), rows, {"fair_share": "double"})
 
 
+def audit_cheapest_order(
+    docs: DataFrame,
+    filters: Mapping[str, Column | AcrossDocuments],
+    costs: Mapping[str, float],
+    part: Column | str = "source",
+    labels: DataFrame | None = None,
+    losses: Mapping[str, Column] | None = None,
+    separator: str = ">",
+) -> DataFrame:
+    """`audit_filters` for the one order in which each part is cheapest to filter.
+
+    `costs` says what each filter takes per document, in any unit. A step's `cost`, in the place of
+    `shapley`, is that times the documents that reach it. No other order has a smaller sum, however
+    the filters overlap. Among equally cheap orders, filters come as early as they are given. For
+    one order over the whole corpus, give a constant as the `part`.
+
+    All other arguments, and odd rows of every kind, are treated as by `audit_filters`.
+    """
+    if not 1 <= len(filters) <= MAX_ORDERED_FILTERS:
+        raise ValueError(f"between 1 and {MAX_ORDERED_FILTERS} filters can be audited")
+    if costs.keys() != filters.keys() or not all(0 <= cost < math.inf for cost in costs.values()):
+        raise ValueError("each filter needs a finite cost that is not negative")
+    names = list(filters)
+    own = [costs[name] for name in names]
+    rows = partial(_rows_of_cheapest_order, costs=own, names=names, separator=separator)
+    return _audit(docs, filters, part, labels, dict(losses or {}), rows, {"cost": "double"})
+
+
 def _audit(
     docs: DataFrame,
     filters: Mapping[str, Column | AcrossDocuments],
@@ -221,6 +249,15 @@ def _rows_of_orders(
         yield from _rows(diagram.steps()[: len(order)], fails, shares, names, separator)
 
 
+def _rows_of_cheapest_order(
+    diagram: Diagram, costs: Sequence[float], names: Sequence[str], separator: str
+) -> Iterator[tuple]:
+    diagram.reorder(diagram.cheapest_order(costs))
+    steps = diagram.steps()
+    spent = {at: float(costs[at]) * (kept[0] + removed[0]) for at, kept, removed in steps}
+    return _rows(steps, diagram.fails_by_company(), spent, names, separator)
+
+
 def _removed_in(all_orders: int, by_company: Sequence[int]) -> int:
     """Each of the filters that a document fails comes first among them equally often."""
     return sum(all_orders // failed * count for failed, count in enumerate(by_company, 1))

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from pageworth.llm import definitions, queries
 from pageworth.llm.decision_diagram import Diagram, plain_changes
-from pageworth.llm.filter_audit import AcrossDocuments, audit_filters, audit_orders
+from pageworth.llm.filter_audit import (
+    AcrossDocuments,
+    audit_cheapest_order,
+    audit_filters,
+    audit_orders,
+)
 from pageworth.sources.literals import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, assert_matches_sql, with_extras
@@ -85,6 +90,44 @@ def test_failures_are_counted_by_company_in_any_order(counts, order):
     assert diagram.order == order and diagram.fails_by_company() == expected
 
 
+@given(
+    st.dictionaries(st.integers(0, 31), st.tuples(st.integers(0, 9)), min_size=1),
+    st.lists(st.integers(0, 4), min_size=5, max_size=5),
+    st.permutations(range(5)),
+)
+def test_the_cheapest_order_is_the_first_of_the_best_among_all(counts, costs, start):
+    def total(order):
+        befores = (sum(2**at for at in order[:step]) for step in range(5))
+        reaching = (sum(n for mask, (n,) in counts.items() if not mask & each) for each in befores)
+        return sum(costs[at] * documents for at, documents in zip(order, reaching))
+
+    diagram = Diagram(5, counts)
+    diagram.reorder(start)
+    assert tuple(diagram.cheapest_order(costs)) == min(permutations(range(5)), key=total)
+
+
+def test_of_many_disjoint_filters_at_one_cost_the_strictest_comes_first():
+    diagram = Diagram(18, {0: (100,), **{2**at: (at + 1,) for at in range(18)}})
+    assert diagram.cheapest_order([1] * 18) == list(reversed(range(18)))
+
+
+def test_each_part_gets_its_own_cheapest_order(spark):
+    texts = [("x", "a")] * 6 + [("y", "a"), (None, "a")] + [("y", None)] * 5 + [("xy", "")]
+    rows = [(at, *row) for at, row in enumerate(texts)]
+    docs = with_extras(literal_rows(spark, [*rows, rows[0], (None, "x", "a")], DOCUMENT), "cost")
+    filters, costs = {letter: F.col("text").contains(letter) for letter in "xy"}, {"x": 1, "y": 2.5}
+    assert rows_of(audit_cheapest_order(docs, filters, costs)) == [
+        ("", "y>x", 1, "y", 0, 6, 0, 5, 15.0),
+        ("", "y>x", 2, "x", 0, 0, 1, 0, 0.0),
+        ("a", "x>y", 1, "x", 2, 6, 0, 6, 8.0),
+        ("a", "x>y", 2, "y", 1, 1, 0, 1, 5.0),
+    ]
+    assert audit_cheapest_order(docs.limit(0), filters, costs).collect() == []
+    for unusable in ({"x": 1}, {"x": 1, "y": -1}, {"x": 1, "y": math.nan}):
+        with pytest.raises(ValueError, match="finite cost"):
+            audit_cheapest_order(docs, filters, unusable)
+
+
 def test_chosen_orders_of_many_filters_equal_brute_force(spark):
     rng, letters = random.Random(2), "abcdefghijklmnopq"
     texts = [None, "", *("".join(rng.sample(letters, rng.randrange(6))) for _ in range(400))]
