@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 # A row goes to the node `left`, or to the next one if its feature is above the threshold. A leaf
-# has an infinite threshold and is its own `left`, so rows that reach it early stay there.
+# has an infinite threshold and is its own `left`, so rows that reach it early stay there. An inner
+# node has the value that it would have as a leaf.
 NODE = np.dtype([("feature", "<i4"), ("threshold", "<f8"), ("left", "<i4"), ("value", "<f8")])
 
 _ROWS_AT_ONCE = 2048
@@ -66,6 +67,27 @@ class Forest(NamedTuple):
             odds[start : start + len(rows)] += value[at].sum(axis=1)
         return _logistic(odds)
 
+    @property
+    def prior(self) -> float:
+        """The log-odds before any feature is looked at."""
+        return self.base + float(self.nodes["value"][self.roots].sum())
+
+    def effects(self, features: np.ndarray) -> np.ndarray:
+        """How far each feature moves each row's log-odds from the `prior`.
+
+        Each step down a tree changes the value, and is credited to the feature that decided it.
+        """
+        feature, threshold, left, value = (self.nodes[name].copy() for name in NODE.names)
+        effects = np.zeros(features.shape)
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = features[start : start + _ROWS_AT_ONCE]
+            numbers, at = start + np.arange(len(rows))[:, None], np.tile(self.roots, (len(rows), 1))
+            for _ in range(self.depth):
+                below = left[at] + (np.take_along_axis(rows, feature[at], axis=1) > threshold[at])
+                np.add.at(effects, (numbers, feature[at]), value[below] - value[at])
+                at = below
+        return effects
+
 
 def fit_forest(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
     """Minimize the log loss of `labels` between 0 and 1. Without rows, every chance is a half."""
@@ -118,13 +140,14 @@ def _grow(
     values, queue = np.empty(len(everyone)), [(everyone, histogram_of(everyone), 0)]
     for rows, histogram, depth in queue:
         split = _best_split(histogram, how) if depth < how.depth else None
+        slope, curvature, _ = histogram[:, 0].sum(axis=1)
+        value = -how.rate * slope / (curvature + how.penalty)
         if split is None:
-            slope, curvature, _ = histogram[:, 0].sum(axis=1)
-            values[rows] = value = -how.rate * slope / (curvature + how.penalty)
+            values[rows] = value
             nodes.append((0, np.inf, len(nodes), value))
             continue
         feature, last_bin = split
-        nodes.append((feature, edges[split], len(queue), 0.0))
+        nodes.append((feature, edges[split], len(queue), value))
         above = binned[feature, rows] > last_bin
         children = rows[~above], rows[above]
         smaller = min(children, key=len)

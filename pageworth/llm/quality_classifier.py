@@ -77,7 +77,7 @@ def fit_quality_classifier(
         sample = texts.join(broadcast_if_small(drawn), "doc_id")
         sample = sample.select("doc_id", "target", document_statistics().alias("row")).toArrow()
     sample = sample.sort_by("doc_id")
-    features = _as_matrix(sample["row"].combine_chunks())
+    features = as_matrix(sample["row"].combine_chunks())
     return fit_forest(features, sample["target"].to_numpy(), boosting)
 
 
@@ -92,7 +92,7 @@ def with_quality_score(docs: DataFrame, forest: Forest, cutoff: float = 0.5) ->
     """
 
     def score(statistics: pa.Array) -> pa.Array:
-        return pa.array(forest.probabilities(_as_matrix(statistics)))
+        return pa.array(forest.probabilities(as_matrix(statistics)))
 
     name = spare_name(docs, "statistics")
     measured = with_fields(docs, F.struct(document_statistics().alias(name)))
@@ -123,6 +123,11 @@ def document_statistics(text: Column | str = "text") -> Column:
     return bind(bind(parts, _counts), ratios)
 
 
+def as_matrix(statistics: pa.Array) -> np.ndarray:
+    """A batch of `document_statistics`, with one row per document."""
+    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 def _counts(parts: Column) -> Column:
     found, lines = parts["words"], parts["lines"]
     pairs = F.transform(indices(F.size(found) - 1), lambda at: F.xxhash64(found[at], found[at + 1]))
@@ -146,7 +151,3 @@ def _counts(parts: Column) -> Column:
 
 def _is_finished(line: Column) -> Column:
     return F.right(F.rtrim(line, F.lit(" \t\r\"')")), F.lit(1)).isin(".", "!", "?")
-
-
-def _as_matrix(statistics: pa.Array) -> np.ndarray:
-    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
