@@ -113,25 +113,29 @@ def restored(output: Column, form: Column, sentinels: Sentinels = Sentinels()) -
     for name, order in FORMS.items():
         marks = [getattr(sentinels, section) for section in order]
         places = [*(F.instr(output, mark) for mark in marks), F.length(output) + 1]
-        sections = {
+        found = {
             section: output.substr(place + len(mark), following - place - len(mark))
             for section, mark, place, following in zip(order, marks, places, places[1:])
         }
-        in_order = F.concat(sections["prefix"], sections["middle"], sections["suffix"])
+        in_order = F.concat(found["prefix"], found["middle"], found["suffix"])
         text = text.when(form == name, in_order)
     return text
 
 
-def _assembled(text: Column, form: Column, cuts: Column, sentinels: Sentinels) -> Column:
-    prefix, middle = cuts["prefix_chars"], cuts["middle_chars"]
-    sections = {
-        "prefix": F.left(text, prefix),
-        "middle": F.substr(text, prefix + 1, middle),
-        "suffix": F.substr(text, prefix + middle + 1),
+def sections(text: Column, prefix_chars: Column, middle_chars: Column) -> dict[str, Column]:
+    """A text's three sections, by name."""
+    return {
+        "prefix": F.left(text, prefix_chars),
+        "middle": F.substr(text, prefix_chars + 1, middle_chars),
+        "suffix": F.substr(text, prefix_chars + middle_chars + 1),
     }
+
+
+def _assembled(text: Column, form: Column, cuts: Column, sentinels: Sentinels) -> Column:
+    parts = sections(text, cuts["prefix_chars"], cuts["middle_chars"])
     output = F.when(form == PLAIN, text)
     for name, order in FORMS.items():
-        marked = [F.concat(F.lit(getattr(sentinels, part)), sections[part]) for part in order]
+        marked = [F.concat(F.lit(getattr(sentinels, part)), parts[part]) for part in order]
         output = output.when(form == name, F.concat(*marked))
     return output
 
