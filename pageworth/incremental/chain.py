@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pageworth.config import DEFAULTS, Settings
 from pageworth.incremental.stores import is_store, stored_visit_values
 from pageworth.operators.attribution import visit_values
 from pageworth.operators.clickstream import Clickstream
-from pageworth.operators.kept_logs import keep_logs, require_files
+from pageworth.operators.kept_logs import FINISHED, FOLDER, KeptLog, keep_logs, require_files
 from pageworth.operators.statistics import value_stats
 from pageworth.operators.visits import summarize_visits
 from pageworth.sources.logs import Logs, read_logs
@@ -36,7 +36,7 @@ _NEUTRAL_SETTINGS = {
     *("min_visits", "min_value", "resampling", "precision", "session_gap_s"),
     *("max_user_rows", "profile", "stages", "store_days", "store_buckets"),
 }
-_FINISHED = "finished"
+_STAGES = ("visit_values", "page_stats", "visit_summaries")
 
 logger = logging.getLogger(__name__)
 
@@ -67,6 +67,17 @@ class StageChain:
         """One row per visit, as `summarize_visits` gives it. A store does not hold these."""
         return self._kept("visit_summaries", lambda: self._clickstream().per_user(summarize_visits))
 
+    def attempts(self) -> Iterator[tuple[str, str, bool]]:
+        """The stage and folder of all that lies in `stages`, and whether this chain reads it."""
+        used = {
+            f"{FOLDER}/{log}": KeptLog(log, rows, self._location, self._settings).attempts_in_use()
+            for log, rows in self._logs.items()
+        }
+        used |= {stage: {self._finished(stage)} for stage in _STAGES}
+        for stage, names in used.items():
+            for folder in filesystem.find(self._spark, self._settings.stages, f"{stage}/*/*"):
+                yield stage, folder, folder.rsplit("/", 1)[1] in names
+
     def _clickstream(self) -> Clickstream:
         logs, location, settings = self._logs, self._location, self._settings
         if not settings.stages:
@@ -82,16 +93,22 @@ class StageChain:
         if self._from_store or not self._settings.stages:
             return compute()
         folder = filesystem.join(self._settings.stages, stage, self._version)
-        if marks := filesystem.find(self._spark, folder, f"*/{_FINISHED}"):
-            attempt = marks[0].removesuffix(_FINISHED)
+        if name := self._finished(stage):
+            attempt = filesystem.join(folder, name)
             logger.info("reading %s from %s", stage, attempt)
         else:
             attempt = filesystem.join(folder, uuid.uuid4().hex)
             logger.info("keeping %s in %s", stage, attempt)
             compute().write.parquet(filesystem.join(attempt, "rows"))
-            filesystem.make_folder(self._spark, filesystem.join(attempt, _FINISHED))
+            filesystem.make_folder(self._spark, filesystem.join(attempt, FINISHED))
         return self._spark.read.parquet(filesystem.escape_glob(filesystem.join(attempt, "rows")))
 
+    def _finished(self, stage: str) -> str | None:
+        """The name of an attempt that has finished the stage as it is now, if any has."""
+        pattern = f"{stage}/{self._version}/*/{FINISHED}"
+        marks = filesystem.find(self._spark, self._settings.stages, pattern)
+        return marks[0].split("/")[-2] if marks else None
+
     @cached_property
     def _logs(self) -> Logs:
         return read_logs(self._spark, self._location, settings=self._settings)

@@ -41,6 +41,8 @@ from pageworth.sources.logs import Logs, in_catalog
 from pageworth.sources.portions import WHOLE, digest, in_portions, portion_versions, version_of_day
 
 FOLDER = "cleaned"
+# The mark in the folder of an attempt that is complete.
+FINISHED = "finished"
 
 # Rises whenever cleaning gives other rows or columns, so that earlier portions are not found.
 _FORMAT = 1
@@ -62,8 +64,7 @@ def keep_logs(
     """Bring the kept form of some whole logs of a `location` up to date, side by side."""
     require_files(location)
     spark = next(iter(logs.values())).sparkSession
-    origin = filesystem.qualified(spark, location), site
-    kept = {log: KeptLog(log, rows, origin, settings) for log, rows in logs.items()}
+    kept = {log: KeptLog(log, rows, location, settings, site) for log, rows in logs.items()}
     concurrently(spark, *(each.refresh for each in kept.values()))
     return kept
 
@@ -76,26 +77,24 @@ def require_files(location: str) -> None:
 class KeptLog:
     """One log's cleaned portions within the period, as of the last `refresh`.
 
-    Each attempt writes a folder of its own, and then leaves a mark for each portion in it. So a job
-    that was stopped leaves nothing that is read, and jobs that start together double no row.
+    Each attempt writes a folder of its own, and marks it once it is finished. So a job that was
+    stopped leaves nothing that is read, and jobs that start together double no row.
     """
 
-    def __init__(self, log: str, raw: DataFrame, origin: object, settings: Settings) -> None:
+    def __init__(
+        self, log: str, raw: DataFrame, location: str, settings: Settings, site: str | None = None
+    ) -> None:
         self._spark, self._log, self._raw, self._settings = raw.sparkSession, log, raw, settings
+        origin = filesystem.qualified(self._spark, location), site
         rules = digest(_FORMAT, origin, *map(partial(getattr, settings), _SHAPED_BY[log]))
         self._folder = filesystem.join(settings.stages, FOLDER, log, rules)
-        self._marks = filesystem.join(self._folder, "finished")
         self._attempts: dict[str, str] = {}
         first, last = settings.period.first_day, settings.period.last_day
         self._whole_days = replace(settings, period=Period(first, last, last), hour=None)
 
     def refresh(self) -> None:
         """Clean the portions that are new or have changed. No other portion is read."""
-        versions = portion_versions(self._raw, self._settings.period)
-        if WHOLE in versions:
-            versions = {WHOLE: digest(versions[WHOLE], self._whole_days.period)}
-        marks = filesystem.find(self._spark, self._marks, "*-*")
-        finished = dict(mark.rsplit("/", 1)[1].split("-") for mark in marks)
+        versions, finished = self._versions(), self._finished()
         if due := {name: version for name, version in versions.items() if version not in finished}:
             logger.info("cleaning %d of %d portions of %s", len(due), len(versions), self._log)
             finished |= dict.fromkeys(due.values(), self._keep(due))
@@ -113,6 +112,27 @@ class KeptLog:
         entries = self._read("loads", ENTRY, self._attempts)
         return within_period(entries, self._log, self._settings.period)
 
+    def attempts_in_use(self) -> set[str]:
+        """The names of the attempts that hold a portion as it is now. Nothing is cleaned."""
+        finished = self._finished()
+        return {finished[version] for version in self._versions().values() if version in finished}
+
+    def _versions(self) -> dict[str, str]:
+        """A log in one piece is cleaned only within the period, so that is part of its version."""
+        versions = portion_versions(self._raw, self._settings.period)
+        if WHOLE in versions:
+            return {WHOLE: digest(versions[WHOLE], self._whole_days.period)}
+        return versions
+
+    def _finished(self) -> dict[str, str]:
+        """By version, an attempt that has finished it."""
+        marks = filesystem.find(self._spark, self._folder, f"*/{FINISHED}")
+        return {
+            portion.rsplit("=", 1)[1]: attempt
+            for attempt in (mark.split("/")[-2] for mark in marks)
+            for portion in filesystem.find(self._spark, self._folder, f"{attempt}/rows/version=*")
+        }
+
     def _cleaned(self, raw: DataFrame) -> DataFrame:
         if self._log == "page_views":
             return classify_views(raw, self._whole_days).select(*_VIEW_COLUMNS)
@@ -137,8 +157,7 @@ class KeptLog:
         with scratch_scope():
             stored = self._read("rows", cleaned.schema, attempts)
             write("loads", daily_loads(activity_of(stored), RESOLUTION).hint("rebalance", "day"))
-        for version in attempts:
-            filesystem.make_folder(self._spark, f"{self._marks}/{version}-{attempt}")
+        filesystem.make_folder(self._spark, filesystem.join(self._folder, attempt, FINISHED))
         return attempt
 
     def _read(self, table: str, schema: StructType | str, attempts: Mapping[str, str]) -> DataFrame:

@@ -25,6 +25,7 @@ from pageworth.operators.kept_logs import keep_logs
 from pageworth.operators.load_profile import RESOLUTION, LoadProfile, user_peaks
 from pageworth.operators.lookups import look_up, narrowed
 from pageworth.runtime import concurrently, materialize, scratch_folder, scratch_scope, union_all
+from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import (
     ALL_LOGS,
     EVENT_LOGS,
@@ -198,6 +199,21 @@ def keep_stages(
     )
 
 
+def list_kept_stages(
+    spark: SparkSession, location: str, store: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What jobs have kept in a `stages` folder, to decide what to remove. No row is read.
+
+    There is a row per `folder` that a job has written, with its `stage` and `bytes`. It is `in_use`
+    if jobs on these logs and settings would read it. The others are superseded, were left by a
+    stopped job, or serve other logs or settings. A folder that is removed is computed again when it
+    is needed; just don't remove one while a job is running.
+    """
+    attempts = StageChain(spark, location, replace(settings, stages=store)).attempts()
+    rows = [(*attempt, filesystem.size_in_bytes(spark, attempt[1])) for attempt in attempts]
+    return literal_rows(spark, rows, "stage string, folder string, in_use boolean, bytes bigint")
+
+
 def refresh_page_values(
     spark: SparkSession, location: str, store: str, newest_day: date, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -148,7 +148,7 @@ def test_what_a_stopped_job_left_is_not_read(spark, tmp_path, monkeypatch):
     settings, make_folder = Settings(stages=str(folder)), filesystem.make_folder
 
     def stop_before_marking(spark, path):
-        if "/finished/" in path:
+        if path.endswith("/finished"):
             raise InterruptedError
         make_folder(spark, path)
 
@@ -161,6 +161,27 @@ def test_what_a_stopped_job_left_is_not_read(spark, tmp_path, monkeypatch):
     assert parts and len(scans_behind_timeline(spark, site, settings)) == len(ALL_LOGS)
 
 
+def test_superseded_folders_are_listed_and_any_folder_can_go(spark, tmp_path):
+    logs, store = tmp_path / "logs", str(tmp_path / "stages")
+    site, settings = deliver(logs, 0, "a"), Settings(stages=store)
+    assert maintenance.list_kept_stages(spark, site, store).collect() == []
+    before = rows_of(stages.visit_page_values(spark, site, settings))
+    deliver(logs, 0, "b", ["cpc_clicks"])
+    stages.visit_page_values(spark, site, settings)
+
+    listed = maintenance.list_kept_stages(spark, site, store).collect()
+    superseded = [row.stage for row in listed if not row.in_use]
+    assert superseded == ["cleaned/cpc_clicks", "visit_values"]
+    assert len(listed) == 7 and all(row.bytes for row in listed)
+
+    for row in listed:
+        if not row.in_use or row.stage in ("cleaned/visits", "visit_values"):
+            shutil.rmtree(row.folder.removeprefix("file:"))
+    with log_scans() as scans:
+        assert rows_of(stages.visit_page_values(spark, site, settings)) == before
+    assert set(scans) == {("visits", "2016-11-20")}
+
+
 def test_jobs_that_start_together_double_no_rows(spark, messy_site, tmp_path):
     def clicks():
         return stages.priced_clicks(spark, messy_site, Settings(stages=str(tmp_path)))

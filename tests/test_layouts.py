@@ -139,7 +139,8 @@ def test_distinct_rows_of_one_second_are_parted(spark, tmp_path):
 def test_requests_for_one_page_in_one_second_are_parted(spark, tmp_path, monkeypatch, job):
     requests = [f"{path}?try={number}" for path in ("/offer/b", "/cart") for number in range(2000)]
     views = [view("crawler", 5, request) for request in (*requests, "/offer/a", "/offer/c")]
-    site = write_logs(tmp_path, {"page_views": [*views, *views[:9], view("crawler", 4, "/offer/a")]})
+    views += [*views[:9], view("crawler", 4, "/offer/a")]
+    site = write_logs(tmp_path, {"page_views": views})
     with_previous_page, largest = timeline.with_previous_page, []
 
     def measured(cohort, placed, *arguments, **options):
