@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from pageworth import Period, Settings, filesystem
 from pageworth.config import DEFAULTS
@@ -346,3 +347,20 @@ def test_reports_can_be_made_from_a_store_without_the_logs(spark, messy_site, tm
     streams.stream_hourly_revenue(spark, messy_site, other)
     with pytest.raises(ValueError, match="holds no visit values"):
         reports.page_diagnostics(spark, other)
+
+
+def test_a_first_load_is_written_without_further_shuffles(spark, messy_site, tmp_path, monkeypatch):
+    settings, write, rebalanced = Settings(max_user_rows=500), DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().analyzed().toString()
+        rebalanced[Path(path).parent.name] = "RebalancePartitions" in plan
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    values = VisitValues(spark, str(tmp_path), settings)
+    values.take_in(history_rows(read_logs(spark, messy_site), settings), 0)
+    assert not any(rebalanced[name] for name in ("rows", "index", "last_views", "visit_values"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+    assert_matches_definition(values.table.read(), messy_site, "visit_page_values")
