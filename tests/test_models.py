@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pageworth import Clickstream, Period, Settings
 from pageworth.config import DEFAULTS
-from pageworth.operators import linear_system, prediction
+from pageworth.operators import linear_system, prediction, uplift
 from pageworth.operators.regression import Feature, Scorecard
 from pageworth.operators.visits import summarize_visits
 from pageworth.plans import models, uncertainty
@@ -19,6 +19,7 @@ from pageworth.sources.literals import literal_rows
 from pageworth.sources.logs import read_log
 from tests.compare import assert_same_rows, rows_of, run_definition
 from tests.made_up import cpc, view, visit, write_logs
+from tests.shuffles import shuffled_rows
 
 PAGE = ["page_type", "page_id"]
 FIRST_SCORED_DAY = date(2016, 11, 25)
@@ -234,6 +235,37 @@ def test_deep_views_are_compared_only_with_similarly_deep_ones(spark, tmp_path):
     assert {row.page_id for row in matched} == {f"crawler{time}" for time in range(14)}
 
 
+def test_a_view_is_not_shuffled_once_per_situation_of_its_visit(spark):
+    exposed = spark.range(2000).selectExpr(
+        "id DIV 20 AS visit_id",
+        "4 AS page_type",
+        "string(id) AS page_id",
+        "struct(id % 20 AS depth) AS situation",
+        "double(id % 7) AS outcome",
+    )
+    assert shuffled_rows(uplift.matched_uplift(exposed)) <= 3 * 2000
+
+
+def test_long_visits_and_popular_pages_get_their_exact_controls(spark, large_tables):
+    rng = random.Random(3)
+    views = [
+        (number, 4, str(page), rng.choice([None, 1, 2, 3, 4, 5]), rng.random())
+        for number, length in enumerate([70, 50, *[3] * 60])
+        for page in {number % 2, *rng.sample(range(2, 90), length)}
+    ]
+    schema = "visit_id bigint, page_type int, page_id string, came_from int, outcome double"
+    exposed = literal_rows(spark, views, schema).withColumn("situation", F.struct("came_from"))
+
+    expected = []
+    frame = pd.DataFrame(views, columns=exposed.columns[:-1]).fillna({"came_from": 0})
+    for page, own in frame.groupby("page_id"):
+        controls = frame[~frame.visit_id.isin(own.visit_id)].groupby("came_from").outcome.mean()
+        gains = (own.outcome - own.came_from.map(controls)).dropna()
+        expected.append((page, len(own), len(gains), float(gains.mean())))
+    estimates = uplift.matched_uplift(exposed)
+    assert_same_rows(estimates.select("page_id", "visits", "matched_visits", "uplift"), expected)
+
+
 def test_a_visit_is_matched_by_its_views_of_other_pages(spark, tmp_path):
     journeys = {"ap": 50, "pap": 70, "a": 10, "b": 30, "p": 900}
     logs = {"visits": [], "page_views": [], "cpc_clicks": []}
