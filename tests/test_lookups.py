@@ -28,3 +28,9 @@ def test_joins_stay_exact_when_the_filter_is_crowded(rows, table, monkeypatch):
     assert 1000 < lookups.narrowed(rows, table, ["key"]).count() < 9000
     for join in (lookups.join_few, lookups.look_up_few):
         assert rows_of(join(rows, table, ["key"])) == rows_of(rows.join(table, "key"))
+
+
+def test_rows_without_a_match_are_kept_once_whatever_the_filter_says(rows, table, monkeypatch):
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 4)
+    others = rows_of(lookups.all_but(rows, table, ["key"]))
+    assert others == rows_of(rows.join(table, "key", "left_anti")) and (None, 7) in others

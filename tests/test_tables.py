@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pageworth.operators import lookups
 from pageworth.sources.literals import literal_rows
 from pageworth.sources.tables import DELETED, StoredTable
 from tests.compare import rows_of
+from tests.shuffles import shuffled_rows
 
 COLUMNS = {"id": "int", "value": "double"}
 SCHEMA = "id int, value double"
@@ -43,6 +45,17 @@ def test_replace_writes_only_the_difference(spark, table):
     assert rows_of(table.read()) == rows_of([*rows_of(new), (9, 9.0)])
 
 
+def test_a_read_does_not_shuffle_the_unchanged_rows(spark, table, large_tables, monkeypatch):
+    table.write(0, spark.range(5000).selectExpr("id", "0D AS value"))
+    changes = spark.range(0, 5000, 100).selectExpr("id", "1D AS value", f"id = 0 AS {DELETED}")
+    table.write(1, changes)
+    expected = rows_of((key, float(key % 100 == 0)) for key in range(1, 5000))
+    assert shuffled_rows(table.read()) < 250
+    assert rows_of(table.read()) == expected
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 2)
+    assert rows_of(table.read()) == expected
+
+
 def test_a_failed_step_leaves_no_trace_and_a_repeated_one_is_skipped(spark, table):
     rows = spark.range(4).selectExpr("id", "1D AS value")
     failing = F.expr("if(id = 3, raise_error('lost executor'), 0)")
